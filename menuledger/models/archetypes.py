@@ -52,8 +52,8 @@ def _nearest(centres: np.ndarray) -> str:
     return f"array_min(array({', '.join(candidates)})).no"
 
 
-def _summary(shares: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most :data:`SUMMARY_SIZE` distinct mixes and their weights, drawn by hash with a bias to unusual ones."""
+def _summary(shares: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` distinct mixes and their weights, drawn by hash with a bias to unusual ones."""
     spread = f"round({' + '.join(f'var_pop({name})' for name in SHARES)}, 10)"
     estate = aggregate(shares, [], spread=spread, **_MEANS).first()
     if estate.spread is None:
@@ -63,8 +63,8 @@ def _summary(shares: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         importance=f"venues * (1 + ({_squared_distance(_point(estate))}) / {max(estate.spread, 1e-10)!r}D)",
         priority=f"importance / (shiftrightunsigned(xxhash64({', '.join(SHARES)}), 11) + 1) * pow(2, 53)",
     )
-    drawn = mixes.orderBy(mixes["priority"].desc(), *SHARES).take(SUMMARY_SIZE + 1)
-    bar = drawn.pop().priority if len(drawn) > SUMMARY_SIZE else 0
+    drawn = mixes.orderBy(mixes["priority"].desc(), *SHARES).take(size + 1)
+    bar = drawn.pop().priority if len(drawn) > size else 0
     return np.array([_point(mix) for mix in drawn]), np.array([mix.venues * max(1, bar / mix.importance) for mix in drawn])
 
 
@@ -105,10 +105,10 @@ def _refine(shares: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Ro
     return best
 
 
-def assign_archetypes(shares: DataFrame, k: int = ARCHETYPES) -> DataFrame:
+def assign_archetypes(shares: DataFrame, k: int = ARCHETYPES, summary_size: int = SUMMARY_SIZE) -> DataFrame:
     """Add each venue's ``archetype``, numbered by lowest ``site_id``, and its ``distance`` from that group's mean."""
     shares = store(shares, "course-shares")
-    points, weights = _summary(shares)
+    points, weights = _summary(shares, summary_size)
     if not len(points):
         return derive(shares, archetype="1", distance="0D")
     random = np.random.default_rng(0)

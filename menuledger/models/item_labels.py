@@ -44,7 +44,6 @@ _CATEGORY_FIGURES = {
     "margin": _clamp("5 * (gp_pct - 0.7)", 2),
 }
 _FEATURES = {
-    "baseline": "1",
     **{name: name for name in (*_FIGURES, *_CATEGORY_FIGURES)},
     **{f"{name} squared": f"4 * {name} * {name}" for name in ("volume_rank", "margin_rank", "waste_rank")},
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -22,25 +23,36 @@ COEFFICIENT_PLACES = 6
 ROC_PLACES = 5
 
 
+def _terms(features: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"CAST({formula} AS double)" for name, formula in {"baseline": "1", **features}.items()}
+
+
 def fit(examples: DataFrame, features: Mapping[str, str], outcome: str, weight: str = "1") -> dict[str, float]:
-    """The coefficient of each feature, given as name and formula. Without examples, all are 0."""
-    vector = array_to_vector(F.expr(f"array({', '.join(f'CAST({formula} AS double)' for formula in features.values())})"))
+    """A 'baseline' and the coefficient of each feature, given as name and formula.
+
+    If the outcome never varies there is nothing to learn but its rate.
+    """
+    terms = _terms(features)
     training = examples.select(
-        vector.alias("features"), F.expr(f"CAST({outcome} AS double) AS label"), F.expr(f"CAST({weight} AS double) AS weight")
+        array_to_vector(F.expr(f"array({', '.join(terms.values())})")).alias("features"),
+        F.expr(f"CAST({outcome} AS double) AS label"),
+        F.expr(f"CAST({weight} AS double) AS weight"),
     ).persist()
     try:
-        if training.count() == 0:
-            return dict.fromkeys(features, 0.0)
-        estimator = GeneralizedLinearRegression(family="binomial", fitIntercept=False, regParam=RIDGE, weightCol="weight", tol=1e-4)
-        coefficients = estimator.fit(training).coefficients
+        seen = dict(aggregate(training, ["label"], weight="sum(weight)").collect())
+        if len(seen) < 2:
+            coefficients = [math.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)), *[0] * len(features)]
+        else:
+            settings = {"fitIntercept": False, "regParam": RIDGE, "weightCol": "weight", "tol": 1e-4}
+            coefficients = GeneralizedLinearRegression(family="binomial", **settings).fit(training).coefficients
     finally:
         training.unpersist()
-    return {name: round(float(value), COEFFICIENT_PLACES) for name, value in zip(features, coefficients)}
+    return {name: round(float(value), COEFFICIENT_PLACES) for name, value in zip(terms, coefficients)}
 
 
 def log_odds(features: Mapping[str, str], coefficients: Mapping[str, float]) -> str:
     """The fitted log-odds of a row."""
-    return "(" + " + ".join(f"{float(coefficients[name])!r}D * CAST({formula} AS double)" for name, formula in features.items()) + ")"
+    return " + ".join(f"{coefficients[name]!r}D * {term}" for name, term in _terms(features).items())
 
 
 def probability(log_odds_formula: str) -> str:

@@ -39,7 +39,6 @@ _VENUE_SHIFTS = "site_id bigint, venue_shift double"
 
 def _features(channels: list[str]) -> dict[str, str]:
     return {
-        "baseline": "1",
         "party size": f"party / {LARGEST_PARTY}",
         "party size unknown": "party = 0",
         **{name: f"day_no = {number}" for number, name in enumerate(WEEKDAYS, 1)},

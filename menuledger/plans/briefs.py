@@ -16,7 +16,7 @@ from menuledger.functions.sql import literal, ordered_list
 from menuledger.functions.text import one_line
 from menuledger.operators import rankings
 from menuledger.operators.classification import MENU_CLASSES
-from menuledger.operators.frames import SITE, aggregate, union_all
+from menuledger.operators.frames import SITE, aggregate, union_all, with_site_figures
 from menuledger.operators.insights import waste_strategy
 from menuledger.plans.analysis import REPORT_GRAINS, Analysis
 from menuledger.plans.insight_documents import reliability_notes
@@ -179,7 +179,7 @@ def briefs(analysis: Analysis) -> DataFrame:
         "concat('- Reliability of the data: ', score, ' of 100 (', reliability_level, ')')",
         literal(f"- Price elasticity assumed: {settings.elasticity}\n"),
     ]
-    venues = analysis.venues.join(bodies, SITE).join(analysis.reliability, SITE).join(periods, SITE, "left")
+    venues = with_site_figures(analysis.venues.join(analysis.topline, SITE, "left_semi"), bodies, analysis.reliability, periods)
     return venues.selectExpr("site_id", "venue_name", f"concat_ws('\n', {', '.join(heading)}, body) AS brief")
 
 

@@ -74,7 +74,9 @@ def analyse_prepared_files(spark: SparkSession, folder: str, settings: Settings
     rejected = aggregate(repeated, SITE, reason="'duplicate_names'", repeated_names="count(1)", example="min(item_name)")
 
     items = performance.item_performance(menu.join(rejected, SITE, "left_anti"), tallies.tally(sales, "name"))
-    results = store(report(classification.classify(items, settings), *RESULT_COLUMNS), "till-results")
+    # A median of rebuilt prices can have more places than a product of wide decimals keeps.
+    valued = derive(items, revenue="units_sold * CAST(sell_price AS double)")
+    results = store(report(classification.classify(valued, settings), *RESULT_COLUMNS), "till-results")
     outputs = {"item_results": derive(results, costs_estimated="TRUE"), "rejected_venues": rejected}
     run_together(spark, [partial(write_table, rows, f"{folder}/{name}", "csv") for name, rows in outputs.items()])
     return results

@@ -12,7 +12,7 @@ from menuledger.operators.gates import first_failed_gate
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.report_sheets import MENU_PERFORMANCE_COLUMNS
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.files import write_per_venue, write_table
+from menuledger.sinks.files import read_back, write_per_venue, write_table
 from menuledger.sources import csv_records, headers
 from menuledger.sources.tables import Tables
 from menuledger.sources.uploads import latest_uploads, read_uploads
@@ -28,6 +28,29 @@ REFUSALS = {
 _FIGURES = ("item_count", "line_count", "total_revenue", "total_waste_cost", "total_gp_after_waste")
 
 
+def scan_uploads(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split every uploaded CSV file into records, and return each file's encoding, headers and counts.
+
+    Under ``output`` go all ``kept_records`` with their file and number, and the over-long ``rejected_records``.
+    Menu, sales and waste files are also delivered as ``standard_records``, or listed in ``unusable_files``, and
+    till exports as ``till_records``.
+    """
+    files = csv_records.decode_files(read_uploads(spark, location))
+    standard = headers.resolve_headers(files.where(files["file_kind"].isin(*headers.REQUIRED_COLUMNS)), settings.header_aliases)
+    outputs = {
+        "files": csv_records.scan_report(files),
+        "kept_records": csv_records.kept_records(files).selectExpr(
+            "file_id", "site_id", "record_no", "transform(header, (name, i) -> nullif(get(fields, i), '')) AS fields"
+        ),
+        "rejected_records": csv_records.rejected_records(files),
+        "standard_records": headers.conformed_records(standard),
+        "unusable_files": headers.unusable_files(standard),
+        "till_records": headers.till_records(files.where("file_kind = 'pos'")),
+    }
+    run_together(spark, [partial(write_table, rows, f"{output}/{name}", "parquet") for name, rows in outputs.items()])
+    return read_back(spark, f"{output}/files", outputs["files"].schema, "parquet")
+
+
 def _as_tables(spark: SparkSession, records: DataFrame, venues: DataFrame) -> Tables:
     def of_kind(kind: str, row_id: str) -> DataFrame:
         rows = records.where(f"file_kind = '{kind}'")

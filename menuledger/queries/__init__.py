@@ -3,3 +3,22 @@
 Queries that run a job let it write to a new folder below ``spark.checkpoint.dir``. Beside the modules, ``sql/``
 states most of the queries again in DuckDB's SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from menuledger.queries import advice, estate, intake, live, loading, profit, quality, reports, trading, what_if
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    return {
+        name: function
+        for module in (reports, intake, loading, profit, trading, what_if, advice, quality, live, estate)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

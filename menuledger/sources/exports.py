@@ -51,8 +51,11 @@ def _read_csv(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]
         .schema(schema)
         .csv(location)
     )
-    fits = f"ragged_record IS NULL OR size({split_fields('ragged_record')}) <= {len(headers)}"
-    return records.where(fits).drop("ragged_record"), [*headers, *folder_columns]
+    # Spark marks short and long records alike; the short ones are kept unless they are blank. Looking at the
+    # fields also satisfies Spark, which refuses to scan for the marker alone.
+    is_short = f"size({split_fields('ragged_record')}) <= {len(headers)}"
+    kept = records.where(f"ragged_record IS NULL OR ({is_short} AND concat_ws('', * EXCEPT (ragged_record)) <> '')")
+    return kept.drop("ragged_record"), [*headers, *folder_columns]
 
 
 def _open(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
@@ -97,3 +100,13 @@ def read_export(spark: SparkSession, location: str, table: str, aliases: Aliases
     )
     missing = tuple(column for column in REQUIRED_COLUMNS.get(kind, ()) if column not in supplier)
     return Export(rows, tuple(headers), missing)
+
+
+def read_complete_export(spark: SparkSession, location: str, table: str, aliases: Aliases | None = None) -> DataFrame:
+    """The rows of :func:`read_export`, for a job that cannot go on if a required column is missing."""
+    export = read_export(spark, location, table, aliases)
+    if export.missing_columns:
+        raise InputError(
+            f"{location} lacks the columns {', '.join(export.missing_columns)}; it has {', '.join(export.available_columns)}"
+        )
+    return export.rows

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -79,6 +79,12 @@ class Tables:
         missing = {KINDS[name]: export.missing_columns for name, export in exports.items() if export.missing_columns}
         return cls(spark, missing_columns=missing, **{name: export.rows for name, export in exports.items()})
 
+    def of_sites(self, site_ids: Sequence[int]) -> Tables:
+        """The analysis inputs of a few venues only. The filter reaches the scans."""
+        names = [location.name for location in fields(Locations)]
+        frames = {name: self[name].where(self[name]["site_id"].isin(*site_ids)) for name in names}
+        return Tables(self.spark, missing_columns=self.missing_columns, **frames)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._find(name)

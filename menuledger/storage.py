@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def modified_millis(spark: SparkSession, location: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    file_system, path = _open(spark, location)
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; empty if there is no such folder."""
     file_system, path = _open(spark, folder)
