@@ -8,24 +8,27 @@ is exact, whereas a comparison with the interpolated double can go either way at
 from __future__ import annotations
 
 
-def _place(quantile: str, peers: str) -> str:
-    return f"({quantile}) * (count(1) OVER (PARTITION BY {peers}) - 1)"
+def standing(measure: str, peers: str = "site_id") -> dict[str, str]:
+    """Window columns: how many rows with the same ``peers`` have less of the measure, and how many have no more."""
+    ordered = f"OVER (PARTITION BY {peers} ORDER BY {measure})"
+    return {f"below_in_{measure}": f"rank() {ordered} - 1", f"not_above_in_{measure}": f"count(1) {ordered}"}
 
 
-def reaches_quantile(measure: str, quantile: str, peers: str = "site_id") -> str:
-    """Window: true if the measure is at least the quantile of the rows with the same ``peers`` columns."""
-    return f"(count(1) OVER (PARTITION BY {peers} ORDER BY {measure}) - 1 >= {_place(quantile, peers)})"
+def reaches_quantile(measure: str, quantile: str, size: str = "menu_size") -> str:
+    """From a row's :func:`standing` among ``size`` peers: true if its measure is at least the quantile."""
+    return f"(not_above_in_{measure} - 1 >= {quantile} * ({size} - 1))"
 
 
-def exceeds_quantile(measure: str, quantile: str, peers: str = "site_id") -> str:
-    """Window: true if the measure is strictly above the quantile."""
-    return f"(rank() OVER (PARTITION BY {peers} ORDER BY {measure}) - 1 > {_place(quantile, peers)})"
+def exceeds_quantile(measure: str, quantile: str, size: str = "menu_size") -> str:
+    """From a row's :func:`standing` among ``size`` peers: true if its measure is strictly above the quantile."""
+    return f"(below_in_{measure} > {quantile} * ({size} - 1))"
 
 
 def quantile_weight(measure: str, quantile: str, peers: str = "site_id") -> str:
     """Window: the row's part in the quantile. The sum of measure times weight is the quantile, in decimals."""
     own_place = f"row_number() OVER (PARTITION BY {peers} ORDER BY {measure}) - 1"
-    return f"CAST(greatest(1 - abs({own_place} - {_place(quantile, peers)}), 0) AS decimal(5,4))"
+    quantile_place = f"{quantile} * (count(1) OVER (PARTITION BY {peers}) - 1)"
+    return f"CAST(greatest(1 - abs({own_place} - {quantile_place}), 0) AS decimal(5,4))"
 
 
 def percentile_rank(measure: str, peers: str = "site_id") -> str:

@@ -14,9 +14,15 @@ WHITE_SPACE = (
 _WHITE_SPACE_LITERAL = "'" + "".join(f"\\u{ord(character):04X}" for character in WHITE_SPACE) + "'"
 
 
-def byte_at(text: str, position: int) -> str:
-    """One byte of a text, found in constant time. Positions count from 1, or from -1 at the end."""
-    return f"CAST(substr(CAST({text} AS binary), {position}, 1) AS string)"
+def byte_is(text: str, position: int, lowest: str, highest: str | None = None) -> str:
+    """Whether one byte of a text is an ASCII character, or in a range of them. Positions count from 1, or from -1.
+
+    Unlike a character, a byte is found without walking through the text.
+    """
+    byte = f"substr(CAST({text} AS binary), {position}, 1)"
+    if highest is None:
+        return f"{byte} = X'{ord(lowest):02X}'"
+    return f"{byte} >= X'{ord(lowest):02X}' AND {byte} <= X'{ord(highest):02X}'"
 
 
 def strip(text: str) -> str:
@@ -29,8 +35,7 @@ def clean_name(column: str) -> str:
 
     Nearly all names begin and end in a visible ASCII character and skip the much dearer Unicode strip.
     """
-    last = byte_at(column, -1)
-    is_clean = f"{column} >= '!' AND {column} <= '~' AND {last} >= '!' AND {last} <= '~'"
+    is_clean = f"{byte_is(column, 1, '!', '~')} AND {byte_is(column, -1, '!', '~')}"
     return f"coalesce(IF({is_clean}, {column}, {strip(column)}), '')"
 
 

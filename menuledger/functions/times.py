@@ -7,7 +7,7 @@ daylight-saving change never moves a sale.
 from __future__ import annotations
 
 from menuledger.functions.sql import case, first_label, literals
-from menuledger.functions.text import byte_at, strip
+from menuledger.functions.text import byte_is, strip
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -17,29 +17,28 @@ DAYPART_ENDS = {"Overnight": 5, "Breakfast": 11, "Lunch": 15, "Afternoon": 17, "
 _DATE = r"(?:(?!0000)\d{4}-\d\d-\d\d|\d\d/\d\d/(?!0000)\d{4})"
 _CLOCK = r"(?:[ T]\d\d:\d\d(?::\d\d)?)?"
 _ANY_TIME = rf"r'\A\p{{IsWhite_Space}}*+{_DATE}{_CLOCK}\p{{IsWhite_Space}}*+\z'"
-_FULL_ISO_SEPARATORS = {5: "-", 8: "-", 14: ":", 17: ":"}
 
 # Rewrites of a slash date to ISO order. Each applies only if its month is 12 or less.
 _MONTH_FIRST = r"r'\A(0\d|1[0-2])/(\d\d)/(\d{4})', '$3-$1-$2'"
 _DAY_FIRST = r"r'\A(\d\d)/(0\d|1[0-2])/(\d{4})', '$3-$2-$1'"
 
 
+def _looks_iso(text: str) -> str:
+    """A few byte tests, far cheaper than a pattern, that only zero-padded ISO text can pass and still be cast."""
+    date = [f"{text} >= '1'", byte_is(text, 5, "-"), byte_is(text, 8, "-"), byte_is(text, 10, "0", "9")]
+    clock = [f"octet_length({text}) IN (16, 19)", byte_is(text, -3, ":"), byte_is(text, -1, "0", "9")]
+    return f"{' AND '.join(date)} AND (octet_length({text}) = 10 OR {' AND '.join(clock)})"
+
+
 def parse_time(text: str, day_first: bool = False) -> str:
     """A till's time text as a timestamp, or null if it is not a real time in a known form.
 
     The date is yyyy-MM-dd, MM/dd/yyyy or dd/MM/yyyy, optionally followed by a space or 'T' and HH:mm or
     HH:mm:ss. An ambiguous slash date is month first unless ``day_first`` is set.
-
-    Most tills write a full ISO time. It is recognised by its separators, at a sixth of a pattern's cost.
     """
-    is_full_iso = " AND ".join(
-        [f"octet_length({text}) = 19", f"{text} >= '1'"]
-        + [f"{byte_at(text, place)} = '{mark}'" for place, mark in _FULL_ISO_SEPARATORS.items()]
-        + [f"{byte_at(text, 19)} >= '0'", f"{byte_at(text, 19)} <= '9'"]
-    )
     preferred, fallback = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
     in_iso_order = f"regexp_replace(regexp_replace({strip(text)}, {preferred}), {fallback})"
-    iso_text = case([(is_full_iso, text), (f"{text} RLIKE {_ANY_TIME}", in_iso_order)])
+    iso_text = case([(_looks_iso(text), text), (f"{text} RLIKE {_ANY_TIME}", in_iso_order)])
     return f"try_cast({iso_text} AS timestamp_ntz)"
 
 

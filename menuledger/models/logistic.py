@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from menuledger.operators.frames import aggregate
 from menuledger.sinks.files import write_table
+from menuledger.workspace import cached
 
 # Just enough to keep coefficients finite when an outcome is rare or the data are few.
 RIDGE = 1e-3
@@ -37,16 +38,14 @@ def fit(examples: DataFrame, features: Mapping[str, str], outcome: str, weight:
         array_to_vector(F.expr(f"array({', '.join(terms.values())})")).alias("features"),
         F.expr(f"CAST({outcome} AS double) AS label"),
         F.expr(f"CAST({weight} AS double) AS weight"),
-    ).persist()
-    try:
+    )
+    with cached(training):
         seen = dict(aggregate(training, ["label"], weight="sum(weight)").collect())
         if len(seen) < 2:
             coefficients = [math.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)), *[0] * len(features)]
         else:
             settings = {"fitIntercept": False, "regParam": RIDGE, "weightCol": "weight", "tol": 1e-4}
             coefficients = GeneralizedLinearRegression(family="binomial", **settings).fit(training).coefficients
-    finally:
-        training.unpersist()
     return {name: round(float(value), COEFFICIENT_PLACES) for name, value in zip(terms, coefficients)}
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from menuledger.functions.quantiles import exceeds_quantile, percentile_rank, reaches_quantile
-from menuledger.functions.sql import case, first_label, joined_labels, literal
+from menuledger.functions.quantiles import exceeds_quantile, percentile_rank, reaches_quantile, standing
+from menuledger.functions.sql import first_label, joined_labels, literals
 from menuledger.operators.frames import ITEM, SITE, aggregate, derive
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.workspace import store
@@ -40,14 +40,14 @@ def quadrant(high_volume: str, high_margin: str) -> str:
     return first_label(conditions, otherwise="Dog")
 
 
-def _by_menu_size(template: str, large_menu_quantile: float) -> str:
-    """``template`` with the quantile for the row's ``menu_size`` put in for ``{q}``."""
-    small = [(f"menu_size < {size}", template.format(q=literal(q))) for size, q in SMALL_MENU_QUANTILES.items()]
-    return case(small, otherwise=template.format(q=literal(large_menu_quantile)))
+def _quantiles(large_menu_quantile: float) -> str:
+    """The cut-off quantile for each ``size_tier`` of menu."""
+    return f"array({literals([*SMALL_MENU_QUANTILES.values(), large_menu_quantile])})"
 
 
-def _cutoff(measure: str, large_menu_quantile: float, peers: str = "site_id") -> str:
-    return _by_menu_size(f"percentile({measure}, {{q}}) OVER (PARTITION BY {peers})", large_menu_quantile)
+def _cutoffs(measure: str, large_menu_quantile: float, peers: str = "site_id") -> str:
+    """Window: the cut-off for each ``size_tier``. Spark needs constant quantiles, so the choice comes afterwards."""
+    return f"percentile({measure}, {_quantiles(large_menu_quantile)}) OVER (PARTITION BY {peers})"
 
 
 def classify(items: DataFrame, settings: Settings = DEFAULTS, peers: str = "site_id") -> DataFrame:
@@ -55,34 +55,41 @@ def classify(items: DataFrame, settings: Settings = DEFAULTS, peers: str = "site
 
     Cut-offs are quantiles over the whole menu, unsold dishes included, and a dish on the cut-off is high.
     """
-    sized = derive(
-        derive(items, menu_size=f"count(1) OVER (PARTITION BY {peers})"),
-        cutoff_quantile=_by_menu_size("{q}", settings.volume_quantile),
-        margin_quantile=_by_menu_size("{q}", settings.margin_quantile),
-    )
     measured = derive(
-        sized,
-        is_high_volume=reaches_quantile("units_sold", "cutoff_quantile", peers),
-        is_high_margin=reaches_quantile("gp_pct", "margin_quantile", peers),
-        volume_cutoff=_cutoff("units_sold", settings.volume_quantile, peers),
-        margin_cutoff=_cutoff("gp_pct", settings.margin_quantile, peers),
+        items,
+        **standing("units_sold", peers),
+        **standing("gp_pct", peers),
+        menu_size=f"count(1) OVER (PARTITION BY {peers})",
+        volume_cutoffs=_cutoffs("units_sold", settings.volume_quantile, peers),
+        margin_cutoffs=_cutoffs("gp_pct", settings.margin_quantile, peers),
         median_units=f"percentile(units_sold, 0.5) OVER (PARTITION BY {peers})",
         median_gp_pct=f"percentile(gp_pct, 0.5) OVER (PARTITION BY {peers})",
     )
-    return derive(measured, menu_class=quadrant("is_high_volume", "is_high_margin"))
+    return derive(
+        measured,
+        size_tier=" + ".join(f"IF(menu_size < {size}, 0, 1)" for size in SMALL_MENU_QUANTILES),
+        cutoff_quantile=f"{_quantiles(settings.volume_quantile)}[size_tier]",
+        margin_quantile=f"{_quantiles(settings.margin_quantile)}[size_tier]",
+        volume_cutoff="volume_cutoffs[size_tier]",
+        margin_cutoff="margin_cutoffs[size_tier]",
+        is_high_volume=reaches_quantile("units_sold", "cutoff_quantile"),
+        is_high_margin=reaches_quantile("gp_pct", "margin_quantile"),
+        menu_class=quadrant("is_high_volume", "is_high_margin"),
+    ).drop("volume_cutoffs", "margin_cutoffs")
 
 
 def with_tags(items: DataFrame) -> DataFrame:
     """Add a flag per tag, and ``tags`` listing those that hold, to classified and benchmarked items."""
-    flagged = derive(items, **dict(TAGS.values()))
-    return derive(flagged, tags=joined_labels({tag: flag for tag, (flag, _) in TAGS.items()}, ", "))
+    measured = derive(items, **standing("sell_price"), **standing("waste_cost"))
+    return derive(measured, **dict(TAGS.values()), tags=joined_labels({tag: TAGS[tag][0] for tag in TAGS}, ", "))
 
 
 def reclassify_after_waste(classified: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Class the items again on their margin after waste, and say which way each moved."""
+    cutoffs = _cutoffs("gp_pct_after_waste", settings.margin_quantile)
     measured = derive(
-        classified,
-        margin_cutoff_after_waste=_cutoff("gp_pct_after_waste", settings.margin_quantile),
+        derive(classified, cutoffs=cutoffs, **standing("gp_pct_after_waste")),
+        margin_cutoff_after_waste="cutoffs[size_tier]",
         stays_high=reaches_quantile("gp_pct_after_waste", "margin_quantile"),
     )
     shift = first_label({"same": "is_high_margin = stays_high", "down": "is_high_margin"}, otherwise="up")

@@ -20,6 +20,8 @@ Rules = Mapping[str, Mapping[str, str]]
 
 def derive(frame: DataFrame, /, **formulas: str) -> DataFrame:
     """Add or replace columns. Outside window functions, a formula may use a new column named before it."""
+    if formulas.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *[f"{formula} AS {name}" for name, formula in formulas.items()])
     return frame.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
@@ -27,11 +29,10 @@ def derive_once(frame: DataFrame, /, **formulas: str) -> DataFrame:
     """Like :func:`derive`, for costly formulas whose results are filtered on.
 
     Spark pushes a filter below a projection by copying the formula into it, which would parse every line
-    twice. It does not do so through a generator, so the formulas are wrapped in a one-row ``inline``.
+    twice. It does not do so through a generator, so the results are passed through a one-row ``inline``.
     """
-    kept = [f"`{name}`" for name in frame.columns if name not in formulas]
-    members = ", ".join(f"'{name}', {formula}" for name, formula in formulas.items())
-    return frame.selectExpr(*kept, f"inline(array(named_struct({members})))")
+    names = ", ".join(formulas)
+    return derive(frame, **formulas).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataFrame:

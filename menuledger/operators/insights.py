@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from menuledger.functions.numbers import amount_text, margin_gap, money, percent_text, total
-from menuledger.functions.sql import literal, literals, ordered_list
+from menuledger.functions.sql import case, literal, literals, ordered_list
 from menuledger.operators.frames import ITEM, SITE, aggregate, apply_rules, derive, numbered, with_site_figures
 
 # An impact is reported as a range from these multiples of its estimate.
@@ -114,20 +114,13 @@ ISSUES = {
 
 def detect(items: DataFrame, kinds: tuple[str, ...] = ("risk", "opportunity")) -> DataFrame:
     """One row per item and issue of the given kinds that it has, with the issue's attributes and impact."""
-    rules = {
-        name: {
-            "when": issue.when,
-            "impact": money(issue.impact),
-            "summary": f"concat(item_name, ' ', {issue.finding})",
-            **{
-                attribute: literal(getattr(issue, attribute))
-                for attribute in ("kind", "severity", "strength", "urgency", "falls_back_on_uplift")
-            },
-        }
-        for name, issue in ISSUES.items()
-        if issue.kind in kinds
+    issues = {name: issue for name, issue in ISSUES.items() if issue.kind in kinds}
+    rules = {name: {"when": issue.when, "impact": money(issue.impact)} for name, issue in issues.items()}
+    attributes = {
+        name: f"array({literals(getattr(issue, name) for issue in issues.values())})[rule_no]"
+        for name in ("kind", "severity", "strength", "urgency", "falls_back_on_uplift")
     }
-    return apply_rules(items, rules, "issue")
+    return derive(apply_rules(items, rules, "issue"), **attributes)
 
 
 def with_margin_uplift(
@@ -150,15 +143,24 @@ def ranked_insights(items: DataFrame) -> DataFrame:
         return f"IF(impact > 0, {money(f'{multiple} * impact')}, {money(f'IF(falls_back_on_uplift, {uplift}, 0)')})"
 
     sized = derive(
-        with_margin_uplift(detect(items)),
-        insight_id="concat(issue, '_', substr(translate(lower(item_name), ' ()', '_'), 1, 30))",
+        detect(with_margin_uplift(items)),
         impact_low=bound(LOW_ESTIMATE, "uplift_low"),
         impact_high=bound(HIGH_ESTIMATE, "uplift_high"),
-        tags="array(issue, lower(category), lower(menu_class))",
     )
     order = "IF(kind = 'risk', strength, impact_high) DESC, gross_profit DESC, item_name, strength DESC"
-    return numbered(sized, ["site_id", "kind"], order).select(
-        *ITEM, "issue", "kind", "insight_id", "impact_low", "impact_high", "strength", "urgency", "tags", "ordinal", "summary"
+    finding = case((f"issue = '{name}'", f"concat({issue.finding})") for name, issue in ISSUES.items())
+    return numbered(sized, ["site_id", "kind"], order).selectExpr(
+        *ITEM,
+        "issue",
+        "kind",
+        "concat(issue, '_', substr(translate(lower(item_name), ' ()', '_'), 1, 30)) AS insight_id",
+        "impact_low",
+        "impact_high",
+        "strength",
+        "urgency",
+        "array(issue, lower(category), lower(menu_class)) AS tags",
+        "ordinal",
+        f"concat(item_name, ' ', {finding}) AS summary",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from menuledger.functions.numbers import parse_money, total
 from menuledger.functions.sql import first_label
 from menuledger.functions.text import clean_name
-from menuledger.functions.times import calendar_date, month_label, month_start
+from menuledger.functions.times import month_label, month_start
 from menuledger.operators.frames import ITEM, aggregate, derive, derive_once, union_all
 from menuledger.operators.loading import GP_PER_UNIT, normalize_categories
 from menuledger.workspace import store
@@ -40,14 +40,23 @@ def _price_events(changes: DataFrame) -> DataFrame:
 
 
 def _sale_events(sales: DataFrame, price_events: DataFrame) -> DataFrame:
-    """Sales folded to their day, or to their second on the few days on which the dish was edited."""
-    edited_days = price_events.selectExpr(*ITEM, f"{calendar_date('moment')} AS day", "TRUE AS edited").distinct()
-    lines = sales.selectExpr(*ITEM, "order_time", "qty", f"{calendar_date('order_time')} AS day")
-    timed = derive(
-        lines.join(store(edited_days, "edited-days"), [*ITEM, "day"], "left"),
-        moment="IF(edited, order_time, CAST(day AS timestamp_ntz))",
+    """Sales folded into spells that no edit can fall within, each placed at the moment of its first sale.
+
+    A spell is a run of a month's days on which the dish was not edited, or one second of a day on which it was.
+    A month's edited days are the bits of one number, so a line meets at most one row.
+    """
+    edits = aggregate(
+        derive(price_events, month=month_start("moment")), [*ITEM, "month"], edited_days="bit_or(shiftleft(1L, day(moment)))"
+    )
+    lines = sales.selectExpr(*ITEM, "order_time", "qty", f"{month_start('order_time')} AS month")
+    spells = derive(
+        lines.join(store(edits, "edited-days"), [*ITEM, "month"], "left"),
+        earlier_edits="edited_days & (shiftleft(1L, day(order_time)) - 1)",
+        second="IF(getbit(edited_days, day(order_time)) = 1, order_time, NULL)",
     )
-    return aggregate(timed, [*ITEM, "moment"], lines="count(1)", units="sum(qty)")
+    keys = [*ITEM, "month", "earlier_edits", "second"]
+    folded = aggregate(spells, keys, moment="min(order_time)", lines="count(1)", units="sum(qty)")
+    return folded.select(*ITEM, "moment", "lines", "units")
 
 
 def revenue_at_historic_prices(sales: DataFrame, menu: DataFrame, changes: DataFrame) -> DataFrame:

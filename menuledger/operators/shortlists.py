@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from menuledger.functions.numbers import amount_text, money, percent_text
-from menuledger.functions.quantiles import exceeds_quantile
+from menuledger.functions.quantiles import exceeds_quantile, standing
 from menuledger.functions.times import day_name
 from menuledger.operators.frames import SITE, Rules, aggregate, apply_rules, derive, numbered, top_k, union_all
 
@@ -67,7 +67,9 @@ RISK_RULES = {
         "is_overpriced", "units_sold", "'only ', units_sold, ' sold, with no margin to make up for it; rethink the price.'"
     ),
     "true_dog": _smallest_items(
-        "is_true_dog", "gp_after_waste", "'among the weakest on both volume and margin; replace or remove it.'"
+        f"NOT {exceeds_quantile('units_sold', '0.3')} AND NOT {exceeds_quantile('gp_pct_after_waste', '0.4')}",
+        "gp_after_waste",
+        "'among the weakest on both volume and margin; replace or remove it.'",
     ),
     "heavy_waste": _largest_items(
         "is_top_waste", "waste_cost", f"'waste of ', {amount_text('waste_cost')}, ' is among the highest on the menu.'"
@@ -81,7 +83,7 @@ RISK_RULES = {
 def _candidates(items: DataFrame, rules: Rules) -> DataFrame:
     marked = derive(
         items,
-        is_true_dog=f"NOT {exceeds_quantile('units_sold', '0.3')} AND NOT {exceeds_quantile('gp_pct_after_waste', '0.4')}",
+        **standing("gp_pct_after_waste"),
         leads_category="row_number() OVER (PARTITION BY site_id, category ORDER BY item_name) = 1",
     )
     return apply_rules(marked, rules, "rule_name").select(*_COLUMNS)

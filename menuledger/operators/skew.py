@@ -18,58 +18,80 @@ MAX_SLICES = 50_000
 MAX_HOT_KEYS = 10_000
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    row_counts: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` of one row per key, salting the keys that are hot in ``rows``.
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is within the session's limit for broadcasting."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
 
-    The result is that of a plain left, inner or semi join. ``row_counts`` (the keys and a ``row_count``)
-    saves a counting pass where the caller has the counts already.
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], row_counts: DataFrame, rows_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt``: hot keys' rows are dealt out over slices, and their table row is copied to each.
 
     The salt is the input partition, not a hash of the row: it also spreads identical copies, and a task that
     is run again after a lost executor sends each row to the same place.
     """
-    keys = list(keys)
-    if row_counts is None:
-        row_counts = aggregate(rows, keys, row_count="count(1)")
     hot_keys = F.broadcast(
         row_counts.where(f"row_count > {rows_per_slice}")
         .orderBy(F.desc("row_count"), *keys)
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, f"CAST(least(ceil(row_count / {rows_per_slice}), {MAX_SLICES}) AS int) AS slices")
     )
-    salted_rows = derive(rows.join(hot_keys, keys, "left"), salt="pmod(spark_partition_id(), coalesce(slices, 1))")
-    salted_table = derive(table.join(hot_keys, keys, "left"), salt="explode(sequence(0, coalesce(slices, 1) - 1))")
-    joined = salted_rows.drop("slices").join(salted_table.drop("slices"), [*keys, "salt"], how)
+    dealt = derive(rows.join(hot_keys, keys, "left"), salt="pmod(spark_partition_id(), coalesce(slices, 1))")
+    copied = derive(table.join(hot_keys, keys, "left"), salt="explode(sequence(0, coalesce(slices, 1) - 1))")
+    return dealt.drop("slices"), copied.drop("slices")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_counts: DataFrame | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """A left, inner or semi join of ``rows`` to a ``table`` of one row per key, safe against hot keys.
+
+    A table that passes the size check is broadcast; otherwise the hot keys are salted. ``row_counts`` (the keys
+    and a ``row_count``) saves the pass that finds them, where the caller has the counts already.
+    """
+    keys = list(keys)
+    if is_small(table):
+        joined = rows.join(F.broadcast(table), keys, how)
+    else:
+        counts = aggregate(rows, keys, row_count="count(1)") if row_counts is None else row_counts
+        salted_rows, salted_table = _salted(rows, table, keys, counts, rows_per_slice)
+        joined = salted_rows.join(salted_table, [*keys, "salt"], how)
     return joined.select(*[name for name in dict.fromkeys([*rows.columns, *joined.columns]) if name != "salt"])
 
 
+def _weight_before(keys: Sequence[str], order: Sequence[str], weight: str) -> str:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return f"sum({weight}) OVER ({window}) - sum({weight}) OVER ({window} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+
+
 def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1L") -> DataFrame:
     """Add each row's place in its group without bringing the group to one task.
 
     ``weight_before`` sums the weights of the group's rows that sort strictly before this one, and
     ``group_weight`` those of the whole group. Keys must not be null.
 
-    Rows are cut into ranges of the sort order. A running total inside each range is added to the total of
-    the group's earlier ranges, of which there are at most as many as shuffle partitions.
+    Unless the whole frame is small, rows are cut into ranges of the sort order. A running total inside each range
+    is added to the total of the group's earlier ranges, of which there are at most as many as shuffle partitions.
     """
     group, ranged = ", ".join(keys), [*keys, "range_no"]
+    if is_small(frame):
+        group_weight = f"sum({weight}) OVER (PARTITION BY {group})"
+        return derive(frame, group_weight=group_weight, weight_before=_weight_before(keys, order, weight))
     ranges = store(derive(frame.repartitionByRange(*keys, *order), range_no="spark_partition_id()"), "ranges")
     offsets = aggregate(ranges, ranged, range_weight=f"sum({weight})").selectExpr(
         *ranged,
         f"sum(range_weight) OVER (PARTITION BY {group} ORDER BY range_no) - range_weight AS range_offset",
         f"sum(range_weight) OVER (PARTITION BY {group}) AS group_weight",
     )
-    in_range = f"PARTITION BY {', '.join(ranged)} ORDER BY {', '.join(order)}"
-    through_here = f"sum({weight}) OVER ({in_range})"
-    tied_here = f"sum({weight}) OVER ({in_range} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-    placed = derive(ranges.join(offsets, ranged), weight_before=f"range_offset + {through_here} - {tied_here}")
-    return placed.drop("range_no", "range_offset")
+    weight_before = f"range_offset + {_weight_before(ranged, order, weight)}"
+    return derive(ranges.join(offsets, ranged), weight_before=weight_before).drop("range_no", "range_offset")
 
 
 def value_at(value: str, place: str) -> str:

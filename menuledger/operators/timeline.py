@@ -45,10 +45,10 @@ def _takings(tally: DataFrame, rates: DataFrame, *periods: str) -> DataFrame:
         tally.where("line_count > 0"), share_of_dish="units_sold / sum(units_sold) OVER (PARTITION BY site_id, item_name)"
     )
     return aggregate(
-        sold.join(rates, ITEM, "left"),
+        sold.join(derive(rates, waste_to_spread="CAST(waste_cost AS double)"), ITEM, "left"),
         ["site_id", *periods],
         revenue=total("units_sold * sell_price"),
-        gp_after_waste=f"{total('units_sold * gp_per_unit')} - {total(money('waste_cost * share_of_dish'))}",
+        gp_after_waste=f"{total('units_sold * gp_per_unit')} - CAST(sum(coalesce(waste_to_spread * share_of_dish, 0)) AS decimal(30,8))",
         line_count="sum(line_count)",
         has_clock_times="bool_or(has_clock_times)",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,12 @@ from menuledger.operators import (
     scenarios,
     shortlists,
     staff,
-    tallies,
     timeline,
     validation,
 )
 from menuledger.operators.frames import SITE, aggregate
 from menuledger.operators.skew import lookup
+from menuledger.operators.tallies import tally, tally_together, waste_by_name
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sources.tables import Tables
 from menuledger.workspace import run_together, store
@@ -42,42 +43,46 @@ class Analysis:
         self.tables = tables
         self.settings = settings
         self._tallies: dict[str, DataFrame] = {}
+        self._kept: set[str] = set()
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Analysis:
         """The analysis of a folder that holds the raw tables as ``<name>.parquet``."""
         return cls(Tables(spark, folder), settings)
 
-    def keep(self, *steps: str) -> Analysis:
-        """Compute the named steps now, side by side, and let later steps read the stored results."""
-        writes = [partial(store, getattr(self, step), step) for step in steps]
-        for step, table in zip(steps, run_together(self.tables.spark, writes)):
-            setattr(self, step, table)
-        return self
-
-    def keep_tallies(self, *grains: str) -> Analysis:
-        """Compute the tallies of the named grains now, in a single pass over the till lines."""
-        self._tallies.update(tallies.tally_together(self.lines, grains))
-        return self
+    def keep(self, *steps: str, tallies: Sequence[str] = ()) -> Analysis:
+        """Compute the named steps now, side by side, and let later steps read the stored results.
 
-    def keep_items(self, *other_steps: str) -> Analysis:
-        """:meth:`keep` the :attr:`items`, and let them stand for the narrower item tables too."""
-        self.performance = self.classified = self.keep("items", *other_steps).items
+        The ``tallies`` of the named grains are computed alongside, in a single pass over the till lines.
+        """
+        actions = [partial(tally_together, self.lines, tallies) if tallies else dict]
+        actions += [partial(store, getattr(self, step), step) for step in steps]
+        kept_tallies, *tables = run_together(self.tables.spark, actions)
+        self._tallies.update(kept_tallies)
+        self._adopt(dict(zip(steps, tables)))
         return self
 
     def restricted_to(self, sites: DataFrame) -> Analysis:
-        """The analysis of just these venues, starting from whatever has been loaded or kept here."""
-        sites = sites.select(SITE)
+        """The analysis of just these venues, going on from whatever has been kept here."""
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.join(sites, SITE, "left_semi")
+
         narrowed = Analysis(self.tables, self.settings)
-        for step in ("venues", "roster", "parsed_menu", "menu", "waste_tally"):
-            setattr(narrowed, step, getattr(self, step).join(sites, SITE, "left_semi"))
-        narrowed._tallies = {grain: rows.join(sites, SITE, "left_semi") for grain, rows in self._tallies.items()}
+        narrowed._tallies = {grain: narrow(rows) for grain, rows in self._tallies.items()}
+        narrowed._adopt({step: narrow(getattr(self, step)) for step in {"venues", "roster", "parsed_menu", *self._kept}})
         line_counts = aggregate(self.tally("day"), SITE, row_count="sum(raw_lines)")
         narrowed.lines = lookup(self.lines, sites, SITE, "left_semi", line_counts)
         narrowed.parsed_waste = lookup(self.parsed_waste, sites, SITE, "left_semi")
         narrowed.bookings = lookup(self.bookings, sites, SITE, "left_semi")
         return narrowed
 
+    def _adopt(self, tables: dict[str, DataFrame]) -> None:
+        self._kept.update(tables)
+        vars(self).update(tables)
+        if "items" in tables:
+            self.performance = self.classified = self.items
+
     # Loading
 
     @cached_property
@@ -123,12 +128,12 @@ class Analysis:
     def tally(self, grain: str) -> DataFrame:
         """The till lines folded to one of :data:`menuledger.operators.tallies.GRAINS`."""
         if grain not in self._tallies:
-            self._tallies[grain] = tallies.tally(self.lines, grain)
+            self._tallies[grain] = tally(self.lines, grain)
         return self._tallies[grain]
 
     @cached_property
     def waste_tally(self) -> DataFrame:
-        return tallies.waste_by_name(self.parsed_waste)
+        return waste_by_name(self.parsed_waste)
 
     # Quality
 

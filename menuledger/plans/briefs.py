@@ -185,7 +185,7 @@ def briefs(analysis: Analysis) -> DataFrame:
 
 def export_briefs(analysis: Analysis, output: str) -> DataFrame:
     """Write each venue's brief as text into its own folder under ``output/briefs``, and return the briefs."""
-    analysis.keep("menu", "waste_tally", "booking_days").keep_tallies(*REPORT_GRAINS).keep_items("reliability")
+    analysis.keep("menu", "waste_tally", "booking_days", tallies=REPORT_GRAINS).keep("items", "reliability")
     analysis.keep("topline", "insights", "scenarios", "opportunities", "risks")
     finished = store(briefs(analysis), "briefs")
     write_per_venue(finished, f"{output}/briefs", "text", columns=["brief"])

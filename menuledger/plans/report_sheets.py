@@ -51,7 +51,7 @@ def export_report_sheets(analysis: Analysis, output: str, file_format: str = "pa
     """
     if file_format not in ("parquet", "csv"):
         raise ValueError("Sheets are written as 'parquet' or 'csv'")
-    analysis.keep("menu", "waste_tally").keep_tallies(*REPORT_GRAINS).keep_items("waste")
+    analysis.keep("menu", "waste_tally", tallies=REPORT_GRAINS).keep("items", "waste")
     sites, contents = analysis.venues.select(SITE), sheets(analysis)
     writes = [partial(_replace_venues, rows, sites, f"{output}/{name}", file_format) for name, rows in contents.items()]
     written = zip(contents, run_together(analysis.tables.spark, writes))

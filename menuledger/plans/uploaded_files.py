@@ -12,7 +12,7 @@ from menuledger.operators.gates import first_failed_gate
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.report_sheets import MENU_PERFORMANCE_COLUMNS
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.files import read_back, write_per_venue, write_table
+from menuledger.sinks.files import read_back, write_for_venues, write_table
 from menuledger.sources import csv_records, headers
 from menuledger.sources.tables import Tables
 from menuledger.sources.uploads import latest_uploads, read_uploads
@@ -99,16 +99,17 @@ def analyse_uploads(spark: SparkSession, location: str, output: str, settings: S
         required_files="count_if(file_kind <> 'waste')",
         incomplete_files="count_if(size(missing_columns) > 0)",
     )
-    analysis = Analysis(_as_tables(spark, records, venues), settings).keep_tallies("name", "day").keep_items()
+    analysis = Analysis(_as_tables(spark, records, venues), settings).keep(tallies=("name", "day")).keep("items")
     outcomes = store(report(_outcomes(analysis)), "upload-outcomes")
 
     analysed = outcomes.where("status = 'analysed'")
     items = analysis.items.join(analysed, SITE, "left_semi").select(*MENU_PERFORMANCE_COLUMNS)
+    write = partial(write_for_venues, folder_per_venue=settings.folder_per_venue)
     run_together(
         spark,
         [
-            partial(write_per_venue, items, f"{output}/item_performance", "csv"),
-            partial(write_per_venue, analysed.drop("status"), f"{output}/summary", "json"),
+            partial(write, items, f"{output}/item_performance", "csv"),
+            partial(write, analysed.drop("status"), f"{output}/summary", "json"),
             partial(write_table, headers.unusable_files(file_list), f"{output}/refused_files", "json"),
         ],
     )

@@ -36,6 +36,9 @@ class Settings:
     # Extra headers of CSV input by kind of file, such as {"menu": {"Dish": "item_name"}}.
     header_aliases: dict[str, dict[str, str]] = field(default_factory=dict)
 
+    # Give each venue its own folder of results. Handy for a few venues; for millions, shared files are far cheaper.
+    folder_per_venue: bool = False
+
     # Shown in briefs. Without a label, the dates of the sales are shown.
     period_label: str | None = None
     default_currency: str = "GBP"

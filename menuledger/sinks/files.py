@@ -57,6 +57,11 @@ def write_per_venue(
     writer(rows, file_format).mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("site_id").save(location)
 
 
+def write_for_venues(frame: DataFrame, location: str, file_format: str, folder_per_venue: bool) -> None:
+    """Write rows that are handed on venue by venue: into a folder each, or into shared files with their ``site_id``."""
+    (write_per_venue if folder_per_venue else write_table)(frame, location, file_format)
+
+
 def read_back(spark: SparkSession, locations: str | list[str], schema: str | StructType, file_format: str) -> DataFrame:
     """Read what this module wrote, failing on anything that does not fit the schema."""
     reader = spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format], mode="FAILFAST")

@@ -20,8 +20,11 @@ class FeedJob(Protocol):
 
     folder: str
 
+    def prepare(self, order_lines: DataFrame) -> DataFrame:
+        """The line-by-line work, done on the stream itself: parsing, and dropping the columns that are not needed."""
+
     def process(self, lines: DataFrame, batch: Batch) -> None:
-        """Take in one batch of raw lines. After a stop, the last batch may be offered again."""
+        """Take in one batch of prepared lines. After a stop, the last batch may be offered again."""
 
 
 def follow(
@@ -35,7 +38,7 @@ def follow(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        reader.parquet(feed)
+        job.prepare(reader.parquet(feed))
         .writeStream.option("checkpointLocation", f"{job.folder}/checkpoint")
         .foreachBatch(lambda lines, number: job.process(lines, Batch("feed", number)))
     )

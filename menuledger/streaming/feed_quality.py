@@ -28,10 +28,15 @@ class FeedQuality:
         self._menu = menu
         self._settings = settings
 
+    def prepare(self, order_lines: DataFrame) -> DataFrame:
+        """Every line, parsed, with its day of arrival."""
+        parsed = parse_lines(order_lines, self._settings.day_first)
+        return parsed.selectExpr(*ITEM, "order_time", "qty", f"{calendar_date('received_at')} AS arrival_date")
+
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Add the batch's counts and judge the touched days again."""
         by_name = aggregate(
-            derive(parse_lines(lines, self._settings.day_first), arrival_date=calendar_date("received_at")),
+            lines,
             [*ITEM, "arrival_date"],
             lines="count(1)",
             untimed="count_if(order_time IS NULL)",

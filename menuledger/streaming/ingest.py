@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +16,32 @@ from menuledger.operators.skew import lookup
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.stored_table import Batch, StoredTable
 from menuledger.sources.schemas import SCHEMAS
-from menuledger.workspace import run_together
+from menuledger.workspace import cached, run_together
 
 ARRIVAL_MONTH = month_label(calendar_date("received_at"))
+_TEXTS = ("order_datetime", "item_name", "qty")
 
 
-def unseen_lines(lines: DataFrame, *tables: StoredTable) -> DataFrame:
+@contextmanager
+def unseen_lines(lines: DataFrame, *tables: StoredTable) -> Iterator[DataFrame]:
     """One copy of each line that is in none of the tables, which are divided by :data:`ARRIVAL_MONTH`.
 
     A copy equals its original in every column, however much later it is delivered. So only the batch's own
     months of arrival are searched, and in those only its range of ids: the work does not grow with history.
+    Repeats are found among the ids alone, so whole lines are regrouped only for the few that have copies.
     """
-    months, lowest, highest = lines.selectExpr(f"collect_set({ARRIVAL_MONTH})", "min(line_id)", "max(line_id)").first()
-    seen = union_all(table.read(months).select("line_id") for table in tables)
-    return lines.dropDuplicates(["line_id"]).join(seen.where(seen["line_id"].between(lowest, highest)), "line_id", "left_anti")
+    with cached(lines):
+        months, lowest, highest = lines.selectExpr(f"collect_set({ARRIVAL_MONTH})", "min(line_id)", "max(line_id)").first()
+        seen = union_all(table.read(months).selectExpr("line_id", "TRUE AS seen") for table in tables)
+        ids = union_all([lines.select("line_id"), seen.where(seen["line_id"].between(lowest, highest))])
+        counted = aggregate(ids, ["line_id"], row_count="count(1)", seen="count(seen) > 0")
+        with cached(counted.where("row_count > 1")) as repeated:
+            # Filling the cache now shows the planner how few the repeats are.
+            if repeated.count() == 0:
+                yield lines
+                return
+            marked = lookup(lines, repeated.drop("row_count"), ["line_id"], row_counts=repeated)
+            yield marked.where("seen IS NULL").unionByName(marked.where("NOT seen").distinct()).drop("seen")
 
 
 class SalesIngest:
@@ -45,21 +59,23 @@ class SalesIngest:
         self._listed = menu.selectExpr(*ITEM, "TRUE AS on_menu")
         self._settings = settings
 
+    def prepare(self, order_lines: DataFrame) -> DataFrame:
+        """Parse the lines, holding on to the raw values of the unusable ones."""
+        parsed = parse_lines(derive(order_lines, **{f"raw_{name}": name for name in _TEXTS}), self._settings.day_first)
+        raw_values = {f"raw_{name}": f"IF({IS_SALE}, NULL, raw_{name})" for name in _TEXTS}
+        return derive(parsed, **raw_values).drop("order_datetime")
+
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Append the batch's new lines to the two tables."""
-        fresh = derive(unseen_lines(lines, self.sales, self.quarantine), raw="struct(order_datetime, item_name, qty)")
-        parsed = derive(parse_lines(fresh, self._settings.day_first), raw=f"IF({IS_SALE}, NULL, raw)").drop("order_datetime")
-        parsed.persist()
-        try:
-            sales = derive(lookup(parsed.where(IS_SALE), self._listed, ITEM), outcome="IF(on_menu, 'matched', 'unknown_item')")
-            unusable = derive(
-                parsed.where(f"NOT {IS_SALE}"),
-                outcome=first_label(SALES_DROP_REASONS),
-                **{name: f"raw.{name}" for name in ("order_datetime", "item_name", "qty")},
-            )
-            run_together(self._spark, [partial(self.sales.append, batch, sales), partial(self.quarantine.append, batch, unusable)])
-        finally:
-            parsed.unpersist()
+        with unseen_lines(lines, self.sales, self.quarantine) as fresh:
+            sales = lookup(fresh.where(IS_SALE), self._listed, ITEM, row_counts=aggregate(lines, ITEM, row_count="count(1)"))
+            raw_values = {name: f"raw_{name}" for name in _TEXTS}
+            unusable = derive(fresh.where(f"NOT {IS_SALE}"), outcome=first_label(SALES_DROP_REASONS), **raw_values)
+            appends = [
+                partial(self.sales.append, batch, derive(sales, outcome="IF(on_menu, 'matched', 'unknown_item')")),
+                partial(self.quarantine.append, batch, unusable),
+            ]
+            run_together(self._spark, appends)
 
     def current(self) -> DataFrame:
         """What the tables hold, per venue and outcome."""

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.numbers import AMOUNT, money
-from menuledger.operators import tallies
 from menuledger.operators.classification import classify
-from menuledger.operators.frames import ITEM, derive
-from menuledger.operators.loading import parse_lines
+from menuledger.operators.frames import ITEM, aggregate, derive
+from menuledger.operators.loading import parse_lines, sales_of
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.stored_table import Batch, StoredTable, venue_buckets
 
@@ -26,10 +25,13 @@ class MenuClasses:
         self._settings = settings
         self.classes.append(Batch("starting menu"), classify(derive(menu, units_sold="0L"), settings))
 
+    def prepare(self, order_lines: DataFrame) -> DataFrame:
+        """The dish and quantity of each sale."""
+        return sales_of(parse_lines(order_lines, self._settings.day_first)).select(*ITEM, "qty")
+
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Add the batch's units and class the touched venues again, since one dish's sales move the cut-off for all."""
-        sold = tallies.tally(parse_lines(lines, self._settings.day_first), "name").selectExpr(*ITEM, "units_sold AS new_units")
-        self.classes.merge(batch, sold.where("new_units > 0"), self._reclassify)
+        self.classes.merge(batch, aggregate(lines, ITEM, new_units="sum(qty)"), self._reclassify)
 
     def current(self) -> DataFrame:
         """Every dish with its sales and class so far."""
@@ -44,4 +46,4 @@ class MenuClasses:
 
     def _reclassify(self, stored: DataFrame, sold: DataFrame) -> DataFrame:
         items = derive(stored.join(sold, ITEM, "left"), units_sold="units_sold + coalesce(new_units, 0)")
-        return classify(items, self._settings)
+        return classify(items.drop("volume_cutoff", "menu_class"), self._settings)

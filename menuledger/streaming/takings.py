@@ -30,18 +30,19 @@ class DaypartTakings:
         self._prices = menu.select(*ITEM, "sell_price", "gp_per_unit")
         self._settings = settings
 
+    def prepare(self, order_lines: DataFrame) -> DataFrame:
+        """The lines that are sales."""
+        sales = sales_of(parse_lines(order_lines, self._settings.day_first))
+        return sales.select("line_id", *ITEM, "order_time", "qty", "received_at")
+
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Add the batch's new sales to the totals.
 
         Lines are marked as counted last. After a stop in between they are still new, and the totals know the batch.
         """
-        fresh = sales_of(parse_lines(unseen_lines(lines, self.counted), self._settings.day_first))
-        sales = fresh.select("line_id", *ITEM, "order_time", "qty", "received_at").persist()
-        try:
-            self.totals.merge(batch, self._takings(sales), add_up(_KEYS))
-            self.counted.append(batch, sales)
-        finally:
-            sales.unpersist()
+        with unseen_lines(lines, self.counted) as fresh:
+            self.totals.merge(batch, self._takings(fresh), add_up(_KEYS))
+            self.counted.append(batch, fresh)
 
     def current(self) -> DataFrame:
         """The totals so far."""

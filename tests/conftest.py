@@ -15,6 +15,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_test_session(tmp_path_factory.mktemp("shared"))
 
 
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that plans as it would for large data: no table counts as small, and tasks are not merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""

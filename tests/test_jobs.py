@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from menuledger import Analysis, InputError, Locations, Tables, cli
+from menuledger import Analysis, InputError, Locations, Settings, Tables, cli
 from menuledger.plans import full_analysis, report_sheets, till_export
 from menuledger.plans.briefs import export_briefs
 from menuledger.plans.health_check import check_health
@@ -50,7 +50,7 @@ def test_any_name_survives_being_written(spark, tmp_path, file_format):
 
 def test_one_restaurant_is_analysed_from_two_plain_files(spark, restaurant, tmp_path):
     assert cli.main(["analyse", *restaurant]) == 0
-    (document,) = written_json(tmp_path / "out/documents/site_id=1")
+    (document,) = written_json(tmp_path / "out/documents")
     assert (document["summary"]["total_revenue"], document["summary"]["days_of_data"]) == (1680, 30)
     assert {finding["check_name"] for finding in document["validation"]["findings"]} == {"few_lines", "short_span", "no_waste"}
     assert document["quality_profile"]["notes"] == "all_clear"
@@ -79,7 +79,7 @@ def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_
 
     overview = run("unbroken")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(full_analysis, "write_per_venue", stop)
+        patch.setattr(full_analysis, "write_table", stop)
         run("stopped")
     assert not (tmp_path / "stopped/overview").exists()
     assert_same_rows(run("stopped"), overview)
@@ -164,7 +164,7 @@ def test_sheets_are_read_and_refreshed_venue_by_venue(spark, tricky_folder, tmp_
 
 
 def test_insight_documents_are_files_of_json_and_a_rerun_replaces_them(spark, tricky_folder, tmp_path):
-    rows = rows_of(export_insight_graphs(Analysis.of_folder(spark, tricky_folder), str(tmp_path)))
+    rows = rows_of(export_insight_graphs(Analysis.of_folder(spark, tricky_folder, Settings(folder_per_venue=True)), str(tmp_path)))
     insights = grouped(sql_rows(tricky_folder, "scored_insights"), "site_id", "kind")
     for row in rows:
         (document,) = written_json(tmp_path / f"documents/site_id={row['site_id']}")

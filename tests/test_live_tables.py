@@ -140,13 +140,14 @@ def test_a_feed_job_resumes_after_a_stop(spark, tricky, tricky_folder, tmp_path,
         deliver_and_run(0, 1)
     job = deliver_and_run(2)
     # Spark offers the last batch again if it was stopped just before recording it as done.
-    job.process(frame(spark, "order_lines", lines[2::3]), Batch("feed", 2))
+    job.process(job.prepare(frame(spark, "order_lines", lines[2::3])), Batch("feed", 2))
     assert_same_rows(rows_of(report(job.current())), sql_rows(tricky_folder, query))
 
 
 def test_quarantined_lines_keep_their_raw_values(spark, tricky, tmp_path):
     job = SalesIngest(spark, str(tmp_path), tricky.menu)
-    job.process(frame(spark, "order_lines", [sale(" Pie ", "two"), sale(None, "1", "yesterday")]), Batch("feed"))
+    lines = frame(spark, "order_lines", [sale(" Pie ", "two"), sale(None, "1", "yesterday")])
+    job.process(job.prepare(lines), Batch("feed"))
     kept = {row["outcome"]: (row["item_name"], row["qty"], row["order_datetime"]) for row in rows_of(job.quarantine.read())}
     assert kept == {"bad_qty": (" Pie ", "two", "2024-03-01 12:00:00"), "bad_time": (None, "1", "yesterday")}
 

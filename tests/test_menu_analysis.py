@@ -34,12 +34,12 @@ def venue(spark, dishes, settings=None):
 
 @pytest.fixture(scope="module")
 def bistro(spark):
-    return venue(spark, BISTRO).keep_items()
+    return venue(spark, BISTRO).keep("items")
 
 
 @pytest.fixture(scope="module")
 def tricky(spark, tricky_folder):
-    return Analysis.of_folder(spark, tricky_folder).keep_items()
+    return Analysis.of_folder(spark, tricky_folder).keep("items")
 
 
 def test_worked_example_totals(bistro):
@@ -94,7 +94,7 @@ def test_several_waste_records_do_not_multiply_sales(spark):
 def test_the_largest_amounts_do_not_overflow(spark):
     most = 999_999_999
     analysis = venue(spark, [("Gold", "Mains", most, -most, most, most), ("Dust", "Mains", "1e-8", most, 1, most)])
-    assert by_key(analysis.keep_items().items, "item_name", "revenue")["Gold"] == most**2
+    assert by_key(analysis.keep("items").items, "item_name", "revenue")["Gold"] == most**2
     assert len(rows_of(analysis.action_plan)) >= 4
     assert rows_of(analysis.insights)
 

@@ -21,7 +21,7 @@ TEST_FROM = date(2024, 10, 1)
 
 @pytest.fixture(scope="module")
 def large(spark, data_root):
-    return Analysis.of_folder(spark, str(data_root / "sf0.1")).keep_tallies("name", "day").keep("performance")
+    return Analysis.of_folder(spark, str(data_root / "sf0.1")).keep(tallies=("name", "day")).keep("performance")
 
 
 def roc_area(rows, outcome):

@@ -11,16 +11,6 @@ from tests.brute_force import grouped
 from tests.support import assert_same_rows, by_key, rows_of
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that plans as it would for large data: nothing is broadcast by size, and tasks are not merged."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
-
-
 @pytest.fixture(scope="module")
 def lopsided(cluster):
     """Key 0 holds half of the rows."""

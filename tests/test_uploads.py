@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pytest
 
-from menuledger import InputError
+from menuledger import InputError, Settings
 from menuledger.operators.foreign_sales import ROLE_KEYWORDS
 from menuledger.plans import foreign_files
 from menuledger.plans.uploaded_files import analyse_uploads, scan_uploads
@@ -238,7 +238,7 @@ def uploads_analysed_by_sql(folder, scratch):
 
 
 def test_uploads_are_analysed(spark, folder, tmp_path):
-    outcomes = rows_of(analyse_uploads(spark, f"{folder}/landing_files.parquet", str(tmp_path)))
+    outcomes = rows_of(analyse_uploads(spark, f"{folder}/landing_files.parquet", str(tmp_path), Settings(folder_per_venue=True)))
     assert_same_rows(outcomes, uploads_analysed_by_sql(folder, tmp_path / "laid-out"))
     analysed = [venue for venue in outcomes if venue["status"] == "analysed"]
     assert analysed
