@@ -65,7 +65,9 @@ def _summary(shares: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     )
     drawn = mixes.orderBy(mixes["priority"].desc(), *SHARES).take(size + 1)
     bar = drawn.pop().priority if len(drawn) > size else 0
-    return np.array([_point(mix) for mix in drawn]), np.array([mix.venues * max(1, bar / mix.importance) for mix in drawn])
+    return np.array([_point(mix) for mix in drawn]), np.array(
+        [mix.venues * max(1, bar / mix.importance) for mix in drawn]
+    )
 
 
 def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -30,11 +30,13 @@ def _sum(formula: str) -> str:
 def trading_days(day_tally: DataFrame) -> DataFrame:
     """Units per venue and day with sales. ``days_back`` is 1 on the venue's last such day."""
     days = day_tally.where("sale_date IS NOT NULL").selectExpr("site_id", "sale_date", "units_sold AS units")
-    return derive(numbered(days, SITE, "sale_date DESC", "days_back"), days_traded="count(1) OVER (PARTITION BY site_id)")
+    return derive(
+        numbered(days, SITE, "sale_date DESC", "days_back"), days_traded="count(1) OVER (PARTITION BY site_id)"
+    )
 
 
 def forecast(history: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``forecast_units``, and the plain mean as ``baseline_units``, to ``wanted`` rows of venue and ``sale_date``."""
+    """Add ``forecast_units``, and the plain mean as ``baseline_units``, to the ``wanted`` venues and dates."""
     days = derive(
         history,
         day_no=day_number("sale_date"),
@@ -54,7 +56,8 @@ def forecast(history: DataFrame, wanted: DataFrame) -> DataFrame:
     # One row per day of the week.
     estate = F.broadcast(aggregate(weekdays, ["day_no"], estate_factor=f"{_sum('relative_units')} / sum(weeks)"))
     blended = derive(
-        weekdays.join(estate, "day_no"), factor=f"(relative_units + {ESTATE_WEEKS} * estate_factor) / (weeks + {ESTATE_WEEKS})"
+        weekdays.join(estate, "day_no"),
+        factor=f"(relative_units + {ESTATE_WEEKS} * estate_factor) / (weeks + {ESTATE_WEEKS})",
     )
     venues = aggregate(
         blended,

@@ -20,7 +20,9 @@ def fit_elasticities(priced_sales: DataFrame) -> DataFrame:
 
     Comparing a dish only with itself keeps dear dishes that are simply less popular from passing for price effects.
     """
-    lines = derive(priced_sales.where("qty > 0 AND price > 0"), item_name=clean_name("item_name"), month=month_start("order_time"))
+    lines = derive(
+        priced_sales.where("qty > 0 AND price > 0"), item_name=clean_name("item_name"), month=month_start("order_time")
+    )
     as_written = aggregate(lines, [*DISH, "month"], lines="count(1)", prices="sum(price)", units="sum(qty)")
     months = aggregate(
         normalize_categories(as_written).repartition(*DISH),

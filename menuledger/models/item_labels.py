@@ -65,7 +65,9 @@ class LabelModel:
     def train(cls, examples: DataFrame, folder: str) -> LabelModel:
         """Fit on :func:`dish_figures` joined to their ``labelled_<label>`` flags, and save to ``folder``."""
         spark = examples.sparkSession
-        fits = run_together(spark, [partial(logistic.fit, examples, _FEATURES, f"labelled_{label}") for label in LABELS])
+        fits = run_together(
+            spark, [partial(logistic.fit, examples, _FEATURES, f"labelled_{label}") for label in LABELS]
+        )
         model = cls(dict(zip(LABELS, fits)))
         logistic.save_parameters(spark, model.coefficients, folder)
         return model
@@ -92,7 +94,9 @@ def train_and_test(performance: DataFrame, labelled: DataFrame, output: str, hel
     dishes = store(derive(dish_figures(performance).join(labelled, ITEM, "left"), held_out=held_out), "dish-figures")
     model = LabelModel.train(dishes.where("labelled_star IS NOT NULL AND NOT held_out"), f"{output}/model")
     given = " ".join(f"WHEN '{label}' THEN labelled_{label}" for label in LABELS)
-    scored = model.score(dishes).selectExpr(*ITEM, "label", f"CASE label {given} END AS reviewed", "held_out", "probability")
+    scored = model.score(dishes).selectExpr(
+        *ITEM, "label", f"CASE label {given} END AS reviewed", "held_out", "probability"
+    )
     tested = scored.where("held_out AND reviewed IS NOT NULL")
     write_table(logistic.quality(tested, "reviewed", ["label"]), f"{output}/quality", "json")
     return scored

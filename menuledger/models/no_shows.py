@@ -62,7 +62,7 @@ class NoShowModel:
 
     @classmethod
     def train(cls, past_outcomes: DataFrame, folder: str) -> NoShowModel:
-        """Fit on :func:`outcomes` rows and save to ``folder``. Alike bookings are counted, not carried, into the fit."""
+        """Fit on :func:`outcomes` rows and save to ``folder``. Alike bookings enter the fit as one count."""
         spark = past_outcomes.sparkSession
         cells = aggregate(derive(past_outcomes, **_TRAITS), ["site_id", *_TRAITS, "lost"], bookings="count(1)")
         cells = store(cells, "booking-cells")
@@ -73,7 +73,9 @@ class NoShowModel:
 
         expected = derive(cells, p=logistic.probability(logistic.log_odds(features, coefficients)))
         surprise, evidence = (total(money(f"bookings * {term}")) for term in ("(CAST(lost AS int) - p)", "p * (1 - p)"))
-        shifts = aggregate(expected, SITE, venue_shift=f"CAST({surprise} AS double) / ({evidence} + {VENUE_PRIOR_PRECISION})")
+        shifts = aggregate(
+            expected, SITE, venue_shift=f"CAST({surprise} AS double) / ({evidence} + {VENUE_PRIOR_PRECISION})"
+        )
         write_table(shifts, f"{folder}/venue_shifts", "parquet")
         logistic.save_parameters(spark, {"channels": channels, "coefficients": coefficients}, folder)
         return cls.load(spark, folder)

@@ -14,7 +14,16 @@ from menuledger.functions.numbers import parse_amount, parse_count
 from menuledger.functions.sql import first_label, literal
 from menuledger.functions.text import is_blank
 from menuledger.functions.times import parse_time, whole_days_between
-from menuledger.operators.frames import ITEM, SITE, Rules, aggregate, apply_rules, derive, derive_once, with_site_figures
+from menuledger.operators.frames import (
+    ITEM,
+    SITE,
+    Rules,
+    aggregate,
+    apply_rules,
+    derive,
+    derive_once,
+    with_site_figures,
+)
 
 MISSING_COLUMNS_PENALTY = 50
 _RAW_NAME = "coalesce(item_name, '')"
@@ -68,7 +77,9 @@ SALES_CHECKS = {
         "Spell dishes on the till as on the menu, and add any that the menu lacks.",
     ),
     "negative_qty": _check("negative_lines", "'error'", "15", "Export refunds and voids apart from sales."),
-    "zero_qty": _check("zero_lines", "'warning'", "5", "Lines without units are dropped on loading; no action is needed."),
+    "zero_qty": _check(
+        "zero_lines", "'warning'", "5", "Lines without units are dropped on loading; no action is needed."
+    ),
     "low_volume": _check("sales_rows", "'warning'", "10", "Export at least a month of sales.", when="sales_rows < 100"),
     "short_span": _check("span_days", "'info'", "5", "Export at least one full week.", when="span_days < 7"),
     "dominant_item": _check(
@@ -140,7 +151,9 @@ def menu_counters(sites: DataFrame, menu_rows: DataFrame) -> DataFrame:
     )
 
 
-def sales_counters(sites: DataFrame, menu_rows: DataFrame, order_lines: DataFrame, day_first: bool = False) -> DataFrame:
+def sales_counters(
+    sites: DataFrame, menu_rows: DataFrame, order_lines: DataFrame, day_first: bool = False
+) -> DataFrame:
     """What :data:`SALES_CHECKS` read, for each of ``sites``. ``span_days`` is null without a readable time."""
     lines = derive_once(order_lines, order_time=parse_time("order_datetime", day_first), qty=parse_count("qty"))
     sold_names = aggregate(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from menuledger.functions.sql import first_label, joined_labels, literal, literals, ordered_list
-from menuledger.operators.frames import SITE, aggregate, derive, with_site_figures
+from menuledger.operators.frames import SITE, aggregate, with_site_figures
 
 SOURCE_WEIGHTS = {"menu": 0.4, "sales": 0.5, "waste": 0.1}
 # Each level and the score from which it applies.
@@ -16,7 +16,11 @@ MAX_ERRORS = 2
 RECOMMENDATIONS = 5
 
 # Reported beside the verdict without affecting it.
-BASIC_ISSUES = {"empty_menu": "menu_rows = 0", "empty_sales": "sales_rows = 0", "few_sales": "sales_rows BETWEEN 1 AND 9"}
+BASIC_ISSUES = {
+    "empty_menu": "menu_rows = 0",
+    "empty_sales": "sales_rows = 0",
+    "few_sales": "sales_rows BETWEEN 1 AND 9",
+}
 
 
 def health_verdicts(row_counts: DataFrame, findings: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

@@ -46,7 +46,9 @@ def _sale_events(sales: DataFrame, price_events: DataFrame) -> DataFrame:
     A month's edited days are the bits of one number, so a line meets at most one row.
     """
     edits = aggregate(
-        derive(price_events, month=month_start("moment")), [*ITEM, "month"], edited_days="bit_or(shiftleft(1L, day(moment)))"
+        derive(price_events, month=month_start("moment")),
+        [*ITEM, "month"],
+        edited_days="bit_or(shiftleft(1L, day(moment)))",
     )
     lines = sales.selectExpr(*ITEM, "order_time", "qty", f"{month_start('order_time')} AS month")
     spells = derive(

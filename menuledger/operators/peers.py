@@ -23,7 +23,8 @@ def dish_benchmark(classified: DataFrame, venues: DataFrame) -> DataFrame:
     dish = ["currency", "item_name"]
     listings = classified.where("sell_price > 0").join(_currencies(venues), SITE)
     listings = store(
-        listings.selectExpr(*ITEM, "currency", "CAST(sell_price AS double) AS price", "gp_pct", "menu_class"), "listings"
+        listings.selectExpr(*ITEM, "currency", "CAST(sell_price AS double) AS price", "gp_pct", "menu_class"),
+        "listings",
     )
     measures = listings.selectExpr(*dish, "stack(2, 'price', price, 'margin', gp_pct) AS (measure, value)")
     medians = aggregate(

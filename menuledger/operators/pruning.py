@@ -23,7 +23,9 @@ _REMAINS = "issue IS NULL"
 def _remove_failing(items: DataFrame, pass_no: int) -> DataFrame:
     """Measure the remaining dishes against each other, and mark those that fall short."""
     in_category = "OVER (PARTITION BY site_id, category)"
-    with_median = derive(items, median_units=f"percentile(IF({_REMAINS}, units_sold, NULL), 0.5) OVER (PARTITION BY site_id)")
+    with_median = derive(
+        items, median_units=f"percentile(IF({_REMAINS}, units_sold, NULL), 0.5) OVER (PARTITION BY site_id)"
+    )
     with_sums = derive(
         with_median,
         cat_profit=money(f"sum(IF({_REMAINS}, gp_after_waste, 0)) {in_category}"),

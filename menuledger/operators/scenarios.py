@@ -117,7 +117,10 @@ def scenario_suite(items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         scenario_revenue=total("new_revenue"),
         scenario_gp_after_waste=total("new_gp_after_waste"),
     )
-    directions = {"positive": f"delta_gp_after_waste > {NEUTRAL_BAND}", "negative": f"delta_gp_after_waste < -{NEUTRAL_BAND}"}
+    directions = {
+        "positive": f"delta_gp_after_waste > {NEUTRAL_BAND}",
+        "negative": f"delta_gp_after_waste < -{NEUTRAL_BAND}",
+    }
     return derive(
         totals,
         delta_revenue="scenario_revenue - base_revenue",

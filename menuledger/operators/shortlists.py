@@ -46,16 +46,18 @@ OPPORTUNITY_RULES = {
     "premium_puzzle": _largest_items(
         "menu_class = 'Puzzle' AND is_premium_opportunity",
         "gross_profit",
-        f"'earns a margin of ', {percent_text('gp_pct')}, ' but is seldom ordered; give it a better place on the menu.'",
+        f"'earns a margin of ', {percent_text('gp_pct')}, ' but is seldom ordered; make it more prominent.'",
     ),
     "plowhorse": _largest_items(
-        "menu_class = 'Plowhorse'", "units_sold", "'sold ', units_sold, ' units on a thin margin; rework recipe or price.'"
+        "menu_class = 'Plowhorse'",
+        "units_sold",
+        "'sold ', units_sold, ' units on a thin margin; rework recipe or price.'",
     ),
     "weak_category": _categories(
         "cat_gp_pct_after_waste < site_gp_pct_after_waste",
         "-cat_revenue",
         3,
-        f"'its margin of ', {percent_text('cat_gp_pct_after_waste')}, ' is below the venue as a whole; check its costs.'",
+        f"'its margin of ', {percent_text('cat_gp_pct_after_waste')}, ' trails the whole menu; check its costs.'",
     ),
     "waste_cut": _largest_items(
         "waste_cost > 0", "waste_cost", f"{amount_text('waste_cost')}, ' was thrown away; prepare smaller batches.'"
@@ -64,7 +66,9 @@ OPPORTUNITY_RULES = {
 
 RISK_RULES = {
     "overpriced": _smallest_items(
-        "is_overpriced", "units_sold", "'only ', units_sold, ' sold, with no margin to make up for it; rethink the price.'"
+        "is_overpriced",
+        "units_sold",
+        "'only ', units_sold, ' sold, with no margin to make up for it; rethink the price.'",
     ),
     "true_dog": _smallest_items(
         f"NOT {exceeds_quantile('units_sold', '0.3')} AND NOT {exceeds_quantile('gp_pct_after_waste', '0.4')}",
@@ -75,7 +79,10 @@ RISK_RULES = {
         "is_top_waste", "waste_cost", f"'waste of ', {amount_text('waste_cost')}, ' is among the highest on the menu.'"
     ),
     "small_category": _categories(
-        "cat_revenue < 0.08 * site_revenue", "0", SHORTLIST_LENGTH, "'brings in under 8% of revenue; trim or relaunch it.'"
+        "cat_revenue < 0.08 * site_revenue",
+        "0",
+        SHORTLIST_LENGTH,
+        "'brings in under 8% of revenue; trim or relaunch it.'",
     ),
 }
 
@@ -124,7 +131,13 @@ def action_plan(opportunities: DataFrame, risks: DataFrame, scenarios: DataFrame
     """What to protect, what to fix and what to test: the heads of both shortlists, then the scenarios."""
     heads = [
         shortlist.where(f"ordinal <= {rows}").selectExpr(
-            "site_id", f"{no} AS section_no", f"'{section}' AS section", "ordinal AS place", "rule_name", "subject", "metric"
+            "site_id",
+            f"{no} AS section_no",
+            f"'{section}' AS section",
+            "ordinal AS place",
+            "rule_name",
+            "subject",
+            "metric",
         )
         for no, (shortlist, (section, rows)) in enumerate(zip((opportunities, risks), PLAN_SECTIONS.items()))
     ]

@@ -43,7 +43,9 @@ def suggest_menu_matches(name_tally: DataFrame, menu: DataFrame, max_edits: int
     segments = max_edits + 1
     unknown = name_tally.where("line_count > 0 AND item_name <> ''").join(menu, ITEM, "left_anti")
     probes = derive(
-        derive(unknown, typed="lower(item_name)").selectExpr(*ITEM, "line_count", "units_sold AS units", "typed", _probes(max_edits)),
+        derive(unknown, typed="lower(item_name)").selectExpr(
+            *ITEM, "line_count", "units_sold AS units", "typed", _probes(max_edits)
+        ),
         piece=_segment_key("typed", "length(typed) - extra", segments, "shift"),
     )
     dishes = menu.selectExpr("site_id", "item_name AS dish", "lower(item_name) AS listed", "sell_price")
@@ -51,9 +53,13 @@ def suggest_menu_matches(name_tally: DataFrame, menu: DataFrame, max_edits: int
         derive(dishes, segment=f"explode(sequence(0, {max_edits}))"),
         piece=_segment_key("listed", "length(listed)", segments),
     )
-    measured = derive(probes.join(pieces, ["site_id", "piece"], "left"), distance=f"levenshtein(typed, listed, {max_edits})")
+    measured = derive(
+        probes.join(pieces, ["site_id", "piece"], "left"), distance=f"levenshtein(typed, listed, {max_edits})"
+    )
     nearest = aggregate(
-        measured, [*ITEM, "line_count", "units"], best="min(IF(distance >= 0, struct(distance, dish, sell_price), NULL))"
+        measured,
+        [*ITEM, "line_count", "units"],
+        best="min(IF(distance >= 0, struct(distance, dish, sell_price), NULL))",
     )
     return nearest.selectExpr(
         *ITEM,
@@ -99,7 +105,10 @@ def dish_name_clusters(menu: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> D
         component="coalesce(component, spelling)",
     )
     clusters = aggregate(
-        clustered, ["component"], canonical_name="min_by(item_name, struct(-site_count, item_name))", row_count="count(1)"
+        clustered,
+        ["component"],
+        canonical_name="min_by(item_name, struct(-site_count, item_name))",
+        row_count="count(1)",
     )
     named = lookup(clustered, clusters, ["component"], "inner", clusters)
     return named.selectExpr("item_name", "site_count", "canonical_name", "row_count AS cluster_size")

@@ -36,7 +36,9 @@ def _per_hour(totals: DataFrame, hours: str) -> DataFrame:
 
 def staff_performance(totals: DataFrame, roster: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank employees by profit per hour, sharing the roster's hours out by the lines that each handled."""
-    roster_hours = aggregate(roster, SITE, roster_hours=f"CAST({literal(settings.hours_per_employee)} * count(1) AS double)")
+    roster_hours = aggregate(
+        roster, SITE, roster_hours=f"CAST({literal(settings.hours_per_employee)} * count(1) AS double)"
+    )
     timed = derive(
         totals.join(roster_hours, SITE),
         est_hours="roster_hours * orders_handled / sum(orders_handled) OVER (PARTITION BY site_id)",

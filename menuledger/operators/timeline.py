@@ -42,13 +42,15 @@ def priced_lines(sales: DataFrame, name_tally: DataFrame, rates: DataFrame) -> D
 def _takings(tally: DataFrame, rates: DataFrame, *periods: str) -> DataFrame:
     """The measures per venue and period, from a tally by dish and period."""
     sold = derive(
-        tally.where("line_count > 0"), share_of_dish="units_sold / sum(units_sold) OVER (PARTITION BY site_id, item_name)"
+        tally.where("line_count > 0"),
+        share_of_dish="units_sold / sum(units_sold) OVER (PARTITION BY site_id, item_name)",
     )
+    spread_waste = "CAST(sum(coalesce(waste_to_spread * share_of_dish, 0)) AS decimal(30,8))"
     return aggregate(
         sold.join(derive(rates, waste_to_spread="CAST(waste_cost AS double)"), ITEM, "left"),
         ["site_id", *periods],
         revenue=total("units_sold * sell_price"),
-        gp_after_waste=f"{total('units_sold * gp_per_unit')} - CAST(sum(coalesce(waste_to_spread * share_of_dish, 0)) AS decimal(30,8))",
+        gp_after_waste=f"{total('units_sold * gp_per_unit')} - {spread_waste}",
         line_count="sum(line_count)",
         has_clock_times="bool_or(has_clock_times)",
     )

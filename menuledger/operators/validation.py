@@ -134,7 +134,7 @@ def quality_profile(
     roster: DataFrame,
     bookings: DataFrame,
 ) -> DataFrame:
-    """How much data there is, what was left out and which prices look wrong, for ``sites`` and any venue with a menu."""
+    """For ``sites`` and any venue with a menu: how much data there is, what was left out, which prices look wrong."""
     unpriced = aggregate(parsed_menu, SITE, missing_price_count="count_if(sell_price IS NULL OR cost_per_unit IS NULL)")
     sales = aggregate(
         day_tally,

@@ -70,7 +70,9 @@ class Analysis:
 
         narrowed = Analysis(self.tables, self.settings)
         narrowed._tallies = {grain: narrow(rows) for grain, rows in self._tallies.items()}
-        narrowed._adopt({step: narrow(getattr(self, step)) for step in {"venues", "roster", "parsed_menu", *self._kept}})
+        narrowed._adopt(
+            {step: narrow(getattr(self, step)) for step in {"venues", "roster", "parsed_menu", *self._kept}}
+        )
         line_counts = aggregate(self.tally("day"), SITE, row_count="sum(raw_lines)")
         narrowed.lines = lookup(self.lines, sites, SITE, "left_semi", line_counts)
         narrowed.parsed_waste = lookup(self.parsed_waste, sites, SITE, "left_semi")

@@ -36,7 +36,11 @@ _ITEM_CELLS = {
     "Profit after waste": amount_text("gp_after_waste"),
     "Margin after waste": percent_text("gp_pct_after_waste"),
 }
-_PERIOD_CELLS = {"Revenue": amount_text("revenue"), "Profit after waste": amount_text("gp_after_waste"), "Lines": "line_count"}
+_PERIOD_CELLS = {
+    "Revenue": amount_text("revenue"),
+    "Profit after waste": amount_text("gp_after_waste"),
+    "Lines": "line_count",
+}
 _INSIGHT_CELLS = {
     "Finding": "summary",
     "Low": amount_text("impact_low"),
@@ -137,7 +141,9 @@ def _advice(analysis: Analysis) -> list[_Tables]:
     plan = {"Step": "ordinal", "Aim": "section", "Subject": "subject", "Why": "replace(rule_name, '_', ' ')"}
     return [
         _Tables(("Scenarios",), analysis.scenarios, "0", scenarios),
-        _Tables(("Largest opportunities", "Gravest risks"), leading, "ordinal", _INSIGHT_CELLS, "IF(kind = 'risk', 1, 0)"),
+        _Tables(
+            ("Largest opportunities", "Gravest risks"), leading, "ordinal", _INSIGHT_CELLS, "IF(kind = 'risk', 1, 0)"
+        ),
         _Tables(("Profit outlook",), analysis.projection, "0", outlook),
         _Tables(("Waste strategy",), waste_strategy(analysis.insights, analysis.topline), "0", waste),
         _Tables(("Moves to consider",), analysis.opportunities, "ordinal", {"Move": "message"}),
@@ -179,7 +185,9 @@ def briefs(analysis: Analysis) -> DataFrame:
         "concat('- Reliability of the data: ', score, ' of 100 (', reliability_level, ')')",
         literal(f"- Price elasticity assumed: {settings.elasticity}\n"),
     ]
-    venues = with_site_figures(analysis.venues.join(analysis.topline, SITE, "left_semi"), bodies, analysis.reliability, periods)
+    venues = with_site_figures(
+        analysis.venues.join(analysis.topline, SITE, "left_semi"), bodies, analysis.reliability, periods
+    )
     return venues.selectExpr("site_id", "venue_name", f"concat_ws('\n', {', '.join(heading)}, body) AS brief")
 
 

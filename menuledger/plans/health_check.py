@@ -74,7 +74,9 @@ def check_health(
         diagnostics.waste_counters(sites, rows["menu"], rows["waste"]),
     )
     counters = store(counters, "health-counters")
-    findings = union_all(derive(diagnostics.findings(counters, checks[source]), source=f"'{source}'") for source in _SOURCES)
+    findings = union_all(
+        derive(diagnostics.findings(counters, checks[source]), source=f"'{source}'") for source in _SOURCES
+    )
     verdicts = health.health_verdicts(counters, findings, min_score)
     outputs = {"findings": findings, "verdicts": verdicts}
     run_together(spark, [partial(write_table, table, f"{output}/{name}", "json") for name, table in outputs.items()])

@@ -61,7 +61,9 @@ class StoredMenu:
         """Merge a delivery of raw changes, setting the invalid ones aside. A repeated delivery changes nothing."""
         parsed = parse_changes(menu_changes)
         valid = derive(
-            parsed.where("fault IS NULL"), sell_price="IF(change_type = 'upsert', sell_price, NULL)", last_change_id="change_id"
+            parsed.where("fault IS NULL"),
+            sell_price="IF(change_type = 'upsert', sell_price, NULL)",
+            last_change_id="change_id",
         )
         invalid = parsed.where("fault IS NOT NULL").selectExpr("raw.*", "fault AS reason").distinct()
         writes = [
@@ -98,7 +100,9 @@ class MonthlyItemTotals:
 
     def apply(self, delivery: str, order_lines: DataFrame) -> None:
         """Add a delivery of raw till lines, unless one of that name has been added before."""
-        sold = tallies.tally(loading.parse_lines(order_lines, self._settings.day_first), "month").where("line_count > 0")
+        sold = tallies.tally(
+            loading.parse_lines(order_lines, self._settings.day_first), "month"
+        ).where("line_count > 0")
         by_month = sold.selectExpr(*ITEM, f"{month_label('month')} AS year_month", "line_count", "units_sold")
         self.table.merge(Batch(delivery), by_month, self._add)
 
@@ -107,7 +111,9 @@ class MonthlyItemTotals:
         return self.table.read()
 
     def _add(self, stored: DataFrame, sold: DataFrame) -> DataFrame:
-        totals = aggregate(union_all([stored, sold]), self._KEYS, line_count="sum(line_count)", units_sold="sum(units_sold)")
+        totals = aggregate(
+            union_all([stored, sold]), self._KEYS, line_count="sum(line_count)", units_sold="sum(units_sold)"
+        )
         return derive(
             totals.join(self._prices, ITEM, "left"),
             revenue=money("coalesce(units_sold * sell_price, 0)"),

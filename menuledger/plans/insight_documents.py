@@ -38,7 +38,7 @@ RELIABILITY_NOTES = {
     "no_bookings": "No bookings were supplied.",
 }
 _REASONS = "array_remove(split(reasons, ','), '')"
-_NOTE_OF_REASON = f"map_from_arrays(array({literals(RELIABILITY_NOTES)}), array({literals(RELIABILITY_NOTES.values())}))"
+_NOTE_OF_REASON = f"map({literals(text for entry in RELIABILITY_NOTES.items() for text in entry)})"
 
 
 def reliability_notes(reliability: DataFrame) -> DataFrame:
@@ -53,7 +53,10 @@ def insight_graphs(analysis: Analysis) -> DataFrame:
     lists = aggregate(
         report(analysis.scored_insights),
         SITE,
-        **{f"listed_{name}": ordered_list(insight, "ordinal", f"kind = '{kind}'") for name, kind in INSIGHT_LISTS.items()},
+        **{
+            f"listed_{name}": ordered_list(insight, "ordinal", f"kind = '{kind}'")
+            for name, kind in INSIGHT_LISTS.items()
+        },
     )
     projection = report(analysis.projection)
     venues = analysis.venues.select("site_id", "venue_name").join(projection, SITE).join(analysis.reliability, SITE)

@@ -16,7 +16,13 @@ from menuledger.sinks.files import read_back, write_per_venue, write_table
 from menuledger.sources.exports import read_export
 from menuledger.workspace import run_together, store
 
-SALES_FILE = {"order_datetime": "timestamp_ntz", "item_name": "string", "category": "string", "qty": "bigint", "price": "double"}
+SALES_FILE = {
+    "order_datetime": "timestamp_ntz",
+    "item_name": "string",
+    "category": "string",
+    "qty": "bigint",
+    "price": "double",
+}
 MENU_FILE = {
     "item_name": "string",
     "category": "string",
@@ -51,7 +57,9 @@ def prepare_till_export(spark: SparkSession, location: str, output: str, setting
         write_per_venue(menu, f"{output}/menu", "csv", ["item_name", "category"], list(MENU_FILE))
         return menu
 
-    write_sales = partial(write_per_venue, sales, f"{output}/sales", "csv", ["order_datetime", "pos_row_id"], list(SALES_FILE))
+    write_sales = partial(
+        write_per_venue, sales, f"{output}/sales", "csv", ["order_datetime", "pos_row_id"], list(SALES_FILE)
+    )
     menu, _ = run_together(spark, [write_menu, write_sales])
     return report(till_exports.preparation_report(parsed, menu))
 
@@ -71,7 +79,9 @@ def analyse_prepared_files(spark: SparkSession, folder: str, settings: Settings
     menu = loading.normalize_categories(_read_prepared(spark, f"{folder}/menu", MENU_FILE))
     menu = store(derive(menu, gp_pct=ratio("gp_per_unit", "sell_price")), "prepared-menu")
     repeated = aggregate(menu, ITEM, listings="count(1)").where("listings > 1")
-    rejected = aggregate(repeated, SITE, reason="'duplicate_names'", repeated_names="count(1)", example="min(item_name)")
+    rejected = aggregate(
+        repeated, SITE, reason="'duplicate_names'", repeated_names="count(1)", example="min(item_name)"
+    )
 
     items = performance.item_performance(menu.join(rejected, SITE, "left_anti"), tallies.tally(sales, "name"))
     # A median of rebuilt prices can have more places than a product of wide decimals keeps.

@@ -36,7 +36,9 @@ def scan_uploads(spark: SparkSession, location: str, output: str, settings: Sett
     till exports as ``till_records``.
     """
     files = csv_records.decode_files(read_uploads(spark, location))
-    standard = headers.resolve_headers(files.where(files["file_kind"].isin(*headers.REQUIRED_COLUMNS)), settings.header_aliases)
+    standard = headers.resolve_headers(
+        files.where(files["file_kind"].isin(*headers.REQUIRED_COLUMNS)), settings.header_aliases
+    )
     outputs = {
         "files": csv_records.scan_report(files),
         "kept_records": csv_records.kept_records(files).selectExpr(
@@ -74,7 +76,9 @@ def _outcomes(analysis: Analysis) -> DataFrame:
         analysis.topline,
         zero=["item_count", "line_count"],
     )
-    return derive(venues, status=first_label(REFUSALS, "analysed")).drop("required_files", "incomplete_files", "failed_gate")
+    return derive(venues, status=first_label(REFUSALS, "analysed")).drop(
+        "required_files", "incomplete_files", "failed_gate"
+    )
 
 
 def analyse_uploads(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,4 +117,6 @@ def analyse_uploads(spark: SparkSession, location: str, output: str, settings: S
             partial(write_table, headers.unusable_files(file_list), f"{output}/refused_files", "json"),
         ],
     )
-    return outcomes.selectExpr("site_id", "status", *[f"IF(status = 'analysed', {name}, NULL) AS {name}" for name in _FIGURES])
+    return outcomes.selectExpr(
+        "site_id", "status", *[f"IF(status = 'analysed', {name}, NULL) AS {name}" for name in _FIGURES]
+    )

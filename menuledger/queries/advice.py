@@ -26,7 +26,9 @@ def item_opportunities(spark: SparkSession, folder: str) -> DataFrame:
 def margin_uplift_range(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each item would earn at a margin five points above its venue's."""
     benchmarked = performance.with_benchmarks(Analysis.of_folder(spark, folder).performance)
-    return report(insights.with_margin_uplift(benchmarked), *ITEM, "target_margin", "uplift", "uplift_low", "uplift_high")
+    return report(
+        insights.with_margin_uplift(benchmarked), *ITEM, "target_margin", "uplift", "uplift_low", "uplift_high"
+    )
 
 
 def scored_insights(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,9 @@ def demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 def no_show_model(spark: SparkSession, folder: str) -> DataFrame:
     """For each recent booking, the probability of its being lost, as learnt from the earlier ones."""
-    scored = no_shows.train_and_test(read_table(spark, folder, "bookings"), NO_SHOW_TEST_FROM, new_folder(spark, "no-shows"))
+    scored = no_shows.train_and_test(
+        read_table(spark, folder, "bookings"), NO_SHOW_TEST_FROM, new_folder(spark, "no-shows")
+    )
     return scored.select("booking_id", "site_id", "lost", "probability")
 
 

@@ -30,7 +30,9 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The uploaded records that were set aside for having more fields than their header, as JSON arrays."""
     rejected = csv_records.rejected_records(_files(spark, folder))
-    return rejected.selectExpr("file_id", "site_id", "file_name", "size(fields) AS field_count", "to_json(fields) AS fields")
+    return rejected.selectExpr(
+        "file_id", "site_id", "file_name", "size(fields) AS field_count", "to_json(fields) AS fields"
+    )
 
 
 def conform_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,9 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per venue: whether it is valid, and its item and line counts, prices, dates, waste total and categories."""
     summary = derive(Analysis.of_folder(spark, folder).input_summary, categories="array_join(categories, '|')")
     prices, dates = ("mean_price", "min_price", "max_price"), ("first_time", "last_time", "span_days")
-    return report(summary, "site_id", "valid", "item_count", "line_count", *prices, *dates, "total_waste_cost", "categories")
+    return report(
+        summary, "site_id", "valid", "item_count", "line_count", *prices, *dates, "total_waste_cost", "categories"
+    )
 
 
 def quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +49,9 @@ def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
 def diagnose_menu(spark: SparkSession, folder: str) -> DataFrame:
     """The faults in each venue's raw menu, each with its severity and penalty."""
     tables = Tables(spark, folder)
-    return diagnostics.findings(diagnostics.menu_counters(tables["venues"], tables["menu_rows"]), diagnostics.MENU_CHECKS)
+    return diagnostics.findings(
+        diagnostics.menu_counters(tables["venues"], tables["menu_rows"]), diagnostics.MENU_CHECKS
+    )
 
 
 def diagnose_sales(spark: SparkSession, folder: str) -> DataFrame:

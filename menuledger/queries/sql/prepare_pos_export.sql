@@ -3,7 +3,8 @@ SELECT
     coalesce(dishes, 0) AS item_count, coalesce(sections, 0) AS category_count, min_price, max_price, mean_cost_rate
 FROM (
     SELECT
-        site_id, count(*) AS raw_rows, count(qty) AS kept_rows, count(qty) FILTER (repaired IS NOT NULL) AS repaired_rows,
+        site_id, count(*) AS raw_rows, count(qty) AS kept_rows,
+        count(qty) FILTER (repaired IS NOT NULL) AS repaired_rows,
         min(order_time) AS first_time, max(order_time) AS last_time,
         coalesce(sum(qty * till_sales.price), 0)::DOUBLE AS revenue
     FROM repaired_export LEFT JOIN till_sales USING (pos_row_id, site_id) GROUP BY site_id

@@ -14,13 +14,17 @@ def price_change(spark: SparkSession, folder: str) -> DataFrame:
     """What an 8% rise on Stars and Strategic Anchors does to each item's volume, revenue and profit."""
     items = Analysis.of_folder(spark, folder).items
     changed = scenarios.price_change(items, scenarios.IS_PREMIUM, DEFAULTS.premium_price_change, DEFAULTS.elasticity)
-    return report(changed, *ITEM, "selected", "new_price", "new_units", "new_waste_qty", "new_revenue", "new_gp_after_waste")
+    return report(
+        changed, *ITEM, "selected", "new_price", "new_units", "new_waste_qty", "new_revenue", "new_gp_after_waste"
+    )
 
 
 def cost_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """What 5% dearer ingredients do to each item's profit at unchanged prices."""
     inflated = scenarios.cost_inflation(Analysis.of_folder(spark, folder).performance, DEFAULTS.cost_inflation)
-    return report(inflated, *ITEM, "revenue", "gp_after_waste", "new_cost", "new_gp_after_waste", "delta_gp_after_waste")
+    return report(
+        inflated, *ITEM, "revenue", "gp_after_waste", "new_cost", "new_gp_after_waste", "delta_gp_after_waste"
+    )
 
 
 def scenario_suite(spark: SparkSession, folder: str) -> DataFrame:

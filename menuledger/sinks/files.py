@@ -54,7 +54,7 @@ def write_per_venue(
     spread = frame.repartitionByRange(tasks, "site_id", *order) if order else frame.repartition(tasks, "site_id")
     rows = spread.sortWithinPartitions("site_id", *order)
     rows = rows.selectExpr("site_id", *columns) if columns else rows
-    writer(rows, file_format).mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("site_id").save(location)
+    writer(rows, file_format).save(location, mode="overwrite", partitionBy="site_id", partitionOverwriteMode="static")
 
 
 def write_for_venues(frame: DataFrame, location: str, file_format: str, folder_per_venue: bool) -> None:

@@ -47,7 +47,9 @@ def _read_csv(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]
     headers = [name for name in spark.read.options(**options).csv(location).columns if name not in folder_columns]
     schema = StructType([StructField(name, StringType()) for name in [*headers, "ragged_record"]])
     records = (
-        spark.read.options(**options, columnNameOfCorruptRecord="ragged_record", columnPruning=False, enforceSchema=False)
+        spark.read.options(
+            **options, columnNameOfCorruptRecord="ragged_record", columnPruning=False, enforceSchema=False
+        )
         .schema(schema)
         .csv(location)
     )
@@ -106,7 +108,6 @@ def read_complete_export(spark: SparkSession, location: str, table: str, aliases
     """The rows of :func:`read_export`, for a job that cannot go on if a required column is missing."""
     export = read_export(spark, location, table, aliases)
     if export.missing_columns:
-        raise InputError(
-            f"{location} lacks the columns {', '.join(export.missing_columns)}; it has {', '.join(export.available_columns)}"
-        )
+        missing, available = ", ".join(export.missing_columns), ", ".join(export.available_columns)
+        raise InputError(f"{location} lacks the columns {missing}; it has {available}")
     return export.rows

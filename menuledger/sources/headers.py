@@ -49,7 +49,9 @@ TILL_HEADERS = {
 
 def column_of_header(kind: str, aliases: Aliases | None = None) -> dict[str, str]:
     """Header -> standard column for a kind of file. The caller's ``aliases[kind]`` override the defaults."""
-    usual = {header: column for column, others in REQUIRED_COLUMNS.get(kind, {}).items() for header in (column, *others)}
+    usual = {
+        header: column for column, others in REQUIRED_COLUMNS.get(kind, {}).items() for header in (column, *others)
+    }
     return {**usual, **(aliases or {}).get(kind, {})}
 
 
@@ -84,7 +86,9 @@ def resolve_headers(files: DataFrame, aliases: Aliases | None = None) -> DataFra
 
 def header_report(resolved: DataFrame) -> DataFrame:
     """Per file and required column: the header that supplies it, and how many records fill it."""
-    required = {column: {"when": _is_required(column), "source_ordinal": f"{column}_position"} for column in STANDARD_COLUMNS}
+    required = {
+        column: {"when": _is_required(column), "source_ordinal": f"{column}_position"} for column in STANDARD_COLUMNS
+    }
     filled = f"size(filter(kept, fields -> {field('source_ordinal')} IS NOT NULL))"
     return apply_rules(with_records(resolved), required, "required_column").selectExpr(
         "file_id",

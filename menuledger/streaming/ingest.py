@@ -31,7 +31,9 @@ def unseen_lines(lines: DataFrame, *tables: StoredTable) -> Iterator[DataFrame]:
     Repeats are found among the ids alone, so whole lines are regrouped only for the few that have copies.
     """
     with cached(lines):
-        months, lowest, highest = lines.selectExpr(f"collect_set({ARRIVAL_MONTH})", "min(line_id)", "max(line_id)").first()
+        months, lowest, highest = lines.selectExpr(
+            f"collect_set({ARRIVAL_MONTH})", "min(line_id)", "max(line_id)"
+        ).first()
         seen = union_all(table.read(months).selectExpr("line_id", "TRUE AS seen") for table in tables)
         ids = union_all([lines.select("line_id"), seen.where(seen["line_id"].between(lowest, highest))])
         counted = aggregate(ids, ["line_id"], row_count="count(1)", seen="count(seen) > 0")
@@ -54,7 +56,9 @@ class SalesIngest:
         )
         self.folder = folder
         self.sales = StoredTable(spark, f"{folder}/sales", schema, ARRIVAL_MONTH)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{SCHEMAS['order_lines']}, outcome string", ARRIVAL_MONTH)
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", f"{SCHEMAS['order_lines']}, outcome string", ARRIVAL_MONTH
+        )
         self._spark = spark
         self._listed = menu.selectExpr(*ITEM, "TRUE AS on_menu")
         self._settings = settings
@@ -68,7 +72,9 @@ class SalesIngest:
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Append the batch's new lines to the two tables."""
         with unseen_lines(lines, self.sales, self.quarantine) as fresh:
-            sales = lookup(fresh.where(IS_SALE), self._listed, ITEM, row_counts=aggregate(lines, ITEM, row_count="count(1)"))
+            sales = lookup(
+                fresh.where(IS_SALE), self._listed, ITEM, row_counts=aggregate(lines, ITEM, row_count="count(1)")
+            )
             raw_values = {name: f"raw_{name}" for name in _TEXTS}
             unusable = derive(fresh.where(f"NOT {IS_SALE}"), outcome=first_label(SALES_DROP_REASONS), **raw_values)
             appends = [
@@ -80,4 +86,6 @@ class SalesIngest:
     def current(self) -> DataFrame:
         """What the tables hold, per venue and outcome."""
         lines = union_all([self.sales.read(), self.quarantine.read().select("site_id", "outcome")])
-        return aggregate(lines, ["site_id", "outcome"], line_count="count(1)", units="sum(qty)", last_order_time="max(order_time)")
+        return aggregate(
+            lines, ["site_id", "outcome"], line_count="count(1)", units="sum(qty)", last_order_time="max(order_time)"
+        )

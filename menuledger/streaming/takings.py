@@ -26,7 +26,9 @@ class DaypartTakings:
         )
         self.folder = folder
         self.totals = StoredTable(spark, f"{folder}/totals", schema, month_label("sale_date"))
-        self.counted = StoredTable(spark, f"{folder}/counted_lines", "line_id bigint, received_at timestamp_ntz", ARRIVAL_MONTH)
+        self.counted = StoredTable(
+            spark, f"{folder}/counted_lines", "line_id bigint, received_at timestamp_ntz", ARRIVAL_MONTH
+        )
         self._prices = menu.select(*ITEM, "sell_price", "gp_per_unit")
         self._settings = settings
 

@@ -19,17 +19,18 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job compiles several hundred pieces of code, and a feed job needs the same ones again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(name: str = "menuledger") -> SparkSession:
     """A session for the command line. Master, memory and partition counts come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 @functools.cache

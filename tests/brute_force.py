@@ -83,7 +83,16 @@ def components(nodes: Sequence[Any], linked: Callable[[Any, Any], bool]) -> list
 
 def exact_items(performance: Iterable[dict]) -> list[dict]:
     """Item performance rows with their decimals as fractions, and their margins worked out exactly from those."""
-    amounts = ("sell_price", "cost_per_unit", "gp_per_unit", "waste_qty", "waste_cost", "revenue", "gross_profit", "gp_after_waste")
+    amounts = (
+        "sell_price",
+        "cost_per_unit",
+        "gp_per_unit",
+        "waste_qty",
+        "waste_cost",
+        "revenue",
+        "gross_profit",
+        "gp_after_waste",
+    )
     items = [{**row, **{name: Fraction(row[name]) for name in amounts}} for row in performance]
     for item in items:
         item["gp_pct"] = ratio(item["gp_per_unit"], item["sell_price"])

@@ -33,7 +33,12 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "array<string>": pa.list_(pa.string()),
 }
-_REQUIRED_VALUES = {"site_id": 1, "venue_name": "Test Kitchen", "received_at": datetime(2024, 3, 1), "file_name": "upload.csv"}
+_REQUIRED_VALUES = {
+    "site_id": 1,
+    "venue_name": "Test Kitchen",
+    "received_at": datetime(2024, 3, 1),
+    "file_name": "upload.csv",
+}
 
 
 def build_test_session(shared_folder: Path) -> SparkSession:
@@ -57,7 +62,9 @@ def build_test_session(shared_folder: Path) -> SparkSession:
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """A raw table from partial rows: ids count from 1, other required columns get defaults, the rest are null."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
-    return pa.Table.from_pylist([{**_REQUIRED_VALUES, schema.names[0]: no, **row} for no, row in enumerate(rows, 1)], schema)
+    return pa.Table.from_pylist(
+        [{**_REQUIRED_VALUES, schema.names[0]: no, **row} for no, row in enumerate(rows, 1)], schema
+    )
 
 
 def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
@@ -81,7 +88,9 @@ def analysis_of(spark: SparkSession, settings: Settings | None = None, **tables:
     return Analysis(Tables(spark, **frames), settings or Settings())
 
 
-def dish(name: str | None, price: Any = 10, cost: Any = 4, category: str | None = "Mains", **more: Any) -> dict[str, Any]:
+def dish(
+    name: str | None, price: Any = 10, cost: Any = 4, category: str | None = "Mains", **more: Any
+) -> dict[str, Any]:
     price, cost = (None if amount is None else str(amount) for amount in (price, cost))
     return {"item_name": name, "sell_price": price, "cost_per_unit": cost, "category": category, **more}
 
@@ -151,4 +160,8 @@ def written_csv(folder: Path | str) -> list[dict[str, str]]:
 
 def written_json(folder: Path | str) -> list[dict[str, Any]]:
     """The documents of all JSON files below a folder."""
-    return [json.loads(line) for path in sorted(Path(folder).rglob("part-*.json")) for line in path.read_bytes().splitlines()]
+    return [
+        json.loads(line)
+        for path in sorted(Path(folder).rglob("part-*.json"))
+        for line in path.read_bytes().splitlines()
+    ]

@@ -30,8 +30,23 @@ def short_number_texts():
 
 
 def test_amounts_are_read_like_exact_fractions(spark):
-    texts = [*short_number_texts(), None, "nan", "inf", "Infinity", "1d", "0x1p3", "١٢", "1e9", "999999999.5", "1\n", "9" * 60]
-    expected = [None if (value := brute_force.number(t)) is None else pytest.approx(float(value), abs=1e-8) for t in texts]
+    texts = [
+        *short_number_texts(),
+        None,
+        "nan",
+        "inf",
+        "Infinity",
+        "1d",
+        "0x1p3",
+        "١٢",
+        "1e9",
+        "999999999.5",
+        "1\n",
+        "9" * 60,
+    ]
+    expected = [
+        None if (value := brute_force.number(t)) is None else pytest.approx(float(value), abs=1e-8) for t in texts
+    ]
     assert evaluate(spark, f"CAST({numbers.parse_amount('text')} AS double)", texts) == expected
     assert evaluate(spark, numbers.parse_count("text"), texts) == expected
 
@@ -46,7 +61,16 @@ def test_currency_marks_are_deleted(spark):
 
 
 def test_every_small_corruption_of_a_time_is_read_by_the_rules(spark):
-    texts = {None, "", "0000-01-01", "01/01/0000", "0999-01-01 10:00:00", "2023-02-29", "2024-02-29", "2024-03-10 02:30:00"}
+    texts = {
+        None,
+        "",
+        "0000-01-01",
+        "01/01/0000",
+        "0999-01-01 10:00:00",
+        "2023-02-29",
+        "2024-02-29",
+        "2024-03-10 02:30:00",
+    }
     for valid in ("2024-03-09 19:05:41", "2024-03-09T19:05", "12/03/2024 19:05:41", "23/09/2024", "2024-03-09"):
         for place, mark in itertools.product(range(len(valid) + 1), ["", *"01369-:/T Z+.\t\xa0٣"]):
             texts |= {valid[:place] + mark + valid[place + 1 :], valid[:place] + mark + valid[place:]}

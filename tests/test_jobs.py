@@ -17,7 +17,9 @@ from tests.brute_force import grouped
 from tests.support import assert_same_rows, by_key, rows_of, sql_rows, written_csv, written_json
 
 MENU = "Item,Category,Price,Cost\nCrème brûlée,Sweets,£8.00,2\nBurger,Mains,10,4\n"
-SALES = "Order Date,Item Name,Qty\n" + "".join(f"2024-03-{day:02d},Burger,2\n03/{day:02d}/2024,Crème brûlée,1\n" * 2 for day in range(1, 31))
+SALES = "Order Date,Item Name,Qty\n" + "".join(
+    f"2024-03-{day:02d},Burger,2\n03/{day:02d}/2024,Crème brûlée,1\n" * 2 for day in range(1, 31)
+)
 
 
 @pytest.fixture
@@ -25,7 +27,14 @@ def restaurant(tmp_path):
     """One restaurant's own two files, without ids, in two encodings."""
     (tmp_path / "menu.csv").write_text(MENU, encoding="latin-1")
     (tmp_path / "sales.csv").write_text(SALES, encoding="utf-8-sig")
-    return ["--menu", str(tmp_path / "menu.csv"), "--sales", str(tmp_path / "sales.csv"), "--output", str(tmp_path / "out")]
+    return [
+        "--menu",
+        str(tmp_path / "menu.csv"),
+        "--sales",
+        str(tmp_path / "sales.csv"),
+        "--output",
+        str(tmp_path / "out"),
+    ]
 
 
 def everything_written(folder: Path) -> dict[str, list[str]]:
@@ -33,16 +42,38 @@ def everything_written(folder: Path) -> dict[str, list[str]]:
 
 
 def test_csv_exports_are_read_with_aliases_and_ragged_records(spark, tmp_path):
-    (tmp_path / "waste.csv").write_text('Dish,Waste Qty,site_id\n"Two\nLines",1,5\nToo,long,5,!\nShort\n"Say ""hi""",3,6\n')
+    (tmp_path / "waste.csv").write_text(
+        'Dish,Waste Qty,site_id\n"Two\nLines",1,5\nToo,long,5,!\nShort\n"Say ""hi""",3,6\n'
+    )
     export = read_export(spark, str(tmp_path), "waste_log", {"waste": {"Dish": "item_name"}})
-    assert by_key(export.rows.select("item_name", "waste_qty"), "item_name", "waste_qty") == {"Two\nLines": "1", "Short": None, 'Say "hi"': "3"}
+    assert by_key(
+        export.rows.select("item_name", "waste_qty"), "item_name", "waste_qty"
+    ) == {"Two\nLines": "1", "Short": None, 'Say "hi"': "3"}
     with pytest.raises(InputError, match="lacks the columns item_name; it has Dish, Waste Qty"):
         read_complete_export(spark, str(tmp_path), "waste_log")
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_any_name_survives_being_written(spark, tmp_path, file_format):
-    names = [None, "", " ", " padded\t", 'a,"b"', "\"", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#1", "\\N", "null", "🍜", "\x00"]
+    names = [
+        None,
+        "",
+        " ",
+        " padded\t",
+        'a,"b"',
+        "\"",
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\r",
+        "#1",
+        "\\N",
+        "null",
+        "🍜",
+        "\x00",
+    ]
     table = spark.createDataFrame(list(zip(names, range(99), names)), "first string, no int, last string")
     write_table(table, str(tmp_path / "names"), file_format)
     assert_same_rows(rows_of(read_back(spark, str(tmp_path / "names"), table.schema, file_format)), rows_of(table))
@@ -52,7 +83,9 @@ def test_one_restaurant_is_analysed_from_two_plain_files(spark, restaurant, tmp_
     assert cli.main(["analyse", *restaurant]) == 0
     (document,) = written_json(tmp_path / "out/documents")
     assert (document["summary"]["total_revenue"], document["summary"]["days_of_data"]) == (1680, 30)
-    assert {finding["check_name"] for finding in document["validation"]["findings"]} == {"few_lines", "short_span", "no_waste"}
+    assert {
+        finding["check_name"] for finding in document["validation"]["findings"]
+    } == {"few_lines", "short_span", "no_waste"}
     assert document["quality_profile"]["notes"] == "all_clear"
     assert document["insights"]["meta"]["reliability"] == 45
     classes = {row["item_name"]: row["menu_class"] for row in written_csv(tmp_path / "out/item_performance")}
@@ -67,12 +100,16 @@ def test_the_analysis_needs_a_menu_and_sales(spark, restaurant, tmp_path, capsys
 def test_a_missing_column_makes_a_venue_invalid(spark, restaurant, tmp_path):
     (tmp_path / "menu.csv").write_text(MENU.replace("Price", "Tariff"))
     tables = Tables.from_locations(spark, Locations(str(tmp_path / "menu.csv"), str(tmp_path / "sales.csv")))
-    assert rows_of(full_analysis.admission(Analysis(tables))) == [{"site_id": 1, "status": "invalid", "reason": "missing_menu_columns"}]
+    assert rows_of(full_analysis.admission(Analysis(tables))) == [
+        {"site_id": 1, "status": "invalid", "reason": "missing_menu_columns"}
+    ]
 
 
 def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_path, monkeypatch):
     def run(name):
-        return rows_of(full_analysis.run_full_analysis(spark, Locations.in_folder(spark, tricky_folder), str(tmp_path / name)))
+        return rows_of(
+            full_analysis.run_full_analysis(spark, Locations.in_folder(spark, tricky_folder), str(tmp_path / name))
+        )
 
     def stop(*args, **options):
         raise InterruptedError
@@ -90,8 +127,17 @@ def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_
     assert excluded == {venue["site_id"]: venue["reason"] for venue in overview if venue["site_id"] not in analysed}
     assert len(written_json(tmp_path / "unbroken/documents")) == len(analysed) > 0
     tables = {"menu": "load_menu", "sales": "load_sales", "waste": "load_waste", "scenarios": "scenario_suite"}
-    for table in [*tables, "category_summary", "staff_performance", "bookings_by_weekday", "sales_by_daypart", "risk_shortlist"]:
-        expected = sorted(row["site_id"] for row in sql_rows(tricky_folder, tables.get(table, table)) if row["site_id"] in analysed)
+    for table in [
+        *tables,
+        "category_summary",
+        "staff_performance",
+        "bookings_by_weekday",
+        "sales_by_daypart",
+        "risk_shortlist",
+    ]:
+        expected = sorted(
+            row["site_id"] for row in sql_rows(tricky_folder, tables.get(table, table)) if row["site_id"] in analysed
+        )
         assert sorted(int(row["site_id"]) for row in written_csv(tmp_path / "unbroken" / table)) == expected
 
 
@@ -114,9 +160,16 @@ def test_a_missing_column_replaces_that_sources_other_checks(spark, restaurant,
     (tmp_path / "sales.csv").write_text(SALES + "2024-03-01,Burger,-1\n")
     locations = Locations(str(tmp_path / "menu.csv"), str(tmp_path / "sales.csv"))
     (verdict,) = rows_of(check_health(spark, locations, str(tmp_path / "out")))
-    assert (verdict["menu_score"], verdict["sales_score"], verdict["criticals"], verdict["passed"]) == (50, 85, 1, False)
+    assert (
+        verdict["menu_score"],
+        verdict["sales_score"],
+        verdict["criticals"],
+        verdict["passed"],
+    ) == (50, 85, 1, False)
     assert ["cost_per_unit" in advice for advice in verdict["recommendations"]] == [True, False]
-    assert [f["check_name"] for f in written_json(tmp_path / "out/findings") if f["source"] == "menu"] == ["missing_columns"]
+    assert [
+        f["check_name"] for f in written_json(tmp_path / "out/findings") if f["source"] == "menu"
+    ] == ["missing_columns"]
 
 
 def test_till_files_are_in_time_order_and_a_rerun_replaces_them(spark, sample_folder, tricky_folder, tmp_path):
@@ -124,13 +177,22 @@ def test_till_files_are_in_time_order_and_a_rerun_replaces_them(spark, sample_fo
     results = rows_of(till_export.analyse_till_export(spark, f"{tricky_folder}/pos_export.parquet", str(tmp_path)))
 
     expected = grouped(sql_rows(tricky_folder, "prepare_sales"), "site_id")
-    assert {folder.name for folder in (tmp_path / "sales").glob("site_id=*")} == {f"site_id={site}" for site in expected}
+    assert {
+        folder.name for folder in (tmp_path / "sales").glob("site_id=*")
+    } == {f"site_id={site}" for site in expected}
     for site, lines in expected.items():
         lines.sort(key=lambda line: (line["order_time"], line["pos_row_id"]))
         assert [tuple(row.values()) for row in written_csv(tmp_path / f"sales/site_id={site}")] == [
-            (str(line["order_time"]), line["item_name"], line["category"], str(line["qty"]), f"{line['price']:.2f}") for line in lines
+            (str(line["order_time"]), line["item_name"], line["category"], str(line["qty"]), f"{line['price']:.2f}")
+            for line in lines
         ]
-    assert list(written_csv(tmp_path / "menu")[0]) == ["item_name", "category", "sell_price", "cost_per_unit", "gp_per_unit"]
+    assert list(written_csv(tmp_path / "menu")[0]) == [
+        "item_name",
+        "category",
+        "sell_price",
+        "cost_per_unit",
+        "gp_per_unit",
+    ]
     assert [row["costs_estimated"] for row in written_csv(tmp_path / "item_results")] == ["true"] * len(results)
     rejected = {int(row["site_id"]) for row in written_csv(tmp_path / "rejected_venues")}
     assert rejected and rejected == set(expected) - {row["site_id"] for row in results}
@@ -140,7 +202,9 @@ def test_a_till_export_is_read_from_csv_and_must_exist(spark, tmp_path):
     (tmp_path / "in").mkdir()
     with pytest.raises(InputError):
         till_export.prepare_till_export(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    (tmp_path / "in/till.csv").write_text(" ITEM ,Category,Price,Quantity,Order Total,Order Date\nPie,Mains,,2,9,2023-05-01\n")
+    (tmp_path / "in/till.csv").write_text(
+        " ITEM ,Category,Price,Quantity,Order Total,Order Date\nPie,Mains,,2,9,2023-05-01\n"
+    )
     (venue,) = rows_of(till_export.prepare_till_export(spark, str(tmp_path / "in"), str(tmp_path / "out")))
     assert (venue["repaired_rows"], venue["max_price"]) == (1, 4.5)
 
@@ -164,13 +228,17 @@ def test_sheets_are_read_and_refreshed_venue_by_venue(spark, tricky_folder, tmp_
 
 
 def test_insight_documents_are_files_of_json_and_a_rerun_replaces_them(spark, tricky_folder, tmp_path):
-    rows = rows_of(export_insight_graphs(Analysis.of_folder(spark, tricky_folder, Settings(folder_per_venue=True)), str(tmp_path)))
+    rows = rows_of(
+        export_insight_graphs(Analysis.of_folder(spark, tricky_folder, Settings(folder_per_venue=True)), str(tmp_path))
+    )
     insights = grouped(sql_rows(tricky_folder, "scored_insights"), "site_id", "kind")
     for row in rows:
         (document,) = written_json(tmp_path / f"documents/site_id={row['site_id']}")
         assert document == json.loads(row["document"]) == row["graph"]
         risks = sorted(insights[row["site_id"], "risk"], key=lambda risk: risk["ordinal"])
-        assert [(r["item_name"], ",".join(r["tags"])) for r in document["risks"]] == [(r["item_name"], r["tags"]) for r in risks]
+        assert [
+            (r["item_name"], ",".join(r["tags"])) for r in document["risks"]
+        ] == [(r["item_name"], r["tags"]) for r in risks]
     notes = "".join(path.read_text() for path in (tmp_path / "reliability_notes").glob("part-*"))
     assert "site 3: No staff roster was supplied.\n" in notes
 
@@ -181,15 +249,20 @@ def test_insight_documents_are_files_of_json_and_a_rerun_replaces_them(spark, tr
 def test_briefs_hold_each_venues_figures(spark, tricky_folder, tmp_path):
     briefs = by_key(export_briefs(Analysis.of_folder(spark, tricky_folder), str(tmp_path)), "site_id", "brief")
     toplines, plans, classes = (
-        grouped(sql_rows(tricky_folder, query), "site_id") for query in ("topline_summary", "action_plan", "top_items_per_class")
+        grouped(sql_rows(tricky_folder, query), "site_id")
+        for query in ("topline_summary", "action_plan", "top_items_per_class")
     )
     assert set(briefs) == {row["site_id"] for row in sql_rows(tricky_folder, "insight_graph_export")}
     for site, brief in briefs.items():
         (file,) = (tmp_path / f"briefs/site_id={site}").glob("part-*")
         assert file.read_text(encoding="utf-8") == brief + "\n"
-        sections = {title: body.strip().split("\n")[2:] for title, body in (s.split("\n", 1) for s in brief.split("\n## ")[1:])}
+        sections = {
+            title: body.strip().split("\n")[2:] for title, body in (s.split("\n", 1) for s in brief.split("\n## ")[1:])
+        }
         assert sections["Topline"][0].startswith(f"| {toplines[site][0]['total_revenue']:,.2f} |")
-        assert [line.split(" | ")[0] for line in sections["Action plan"]] == [f"| {n + 1}" for n in range(len(plans[site]))]
+        assert [
+            line.split(" | ")[0] for line in sections["Action plan"]
+        ] == [f"| {n + 1}" for n in range(len(plans[site]))]
         assert len(sections["Dogs"]) == sum(row["menu_class"] == "Dog" for row in classes[site])
         assert "<b>" not in brief
 
@@ -207,5 +280,7 @@ def test_stored_tables_are_kept_from_the_command_line(spark, tricky_folder, tmp_
 
 
 def test_a_query_is_run_from_the_command_line(spark, tricky_folder, tmp_path):
-    assert cli.main(["query", "--name", "unsold_items", "--data", tricky_folder, "--output", str(tmp_path), "--format", "csv"]) == 0
+    assert cli.main(
+        ["query", "--name", "unsold_items", "--data", tricky_folder, "--output", str(tmp_path), "--format", "csv"]
+    ) == 0
     assert len(written_csv(tmp_path / "unsold_items")) == len(sql_rows(tricky_folder, "unsold_items"))

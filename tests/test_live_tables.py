@@ -18,7 +18,18 @@ from menuledger.streaming.feed_quality import FeedQuality
 from menuledger.streaming.ingest import SalesIngest
 from menuledger.streaming.menu_classes import MenuClasses
 from menuledger.streaming.takings import DaypartTakings
-from tests.support import analysis_of, arrow_table, assert_same_rows, by_key, dish, frame, raw_rows, rows_of, sale, sql_rows
+from tests.support import (
+    analysis_of,
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    dish,
+    frame,
+    raw_rows,
+    rows_of,
+    sale,
+    sql_rows,
+)
 
 COUNTS = "month string, n bigint"
 
@@ -87,7 +98,11 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
     menu.start_from(analysis_of(spark, menu_rows=[dish("Pie"), dish("Tart"), dish("Soup")]).menu)
     newer = frame(spark, "menu_changes", [change(1, "upsert", "Pie", 20, 12), change(2, "delete", "Tart", 20)])
     late = [change(3, "upsert", "Pie", 10, 11), change(4, "upsert", "Tart", 10, 5), change(5, "upsert", "Flan", 10, 6)]
-    faulty = [change(6, "upsert", "Soup", 25, "tbc"), change(7, "delete", "Soup", None), change(8, "rename", "Soup", 25, 1)]
+    faulty = [
+        change(6, "upsert", "Soup", 25, "tbc"),
+        change(7, "delete", "Soup", None),
+        change(8, "rename", "Soup", 25, 1),
+    ]
     older = frame(spark, "menu_changes", late + faulty)
     for name, changes in [("newer", newer), ("older", older), ("older", older), ("newer, sent again", newer)]:
         StoredMenu(spark, str(tmp_path)).apply(name, changes)
@@ -124,7 +139,9 @@ def test_a_backfill_that_was_stopped_is_simply_run_again(spark, tricky, tricky_f
         (FeedQuality, "stream_feed_quality", "days"),
     ],
 )
-def test_a_feed_job_resumes_after_a_stop(spark, tricky, tricky_folder, tmp_path, monkeypatch, job_type, query, stopping_table):
+def test_a_feed_job_resumes_after_a_stop(
+    spark, tricky, tricky_folder, tmp_path, monkeypatch, job_type, query, stopping_table
+):
     feed, lines = tmp_path / "feed", raw_rows(tricky_folder, "order_lines")
     feed.mkdir()
 
@@ -148,7 +165,9 @@ def test_quarantined_lines_keep_their_raw_values(spark, tricky, tmp_path):
     job = SalesIngest(spark, str(tmp_path), tricky.menu)
     lines = frame(spark, "order_lines", [sale(" Pie ", "two"), sale(None, "1", "yesterday")])
     job.process(job.prepare(lines), Batch("feed"))
-    kept = {row["outcome"]: (row["item_name"], row["qty"], row["order_datetime"]) for row in rows_of(job.quarantine.read())}
+    kept = {
+        row["outcome"]: (row["item_name"], row["qty"], row["order_datetime"]) for row in rows_of(job.quarantine.read())
+    }
     assert kept == {"bad_qty": (" Pie ", "two", "2024-03-01 12:00:00"), "bad_time": (None, "1", "yesterday")}
 
 

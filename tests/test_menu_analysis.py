@@ -44,7 +44,9 @@ def tricky(spark, tricky_folder):
 
 def test_worked_example_totals(bistro):
     (topline,) = rows_of(bistro.topline)
-    assert [topline[f"total_{name}"] for name in ("revenue", "gp", "waste_cost", "gp_after_waste")] == [1030, 615, 67, 548]
+    assert [
+        topline[f"total_{name}"] for name in ("revenue", "gp", "waste_cost", "gp_after_waste")
+    ] == [1030, 615, 67, 548]
     assert topline["avg_gp_pct_after_waste"] == pytest.approx(548 / 1030)
 
 
@@ -86,7 +88,9 @@ def test_the_caller_chooses_selection_change_and_elasticity(bistro):
 
 
 def test_several_waste_records_do_not_multiply_sales(spark):
-    analysis = analysis_of(spark, menu_rows=[dish("Pie")], order_lines=[sale("Pie", 3)], waste_log=[wasted(" Pie", 1)] * 2)
+    analysis = analysis_of(
+        spark, menu_rows=[dish("Pie")], order_lines=[sale("Pie", 3)], waste_log=[wasted(" Pie", 1)] * 2
+    )
     (pie,) = rows_of(analysis.classified)
     assert (pie["revenue"], pie["waste_cost"], pie["menu_class"]) == (30, 8, "Star")
 
@@ -117,11 +121,16 @@ def test_waste_thresholds(spark, portions, issues):
 
 def test_gates_pass_on_their_limits_and_fail_just_beyond(spark):
     def lines(site, good, undated, unknown):
-        return [{**line, "site_id": site} for line in [sale("Pie")] * good + [sale("Pie", at="?")] * undated + [sale("?")] * unknown]
+        return [
+            {**line, "site_id": site}
+            for line in [sale("Pie")] * good + [sale("Pie", at="?")] * undated + [sale("?")] * unknown
+        ]
 
     menus = [dish("Pie", site_id=site) for site in (1, 2)]
     gates = rows_of(analysis_of(spark, menu_rows=menus, order_lines=lines(1, 76, 5, 19) + lines(2, 75, 6, 19)).gates)
-    assert {(gate["site_id"], gate["gate"]) for gate in gates if not gate["passed"]} == {(2, "bad_dates"), (2, "unmatched_sales")}
+    assert {
+        (gate["site_id"], gate["gate"]) for gate in gates if not gate["passed"]
+    } == {(2, "bad_dates"), (2, "unmatched_sales")}
 
 
 def test_tables_that_really_disagree_are_flagged(bistro):
@@ -173,7 +182,11 @@ def test_classes_tags_and_issues_follow_exact_arithmetic(tricky):
     issues = grouped(rows_of(tricky.insights.where("issue NOT LIKE '%waste%'")), "site_id", "item_name")
     for site, menu in grouped(exact_items(rows_of(tricky.items)), "site_id").items():
         for item in menu:
-            found = {item["menu_class"], *item["tags"].split(", "), *(row["issue"] for row in issues[site, item["item_name"]])}
+            found = {
+                item["menu_class"],
+                *item["tags"].split(", "),
+                *(row["issue"] for row in issues[site, item["item_name"]]),
+            }
             assert found - {""} == exact_verdicts(item, menu), item
 
 
@@ -191,10 +204,19 @@ def pruned_by_hand(menu):
         if len(remaining) + len(removed) == len(menu):
             break
         remaining = [item for item in menu if item["item_name"] not in removed]
-    final = {"final_item_count": len(remaining), "final_gp_after_waste": sum(item["gp_after_waste"] for item in remaining)}
+    final = {
+        "final_item_count": len(remaining),
+        "final_gp_after_waste": sum(item["gp_after_waste"] for item in remaining),
+    }
     for item in menu:
         when, issue = removed.get(item["item_name"], (None, None))
-        yield {"site_id": item["site_id"], "item_name": item["item_name"], "removed_in_round": when, "issue": issue, **final}
+        yield {
+            "site_id": item["site_id"],
+            "item_name": item["item_name"],
+            "removed_in_round": when,
+            "issue": issue,
+            **final,
+        }
 
 
 def assert_pruned_correctly(performance):
@@ -218,7 +240,8 @@ def test_pruning_has_no_limit_on_passes(spark):
 
 def breakeven_by_hand(site, items):
     terms = [
-        (item["units_sold"], float(item["sell_price"]), float(item["cost_per_unit"]), item["category"]) for item in items
+        (item["units_sold"], float(item["sell_price"]), float(item["cost_per_unit"]), item["category"])
+        for item in items
     ]
     elasticity = {"Mains": -0.6, "Desserts": -0.8, "Drinks": -1.2}
 

@@ -25,7 +25,9 @@ def large(spark, data_root):
 
 
 def roc_area(rows, outcome):
-    hits, misses = (np.array([row["probability"] for row in rows if row[outcome] is wanted]) for wanted in (True, False))
+    hits, misses = (
+        np.array([row["probability"] for row in rows if row[outcome] is wanted]) for wanted in (True, False)
+    )
     return (np.sign(hits[:, None] - misses[None, :]).mean() + 1) / 2
 
 
@@ -38,7 +40,9 @@ def test_no_show_model(spark, sample_folder, tmp_path):
     assert written_json(tmp_path / "quality")[0]["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-4)
 
     # Neither the outcomes under test nor the order of the rows may move any probability.
-    altered = bookings.withColumn("status", F.expr("IF(booking_datetime >= '2024-10-01', 'No-show', status)")).repartition(5)
+    altered = bookings.withColumn(
+        "status", F.expr("IF(booking_datetime >= '2024-10-01', 'No-show', status)")
+    ).repartition(5)
     again = by_key(no_shows.train_and_test(altered, TEST_FROM, str(tmp_path / "again")), "booking_id", "probability")
     assert again == {row["booking_id"]: row["probability"] for row in scored}
 
@@ -89,16 +93,22 @@ def test_demand_forecast_beats_the_mean(spark, sample_folder):
         units = [(day, sum(line["qty"] for line in days[day])) for day in sorted(days)]
         for day, sold in units[-14:] if len(units) >= 56 else []:
             expected[site, day] = (sold, pytest.approx(np.mean([earlier for _, earlier in units[:-14]])))
-    assert {(row["site_id"], row["sale_date"]): (row["actual_units"], row["baseline_units"]) for row in rows} == expected
+    assert {
+        (row["site_id"], row["sale_date"]): (row["actual_units"], row["baseline_units"]) for row in rows
+    } == expected
 
     errors = [sum(abs(row[f"{kind}_units"] - row["actual_units"]) for row in rows) for kind in ("forecast", "baseline")]
     assert errors[0] <= 0.9 * errors[1]
-    assert by_key(demand.backtest_errors(tested), "site_id", "error_ratio")[None] == pytest.approx(errors[0] / errors[1])
+    assert by_key(
+        demand.backtest_errors(tested), "site_id", "error_ratio"
+    )[None] == pytest.approx(errors[0] / errors[1])
 
 
 def test_the_days_under_test_do_not_affect_the_forecast(large):
     def forecasts(day_tally):
-        return {(row["site_id"], row["sale_date"]): row["forecast_units"] for row in rows_of(demand.backtest(day_tally))}
+        return {
+            (row["site_id"], row["sale_date"]): row["forecast_units"] for row in rows_of(demand.backtest(day_tally))
+        }
 
     is_recent = "row_number() OVER (PARTITION BY site_id ORDER BY sale_date DESC) <= 14"
     altered = large.tally("day").withColumn("units_sold", F.expr(f"IF({is_recent}, 7777, units_sold)")).repartition(5)
@@ -107,8 +117,12 @@ def test_the_days_under_test_do_not_affect_the_forecast(large):
 
 def test_the_outlook_continues_a_weekly_pattern_past_a_reset_clock(spark):
     days = [date(2024, 1, 1) + timedelta(days=n) for n in range(70)]
-    lines = [sale("Pie", 40 if day.weekday() == 5 else 10, day.isoformat()) for day in days] + [sale("Pie", 1, "2042-03-04")]
-    outlook = by_key(demand.forecast_ahead(analysis_of(spark, order_lines=lines).tally("day")), "sale_date", "forecast_units")
+    lines = [
+        sale("Pie", 40 if day.weekday() == 5 else 10, day.isoformat()) for day in days
+    ] + [sale("Pie", 1, "2042-03-04")]
+    outlook = by_key(
+        demand.forecast_ahead(analysis_of(spark, order_lines=lines).tally("day")), "sale_date", "forecast_units"
+    )
     ahead = [days[-1] + timedelta(days=n) for n in range(1, 15)]
     assert outlook == {day: pytest.approx(40 if day.weekday() == 5 else 10, rel=0.15) for day in ahead}
 
@@ -124,7 +138,9 @@ def checked_archetypes(assigned):
     assert points.sum(axis=1) == pytest.approx(1)
     assert list(dict.fromkeys(groups)) == list(range(1, groups.max() + 1))
     for point, row in zip(points, rows):
-        assert row["distance"] == pytest.approx(math.dist(point, points[groups == row["archetype"]].mean(axis=0)), abs=1e-12)
+        assert row["distance"] == pytest.approx(
+            math.dist(point, points[groups == row["archetype"]].mean(axis=0)), abs=1e-12
+        )
     return points, groups
 
 
@@ -146,7 +162,9 @@ def test_archetypes_from_a_small_summary_are_as_good_and_repeatable(large):
 
 
 def test_there_are_no_more_archetypes_than_distinct_mixes(spark):
-    sold = spark.createDataFrame([(1, "Mains", 3), (2, "Pies", 1), (3, "Mains", 9)], "site_id long, category string, units_sold long")
+    sold = spark.createDataFrame(
+        [(1, "Mains", 3), (2, "Pies", 1), (3, "Mains", 9)], "site_id long, category string, units_sold long"
+    )
     _, groups = checked_archetypes(archetypes.assign_archetypes(archetypes.course_shares(sold)))
     assert list(groups) == [1, 2, 1]
 

@@ -14,19 +14,27 @@ from tests.support import assert_same_rows, by_key, rows_of
 @pytest.fixture(scope="module")
 def lopsided(cluster):
     """Key 0 holds half of the rows."""
-    return cluster.range(0, 12_000, 1, 24).selectExpr("id", "IF(id % 2 = 0, 0, id % 97) AS key", "pmod(hash(id), 2000) AS value")
+    return cluster.range(0, 12_000, 1, 24).selectExpr(
+        "id", "IF(id % 2 = 0, 0, id % 97) AS key", "pmod(hash(id), 2000) AS value"
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_salted_lookup_equals_a_plain_join(cluster, lopsided, how):
     rows = lopsided.withColumn("key", F.expr("nullif(key, 5)"))
     table = cluster.range(0, 90).selectExpr("id AS key", "id * 10 AS found")
-    assert_same_rows(rows_of(lookup(rows, table, ["key"], how, rows_per_slice=50)), rows_of(rows.join(table, "key", how)))
+    assert_same_rows(
+        rows_of(lookup(rows, table, ["key"], how, rows_per_slice=50)), rows_of(rows.join(table, "key", how))
+    )
 
 
 def test_a_salted_lookup_spreads_even_identical_rows(cluster, lopsided):
-    joined = lookup(lopsided.select("key"), cluster.range(97).selectExpr("id AS key", "id AS found"), ["key"], rows_per_slice=200)
-    task_sizes = by_key(joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("found").alias("n")), "task", "n")
+    joined = lookup(
+        lopsided.select("key"), cluster.range(97).selectExpr("id AS key", "id AS found"), ["key"], rows_per_slice=200
+    )
+    task_sizes = by_key(
+        joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("found").alias("n")), "task", "n"
+    )
     assert max(task_sizes.values()) < 12_000 / 6
 
 
@@ -42,4 +50,6 @@ def test_positions_equal_those_of_one_window(lopsided):
 def test_medians_are_exact(lopsided):
     medians = aggregate(value_positions(lopsided, ["key"], "value"), ["key"], median=median_of("value"))
     groups = grouped(rows_of(lopsided), "key")
-    assert by_key(medians, "key", "median") == {key: statistics.median(r["value"] for r in rows) for key, rows in groups.items()}
+    assert by_key(medians, "key", "median") == {
+        key: statistics.median(r["value"] for r in rows) for key, rows in groups.items()
+    }

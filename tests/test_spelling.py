@@ -25,7 +25,9 @@ def analysis(request, spark, data_root, tricky_folder):
     return analysis_of(
         spark,
         menu_rows=[dish(name, site_id=no % 3) for no, name in enumerate(jumbled_names(400, range(1, 12), letters))],
-        order_lines=[sale(name, site_id=no % 4) for no, name in enumerate(jumbled_names(900, range(1, 14), letters + "点"))],
+        order_lines=[
+            sale(name, site_id=no % 4) for no, name in enumerate(jumbled_names(900, range(1, 14), letters + "点"))
+        ],
     )
 
 
@@ -37,7 +39,11 @@ def test_suggestions_are_the_nearest_dishes(analysis):
             continue
         near = [(edits, item) for item in prices if (edits := near_distance(name.lower(), item.lower(), 2)) is not None]
         (distance, nearest), units = min(near, default=(None, None)), sum(line["qty"] for line in lines)
-        suggestion = {"suggested_item": nearest, "distance": distance, "recoverable_revenue": nearest and units * prices[nearest]}
+        suggestion = {
+            "suggested_item": nearest,
+            "distance": distance,
+            "recoverable_revenue": nearest and units * prices[nearest],
+        }
         expected.append({"site_id": site, "item_name": name, "line_count": len(lines), "units": units, **suggestion})
     assert_same_rows(rows_of(spelling.suggest_menu_matches(analysis.tally("name"), analysis.menu)), expected)
 

@@ -19,7 +19,17 @@ from menuledger.queries import intake
 from menuledger.sources import csv_records, headers
 from menuledger.sources.uploads import latest_uploads, read_uploads
 from tests.brute_force import grouped, number, time, trim
-from tests.support import assert_same_rows, by_key, frame, raw_rows, rows_of, sql_rows, write_tables, written_csv, written_json
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    raw_rows,
+    rows_of,
+    sql_rows,
+    write_tables,
+    written_csv,
+    written_json,
+)
 
 
 def scanned(folder, *kinds):
@@ -53,7 +63,12 @@ def roles(file, policy):
     names = [re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in file["header"]]
 
     def index(words):
-        fits = [(rank, i) for rank, word in enumerate(words) for i, n in enumerate(names) if word in n and not n.endswith("_id")]
+        fits = [
+            (rank, i)
+            for rank, word in enumerate(words)
+            for i, n in enumerate(names)
+            if word in n and not n.endswith("_id")
+        ]
         return min(fits, key=lambda fit: fit if policy == "strict" else fit[1], default=(None, None))[1]
 
     return names, {role: index(words) for role, words in ROLE_KEYWORDS[policy].items()}
@@ -86,20 +101,30 @@ def strict_by_hand(folder):
                 line["price"] /= line["qty"]
         for line in lines:
             category = "Mains" if at["category"] is None else line["category"]
-            yield {**line, "category": category, "qty": int(line["qty"]), "price": line["price"] and round(line["price"], 2)}
+            yield {
+                **line,
+                "category": category,
+                "qty": int(line["qty"]),
+                "price": line["price"] and round(line["price"], 2),
+            }
 
 
 def lenient_by_hand(folder):
     for file in scanned(folder, "foreign"):
         for line in foreign_lines(file, roles(file, "lenient")[1]):
             if line["order_time"]:
-                names = {"item_name": trim(line["item_name"]) or "Unknown Item", "category": trim(line["category"]) or "Other"}
+                names = {
+                    "item_name": trim(line["item_name"]) or "Unknown Item",
+                    "category": trim(line["category"]) or "Other",
+                }
                 yield {**line, **names, "qty": int(line["qty"]), "price": line["price"] or Fraction(0)}
 
 
 def costed(key, price, other_rate, **more):
     rates = {"starters": "0.285", "mains": "0.32", "desserts": "0.25", "sides": "0.30", "drinks": "0.20"}
-    cost = round(price * Fraction(next((rate for word, rate in rates.items() if word in key[2].lower()), other_rate)), 2)
+    cost = round(
+        price * Fraction(next((rate for word, rate in rates.items() if word in key[2].lower()), other_rate)), 2
+    )
     amounts = {"sell_price": price, "cost_per_unit": cost, "gp_per_unit": round(price - cost, 2)}
     return {**dict(zip(("site_id", "item_name", "category"), key)), **amounts, **more}
 
@@ -116,8 +141,12 @@ def test_every_record_is_accounted_for(spark, folder):
         for file in scanned(folder)
     ]
     assert_same_rows(rows_of(intake.csv_scan(spark, folder)), expected)
-    set_aside = [(row["file_id"], json.loads(row["fields"])) for row in rows_of(intake.rejected_csv_records(spark, folder))]
-    assert sorted(set_aside) == sorted((file["file_id"], record) for file in scanned(folder) for record in file["rejected"])
+    set_aside = [
+        (row["file_id"], json.loads(row["fields"])) for row in rows_of(intake.rejected_csv_records(spark, folder))
+    ]
+    assert sorted(set_aside) == sorted(
+        (file["file_id"], record) for file in scanned(folder) for record in file["rejected"]
+    )
 
 
 def test_awkward_and_broken_files(spark):
@@ -130,7 +159,9 @@ def test_awkward_and_broken_files(spark):
     }
     uploads = frame(spark, "landing_files", [{"file_kind": "menu", "file_bytes": content} for content in cases])
     records = csv_records.kept_records(csv_records.decode_files(uploads)).orderBy("file_id", "record_no")
-    assert [[row["fields"] for row in rows] for rows in grouped(rows_of(records), "file_id").values()] == list(cases.values())
+    assert [
+        [row["fields"] for row in rows] for rows in grouped(rows_of(records), "file_id").values()
+    ] == list(cases.values())
 
 
 def test_headers_are_conformed(spark, folder):
@@ -140,7 +171,9 @@ def test_headers_are_conformed(spark, folder):
             "required_column": column,
             "source_header": None if index is None else file["header"][index],
             "source_ordinal": None if index is None else index + 1,
-            "filled_values": None if index is None else sum(value(record, index) is not None for record in file["kept"]),
+            "filled_values": None if index is None else sum(
+                value(record, index) is not None for record in file["kept"]
+            ),
             "file_usable": None not in standard_indexes(file).values(),
         }
         for file in scanned(folder, "menu", "sales", "waste")
@@ -150,8 +183,12 @@ def test_headers_are_conformed(spark, folder):
 
 
 def test_the_callers_aliases_override_the_usual_ones(spark):
-    uploads = frame(spark, "landing_files", [{"file_kind": "waste", "file_bytes": b"Item,Chef's dish,Qty\nW-17,Pie,2\n"}])
-    resolved = headers.resolve_headers(csv_records.decode_files(uploads), {"waste": {"Item": "code", "Chef's dish": "item_name"}})
+    uploads = frame(
+        spark, "landing_files", [{"file_kind": "waste", "file_bytes": b"Item,Chef's dish,Qty\nW-17,Pie,2\n"}]
+    )
+    resolved = headers.resolve_headers(
+        csv_records.decode_files(uploads), {"waste": {"Item": "code", "Chef's dish": "item_name"}}
+    )
     assert by_key(headers.conformed_records(resolved), "item_name", "waste_qty") == {"Pie": "2"}
 
 
@@ -160,7 +197,9 @@ def test_till_exports_are_gathered(spark, folder):
     for file in scanned(folder, "pos"):
         names = [trim(name).lower() for name in file["header"]]
         for record_no, record in enumerate(file["kept"], 1):
-            columns = {column: value(record, leftmost(names, header.__eq__)) for column, header in headers.TILL_HEADERS.items()}
+            columns = {
+                column: value(record, leftmost(names, header.__eq__)) for column, header in headers.TILL_HEADERS.items()
+            }
             expected.append({"file_id": file["file_id"], "record_no": record_no, "site_id": file["site_id"], **columns})
     assert_same_rows(rows_of(intake.pos_landing_scan(spark, folder)), expected)
 
@@ -177,8 +216,14 @@ def test_column_roles_are_guessed(spark, folder):
 
 def test_strict_preparation(spark, folder, tmp_path):
     sales = list(strict_by_hand(folder))
-    assert_same_rows(rows_of(foreign_files.prepare_strictly(spark, f"{folder}/landing_files.parquet", str(tmp_path))), sales)
-    priced = [{**line, "category": line["category"] or "Mains"} for line in sales if line["item_name"] and line["price"] is not None]
+    assert_same_rows(
+        rows_of(foreign_files.prepare_strictly(spark, f"{folder}/landing_files.parquet", str(tmp_path))), sales
+    )
+    priced = [
+        {**line, "category": line["category"] or "Mains"}
+        for line in sales
+        if line["item_name"] and line["price"] is not None
+    ]
     menu = [
         costed(key, price, "0.32", price_no=price_no)
         for key, lines in grouped(priced, "site_id", "item_name", "category").items()
@@ -189,12 +234,16 @@ def test_strict_preparation(spark, folder, tmp_path):
     assert (len(written_csv(tmp_path / "sales")), len(written_csv(tmp_path / "menu"))) == (len(sales), len(menu))
     refused = {file["file_id"]: file["header"] for file in written_json(tmp_path / "refused_files") if file["reason"]}
     used = {line["file_id"] for line in sales}
-    assert refused == {file["file_id"]: file["header"] for file in scanned(folder, "foreign") if file["file_id"] not in used}
+    assert refused == {
+        file["file_id"]: file["header"] for file in scanned(folder, "foreign") if file["file_id"] not in used
+    }
 
 
 def test_lenient_preparation(spark, folder, tmp_path):
     sales = list(lenient_by_hand(folder))
-    assert_same_rows(rows_of(foreign_files.prepare_leniently(spark, f"{folder}/landing_files.parquet", str(tmp_path))), sales)
+    assert_same_rows(
+        rows_of(foreign_files.prepare_leniently(spark, f"{folder}/landing_files.parquet", str(tmp_path))), sales
+    )
     menu = []
     for venue_lines in grouped(sales, "site_id").values():
         dishes = grouped(venue_lines, "site_id", "item_name", "category")
@@ -216,14 +265,18 @@ def uploads_analysed_by_sql(folder, scratch):
     tables = {"menu": [], "sales": [], "waste": []}
     for (site, kind), file in latest.items():
         at = standard_indexes(file)
-        tables[kind] += [{"site_id": site, **{column: value(record, at[column]) for column in at}} for record in file["kept"]]
+        tables[kind] += [
+            {"site_id": site, **{column: value(record, at[column]) for column in at}} for record in file["kept"]
+        ]
     venues = grouped(latest.values(), "site_id")
     laid_out = write_tables(
         scratch,
         venues=[{"site_id": site} for site in venues],
         **dict(zip(("menu_rows", "order_lines", "waste_log"), tables.values())),
     )
-    gates, loaded, totals = (grouped(sql_rows(laid_out, q), "site_id") for q in ("load_gates", "validation_summary", "topline_summary"))
+    gates, loaded, totals = (
+        grouped(sql_rows(laid_out, q), "site_id") for q in ("load_gates", "validation_summary", "topline_summary")
+    )
     for site, files in venues.items():
         outcomes = {
             "missing_file": (site, "menu") not in latest or (site, "sales") not in latest,
@@ -238,14 +291,20 @@ def uploads_analysed_by_sql(folder, scratch):
 
 
 def test_uploads_are_analysed(spark, folder, tmp_path):
-    outcomes = rows_of(analyse_uploads(spark, f"{folder}/landing_files.parquet", str(tmp_path), Settings(folder_per_venue=True)))
+    outcomes = rows_of(
+        analyse_uploads(spark, f"{folder}/landing_files.parquet", str(tmp_path), Settings(folder_per_venue=True))
+    )
     assert_same_rows(outcomes, uploads_analysed_by_sql(folder, tmp_path / "laid-out"))
     analysed = [venue for venue in outcomes if venue["status"] == "analysed"]
     assert analysed
     for venue in analysed:
         assert len(written_csv(tmp_path / f"item_performance/site_id={venue['site_id']}")) == venue["item_count"]
-        assert written_json(tmp_path / f"summary/site_id={venue['site_id']}")[0]["total_revenue"] == venue["total_revenue"]
-    assert all(file["missing_columns"] and "available_columns" in file for file in written_json(tmp_path / "refused_files"))
+        assert written_json(
+            tmp_path / f"summary/site_id={venue['site_id']}"
+        )[0]["total_revenue"] == venue["total_revenue"]
+    assert all(
+        file["missing_columns"] and "available_columns" in file for file in written_json(tmp_path / "refused_files")
+    )
     assert written_json(tmp_path / "rejected_records")
 
 
@@ -257,7 +316,10 @@ def put(path: Path, content: bytes) -> Path:
 
 def test_a_folder_of_files_reads_like_the_table_of_uploads(spark, tricky_folder, tmp_path):
     for upload in raw_rows(tricky_folder, "landing_files"):
-        put(tmp_path / "landing/site_id={site_id}/file_kind={file_kind}/file_id={file_id}/{file_name}".format(**upload), upload["file_bytes"])
+        put(
+            tmp_path / "landing/site_id={site_id}/file_kind={file_kind}/file_id={file_id}/{file_name}".format(**upload),
+            upload["file_bytes"],
+        )
     for query in (intake.pos_landing_scan, intake.uploaded_files_analysis):
         assert_same_rows(rows_of(query(spark, str(tmp_path))), rows_of(query(spark, tricky_folder)))
 

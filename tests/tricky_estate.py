@@ -33,17 +33,45 @@ ODD_PRICES = ["0", "-2", "£1,250.00", "14,50", ".5", "100", "1"]
 COST_SHARES = [0.2, 0.25, 0.3, 0.3, 0.31, 0.33, 0.35, 0.4, 0.5]
 NOT_NUMBERS = [None, "", " ", "nan", "inf", "tbc", "1-2", "1e9", "١٢", "0x10", "1d", "1_0", "."]
 QUANTITIES = ["1"] * 8 + ["2", "2", "3", "5", "10", "2.0", "2.7", "1e1", "+1", "\xa02"]
-NOT_TIMES = [None, "", "########", "2024-02-30", "2024-3-9", "13/13/2024", "2024-03-09 24:00:00", "2024-03-09 10:00:00Z"]
-TIME_FORMATS = ["%Y-%m-%d %H:%M:%S"] * 5 + ["%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M", " %m/%d/%Y %H:%M", "%d/%m/%Y", "%Y-%m-%d"]
+NOT_TIMES = [
+    None,
+    "",
+    "########",
+    "2024-02-30",
+    "2024-3-9",
+    "13/13/2024",
+    "2024-03-09 24:00:00",
+    "2024-03-09 10:00:00Z",
+]
+TIME_FORMATS = ["%Y-%m-%d %H:%M:%S"] * 5 + [
+    "%Y-%m-%dT%H:%M:%S",
+    "%Y-%m-%d %H:%M",
+    " %m/%d/%Y %H:%M",
+    "%d/%m/%Y",
+    "%Y-%m-%d",
+]
 # Half past two on 10 March 2024 does not exist in the tests' time zone.
 ODD_TIMES = [datetime(2024, 3, 10, 2, 30), datetime(1970, 1, 1), datetime(2042, 3, 31, 23, 59, 59)]
 
 FILE_HEADERS = {
-    "menu": [["Item", "Category", "Price", "Cost"], ["Recipe Cost", "Notes", "item_name", "Sell Price", "category", "Price"]],
+    "menu": [
+        ["Item", "Category", "Price", "Cost"],
+        ["Recipe Cost", "Notes", "item_name", "Sell Price", "category", "Price"],
+    ],
     "sales": [["Date", "Item Name", "Qty"], ["qty", "order_datetime", "", "Item"]],
     "waste": [["Menu Item", "Qty"], ["Item", "Waste Qty", "Notes"], ["Item", " Qty"]],
     "pos": [
-        ["Order ID", "Customer ID", "Category", "Item", "Price", "Quantity", "Order Total", "Order Date", "Payment Method"],
+        [
+            "Order ID",
+            "Customer ID",
+            "Category",
+            "Item",
+            "Price",
+            "Quantity",
+            "Order Total",
+            "Order Date",
+            "Payment Method",
+        ],
         [" ITEM\xa0", "price", "Price", "order date", "Notes"],
     ],
     "foreign": [
@@ -61,14 +89,19 @@ class _Maker:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
         self.pick = self.random.choice
-        self.menus = {site: self.random.sample(ODD_NAMES + [f"Dish no {n}" for n in range(size)], size) for site, size in MENU_SIZES.items()}
+        self.menus = {
+            site: self.random.sample(ODD_NAMES + [f"Dish no {n}" for n in range(size)], size)
+            for site, size in MENU_SIZES.items()
+        }
 
     def rarely(self, chance: float, odd_values: list, usual: Any) -> Any:
         return self.pick(odd_values) if self.random.random() < chance else usual
 
     def moment(self) -> datetime:
         day = timedelta(days=self.pick([0, 1, 2, 3, 4, 5, 6, 30, 31, 100, 101, 290]))
-        return datetime(2024, 1, 1) + day + timedelta(hours=self.random.randrange(24), seconds=self.pick([0, 0, 1, 3599]))
+        return datetime(2024, 1, 1) + day + timedelta(
+            hours=self.random.randrange(24), seconds=self.pick([0, 0, 1, 3599])
+        )
 
     def time_text(self, site: int) -> str | None:
         pattern = "%Y-%m-%d" if site == DATE_ONLY_VENUE else self.pick(TIME_FORMATS)
@@ -77,16 +110,22 @@ class _Maker:
 
     def name(self, site: int) -> str | None:
         listed = self.pick(self.menus[site] or ["Stray"])
-        return self.rarely(0.12, [None, "", " ", f"\t{listed}\u3000", listed.upper(), listed[1:], f"{listed}xy"], listed)
+        return self.rarely(
+            0.12, [None, "", " ", f"\t{listed}\u3000", listed.upper(), listed[1:], f"{listed}xy"], listed
+        )
 
     def terms(self, tidy: bool) -> dict[str, str | None]:
         price = self.rarely(0.06, ODD_PRICES, self.pick(PRICES))
         cost = f"{float(price.strip('£EUR ').replace(',', '')) * self.pick(COST_SHARES):.3f}"
         faults = 0 if tidy else 0.1
         return {
-            "category": self.rarely(faults, [None, "", "\xa0"], self.rarely(0.15, ODD_CATEGORIES, self.pick(CATEGORIES))),
+            "category": self.rarely(
+                faults, [None, "", "\xa0"], self.rarely(0.15, ODD_CATEGORIES, self.pick(CATEGORIES))
+            ),
             "sell_price": self.rarely(faults, NOT_NUMBERS, price),
-            "cost_per_unit": self.rarely(2 * faults, NOT_NUMBERS, self.rarely(0.1, ["0", "-1", "2.295", "1.985", "25"], cost)),
+            "cost_per_unit": self.rarely(
+                2 * faults, NOT_NUMBERS, self.rarely(0.1, ["0", "-1", "2.295", "1.985", "25"], cost)
+            ),
         }
 
     def menu_rows(self, site: int) -> list[dict]:
@@ -139,7 +178,9 @@ class _Maker:
             return {
                 "item": self.rarely(0.05, [None, " NaN ", ""], name),
                 "category": self.rarely(0.05, [None, "nan", " "], (CATEGORIES + ODD_CATEGORIES)[len(name or "") % 16]),
-                "price": self.rarely(0.2, [*NOT_NUMBERS, "£4.00"], self.pick(["4", "4.50", "1.015", "1.025", "10", "0", "-2"])),
+                "price": self.rarely(
+                    0.2, [*NOT_NUMBERS, "£4.00"], self.pick(["4", "4.50", "1.015", "1.025", "10", "0", "-2"])
+                ),
                 "quantity": self.rarely(0.2, NOT_NUMBERS, self.pick(["1", "2", "3.0", "2.5", "3.5", "0", "-1"])),
                 "order_total": self.rarely(0.2, NOT_NUMBERS, self.pick(["10", "2.03", "0", "-4", "11.25"])),
                 "order_date": None if site == VENUE_WITHOUT_SALES else self.time_text(site),
@@ -203,7 +244,9 @@ class _Maker:
             {
                 "file_kind": kind,
                 "file_name": self.rarely(0.1, ["export.csv.tmp", "EXPORT.CSV"], f"{kind} (1).csv"),
-                "file_bytes": self.rarely(0.06, [b"", b"\n\r\n", b"<html>Session ended.</html>\n"], self.upload(site, kind)),
+                "file_bytes": self.rarely(
+                    0.06, [b"", b"\n\r\n", b"<html>Session ended.</html>\n"], self.upload(site, kind)
+                ),
             }
             for kind in [*FILE_HEADERS, "sales", "foreign"]
         ]
@@ -226,7 +269,12 @@ def tricky_estate(seed: int) -> dict[str, list[dict]]:
     }
     for name in ("menu_rows", "staff_roster", "pos_export", "item_labels", "landing_files"):
         tables[name] = [{"site_id": site, **row} for site in MENU_SIZES for row in getattr(maker, name)(site)]
-    redelivered = {"order_lines": "line_id", "waste_log": "waste_id", "bookings": "booking_id", "menu_changes": "change_id"}
+    redelivered = {
+        "order_lines": "line_id",
+        "waste_log": "waste_id",
+        "bookings": "booking_id",
+        "menu_changes": "change_id",
+    }
     for name, key in redelivered.items():
         rows = [{"site_id": site, **row} for site in MENU_SIZES for row in getattr(maker, name)(site)]
         rows = [{key: number, **row} for number, row in enumerate(rows, 1)]
