@@ -6,6 +6,7 @@ Exit status: 0 on success, 1 if a health check finds a venue unfit, 2 if the arg
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -29,7 +30,7 @@ from menuledger.plans.report_sheets import export_report_sheets
 from menuledger.plans.uploaded_files import analyse_uploads, scan_uploads
 from menuledger.queries import all_queries
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.files import write_table
+from menuledger.sinks.runs import Run
 from menuledger.sources.errors import InputError
 from menuledger.sources.exports import read_complete_export
 from menuledger.sources.tables import Locations, Tables
@@ -56,7 +57,7 @@ _OPTIONS = {
     "input": ("file or folder to read", {}),
     "data": ("folder that holds the raw tables as <name>.parquet", {}),
     "output": ("folder to write to", {}),
-    "model": ("folder of a trained model", {}),
+    "model": ("output folder of a training command", {}),
     "delivery": ("name under which the delivery is recorded; by default its location", {}),
     "site": ("refresh only this venue; may be repeated", {"type": int, "action": "append"}),
     "format": ("format of the output", {"choices": ("parquet", "csv"), "default": "parquet"}),
@@ -91,6 +92,11 @@ def _menu(spark: SparkSession, args: Namespace) -> DataFrame:
     return store(menu_items(parse_menu(_read(spark, args, args.menu, "menu_rows"))), "menu")
 
 
+def _write(args: Namespace, name: str, rows: DataFrame) -> None:
+    with Run(rows.sparkSession, args.output) as run:
+        run.write(name, rows, args.format)
+
+
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Load, gate, validate and analyse every venue, and write all results."""
     run_full_analysis(spark, _locations(args), args.output, args.settings).show()
@@ -172,7 +178,7 @@ def _train_no_shows(spark: SparkSession, args: Namespace) -> None:
 def _score_no_shows(spark: SparkSession, args: Namespace) -> None:
     """Give new bookings their probability of being lost."""
     scored = no_shows.NoShowModel.load(spark, args.model).score(_read(spark, args, args.bookings, "bookings"))
-    write_table(scored, f"{args.output}/scored_bookings", args.format)
+    _write(args, "scored_bookings", scored)
 
 
 def _train_labels(spark: SparkSession, args: Namespace) -> None:
@@ -185,14 +191,14 @@ def _score_labels(spark: SparkSession, args: Namespace) -> None:
     """Give new venues' dishes their probability of each label."""
     figures = item_labels.dish_figures(_analysis(spark, args).performance)
     scored = item_labels.LabelModel.load(spark, args.model).score(figures)
-    write_table(scored.select(*ITEM, "label", "probability"), f"{args.output}/scored_dishes", args.format)
+    _write(args, "scored_dishes", scored.select(*ITEM, "label", "probability"))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made query on a data folder, and show or write its result."""
     result = report(all_queries()[args.name](spark, args.data))
     if args.output:
-        write_table(result, f"{args.output}/{args.name}", args.format)
+        _write(args, args.name, result)
     else:
         result.show()
 
@@ -237,6 +243,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("menuledger").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
     except InputError as error:

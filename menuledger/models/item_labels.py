@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.quantiles import percentile_rank
+from menuledger.functions.sql import case
 from menuledger.models import logistic
 from menuledger.operators.evaluation import LABELS
 from menuledger.operators.frames import ITEM, apply_rules, derive
-from menuledger.sinks.files import write_table
+from menuledger.sinks.runs import Run, latest_run
 from menuledger.workspace import run_together, store
 
 # Whole venues are held out, because the model is meant for venues that it has never seen.
@@ -62,20 +63,20 @@ class LabelModel:
     coefficients: dict[str, dict[str, float]]
 
     @classmethod
-    def train(cls, examples: DataFrame, folder: str) -> LabelModel:
-        """Fit on :func:`dish_figures` joined to their ``labelled_<label>`` flags, and save to ``folder``."""
+    def train(cls, examples: DataFrame, run: Run) -> LabelModel:
+        """Fit on :func:`dish_figures` joined to their ``labelled_<label>`` flags, and save in the run."""
         spark = examples.sparkSession
         fits = run_together(
             spark, [partial(logistic.fit, examples, _FEATURES, f"labelled_{label}") for label in LABELS]
         )
         model = cls(dict(zip(LABELS, fits)))
-        logistic.save_parameters(spark, model.coefficients, folder)
+        logistic.save_parameters(spark, model.coefficients, run)
         return model
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LabelModel:
-        """The model that :meth:`train` saved."""
-        return cls(logistic.load_parameters(spark, folder))
+    def load(cls, spark: SparkSession, output: str) -> LabelModel:
+        """The model that was last trained into an output folder."""
+        return cls(logistic.load_parameters(spark, latest_run(spark, output)))
 
     def score(self, figures: DataFrame) -> DataFrame:
         """One row per dish and ``label``, with the ``probability`` that a person would give it."""
@@ -89,14 +90,13 @@ class LabelModel:
 def train_and_test(performance: DataFrame, labelled: DataFrame, output: str, held_out: str = IS_HELD_OUT) -> DataFrame:
     """Learn from the labelled dishes that are not held out, and score every dish.
 
-    Writes the ``model`` and its ``quality`` per label on the held-out venues under ``output``.
+    The run under ``output`` holds the model, and its ``quality`` per label on the held-out venues.
     """
     dishes = store(derive(dish_figures(performance).join(labelled, ITEM, "left"), held_out=held_out), "dish-figures")
-    model = LabelModel.train(dishes.where("labelled_star IS NOT NULL AND NOT held_out"), f"{output}/model")
-    given = " ".join(f"WHEN '{label}' THEN labelled_{label}" for label in LABELS)
-    scored = model.score(dishes).selectExpr(
-        *ITEM, "label", f"CASE label {given} END AS reviewed", "held_out", "probability"
-    )
-    tested = scored.where("held_out AND reviewed IS NOT NULL")
-    write_table(logistic.quality(tested, "reviewed", ["label"]), f"{output}/quality", "json")
-    return scored
+    given = case((f"label = '{label}'", f"labelled_{label}") for label in LABELS)
+    with Run(dishes.sparkSession, output) as run:
+        model = LabelModel.train(dishes.where("labelled_star IS NOT NULL AND NOT held_out"), run)
+        scored = model.score(dishes).selectExpr(*ITEM, "label", f"{given} AS reviewed", "held_out", "probability")
+        tested = scored.where("held_out AND reviewed IS NOT NULL")
+        run.write("quality", logistic.quality(tested, "reviewed", ["label"]), "json")
+        return scored

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menuledger.operators.frames import aggregate
-from menuledger.sinks.files import write_table
+from menuledger.sinks.runs import Run
 from menuledger.workspace import cached
 
 # Just enough to keep coefficients finite when an outcome is rare or the data are few.
@@ -59,13 +59,13 @@ def probability(log_odds_formula: str) -> str:
     return f"1 / (1 + exp(-({log_odds_formula})))"
 
 
-def save_parameters(spark: SparkSession, parameters: Mapping[str, Any], folder: str) -> None:
+def save_parameters(spark: SparkSession, parameters: Mapping[str, Any], run: Run) -> None:
     """Write a model's few numbers as one JSON document."""
-    write_table(spark.range(0, 1, 1, 1).select(F.lit(json.dumps(parameters))), f"{folder}/parameters", "text")
+    run.write("parameters", spark.range(1, numPartitions=1).select(F.lit(json.dumps(parameters))), "text")
 
 
 def load_parameters(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """Read what :func:`save_parameters` wrote."""
+    """Read what :func:`save_parameters` wrote to a run's folder."""
     return json.loads(spark.read.text(f"{folder}/parameters").first()[0])
 
 

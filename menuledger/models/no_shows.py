@@ -12,13 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.numbers import money, total
-from menuledger.functions.sql import literal
+from menuledger.functions.sql import literal, literals
 from menuledger.functions.times import DAYPART_ENDS, WEEKDAYS, day_number, daypart
 from menuledger.models import logistic
 from menuledger.operators.bookings import IS_LOST
 from menuledger.operators.frames import SITE, aggregate, derive
 from menuledger.operators.skew import lookup
-from menuledger.sinks.files import read_back, write_table
+from menuledger.sinks.files import read_back
+from menuledger.sinks.runs import Run, latest_run
 from menuledger.workspace import store
 
 # Channels beyond the commonest share the baseline.
@@ -61,28 +62,32 @@ class NoShowModel:
     venue_shifts: DataFrame
 
     @classmethod
-    def train(cls, past_outcomes: DataFrame, folder: str) -> NoShowModel:
-        """Fit on :func:`outcomes` rows and save to ``folder``. Alike bookings enter the fit as one count."""
+    def train(cls, past_outcomes: DataFrame, run: Run) -> NoShowModel:
+        """Fit on :func:`outcomes` rows and save in the run. Alike bookings enter the fit as one count."""
         spark = past_outcomes.sparkSession
         cells = aggregate(derive(past_outcomes, **_TRAITS), ["site_id", *_TRAITS, "lost"], bookings="count(1)")
         cells = store(cells, "booking-cells")
         by_channel = aggregate(cells, ["channel"], rarity="-sum(bookings)")
         channels = [row.channel for row in by_channel.orderBy("rarity", "channel").take(MAX_CHANNELS)]
         features = _features(channels)
-        coefficients = logistic.fit(aggregate(cells, [*_TRAITS, "lost"], n="sum(bookings)"), features, "lost", "n")
+        # With rare channels merged there are under 70,000 kinds of booking, however many bookings there are.
+        merged = derive(cells, channel=f"IF(channel IN ({literals(channels) or 'NULL'}), channel, NULL)")
+        kinds = aggregate(merged, [*_TRAITS, "lost"], bookings="sum(bookings)").repartition(1)
+        coefficients = logistic.fit(kinds, features, "lost", weight="bookings")
 
         expected = derive(cells, p=logistic.probability(logistic.log_odds(features, coefficients)))
         surprise, evidence = (total(money(f"bookings * {term}")) for term in ("(CAST(lost AS int) - p)", "p * (1 - p)"))
         shifts = aggregate(
             expected, SITE, venue_shift=f"CAST({surprise} AS double) / ({evidence} + {VENUE_PRIOR_PRECISION})"
         )
-        write_table(shifts, f"{folder}/venue_shifts", "parquet")
-        logistic.save_parameters(spark, {"channels": channels, "coefficients": coefficients}, folder)
-        return cls.load(spark, folder)
+        run.write("venue_shifts", shifts, "parquet")
+        logistic.save_parameters(spark, {"channels": channels, "coefficients": coefficients}, run)
+        return cls(channels, coefficients, run.read("venue_shifts", _VENUE_SHIFTS, "parquet"))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> NoShowModel:
-        """The model that :meth:`train` saved."""
+    def load(cls, spark: SparkSession, output: str) -> NoShowModel:
+        """The model that was last trained into an output folder."""
+        folder = latest_run(spark, output)
         shifts = read_back(spark, f"{folder}/venue_shifts", _VENUE_SHIFTS, "parquet")
         return cls(venue_shifts=shifts, **logistic.load_parameters(spark, folder))
 
@@ -95,9 +100,10 @@ class NoShowModel:
 
 
 def train_and_test(bookings: DataFrame, test_from: date, output: str) -> DataFrame:
-    """Learn from the bookings before a date and score the rest. Writes ``model`` and ``quality`` under ``output``."""
+    """Learn from the bookings before a date and score the rest. The run holds the model and its ``quality``."""
     known = store(outcomes(bookings), "booking-outcomes")
     is_past = f"booking_datetime < TIMESTAMP_NTZ '{test_from.isoformat()}'"
-    scored = NoShowModel.train(known.where(is_past), f"{output}/model").score(known.where(f"NOT {is_past}"))
-    write_table(logistic.quality(scored, "lost"), f"{output}/quality", "json")
-    return scored
+    with Run(bookings.sparkSession, output) as run:
+        scored = NoShowModel.train(known.where(is_past), run).score(known.where(f"NOT {is_past}"))
+        run.write("quality", logistic.quality(scored, "lost"), "json")
+        return scored

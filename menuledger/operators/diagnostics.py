@@ -26,6 +26,8 @@ from menuledger.operators.frames import (
 )
 
 MISSING_COLUMNS_PENALTY = 50
+# The one finding that loading puts right by itself.
+IS_AUTO_FIXABLE = "check_name = 'zero_qty'"
 _RAW_NAME = "coalesce(item_name, '')"
 
 

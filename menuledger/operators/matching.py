@@ -16,22 +16,30 @@ def with_menu_flag(names: DataFrame, menu: DataFrame) -> DataFrame:
     return derive(listed, on_menu="on_menu IS NOT NULL")
 
 
-def resolve_sales_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Give every sale an ``item_id``. Unknown names are numbered after the menu, in order of first sale.
+def item_ids(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """An ``item_id`` for every listed or sold name. Unknown names are numbered after the menu, in order of first sale.
 
     Mistyped names grow with a venue's sales, so they are numbered by ranges rather than in one window.
     """
-    sold = aggregate(sales, ITEM, row_count="count(1)", first_line_id="min(line_id)")
+    sold = aggregate(sales, ITEM, line_count="count(1)", first_line_id="min(line_id)")
     names = sold.join(menu.select(*ITEM, "item_id"), ITEM, "full").selectExpr(
-        *ITEM, "row_count", "item_id IS NULL AS is_unknown", "coalesce(item_id, first_line_id) AS first_seen"
-    )
-    placed = with_position(names, SITE, ["is_unknown", "first_seen", "item_name"])
-    ids = store(
-        placed.selectExpr(*ITEM, "row_count", "weight_before + 1 AS item_id", "NOT is_unknown AS on_menu"), "item-ids"
+        *ITEM, "line_count", "item_id IS NOT NULL AS on_menu", "coalesce(item_id, first_line_id) AS first_seen"
     )
+    placed = with_position(names, SITE, ["NOT on_menu", "first_seen", "item_name"])
+    return placed.selectExpr(*ITEM, "weight_before + 1 AS item_id", "on_menu", "line_count")
+
+
+def resolve_sales_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Give every sale its ``item_id``, and say whether its dish is ``on_menu``. No sale is lost or multiplied."""
+    ids = store(item_ids(sales, menu).withColumnRenamed("line_count", "row_count"), "item-ids")
     return lookup(sales, ids.drop("row_count"), ITEM, row_counts=ids)
 
 
+def orphan_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Every name that was sold but is not on the menu, with its temporary id and its number of lines."""
+    return item_ids(sales, menu).where("NOT on_menu").drop("on_menu")
+
+
 def unmatched_sales(name_tally: DataFrame, menu: DataFrame, k: int = 10) -> DataFrame:
     """Each venue's ``k`` commonest names that are not on its menu, with totals over all such names."""
     sold = name_tally.where("line_count > 0").select(*ITEM, "line_count")

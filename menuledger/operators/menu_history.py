@@ -10,6 +10,7 @@ from menuledger.functions.text import clean_name
 from menuledger.functions.times import month_label, month_start
 from menuledger.operators.frames import ITEM, aggregate, derive, derive_once, union_all
 from menuledger.operators.loading import GP_PER_UNIT, normalize_categories
+from menuledger.operators.skew import lookup
 from menuledger.workspace import store
 
 CHANGE_FAULTS = {
@@ -52,7 +53,7 @@ def _sale_events(sales: DataFrame, price_events: DataFrame) -> DataFrame:
     )
     lines = sales.selectExpr(*ITEM, "order_time", "qty", f"{month_start('order_time')} AS month")
     spells = derive(
-        lines.join(store(edits, "edited-days"), [*ITEM, "month"], "left"),
+        lookup(lines, edits, [*ITEM, "month"]),
         earlier_edits="edited_days & (shiftleft(1L, day(order_time)) - 1)",
         second="IF(getbit(edited_days, day(order_time)) = 1, order_time, NULL)",
     )

@@ -84,7 +84,8 @@ def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[str], w
     if is_small(frame):
         group_weight = f"sum({weight}) OVER (PARTITION BY {group})"
         return derive(frame, group_weight=group_weight, weight_before=_weight_before(keys, order, weight))
-    ranges = store(derive(frame.repartitionByRange(*keys, *order), range_no="spark_partition_id()"), "ranges")
+    cut = frame.repartitionByRange(*keys, *map(F.expr, order))
+    ranges = store(derive(cut, range_no="spark_partition_id()"), "ranges")
     offsets = aggregate(ranges, ranged, range_weight=f"sum({weight})").selectExpr(
         *ranged,
         f"sum(range_weight) OVER (PARTITION BY {group} ORDER BY range_no) - range_weight AS range_offset",
@@ -94,6 +95,11 @@ def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[str], w
     return derive(ranges.join(offsets, ranged), weight_before=weight_before).drop("range_no", "range_offset")
 
 
+def row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of groups of any size from 1, by ascending formulas that break all ties."""
+    return with_position(frame, keys, order).selectExpr(*frame.columns, f"CAST(weight_before + 1 AS int) AS {name}")
+
+
 def value_at(value: str, place: str) -> str:
     """Aggregate over :func:`with_position` rows: the value at a place in the group, counted from 0."""
     return f"max(IF(weight_before <= {place}, {value}, NULL))"

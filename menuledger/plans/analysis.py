@@ -55,35 +55,36 @@ class Analysis:
 
         The ``tallies`` of the named grains are computed alongside, in a single pass over the till lines.
         """
-        actions = [partial(tally_together, self.lines, tallies) if tallies else dict]
-        actions += [partial(store, getattr(self, step), step) for step in steps]
-        kept_tallies, *tables = run_together(self.tables.spark, actions)
-        self._tallies.update(kept_tallies)
-        self._adopt(dict(zip(steps, tables)))
+
+        def keep_step(step: str, rows: DataFrame) -> None:
+            self._adopt(step, store(rows, step))
+
+        def keep_tallies() -> None:
+            self._tallies.update(tally_together(self.lines, tallies))
+
+        actions = [partial(keep_step, step, getattr(self, step)) for step in steps]
+        run_together(self.tables.spark, [keep_tallies, *actions] if tallies else actions)
         return self
 
     def restricted_to(self, sites: DataFrame) -> Analysis:
         """The analysis of just these venues, going on from whatever has been kept here."""
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows.join(sites, SITE, "left_semi")
-
         narrowed = Analysis(self.tables, self.settings)
-        narrowed._tallies = {grain: narrow(rows) for grain, rows in self._tallies.items()}
-        narrowed._adopt(
-            {step: narrow(getattr(self, step)) for step in {"venues", "roster", "parsed_menu", *self._kept}}
-        )
+        for grain, rows in self._tallies.items():
+            narrowed._tallies[grain] = rows.join(sites, SITE, "left_semi")
+        for step in {"venues", "roster", "parsed_menu", *self._kept}:
+            narrowed._adopt(step, getattr(self, step).join(sites, SITE, "left_semi"))
         line_counts = aggregate(self.tally("day"), SITE, row_count="sum(raw_lines)")
         narrowed.lines = lookup(self.lines, sites, SITE, "left_semi", line_counts)
         narrowed.parsed_waste = lookup(self.parsed_waste, sites, SITE, "left_semi")
         narrowed.bookings = lookup(self.bookings, sites, SITE, "left_semi")
         return narrowed
 
-    def _adopt(self, tables: dict[str, DataFrame]) -> None:
-        self._kept.update(tables)
-        vars(self).update(tables)
-        if "items" in tables:
-            self.performance = self.classified = self.items
+    def _adopt(self, step: str, rows: DataFrame) -> None:
+        self._kept.add(step)
+        setattr(self, step, rows)
+        if step == "items":
+            # The items have every column of the two narrower item tables.
+            self.performance = self.classified = rows
 
     # Loading
 

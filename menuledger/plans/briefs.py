@@ -20,7 +20,7 @@ from menuledger.operators.frames import SITE, aggregate, union_all, with_site_fi
 from menuledger.operators.insights import waste_strategy
 from menuledger.plans.analysis import REPORT_GRAINS, Analysis
 from menuledger.plans.insight_documents import reliability_notes
-from menuledger.sinks.files import write_per_venue
+from menuledger.sinks.runs import Run
 from menuledger.workspace import store
 
 STAFF_SHOWN = 20
@@ -192,9 +192,10 @@ def briefs(analysis: Analysis) -> DataFrame:
 
 
 def export_briefs(analysis: Analysis, output: str) -> DataFrame:
-    """Write each venue's brief as text into its own folder under ``output/briefs``, and return the briefs."""
+    """Write each venue's brief as text into its own folder, in a run under ``output``, and return the briefs."""
     analysis.keep("menu", "waste_tally", "booking_days", tallies=REPORT_GRAINS).keep("items", "reliability")
     analysis.keep("topline", "insights", "scenarios", "opportunities", "risks")
     finished = store(briefs(analysis), "briefs")
-    write_per_venue(finished, f"{output}/briefs", "text", columns=["brief"])
+    with Run(analysis.tables.spark, output) as run:
+        run.write_per_venue("briefs", finished, "text", columns=["brief"])
     return finished

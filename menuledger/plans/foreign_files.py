@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.operators import derived_menus, foreign_sales
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.files import write_per_venue, write_table
+from menuledger.sinks.runs import Run
 from menuledger.sources.csv_records import decode_files
 from menuledger.sources.uploads import read_uploads
-from menuledger.workspace import run_together, store
+from menuledger.workspace import store
 
 _SALES_FILE = ("order_time AS order_datetime", "item_name", "category", "qty", "price")
 
@@ -21,41 +19,36 @@ def read_foreign_files(spark: SparkSession, location: str) -> DataFrame:
     return decode_files(read_uploads(spark, location, default_kind="foreign"), "foreign")
 
 
-def _publish(output: str, sales: DataFrame, menu: DataFrame, menu_order: list[str], **reports: DataFrame) -> None:
-    writes = [
-        partial(write_per_venue, sales, f"{output}/sales", "csv", ["file_id", "record_no"], _SALES_FILE),
-        partial(write_per_venue, menu, f"{output}/menu", "csv", menu_order),
-        *[partial(write_table, rows, f"{output}/{name}", "json") for name, rows in reports.items()],
-    ]
-    run_together(sales.sparkSession, writes)
+def _write_sales(run: Run, sales: DataFrame) -> DataFrame:
+    stored = store(sales, "foreign-sales")
+    run.write_per_venue("sales", stored, "csv", ["file_id", "record_no"], _SALES_FILE)
+    return stored
 
 
 def prepare_strictly(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Return the standard sales of the files that have a time, an item and a price.
 
-    Under ``output`` go each venue's ``sales`` and its ``menu`` of price points, and the ``refused_files``.
+    The run under ``output`` holds each venue's ``sales`` and its ``menu`` of price points, and the ``refused_files``.
     """
     files = read_foreign_files(spark, location)
-    sales = store(foreign_sales.strict_sales(files, settings.day_first), "foreign-sales")
-    menu, menu_order = derived_menus.menu_from_price_points(sales), ["item_name", "category", "price_no"]
-    _publish(output, sales, menu, menu_order, refused_files=foreign_sales.refused_files(files, sales))
-    return sales
+    with Run(spark, output) as run:
+        sales = _write_sales(run, foreign_sales.strict_sales(files, settings))
+        menu = derived_menus.menu_from_price_points(sales)
+        run.write_per_venue("menu", menu, "csv", ["item_name", "category", "price_no"])
+        run.write("refused_files", foreign_sales.refused_files(files, sales, settings), "json")
+        return sales
 
 
 def prepare_leniently(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Return the standard sales of every record with a readable time, with defaults for whatever else is absent.
 
-    Under ``output`` go each venue's ``sales`` and its ``menu`` of mean prices, a ``file_report`` of chosen columns
-    and defaults, and a ``venue_report``.
+    The run under ``output`` holds each venue's ``sales`` and its ``menu`` of mean prices, a ``file_report`` of chosen
+    columns and defaults, and a ``venue_report``.
     """
     files = read_foreign_files(spark, location)
-    sales = store(foreign_sales.lenient_sales(files, settings.day_first), "foreign-sales")
-    _publish(
-        output,
-        sales,
-        derived_menus.menu_from_mean_price(sales),
-        ["ordinal"],
-        file_report=foreign_sales.lenient_file_report(files),
-        venue_report=foreign_sales.sales_overview(sales),
-    )
-    return sales
+    with Run(spark, output) as run:
+        sales = _write_sales(run, foreign_sales.lenient_sales(files, settings))
+        run.write_per_venue("menu", derived_menus.menu_from_mean_price(sales), "csv", ["ordinal"])
+        run.write("file_report", foreign_sales.lenient_file_report(files, settings), "json")
+        run.write("venue_report", foreign_sales.sales_overview(sales), "json")
+        return sales

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.operators import diagnostics, health
 from menuledger.operators.frames import SITE, Rules, derive, union_all, with_site_figures
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.files import read_back, write_table
+from menuledger.sinks.runs import Run
 from menuledger.sources.errors import InputError
 from menuledger.sources.exports import read_export
 from menuledger.sources.schemas import DEFAULT_SITE_ID, SCHEMAS
 from menuledger.sources.tables import Locations, empty_table
-from menuledger.workspace import run_together, store
+from menuledger.workspace import store
 
 _SOURCES = {
     "menu": ("menu_rows", diagnostics.MENU_CHECKS),
@@ -57,7 +55,7 @@ def check_health(
 ) -> DataFrame:
     """Diagnose the raw menu, sales and optional waste, and return each venue's verdict.
 
-    Writes all ``findings`` and the ``verdicts``, with their first recommendations, as JSON under ``output``.
+    The run under ``output`` holds all ``findings``, and the ``verdicts`` with their first recommendations.
     Faulty input does not stop the job: it is what the job reports.
     """
     rows, checks, has_names = {}, {}, {}
@@ -78,6 +76,7 @@ def check_health(
         derive(diagnostics.findings(counters, checks[source]), source=f"'{source}'") for source in _SOURCES
     )
     verdicts = health.health_verdicts(counters, findings, min_score)
-    outputs = {"findings": findings, "verdicts": verdicts}
-    run_together(spark, [partial(write_table, table, f"{output}/{name}", "json") for name, table in outputs.items()])
-    return read_back(spark, f"{output}/verdicts", verdicts.schema, "json")
+    with Run(spark, output) as run:
+        run.write("findings", derive(findings, auto_fixable=diagnostics.IS_AUTO_FIXABLE), "json")
+        run.write("verdicts", verdicts, "json")
+        return run.read("verdicts", verdicts.schema, "json")

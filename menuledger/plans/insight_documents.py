@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menuledger.functions.sql import literals, ordered_list
 from menuledger.operators.frames import SITE, aggregate, report
 from menuledger.plans.analysis import Analysis
-from menuledger.sinks.files import read_back, write_for_venues, write_table
-from menuledger.workspace import run_together
+from menuledger.sinks.runs import Run
 
 INSIGHT_MEMBERS = (
     "insight_id",
@@ -68,22 +65,16 @@ def insight_graphs(analysis: Analysis) -> DataFrame:
 
 
 def export_insight_graphs(analysis: Analysis, output: str) -> DataFrame:
-    """Write ``documents`` (one line of JSON per venue) and ``reliability_notes`` (text lines) under ``output``.
+    """Write ``documents`` (one line of JSON per venue) and ``reliability_notes`` (text) in a run under ``output``.
 
     Returns each ``document`` as read back from its file, and as the ``graph`` that it parses to.
     """
-    spark = analysis.tables.spark
     analysis.keep(tallies=("name", "day")).keep("insights", "reliability", "topline")
     graphs = insight_graphs(analysis)
     notes = reliability_notes(analysis.reliability.join(analysis.venues, SITE, "left_semi"))
-    note_lines = notes.selectExpr("concat('site ', site_id, ': ', note)")
-    run_together(
-        spark,
-        [
-            partial(write_for_venues, graphs, f"{output}/documents", "json", analysis.settings.folder_per_venue),
-            partial(write_table, note_lines, f"{output}/reliability_notes", "text"),
-        ],
-    )
-    written = read_back(spark, f"{output}/documents", "document string", "text")
+    with Run(analysis.tables.spark, output, analysis.settings.folder_per_venue) as run:
+        run.write_for_venues("documents", graphs, "json")
+        run.write("reliability_notes", notes.selectExpr("concat('site ', site_id, ': ', note)"), "text")
+        written = run.read("documents", "document string", "text")
     graph = F.from_json("document", graphs.drop("site_id").schema, {"mode": "FAILFAST"})
     return written.select("document", graph.alias("graph")).selectExpr("graph.meta.site_id", "document", "graph")

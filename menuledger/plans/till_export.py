@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.numbers import ratio
@@ -12,9 +10,9 @@ from menuledger.operators import classification, loading, performance, tallies,
 from menuledger.operators.derived_menus import DERIVED_PRICE, menu_from_median_price
 from menuledger.operators.frames import ITEM, SITE, aggregate, derive, report
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.files import read_back, write_per_venue, write_table
+from menuledger.sinks.runs import Run
 from menuledger.sources.exports import read_export
-from menuledger.workspace import run_together, store
+from menuledger.workspace import store
 
 SALES_FILE = {
     "order_datetime": "timestamp_ntz",
@@ -43,56 +41,51 @@ RESULT_COLUMNS = (
 )
 
 
-def prepare_till_export(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write each venue's repaired ``sales``, in time order, and derived ``menu`` as CSV under ``output``.
-
-    Returns one row per venue on what was kept. Fails if there is no export at ``location``.
-    """
+def _prepare(spark: SparkSession, location: str, run: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Write the sales and menu files. Returns the parsed export and the menu."""
     export = read_export(spark, location, "pos_export", settings.header_aliases).rows
     parsed = store(till_exports.parse_export(export, settings.day_first), "till-lines")
     sales = till_exports.complete_sales(parsed).withColumnRenamed("order_time", "order_datetime")
+    run.write_per_venue("sales", sales, "csv", ["order_datetime", "pos_row_id"], list(SALES_FILE))
+    menu = store(menu_from_median_price(sales), "till-menu")
+    run.write_per_venue("menu", menu, "csv", ["item_name", "category"], list(MENU_FILE))
+    return parsed, menu
+
 
-    def write_menu() -> DataFrame:
-        menu = store(menu_from_median_price(sales), "till-menu")
-        write_per_venue(menu, f"{output}/menu", "csv", ["item_name", "category"], list(MENU_FILE))
-        return menu
+def prepare_till_export(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write each venue's repaired ``sales``, in time order, and derived ``menu`` as CSV, in a run under ``output``.
 
-    write_sales = partial(
-        write_per_venue, sales, f"{output}/sales", "csv", ["order_datetime", "pos_row_id"], list(SALES_FILE)
-    )
-    menu, _ = run_together(spark, [write_menu, write_sales])
-    return report(till_exports.preparation_report(parsed, menu))
+    Returns one row per venue on what was kept. Fails if there is no export at ``location``.
+    """
+    with Run(spark, output) as run:
+        parsed, menu = _prepare(spark, location, run, settings)
+        run.write("items_per_category", aggregate(menu, ["site_id", "category"], item_count="count(1)"), "csv")
+        return report(till_exports.preparation_report(parsed, menu))
 
 
-def _read_prepared(spark: SparkSession, location: str, columns: dict[str, str]) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**columns, "site_id": "bigint"}.items())
-    return derive(read_back(spark, location, schema, "csv"), item_name=clean_name("item_name"))
+def _read_prepared(run: Run, name: str, columns: dict[str, str]) -> DataFrame:
+    schema = ", ".join(f"{column} {kind}" for column, kind in {**columns, "site_id": "bigint"}.items())
+    return derive(run.read(name, schema, "csv"), item_name=clean_name("item_name"))
 
 
-def analyse_prepared_files(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Classify the menus that :func:`prepare_till_export` wrote to ``folder``, from the sales beside them.
+def analyse_till_export(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Prepare a till export as :func:`prepare_till_export` does, and class the dishes from the files so written.
 
     A venue whose menu holds a name twice cannot be analysed and is listed in ``rejected_venues``. The others'
     items are returned, and written to ``item_results`` marked as resting on estimated costs.
     """
-    sales = _read_prepared(spark, f"{folder}/sales", SALES_FILE).withColumnRenamed("order_datetime", "order_time")
-    menu = loading.normalize_categories(_read_prepared(spark, f"{folder}/menu", MENU_FILE))
-    menu = store(derive(menu, gp_pct=ratio("gp_per_unit", "sell_price")), "prepared-menu")
-    repeated = aggregate(menu, ITEM, listings="count(1)").where("listings > 1")
-    rejected = aggregate(
-        repeated, SITE, reason="'duplicate_names'", repeated_names="count(1)", example="min(item_name)"
-    )
-
-    items = performance.item_performance(menu.join(rejected, SITE, "left_anti"), tallies.tally(sales, "name"))
-    # A median of rebuilt prices can have more places than a product of wide decimals keeps.
-    valued = derive(items, revenue="units_sold * CAST(sell_price AS double)")
-    results = store(report(classification.classify(valued, settings), *RESULT_COLUMNS), "till-results")
-    outputs = {"item_results": derive(results, costs_estimated="TRUE"), "rejected_venues": rejected}
-    run_together(spark, [partial(write_table, rows, f"{folder}/{name}", "csv") for name, rows in outputs.items()])
-    return results
-
-
-def analyse_till_export(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Prepare a till export under ``output`` and analyse the files so written."""
-    prepare_till_export(spark, location, output, settings)
-    return analyse_prepared_files(spark, output, settings)
+    with Run(spark, output) as run:
+        _prepare(spark, location, run, settings)
+        menu = loading.normalize_categories(_read_prepared(run, "menu", MENU_FILE))
+        menu = store(derive(menu, gp_pct=ratio("gp_per_unit", "sell_price")), "prepared-menu")
+        repeated = aggregate(menu, ITEM, listings="count(1)").where("listings > 1")
+        rejected = aggregate(repeated, SITE, reason="'duplicate_names'", names="count(1)", example="min(item_name)")
+        run.write("rejected_venues", rejected, "csv")
+
+        sales = _read_prepared(run, "sales", SALES_FILE).withColumnRenamed("order_datetime", "order_time")
+        items = performance.item_performance(menu.join(rejected, SITE, "left_anti"), tallies.tally(sales, "name"))
+        # A median of rebuilt prices can have more places than a product of wide decimals keeps.
+        valued = derive(items, revenue="units_sold * CAST(sell_price AS double)")
+        results = report(classification.classify(valued, settings), *RESULT_COLUMNS, "TRUE AS costs_estimated")
+        run.write("item_results", results, "csv")
+        return run.read("item_results", results.schema, "csv").select(*RESULT_COLUMNS)

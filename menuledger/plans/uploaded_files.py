@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.sql import first_label
@@ -12,11 +10,11 @@ from menuledger.operators.gates import first_failed_gate
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.report_sheets import MENU_PERFORMANCE_COLUMNS
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.files import read_back, write_for_venues, write_table
+from menuledger.sinks.runs import Run
 from menuledger.sources import csv_records, headers
 from menuledger.sources.tables import Tables
 from menuledger.sources.uploads import latest_uploads, read_uploads
-from menuledger.workspace import run_together, store
+from menuledger.workspace import store
 
 # Why a venue is not analysed; the first that applies counts.
 REFUSALS = {
@@ -28,29 +26,32 @@ REFUSALS = {
 _FIGURES = ("item_count", "line_count", "total_revenue", "total_waste_cost", "total_gp_after_waste")
 
 
+def _standard_files(uploads: DataFrame, settings: Settings) -> DataFrame:
+    files = csv_records.decode_files(uploads, *headers.REQUIRED_COLUMNS)
+    return headers.resolve_headers(files, settings.header_aliases)
+
+
 def scan_uploads(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split every uploaded CSV file into records, and return each file's encoding, headers and counts.
 
-    Under ``output`` go all ``kept_records`` with their file and number, and the over-long ``rejected_records``.
-    Menu, sales and waste files are also delivered as ``standard_records``, or listed in ``unusable_files``, and
-    till exports as ``till_records``.
+    The run under ``output`` holds all ``kept_records`` with their file and number, and the over-long
+    ``rejected_records``. Menu, sales and waste files are also delivered as ``standard_records``, or listed in
+    ``unusable_files``, and till exports as ``till_records``.
     """
-    files = csv_records.decode_files(read_uploads(spark, location))
-    standard = headers.resolve_headers(
-        files.where(files["file_kind"].isin(*headers.REQUIRED_COLUMNS)), settings.header_aliases
-    )
-    outputs = {
-        "files": csv_records.scan_report(files),
-        "kept_records": csv_records.kept_records(files).selectExpr(
-            "file_id", "site_id", "record_no", "transform(header, (name, i) -> nullif(get(fields, i), '')) AS fields"
-        ),
-        "rejected_records": csv_records.rejected_records(files),
-        "standard_records": headers.conformed_records(standard),
-        "unusable_files": headers.unusable_files(standard),
-        "till_records": headers.till_records(files.where("file_kind = 'pos'")),
-    }
-    run_together(spark, [partial(write_table, rows, f"{output}/{name}", "parquet") for name, rows in outputs.items()])
-    return read_back(spark, f"{output}/files", outputs["files"].schema, "parquet")
+    uploads = read_uploads(spark, location)
+    files = csv_records.decode_files(uploads)
+    standard = _standard_files(uploads, settings)
+    padded = "transform(header, (name, index) -> nullif(get(fields, index), '')) AS fields"
+    kept = csv_records.kept_records(files).selectExpr("file_id", "site_id", "record_no", padded)
+    scanned = csv_records.scan_report(files)
+    with Run(spark, output) as run:
+        run.write("kept_records", kept, "parquet")
+        run.write("rejected_records", csv_records.rejected_records(files), "parquet")
+        run.write("standard_records", headers.conformed_records(standard), "parquet")
+        run.write("unusable_files", headers.unusable_files(standard), "parquet")
+        run.write("till_records", headers.till_records(csv_records.decode_files(uploads, "pos")), "parquet")
+        run.write("files", scanned, "parquet")
+        return run.read("files", scanned.schema, "parquet")
 
 
 def _as_tables(spark: SparkSession, records: DataFrame, venues: DataFrame) -> Tables:
@@ -76,27 +77,19 @@ def _outcomes(analysis: Analysis) -> DataFrame:
         analysis.topline,
         zero=["item_count", "line_count"],
     )
-    return derive(venues, status=first_label(REFUSALS, "analysed")).drop(
-        "required_files", "incomplete_files", "failed_gate"
-    )
+    judged = derive(venues, status=first_label(REFUSALS, otherwise="analysed"))
+    return judged.drop("required_files", "incomplete_files", "failed_gate")
 
 
 def analyse_uploads(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Analyse each venue's latest menu, sales and optional waste upload, and return its status and totals.
 
-    Under ``output`` go each analysed venue's ``item_performance`` (CSV) and ``summary`` (JSON), the
+    The run under ``output`` holds each analysed venue's ``item_performance`` (CSV) and ``summary`` (JSON), the
     ``refused_files`` with their missing and available columns, and the over-long ``rejected_records``.
     """
-    latest = csv_records.decode_files(latest_uploads(read_uploads(spark, location)), *headers.REQUIRED_COLUMNS)
-    files = headers.resolve_headers(latest, settings.header_aliases)
-    records, file_list, _ = run_together(
-        spark,
-        [
-            partial(store, headers.conformed_records(files), "uploaded-records"),
-            partial(store, files.drop("text"), "uploaded-files"),
-            partial(write_table, csv_records.rejected_records(latest), f"{output}/rejected_records", "json"),
-        ],
-    )
+    files = _standard_files(latest_uploads(read_uploads(spark, location)), settings)
+    records = store(headers.conformed_records(files), "uploaded-records")
+    file_list = store(files.drop("text"), "uploaded-files")
     venues = aggregate(
         file_list,
         SITE,
@@ -108,15 +101,10 @@ def analyse_uploads(spark: SparkSession, location: str, output: str, settings: S
 
     analysed = outcomes.where("status = 'analysed'")
     items = analysis.items.join(analysed, SITE, "left_semi").select(*MENU_PERFORMANCE_COLUMNS)
-    write = partial(write_for_venues, folder_per_venue=settings.folder_per_venue)
-    run_together(
-        spark,
-        [
-            partial(write, items, f"{output}/item_performance", "csv"),
-            partial(write, analysed.drop("status"), f"{output}/summary", "json"),
-            partial(write_table, headers.unusable_files(file_list), f"{output}/refused_files", "json"),
-        ],
-    )
-    return outcomes.selectExpr(
-        "site_id", "status", *[f"IF(status = 'analysed', {name}, NULL) AS {name}" for name in _FIGURES]
-    )
+    with Run(spark, output, settings.folder_per_venue) as run:
+        run.write_for_venues("item_performance", items, "csv")
+        run.write_for_venues("summary", analysed.drop("status"), "json")
+        run.write("refused_files", headers.unusable_files(file_list), "json")
+        run.write("rejected_records", csv_records.rejected_records(files), "json")
+    figures = [f"IF(status = 'analysed', {name}, NULL) AS {name}" for name in _FIGURES]
+    return outcomes.selectExpr("site_id", "status", *figures)

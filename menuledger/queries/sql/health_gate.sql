@@ -30,7 +30,8 @@ SELECT
     criticals = 0 AND errors < 3 AS safe_to_proceed,
     safe_to_proceed AND score >= 60 AS passed,
     concat_ws(
-        ',', if(n_menu = 0, 'empty_menu', NULL), CASE WHEN n_lines = 0 THEN 'empty_sales' WHEN n_lines < 10 THEN 'few_sales' END
+        ',', if(n_menu = 0, 'empty_menu', NULL),
+        CASE WHEN n_lines = 0 THEN 'empty_sales' WHEN n_lines < 10 THEN 'few_sales' END
     ) AS basic_issues
 FROM sizes LEFT JOIN findings USING (site_id)
 GROUP BY site_id, n_menu, n_lines, n_waste

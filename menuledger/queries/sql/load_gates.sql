@@ -9,6 +9,7 @@ limits (ordinal, gate, most) AS (VALUES
     (1, 'uncategorized', 0), (2, 'unusable_menu_rows', 5), (3, 'duplicate_names', 0),
     (4, 'bad_dates', 5), (5, 'unmatched_sales', 20)
 )
-SELECT site_id, gate, ordinal, count(*) FILTER (is_bad) AS bad, count(is_bad) AS total, 100 * bad <= most * total AS passed
+SELECT site_id, gate, ordinal, count(*) FILTER (is_bad) AS bad, count(is_bad) AS total,
+    100 * bad <= most * total AS passed
 FROM (SELECT site_id, limits.* FROM venues, limits) LEFT JOIN judged USING (site_id, ordinal)
 GROUP BY site_id, gate, ordinal, most

@@ -20,5 +20,6 @@ SELECT
     site_id, item_name, category, sell_price, cost_per_unit, units_sold,
     units_sold * sell_price AS revenue, units_sold * gp_per_unit AS gross_profit,
     units_sold >= volume_cutoff AS is_high_volume,
-    if(margin >= margin_cutoff, if(is_high_volume, 'Star', 'Puzzle'), if(is_high_volume, 'Plowhorse', 'Dog')) AS menu_class
+    if(margin >= margin_cutoff, if(is_high_volume, 'Star', 'Puzzle'), if(is_high_volume, 'Plowhorse', 'Dog'))
+        AS menu_class
 FROM dishes JOIN accepted USING (site_id)

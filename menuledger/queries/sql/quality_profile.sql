@@ -1,4 +1,6 @@
-WITH top_prices AS (SELECT site_id, quantile_cont(price::DOUBLE, 0.99) AS q99 FROM menu WHERE price > 0 GROUP BY site_id),
+WITH top_prices AS (
+    SELECT site_id, quantile_cont(price::DOUBLE, 0.99) AS q99 FROM menu WHERE price > 0 GROUP BY site_id
+),
 counts AS (
     SELECT
         site_id,
@@ -11,7 +13,8 @@ counts AS (
         (SELECT count(*) FROM menu WHERE site_id = v.site_id AND price <= 0) AS nonpositive_price_count,
         (SELECT count(order_time) FROM typed_lines WHERE site_id = v.site_id AND qty <= 0) AS nonpositive_qty_count,
         (
-            SELECT count(*) FROM menu JOIN top_prices USING (site_id) WHERE site_id = v.site_id AND price > 1.5 * q99 + 1e-9
+            SELECT count(*) FROM menu JOIN top_prices USING (site_id) WHERE site_id = v.site_id
+                AND price > 1.5 * q99 + 1e-9
         ) AS high_price_count
     FROM (SELECT site_id FROM venues UNION SELECT site_id FROM menu_rows) AS v
 )

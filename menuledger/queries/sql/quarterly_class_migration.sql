@@ -1,4 +1,6 @@
-WITH sold AS (SELECT site_id, item_name, date_trunc('quarter', order_time) AS start, sum(qty) AS units FROM sales GROUP BY ALL),
+WITH sold AS (
+    SELECT site_id, item_name, date_trunc('quarter', order_time) AS start, sum(qty) AS units FROM sales GROUP BY ALL
+),
 listed AS (
     SELECT site_id, item_name, start, tier, high_margin, coalesce(units, 0)::BIGINT AS units_sold
     FROM items JOIN (SELECT DISTINCT site_id, start FROM sold) USING (site_id)
@@ -18,4 +20,5 @@ SELECT
     coalesce(earlier.menu_class <> this.menu_class, false) AS migrated
 FROM classed AS this
 LEFT JOIN classed AS earlier
-    ON earlier.site_id = this.site_id AND earlier.item_name = this.item_name AND earlier.start = this.start - INTERVAL 3 MONTH
+    ON earlier.site_id = this.site_id AND earlier.item_name = this.item_name
+        AND earlier.start = this.start - INTERVAL 3 MONTH

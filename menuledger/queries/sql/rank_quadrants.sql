@@ -16,6 +16,7 @@ SELECT
     site_id, item_name, units_sold, margin_pct,
     avg(volume_place) OVER (PARTITION BY site_id, units_sold) / n AS volume_rank,
     avg(margin_place) OVER (PARTITION BY site_id, margin_pct) / n AS margin_rank,
-    if(volume_rank >= 0.5, if(margin_rank >= 0.5, 'Star', 'Plowhorse'), if(margin_rank >= 0.5, 'Puzzle', 'Dog')) AS quadrant,
+    if(volume_rank >= 0.5, if(margin_rank >= 0.5, 'Star', 'Plowhorse'), if(margin_rank >= 0.5, 'Puzzle', 'Dog'))
+        AS quadrant,
     volume_rank < 0.3 AS slow_seller
 FROM placed

@@ -13,7 +13,8 @@ facts AS (
 names AS (
     SELECT
         *,
-        (SELECT sum(times_sold) FROM named ANTI JOIN listed USING (site_id, raw_name) WHERE site_id = f.site_id) AS strays,
+        (SELECT sum(times_sold) FROM named ANTI JOIN listed USING (site_id, raw_name) WHERE site_id = f.site_id)
+            AS strays,
         (SELECT max(times_sold) FROM named WHERE site_id = f.site_id AND raw_name <> '') AS commonest,
         (SELECT count(*) FROM listed ANTI JOIN named USING (site_id, raw_name) WHERE site_id = f.site_id) AS unsold,
         (SELECT count(*) FROM menu_rows WHERE site_id = f.site_id) AS menu_size

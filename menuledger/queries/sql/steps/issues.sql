@@ -11,7 +11,8 @@ FROM margins, LATERAL (VALUES
     ('high_waste_ratio', 'risk', 'high', 85, 'high',
         gp_after_waste >= 0 AND gross_profit > 0 AND waste_cost > 0.2 * gross_profit, 0.5 * waste_cost),
     ('overpriced_low_volume', 'risk', 'medium', 70, 'medium',
-        menu_class IN ('Puzzle', 'Dog') AND units_sold < median_units AND m <= cat_margin + 0.01 + $TINY, 0.02 * revenue),
+        menu_class IN ('Puzzle', 'Dog') AND units_sold < median_units AND m <= cat_margin + 0.01 + $TINY,
+        0.02 * revenue),
     ('underperformer', 'risk', 'medium', 60, 'low',
         units_sold < 0.3 * median_units - 1e-6 AND m < cat_margin - 0.05 - $TINY AND revenue > 0,
         if(gp_after_waste < 0, -gp_after_waste, 0.01 * revenue)),

@@ -14,7 +14,8 @@ WITH candidates (site_id, list_no, most, rule_name, subject, metric) AS (
     UNION ALL
     SELECT
         site_id, 6, 1, 'quiet_day',
-        first(day_of_week ORDER BY total_covers DESC, day_no) || '/' || first(day_of_week ORDER BY total_covers, day_no),
+        first(day_of_week ORDER BY total_covers DESC, day_no) || '/' || first(day_of_week ORDER BY total_covers,
+        day_no),
         max(total_covers) - min(total_covers)
     FROM bookings_by_weekday WHERE site_id IN (SELECT site_id FROM menu) GROUP BY site_id
 ),
@@ -22,5 +23,6 @@ listed AS (
     SELECT *, row_number() OVER (PARTITION BY site_id, list_no ORDER BY metric DESC, subject) AS place
     FROM candidates QUALIFY place <= most
 )
-SELECT site_id, row_number() OVER (PARTITION BY site_id ORDER BY list_no, place)::INT AS ordinal, rule_name, subject, metric
+SELECT site_id, row_number() OVER (PARTITION BY site_id ORDER BY list_no, place)::INT AS ordinal, rule_name, subject,
+    metric
 FROM listed QUALIFY ordinal <= 10

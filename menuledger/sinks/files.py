@@ -1,4 +1,4 @@
-"""Writing results as Parquet, CSV, JSON or text, and reading them back. A write replaces an earlier one."""
+"""Writing results as Parquet, CSV, JSON or text, and reading them back. Nothing is ever overwritten."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
 
 def write_table(frame: DataFrame, location: str, file_format: str) -> None:
     """Write all venues' rows as one table."""
-    writer(frame, file_format).mode("overwrite").save(location)
+    writer(frame, file_format).save(location)
 
 
 def write_per_venue(
@@ -48,13 +48,13 @@ def write_per_venue(
     """Write each venue's rows, or just their ``columns``, into its own folder ``site_id=<id>``.
 
     With an ``order``, rows are cut into ranges: a large venue is written by many tasks, and its files follow
-    that order by name. Leave it out for documents, of which a venue has one.
+    that order by name. Leave it out where a venue has few rows.
     """
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = frame.repartitionByRange(tasks, "site_id", *order) if order else frame.repartition(tasks, "site_id")
     rows = spread.sortWithinPartitions("site_id", *order)
     rows = rows.selectExpr("site_id", *columns) if columns else rows
-    writer(rows, file_format).save(location, mode="overwrite", partitionBy="site_id", partitionOverwriteMode="static")
+    writer(rows, file_format).partitionBy("site_id").save(location)
 
 
 def write_for_venues(frame: DataFrame, location: str, file_format: str, folder_per_venue: bool) -> None:

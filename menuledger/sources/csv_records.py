@@ -35,6 +35,11 @@ def field(position: str) -> str:
     return f"nullif(get(fields, {position} - 1), '')"
 
 
+def header_position(condition: str, names: str = "header") -> str:
+    """The position (from 1) of the leftmost ``name`` in a file's header that meets the condition, else null."""
+    return f"nullif(CAST(array_position(transform({names}, name -> {condition}), TRUE) AS int), 0)"
+
+
 def decode_files(uploads: DataFrame, *kinds: str) -> DataFrame:
     """The CSV uploads of the given kinds, or of all, with their ``encoding``, ``text`` and ``header`` array.
 

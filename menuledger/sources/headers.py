@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from menuledger.functions.sql import case, label_slots, literal, literals
 from menuledger.functions.text import strip
 from menuledger.operators.frames import apply_rules, derive, derive_once
-from menuledger.sources.csv_records import field, kept_records, with_records
+from menuledger.sources.csv_records import field, header_position, kept_records, with_records
 
 Aliases = Mapping[str, Mapping[str, str]]
 
@@ -55,10 +55,6 @@ def column_of_header(kind: str, aliases: Aliases | None = None) -> dict[str, str
     return {**usual, **(aliases or {}).get(kind, {})}
 
 
-def _first_position(condition: str) -> str:
-    return f"nullif(CAST(array_position(transform(header, name -> {condition}), TRUE) AS int), 0)"
-
-
 def _kinds_requiring(column: str) -> list[str]:
     return [kind for kind, columns in REQUIRED_COLUMNS.items() if column in columns]
 
@@ -72,7 +68,7 @@ def resolve_headers(files: DataFrame, aliases: Aliases | None = None) -> DataFra
 
     def position(kind: str, column: str) -> str:
         headers = [header for header, target in column_of_header(kind, aliases).items() if target == column]
-        return _first_position(f"name IN ({literals(headers) or 'NULL'})")
+        return header_position(f"name IN ({literals(headers) or 'NULL'})")
 
     positions = {
         f"{column}_position": case(
@@ -121,7 +117,7 @@ def unusable_files(resolved: DataFrame) -> DataFrame:
 def till_records(files: DataFrame) -> DataFrame:
     """The records of decoded till exports as nine text columns. A column that a file lacks is null."""
     positions = {
-        f"{column}_position": _first_position(f"lower({strip('name')}) = {literal(header)}")
+        f"{column}_position": header_position(f"lower({strip('name')}) = {literal(header)}")
         for column, header in TILL_HEADERS.items()
     }
     return kept_records(derive_once(files, **positions)).selectExpr(

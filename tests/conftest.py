@@ -6,10 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import build_test_session, write_tables
+from tests.support import as_for_large_data, build_test_session, write_tables
 from tests.tricky_estate import tricky_estate
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--compare-on",
+        action="append",
+        default=[],
+        metavar="DATA_SET",
+        help="also compare every query with its SQL on this data set of TEST_DATA_DIR, such as sf0.01",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_test_session(tmp_path_factory.mktemp("shared"))
@@ -17,12 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def cluster(spark: SparkSession) -> SparkSession:
-    """A session that plans as it would for large data: no table counts as small, and tasks are not merged."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
+    return as_for_large_data(spark, partitions=3)
 
 
 @pytest.fixture(scope="session")

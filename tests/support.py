@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import Analysis, Settings, Tables
 from menuledger.queries.sql import statement
+from menuledger.sinks.runs import latest_run
 from menuledger.sources.schemas import SCHEMAS
 
 Rows = Sequence[Mapping[str, Any]]
@@ -59,6 +60,15 @@ def build_test_session(shared_folder: Path) -> SparkSession:
     return spark
 
 
+def as_for_large_data(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session that plans as it would for large data: no table counts as small, and tasks are not merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """A raw table from partial rows: ids count from 1, other required columns get defaults, the rest are null."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
@@ -149,6 +159,11 @@ def assert_same_rows(actual: Iterable[Mapping[str, Any]], expected: Iterable[Map
             assert same, f"{name} differs:\n{dict(got)}\n{dict(wanted)}"
 
 
+def results(spark: SparkSession, output: Path) -> Path:
+    """The folder of a job's latest complete run."""
+    return Path(latest_run(spark, str(output)))
+
+
 def written_csv(folder: Path | str) -> list[dict[str, str]]:
     """The records of all CSV files below a folder, in the order of the files' names."""
     rows = []

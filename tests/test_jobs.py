@@ -14,7 +14,7 @@ from menuledger.sinks.files import read_back, write_table
 from menuledger.sinks.stored_table import StoredTable
 from menuledger.sources.exports import read_complete_export, read_export
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, by_key, rows_of, sql_rows, written_csv, written_json
+from tests.support import assert_same_rows, by_key, results, rows_of, sql_rows, written_csv, written_json
 
 MENU = "Item,Category,Price,Cost\nCrème brûlée,Sweets,£8.00,2\nBurger,Mains,10,4\n"
 SALES = "Order Date,Item Name,Qty\n" + "".join(
@@ -81,14 +81,17 @@ def test_any_name_survives_being_written(spark, tmp_path, file_format):
 
 def test_one_restaurant_is_analysed_from_two_plain_files(spark, restaurant, tmp_path):
     assert cli.main(["analyse", *restaurant]) == 0
-    (document,) = written_json(tmp_path / "out/documents")
+    (document,) = written_json(results(spark, tmp_path / "out") / "documents")
     assert (document["summary"]["total_revenue"], document["summary"]["days_of_data"]) == (1680, 30)
     assert {
         finding["check_name"] for finding in document["validation"]["findings"]
     } == {"few_lines", "short_span", "no_waste"}
     assert document["quality_profile"]["notes"] == "all_clear"
     assert document["insights"]["meta"]["reliability"] == 45
-    classes = {row["item_name"]: row["menu_class"] for row in written_csv(tmp_path / "out/item_performance")}
+    classes = {
+        row["item_name"]: row["menu_class"]
+        for row in written_csv(results(spark, tmp_path / "out") / "item_performance")
+    }
     assert classes == {"Burger": "Plowhorse", "Crème brûlée": "Puzzle"}
 
 
@@ -116,16 +119,20 @@ def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_
 
     overview = run("unbroken")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(full_analysis, "write_table", stop)
+        patch.setattr(full_analysis, "_overview", stop)
         run("stopped")
-    assert not (tmp_path / "stopped/overview").exists()
+    with pytest.raises(InputError, match="no complete run"):
+        results(spark, tmp_path / "stopped")
     assert_same_rows(run("stopped"), overview)
-    assert everything_written(tmp_path / "stopped") == everything_written(tmp_path / "unbroken")
+    assert everything_written(results(spark, tmp_path / "stopped")) == everything_written(results(spark, tmp_path / "unbroken"))
 
     analysed = {venue["site_id"] for venue in overview if venue["status"] == "analysed"}
-    excluded = {int(row["site_id"]): row["reason"] for row in written_csv(tmp_path / "unbroken/excluded_venues")}
+    excluded = {
+        int(row["site_id"]): row["reason"]
+        for row in written_csv(results(spark, tmp_path / "unbroken") / "excluded_venues")
+    }
     assert excluded == {venue["site_id"]: venue["reason"] for venue in overview if venue["site_id"] not in analysed}
-    assert len(written_json(tmp_path / "unbroken/documents")) == len(analysed) > 0
+    assert len(written_json(results(spark, tmp_path / "unbroken") / "documents")) == len(analysed) > 0
     tables = {"menu": "load_menu", "sales": "load_sales", "waste": "load_waste", "scenarios": "scenario_suite"}
     for table in [
         *tables,
@@ -138,20 +145,22 @@ def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_
         expected = sorted(
             row["site_id"] for row in sql_rows(tricky_folder, tables.get(table, table)) if row["site_id"] in analysed
         )
-        assert sorted(int(row["site_id"]) for row in written_csv(tmp_path / "unbroken" / table)) == expected
+        assert sorted(
+            int(row["site_id"]) for row in written_csv(results(spark, tmp_path / "unbroken") / table)
+        ) == expected
 
 
 def test_the_exit_status_tells_pass_from_fail(spark, restaurant, tmp_path):
     assert cli.main(["health", *restaurant]) == 0
     assert cli.main(["health", *restaurant, "--min-score", "100.5"]) == cli.UNFIT
-    assert [verdict["score"] for verdict in written_json(tmp_path / "out/verdicts")] == [100]
+    assert [verdict["score"] for verdict in written_json(results(spark, tmp_path / "out") / "verdicts")] == [100]
 
 
 @pytest.mark.parametrize("sales", ["absent.csv", "broken.parquet"])
 def test_absent_or_unreadable_input_scores_nothing(spark, restaurant, tmp_path, sales):
     (tmp_path / "broken.parquet").write_text("not Parquet")
     assert cli.main(["health", *restaurant, "--sales", str(tmp_path / sales)]) == cli.UNFIT
-    (verdict,) = written_json(tmp_path / "out/verdicts")
+    (verdict,) = written_json(results(spark, tmp_path / "out") / "verdicts")
     assert (verdict["score"], verdict["health_level"], verdict["passed"]) == (0, "critical", False)
 
 
@@ -168,34 +177,36 @@ def test_a_missing_column_replaces_that_sources_other_checks(spark, restaurant,
     ) == (50, 85, 1, False)
     assert ["cost_per_unit" in advice for advice in verdict["recommendations"]] == [True, False]
     assert [
-        f["check_name"] for f in written_json(tmp_path / "out/findings") if f["source"] == "menu"
+        f["check_name"] for f in written_json(results(spark, tmp_path / "out") / "findings") if f["source"] == "menu"
     ] == ["missing_columns"]
 
 
 def test_till_files_are_in_time_order_and_a_rerun_replaces_them(spark, sample_folder, tricky_folder, tmp_path):
     till_export.prepare_till_export(spark, f"{sample_folder}/pos_export.parquet", str(tmp_path))
-    results = rows_of(till_export.analyse_till_export(spark, f"{tricky_folder}/pos_export.parquet", str(tmp_path)))
+    dishes = rows_of(till_export.analyse_till_export(spark, f"{tricky_folder}/pos_export.parquet", str(tmp_path)))
 
     expected = grouped(sql_rows(tricky_folder, "prepare_sales"), "site_id")
     assert {
-        folder.name for folder in (tmp_path / "sales").glob("site_id=*")
+        folder.name for folder in (results(spark, tmp_path) / "sales").glob("site_id=*")
     } == {f"site_id={site}" for site in expected}
     for site, lines in expected.items():
         lines.sort(key=lambda line: (line["order_time"], line["pos_row_id"]))
-        assert [tuple(row.values()) for row in written_csv(tmp_path / f"sales/site_id={site}")] == [
+        assert [tuple(row.values()) for row in written_csv(results(spark, tmp_path) / f"sales/site_id={site}")] == [
             (str(line["order_time"]), line["item_name"], line["category"], str(line["qty"]), f"{line['price']:.2f}")
             for line in lines
         ]
-    assert list(written_csv(tmp_path / "menu")[0]) == [
+    assert list(written_csv(results(spark, tmp_path) / "menu")[0]) == [
         "item_name",
         "category",
         "sell_price",
         "cost_per_unit",
         "gp_per_unit",
     ]
-    assert [row["costs_estimated"] for row in written_csv(tmp_path / "item_results")] == ["true"] * len(results)
-    rejected = {int(row["site_id"]) for row in written_csv(tmp_path / "rejected_venues")}
-    assert rejected and rejected == set(expected) - {row["site_id"] for row in results}
+    assert [
+        row["costs_estimated"] for row in written_csv(results(spark, tmp_path) / "item_results")
+    ] == ["true"] * len(dishes)
+    rejected = {int(row["site_id"]) for row in written_csv(results(spark, tmp_path) / "rejected_venues")}
+    assert rejected and rejected == set(expected) - {row["site_id"] for row in dishes}
 
 
 def test_a_till_export_is_read_from_csv_and_must_exist(spark, tmp_path):
@@ -233,17 +244,17 @@ def test_insight_documents_are_files_of_json_and_a_rerun_replaces_them(spark, tr
     )
     insights = grouped(sql_rows(tricky_folder, "scored_insights"), "site_id", "kind")
     for row in rows:
-        (document,) = written_json(tmp_path / f"documents/site_id={row['site_id']}")
+        (document,) = written_json(results(spark, tmp_path) / f"documents/site_id={row['site_id']}")
         assert document == json.loads(row["document"]) == row["graph"]
         risks = sorted(insights[row["site_id"], "risk"], key=lambda risk: risk["ordinal"])
         assert [
             (r["item_name"], ",".join(r["tags"])) for r in document["risks"]
         ] == [(r["item_name"], r["tags"]) for r in risks]
-    notes = "".join(path.read_text() for path in (tmp_path / "reliability_notes").glob("part-*"))
+    notes = "".join(path.read_text() for path in (results(spark, tmp_path) / "reliability_notes").glob("part-*"))
     assert "site 3: No staff roster was supplied.\n" in notes
 
     export_insight_graphs(Analysis(Tables(spark, tricky_folder).of_sites([4])), str(tmp_path))
-    assert len(written_json(tmp_path / "documents")) == 1
+    assert len(written_json(results(spark, tmp_path) / "documents")) == 1
 
 
 def test_briefs_hold_each_venues_figures(spark, tricky_folder, tmp_path):
@@ -254,7 +265,7 @@ def test_briefs_hold_each_venues_figures(spark, tricky_folder, tmp_path):
     )
     assert set(briefs) == {row["site_id"] for row in sql_rows(tricky_folder, "insight_graph_export")}
     for site, brief in briefs.items():
-        (file,) = (tmp_path / f"briefs/site_id={site}").glob("part-*")
+        (file,) = (results(spark, tmp_path) / f"briefs/site_id={site}").glob("part-*")
         assert file.read_text(encoding="utf-8") == brief + "\n"
         sections = {
             title: body.strip().split("\n")[2:] for title, body in (s.split("\n", 1) for s in brief.split("\n## ")[1:])
@@ -283,4 +294,4 @@ def test_a_query_is_run_from_the_command_line(spark, tricky_folder, tmp_path):
     assert cli.main(
         ["query", "--name", "unsold_items", "--data", tricky_folder, "--output", str(tmp_path), "--format", "csv"]
     ) == 0
-    assert len(written_csv(tmp_path / "unsold_items")) == len(sql_rows(tricky_folder, "unsold_items"))
+    assert len(written_csv(results(spark, tmp_path) / "unsold_items")) == len(sql_rows(tricky_folder, "unsold_items"))

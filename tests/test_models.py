@@ -14,7 +14,7 @@ from menuledger.operators.evaluation import LABELS, labelled_dishes
 from menuledger.queries import estate, trading
 from menuledger.sources.tables import read_table
 from tests.brute_force import grouped
-from tests.support import analysis_of, by_key, frame, rows_of, sale, sql_rows, written_json
+from tests.support import analysis_of, by_key, frame, results, rows_of, sale, sql_rows, written_json
 
 TEST_FROM = date(2024, 10, 1)
 
@@ -37,7 +37,7 @@ def test_no_show_model(spark, sample_folder, tmp_path):
     assert len(scored) == bookings.where("booking_datetime >= '2024-10-01'").distinct().count()
     assert roc_area(scored, "lost") >= 0.65
     assert abs(np.mean([row["probability"] - row["lost"] for row in scored])) <= 0.06
-    assert written_json(tmp_path / "quality")[0]["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-4)
+    assert written_json(results(spark, tmp_path) / "quality")[0]["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-4)
 
     # Neither the outcomes under test nor the order of the rows may move any probability.
     altered = bookings.withColumn(
@@ -47,7 +47,7 @@ def test_no_show_model(spark, sample_folder, tmp_path):
     assert again == {row["booking_id"]: row["probability"] for row in scored}
 
     new = frame(spark, "bookings", [scored[0], {"booking_id": -1, "site_id": -1, "booking_source": "Pigeon"}])
-    chances = by_key(no_shows.NoShowModel.load(spark, str(tmp_path / "model")).score(new), "booking_id", "probability")
+    chances = by_key(no_shows.NoShowModel.load(spark, str(tmp_path)).score(new), "booking_id", "probability")
     assert chances[scored[0]["booking_id"]] == scored[0]["probability"]
     assert 0 < chances[-1] < 1
 
@@ -64,7 +64,7 @@ def test_label_model(spark, large, tmp_path):
     labels = large.tables["item_labels"]
     scored = rows_of(item_labels.train_and_test(large.performance, labelled_dishes(labels), str(tmp_path)))
     assert len(scored) == len(LABELS) * large.performance.count()
-    reported = {row["label"]: row["roc_area"] for row in written_json(tmp_path / "quality")}
+    reported = {row["label"]: row["roc_area"] for row in written_json(results(spark, tmp_path) / "quality")}
     for label, rows in grouped([row for row in scored if row["held_out"]], "label").items():
         assert roc_area(rows, "reviewed") >= (0.65 if label in ("high_waste", "risk") else 0.75)
         assert reported[label] == pytest.approx(roc_area(rows, "reviewed"), abs=1e-3)
@@ -75,7 +75,7 @@ def test_label_model(spark, large, tmp_path):
     without_held_out = labelled_dishes(labels.where("site_id % 5 <> 0"))
     again = item_labels.train_and_test(large.performance.repartition(3), without_held_out, str(tmp_path / "again"))
     assert chances(rows_of(again)) == chances(scored)
-    saved = item_labels.LabelModel.load(spark, str(tmp_path / "model"))
+    saved = item_labels.LabelModel.load(spark, str(tmp_path))
     assert chances(rows_of(saved.score(item_labels.dish_figures(large.performance)))) == chances(scored)
 
 

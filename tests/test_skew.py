@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from menuledger.operators.frames import aggregate
 from menuledger.operators.skew import lookup, median_of, value_positions, with_position
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import as_for_large_data, assert_same_rows, by_key, rows_of
+
+
+@pytest.fixture(scope="module")
+def cluster(spark):
+    return as_for_large_data(spark, partitions=16)
 
 
 @pytest.fixture(scope="module")

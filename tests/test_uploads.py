@@ -24,6 +24,7 @@ from tests.support import (
     by_key,
     frame,
     raw_rows,
+    results,
     rows_of,
     sql_rows,
     write_tables,
@@ -231,8 +232,15 @@ def test_strict_preparation(spark, folder, tmp_path):
     ]
     assert_same_rows(rows_of(intake.menu_from_price_points(spark, folder)), menu)
 
-    assert (len(written_csv(tmp_path / "sales")), len(written_csv(tmp_path / "menu"))) == (len(sales), len(menu))
-    refused = {file["file_id"]: file["header"] for file in written_json(tmp_path / "refused_files") if file["reason"]}
+    assert (
+        len(written_csv(results(spark, tmp_path) / "sales")),
+        len(written_csv(results(spark, tmp_path) / "menu")),
+    ) == (len(sales), len(menu))
+    refused = {
+        file["file_id"]: file["header"]
+        for file in written_json(results(spark, tmp_path) / "refused_files")
+        if file["reason"]
+    }
     used = {line["file_id"] for line in sales}
     assert refused == {
         file["file_id"]: file["header"] for file in scanned(folder, "foreign") if file["file_id"] not in used
@@ -252,9 +260,12 @@ def test_lenient_preparation(spark, folder, tmp_path):
             menu.append(costed(key, price, "0.30", times_ordered=len(dishes[key]), ordinal=ordinal))
     assert_same_rows(rows_of(intake.menu_from_mean_price(spark, folder)), menu)
 
-    assert (len(written_csv(tmp_path / "sales")), len(written_csv(tmp_path / "menu"))) == (len(sales), len(menu))
-    assert sum(venue["line_count"] for venue in written_json(tmp_path / "venue_report")) == len(sales)
-    files = written_json(tmp_path / "file_report")
+    assert (
+        len(written_csv(results(spark, tmp_path) / "sales")),
+        len(written_csv(results(spark, tmp_path) / "menu")),
+    ) == (len(sales), len(menu))
+    assert sum(venue["line_count"] for venue in written_json(results(spark, tmp_path) / "venue_report")) == len(sales)
+    files = written_json(results(spark, tmp_path) / "file_report")
     assert files and all(("price=0" in file["defaults_used"]) == (file["price_column"] is None) for file in files)
 
 
@@ -298,14 +309,17 @@ def test_uploads_are_analysed(spark, folder, tmp_path):
     analysed = [venue for venue in outcomes if venue["status"] == "analysed"]
     assert analysed
     for venue in analysed:
-        assert len(written_csv(tmp_path / f"item_performance/site_id={venue['site_id']}")) == venue["item_count"]
+        assert len(
+            written_csv(results(spark, tmp_path) / f"item_performance/site_id={venue['site_id']}")
+        ) == venue["item_count"]
         assert written_json(
             tmp_path / f"summary/site_id={venue['site_id']}"
         )[0]["total_revenue"] == venue["total_revenue"]
     assert all(
-        file["missing_columns"] and "available_columns" in file for file in written_json(tmp_path / "refused_files")
+        file["missing_columns"] and "available_columns" in file
+        for file in written_json(results(spark, tmp_path) / "refused_files")
     )
-    assert written_json(tmp_path / "rejected_records")
+    assert written_json(results(spark, tmp_path) / "rejected_records")
 
 
 def put(path: Path, content: bytes) -> Path:
@@ -325,7 +339,7 @@ def test_a_folder_of_files_reads_like_the_table_of_uploads(spark, tricky_folder,
 
     report = rows_of(scan_uploads(spark, str(tmp_path / "landing"), str(tmp_path / "scan")))
     assert_same_rows(report, rows_of(intake.csv_scan(spark, tricky_folder)))
-    delivered = rows_of(spark.read.parquet(str(tmp_path / "scan/kept_records")))
+    delivered = rows_of(spark.read.parquet(str(results(spark, tmp_path / "scan") / "kept_records")))
     assert {(row["file_id"], row["record_no"]): row["fields"] for row in delivered} == {
         (file["file_id"], record_no): [value(record, index) for index in range(len(file["header"]))]
         for file in scanned(tricky_folder)
@@ -340,6 +354,14 @@ def test_in_a_plain_folder_the_latest_file_is_the_last_modified(spark, tmp_path)
     assert (latest["site_id"], latest["file_kind"], latest["file_name"]) == (1, "menu", "a.csv")
 
 
+def test_a_wrongly_guessed_role_can_be_set_by_hand(spark, tmp_path):
+    put(tmp_path / "in/till.csv", b"Order No,Time,Item,Total\n7,2024-05-01,Pie,4\n")
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    assert foreign_files.prepare_strictly(spark, *folders).count() == 0
+    settings = Settings(header_aliases={"foreign": {"Time": "time"}})
+    assert foreign_files.prepare_strictly(spark, *folders, settings).count() == 1
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     put(tmp_path / "notes.txt", b"nothing yet")
     with pytest.raises(InputError, match="no CSV file"):
