@@ -13,6 +13,7 @@ from menuledger.sources.schemas import SCHEMAS
 from menuledger.workspace import temporary_folder
 
 REPLAY_BATCHES = 3
+MIN_LINES_PER_FILE = 25_000
 
 
 class FeedJob(Protocol):
@@ -48,11 +49,16 @@ def follow(
 def replay(spark: SparkSession, table: str, job: FeedJob, batches: int = REPLAY_BATCHES) -> None:
     """Build a new job's tables from a stored table of till lines, by streaming it in about ``batches`` batches.
 
-    A table of several files is streamed where it lies. One with too few is first cut into more.
+    A table of several files is streamed where it lies. One with too few is first cut into enough files
+    to keep the cores busy in every batch.
     """
     history = spark.read.schema(SCHEMAS["order_lines"]).parquet(table)
     if len(history.inputFiles()) < batches:
         table = f"{temporary_folder(spark, 'feed')}/lines"
-        history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(table)
+        line_count = history.count()
+        files_per_batch = max(
+            min(line_count // (batches * MIN_LINES_PER_FILE), spark.sparkContext.defaultParallelism), 1
+        )
+        history.write.option("maxRecordsPerFile", math.ceil(line_count / (batches * files_per_batch))).parquet(table)
         history = spark.read.schema(history.schema).parquet(table)
     follow(spark, table, job, math.ceil(len(history.inputFiles()) / batches)).awaitTermination()

@@ -8,6 +8,7 @@ from menuledger.functions.numbers import MONEY, total
 from menuledger.functions.times import calendar_date, daypart, month_label
 from menuledger.operators.frames import ITEM, aggregate, derive
 from menuledger.operators.loading import parse_lines, sales_of
+from menuledger.operators.skew import lookup
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.stored_table import Batch, StoredTable, add_up
 from menuledger.streaming.ingest import ARRIVAL_MONTH, unseen_lines
@@ -27,7 +28,7 @@ class DaypartTakings:
         self.folder = folder
         self.totals = StoredTable(spark, f"{folder}/totals", schema, month_label("sale_date"))
         self.counted = StoredTable(
-            spark, f"{folder}/counted_lines", "line_id bigint, received_at timestamp_ntz", ARRIVAL_MONTH
+            spark, f"{folder}/counted_lines", "line_id bigint, received_at date", ARRIVAL_MONTH
         )
         self._prices = menu.select(*ITEM, "sell_price", "gp_per_unit")
         self._settings = settings
@@ -43,27 +44,22 @@ class DaypartTakings:
         Lines are marked as counted last. After a stop in between they are still new, and the totals know the batch.
         """
         with unseen_lines(lines, self.counted) as fresh:
-            self.totals.merge(batch, self._takings(fresh), add_up(_KEYS))
+            takings = self._takings(fresh, aggregate(lines, ITEM, row_count="count(1)"))
+            self.totals.merge(batch, takings, add_up(_KEYS))
             self.counted.append(batch, fresh)
 
     def current(self) -> DataFrame:
         """The totals so far."""
         return self.totals.read()
 
-    def _takings(self, sales: DataFrame) -> DataFrame:
-        by_dish = aggregate(
-            derive(sales, sale_date=calendar_date("order_time"), daypart=daypart("order_time")),
-            [*_KEYS, "item_name"],
-            lines="count(1)",
-            portions="sum(qty)",
-            late=f"count_if(received_at > order_time + {LATE_AFTER})",
-        )
+    def _takings(self, sales: DataFrame, line_counts: DataFrame) -> DataFrame:
+        priced = lookup(sales, self._prices, ITEM, row_counts=line_counts)
         return aggregate(
-            by_dish.join(self._prices, ITEM, "left"),
+            derive(priced, sale_date=calendar_date("order_time"), daypart=daypart("order_time")),
             _KEYS,
-            line_count="sum(lines)",
-            units="sum(portions)",
-            revenue=total("portions * sell_price"),
-            gross_profit=total("portions * gp_per_unit"),
-            late_lines="sum(late)",
+            line_count="count(1)",
+            units="sum(qty)",
+            revenue=total("qty * sell_price"),
+            gross_profit=total("qty * gp_per_unit"),
+            late_lines=f"count_if(received_at > order_time + {LATE_AFTER})",
         )

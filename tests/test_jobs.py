@@ -124,15 +124,16 @@ def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_
     with pytest.raises(InputError, match="no complete run"):
         results(spark, tmp_path / "stopped")
     assert_same_rows(run("stopped"), overview)
-    assert everything_written(results(spark, tmp_path / "stopped")) == everything_written(results(spark, tmp_path / "unbroken"))
+    unbroken = results(spark, tmp_path / "unbroken")
+    assert everything_written(results(spark, tmp_path / "stopped")) == everything_written(unbroken)
 
     analysed = {venue["site_id"] for venue in overview if venue["status"] == "analysed"}
     excluded = {
         int(row["site_id"]): row["reason"]
-        for row in written_csv(results(spark, tmp_path / "unbroken") / "excluded_venues")
+        for row in written_csv(unbroken / "excluded_venues")
     }
     assert excluded == {venue["site_id"]: venue["reason"] for venue in overview if venue["site_id"] not in analysed}
-    assert len(written_json(results(spark, tmp_path / "unbroken") / "documents")) == len(analysed) > 0
+    assert len(written_json(unbroken / "documents")) == len(analysed) > 0
     tables = {"menu": "load_menu", "sales": "load_sales", "waste": "load_waste", "scenarios": "scenario_suite"}
     for table in [
         *tables,
@@ -146,7 +147,7 @@ def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_
             row["site_id"] for row in sql_rows(tricky_folder, tables.get(table, table)) if row["site_id"] in analysed
         )
         assert sorted(
-            int(row["site_id"]) for row in written_csv(results(spark, tmp_path / "unbroken") / table)
+            int(row["site_id"]) for row in written_csv(unbroken / table)
         ) == expected
 
 

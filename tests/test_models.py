@@ -37,7 +37,8 @@ def test_no_show_model(spark, sample_folder, tmp_path):
     assert len(scored) == bookings.where("booking_datetime >= '2024-10-01'").distinct().count()
     assert roc_area(scored, "lost") >= 0.65
     assert abs(np.mean([row["probability"] - row["lost"] for row in scored])) <= 0.06
-    assert written_json(results(spark, tmp_path) / "quality")[0]["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-4)
+    (reported,) = written_json(results(spark, tmp_path) / "quality")
+    assert reported["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-4)
 
     # Neither the outcomes under test nor the order of the rows may move any probability.
     altered = bookings.withColumn(

@@ -302,24 +302,17 @@ def uploads_analysed_by_sql(folder, scratch):
 
 
 def test_uploads_are_analysed(spark, folder, tmp_path):
-    outcomes = rows_of(
-        analyse_uploads(spark, f"{folder}/landing_files.parquet", str(tmp_path), Settings(folder_per_venue=True))
-    )
+    settings = Settings(folder_per_venue=True)
+    outcomes = rows_of(analyse_uploads(spark, f"{folder}/landing_files.parquet", str(tmp_path), settings))
     assert_same_rows(outcomes, uploads_analysed_by_sql(folder, tmp_path / "laid-out"))
-    analysed = [venue for venue in outcomes if venue["status"] == "analysed"]
+
+    run, analysed = results(spark, tmp_path), [venue for venue in outcomes if venue["status"] == "analysed"]
     assert analysed
     for venue in analysed:
-        assert len(
-            written_csv(results(spark, tmp_path) / f"item_performance/site_id={venue['site_id']}")
-        ) == venue["item_count"]
-        assert written_json(
-            tmp_path / f"summary/site_id={venue['site_id']}"
-        )[0]["total_revenue"] == venue["total_revenue"]
-    assert all(
-        file["missing_columns"] and "available_columns" in file
-        for file in written_json(results(spark, tmp_path) / "refused_files")
-    )
-    assert written_json(results(spark, tmp_path) / "rejected_records")
+        assert len(written_csv(run / f"item_performance/site_id={venue['site_id']}")) == venue["item_count"]
+        assert written_json(run / f"summary/site_id={venue['site_id']}")[0]["total_revenue"] == venue["total_revenue"]
+    assert all(file["missing_columns"] and "available_columns" in file for file in written_json(run / "refused_files"))
+    assert written_json(run / "rejected_records")
 
 
 def put(path: Path, content: bytes) -> Path:
