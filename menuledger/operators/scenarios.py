@@ -5,7 +5,7 @@ Demand follows a constant elasticity: a price multiplied by f sells f ** elastic
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ GRID_ELASTICITIES = {"inelastic": -0.3, "unit": -1.0, "elastic": -2.0}
 # How each course responds to an across-the-board rise. Other sections have an elasticity of -1.
 COURSE_ELASTICITIES = {"Mains": -0.6, "Desserts": -0.8, "Drinks": -1.2}
 MAX_PRICE_RISE = 0.3
-_RISE_STEPS = 300
+_SEARCH_STEPS = 300
 _BISECTIONS = 40
 
 
@@ -89,16 +89,18 @@ def _price_scenario(name: str, selection: str, change: float) -> dict[str, dict[
     return {f"{name}_{direction}_{_percent(change)}": {"price_factor": factor, "inflates_costs": "FALSE"}}
 
 
+def _cost_scenario(name: str, change: float) -> dict[str, dict[str, str]]:
+    direction = "deflation" if change < 0 else "inflation"
+    return {f"{name}_{direction}_{_percent(change)}": {"price_factor": "1BD", "inflates_costs": "TRUE"}}
+
+
 def scenario_items(items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every tagged item under each of the four standard scenarios, whose names carry their percentages."""
     scenarios = {
         **_price_scenario("A_premium", IS_PREMIUM, settings.premium_price_change),
         **_price_scenario("B_puzzles", "menu_class = 'Puzzle'", settings.puzzle_price_change),
         **_price_scenario("C_mains", contains_any("category", settings.mains_keywords), settings.mains_price_change),
-        f"D_cost_{'de' if settings.cost_inflation < 0 else 'in'}flation_{_percent(settings.cost_inflation)}": {
-            "price_factor": "1BD",
-            "inflates_costs": "TRUE",
-        },
+        **_cost_scenario("D_cost", settings.cost_inflation),
     }
     return derive(
         _reprice(apply_rules(items, scenarios, "scenario"), settings.elasticity),
@@ -129,6 +131,11 @@ def scenario_suite(items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def _total_where(condition: str, amount: str) -> str:
+    """Aggregate: the exact sum over the rows that meet the condition, as a double for use with powers."""
+    return f"CAST({total(f'IF({condition}, {amount}, 0)')} AS double)"
+
+
 def price_sensitivity_grid(
     performance: DataFrame,
     changes_pct: Sequence[int] = GRID_CHANGES_PCT,
@@ -142,9 +149,9 @@ def price_sensitivity_grid(
     sections = aggregate(
         performance,
         ["site_id", "category"],
-        takings=f"CAST({total('revenue')} AS double)",
-        moving_outlay=f"CAST({total(f'IF({responds}, {outlay}, 0)')} AS double)",
-        fixed_outlay=f"CAST({total(f'IF({responds}, 0, {outlay})')} AS double)",
+        takings=_total_where(responds, "revenue"),
+        moving_outlay=_total_where(responds, outlay),
+        fixed_outlay=_total_where(f"NOT ({responds})", outlay),
     )
     demands = {name: {"elasticity": f"{literal(elasticity)}D"} for name, elasticity in elasticities.items()}
     points = derive(apply_rules(sections, demands, "demand"), change_pct=f"explode(array({literals(changes_pct)}))")
@@ -167,6 +174,20 @@ def price_sensitivity_grid(
     )
 
 
+def _least_solution(holds: Callable[[str], str], limit: str) -> str:
+    """The least x from 0 to ``limit`` at which a condition holds, or null.
+
+    The condition may fail again further on, so its first step on a fine grid is found before bisecting.
+    """
+    step = f"({limit} / {_SEARCH_STEPS})"
+    first_step = (
+        f"aggregate(sequence(0, {_SEARCH_STEPS}), CAST(NULL AS double),"
+        f" (found, n) -> coalesce(found, IF({holds(f'n * {step}')}, n * {step}, NULL)))"
+    )
+    lower = f"(x - {step} / pow(2, n))"
+    return f"aggregate(sequence(1, {_BISECTIONS}), {first_step}, (x, n) -> IF(x > 0 AND {holds(lower)}, {lower}, x))"
+
+
 def breakeven_price_rise(
     performance: DataFrame,
     inflation: float = DEFAULTS.cost_inflation,
@@ -175,8 +196,8 @@ def breakeven_price_rise(
 ) -> DataFrame:
     """The smallest across-the-board price rise that wins back what dearer ingredients cost each venue.
 
-    A venue's profit curve depends only on its takings and costs per elasticity. The curve need not rise
-    throughout, so the first crossing is found on a fine grid and then narrowed by bisection.
+    A venue's profit curve depends only on its takings and costs per elasticity. Those few sums are all that
+    the search needs.
     """
     elasticities = [literal(value) for value in sorted({-1.0, *course_elasticities.values()})]
     by_course = [(f"category = {literal(course)}", literal(value)) for course, value in course_elasticities.items()]
@@ -186,7 +207,7 @@ def breakeven_price_rise(
         costs=money("units_sold * cost_per_unit"),
     )
     sums = {
-        f"{amount}_{no}": f"CAST({total(f'IF(elasticity = {elasticity}, {amount}, 0)')} AS double)"
+        f"{amount}_{no}": _total_where(f"elasticity = {elasticity}", amount)
         for no, elasticity in enumerate(elasticities)
         for amount in ("revenue", "costs")
     }
@@ -197,23 +218,20 @@ def breakeven_price_rise(
             for no, elasticity in enumerate(elasticities)
         )
 
-    step = f"({literal(max_rise)}D / {_RISE_STEPS})"
-    first_crossing = (
-        f"aggregate(sequence(0, {_RISE_STEPS}), CAST(NULL AS double),"
-        f" (found, n) -> coalesce(found, IF({profit(f'n * {step}')} >= goal, n * {step}, NULL)))"
-    )
-    trial = f"(rise - {step} / pow(2, n))"
-    narrowed = (
-        f"aggregate(sequence(1, {_BISECTIONS}), {first_crossing},"
-        f" (rise, n) -> IF(rise > 0 AND {profit(trial)} >= goal, {trial}, rise))"
-    )
-    venues = derive(
-        aggregate(items, SITE, base_gp=f"CAST({total('revenue - costs')} AS double)", **sums),
+    limit = f"{literal(max_rise)}D"
+    least_rise = _least_solution(lambda rise: f"{profit(rise)} >= goal", limit)
+    return derive(
+        aggregate(items, SITE, base_gp=_total_where("TRUE", "revenue - costs"), **sums),
+        # A hair below, so that binary noise cannot hide a rise that breaks even exactly.
         goal="base_gp - 1e-13 * abs(base_gp)",
         inflated_gp=profit("0"),
-        capped_gp=profit(f"{literal(max_rise)}D"),
+        capped_gp=profit(limit),
         reachable="capped_gp >= goal",
-    )
-    return venues.selectExpr(
-        "site_id", "base_gp", "inflated_gp", "capped_gp", "reachable", f"IF(reachable, {narrowed}, NULL) AS price_rise"
+    ).selectExpr(
+        "site_id",
+        "base_gp",
+        "inflated_gp",
+        "capped_gp",
+        "reachable",
+        f"IF(reachable, {least_rise}, NULL) AS price_rise",
     )

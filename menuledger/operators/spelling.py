@@ -42,10 +42,9 @@ def suggest_menu_matches(name_tally: DataFrame, menu: DataFrame, max_edits: int
     """
     segments = max_edits + 1
     unknown = name_tally.where("line_count > 0 AND item_name <> ''").join(menu, ITEM, "left_anti")
+    typed = unknown.selectExpr(*ITEM, "line_count", "units_sold AS units", "lower(item_name) AS typed")
     probes = derive(
-        derive(unknown, typed="lower(item_name)").selectExpr(
-            *ITEM, "line_count", "units_sold AS units", "typed", _probes(max_edits)
-        ),
+        typed.selectExpr("*", _probes(max_edits)),
         piece=_segment_key("typed", "length(typed) - extra", segments, "shift"),
     )
     dishes = menu.selectExpr("site_id", "item_name AS dish", "lower(item_name) AS listed", "sell_price")
@@ -53,11 +52,9 @@ def suggest_menu_matches(name_tally: DataFrame, menu: DataFrame, max_edits: int
         derive(dishes, segment=f"explode(sequence(0, {max_edits}))"),
         piece=_segment_key("listed", "length(listed)", segments),
     )
-    measured = derive(
-        probes.join(pieces, ["site_id", "piece"], "left"), distance=f"levenshtein(typed, listed, {max_edits})"
-    )
+    candidates = probes.join(pieces, ["site_id", "piece"], "left")
     nearest = aggregate(
-        measured,
+        derive(candidates, distance=f"levenshtein(typed, listed, {max_edits})"),
         [*ITEM, "line_count", "units"],
         best="min(IF(distance >= 0, struct(distance, dish, sell_price), NULL))",
     )
@@ -81,7 +78,7 @@ def _one_edit_links(spellings: DataFrame, min_length: int) -> DataFrame:
         "spelling", "explode(sequence(0, 2 * length(spelling))) AS slot"
     )
     before, after = "substr(spelling, 1, shiftright(slot, 1))", "substr(spelling, shiftright(slot + 1, 1) + 1)"
-    # Two hashes make a 128-bit fingerprint: long names are not shuffled once per character.
+    # Two hashes make a 128-bit fingerprint, so finding the few shared patterns shuffles no text.
     patterns = slots.selectExpr(
         "spelling", f"xxhash64({before}, {after}) AS pattern", f"xxhash64(1, {after}, {before}) AS pattern_check"
     )

@@ -90,42 +90,52 @@ class Analysis:
 
     @cached_property
     def venues(self) -> DataFrame:
+        """The venues that are judged and reported on."""
         return self.tables["venues"]
 
     @cached_property
     def roster(self) -> DataFrame:
+        """The raw staff roster."""
         return self.tables["staff_roster"]
 
     @cached_property
     def bookings(self) -> DataFrame:
+        """The raw bookings."""
         return self.tables["bookings"]
 
     @cached_property
     def parsed_menu(self) -> DataFrame:
+        """Every menu row, typed, with the reason if it cannot be used."""
         return loading.parse_menu(self.tables["menu_rows"])
 
     @cached_property
     def menu(self) -> DataFrame:
+        """One typed item per venue and name."""
         return loading.menu_items(self.parsed_menu)
 
     @cached_property
     def menu_sites(self) -> DataFrame:
+        """The venues that have at least one item."""
         return self.parsed_menu.where("drop_reason IS NULL").select(SITE).distinct()
 
     @cached_property
     def lines(self) -> DataFrame:
+        """Every till line, typed, whether or not it is a sale."""
         return loading.parse_lines(self.tables["order_lines"], self.settings.day_first)
 
     @cached_property
     def sales(self) -> DataFrame:
+        """The lines with a readable time and at least one unit."""
         return loading.sales_of(self.lines).select(*SALES_COLUMNS)
 
     @cached_property
     def parsed_waste(self) -> DataFrame:
+        """Every waste record, typed."""
         return loading.parse_waste(self.tables["waste_log"])
 
     @cached_property
     def waste(self) -> DataFrame:
+        """The waste records of listed dishes, with their cost."""
         return loading.costed_waste(self.parsed_waste, self.menu)
 
     def tally(self, grain: str) -> DataFrame:
@@ -136,42 +146,50 @@ class Analysis:
 
     @cached_property
     def waste_tally(self) -> DataFrame:
+        """Waste per venue and name."""
         return waste_by_name(self.parsed_waste)
 
     # Quality
 
     @cached_property
     def gates(self) -> DataFrame:
+        """Each venue's five load gates."""
         return gates.load_gates(self.venues, self.parsed_menu, self.tally("name"))
 
     @cached_property
     def input_summary(self) -> DataFrame:
+        """What was loaded for each venue, and whether that is valid."""
         return validation.input_summary(self.venues, self.menu, self.tally("name"), self.waste_tally, self.settings)
 
     @cached_property
     def input_findings(self) -> DataFrame:
+        """Errors, warnings and notes on what was loaded."""
         if self.tables.missing_columns:
             return validation.missing_column_findings(self.venues, self.tables.missing_columns)
         return validation.input_findings(self.input_summary)
 
     @cached_property
     def quality_profile(self) -> DataFrame:
+        """Each venue's row counts, omissions and suspicious prices."""
         return validation.quality_profile(
             self.venues, self.parsed_menu, self.menu, self.tally("day"), self.waste_tally, self.roster, self.bookings
         )
 
     @cached_property
     def reliability(self) -> DataFrame:
+        """How far each venue's results can be trusted."""
         return validation.reliability_score(self.quality_profile)
 
     # Profit
 
     @cached_property
     def performance(self) -> DataFrame:
+        """Every menu item with its units, revenue, waste and profit."""
         return performance.item_performance(self.menu, self.tally("name"), self.waste_tally)
 
     @cached_property
     def classified(self) -> DataFrame:
+        """Item performance with each item's menu-engineering class."""
         return classification.classify(self.performance, self.settings)
 
     @cached_property
@@ -181,68 +199,84 @@ class Analysis:
 
     @cached_property
     def topline(self) -> DataFrame:
+        """Each venue's headline figures."""
         return performance.topline_summary(self.performance, self.tally("day"))
 
     @cached_property
     def categories(self) -> DataFrame:
+        """Totals per menu section."""
         return performance.category_summary(self.performance)
 
     # Operations
 
     @cached_property
     def staff_totals(self) -> DataFrame:
+        """Lines and takings per employee."""
         return staff.staff_totals(self.tally("staff"), self.menu, self.roster)
 
     @cached_property
     def staff(self) -> DataFrame:
+        """Employees ranked by profit per estimated hour."""
         return staff.staff_performance(self.staff_totals, self.roster, self.settings)
 
     @cached_property
     def booking_days(self) -> DataFrame:
+        """Bookings per day of the week."""
         return bookings.bookings_by_weekday(self.bookings)
 
     @cached_property
     def dish_rates(self) -> DataFrame:
+        """Each dish's price, unit profit and waste cost."""
         return timeline.dish_rates(self.menu, self.waste_tally)
 
     @cached_property
     def months(self) -> DataFrame:
+        """Takings per calendar month."""
         return timeline.sales_by_month(self.tally("month"), self.dish_rates)
 
     @cached_property
     def weekdays(self) -> DataFrame:
+        """Takings per day of the week."""
         return timeline.sales_by_weekday(self.tally("weekday"), self.dish_rates)
 
     @cached_property
     def dayparts(self) -> DataFrame:
+        """Takings per part of the day."""
         return timeline.sales_by_daypart(self.tally("daypart"), self.dish_rates)
 
     # Advice
 
     @cached_property
     def scenarios(self) -> DataFrame:
+        """Each venue under the four standard scenarios."""
         return scenarios.scenario_suite(self.items, self.settings)
 
     @cached_property
     def insights(self) -> DataFrame:
+        """Risks and opportunities, sized and ranked."""
         return insights.ranked_insights(self.items)
 
     @cached_property
     def scored_insights(self) -> DataFrame:
+        """The insights with their venue's reliability as confidence."""
         return insights.with_confidence(self.insights, self.reliability)
 
     @cached_property
     def projection(self) -> DataFrame:
+        """Each venue's profit if its opportunities are taken."""
         return insights.profit_projection(self.insights, self.topline, self.reliability)
 
     @cached_property
     def opportunities(self) -> DataFrame:
+        """Each venue's shortlist of moves."""
         return shortlists.opportunity_shortlist(self.items, self.booking_days, self.menu_sites)
 
     @cached_property
     def risks(self) -> DataFrame:
+        """Each venue's shortlist of worries."""
         return shortlists.risk_shortlist(self.items)
 
     @cached_property
     def action_plan(self) -> DataFrame:
+        """What each venue should protect, fix and test."""
         return shortlists.action_plan(self.opportunities, self.risks, self.scenarios)

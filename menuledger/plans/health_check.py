@@ -42,7 +42,7 @@ def _sites(spark: SparkSession, locations: Locations, rows: dict[str, DataFrame]
     """The venues to judge. With no list and no rows, there is still one venue to fail."""
     if locations.venues:
         return read_export(spark, locations.venues, "venues").rows.select(SITE)
-    found = store(rows["menu"].select(SITE).union(rows["sales"].select(SITE)).distinct(), "sites")
+    found = store(rows["menu"].select(SITE).union(rows["sales"].select(SITE)).distinct().dropna(), "sites")
     return spark.sql(f"SELECT {DEFAULT_SITE_ID}L AS site_id") if found.isEmpty() else found
 
 

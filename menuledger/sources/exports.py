@@ -16,7 +16,19 @@ from menuledger.sources.headers import REQUIRED_COLUMNS, TILL_HEADERS, Aliases,
 from menuledger.sources.schemas import DEFAULT_SITE_ID, SCHEMAS
 
 # The kind of file that each table is exported as, which decides its required columns and header aliases.
-KINDS = {"menu_rows": "menu", "order_lines": "sales", "waste_log": "waste", "pos_export": "pos"}
+KINDS = {
+    "menu_rows": "menu",
+    "order_lines": "sales",
+    "waste_log": "waste",
+    "pos_export": "pos",
+    "staff_roster": "staff",
+}
+# Headers that are recognised in any case and padding.
+LOOSE_HEADERS = {
+    "pos": {header: column for column, header in TILL_HEADERS.items()},
+    "staff": {"role": "staff_role"},
+    "bookings": {"source": "booking_source"},
+}
 
 
 @dataclass(frozen=True)
@@ -46,13 +58,8 @@ def _read_csv(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]
     folder_columns = lines.columns[1:]
     headers = [name for name in spark.read.options(**options).csv(location).columns if name not in folder_columns]
     schema = StructType([StructField(name, StringType()) for name in [*headers, "ragged_record"]])
-    records = (
-        spark.read.options(
-            **options, columnNameOfCorruptRecord="ragged_record", columnPruning=False, enforceSchema=False
-        )
-        .schema(schema)
-        .csv(location)
-    )
+    reader = spark.read.options(**options, columnNameOfCorruptRecord="ragged_record", columnPruning=False)
+    records = reader.csv(location, schema, enforceSchema=False)
     # Spark marks short and long records alike; the short ones are kept unless they are blank. Looking at the
     # fields also satisfies Spark, which refuses to scan for the marker alone.
     is_short = f"size({split_fields('ragged_record')}) <= {len(headers)}"
@@ -75,6 +82,16 @@ def _open(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
         raise InputError(f"{location} cannot be read") from error
 
 
+def _column_indexes(headers: list[str], kind: str, aliases: Aliases | None) -> dict[str, int]:
+    """For each column that the headers supply, the index of the leftmost one that does."""
+    known = column_of_header(kind, aliases)
+    loosely_known = LOOSE_HEADERS.get(kind, {})
+    indexes: dict[str, int] = {}
+    for index, header in enumerate(headers):
+        indexes.setdefault(known.get(header) or loosely_known.get(header.strip().lower(), header), index)
+    return indexes
+
+
 def read_export(spark: SparkSession, location: str, table: str, aliases: Aliases | None = None) -> Export:
     """Read a file or folder of Parquet or CSV as one of the tables in :data:`SCHEMAS`.
 
@@ -83,24 +100,12 @@ def read_export(spark: SparkSession, location: str, table: str, aliases: Aliases
     """
     source, headers = _open(spark, location)
     kind = KINDS.get(table, table)
-    known = column_of_header(kind, aliases)
-    if kind == "pos":
-        by_till_header = {header: column for column, header in TILL_HEADERS.items()}
-        known = {header: by_till_header.get(header.strip().lower(), header) for header in headers} | known
-    supplier: dict[str, str] = {}
-    for position, header in enumerate(headers):
-        supplier.setdefault(known.get(header, header), f"column_{position}")
-
+    supplied = {column: f"column_{index}" for column, index in _column_indexes(headers, kind, aliases).items()}
     schema = StructType.fromDDL(SCHEMAS[table])
-    stand_ins = {schema[0].name: "monotonically_increasing_id() + 1", "site_id": str(DEFAULT_SITE_ID)}
-    rows = source.toDF(*[f"column_{position}" for position in range(len(headers))]).selectExpr(
-        *[
-            f"try_cast({(stand_ins | supplier).get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
-            f" AS {column.name}"
-            for column in schema
-        ]
-    )
-    missing = tuple(column for column in REQUIRED_COLUMNS.get(kind, ()) if column not in supplier)
+    values = {schema[0].name: "monotonically_increasing_id() + 1", "site_id": str(DEFAULT_SITE_ID), **supplied}
+    columns = [f"try_cast({values.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema]
+    rows = source.toDF(*[f"column_{index}" for index in range(len(headers))]).selectExpr(*columns)
+    missing = tuple(column for column in REQUIRED_COLUMNS.get(kind, ()) if column not in supplied)
     return Export(rows, tuple(headers), missing)
 
 

@@ -96,7 +96,7 @@ class Tables:
         if name in OPTIONAL_TABLES:
             return empty_table(self.spark, SCHEMAS[name])
         if name == "venues":
-            sites = self["menu_rows"].select("site_id").union(self["order_lines"].select("site_id")).distinct()
+            sites = self["menu_rows"].select("site_id").union(self["order_lines"].select("site_id")).distinct().dropna()
             named = sites.selectExpr("site_id", "concat('Venue ', site_id) AS venue_name")
             return named.unionByName(empty_table(self.spark, SCHEMAS[name]), allowMissingColumns=True)
         raise InputError(f"The {name} table is required but is not in {self._folder or 'the tables given'}")

@@ -55,10 +55,8 @@ def replay(spark: SparkSession, table: str, job: FeedJob, batches: int = REPLAY_
     history = spark.read.schema(SCHEMAS["order_lines"]).parquet(table)
     if len(history.inputFiles()) < batches:
         table = f"{temporary_folder(spark, 'feed')}/lines"
-        line_count = history.count()
-        files_per_batch = max(
-            min(line_count // (batches * MIN_LINES_PER_FILE), spark.sparkContext.defaultParallelism), 1
-        )
+        line_count, cores = history.count(), spark.sparkContext.defaultParallelism
+        files_per_batch = max(min(line_count // (batches * MIN_LINES_PER_FILE), cores), 1)
         history.write.option("maxRecordsPerFile", math.ceil(line_count / (batches * files_per_batch))).parquet(table)
         history = spark.read.schema(history.schema).parquet(table)
     follow(spark, table, job, math.ceil(len(history.inputFiles()) / batches)).awaitTermination()

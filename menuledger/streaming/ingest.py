@@ -31,9 +31,8 @@ def unseen_lines(lines: DataFrame, *tables: StoredTable) -> Iterator[DataFrame]:
     Repeats are found among the ids alone, so whole lines are regrouped only for the few that have copies.
     """
     with cached(lines):
-        months, lowest, highest = lines.selectExpr(
-            f"collect_set({ARRIVAL_MONTH})", "min(line_id)", "max(line_id)"
-        ).first()
+        extent = lines.selectExpr(f"collect_set({ARRIVAL_MONTH})", "min(line_id)", "max(line_id)")
+        months, lowest, highest = extent.first()
         seen = union_all(table.read(months).selectExpr("line_id", "TRUE AS seen") for table in tables)
         ids = union_all([lines.select("line_id"), seen.where(seen["line_id"].between(lowest, highest))])
         counted = aggregate(ids, ["line_id"], row_count="count(1)", seen="count(seen) > 0")
@@ -72,9 +71,8 @@ class SalesIngest:
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Append the batch's new lines to the two tables."""
         with unseen_lines(lines, self.sales, self.quarantine) as fresh:
-            sales = lookup(
-                fresh.where(IS_SALE), self._listed, ITEM, row_counts=aggregate(lines, ITEM, row_count="count(1)")
-            )
+            line_counts = aggregate(lines, ITEM, row_count="count(1)")
+            sales = lookup(fresh.where(IS_SALE), self._listed, ITEM, row_counts=line_counts)
             raw_values = {name: f"raw_{name}" for name in _TEXTS}
             unusable = derive(fresh.where(f"NOT {IS_SALE}"), outcome=first_label(SALES_DROP_REASONS), **raw_values)
             appends = [
