@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.models import item_labels, no_shows
 from menuledger.operators.evaluation import labelled_dishes
-from menuledger.operators.frames import ITEM, report
+from menuledger.operators.frames import ITEM
 from menuledger.operators.health import MIN_SCORE
 from menuledger.operators.loading import menu_items, parse_menu
 from menuledger.plans import foreign_files, till_export
@@ -27,10 +27,10 @@ from menuledger.plans.health_check import check_health
 from menuledger.plans.incremental import MonthlyItemTotals, StoredMenu
 from menuledger.plans.insight_documents import export_insight_graphs
 from menuledger.plans.report_sheets import export_report_sheets
-from menuledger.plans.uploaded_files import analyse_uploads, scan_uploads
+from menuledger.plans.uploaded_files import analyse_uploads, conform_uploads, gather_till_uploads, scan_uploads
 from menuledger.queries import all_queries
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.runs import Run
+from menuledger.sinks.runs import publish
 from menuledger.sources.errors import InputError
 from menuledger.sources.exports import read_complete_export
 from menuledger.sources.tables import Locations, Tables
@@ -44,6 +44,14 @@ from menuledger.workspace import build_session, store
 UNFIT, BAD_INPUT = 1, 2
 FEED_JOBS = {"ingest": SalesIngest, "takings": DaypartTakings, "classes": MenuClasses, "quality": FeedQuality}
 
+
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_json(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # Option -> what it is for, and how argparse should read it.
 _OPTIONS = {
     "menu": ("menu export: a CSV or Parquet file or folder", {}),
@@ -68,7 +76,7 @@ _OPTIONS = {
     "files-per-batch": ("most feed files in one batch", {"type": int}),
     "test-from": ("first day of the bookings to test on, as yyyy-mm-dd", {"type": date.fromisoformat}),
     "name": ("the query to run: %(choices)s", {"choices": tuple(all_queries()), "metavar": "NAME"}),
-    "settings": ("JSON file of settings", {"type": Settings.from_json, "default": DEFAULTS}),
+    "settings": ("JSON file of settings", {"type": _settings_file, "default": DEFAULTS}),
 }
 
 
@@ -92,11 +100,6 @@ def _menu(spark: SparkSession, args: Namespace) -> DataFrame:
     return store(menu_items(parse_menu(_read(spark, args, args.menu, "menu_rows"))), "menu")
 
 
-def _write(args: Namespace, name: str, rows: DataFrame) -> None:
-    with Run(rows.sparkSession, args.output) as run:
-        run.write(name, rows, args.format)
-
-
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Load, gate, validate and analyse every venue, and write all results."""
     run_full_analysis(spark, _locations(args), args.output, args.settings).show()
@@ -126,7 +129,17 @@ def _briefs(spark: SparkSession, args: Namespace) -> None:
 
 def _scan_uploads(spark: SparkSession, args: Namespace) -> None:
     """Split a folder of uploaded CSV files into records, and account for every one."""
-    scan_uploads(spark, args.input, args.output, args.settings).show()
+    scan_uploads(spark, args.input, args.output).show()
+
+
+def _conform_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Deliver uploaded menu, sales and waste files under the standard column names."""
+    conform_uploads(spark, args.input, args.output, args.settings).show()
+
+
+def _gather_tills(spark: SparkSession, args: Namespace) -> None:
+    """Gather a folder of till exports, each with its own header and encoding, into one table."""
+    publish(spark, args.output, args.format, pos_export=gather_till_uploads(spark, args.input))
 
 
 def _analyse_uploads(spark: SparkSession, args: Namespace) -> None:
@@ -178,7 +191,7 @@ def _train_no_shows(spark: SparkSession, args: Namespace) -> None:
 def _score_no_shows(spark: SparkSession, args: Namespace) -> None:
     """Give new bookings their probability of being lost."""
     scored = no_shows.NoShowModel.load(spark, args.model).score(_read(spark, args, args.bookings, "bookings"))
-    _write(args, "scored_bookings", scored)
+    publish(spark, args.output, args.format, scored_bookings=scored)
 
 
 def _train_labels(spark: SparkSession, args: Namespace) -> None:
@@ -191,14 +204,14 @@ def _score_labels(spark: SparkSession, args: Namespace) -> None:
     """Give new venues' dishes their probability of each label."""
     figures = item_labels.dish_figures(_analysis(spark, args).performance)
     scored = item_labels.LabelModel.load(spark, args.model).score(figures)
-    _write(args, "scored_dishes", scored.select(*ITEM, "label", "probability"))
+    publish(spark, args.output, args.format, scored_dishes=scored.select(*ITEM, "label", "probability"))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made query on a data folder, and show or write its result."""
-    result = report(all_queries()[args.name](spark, args.data))
+    result = all_queries()[args.name](spark, args.data)
     if args.output:
-        _write(args, args.name, result)
+        publish(spark, args.output, args.format, **{args.name: result})
     else:
         result.show()
 
@@ -211,8 +224,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str,
     "sheets": (_sheets, "menu sales output", f"{_EXTRA_INPUTS} format site"),
     "insights": (_insights, "menu sales output", _EXTRA_INPUTS),
     "briefs": (_briefs, "menu sales output", _EXTRA_INPUTS),
-    "scan-uploads": (_scan_uploads, "input output", "settings"),
+    "scan-uploads": (_scan_uploads, "input output", ""),
+    "conform-uploads": (_conform_uploads, "input output", "settings"),
     "analyse-uploads": (_analyse_uploads, "input output", "settings"),
+    "gather-tills": (_gather_tills, "input output", "format"),
     "prepare-till": (_prepare_till, "input output", "settings"),
     "analyse-till": (_analyse_till, "input output", "settings"),
     "prepare-foreign": (_prepare_foreign, "input output", "policy settings"),

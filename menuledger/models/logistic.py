@@ -78,13 +78,18 @@ def quality(scored: DataFrame, outcome: str, keys: Sequence[str] = ()) -> DataFr
         misses="count_if(NOT happened)",
         predicted="sum(probability)",
     )
-    peers = f"PARTITION BY {', '.join(keys) or 'step IS NULL'} ORDER BY step"
+    # Going up the steps, each hit beats the misses below it and half of those beside it.
+    pairs_in_order = (
+        "aggregate(sort_array(collect_list(struct(step, hits, misses))), named_struct('pairs', 0D, 'below', 0D),"
+        " (so_far, s) -> named_struct("
+        "'pairs', so_far.pairs + s.hits * (so_far.below + s.misses / 2), 'below', so_far.below + s.misses)).pairs"
+    )
     return aggregate(
-        steps.selectExpr("*", f"sum(misses) OVER ({peers}) - misses / 2 AS misses_below"),
+        steps,
         keys,
         positives="sum(hits)",
         negatives="sum(misses)",
-        roc_area="try_divide(sum(hits * misses_below), CAST(sum(hits) AS double) * sum(misses))",
+        roc_area=f"try_divide({pairs_in_order}, CAST(sum(hits) AS double) * sum(misses))",
         mean_probability="sum(predicted) / sum(hits + misses)",
         positive_share="sum(hits) / sum(hits + misses)",
     )

@@ -160,6 +160,7 @@ def ranked_insights(items: DataFrame) -> DataFrame:
         "urgency",
         "array(issue, lower(category), lower(menu_class)) AS tags",
         "ordinal",
+        "concat(item_name, ': ', initcap(replace(issue, '_', ' '))) AS label",
         f"concat(item_name, ' ', {finding}) AS summary",
     )
 

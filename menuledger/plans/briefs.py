@@ -42,6 +42,7 @@ _PERIOD_CELLS = {
     "Lines": "line_count",
 }
 _INSIGHT_CELLS = {
+    "Insight": "label",
     "Finding": "summary",
     "Low": amount_text("impact_low"),
     "High": amount_text("impact_high"),

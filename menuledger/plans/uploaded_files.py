@@ -10,7 +10,7 @@ from menuledger.operators.gates import first_failed_gate
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.report_sheets import MENU_PERFORMANCE_COLUMNS
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.runs import Run
+from menuledger.sinks.runs import Run, publish
 from menuledger.sources import csv_records, headers
 from menuledger.sources.tables import Tables
 from menuledger.sources.uploads import latest_uploads, read_uploads
@@ -31,27 +31,34 @@ def _standard_files(uploads: DataFrame, settings: Settings) -> DataFrame:
     return headers.resolve_headers(files, settings.header_aliases)
 
 
-def scan_uploads(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scan_uploads(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Split every uploaded CSV file into records, and return each file's encoding, headers and counts.
 
-    The run under ``output`` holds all ``kept_records`` with their file and number, and the over-long
-    ``rejected_records``. Menu, sales and waste files are also delivered as ``standard_records``, or listed in
-    ``unusable_files``, and till exports as ``till_records``.
+    The run under ``output`` holds all ``kept_records``, padded with nulls and with their file and number, and the
+    over-long ``rejected_records``.
     """
-    uploads = read_uploads(spark, location)
-    files = csv_records.decode_files(uploads)
-    standard = _standard_files(uploads, settings)
+    files = csv_records.decode_files(read_uploads(spark, location))
     padded = "transform(header, (name, index) -> nullif(get(fields, index), '')) AS fields"
     kept = csv_records.kept_records(files).selectExpr("file_id", "site_id", "record_no", padded)
-    scanned = csv_records.scan_report(files)
-    with Run(spark, output) as run:
-        run.write("kept_records", kept, "parquet")
-        run.write("rejected_records", csv_records.rejected_records(files), "parquet")
-        run.write("standard_records", headers.conformed_records(standard), "parquet")
-        run.write("unusable_files", headers.unusable_files(standard), "parquet")
-        run.write("till_records", headers.till_records(csv_records.decode_files(uploads, "pos")), "parquet")
-        run.write("files", scanned, "parquet")
-        return run.read("files", scanned.schema, "parquet")
+    publish(spark, output, "parquet", kept_records=kept, rejected_records=csv_records.rejected_records(files))
+    return csv_records.scan_report(files)
+
+
+def conform_uploads(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Map the headers of menu, sales and waste uploads, and return which header supplies each required column.
+
+    The run under ``output`` holds the usable files' ``standard_records``, and the ``unusable_files`` with their
+    missing and available columns.
+    """
+    files = _standard_files(read_uploads(spark, location), settings)
+    tables = {"standard_records": headers.conformed_records(files), "unusable_files": headers.unusable_files(files)}
+    publish(spark, output, "parquet", **tables)
+    return headers.header_report(files)
+
+
+def gather_till_uploads(spark: SparkSession, location: str) -> DataFrame:
+    """The records of all till exports at a location as nine text columns; in a plain folder, of every CSV file."""
+    return headers.till_records(csv_records.decode_files(read_uploads(spark, location, default_kind="pos"), "pos"))
 
 
 def _as_tables(spark: SparkSession, records: DataFrame, venues: DataFrame) -> Tables:

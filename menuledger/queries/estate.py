@@ -10,7 +10,7 @@ from menuledger.models import archetypes, demand, elasticity, item_labels, no_sh
 from menuledger.operators import evaluation, peers, performance, spelling, till_exports
 from menuledger.operators.frames import report
 from menuledger.plans.analysis import Analysis
-from menuledger.sinks.files import write_table
+from menuledger.sinks.runs import publish
 from menuledger.sources.tables import read_table
 from menuledger.workspace import new_folder
 
@@ -47,9 +47,9 @@ def price_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each venue's last fourteen trading days as forecast from its earlier ones, beside what it sold."""
+    """Each venue's last 14 trading days as forecast from earlier ones, beside what it sold. Writes the errors."""
     tested = demand.backtest(Analysis.of_folder(spark, folder).tally("day"))
-    write_table(demand.backtest_errors(tested), f"{new_folder(spark, 'demand')}/errors", "json")
+    publish(spark, new_folder(spark, "demand"), "csv", errors=demand.backtest_errors(tested))
     return tested
 
 
@@ -74,7 +74,7 @@ def item_label_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_archetype_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Four kinds of venue, found from the mix of courses that each sells."""
+    """Four kinds of venue, found from the mix of courses that each sells. Writes each kind's size and mean mix."""
     assigned = archetypes.assign_archetypes(archetypes.course_shares(Analysis.of_folder(spark, folder).performance))
-    write_table(archetypes.archetype_profiles(assigned), f"{new_folder(spark, 'archetypes')}/profiles", "json")
+    publish(spark, new_folder(spark, "archetypes"), "csv", profiles=archetypes.archetype_profiles(assigned))
     return assigned

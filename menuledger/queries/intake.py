@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.operators import derived_menus, foreign_sales, till_exports
 from menuledger.operators.frames import report
-from menuledger.plans import foreign_files, till_export
-from menuledger.plans.uploaded_files import analyse_uploads
-from menuledger.sources import csv_records, headers
+from menuledger.plans import foreign_files, till_export, uploaded_files
+from menuledger.sources import csv_records
 from menuledger.sources.tables import read_table, table_location
 from menuledger.sources.uploads import read_uploads, uploads_location
 from menuledger.workspace import new_folder
@@ -24,7 +23,7 @@ def _till_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each uploaded CSV file's encoding and headers, and its kept, rejected and padded records counted."""
-    return csv_records.scan_report(_files(spark, folder))
+    return uploaded_files.scan_uploads(spark, uploads_location(spark, folder), new_folder(spark, "scan"))
 
 
 def rejected_csv_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,17 +36,17 @@ def rejected_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Which header supplies each required column of each menu, sales and waste upload."""
-    return headers.header_report(headers.resolve_headers(_files(spark, folder, *headers.REQUIRED_COLUMNS)))
+    return uploaded_files.conform_uploads(spark, uploads_location(spark, folder), new_folder(spark, "conformed"))
 
 
 def uploaded_files_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Each venue's status and totals when analysed straight from its latest uploads."""
-    return analyse_uploads(spark, uploads_location(spark, folder), new_folder(spark, "uploads"))
+    return uploaded_files.analyse_uploads(spark, uploads_location(spark, folder), new_folder(spark, "uploads"))
 
 
 def pos_landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """All uploaded till exports as one table of nine text columns."""
-    return headers.till_records(_files(spark, folder, "pos"))
+    return uploaded_files.gather_till_uploads(spark, uploads_location(spark, folder))
 
 
 def repair_line_amounts(spark: SparkSession, folder: str) -> DataFrame:

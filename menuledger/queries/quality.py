@@ -8,13 +8,16 @@ from menuledger.operators import classification, diagnostics, evaluation, perfor
 from menuledger.operators.frames import SITE, derive, report
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.health_check import check_health
+from menuledger.sinks.runs import publish
 from menuledger.sources.tables import Locations, Tables
-from menuledger.workspace import new_folder
+from menuledger.workspace import new_folder, store
 
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The errors that block each venue's analysis and the warnings that weaken it."""
-    return Analysis(Tables.from_locations(spark, Locations.in_folder(spark, folder))).input_findings
+    """The errors that block each venue's analysis and the warnings that weaken it. Writes a summary per venue."""
+    analysis = Analysis(Tables.from_locations(spark, Locations.in_folder(spark, folder))).keep("input_summary")
+    publish(spark, new_folder(spark, "validation"), "json", summary=analysis.input_summary)
+    return analysis.input_findings
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,13 +82,18 @@ def label_recall(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.label_recall(evaluation.labelled_dishes(analysis.tables["item_labels"]), analysis.items)
 
 
-def validation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Five checks of the analysis against each labelled venue, and an overall verdict."""
-    analysis = Analysis.of_folder(spark, folder)
+def _scorecard(analysis: Analysis) -> DataFrame:
     labelled = evaluation.labelled_dishes(analysis.tables["item_labels"])
     return evaluation.validation_scorecard(labelled, classification.rank_quadrants(analysis.performance))
 
 
+def validation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Five checks of the analysis against each labelled venue, and a verdict. Writes the outcome of each check."""
+    scorecard = store(_scorecard(Analysis.of_folder(spark, folder)), "scorecard")
+    publish(spark, new_folder(spark, "scorecard"), "csv", checks=evaluation.scorecard_checks(scorecard))
+    return scorecard
+
+
 def scorecard_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each scorecard check as passed, failed or skipped, with its value and a flag if that looks wrong."""
-    return evaluation.scorecard_checks(validation_scorecard(spark, folder))
+    return evaluation.scorecard_checks(_scorecard(Analysis.of_folder(spark, folder)))

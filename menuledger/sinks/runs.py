@@ -93,3 +93,10 @@ class Run:
 
     def _start(self, name: str, write: Callable[[], None]) -> None:
         self._writes[name] = self._pool.submit(inheritable_thread_target(self._spark)(write))
+
+
+def publish(spark: SparkSession, output: str, file_format: str, **tables: DataFrame) -> None:
+    """Write some tables as one complete run."""
+    with Run(spark, output) as run:
+        for name, rows in tables.items():
+            run.write(name, rows, file_format)

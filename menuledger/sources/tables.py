@@ -25,6 +25,8 @@ def table_location(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder, against its fixed schema."""
+    if not storage.exists(spark, table_location(folder, name)):
+        raise InputError(f"The {name} table is required but is not in {folder}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(folder, name))
 
 

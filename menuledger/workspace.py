@@ -28,9 +28,16 @@ SESSION_DEFAULTS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(name: str = "menuledger") -> SparkSession:
-    """A session for the command line. Master, memory and partition counts come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS).getOrCreate()
+    """A session for the command line. Master, memory and a cluster's partition count come from ``spark-submit``."""
+    spark = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS).getOrCreate()
+    if _is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @functools.cache
@@ -43,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
     return _local_folder()
 
