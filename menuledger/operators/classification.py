@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from menuledger.functions.quantiles import exceeds_quantile, percentile_rank, reaches_quantile, standing
 from menuledger.functions.sql import first_label, joined_labels, literals
-from menuledger.operators.frames import ITEM, SITE, aggregate, derive
+from menuledger.operators.frames import ITEM, SITE, aggregate, derive, shared
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.workspace import store
 
 MENU_CLASSES = ("Star", "Plowhorse", "Puzzle", "Dog")
 
@@ -119,7 +118,7 @@ def rank_quadrants(performance: DataFrame) -> DataFrame:
 
 def quarterly_classes(quarter_tally: DataFrame, menu: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Class the whole menu in every quarter in which the venue traded, beside its class the quarter before."""
-    sold = store(quarter_tally.where("line_count > 0").select(*ITEM, "quarter", "units_sold"), "quarter-sales")
+    sold = shared(quarter_tally.where("line_count > 0").select(*ITEM, "quarter", "units_sold"))
     calendar = aggregate(sold, SITE, quarters="collect_set(quarter)")
     listed = menu.join(calendar, SITE).selectExpr(*ITEM, "gp_pct", "explode(quarters) AS quarter")
     items = listed.join(sold, [*ITEM, "quarter"], "left").fillna({"units_sold": 0})

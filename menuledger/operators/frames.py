@@ -35,6 +35,15 @@ def derive_once(frame: DataFrame, /, **formulas: str) -> DataFrame:
     return derive(frame, **formulas).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
+def shared(frame: DataFrame) -> DataFrame:
+    """The same rows, for a frame that several branches of one query read.
+
+    Spark reuses a shuffle only if the plans below it are identical, and it pushes each branch's own filters and
+    columns down into them. A one-row ``inline`` stops that, so the work up to the frame's last shuffle is done once.
+    """
+    return frame.selectExpr("inline(array(struct(*)))")
+
+
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataFrame:
     """One row per key with the named aggregates."""
     return frame.groupBy(*keys).agg(*[F.expr(f"{formula} AS {name}") for name, formula in formulas.items()])

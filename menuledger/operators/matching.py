@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from menuledger.functions.numbers import share
-from menuledger.operators.frames import ITEM, SITE, aggregate, derive, top_k
+from menuledger.operators.frames import ITEM, SITE, aggregate, derive, shared, top_k
 from menuledger.operators.skew import lookup, with_position
 from menuledger.workspace import store
 
@@ -42,8 +42,7 @@ def orphan_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 def unmatched_sales(name_tally: DataFrame, menu: DataFrame, k: int = 10) -> DataFrame:
     """Each venue's ``k`` commonest names that are not on its menu, with totals over all such names."""
-    sold = name_tally.where("line_count > 0").select(*ITEM, "line_count")
-    names = store(with_menu_flag(sold, menu), "sold-names")
+    names = shared(with_menu_flag(name_tally.where("line_count > 0").select(*ITEM, "line_count"), menu))
     totals = aggregate(
         names,
         SITE,

@@ -6,13 +6,14 @@ the tallies, never to the lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from menuledger.functions.sql import literals
 from menuledger.functions.times import calendar_date, day_number, daypart, has_clock_time, month_start
-from menuledger.operators.frames import ITEM, aggregate, derive
+from menuledger.operators.frames import ITEM, aggregate, derive, shared
 from menuledger.operators.loading import IS_SALE
 from menuledger.workspace import store
 
@@ -46,7 +47,7 @@ _MEASURES = {
 }
 
 
-def _with_keys(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_keys(lines: DataFrame, keys: Iterable[str]) -> DataFrame:
     periods = {key: f"IF(qty > 0, {_PERIODS[key]}, NULL)" for key in keys if key in _PERIODS}
     return derive(lines, is_timed_sale=f"{IS_SALE} AND {has_clock_time('order_time')}", **periods)
 
@@ -60,21 +61,25 @@ def tally(lines: DataFrame, grain: str) -> DataFrame:
     return aggregate(_with_keys(lines, GRAINS[grain]), ["site_id", *GRAINS[grain]], **_MEASURES)
 
 
-def tally_together(lines: DataFrame, grains: Sequence[str]) -> dict[str, DataFrame]:
-    """Several tallies from a single pass over the lines, as stored tables."""
-    keys = list(dict.fromkeys(key for grain in grains for key in GRAINS[grain]))
-    folded = (
-        _with_keys(lines, keys)
-        .groupingSets([["site_id", *GRAINS[grain]] for grain in grains], "site_id", *keys)
-        .agg(F.grouping_id().alias("grain"), *[F.expr(f"{formula} AS {name}") for name, formula in _MEASURES.items()])
-    )
-    stored = store(folded, "tallies", partition_by=["grain"])
-
-    def of_grain(grain: str) -> DataFrame:
-        grouping_id = int("".join("0" if key in GRAINS[grain] else "1" for key in keys), 2)
-        return stored.where(f"grain = {grouping_id}").select("site_id", *GRAINS[grain], *_MEASURES)
+def tally_together(lines: DataFrame, grains: Sequence[str], stored: bool = False) -> dict[str, DataFrame]:
+    """Several tallies from a single pass over the lines: within one query, or for any number if ``stored``.
 
-    return {grain: of_grain(grain) for grain in grains}
+    These are grouping sets, spelt out because Spark does not reuse the shuffle of its own between branches.
+    """
+    grains_of_key = defaultdict(list)
+    for number, grain in enumerate(grains):
+        for key in GRAINS[grain]:
+            grains_of_key[key].append(number)
+    repeated = derive(_with_keys(lines, grains_of_key), grain=f"explode(array({literals(range(len(grains)))}))")
+    keyed = derive(
+        repeated, **{key: f"IF(grain IN ({literals(its)}), {key}, NULL)" for key, its in grains_of_key.items()}
+    )
+    folded = aggregate(keyed, ["grain", "site_id", *grains_of_key], **_MEASURES)
+    together = store(folded, "tallies", partition_by=["grain"]) if stored else shared(folded)
+    return {
+        grain: together.where(f"grain = {number}").select("site_id", *GRAINS[grain], *_MEASURES)
+        for number, grain in enumerate(grains)
+    }
 
 
 def waste_by_name(parsed_waste: DataFrame) -> DataFrame:

@@ -60,12 +60,17 @@ class Analysis:
             self._adopt(step, store(rows, step))
 
         def keep_tallies() -> None:
-            self._tallies.update(tally_together(self.lines, tallies))
+            self._tallies.update(tally_together(self.lines, tallies, stored=True))
 
         actions = [partial(keep_step, step, getattr(self, step)) for step in steps]
         run_together(self.tables.spark, [keep_tallies, *actions] if tallies else actions)
         return self
 
+    def sharing(self, *grains: str) -> Analysis:
+        """Let one result that needs the tallies of several grains get them from a single pass, staying lazy."""
+        self._tallies.update(tally_together(self.lines, grains))
+        return self
+
     def restricted_to(self, sites: DataFrame) -> Analysis:
         """The analysis of just these venues, going on from whatever has been kept here."""
         narrowed = Analysis(self.tables, self.settings)

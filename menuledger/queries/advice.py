@@ -33,7 +33,7 @@ def margin_uplift_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Every risk and opportunity, ranked, with its impact range, strength, urgency and confidence."""
-    scored = Analysis.of_folder(spark, folder).keep(tallies=("name", "day")).scored_insights
+    scored = Analysis.of_folder(spark, folder).sharing("name", "day").scored_insights
     columns = (*ITEM, "issue", "kind", "insight_id", *_SCORES, "confidence", "tags", "ordinal", "summary")
     return report(derive(scored, tags="array_join(tags, ',')"), *columns)
 
@@ -46,7 +46,7 @@ def top_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 def profit_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Each venue's uplift range, and its conservative, target and optimistic profit."""
-    return report(Analysis.of_folder(spark, folder).keep(tallies=("name", "day")).projection)
+    return report(Analysis.of_folder(spark, folder).sharing("name", "day").projection)
 
 
 def waste_strategy(spark: SparkSession, folder: str) -> DataFrame:

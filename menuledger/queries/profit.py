@@ -16,7 +16,7 @@ def item_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def topline_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each venue's headline revenue, profit, waste and margins."""
-    return report(Analysis.of_folder(spark, folder).keep(tallies=("name", "day")).topline)
+    return report(Analysis.of_folder(spark, folder).sharing("name", "day").topline)
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:

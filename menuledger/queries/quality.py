@@ -41,7 +41,7 @@ def reliability_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each venue's headline, category and line-level totals side by side, with what falls between them."""
-    analysis = Analysis.of_folder(spark, folder).keep("menu", "waste_tally", tallies=("name",))
+    analysis = Analysis.of_folder(spark, folder).sharing("name")
     compared = validation.compare_totals(performance.site_totals(analysis.performance), analysis.categories)
     lines = validation.line_level_totals(analysis.tally("name"), analysis.dish_rates)
     units = ("topline_units", "category_units", "line_units", "unmatched_units")

@@ -24,6 +24,14 @@ SINGLE_PASS = (
     "suggest_menu_matches",
     "approx_distinct_orders",
 )
+BRANCHING = (
+    "topline_summary",
+    "profit_projection",
+    "staff_attendance_rates",
+    "unmatched_sales",
+    "quarterly_class_migration",
+    "reconcile_totals",
+)
 
 
 def plan_of(frame):
@@ -43,6 +51,16 @@ def test_the_till_lines_are_read_once_and_nothing_is_funnelled(cluster, sample_f
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython|Broadcast", plan)
 
 
+@pytest.mark.parametrize("query", BRANCHING)
+def test_branches_share_their_pass_over_the_till_lines(cluster, tricky_folder, query):
+    result = all_queries()[query](cluster, tricky_folder)
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    as_run = printed.getvalue().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*order_datetime", as_run)) == 1
+
+
 def test_a_query_reads_only_what_it_needs(cluster, sample_folder):
     plan = plan_of(all_queries()["menu_engineering"](cluster, sample_folder))
     assert "struct<site_id:bigint,order_datetime:string,item_name:string,qty:string>" in scans(plan, "order_lines")[0]
