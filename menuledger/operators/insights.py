@@ -165,9 +165,10 @@ def ranked_insights(items: DataFrame) -> DataFrame:
     )
 
 
-def with_confidence(insights: DataFrame, reliability: DataFrame) -> DataFrame:
-    """Add ``confidence``: an insight can be trusted as far as its venue's data can."""
-    return insights.join(reliability.selectExpr("site_id", "score AS confidence"), SITE, "left")
+def scored_insights(insights: DataFrame, reliability: DataFrame) -> DataFrame:
+    """Ranked insights as published: tags as one text, and as much ``confidence`` as the venue's data deserves."""
+    scored = insights.join(reliability.selectExpr("site_id", "score AS confidence"), SITE, "left")
+    return derive(scored, tags="array_join(tags, ',')")
 
 
 def profit_projection(insights: DataFrame, topline: DataFrame, reliability: DataFrame) -> DataFrame:

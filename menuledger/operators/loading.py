@@ -105,11 +105,12 @@ def duplicate_items(parsed_menu: DataFrame) -> DataFrame:
 
 def parse_lines(order_lines: DataFrame, day_first: bool = False) -> DataFrame:
     """Every till line with its ``order_time`` (null if unreadable), clean name and whole ``qty`` (0 if unreadable)."""
-    return derive_once(
+    typed = derive_once(
         order_lines,
         order_time=parse_time("order_datetime", day_first),
         qty=f"coalesce(CAST({parse_count('qty')} AS bigint), 0)",
-    ).withColumn("item_name", F.expr(clean_name("item_name")))
+    )
+    return derive(typed, item_name=clean_name("item_name"))
 
 
 def sales_of(lines: DataFrame) -> DataFrame:

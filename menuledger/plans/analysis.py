@@ -264,7 +264,7 @@ class Analysis:
     @cached_property
     def scored_insights(self) -> DataFrame:
         """The insights with their venue's reliability as confidence."""
-        return insights.with_confidence(self.insights, self.reliability)
+        return insights.scored_insights(self.insights, self.reliability)
 
     @cached_property
     def projection(self) -> DataFrame:

@@ -100,9 +100,8 @@ class MonthlyItemTotals:
 
     def apply(self, delivery: str, order_lines: DataFrame) -> None:
         """Add a delivery of raw till lines, unless one of that name has been added before."""
-        sold = tallies.tally(
-            loading.parse_lines(order_lines, self._settings.day_first), "month"
-        ).where("line_count > 0")
+        lines = loading.parse_lines(order_lines, self._settings.day_first)
+        sold = tallies.tally(lines, "month").where("line_count > 0")
         by_month = sold.selectExpr(*ITEM, f"{month_label('month')} AS year_month", "line_count", "units_sold")
         self.table.merge(Batch(delivery), by_month, self._add)
 

@@ -34,13 +34,12 @@ RELIABILITY_NOTES = {
     "no_staff": "No staff roster was supplied.",
     "no_bookings": "No bookings were supplied.",
 }
-_REASONS = "array_remove(split(reasons, ','), '')"
 _NOTE_OF_REASON = f"map({literals(text for entry in RELIABILITY_NOTES.items() for text in entry)})"
 
 
 def reliability_notes(reliability: DataFrame) -> DataFrame:
     """One sentence per venue and reason for which it lost reliability points, with its ``position``."""
-    reasons = reliability.selectExpr("site_id", f"posexplode({_REASONS}) AS (position, reason)")
+    reasons = reliability.selectExpr("site_id", "posexplode(split(nullif(reasons, ''), ',')) AS (position, reason)")
     return reasons.selectExpr("site_id", "position", f"{_NOTE_OF_REASON}[reason] AS note")
 
 
@@ -59,7 +58,7 @@ def insight_graphs(analysis: Analysis) -> DataFrame:
     venues = analysis.venues.select("site_id", "venue_name").join(projection, SITE).join(analysis.reliability, SITE)
     return venues.join(lists, SITE, "left").selectExpr(
         "site_id",
-        f"struct(venue_name, {', '.join(projection.columns)}, reliability_level, {_REASONS} AS reasons) AS meta",
+        f"struct(venue_name, {', '.join(projection.columns)}, reliability_level, reasons) AS meta",
         *[f"coalesce(listed_{name}, array()) AS {name}" for name in INSIGHT_LISTS],
     )
 
@@ -69,11 +68,13 @@ def export_insight_graphs(analysis: Analysis, output: str) -> DataFrame:
 
     Returns each ``document`` as read back from its file, and as the ``graph`` that it parses to.
     """
+    settings = analysis.settings
     analysis.keep(tallies=("name", "day")).keep("insights", "reliability", "topline")
     graphs = insight_graphs(analysis)
     notes = reliability_notes(analysis.reliability.join(analysis.venues, SITE, "left_semi"))
-    with Run(analysis.tables.spark, output, analysis.settings.folder_per_venue) as run:
-        run.write_for_venues("documents", graphs, "json")
+    with Run(analysis.tables.spark, output, settings.folder_per_venue) as run:
+        # A document names its venue in its meta; the column is only there to choose a folder by.
+        run.write_for_venues("documents", graphs if settings.folder_per_venue else graphs.drop("site_id"), "json")
         run.write("reliability_notes", notes.selectExpr("concat('site ', site_id, ': ', note)"), "text")
         written = run.read("documents", "document string", "text")
     graph = F.from_json("document", graphs.drop("site_id").schema, {"mode": "FAILFAST"})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.operators import insights, performance
-from menuledger.operators.frames import ITEM, derive, report
+from menuledger.operators.frames import ITEM, report
 from menuledger.operators.rankings import TABLE_LENGTH
 from menuledger.plans.analysis import Analysis
 
@@ -35,7 +35,7 @@ def scored_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Every risk and opportunity, ranked, with its impact range, strength, urgency and confidence."""
     scored = Analysis.of_folder(spark, folder).sharing("name", "day").scored_insights
     columns = (*ITEM, "issue", "kind", "insight_id", *_SCORES, "confidence", "tags", "ordinal", "summary")
-    return report(derive(scored, tags="array_join(tags, ',')"), *columns)
+    return report(scored, *columns)
 
 
 def top_insights(spark: SparkSession, folder: str) -> DataFrame:

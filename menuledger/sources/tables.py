@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ from menuledger.sources.errors import InputError
 from menuledger.sources.exports import KINDS, read_export
 from menuledger.sources.headers import Aliases
 from menuledger.sources.schemas import SCHEMAS
+from menuledger.workspace import run_together
 
 # An analysis runs without these.
 OPTIONAL_TABLES = ("waste_log", "staff_roster", "bookings")
@@ -77,7 +79,9 @@ class Tables:
     @classmethod
     def from_locations(cls, spark: SparkSession, locations: Locations, aliases: Aliases | None = None) -> Tables:
         """Open each given input, noting in ``missing_columns`` the required columns that any of them lacks."""
-        exports = {name: read_export(spark, where, name, aliases) for name, where in asdict(locations).items() if where}
+        given = {name: location for name, location in asdict(locations).items() if location}
+        readers = [partial(read_export, spark, location, name, aliases) for name, location in given.items()]
+        exports = dict(zip(given, run_together(spark, readers)))
         missing = {KINDS[name]: export.missing_columns for name, export in exports.items() if export.missing_columns}
         return cls(spark, missing_columns=missing, **{name: export.rows for name, export in exports.items()})
 

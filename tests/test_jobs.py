@@ -46,9 +46,7 @@ def test_csv_exports_are_read_with_aliases_and_ragged_records(spark, tmp_path):
         'Dish,Waste Qty,site_id\n"Two\nLines",1,5\nToo,long,5,!\nShort\n"Say ""hi""",3,6\n'
     )
     export = read_export(spark, str(tmp_path), "waste_log", {"waste": {"Dish": "item_name"}})
-    assert by_key(
-        export.rows.select("item_name", "waste_qty"), "item_name", "waste_qty"
-    ) == {"Two\nLines": "1", "Short": None, 'Say "hi"': "3"}
+    assert by_key(export.rows, "item_name", "waste_qty") == {"Two\nLines": "1", "Short": None, 'Say "hi"': "3"}
     with pytest.raises(InputError, match="lacks the columns item_name; it has Dish, Waste Qty"):
         read_complete_export(spark, str(tmp_path), "waste_log")
 
@@ -83,9 +81,8 @@ def test_one_restaurant_is_analysed_from_two_plain_files(spark, restaurant, tmp_
     assert cli.main(["analyse", *restaurant]) == 0
     (document,) = written_json(results(spark, tmp_path / "out") / "documents")
     assert (document["summary"]["total_revenue"], document["summary"]["days_of_data"]) == (1680, 30)
-    assert {
-        finding["check_name"] for finding in document["validation"]["findings"]
-    } == {"few_lines", "short_span", "no_waste"}
+    findings = {finding["check_name"] for finding in document["validation"]["findings"]}
+    assert findings == {"few_lines", "short_span", "no_waste"}
     assert document["quality_profile"]["notes"] == "all_clear"
     assert document["insights"]["meta"]["reliability"] == 45
     classes = {
@@ -146,9 +143,7 @@ def test_a_stopped_analysis_ends_like_an_unbroken_one(spark, tricky_folder, tmp_
         expected = sorted(
             row["site_id"] for row in sql_rows(tricky_folder, tables.get(table, table)) if row["site_id"] in analysed
         )
-        assert sorted(
-            int(row["site_id"]) for row in written_csv(unbroken / table)
-        ) == expected
+        assert sorted(int(row["site_id"]) for row in written_csv(unbroken / table)) == expected
 
 
 def test_the_exit_status_tells_pass_from_fail(spark, restaurant, tmp_path):
@@ -170,43 +165,27 @@ def test_a_missing_column_replaces_that_sources_other_checks(spark, restaurant,
     (tmp_path / "sales.csv").write_text(SALES + "2024-03-01,Burger,-1\n")
     locations = Locations(str(tmp_path / "menu.csv"), str(tmp_path / "sales.csv"))
     (verdict,) = rows_of(check_health(spark, locations, str(tmp_path / "out")))
-    assert (
-        verdict["menu_score"],
-        verdict["sales_score"],
-        verdict["criticals"],
-        verdict["passed"],
-    ) == (50, 85, 1, False)
+    assert [verdict[name] for name in ("menu_score", "sales_score", "criticals", "passed")] == [50, 85, 1, False]
     assert ["cost_per_unit" in advice for advice in verdict["recommendations"]] == [True, False]
-    assert [
-        f["check_name"] for f in written_json(results(spark, tmp_path / "out") / "findings") if f["source"] == "menu"
-    ] == ["missing_columns"]
+    findings = written_json(results(spark, tmp_path / "out") / "findings")
+    assert [finding["check_name"] for finding in findings if finding["source"] == "menu"] == ["missing_columns"]
 
 
 def test_till_files_are_in_time_order_and_a_rerun_replaces_them(spark, sample_folder, tricky_folder, tmp_path):
     till_export.prepare_till_export(spark, f"{sample_folder}/pos_export.parquet", str(tmp_path))
     dishes = rows_of(till_export.analyse_till_export(spark, f"{tricky_folder}/pos_export.parquet", str(tmp_path)))
 
-    expected = grouped(sql_rows(tricky_folder, "prepare_sales"), "site_id")
-    assert {
-        folder.name for folder in (results(spark, tmp_path) / "sales").glob("site_id=*")
-    } == {f"site_id={site}" for site in expected}
+    run, expected = results(spark, tmp_path), grouped(sql_rows(tricky_folder, "prepare_sales"), "site_id")
+    assert {folder.name for folder in (run / "sales").glob("site_id=*")} == {f"site_id={site}" for site in expected}
     for site, lines in expected.items():
         lines.sort(key=lambda line: (line["order_time"], line["pos_row_id"]))
-        assert [tuple(row.values()) for row in written_csv(results(spark, tmp_path) / f"sales/site_id={site}")] == [
+        assert [tuple(row.values()) for row in written_csv(run / f"sales/site_id={site}")] == [
             (str(line["order_time"]), line["item_name"], line["category"], str(line["qty"]), f"{line['price']:.2f}")
             for line in lines
         ]
-    assert list(written_csv(results(spark, tmp_path) / "menu")[0]) == [
-        "item_name",
-        "category",
-        "sell_price",
-        "cost_per_unit",
-        "gp_per_unit",
-    ]
-    assert [
-        row["costs_estimated"] for row in written_csv(results(spark, tmp_path) / "item_results")
-    ] == ["true"] * len(dishes)
-    rejected = {int(row["site_id"]) for row in written_csv(results(spark, tmp_path) / "rejected_venues")}
+    assert list(written_csv(run / "menu")[0]) == ["item_name", "category", "sell_price", "cost_per_unit", "gp_per_unit"]
+    assert [row["costs_estimated"] for row in written_csv(run / "item_results")] == ["true"] * len(dishes)
+    rejected = {int(row["site_id"]) for row in written_csv(run / "rejected_venues")}
     assert rejected and rejected == set(expected) - {row["site_id"] for row in dishes}
 
 
@@ -248,14 +227,14 @@ def test_insight_documents_are_files_of_json_and_a_rerun_replaces_them(spark, tr
         (document,) = written_json(results(spark, tmp_path) / f"documents/site_id={row['site_id']}")
         assert document == json.loads(row["document"]) == row["graph"]
         risks = sorted(insights[row["site_id"], "risk"], key=lambda risk: risk["ordinal"])
-        assert [
-            (r["item_name"], ",".join(r["tags"])) for r in document["risks"]
-        ] == [(r["item_name"], r["tags"]) for r in risks]
+        for member in ("item_name", "tags", "confidence"):
+            assert [risk[member] for risk in document["risks"]] == [risk[member] for risk in risks]
     notes = "".join(path.read_text() for path in (results(spark, tmp_path) / "reliability_notes").glob("part-*"))
     assert "site 3: No staff roster was supplied.\n" in notes
 
     export_insight_graphs(Analysis(Tables(spark, tricky_folder).of_sites([4])), str(tmp_path))
-    assert len(written_json(results(spark, tmp_path) / "documents")) == 1
+    (only,) = written_json(results(spark, tmp_path) / "documents")
+    assert (list(only), only["meta"]["site_id"]) == (["meta", "opportunities", "risks"], 4)
 
 
 def test_briefs_hold_each_venues_figures(spark, tricky_folder, tmp_path):
@@ -272,9 +251,8 @@ def test_briefs_hold_each_venues_figures(spark, tricky_folder, tmp_path):
             title: body.strip().split("\n")[2:] for title, body in (s.split("\n", 1) for s in brief.split("\n## ")[1:])
         }
         assert sections["Topline"][0].startswith(f"| {toplines[site][0]['total_revenue']:,.2f} |")
-        assert [
-            line.split(" | ")[0] for line in sections["Action plan"]
-        ] == [f"| {n + 1}" for n in range(len(plans[site]))]
+        steps = [line.split(" | ")[0] for line in sections["Action plan"]]
+        assert steps == [f"| {n + 1}" for n in range(len(plans[site]))]
         assert len(sections["Dogs"]) == sum(row["menu_class"] == "Dog" for row in classes[site])
         assert "<b>" not in brief
 
@@ -292,7 +270,24 @@ def test_stored_tables_are_kept_from_the_command_line(spark, tricky_folder, tmp_
 
 
 def test_a_query_is_run_from_the_command_line(spark, tricky_folder, tmp_path):
-    assert cli.main(
-        ["query", "--name", "unsold_items", "--data", tricky_folder, "--output", str(tmp_path), "--format", "csv"]
-    ) == 0
+    options = ["--data", tricky_folder, "--output", str(tmp_path), "--format", "csv"]
+    assert cli.main(["query", "--name", "unsold_items", *options]) == 0
     assert len(written_csv(results(spark, tmp_path) / "unsold_items")) == len(sql_rows(tricky_folder, "unsold_items"))
+
+
+def test_till_files_of_different_layouts_are_gathered_and_prepared(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("Item,Category,Price,Quantity,Order Date\nPie,Mains,4,1,2023-05-01\n")
+    (tmp_path / "in/b.csv").write_text("order date,quantity,price,category,item\n2023-05-02,1,5,Mains,Pie\n")
+    assert cli.main(["gather-tills", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "gathered")]) == 0
+    gathered = results(spark, tmp_path / "gathered") / "pos_export"
+    assert cli.main(["prepare-till", "--input", str(gathered), "--output", str(tmp_path)]) == 0
+    assert [row["sell_price"] for row in written_csv(results(spark, tmp_path) / "menu")] == ["4.5"]
+
+
+def test_a_model_is_trained_and_applied_from_the_command_line(spark, tricky_folder, tmp_path):
+    bookings, model = ["--bookings", f"{tricky_folder}/bookings.parquet"], str(tmp_path / "model")
+    assert cli.main(["train-no-shows", *bookings, "--test-from", "2024-10-01", "--output", model]) == 0
+    assert cli.main(["score-no-shows", *bookings, "--model", model, "--output", str(tmp_path), "--format", "csv"]) == 0
+    scored = written_csv(results(spark, tmp_path) / "scored_bookings")
+    assert scored and all(0 < float(row["probability"]) < 1 for row in scored)

@@ -44,9 +44,8 @@ def tricky(spark, tricky_folder):
 
 def test_worked_example_totals(bistro):
     (topline,) = rows_of(bistro.topline)
-    assert [
-        topline[f"total_{name}"] for name in ("revenue", "gp", "waste_cost", "gp_after_waste")
-    ] == [1030, 615, 67, 548]
+    totals = [topline[f"total_{name}"] for name in ("revenue", "gp", "waste_cost", "gp_after_waste")]
+    assert totals == [1030, 615, 67, 548]
     assert topline["avg_gp_pct_after_waste"] == pytest.approx(548 / 1030)
 
 
@@ -128,9 +127,8 @@ def test_gates_pass_on_their_limits_and_fail_just_beyond(spark):
 
     menus = [dish("Pie", site_id=site) for site in (1, 2)]
     gates = rows_of(analysis_of(spark, menu_rows=menus, order_lines=lines(1, 76, 5, 19) + lines(2, 75, 6, 19)).gates)
-    assert {
-        (gate["site_id"], gate["gate"]) for gate in gates if not gate["passed"]
-    } == {(2, "bad_dates"), (2, "unmatched_sales")}
+    failed = {(gate["site_id"], gate["gate"]) for gate in gates if not gate["passed"]}
+    assert failed == {(2, "bad_dates"), (2, "unmatched_sales")}
 
 
 def test_tables_that_really_disagree_are_flagged(bistro):

@@ -41,9 +41,8 @@ def test_no_show_model(spark, sample_folder, tmp_path):
     assert reported["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-4)
 
     # Neither the outcomes under test nor the order of the rows may move any probability.
-    altered = bookings.withColumn(
-        "status", F.expr("IF(booking_datetime >= '2024-10-01', 'No-show', status)")
-    ).repartition(5)
+    all_lost = F.expr("IF(booking_datetime >= '2024-10-01', 'No-show', status)")
+    altered = bookings.withColumn("status", all_lost).repartition(5)
     again = by_key(no_shows.train_and_test(altered, TEST_FROM, str(tmp_path / "again")), "booking_id", "probability")
     assert again == {row["booking_id"]: row["probability"] for row in scored}
 
@@ -94,15 +93,13 @@ def test_demand_forecast_beats_the_mean(spark, sample_folder):
         units = [(day, sum(line["qty"] for line in days[day])) for day in sorted(days)]
         for day, sold in units[-14:] if len(units) >= 56 else []:
             expected[site, day] = (sold, pytest.approx(np.mean([earlier for _, earlier in units[:-14]])))
-    assert {
-        (row["site_id"], row["sale_date"]): (row["actual_units"], row["baseline_units"]) for row in rows
-    } == expected
+    known = {(row["site_id"], row["sale_date"]): (row["actual_units"], row["baseline_units"]) for row in rows}
+    assert known == expected
 
     errors = [sum(abs(row[f"{kind}_units"] - row["actual_units"]) for row in rows) for kind in ("forecast", "baseline")]
     assert errors[0] <= 0.9 * errors[1]
-    assert by_key(
-        demand.backtest_errors(tested), "site_id", "error_ratio"
-    )[None] == pytest.approx(errors[0] / errors[1])
+    reported = by_key(demand.backtest_errors(tested), "site_id", "error_ratio")
+    assert reported[None] == pytest.approx(errors[0] / errors[1])
 
 
 def test_the_days_under_test_do_not_affect_the_forecast(large):
@@ -118,9 +115,8 @@ def test_the_days_under_test_do_not_affect_the_forecast(large):
 
 def test_the_outlook_continues_a_weekly_pattern_past_a_reset_clock(spark):
     days = [date(2024, 1, 1) + timedelta(days=n) for n in range(70)]
-    lines = [
-        sale("Pie", 40 if day.weekday() == 5 else 10, day.isoformat()) for day in days
-    ] + [sale("Pie", 1, "2042-03-04")]
+    lines = [sale("Pie", 40 if day.weekday() == 5 else 10, day.isoformat()) for day in days]
+    lines.append(sale("Pie", 1, "2042-03-04"))
     outlook = by_key(
         demand.forecast_ahead(analysis_of(spark, order_lines=lines).tally("day")), "sale_date", "forecast_units"
     )

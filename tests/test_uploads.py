@@ -160,9 +160,8 @@ def test_awkward_and_broken_files(spark):
     }
     uploads = frame(spark, "landing_files", [{"file_kind": "menu", "file_bytes": content} for content in cases])
     records = csv_records.kept_records(csv_records.decode_files(uploads)).orderBy("file_id", "record_no")
-    assert [
-        [row["fields"] for row in rows] for rows in grouped(rows_of(records), "file_id").values()
-    ] == list(cases.values())
+    files = grouped(rows_of(records), "file_id").values()
+    assert [[row["fields"] for row in rows] for rows in files] == list(cases.values())
 
 
 def test_headers_are_conformed(spark, folder):
@@ -232,13 +231,12 @@ def test_strict_preparation(spark, folder, tmp_path):
     ]
     assert_same_rows(rows_of(intake.menu_from_price_points(spark, folder)), menu)
 
-    assert (
-        len(written_csv(results(spark, tmp_path) / "sales")),
-        len(written_csv(results(spark, tmp_path) / "menu")),
-    ) == (len(sales), len(menu))
+    run = results(spark, tmp_path)
+    assert len(written_csv(run / "sales")) == len(sales)
+    assert len(written_csv(run / "menu")) == len(menu)
     refused = {
         file["file_id"]: file["header"]
-        for file in written_json(results(spark, tmp_path) / "refused_files")
+        for file in written_json(run / "refused_files")
         if file["reason"]
     }
     used = {line["file_id"] for line in sales}
@@ -260,12 +258,11 @@ def test_lenient_preparation(spark, folder, tmp_path):
             menu.append(costed(key, price, "0.30", times_ordered=len(dishes[key]), ordinal=ordinal))
     assert_same_rows(rows_of(intake.menu_from_mean_price(spark, folder)), menu)
 
-    assert (
-        len(written_csv(results(spark, tmp_path) / "sales")),
-        len(written_csv(results(spark, tmp_path) / "menu")),
-    ) == (len(sales), len(menu))
-    assert sum(venue["line_count"] for venue in written_json(results(spark, tmp_path) / "venue_report")) == len(sales)
-    files = written_json(results(spark, tmp_path) / "file_report")
+    run = results(spark, tmp_path)
+    assert len(written_csv(run / "sales")) == len(sales)
+    assert len(written_csv(run / "menu")) == len(menu)
+    assert sum(venue["line_count"] for venue in written_json(run / "venue_report")) == len(sales)
+    files = written_json(run / "file_report")
     assert files and all(("price=0" in file["defaults_used"]) == (file["price_column"] is None) for file in files)
 
 
