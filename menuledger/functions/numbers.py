@@ -14,8 +14,8 @@ AMOUNT = "decimal(17,8)"
 # A product or sum of amounts, with room left for multiplying by a rate.
 MONEY = "decimal(32,10)"
 
-# What exports put around an amount: currency signs, spaces, thousands commas and currency codes.
-CURRENCY_MARKS = "£$€¥ ," + "USD" + "GBP" + "EUR"
+# The characters that exports put around an amount: currency signs, thousands commas, spaces and currency codes.
+CURRENCY_MARKS = "£$€¥, USD GBP EUR"
 
 _DIGITS = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 _PLAIN_NUMBER = rf"r'\A{_DIGITS}\z'"

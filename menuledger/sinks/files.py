@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DecimalType, StructType
 
+from menuledger.operators.skew import is_small
+
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Standard CSV, in which padding, quotes and line breaks inside a name survive the round trip.
 _CSV = {
@@ -47,11 +49,15 @@ def write_per_venue(
 ) -> None:
     """Write each venue's rows, or just their ``columns``, into its own folder ``site_id=<id>``.
 
-    With an ``order``, rows are cut into ranges: a large venue is written by many tasks, and its files follow
-    that order by name. Leave it out where a venue has few rows.
+    With an ``order``, all but small tables are cut into ranges: a large venue is written by many tasks, and its
+    files follow that order by name. Leave it out where a venue has few rows.
     """
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = frame.repartitionByRange(tasks, "site_id", *order) if order else frame.repartition(tasks, "site_id")
+    spark = frame.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_small(frame):
+        spread = frame.repartition(min(tasks, spark.sparkContext.defaultParallelism), "site_id")
+    else:
+        spread = frame.repartitionByRange(tasks, "site_id", *order) if order else frame.repartition(tasks, "site_id")
     rows = spread.sortWithinPartitions("site_id", *order)
     rows = rows.selectExpr("site_id", *columns) if columns else rows
     writer(rows, file_format).partitionBy("site_id").save(location)

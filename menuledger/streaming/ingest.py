@@ -35,8 +35,8 @@ def unseen_lines(lines: DataFrame, *tables: StoredTable) -> Iterator[DataFrame]:
         months, lowest, highest = extent.first()
         seen = union_all(table.read(months).selectExpr("line_id", "TRUE AS seen") for table in tables)
         ids = union_all([lines.select("line_id"), seen.where(seen["line_id"].between(lowest, highest))])
-        counted = aggregate(ids, ["line_id"], row_count="count(1)", seen="count(seen) > 0")
-        with cached(counted.where("row_count > 1")) as repeated:
+        counted = aggregate(ids, ["line_id"], row_count="count_if(seen IS NULL)", seen="count(seen) > 0")
+        with cached(counted.where("row_count > 1 OR (row_count = 1 AND seen)")) as repeated:
             # Filling the cache now shows the planner how few the repeats are.
             if repeated.count() == 0:
                 yield lines

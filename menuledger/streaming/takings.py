@@ -46,7 +46,7 @@ class DaypartTakings:
         with unseen_lines(lines, self.counted) as fresh:
             takings = self._takings(fresh, aggregate(lines, ITEM, row_count="count(1)"))
             self.totals.merge(batch, takings, add_up(_KEYS))
-            self.counted.append(batch, fresh)
+            self.counted.append(batch, lines)
 
     def current(self) -> DataFrame:
         """The totals so far."""

@@ -10,7 +10,8 @@ from menuledger.plans import full_analysis, report_sheets, till_export
 from menuledger.plans.briefs import export_briefs
 from menuledger.plans.health_check import check_health
 from menuledger.plans.insight_documents import export_insight_graphs
-from menuledger.sinks.files import read_back, write_table
+from menuledger.sinks.files import read_back, write_per_venue, write_table
+from menuledger.sinks.runs import publish
 from menuledger.sinks.stored_table import StoredTable
 from menuledger.sources.exports import read_complete_export, read_export
 from tests.brute_force import grouped
@@ -77,6 +78,23 @@ def test_any_name_survives_being_written(spark, tmp_path, file_format):
     assert_same_rows(rows_of(read_back(spark, str(tmp_path / "names"), table.schema, file_format)), rows_of(table))
 
 
+def test_a_large_venue_is_written_by_several_tasks_in_order(cluster, tmp_path):
+    lines = cluster.range(3000).selectExpr("IF(id % 100 = 0, 2, 1) AS site_id", "pmod(id * 7, 3000) AS position")
+    write_per_venue(lines, str(tmp_path / "lines"), "csv", ["position"])
+    positions = [int(row["position"]) for row in written_csv(tmp_path / "lines/site_id=1")]
+    assert len(positions) == 2970 and positions == sorted(positions)
+    assert len(list((tmp_path / "lines/site_id=1").glob("part-*"))) > 1
+
+
+def test_a_job_leaves_other_files_in_its_output_folder_alone(spark, tmp_path):
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "sales/raw.csv").write_text(SALES)
+    for count in (1, 2):
+        publish(spark, str(tmp_path), "csv", sales=spark.range(count))
+    assert len(written_csv(results(spark, tmp_path))) == 2
+    assert (tmp_path / "sales/raw.csv").read_text() == SALES
+
+
 def test_one_restaurant_is_analysed_from_two_plain_files(spark, restaurant, tmp_path):
     assert cli.main(["analyse", *restaurant]) == 0
     (document,) = written_json(results(spark, tmp_path / "out") / "documents")
