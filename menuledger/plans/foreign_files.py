@@ -19,10 +19,8 @@ def read_foreign_files(spark: SparkSession, location: str) -> DataFrame:
     return decode_files(read_uploads(spark, location, default_kind="foreign"), "foreign")
 
 
-def _write_sales(run: Run, sales: DataFrame) -> DataFrame:
-    stored = store(sales, "foreign-sales")
-    run.write_per_venue("sales", stored, "csv", ["file_id", "record_no"], _SALES_FILE)
-    return stored
+def _write_sales(run: Run, sales: DataFrame) -> None:
+    run.write_per_venue("sales", sales, "csv", ["file_id", "record_no"], _SALES_FILE)
 
 
 def prepare_strictly(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,7 +30,8 @@ def prepare_strictly(spark: SparkSession, location: str, output: str, settings:
     """
     files = read_foreign_files(spark, location)
     with Run(spark, output) as run:
-        sales = _write_sales(run, foreign_sales.strict_sales(files, settings))
+        sales = foreign_sales.strict_sales(files, settings)
+        _write_sales(run, sales)
         menu = derived_menus.menu_from_price_points(sales)
         run.write_per_venue("menu", menu, "csv", ["item_name", "category", "price_no"])
         run.write("refused_files", foreign_sales.refused_files(files, sales, settings), "json")
@@ -47,7 +46,8 @@ def prepare_leniently(spark: SparkSession, location: str, output: str, settings:
     """
     files = read_foreign_files(spark, location)
     with Run(spark, output) as run:
-        sales = _write_sales(run, foreign_sales.lenient_sales(files, settings))
+        sales = store(foreign_sales.lenient_sales(files, settings), "foreign-sales")
+        _write_sales(run, sales)
         run.write_per_venue("menu", derived_menus.menu_from_mean_price(sales), "csv", ["ordinal"])
         run.write("file_report", foreign_sales.lenient_file_report(files, settings), "json")
         run.write("venue_report", foreign_sales.sales_overview(sales), "json")

@@ -8,12 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from menuledger.operators.frames import derive, derive_once
+from menuledger.operators.frames import aggregate, derive, derive_once
+from menuledger.operators.skew import is_small
 
 # A field is an optional quoted part and then anything up to a comma or line end. The quantifiers are possessive,
 # so matching takes linear time, and a quote that is never closed is read as an ordinary character.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"r'\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)'"
+_TO_NEXT_RECORD = r"(?:\r?\n)*+(?!\z)"
+_RECORD = rf"r'\G{_TO_NEXT_RECORD}({_FIELD}(?:,{_FIELD})*+)'"
+
+# A file above this size is cut into blocks of so many records, which are dealt out over the cluster.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+BLOCK_RECORDS = 20_000
 
 _IS_UTF8 = "is_valid_utf8(CAST(file_bytes AS string))"
 _WITHOUT_BOM = "IF(startswith(file_bytes, X'EFBBBF'), substr(file_bytes, 4), file_bytes)"
@@ -50,6 +56,7 @@ def decode_files(uploads: DataFrame, *kinds: str) -> DataFrame:
         files = files.where(files["file_kind"].isin(*kinds))
     decoded = derive(
         files,
+        file_size="octet_length(file_bytes)",
         encoding=f"IF({_IS_UTF8}, 'utf-8', 'latin-1')",
         text=f"IF(encoding = 'utf-8', CAST({_WITHOUT_BOM} AS string), decode(file_bytes, 'ISO-8859-1'))",
         first_record=f"regexp_extract(text, {_RECORD}, 1)",
@@ -58,19 +65,46 @@ def decode_files(uploads: DataFrame, *kinds: str) -> DataFrame:
     return derive_once(decoded, header=header).drop("file_bytes", "first_record")
 
 
+def _cut_into_blocks(files: DataFrame) -> DataFrame:
+    """Files cut between records. Each block learns how many records are kept before it, without splitting any."""
+    block = rf"r'\G(?:{_TO_NEXT_RECORD}{_FIELD}(?:,{_FIELD})*+){{1,{BLOCK_RECORDS}}}+'"
+    # Matches one record, and captures a comma if it goes on beyond the header's width.
+    overhang = (
+        rf"concat(r'\G{_TO_NEXT_RECORD}{_FIELD}(?:,{_FIELD}){{0,', greatest(size(header) - 1, 0),"
+        rf" r'}}+(?=(,?))(?:,{_FIELD})*+')"
+    )
+    cut = derive_once(files, blocks=f"IF(size(header) = 0, array(''), regexp_extract_all(text, {block}, 0))")
+    fitting = f"size(array_remove(regexp_extract_all(block, {overhang}, 1), ','))"
+    counted = derive_once(cut, fitting=f"transform(blocks, block -> {fitting})")
+    blocks = counted.selectExpr("* EXCEPT (text, blocks)", "posexplode_outer(blocks) AS (block_no, text)")
+    # The header is one of the first block's fitting records.
+    kept_before = "greatest(aggregate(slice(fitting, 1, block_no), -1L, (so_far, more) -> so_far + more), 0)"
+    return derive(blocks, kept_before=kept_before).drop("fitting")
+
+
+def _blocks(files: DataFrame) -> DataFrame:
+    """Decoded files as one or more rows of whole records. Only the blocks of large files are shuffled."""
+    whole = derive(files, block_no="0", kept_before="0L")
+    if is_small(files):
+        return whole
+    is_large = f"file_size > {LARGE_FILE_BYTES}"
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt_out = _cut_into_blocks(files.where(is_large)).repartition(tasks, "file_id", "block_no")
+    return whole.where(f"NOT {is_large}").unionByName(dealt_out)
+
+
 def with_records(files: DataFrame) -> DataFrame:
-    """Replace a decoded file's text by its ``kept`` records and those ``rejected`` for having too many fields."""
-    after_header = f"slice(regexp_extract_all(text, {_RECORD}, 1), 2, octet_length(text))"
-    split = derive_once(files, records=f"transform({after_header}, record -> {split_fields('record')})")
-    return derive(
-        split, kept=f"filter(records, fields -> {_FITS})", rejected=f"filter(records, fields -> NOT {_FITS})"
-    ).drop("text", "records")
+    """Per block of each decoded file: its ``kept`` records, and those ``rejected`` for having too many fields."""
+    texts = f"slice(regexp_extract_all(text, {_RECORD}, 1), IF(block_no = 0, 2, 1), octet_length(text))"
+    split = derive_once(_blocks(files), records=f"transform({texts}, record -> {split_fields('record')})")
+    sorted_out = {"kept": f"filter(records, fields -> {_FITS})", "rejected": f"filter(records, fields -> NOT {_FITS})"}
+    return derive(split, **sorted_out).drop("text", "records")
 
 
 def kept_records(files: DataFrame) -> DataFrame:
     """One row per kept record: its file's columns, its ``record_no`` from 1 and its ``fields``."""
     records = with_records(files).selectExpr("* EXCEPT (kept, rejected)", "posexplode(kept) AS (record_no, fields)")
-    return derive(records, record_no="record_no + 1L")
+    return derive(records, record_no="kept_before + record_no + 1")
 
 
 def rejected_records(files: DataFrame) -> DataFrame:
@@ -80,13 +114,10 @@ def rejected_records(files: DataFrame) -> DataFrame:
 
 def scan_report(files: DataFrame) -> DataFrame:
     """Account for every record of every decoded file. Padded records are the kept ones that were short."""
-    return with_records(files).selectExpr(
-        "file_id",
-        "site_id",
-        "file_kind",
-        "encoding",
-        "array_join(header, '|') AS headers",
-        "CAST(size(kept) AS bigint) AS kept_records",
-        "CAST(size(rejected) AS bigint) AS rejected_records",
-        "CAST(size(filter(kept, fields -> size(fields) < size(header))) AS bigint) AS padded_records",
+    return aggregate(
+        derive(with_records(files), headers="array_join(header, '|')"),
+        ["file_id", "site_id", "file_kind", "encoding", "headers"],
+        kept_records="sum(size(kept))",
+        rejected_records="sum(size(rejected))",
+        padded_records="sum(size(filter(kept, fields -> size(fields) < size(header))))",
     )

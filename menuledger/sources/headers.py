@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from menuledger.functions.sql import case, label_slots, literal, literals
 from menuledger.functions.text import strip
-from menuledger.operators.frames import apply_rules, derive, derive_once
+from menuledger.operators.frames import aggregate, apply_rules, derive, derive_once
 from menuledger.sources.csv_records import field, header_position, kept_records, with_records
 
 Aliases = Mapping[str, Mapping[str, str]]
@@ -86,14 +86,16 @@ def header_report(resolved: DataFrame) -> DataFrame:
         column: {"when": _is_required(column), "source_ordinal": f"{column}_position"} for column in STANDARD_COLUMNS
     }
     filled = f"size(filter(kept, fields -> {field('source_ordinal')} IS NOT NULL))"
-    return apply_rules(with_records(resolved), required, "required_column").selectExpr(
+    per_block = apply_rules(with_records(resolved), required, "required_column").selectExpr(
         "file_id",
         "required_column",
         "get(header, source_ordinal - 1) AS source_header",
         "source_ordinal",
-        f"IF(source_ordinal IS NULL, NULL, CAST({filled} AS bigint)) AS filled_values",
-        "size(missing_columns) = 0 AS file_usable",
+        f"IF(source_ordinal IS NULL, NULL, {filled}) AS filled",
+        "size(missing_columns) = 0 AS usable",
     )
+    keys = ["file_id", "required_column", "source_header", "source_ordinal"]
+    return aggregate(per_block, keys, filled_values="sum(filled)", file_usable="bool_and(usable)")
 
 
 def conformed_records(resolved: DataFrame) -> DataFrame:

@@ -164,6 +164,16 @@ def test_awkward_and_broken_files(spark):
     assert [[row["fields"] for row in rows] for rows in files] == list(cases.values())
 
 
+@pytest.mark.parametrize(
+    "query", [intake.csv_scan, intake.conform_headers, intake.pos_landing_scan, intake.prepare_foreign_strict]
+)
+def test_cutting_large_files_into_blocks_changes_nothing(spark, cluster, tricky_folder, monkeypatch, query):
+    from_whole_files = rows_of(query(spark, tricky_folder))
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 2)
+    monkeypatch.setattr(csv_records, "BLOCK_RECORDS", 4)
+    assert_same_rows(rows_of(query(cluster, tricky_folder)), from_whole_files)
+
+
 def test_headers_are_conformed(spark, folder):
     expected = [
         {
