@@ -86,14 +86,14 @@ def _locations(args: Namespace) -> Locations:
 
 
 def _analysis(spark: SparkSession, args: Namespace) -> Analysis:
-    tables = Tables.from_locations(spark, _locations(args), args.settings.header_aliases)
+    tables = Tables.from_locations(spark, _locations(args), args.settings)
     if tables.missing_columns:
         raise InputError(f"Required columns are missing: {tables.missing_columns}")
     return Analysis(tables.of_sites(args.site) if getattr(args, "site", None) else tables, args.settings)
 
 
 def _read(spark: SparkSession, args: Namespace, location: str, table: str) -> DataFrame:
-    return read_complete_export(spark, location, table, args.settings.header_aliases)
+    return read_complete_export(spark, location, table, args.settings)
 
 
 def _menu(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -30,7 +30,7 @@ def _open_source(
     if location is None:
         return empty_table(spark, SCHEMAS[table]), checks, True
     try:
-        export = read_export(spark, location, table, settings.header_aliases)
+        export = read_export(spark, location, table, settings)
     except InputError as error:
         return empty_table(spark, SCHEMAS[table]), diagnostics.unreadable_check(str(error)), False
     if export.missing_columns:

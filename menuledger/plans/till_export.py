@@ -43,7 +43,7 @@ RESULT_COLUMNS = (
 
 def _prepare(spark: SparkSession, location: str, run: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Write the sales and menu files. Returns the parsed export and the menu."""
-    export = read_export(spark, location, "pos_export", settings.header_aliases).rows
+    export = read_export(spark, location, "pos_export", settings).rows
     parsed = store(till_exports.parse_export(export, settings.day_first), "till-lines")
     sales = till_exports.complete_sales(parsed).withColumnRenamed("order_time", "order_datetime")
     run.write_per_venue("sales", sales, "csv", ["order_datetime", "pos_row_id"], list(SALES_FILE))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from menuledger import storage
+from menuledger.functions.times import parse_time
+from menuledger.settings import DEFAULTS, Settings
 from menuledger.sources.csv_records import split_fields
 from menuledger.sources.errors import InputError
 from menuledger.sources.headers import REQUIRED_COLUMNS, TILL_HEADERS, Aliases, column_of_header
@@ -92,7 +94,7 @@ def _column_indexes(headers: list[str], kind: str, aliases: Aliases | None) -> d
     return indexes
 
 
-def read_export(spark: SparkSession, location: str, table: str, aliases: Aliases | None = None) -> Export:
+def read_export(spark: SparkSession, location: str, table: str, settings: Settings = DEFAULTS) -> Export:
     """Read a file or folder of Parquet or CSV as one of the tables in :data:`SCHEMAS`.
 
     Headers go through the usual and the caller's aliases; of several for one column the leftmost counts. CSV
@@ -100,18 +102,26 @@ def read_export(spark: SparkSession, location: str, table: str, aliases: Aliases
     """
     source, headers = _open(spark, location)
     kind = KINDS.get(table, table)
-    supplied = {column: f"column_{index}" for column, index in _column_indexes(headers, kind, aliases).items()}
+    indexes = _column_indexes(headers, kind, settings.header_aliases)
     schema = StructType.fromDDL(SCHEMAS[table])
-    values = {schema[0].name: "monotonically_increasing_id() + 1", "site_id": str(DEFAULT_SITE_ID), **supplied}
-    columns = [f"try_cast({values.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema]
-    rows = source.toDF(*[f"column_{index}" for index in range(len(headers))]).selectExpr(*columns)
-    missing = tuple(column for column in REQUIRED_COLUMNS.get(kind, ()) if column not in supplied)
+    stand_ins = {schema[0].name: "monotonically_increasing_id() + 1", "site_id": str(DEFAULT_SITE_ID)}
+
+    def conformed(column: StructField) -> str:
+        index, wanted_type = indexes.get(column.name), column.dataType.simpleString()
+        given = stand_ins.get(column.name, "NULL") if index is None else f"column_{index}"
+        value = f"try_cast({given} AS {wanted_type})"
+        if wanted_type == "timestamp_ntz" and index is not None and source.dtypes[index][1] == "string":
+            value = f"coalesce({parse_time(given, settings.day_first)}, {value})"
+        return f"{value} AS {column.name}"
+
+    rows = source.toDF(*[f"column_{index}" for index in range(len(headers))]).selectExpr(*map(conformed, schema))
+    missing = tuple(column for column in REQUIRED_COLUMNS.get(kind, ()) if column not in indexes)
     return Export(rows, tuple(headers), missing)
 
 
-def read_complete_export(spark: SparkSession, location: str, table: str, aliases: Aliases | None = None) -> DataFrame:
+def read_complete_export(spark: SparkSession, location: str, table: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of :func:`read_export`, for a job that cannot go on if a required column is missing."""
-    export = read_export(spark, location, table, aliases)
+    export = read_export(spark, location, table, settings)
     if export.missing_columns:
         missing, available = ", ".join(export.missing_columns), ", ".join(export.available_columns)
         raise InputError(f"{location} lacks the columns {missing}; it has {available}")

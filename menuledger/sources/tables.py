@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from menuledger import storage
+from menuledger.settings import DEFAULTS, Settings
 from menuledger.sources.errors import InputError
 from menuledger.sources.exports import KINDS, read_export
-from menuledger.sources.headers import Aliases
 from menuledger.sources.schemas import SCHEMAS
 from menuledger.workspace import run_together
 
@@ -77,10 +77,10 @@ class Tables:
         self._frames = frames
 
     @classmethod
-    def from_locations(cls, spark: SparkSession, locations: Locations, aliases: Aliases | None = None) -> Tables:
+    def from_locations(cls, spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> Tables:
         """Open each given input, noting in ``missing_columns`` the required columns that any of them lacks."""
         given = {name: location for name, location in asdict(locations).items() if location}
-        readers = [partial(read_export, spark, location, name, aliases) for name, location in given.items()]
+        readers = [partial(read_export, spark, location, name, settings) for name, location in given.items()]
         exports = dict(zip(given, run_together(spark, readers)))
         missing = {KINDS[name]: export.missing_columns for name, export in exports.items() if export.missing_columns}
         return cls(spark, missing_columns=missing, **{name: export.rows for name, export in exports.items()})

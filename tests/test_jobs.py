@@ -1,6 +1,7 @@
 """The jobs that write files, and the command line. The restaurant files are made up for the tests."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -46,12 +47,19 @@ def test_csv_exports_are_read_with_aliases_and_ragged_records(spark, tmp_path):
     (tmp_path / "waste.csv").write_text(
         'Dish,Waste Qty,site_id\n"Two\nLines",1,5\nToo,long,5,!\nShort\n"Say ""hi""",3,6\n'
     )
-    export = read_export(spark, str(tmp_path), "waste_log", {"waste": {"Dish": "item_name"}})
+    export = read_export(spark, str(tmp_path), "waste_log", Settings(header_aliases={"waste": {"Dish": "item_name"}}))
     assert by_key(export.rows, "item_name", "waste_qty") == {"Two\nLines": "1", "Short": None, 'Say "hi"': "3"}
     with pytest.raises(InputError, match="lacks the columns item_name; it has Dish, Waste Qty"):
         read_complete_export(spark, str(tmp_path), "waste_log")
 
 
+def test_booking_times_in_csv_are_read_like_till_times(spark, tmp_path):
+    (tmp_path / "bookings.csv").write_text("booking_datetime,Source\n03/09/2024 19:30,Phone\nsoon,Door\n")
+    bookings = read_complete_export(spark, str(tmp_path), "bookings", Settings(day_first=True))
+    times = by_key(bookings, "booking_source", "booking_datetime")
+    assert times == {"Phone": datetime(2024, 9, 3, 19, 30), "Door": None}
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_any_name_survives_being_written(spark, tmp_path, file_format):
     names = [
