@@ -5,6 +5,9 @@ They go through the session's Hadoop file systems, so any location that Spark ca
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, as Spark resolves it."""
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def modified_millis(spark: SparkSession, location: str) -> int:
     """When a file was last changed, in milliseconds since 1970."""
     file_system, path = _open(spark, location)
@@ -76,3 +85,15 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """Create a folder that does not exist yet, and remove it again at the end of the block."""
+    make_temporary_folder(spark, location)
+    try:
+        yield location
+    finally:
+        file_system, path = _open(spark, location)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

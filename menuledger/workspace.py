@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -67,16 +67,41 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _written(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def store(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame now, as a Parquet table in the shared folder, and return that table.
 
     Use it where several later steps read one result. The table outlives any executor, cuts the lineage,
     gives the planner its true size, and is removed when the application ends.
     """
-    spark = frame.sparkSession
-    location = f"{temporary_folder(spark, purpose)}/rows"
-    frame.write.partitionBy(*partition_by).parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return _written(frame, temporary_folder(frame.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def stored(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`store`, for a table that is needed only inside a block and is removed at its end."""
+    with storage.passing_folder(frame.sparkSession, new_folder(frame.sparkSession, purpose)) as folder:
+        yield _written(frame, folder)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
