@@ -64,14 +64,20 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, text: str, draft: str, location: str) -> None:
-    """Write a small file at ``draft`` and rename it to ``location``, so that it appears whole or not at all."""
-    file_system, draft_path = _open(spark, draft)
-    stream = file_system.create(draft_path, False)
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, path = _open(spark, location)
+    stream = file_system.create(path, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, text: str, draft: str, location: str) -> None:
+    """Write a small file at ``draft`` and rename it to ``location``, so that it appears whole or not at all."""
+    write_bytes(spark, draft, text.encode("utf-8"))
+    file_system, draft_path = _open(spark, draft)
     _, path = _open(spark, location)
     file_system.mkdirs(path.getParent())
     if file_system.exists(path) or not file_system.rename(draft_path, path):
