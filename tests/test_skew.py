@@ -5,6 +5,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from menuledger.operators import bloom
 from menuledger.operators.frames import aggregate
 from menuledger.operators.skew import lookup, median_of, value_positions, with_position
 from tests.brute_force import grouped
@@ -58,3 +59,10 @@ def test_medians_are_exact(lopsided):
     assert by_key(medians, "key", "median") == {
         key: statistics.median(r["value"] for r in rows) for key, rows in groups.items()
     }
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(200_000)
+    possible = bloom.possible_matches(rows, rows.where("id % 100 = 7"), "id")
+    wanted, passed = possible.selectExpr("count_if(id % 100 = 7)", "count(1)").first()
+    assert wanted == 2000 and passed < 2010
