@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from menuledger.functions.sql import literal
 from menuledger.llm.corpus import TEXT, keyed_texts_of, sparing_disk
-from menuledger.llm.selection import possible_matches, without
+from menuledger.llm.selection import without
+from menuledger.operators.bloom import possible_matches
 from menuledger.operators.frames import aggregate, derive, derive_once
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store, stored

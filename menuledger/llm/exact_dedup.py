@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from menuledger import storage
 from menuledger.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, ascii_lower, sparing_disk, texts_of
-from menuledger.llm.selection import one_of_each, possible_matches
+from menuledger.llm.selection import one_of_each
+from menuledger.operators.bloom import possible_matches
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.sources.tables import empty_table
@@ -160,5 +161,4 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns."""
-    copies = _decisions(docs).where("group_size > 1").select("doc_key", "kept").distinct()
-    return one_of_each(docs, store(copies, "copies"))
+    return one_of_each(docs, _decisions(docs).where("group_size > 1"))

@@ -22,9 +22,10 @@ from xxhash import xxh3_128_digest
 
 from menuledger.llm.corpus import DOC_KEY_TYPE, keyed_texts_of, sparing_disk
 from menuledger.llm.jaccard_tiles import SLICE_ELEMENTS, link_sets
-from menuledger.llm.selection import one_of_each, possible_matches
+from menuledger.llm.selection import one_of_each
 from menuledger.llm.shingles import as_list_array, shingle_sets
 from menuledger.llm.tasks import Batches, map_batches, text_slices
+from menuledger.operators.bloom import possible_matches
 from menuledger.operators.components import connected_components
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
@@ -167,4 +168,4 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of :func:`similarity_classes`, that with the smallest id, with all its columns."""
     linked = _classes(docs, similarity).where("n_links > 0")
-    return one_of_each(docs, store(linked.selectExpr("doc_key", "doc_key = first_key AS kept").distinct(), "copies"))
+    return one_of_each(docs, derive(linked, kept="doc_key = first_key"))

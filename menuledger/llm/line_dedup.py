@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from menuledger.llm.corpus import keyed_texts_of, sparing_disk
-from menuledger.llm.selection import possible_matches
+from menuledger.operators.bloom import possible_matches
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store, stored

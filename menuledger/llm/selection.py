@@ -1,53 +1,35 @@
-"""Picking a few rows out of a corpus without shuffling the text of all the others.
-
-A Bloom filter of fixed size, built and probed in SQL, rules most rows out where they are read. The rest go
-through an ordinary join, so the filter decides only how much is shuffled and never what the result is.
-"""
+"""Taking a few documents out of a corpus without shuffling the text of all the others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from menuledger.llm.corpus import DOC_KEY
-from menuledger.operators.frames import aggregate, derive
-
-# The filter has at most this many 64-bit words, which bounds its broadcast whatever the number of keys.
-FILTER_WORDS = 1 << 21
-_WORD = f"shiftrightunsigned(filter_hash, 24) % {FILTER_WORDS}"
-_BITS = " | ".join(f"shiftleft(1L, CAST(shiftright(filter_hash, {shift}) & 63 AS int))" for shift in (0, 6, 12, 18))
-
-
-def _probed(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
-    hashes = wanted.selectExpr(f"xxhash64({key}) AS filter_hash", f"{_WORD} AS filter_word")
-    words = aggregate(hashes, ["filter_word"], filter_bits=f"bit_or({_BITS})")
-    probes = derive(rows, filter_hash=f"xxhash64({key})", filter_word=_WORD)
-    joined = probes.join(F.broadcast(words), "filter_word", how)
-    return derive(joined, possible=f"({_BITS}) & ~coalesce(filter_bits, 0L) = 0")
-
-
-def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` column is in ``wanted``, and a few others. Nothing of ``rows`` is shuffled."""
-    return _probed(rows, wanted, key, "inner").where("possible").select(*rows.columns)
+from menuledger.operators.bloom import anti_join, possible_matches
+from menuledger.operators.frames import aggregate
+from menuledger.workspace import store
 
 
-def _split(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that are not ``listed``, and those that may be; each as one ``row`` with its ``doc_key``."""
-    rows = _probed(docs.selectExpr("struct(*) AS row", f"{DOC_KEY} AS doc_key"), listed, "doc_key", "left")
-    clear, possible = (rows.where(side).select("doc_key", "row") for side in ("NOT possible", "possible"))
-    return clear.union(possible.join(listed, "doc_key", "left_anti")), possible
+def _keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one ``row``, in which no column can clash with a working one, beside its ``doc_key``."""
+    return docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS row")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_key`` is not in ``unwanted``."""
-    return _split(docs, unwanted)[0].select("row.*")
+    return anti_join(_keyed_rows(docs), unwanted, "doc_key").select("row.*")
 
 
 def one_of_each(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The documents that are not among the ``copies`` (``doc_key``, ``kept``), and the kept copies.
+    """The documents without those ``copies`` (``doc_key``, ``kept``; one per row of ``docs``) that are not kept.
 
     Of rows with the same id and text one stays, chosen by a hash of the other columns.
     """
-    unlisted, possible = _split(docs, copies)
-    kept = possible.join(copies.where("kept"), "doc_key", "left_semi")
-    return unlisted.union(aggregate(kept, ["doc_key"], row="min_by(row, xxhash64(to_json(row)))")).select("row.*")
+    verdicts = aggregate(copies, ["doc_key"], kept="bool_or(kept)", row_count="count(1)")
+    thinned = store(verdicts.where("NOT kept OR row_count > 1"), "copies")
+    twins = thinned.where("kept")
+    if twins.isEmpty():
+        return without(docs, thinned)
+    repeated = possible_matches(_keyed_rows(docs), twins, "doc_key").join(twins, "doc_key", "left_semi")
+    chosen = aggregate(repeated, ["doc_key"], row="min_by(row, xxhash64(to_json(row)))")
+    return without(docs, thinned).union(chosen.select("row.*"))
