@@ -28,6 +28,30 @@ TOKEN_FILE_END_ID = 2
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# Two of the queries again, in DuckDB's SQL, as an independent check.
+BOILERPLATE_FREE_DOCUMENTS_SQL = """
+WITH split AS (
+    SELECT doc_id, source, coalesce(text, '') AS text, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
+    FROM (SELECT doc_id, source, text = '' AS is_empty, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+          FROM split)
+), widespread AS (
+    SELECT trimmed, TRUE AS removed FROM lines WHERE trimmed <> '' GROUP BY trimmed HAVING count(DISTINCT [source]) >= 5
+)
+SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (removed IS NULL), '') AS text,
+       count(*) FILTER (NOT is_empty) AS n_lines, count(removed) AS n_removed
+FROM lines LEFT JOIN widespread USING (trimmed)
+GROUP BY doc_id
+"""
+DUPLICATE_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(normal) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normal
+      FROM documents)
+WINDOW copies AS (PARTITION BY normal)
+"""
+
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are spread over many sources."""
