@@ -26,16 +26,12 @@ def standard_category(label: Column) -> Column:
     """A struct of ``category`` and ``match_type`` for a label that has been stripped of white space.
 
     ``match_type`` is 'blank', 'alias', 'fuzzy', or 'kept' for a venue's own section, which is title-cased.
-    Spark has no built-in for the similarity measure, so this is the library's one Python function. It
-    resolves each distinct label of a batch once, and is a closure so that executors need no copy of the package.
+    Blanks and aliases are settled in SQL. Spark has no built-in for the similarity measure, so the other labels go
+    to Python, each once per batch, in a closure so that executors need no copy of the package.
     """
     course_of = {alias: course for course, aliases in COURSE_ALIASES.items() for alias in aliases}
 
     def resolve(text: str) -> tuple[str, str]:
-        if not text:
-            return UNCATEGORIZED, "blank"
-        if text in course_of:
-            return course_of[text], "alias"
         closest = difflib.get_close_matches(text, course_of, n=1, cutoff=MIN_SIMILARITY)
         return (course_of[closest[0]], "fuzzy") if closest else (text.title(), "kept")
 
@@ -44,4 +40,11 @@ def standard_category(label: Column) -> Column:
         resolved = {text: resolve(text.lower()) for text in set(labels)}
         return pd.DataFrame([resolved[text] for text in labels], columns=["category", "match_type"])
 
-    return resolve_categories(F.make_valid_utf8(F.coalesce(label, F.lit(""))))
+    settled = {"": (UNCATEGORIZED, "blank"), **{alias: (course, "alias") for alias, course in course_of.items()}}
+    entries = ", ".join(
+        f"'{text}', named_struct('category', '{category}', 'match_type', '{how}')"
+        for text, (category, how) in settled.items()
+    )
+    text = F.make_valid_utf8(F.coalesce(label, F.lit("")))
+    known = F.try_element_at(F.expr(f"map({entries})"), F.lower(text))
+    return F.coalesce(known, resolve_categories(F.when(known.isNull(), text).otherwise("")))

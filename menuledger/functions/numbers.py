@@ -9,7 +9,9 @@ from __future__ import annotations
 from menuledger.functions.sql import case, literal
 from menuledger.functions.text import strip
 
-# A price, cost or quantity: below one billion in size, to eight places.
+# A price, cost or quantity as written: below one billion in size, to 28 places.
+EXACT_AMOUNT = "decimal(37,28)"
+# The same to eight places, which leaves room for multiplying and adding up.
 AMOUNT = "decimal(17,8)"
 # A product or sum of amounts, with room left for multiplying by a rate.
 MONEY = "decimal(32,10)"
@@ -18,35 +20,53 @@ MONEY = "decimal(32,10)"
 CURRENCY_MARKS = "£$€¥, USD GBP EUR"
 
 _DIGITS = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-_PLAIN_NUMBER = rf"r'\A{_DIGITS}\z'"
+_SHORT_NUMBER = r"r'\A[+-]?\d{1,9}+(?:\.\d{0,8}+)?\z'"
 _ANY_NUMBER = rf"r'\A\p{{IsWhite_Space}}*+{_DIGITS}(?:[eE][+-]?\d++)?\p{{IsWhite_Space}}*+\z'"
+_ALL_PLACES = f"'S{'0' * 9}.{'0' * 28}'"
 
 
-def _as_double(text: str) -> str:
-    value = f"CAST({strip(text)} AS double)"
-    return f"IF({text} RLIKE {_ANY_NUMBER}, IF(abs({value}) < 1e9, {value}, NULL), NULL)"
+def parse_exact(text: str) -> str:
+    """Decimal text as an :data:`EXACT_AMOUNT`. Anything else, including 'nan', 'inf' and a billion or more, is null.
 
+    The size is first judged as a double, because a decimal cast would try to expand '1e-999999999'.
+    """
+    size = f"abs(try_cast({strip(text)} AS double))"
+    value = case([(f"{size} < 1e-29", "0BD"), (f"{size} <= 1e9", f"try_cast({strip(text)} AS {EXACT_AMOUNT})")])
+    return f"IF({text} RLIKE {_ANY_NUMBER}, {value}, NULL)"
 
-def parse_amount(text: str) -> str:
-    """Decimal text as an exact amount. Anything else, including 'nan', 'inf' and a billion or more, is null.
 
-    Exponents are read through a double, because a decimal cast would try to expand '1e-999999999'.
+def narrowed(exact: str) -> str:
+    """An exact amount as an :data:`AMOUNT` that rounds, and compares with shorter numbers, as the original does.
+
+    Further places are cut off. If any was not 0 and the eighth is, that becomes 1, so that a value just beside
+    a tie, a whole number or zero never lands on it.
     """
-    return case(
-        [(f"{text} RLIKE {_PLAIN_NUMBER}", f"try_cast({text} AS {AMOUNT})")],
-        otherwise=f"try_cast({_as_double(text)} AS {AMOUNT})",
-    )
+    marked = rf"regexp_replace(to_char({exact}, {_ALL_PLACES}), r'(?<=\.\d{{7}})0(?=\d*[1-9])', '1')"
+    return f"CAST(left({marked}, {len('+123456789.12345678')}) AS {AMOUNT})"
+
+
+def plain_text(exact: str) -> str:
+    """An exact amount in its shortest plain form, such as '7.5', '0.000000001' or '-12'."""
+    return rf"regexp_replace(to_char({exact}, {_ALL_PLACES}), r'^(?:\+|(-))0*(?=\d)|\.?0*$', '$1')"
+
+
+def parse_amount(text: str) -> str:
+    """Decimal text as a :func:`narrowed` amount, or null. Nearly all numbers are short enough for a plain cast."""
+    return f"IF({text} RLIKE {_SHORT_NUMBER}, try_cast({text} AS {AMOUNT}), {narrowed(parse_exact(text))})"
 
 
 def parse_money(text: str) -> str:
-    """Like :func:`parse_amount`, after deleting currency marks: '£1,250.00' and 'EUR 4.20' are readable."""
-    return parse_amount(f"translate({text}, {literal(CURRENCY_MARKS)}, '')")
+    """Like :func:`parse_exact`, after deleting currency marks: '£1,250.00' and 'EUR 4.20' are readable."""
+    return parse_exact(f"translate({text}, {literal(CURRENCY_MARKS)}, '')")
 
 
-def parse_count(text: str) -> str:
-    """The number in a till's quantity field as a double, with a short cut for the usual single digit."""
+def parse_count(text: str, as_type: str = "double") -> str:
+    """The number in a till's quantity field, with a short cut for the usual single digit.
+
+    As a ``bigint`` it is cut toward zero.
+    """
     is_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
-    return f"IF({is_digit}, CAST(CAST({text} AS int) AS double), {_as_double(text)})"
+    return f"IF({is_digit}, CAST(CAST({text} AS int) AS {as_type}), CAST({parse_amount(text)} AS {as_type}))"
 
 
 def money(expression: str) -> str:

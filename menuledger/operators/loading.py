@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menuledger.functions.categories import standard_category
-from menuledger.functions.numbers import money, parse_amount, parse_count, parse_money, ratio
+from menuledger.functions.numbers import money, narrowed, parse_amount, parse_count, parse_money, ratio
 from menuledger.functions.sql import first_label
 from menuledger.functions.text import clean_name
 from menuledger.functions.times import parse_time
@@ -20,8 +20,8 @@ from menuledger.operators.skew import lookup
 GP_PER_UNIT = "bround(sell_price - cost_per_unit, 2)"
 
 MENU_DROP_REASONS = {
-    "unreadable_price": "sell_price IS NULL",
-    "unreadable_cost": "cost_per_unit IS NULL",
+    "unreadable_price": "exact_price IS NULL",
+    "unreadable_cost": "exact_cost IS NULL",
     "blank_name": "item_name = ''",
 }
 SALES_DROP_REASONS = {"bad_time": "order_time IS NULL", "bad_qty": "qty <= 0"}
@@ -34,15 +34,27 @@ def normalize_categories(frame: DataFrame) -> DataFrame:
     return frame.withColumns({"category": standard["category"], "match_type": standard["match_type"]})
 
 
-def parse_menu(menu_rows: DataFrame) -> DataFrame:
-    """Every menu row, typed, with a ``drop_reason`` that is null if the row is usable."""
+def parse_dishes(rows: DataFrame) -> DataFrame:
+    """Type the name, category, price and cost of each row. ``exact_price`` and ``exact_cost`` keep all places."""
     typed = derive_once(
-        menu_rows,
+        rows,
         item_name=clean_name("item_name"),
-        sell_price=parse_money("sell_price"),
-        cost_per_unit=parse_money("cost_per_unit"),
+        exact_price=parse_money("sell_price"),
+        exact_cost=parse_money("cost_per_unit"),
     )
-    return derive(normalize_categories(typed), drop_reason=first_label(MENU_DROP_REASONS))
+    return derive(normalize_categories(typed), sell_price=narrowed("exact_price"), cost_per_unit=narrowed("exact_cost"))
+
+
+def parse_menu(menu_rows: DataFrame) -> DataFrame:
+    """Every menu row, typed, with a ``drop_reason`` that is null if the row is usable."""
+    return derive(parse_dishes(menu_rows), drop_reason=first_label(MENU_DROP_REASONS))
+
+
+def with_repeats_dropped(parsed_menu: DataFrame) -> DataFrame:
+    """Give each usable row after the first of its name the ``drop_reason`` 'repeated_name'."""
+    firsts = aggregate(parsed_menu.where("drop_reason IS NULL"), ITEM, first_row_id="min(menu_row_id)")
+    reason = "coalesce(drop_reason, IF(menu_row_id > first_row_id, 'repeated_name', NULL))"
+    return derive(lookup(parsed_menu, firsts, ITEM), drop_reason=reason).drop("first_row_id")
 
 
 def with_unit_economics(menu: DataFrame) -> DataFrame:
@@ -55,18 +67,25 @@ def with_unit_economics(menu: DataFrame) -> DataFrame:
     )
 
 
-def menu_items(parsed_menu: DataFrame) -> DataFrame:
+def exact_menu_items(parsed_menu: DataFrame) -> DataFrame:
     """One item per venue and name. The first usable row of a name counts, and items are numbered in file order."""
     first_rows = aggregate(
         parsed_menu.where("drop_reason IS NULL"),
         ITEM,
         first_row_id="min(menu_row_id)",
-        **{name: f"min_by({name}, menu_row_id)" for name in ("category", "sell_price", "cost_per_unit")},
+        category="min_by(category, menu_row_id)",
+        sell_price="min_by(exact_price, menu_row_id)",
+        cost_per_unit="min_by(exact_cost, menu_row_id)",
     )
     item_id = "CAST(row_number() OVER (PARTITION BY site_id ORDER BY first_row_id) AS bigint) AS item_id"
     return with_unit_economics(first_rows.selectExpr(*ITEM, item_id, "category", "sell_price", "cost_per_unit"))
 
 
+def menu_items(parsed_menu: DataFrame) -> DataFrame:
+    """:func:`exact_menu_items`, with price and cost narrowed for totals once profit and margins are worked out."""
+    return derive(exact_menu_items(parsed_menu), **{name: narrowed(name) for name in ("sell_price", "cost_per_unit")})
+
+
 def menu_name_tally(parsed_menu: DataFrame) -> DataFrame:
     """Per venue and name: its raw menu rows, counted by what became of them."""
     return aggregate(
@@ -108,11 +127,16 @@ def parse_lines(order_lines: DataFrame, day_first: bool = False) -> DataFrame:
     typed = derive_once(
         order_lines,
         order_time=parse_time("order_datetime", day_first),
-        qty=f"coalesce(CAST({parse_count('qty')} AS bigint), 0)",
+        qty=f"coalesce({parse_count('qty', 'bigint')}, 0)",
     )
     return derive(typed, item_name=clean_name("item_name"))
 
 
+def lines_per_name(order_lines: DataFrame) -> DataFrame:
+    """The ``row_count`` of each venue's clean names, which shows a join its hot keys without parsing any line."""
+    return aggregate(derive(order_lines, item_name=clean_name("item_name")), ITEM, row_count="count(1)")
+
+
 def sales_of(lines: DataFrame) -> DataFrame:
     """The parsed lines that are sales: those with a readable time and at least one whole unit."""
     return lines.where(IS_SALE)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from menuledger.functions.numbers import parse_money, total
+from menuledger.functions.numbers import total
 from menuledger.functions.sql import first_label
-from menuledger.functions.text import clean_name
 from menuledger.functions.times import month_label, month_start
-from menuledger.operators.frames import ITEM, aggregate, derive, derive_once, union_all
-from menuledger.operators.loading import GP_PER_UNIT, normalize_categories
+from menuledger.operators.frames import ITEM, aggregate, derive, union_all
+from menuledger.operators.loading import parse_dishes
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store
 
@@ -17,20 +16,15 @@ CHANGE_FAULTS = {
     "no_effective_time": "effective_at IS NULL",
     "blank_name": "item_name = ''",
     "unknown_change_type": "change_type IS NULL OR change_type NOT IN ('upsert', 'delete')",
-    "unreadable_price": "change_type = 'upsert' AND sell_price IS NULL",
-    "unreadable_cost": "change_type = 'upsert' AND cost_per_unit IS NULL",
+    "unreadable_price": "change_type = 'upsert' AND exact_price IS NULL",
+    "unreadable_cost": "change_type = 'upsert' AND exact_cost IS NULL",
 }
 
 
 def parse_changes(menu_changes: DataFrame) -> DataFrame:
     """Every change, typed like a menu row, with its raw values in ``raw`` and a ``fault`` that is null if valid."""
-    typed = derive_once(
-        derive(menu_changes, raw="struct(*)"),
-        item_name=clean_name("item_name"),
-        sell_price=parse_money("sell_price"),
-        cost_per_unit=parse_money("cost_per_unit"),
-    )
-    return derive(normalize_categories(typed), gp_per_unit=GP_PER_UNIT, fault=first_label(CHANGE_FAULTS))
+    typed = parse_dishes(derive(menu_changes, raw="struct(*)"))
+    return derive(typed, gp_per_unit="bround(exact_price - exact_cost, 2)", fault=first_label(CHANGE_FAULTS))
 
 
 def _price_events(changes: DataFrame) -> DataFrame:

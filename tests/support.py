@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -126,6 +128,12 @@ def by_key(result: DataFrame, key: str, value: str | None = None) -> dict[Any, A
     return keyed
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_rows(folder: str, query: str) -> list[dict[str, Any]]:
     """A query's result according to DuckDB."""
     with duckdb.connect() as database:

@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 from menuledger import Settings
 from menuledger.functions import numbers, text, times
 from menuledger.functions.sql import literal
-from menuledger.operators.loading import normalize_categories
+from menuledger.operators.loading import exact_menu_items, normalize_categories
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import analysis_of, by_key, dish, rows_of, sale
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -43,12 +43,30 @@ def test_amounts_are_read_like_exact_fractions(spark):
         "999999999.5",
         "1\n",
         "9" * 60,
+        *("2.2949999999999999", "-2.2950000000000001", "1e-9", "-1e-27", "999999999.999999999", "99999999999999999e-8"),
+        *("2.9999999999999999", "0.99999999999999999", "0.000000010001", "0" * 50 + "1.5" + "0" * 50),
     ]
-    expected = [
-        None if (value := brute_force.number(t)) is None else pytest.approx(float(value), abs=1e-8) for t in texts
-    ]
-    assert evaluate(spark, f"CAST({numbers.parse_amount('text')} AS double)", texts) == expected
-    assert evaluate(spark, numbers.parse_count("text"), texts) == expected
+    expected = list(map(brute_force.number, texts))
+    assert evaluate(spark, numbers.parse_exact("text"), texts) == expected
+    assert evaluate(spark, numbers.parse_count("text", "bigint"), texts) == [value and int(value) for value in expected]
+    for narrow, value in zip(evaluate(spark, numbers.parse_amount("text"), texts), expected):
+        if narrow != value:
+            assert abs(Fraction(narrow) - value) < Fraction(1, 10**8) and Fraction(narrow) * value > 0
+            assert all(round(Fraction(narrow), places) == round(value, places) for places in range(7))
+
+
+def test_loading_rounds_and_cuts_the_numbers_as_written(spark):
+    prices = {"Pie": ("7.50", "2.2949999999999999"), "Salt": ("1e-9", "0"), "Yacht": ("999999999.999999999", "0.005")}
+    lines = [sale("Pie", "2.9999999999999999"), sale("Salt", "0.99999999999999999")]
+    analysis = analysis_of(spark, menu_rows=[dish(name, *amounts) for name, amounts in prices.items()], order_lines=lines)
+    menu = by_key(exact_menu_items(analysis.parsed_menu), "item_name")
+    assert {name: (row["sell_price"], row["gp_per_unit"]) for name, row in menu.items()} == {
+        "Pie": (Decimal("7.5"), Decimal("5.21")),
+        "Salt": (Decimal("1e-9"), 0),
+        "Yacht": (Decimal("999999999.999999999"), Decimal("999999999.99")),
+    }
+    assert by_key(analysis.sales, "item_name", "qty") == {"Pie": 2}
+    assert by_key(analysis.performance, "item_name", "gross_profit") == {"Pie": Decimal("10.42"), "Salt": 0, "Yacht": 0}
 
 
 def test_huge_exponents_neither_fail_nor_hang(spark):
