@@ -1,16 +1,18 @@
 """Discovering kinds of venue from the mix of courses that they sell, by k-means.
 
 A single random start can end far from the best grouping, and MLlib's starts depend on how rows are partitioned.
-So many starts are tried on a small weighted summary of the venues (Bachem et al., "Scalable k-Means Clustering
-via Lightweight Coresets", 2018), and the best is refined by Lloyd's method on all venues in Spark.
+So many k-means++ starts are drawn by hash and refined by Lloyd's method side by side: every venue is given each
+start's number, and one aggregate per pass moves the centres of all starts. Only centres leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from menuledger.functions.categories import COURSES
 from menuledger.functions.sql import case, literals
@@ -18,11 +20,9 @@ from menuledger.operators.frames import SITE, aggregate, derive
 from menuledger.workspace import store
 
 ARCHETYPES = 4
-SUMMARY_SIZE = 2000
 STARTS = 40
-MAX_REFINEMENTS = 30
-# Refining ends when no centre moves further than this along any share.
-SETTLED = 2e-3
+# A start has settled once a pass lowers its sum of squared distances by less than this fraction.
+SETTLED = 1e-3
 
 _IN_SHARE = {
     **{f"{course.lower()}_share": f"category = '{course}'" for course in COURSES},
@@ -32,6 +32,8 @@ SHARES = tuple(_IN_SHARE)
 # Summed as decimals, so that the order of partitions leaves no trace.
 _MEANS = {name: f"CAST(sum(CAST({name} AS decimal(18,17))) AS double) / count(1)" for name in SHARES}
 
+Centres = list[list[float]]
+
 
 def course_shares(performance: DataFrame) -> DataFrame:
     """Each selling venue's units by course, as shares that add up to 1."""
@@ -43,85 +45,70 @@ def _point(row: Row) -> list[float]:
     return [row[name] for name in SHARES]
 
 
-def _squared_distance(centre: Sequence[float]) -> str:
-    return " + ".join(f"pow({name} - {float(value)!r}D, 2)" for name, value in zip(SHARES, centre))
-
+def _squared_distance(centre: list[str]) -> str:
+    return " + ".join(f"pow({name} - {value}, 2)" for name, value in zip(SHARES, centre))
 
-def _nearest(centres: np.ndarray) -> str:
-    candidates = (f"named_struct('gap', {_squared_distance(centre)}, 'no', {no})" for no, centre in enumerate(centres))
-    return f"array_min(array({', '.join(candidates)})).no"
 
-
-def _summary(shares: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct mixes and their weights, drawn by hash with a bias to unusual ones."""
-    spread = f"round({' + '.join(f'var_pop({name})' for name in SHARES)}, 10)"
-    estate = aggregate(shares, [], spread=spread, **_MEANS).first()
-    if estate.spread is None:
-        return np.empty((0, len(SHARES))), np.empty(0)
-    mixes = derive(
-        aggregate(shares, SHARES, venues="count(1)"),
-        importance=f"venues * (1 + ({_squared_distance(_point(estate))}) / {max(estate.spread, 1e-10)!r}D)",
-        priority=f"importance / (shiftrightunsigned(xxhash64({', '.join(SHARES)}), 11) + 1) * pow(2, 53)",
-    )
-    drawn = mixes.orderBy(mixes["priority"].desc(), *SHARES).take(size + 1)
-    bar = drawn.pop().priority if len(drawn) > size else 0
-    return np.array([_point(mix) for mix in drawn]), np.array(
-        [mix.venues * max(1, bar / mix.importance) for mix in drawn]
+def _with_nearest(shares: DataFrame, centres: Mapping[int, Centres]) -> DataFrame:
+    """Each venue once per ``start``, with the ``no`` of that start's nearest centre and the squared ``gap`` to it."""
+    starts = shares.sparkSession.createDataFrame(pa.table({"start": list(centres), "centres": list(centres.values())}))
+    paired = derive(shares, start=f"explode(array({literals(centres)}))").join(F.broadcast(starts), "start")
+    gaps = (
+        _squared_distance([f"centres[{no}][{axis}]" for axis in range(len(SHARES))])
+        for no in range(max(map(len, centres.values())))
     )
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _one_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted k-means from one k-means++ start. No centre is ever left without points."""
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k:
-        pull = weights * _gaps(points, centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-    members = _gaps(points, centres).argmin(axis=1)
-    for _ in range(MAX_REFINEMENTS):
-        moved = np.array([np.average(points[members == no], axis=0, weights=weights[members == no]) for no in range(k)])
-        regrouped = _gaps(points, moved).argmin(axis=1)
-        if len(set(regrouped.tolist())) < k:
-            break
-        centres, members, settled = moved, regrouped, (regrouped == members).all()
-        if settled:
+    measured = derive(paired, gaps=f"array({', '.join(gaps)})", gap="array_min(gaps)", no="array_position(gaps, gap)")
+    return measured.drop("centres", "gaps")
+
+
+def _seeds(shares: DataFrame, k: int, starts: int) -> dict[int, Centres]:
+    """Up to ``k`` distinct venues' mixes per start, each drawn with odds that follow its gap to the earlier ones."""
+    centres: dict[int, Centres] = defaultdict(list)
+    venues = derive(derive(shares, start=f"explode(sequence(1, {starts}))"), gap="1D")
+    for draw in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64(site_id, start, {draw}), 11) + 1) / pow(2, 53)"
+        winner = f"min_by(struct({', '.join(SHARES)}), struct(-ln({uniform}) / gap, site_id))"
+        drawn = aggregate(venues.where("gap > 0"), ["start"], mix=winner).collect()
+        if not drawn:
             break
+        for start, mix in drawn:
+            centres[start].append(_point(mix))
+        venues = _with_nearest(shares, centres)
     return centres
 
 
-def _refine(shares: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row]]:
-    """Lloyd's method on all venues. Returns the last centres with no empty group, and the groups that they give."""
-    best = None
-    for _ in range(MAX_REFINEMENTS):
-        grouped = aggregate(derive(shares, no=_nearest(centres)), ["no"], first_site="min(site_id)", **_MEANS)
-        groups = sorted(grouped.collect())
-        if len(groups) < len(centres):
-            break
-        best, means = (centres, groups), np.array([_point(group) for group in groups])
-        if np.abs(means - centres).max() <= SETTLED:
-            break
-        centres = means
-    return best
-
-
-def assign_archetypes(shares: DataFrame, k: int = ARCHETYPES, summary_size: int = SUMMARY_SIZE) -> DataFrame:
+def _best_grouping(shares: DataFrame, moving: Mapping[int, Centres]) -> tuple[Centres, list[Row]]:
+    """Refine every start until it settles or would empty a group. Returns the best one's centres and groups."""
+    reached: dict[int, tuple[float, Centres, list[Row]]] = {}
+    sums = {"cost": "sum(CAST(gap AS decimal(18,17)))", "first_site": "min(site_id)", **_MEANS}
+    while moving:
+        groups_of = defaultdict(list)
+        for group in sorted(aggregate(_with_nearest(shares, moving), ["start", "no"], **sums).collect()):
+            groups_of[group.start].append(group)
+        tried, moving = moving, {}
+        for start, groups in groups_of.items():
+            if len(groups) == len(tried[start]):
+                cost = float(sum(group.cost for group in groups))
+                if start not in reached or cost < (1 - SETTLED) * reached[start][0]:
+                    moving[start] = list(map(_point, groups))
+                reached[start] = (cost, tried[start], groups)
+    return min(reached.values())[1:]
+
+
+def assign_archetypes(shares: DataFrame, k: int = ARCHETYPES, starts: int = STARTS) -> DataFrame:
     """Add each venue's ``archetype``, numbered by lowest ``site_id``, and its ``distance`` from that group's mean."""
     shares = store(shares, "course-shares")
-    points, weights = _summary(shares, summary_size)
-    if not len(points):
+    seeds = _seeds(shares, k, starts)
+    if not seeds:
         return derive(shares, archetype="1", distance="0D")
-    random = np.random.default_rng(0)
-    starts = (_one_start(points, weights, min(k, len(points)), random) for _ in range(STARTS))
-    centres, groups = _refine(shares, min(starts, key=lambda start: weights @ _gaps(points, start).min(axis=1)))
+    centres, groups = _best_grouping(shares, seeds)
     groups.sort(key=lambda group: group.first_site)
+    means = {group.no: [f"{value!r}D" for value in _point(group)] for group in groups}
     return derive(
-        derive(shares, no=_nearest(centres)),
-        archetype=case((f"no = {group.no}", str(number)) for number, group in enumerate(groups, 1)),
-        distance=case((f"no = {group.no}", f"sqrt({_squared_distance(_point(group))})") for group in groups),
-    ).drop("no")
+        _with_nearest(shares, {1: centres}),
+        archetype=case((f"no = {no}", str(number)) for number, no in enumerate(means, 1)),
+        distance=case((f"no = {no}", f"sqrt({_squared_distance(mean)})") for no, mean in means.items()),
+    ).drop("start", "no", "gap")
 
 
 def archetype_profiles(assigned: DataFrame) -> DataFrame:

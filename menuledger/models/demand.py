@@ -20,6 +20,8 @@ MIN_TRADING_DAYS = 56
 LEVEL_HALF_LIFE = 42
 # The estate's weekday pattern weighs as much as this many of the venue's own weeks.
 ESTATE_WEEKS = 20
+# A longer pause between two trading days ends a run of trading.
+LONGEST_PAUSE_DAYS = 31
 
 
 def _sum(formula: str) -> str:
@@ -71,16 +73,45 @@ def forecast(history: DataFrame, wanted: DataFrame) -> DataFrame:
     return targets.selectExpr(*wanted.columns, "baseline_units", f"{expected} AS forecast_units")
 
 
+def _in_main_runs(day_tally: DataFrame) -> DataFrame:
+    """The days in each venue's runs of trading that have at least half as many days as its longest, by ``run_no``.
+
+    The dates of a reset clock form short runs of their own, far from the rest.
+    """
+    in_order = "OVER (PARTITION BY site_id ORDER BY sale_date)"
+    spaced = derive(day_tally.where("sale_date IS NOT NULL"), pause=f"datediff(sale_date, lag(sale_date) {in_order})")
+    runs = derive(spaced, run_no=f"count_if(pause > {LONGEST_PAUSE_DAYS}) {in_order}")
+    sized = derive(runs, run_days="count(1) OVER (PARTITION BY site_id, run_no)")
+    return derive(sized, longest="max(run_days) OVER (PARTITION BY site_id)").where("2 * run_days >= longest")
+
+
+def _days_ahead(main_days: DataFrame, horizon: int) -> DataFrame:
+    """The dates after each venue's last main run, with the share of that run's like weekdays on which it opened."""
+    runs = aggregate(
+        derive(main_days, day_no=day_number("sale_date")),
+        ["site_id", "run_no"],
+        first_day="min(sale_date)",
+        last_day="max(sale_date)",
+        openings=f"array({', '.join(f'count_if(day_no = {no})' for no in range(1, 8))})",
+    )
+    last_runs = aggregate(runs, SITE, run="max_by(struct(first_day, last_day, openings), run_no)")
+    ahead = derive(derive(last_runs, days=f"explode(sequence(1, {horizon}))"), sale_date="date_add(run.last_day, days)")
+    like_days = "datediff(sale_date, run.first_day) DIV 7 - (days - 1) DIV 7"
+    chance = f"coalesce(try_divide(run.openings[{day_number('sale_date')} - 1], {like_days}), 1)"
+    return ahead.selectExpr("site_id", "sale_date", f"{chance} AS open_chance")
+
+
 def forecast_ahead(day_tally: DataFrame, horizon: int = HORIZON_DAYS, min_days: int = MIN_TRADING_DAYS) -> DataFrame:
-    """Forecast the ``horizon`` calendar days after each established venue's last regular trading day.
+    """Forecast the ``horizon`` calendar days after each established venue's last main run of trading.
 
-    A day is regular if the venue also traded in the month before it; a reset clock's date is not.
+    Days outside the main runs move neither the dates nor the level. ``forecast_units`` is weighed by the
+    ``open_chance`` of the day, so a weekday on which the venue never opens gets 0.
     """
-    days = store(trading_days(day_tally).where(f"days_traded >= {min_days}"), "trading-days")
-    spaced = derive(days, pause="datediff(sale_date, lag(sale_date) OVER (PARTITION BY site_id ORDER BY sale_date))")
-    last_days = aggregate(spaced, SITE, last_day="coalesce(max(IF(pause <= 31, sale_date, NULL)), max(sale_date))")
-    wanted = derive(last_days, ahead=f"explode(sequence(1, {horizon}))")
-    return forecast(days, wanted.selectExpr("site_id", "date_add(last_day, ahead) AS sale_date"))
+    counted = derive(day_tally, days_with_sales="count(sale_date) OVER (PARTITION BY site_id)")
+    established = counted.where(f"days_with_sales >= {min_days}").select("site_id", "sale_date", "units_sold")
+    main_days = store(_in_main_runs(established), "trading-days")
+    if_open = forecast(trading_days(main_days), _days_ahead(main_days, horizon))
+    return derive(if_open, forecast_units="open_chance * forecast_units")
 
 
 def backtest(day_tally: DataFrame, horizon: int = HORIZON_DAYS, min_days: int = MIN_TRADING_DAYS) -> DataFrame:

@@ -98,5 +98,5 @@ def train_and_test(performance: DataFrame, labelled: DataFrame, output: str, hel
         model = LabelModel.train(dishes.where("labelled_star IS NOT NULL AND NOT held_out"), run)
         scored = model.score(dishes).selectExpr(*ITEM, "label", f"{given} AS reviewed", "held_out", "probability")
         tested = scored.where("held_out AND reviewed IS NOT NULL")
-        run.write("quality", logistic.quality(tested, "reviewed", ["label"]), "json")
+        run.write("quality", logistic.quality(tested, "reviewed"), "json")
         return scored

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menuledger.operators.frames import aggregate
+from menuledger.operators.skew import with_position
 from menuledger.sinks.runs import Run
 from menuledger.workspace import cached
 
@@ -20,8 +21,6 @@ from menuledger.workspace import cached
 RIDGE = 1e-3
 # Partitions are summed in no fixed order. Rounding removes the trace of that from the coefficients.
 COEFFICIENT_PLACES = 6
-# Probabilities are compared to this many places, which bounds a ROC curve at 100,001 points.
-ROC_PLACES = 5
 
 
 def _terms(features: Mapping[str, str]) -> dict[str, str]:
@@ -69,27 +68,17 @@ def load_parameters(spark: SparkSession, folder: str) -> dict[str, Any]:
     return json.loads(spark.read.text(f"{folder}/parameters").first()[0])
 
 
-def quality(scored: DataFrame, outcome: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Per key: the area under the ROC curve of ``probability`` (ties count half), and predicted and actual rates."""
-    steps = aggregate(
-        scored.selectExpr(*keys, f"{outcome} AS happened", "probability", f"round(probability, {ROC_PLACES}) AS step"),
-        [*keys, "step"],
-        hits="count_if(happened)",
-        misses="count_if(NOT happened)",
-        predicted="sum(probability)",
-    )
-    # Going up the steps, each hit beats the misses below it and half of those beside it.
-    pairs_in_order = (
-        "aggregate(sort_array(collect_list(struct(step, hits, misses))), named_struct('pairs', 0D, 'below', 0D),"
-        " (so_far, s) -> named_struct("
-        "'pairs', so_far.pairs + s.hits * (so_far.below + s.misses / 2), 'below', so_far.below + s.misses)).pairs"
-    )
+def quality(scored: DataFrame, outcome: str) -> DataFrame:
+    """Per ``label``: the exact ROC area of ``probability`` (ties count half), and the predicted and actual rates."""
+    steps = aggregate(scored, ["label", "probability"], hits=f"count_if({outcome})", misses=f"count_if(NOT {outcome})")
+    # Each hit beats the misses that scored less, and half of those that scored the same.
+    pairs_in_order = "sum(hits * (weight_before + misses / 2))"
     return aggregate(
-        steps,
-        keys,
+        with_position(steps, ["label"], ["probability"], "misses"),
+        ["label"],
         positives="sum(hits)",
         negatives="sum(misses)",
         roc_area=f"try_divide({pairs_in_order}, CAST(sum(hits) AS double) * sum(misses))",
-        mean_probability="sum(predicted) / sum(hits + misses)",
+        mean_probability="sum(probability * (hits + misses)) / sum(hits + misses)",
         positive_share="sum(hits) / sum(hits + misses)",
     )

@@ -1,51 +1,53 @@
 """Predicting which bookings will be lost to a no-show or a cancellation.
 
-One regression for the whole estate covers channel, weekday, time of day and party size. Each venue then gets
-its own shift in log-odds, shrunk towards none where it has few bookings.
+One regression for the whole estate covers weekday, time of day and party size. Each booking channel, and after that
+each venue, then gets its own shift in log-odds, shrunk towards none where it has few bookings. The shifts are
+tables, so there may be any number of channels and venues.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.numbers import money, total
-from menuledger.functions.sql import literal, literals
 from menuledger.functions.times import DAYPART_ENDS, WEEKDAYS, day_number, daypart
 from menuledger.models import logistic
 from menuledger.operators.bookings import IS_LOST
-from menuledger.operators.frames import SITE, aggregate, derive
+from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.sinks.files import read_back
 from menuledger.sinks.runs import Run, latest_run
 from menuledger.workspace import store
 
-# Channels beyond the commonest share the baseline.
-MAX_CHANNELS = 40
-# A party larger than this is taken to behave like one of this size.
-LARGEST_PARTY = 14
-# Venues are thought to differ by about 0.3 in log-odds; this is 1 / 0.3².
-VENUE_PRIOR_PRECISION = 11
 
+class _Effect(NamedTuple):
+    key: str
+    key_type: str
+    # How much the key's values are thought to differ, in log-odds.
+    usual_size: float
+
+    @property
+    def schema(self) -> str:
+        return f"{self.key} {self.key_type}, shift double"
+
+
+_EFFECTS = {"channel_shifts": _Effect("channel", "string", 1.0), "venue_shifts": _Effect("site_id", "bigint", 0.3)}
+_CHANNEL = "coalesce(booking_source, '')"
 _TRAITS = {
-    "channel": "coalesce(booking_source, '')",
     "day_no": f"coalesce({day_number('booking_datetime')}, 0)",
     "part_of_day": f"coalesce({daypart('booking_datetime')}, '')",
-    "party": f"least(greatest(coalesce(covers, 0), 0), {LARGEST_PARTY})",
+    "party": "greatest(coalesce(covers, 0), 0)",
+}
+_FEATURES = {
+    "log of party size": "ln(greatest(party, 1))",
+    "party size unknown": "party = 0",
+    **{name: f"day_no = {number}" for number, name in enumerate(WEEKDAYS, 1)},
+    **{name: f"part_of_day = '{name}'" for name in DAYPART_ENDS},
 }
-_VENUE_SHIFTS = "site_id bigint, venue_shift double"
-
-
-def _features(channels: list[str]) -> dict[str, str]:
-    return {
-        "party size": f"party / {LARGEST_PARTY}",
-        "party size unknown": "party = 0",
-        **{name: f"day_no = {number}" for number, name in enumerate(WEEKDAYS, 1)},
-        **{name: f"part_of_day = '{name}'" for name in DAYPART_ENDS},
-        **{f"channel {name}": f"channel = {literal(name)}" for name in channels},
-    }
 
 
 def outcomes(bookings: DataFrame) -> DataFrame:
@@ -53,50 +55,64 @@ def outcomes(bookings: DataFrame) -> DataFrame:
     return derive(bookings.where("booking_datetime IS NOT NULL"), lost=IS_LOST).drop("status").distinct()
 
 
+def _shifts(cells: DataFrame, effect: _Effect) -> DataFrame:
+    """For each value of the key: the log of its odds of loss, as seen, over those that ``log_odds`` expect.
+
+    What was seen is blended with imagined bookings that went as expected, as many as the effect's usual size implies.
+    """
+    expected = total(money(f"bookings * {logistic.probability('log_odds')}"))
+    groups = aggregate(
+        cells,
+        [effect.key],
+        losses="sum(IF(lost, bookings, 0))",
+        arrivals="sum(IF(lost, 0, bookings))",
+        rate=f"least(greatest(CAST({expected} AS double) / sum(bookings), 1e-9), 1 - 1e-9)",
+    )
+    variance = f"{effect.usual_size**2!r}D"
+    shift = f"log1p({variance} * losses * (1 - rate)) - log1p({variance} * arrivals * rate)"
+    return groups.selectExpr(effect.key, f"{shift} AS shift")
+
+
+def _shifted(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+    return derive(lookup(rows, shifts, shifts.columns[:1]), log_odds="log_odds + coalesce(shift, 0)").drop("shift")
+
+
 @dataclass(frozen=True)
 class NoShowModel:
     """A fitted model, as saved in a folder."""
 
-    channels: list[str]
     coefficients: dict[str, float]
-    venue_shifts: DataFrame
+    shifts: list[DataFrame]
 
     @classmethod
     def train(cls, past_outcomes: DataFrame, run: Run) -> NoShowModel:
         """Fit on :func:`outcomes` rows and save in the run. Alike bookings enter the fit as one count."""
-        spark = past_outcomes.sparkSession
-        cells = aggregate(derive(past_outcomes, **_TRAITS), ["site_id", *_TRAITS, "lost"], bookings="count(1)")
-        cells = store(cells, "booking-cells")
-        by_channel = aggregate(cells, ["channel"], rarity="-sum(bookings)")
-        channels = [row.channel for row in by_channel.orderBy("rarity", "channel").take(MAX_CHANNELS)]
-        features = _features(channels)
-        # With rare channels merged there are under 70,000 kinds of booking, however many bookings there are.
-        merged = derive(cells, channel=f"IF(channel IN ({literals(channels) or 'NULL'}), channel, NULL)")
-        kinds = aggregate(merged, [*_TRAITS, "lost"], bookings="sum(bookings)").repartition(1)
-        coefficients = logistic.fit(kinds, features, "lost", weight="bookings")
-
-        expected = derive(cells, p=logistic.probability(logistic.log_odds(features, coefficients)))
-        surprise, evidence = (total(money(f"bookings * {term}")) for term in ("(CAST(lost AS int) - p)", "p * (1 - p)"))
-        shifts = aggregate(
-            expected, SITE, venue_shift=f"CAST({surprise} AS double) / ({evidence} + {VENUE_PRIOR_PRECISION})"
-        )
-        run.write("venue_shifts", shifts, "parquet")
-        logistic.save_parameters(spark, {"channels": channels, "coefficients": coefficients}, run)
-        return cls(channels, coefficients, run.read("venue_shifts", _VENUE_SHIFTS, "parquet"))
+        described = derive(past_outcomes, channel=_CHANNEL, **_TRAITS)
+        cells = store(aggregate(described, ["site_id", "channel", *_TRAITS, "lost"], bookings="count(1)"), "cells")
+        kinds = store(aggregate(cells, [*_TRAITS, "lost"], bookings="sum(bookings)"), "booking-kinds")
+        coefficients = logistic.fit(kinds, _FEATURES, "lost", weight="bookings")
+        logistic.save_parameters(cells.sparkSession, coefficients, run)
+
+        expected, shifts = derive(cells, log_odds=logistic.log_odds(_FEATURES, coefficients)), []
+        for name, effect in _EFFECTS.items():
+            run.write(name, _shifts(expected, effect), "parquet")
+            shifts.append(run.read(name, effect.schema, "parquet"))
+            expected = _shifted(expected, shifts[-1])
+        return cls(coefficients, shifts)
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> NoShowModel:
         """The model that was last trained into an output folder."""
         folder = latest_run(spark, output)
-        shifts = read_back(spark, f"{folder}/venue_shifts", _VENUE_SHIFTS, "parquet")
-        return cls(venue_shifts=shifts, **logistic.load_parameters(spark, folder))
+        shifts = [read_back(spark, f"{folder}/{name}", effect.schema, "parquet") for name, effect in _EFFECTS.items()]
+        return cls(logistic.load_parameters(spark, folder), shifts)
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """Add each booking's ``probability`` of being lost. Unknown values and new venues get the baseline."""
-        estate = logistic.log_odds(_features(self.channels), self.coefficients)
-        shifted = derive(lookup(bookings, self.venue_shifts, SITE), **_TRAITS)
-        chance = logistic.probability(f"{estate} + coalesce(venue_shift, 0)")
-        return shifted.selectExpr(*bookings.columns, f"{chance} AS probability")
+        rows = derive(bookings, channel=_CHANNEL, **_TRAITS, log_odds=logistic.log_odds(_FEATURES, self.coefficients))
+        for shifts in self.shifts:
+            rows = _shifted(rows, shifts)
+        return rows.selectExpr(*bookings.columns, f"{logistic.probability('log_odds')} AS probability")
 
 
 def train_and_test(bookings: DataFrame, test_from: date, output: str) -> DataFrame:
@@ -104,6 +120,6 @@ def train_and_test(bookings: DataFrame, test_from: date, output: str) -> DataFra
     known = store(outcomes(bookings), "booking-outcomes")
     is_past = f"booking_datetime < TIMESTAMP_NTZ '{test_from.isoformat()}'"
     with Run(bookings.sparkSession, output) as run:
-        scored = NoShowModel.train(known.where(is_past), run).score(known.where(f"NOT {is_past}"))
-        run.write("quality", logistic.quality(scored, "lost"), "json")
+        scored = store(NoShowModel.train(known.where(is_past), run).score(known.where(f"NOT {is_past}")), "scores")
+        run.write("quality", logistic.quality(derive(scored, label="'lost'"), "lost"), "json")
         return scored

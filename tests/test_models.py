@@ -5,6 +5,7 @@ import math
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def test_no_show_model(spark, sample_folder, tmp_path):
     assert roc_area(scored, "lost") >= 0.65
     assert abs(np.mean([row["probability"] - row["lost"] for row in scored])) <= 0.06
     (reported,) = written_json(results(spark, tmp_path) / "quality")
-    assert reported["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-4)
+    assert reported["roc_area"] == pytest.approx(roc_area(scored, "lost"), abs=1e-12)
 
     # Neither the outcomes under test nor the order of the rows may move any probability.
     all_lost = F.expr("IF(booking_datetime >= '2024-10-01', 'No-show', status)")
@@ -60,6 +61,23 @@ def test_no_show_model_with_next_to_nothing_to_learn_from(spark, tmp_path, earli
     assert 0 <= scored["probability"] <= 1
 
 
+def test_a_rare_channel_among_thousands_gets_its_own_effect(cluster, tmp_path):
+    # Forty channels have 100 bookings each, the next has 30 that are all lost, and 5,000 more have one each.
+    channel = "CASE WHEN id < 4000 THEN id % 40 WHEN id < 4030 THEN 40 ELSE id END"
+    past = cluster.range(9030).selectExpr(
+        "id AS booking_id",
+        "id % 3 AS site_id",
+        "TIMESTAMP_NTZ '2024-05-01 19:00' AS booking_datetime",
+        "2 + id % 7 AS covers",
+        f"concat('channel ', {channel}) AS booking_source",
+        "IF(id DIV 40 % 10 = 3 OR booking_source = 'channel 40', 'No-show', 'Arrived') AS status",
+    )
+    coming = past.withColumn("booking_datetime", F.expr("TIMESTAMP_NTZ '2024-10-02 19:00'"))
+    chances = by_key(no_shows.train_and_test(past.union(coming), TEST_FROM, str(tmp_path)), "booking_id", "probability")
+    assert len(chances) == 9030 and all(0 < chance < 1 for chance in chances.values())
+    assert chances[4010] > 0.6 and chances[0] == pytest.approx(0.1, abs=0.03)
+
+
 def test_label_model(spark, large, tmp_path):
     labels = large.tables["item_labels"]
     scored = rows_of(item_labels.train_and_test(large.performance, labelled_dishes(labels), str(tmp_path)))
@@ -67,7 +85,7 @@ def test_label_model(spark, large, tmp_path):
     reported = {row["label"]: row["roc_area"] for row in written_json(results(spark, tmp_path) / "quality")}
     for label, rows in grouped([row for row in scored if row["held_out"]], "label").items():
         assert roc_area(rows, "reviewed") >= (0.65 if label in ("high_waste", "risk") else 0.75)
-        assert reported[label] == pytest.approx(roc_area(rows, "reviewed"), abs=1e-3)
+        assert reported[label] == pytest.approx(roc_area(rows, "reviewed"), abs=1e-12)
 
     def chances(rows):
         return {(row["site_id"], row["item_name"], row["label"]): row["probability"] for row in rows}
@@ -113,15 +131,16 @@ def test_the_days_under_test_do_not_affect_the_forecast(large):
     assert forecasts(altered) == forecasts(large.tally("day"))
 
 
-def test_the_outlook_continues_a_weekly_pattern_past_a_reset_clock(spark):
-    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(70)]
-    lines = [sale("Pie", 40 if day.weekday() == 5 else 10, day.isoformat()) for day in days]
-    lines.append(sale("Pie", 1, "2042-03-04"))
-    outlook = by_key(
-        demand.forecast_ahead(analysis_of(spark, order_lines=lines).tally("day")), "sale_date", "forecast_units"
-    )
+def test_the_outlook_follows_the_week_and_ignores_reset_clocks(spark):
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(140)]
+    usual = [0, 10, 10, 10, 10, 40, 10]
+    lines = [sale("Pie", usual[day.weekday()], day.isoformat(), site_id=site) for day in days for site in (1, 2)]
+    lines += [sale("Pie", 900, day, site_id=2) for day in ("1970-01-01", "2042-03-03", "2042-03-04", "2042-03-09")]
+    outlook = grouped(rows_of(demand.forecast_ahead(analysis_of(spark, order_lines=lines).tally("day"))), "site_id")
     ahead = [days[-1] + timedelta(days=n) for n in range(1, 15)]
-    assert outlook == {day: pytest.approx(40 if day.weekday() == 5 else 10, rel=0.15) for day in ahead}
+    for site in (1, 2):
+        forecasts = {row["sale_date"]: row["forecast_units"] for row in outlook[site]}
+        assert forecasts == {day: pytest.approx(usual[day.weekday()]) for day in ahead}
 
 
 def spread_of(points, groups):
@@ -149,13 +168,14 @@ def test_archetypes_are_close_to_the_best_grouping(spark, tricky_folder):
     assert spread_of(points, groups) <= 1.25 * best
 
 
-def test_archetypes_from_a_small_summary_are_as_good_and_repeatable(large):
-    shares = archetypes.course_shares(large.performance)
-    points, from_all = checked_archetypes(archetypes.assign_archetypes(shares))
-    _, from_few = checked_archetypes(archetypes.assign_archetypes(shares, summary_size=60))
-    _, reshuffled = checked_archetypes(archetypes.assign_archetypes(shares.repartition(7), summary_size=60))
-    assert spread_of(points, from_few) <= 1.1 * spread_of(points, from_all)
-    assert (from_few == reshuffled).all()
+def test_archetypes_of_thousands_of_mixes_are_as_tight_as_the_true_kinds_and_repeatable(spark):
+    chance, kinds = np.random.default_rng(0), np.repeat(range(4), [2400, 500, 90, 10])
+    mixes = np.array([chance.dirichlet(5 + 150 * np.eye(6)[kind]) for kind in kinds])
+    shares = spark.createDataFrame(pa.table({"site_id": range(len(kinds)), **dict(zip(archetypes.SHARES, mixes.T))}))
+    points, groups = checked_archetypes(archetypes.assign_archetypes(shares))
+    _, reshuffled = checked_archetypes(archetypes.assign_archetypes(shares.repartition(7)))
+    assert spread_of(points, groups) <= 1.01 * spread_of(points, kinds)
+    assert (groups == reshuffled).all()
 
 
 def test_there_are_no_more_archetypes_than_distinct_mixes(spark):
