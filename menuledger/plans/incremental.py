@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from menuledger.functions.numbers import AMOUNT, MONEY, money
 from menuledger.functions.times import month_label
 from menuledger.operators import loading, tallies
-from menuledger.operators.frames import ITEM, aggregate, derive, union_all
+from menuledger.operators.frames import ITEM, derive
 from menuledger.operators.menu_history import parse_changes
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.stored_table import Batch, StoredTable, venue_buckets
+from menuledger.sinks.stored_table import Batch, StoredTable, sums, venue_buckets
 from menuledger.sources.schemas import SCHEMAS
 from menuledger.workspace import run_together
 
@@ -42,20 +42,21 @@ class StoredMenu:
 
     _VALUES = ("category", "sell_price", "cost_per_unit", "gp_per_unit", "last_change_id", "effective_at")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self._spark = spark
         schema = (
             f"site_id bigint, item_name string, category string, sell_price {AMOUNT}, cost_per_unit {AMOUNT},"
             " gp_per_unit decimal(12,2), last_change_id bigint, effective_at timestamp_ntz"
         )
-        self.table = StoredTable(spark, f"{folder}/menu", schema, venue_buckets(spark))
+        latest = {name: f"max_by({name}, struct(effective_at, last_change_id))" for name in self._VALUES}
+        self.table = StoredTable(spark, f"{folder}/menu", schema, venue_buckets(settings), fold=latest)
         self.invalid_changes = StoredTable(
             spark, f"{folder}/invalid_changes", f"{SCHEMAS['menu_changes']}, reason string", "year(received_at)"
         )
 
     def start_from(self, menu: DataFrame) -> None:
         """Store the loaded menu that the changes apply to. Only the first call has an effect."""
-        self.table.merge(Batch("starting menu"), menu, self._latest)
+        self.table.append(Batch("starting menu"), derive(menu, last_change_id="NULL", effective_at="NULL"))
 
     def apply(self, delivery: str, menu_changes: DataFrame) -> None:
         """Merge a delivery of raw changes, setting the invalid ones aside. A repeated delivery changes nothing."""
@@ -67,7 +68,7 @@ class StoredMenu:
         )
         invalid = parsed.where("fault IS NOT NULL").selectExpr("raw.*", "fault AS reason").distinct()
         writes = [
-            partial(self.table.merge, Batch(delivery), valid.select(*ITEM, *self._VALUES), self._latest),
+            partial(self.table.append, Batch(delivery), valid),
             partial(self.invalid_changes.append, Batch(delivery), invalid),
         ]
         run_together(self._spark, writes)
@@ -76,25 +77,20 @@ class StoredMenu:
         """The dishes now on the menus, each with the change that last decided it, if any."""
         return self.table.read().where("sell_price IS NOT NULL").drop("effective_at")
 
-    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = f"max_by(struct({', '.join(self._VALUES)}), struct(effective_at, last_change_id))"
-        return aggregate(union_all([stored, changes]), ITEM, latest=latest).select(*ITEM, "latest.*")
-
 
 class MonthlyItemTotals:
     """Lines, units, revenue and profit per venue, month and dish, kept at ``location``.
 
-    A delivery rewrites only the months in which it has sales, and earlier deliveries are never read again.
+    A delivery adds its own sums, valued by the menu of the day, and earlier deliveries are never read again.
     """
 
-    _KEYS = ("site_id", "year_month", "item_name")
-
     def __init__(self, spark: SparkSession, location: str, menu: DataFrame, settings: Settings = DEFAULTS) -> None:
         schema = (
             "site_id bigint, year_month string, item_name string, line_count bigint, units_sold bigint,"
             f" revenue {MONEY}, gross_profit {MONEY}"
         )
-        self.table = StoredTable(spark, location, schema, "year_month")
+        measures = sums("line_count", "units_sold", "revenue", "gross_profit")
+        self.table = StoredTable(spark, location, schema, "year_month", fold=measures)
         self._prices = menu.select(*ITEM, "sell_price", "gp_per_unit")
         self._settings = settings
 
@@ -102,19 +98,14 @@ class MonthlyItemTotals:
         """Add a delivery of raw till lines, unless one of that name has been added before."""
         lines = loading.parse_lines(order_lines, self._settings.day_first)
         sold = tallies.tally(lines, "month").where("line_count > 0")
-        by_month = sold.selectExpr(*ITEM, f"{month_label('month')} AS year_month", "line_count", "units_sold")
-        self.table.merge(Batch(delivery), by_month, self._add)
+        valued = derive(
+            sold.join(self._prices, ITEM, "left"),
+            year_month=month_label("month"),
+            revenue=money("coalesce(units_sold * sell_price, 0)"),
+            gross_profit=money("coalesce(units_sold * gp_per_unit, 0)"),
+        )
+        self.table.append(Batch(delivery), valued)
 
     def current(self) -> DataFrame:
         """The totals of all deliveries so far."""
         return self.table.read()
-
-    def _add(self, stored: DataFrame, sold: DataFrame) -> DataFrame:
-        totals = aggregate(
-            union_all([stored, sold]), self._KEYS, line_count="sum(line_count)", units_sold="sum(units_sold)"
-        )
-        return derive(
-            totals.join(self._prices, ITEM, "left"),
-            revenue=money("coalesce(units_sold * sell_price, 0)"),
-            gross_profit=money("coalesce(units_sold * gp_per_unit, 0)"),
-        )

@@ -35,12 +35,10 @@ def sheets(analysis: Analysis) -> dict[str, DataFrame]:
     return {name: report(sheet) for name, sheet in rows.items()}
 
 
-def _replace_venues(rows: DataFrame, sites: DataFrame, location: str, file_format: str) -> DataFrame:
-    """Put in ``rows`` for whatever the sheet held on ``sites``, so a venue that now has no rows loses its old ones."""
-    spark = rows.sparkSession
-    table = StoredTable(spark, location, rows.schema.toDDL(), venue_buckets(spark), file_format)
-    buckets = table.parts_of(sites)
-    table.replace(buckets, table.read(buckets).join(sites, SITE, "left_anti").unionByName(rows))
+def _replace_venues(rows: DataFrame, analysis: Analysis, location: str, file_format: str) -> DataFrame:
+    """Put in ``rows`` for whatever the sheet held on the venues, so one that now has no rows loses its old ones."""
+    table = StoredTable(rows.sparkSession, location, rows.schema.toDDL(), venue_buckets(analysis.settings), file_format)
+    table.replace_venues(analysis.venues, rows)
     return table.read()
 
 
@@ -52,8 +50,8 @@ def export_report_sheets(analysis: Analysis, output: str, file_format: str = "pa
     if file_format not in ("parquet", "csv"):
         raise ValueError("Sheets are written as 'parquet' or 'csv'")
     analysis.keep("menu", "waste_tally", tallies=REPORT_GRAINS).keep("items", "waste")
-    sites, contents = analysis.venues.select(SITE), sheets(analysis)
-    writes = [partial(_replace_venues, rows, sites, f"{output}/{name}", file_format) for name, rows in contents.items()]
+    contents = sheets(analysis)
+    writes = [partial(_replace_venues, contents[name], analysis, f"{output}/{name}", file_format) for name in contents]
     written = zip(contents, run_together(analysis.tables.spark, writes))
     rows = union_all(sheet.selectExpr("site_id", f"'{name}' AS sheet") for name, sheet in written)
     return aggregate(rows, ["site_id", "sheet"], row_count="count(1)")

@@ -39,6 +39,9 @@ class Settings:
     # Give each venue its own folder of results. Handy for a few venues; for millions, shared files are far cheaper.
     folder_per_venue: bool = False
 
+    # A new stored table spreads its venues over this many folders, and reading one venue opens one of them.
+    venue_buckets: int = 8
+
     # Shown in briefs. Without a label, the dates of the sales are shown.
     period_label: str | None = None
     default_currency: str = "GBP"
@@ -50,8 +53,9 @@ class Settings:
         for name in ("premium_price_change", "puzzle_price_change", "mains_price_change", "cost_inflation"):
             if getattr(self, name) <= -1:
                 raise ValueError(f"{name} must be above -1")
-        if self.hours_per_employee <= 0:
-            raise ValueError("hours_per_employee must be positive")
+        for name in ("hours_per_employee", "venue_buckets"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
         if isinstance(self.mains_keywords, str):
             raise ValueError("mains_keywords must be a list of words")
 

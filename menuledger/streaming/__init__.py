@@ -1,6 +1,6 @@
 """Jobs that follow the live till feed.
 
 Lines can arrive weeks late and carry the time of a reset clock, so any watermark would lose some. The jobs
-therefore keep their state in stored tables rather than in executor memory, and each batch updates the parts
-of those tables that it touches.
+therefore keep their state in stored tables rather than in executor memory, and each batch writes only its own
+rows or sums to them.
 """

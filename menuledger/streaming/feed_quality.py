@@ -10,9 +10,14 @@ from menuledger.operators.gates import MAX_BAD_DATE_SHARE, MAX_UNMATCHED_SHARE
 from menuledger.operators.loading import IS_SALE, parse_lines
 from menuledger.operators.matching import with_menu_flag
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.stored_table import Batch, StoredTable, add_up
+from menuledger.sinks.stored_table import Batch, StoredTable, sums
 
 _KEYS = ("site_id", "arrival_date")
+_DAY_TOTALS = {
+    **sums("raw_lines", "bad_time_lines", "loaded_lines", "unmatched_lines"),
+    "date_alert": f"sum(bad_time_lines) > {MAX_BAD_DATE_SHARE} * sum(raw_lines)",
+    "menu_alert": f"sum(unmatched_lines) > {MAX_UNMATCHED_SHARE} * sum(loaded_lines)",
+}
 
 
 class FeedQuality:
@@ -24,7 +29,7 @@ class FeedQuality:
             " unmatched_lines bigint, date_alert boolean, menu_alert boolean"
         )
         self.folder = folder
-        self.days = StoredTable(spark, f"{folder}/days", schema, month_label("arrival_date"))
+        self.days = StoredTable(spark, f"{folder}/days", schema, month_label("arrival_date"), fold=_DAY_TOTALS)
         self._menu = menu
         self._settings = settings
 
@@ -34,32 +39,17 @@ class FeedQuality:
         return parsed.selectExpr(*ITEM, "order_time", "qty", f"{calendar_date('received_at')} AS arrival_date")
 
     def process(self, lines: DataFrame, batch: Batch) -> None:
-        """Add the batch's counts and judge the touched days again."""
+        """Add the batch's counts. A day's alerts follow from all its counts whenever it is read."""
         by_name = aggregate(
             lines,
             [*ITEM, "arrival_date"],
-            lines="count(1)",
-            untimed="count_if(order_time IS NULL)",
-            loaded=f"count_if({IS_SALE})",
+            raw_lines="count(1)",
+            bad_time_lines="count_if(order_time IS NULL)",
+            loaded_lines=f"count_if({IS_SALE})",
         )
-        counts = aggregate(
-            with_menu_flag(by_name, self._menu),
-            _KEYS,
-            raw_lines="sum(lines)",
-            bad_time_lines="sum(untimed)",
-            loaded_lines="sum(loaded)",
-            unmatched_lines="sum(IF(on_menu, 0, loaded))",
-        )
-        self.days.merge(batch, counts, self._judge)
+        matched = derive(with_menu_flag(by_name, self._menu), unmatched_lines="IF(on_menu, 0, loaded_lines)")
+        self.days.append(batch, aggregate(matched, _KEYS, **_DAY_TOTALS))
 
     def current(self) -> DataFrame:
         """Every venue's days so far, with or without an alert."""
         return self.days.read()
-
-    @staticmethod
-    def _judge(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        return derive(
-            add_up(_KEYS)(stored, counts),
-            date_alert=f"bad_time_lines > {MAX_BAD_DATE_SHARE} * raw_lines",
-            menu_alert=f"unmatched_lines > {MAX_UNMATCHED_SHARE} * loaded_lines",
-        )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.numbers import AMOUNT, money
 from menuledger.operators.classification import classify
-from menuledger.operators.frames import ITEM, aggregate, derive
+from menuledger.operators.frames import ITEM, SITE, aggregate, derive
 from menuledger.operators.loading import parse_lines, sales_of
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.stored_table import Batch, StoredTable, venue_buckets
+from menuledger.workspace import stored
 
 
 class MenuClasses:
@@ -21,9 +22,9 @@ class MenuClasses:
             " units_sold bigint, volume_cutoff double, menu_class string"
         )
         self.folder = folder
-        self.classes = StoredTable(spark, f"{folder}/classes", schema, venue_buckets(spark))
+        self.classes = StoredTable(spark, f"{folder}/classes", schema, venue_buckets(settings))
         self._settings = settings
-        self.classes.append(Batch("starting menu"), classify(derive(menu, units_sold="0L"), settings))
+        self.classes.replace_venues(menu, classify(derive(menu, units_sold="0L"), settings), Batch("starting menu"))
 
     def prepare(self, order_lines: DataFrame) -> DataFrame:
         """The dish and quantity of each sale."""
@@ -31,7 +32,13 @@ class MenuClasses:
 
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Add the batch's units and class the touched venues again, since one dish's sales move the cut-off for all."""
-        self.classes.merge(batch, aggregate(lines, ITEM, new_units="sum(qty)"), self._reclassify)
+        if self.classes.has_applied(batch):
+            return
+        with stored(aggregate(lines, ITEM, new_units="sum(qty)"), "new-units") as sold:
+            sites = sold.select(SITE).distinct()
+            before = self.classes.read_venues(sites).drop("volume_cutoff", "menu_class")
+            items = derive(before.join(sold, ITEM, "left"), units_sold="units_sold + coalesce(new_units, 0)")
+            self.classes.replace_venues(sites, classify(items, self._settings), batch)
 
     def current(self) -> DataFrame:
         """Every dish with its sales and class so far."""
@@ -43,7 +50,3 @@ class MenuClasses:
             "volume_cutoff",
             "menu_class",
         )
-
-    def _reclassify(self, stored: DataFrame, sold: DataFrame) -> DataFrame:
-        items = derive(stored.join(sold, ITEM, "left"), units_sold="units_sold + coalesce(new_units, 0)")
-        return classify(items.drop("volume_cutoff", "menu_class"), self._settings)

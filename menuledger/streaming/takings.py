@@ -10,7 +10,7 @@ from menuledger.operators.frames import ITEM, aggregate, derive
 from menuledger.operators.loading import parse_lines, sales_of
 from menuledger.operators.skew import lookup
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.stored_table import Batch, StoredTable, add_up
+from menuledger.sinks.stored_table import Batch, StoredTable, sums
 from menuledger.streaming.ingest import ARRIVAL_MONTH, unseen_lines
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -26,7 +26,8 @@ class DaypartTakings:
             f" revenue {MONEY}, gross_profit {MONEY}, late_lines bigint"
         )
         self.folder = folder
-        self.totals = StoredTable(spark, f"{folder}/totals", schema, month_label("sale_date"))
+        measures = sums("line_count", "units", "revenue", "gross_profit", "late_lines")
+        self.totals = StoredTable(spark, f"{folder}/totals", schema, month_label("sale_date"), fold=measures)
         self.counted = StoredTable(
             spark, f"{folder}/counted_lines", "line_id bigint, received_at date", ARRIVAL_MONTH
         )
@@ -45,7 +46,7 @@ class DaypartTakings:
         """
         with unseen_lines(lines, self.counted) as fresh:
             takings = self._takings(fresh, aggregate(lines, ITEM, row_count="count(1)"))
-            self.totals.merge(batch, takings, add_up(_KEYS))
+            self.totals.append(batch, takings)
             self.counted.append(batch, lines)
 
     def current(self) -> DataFrame:

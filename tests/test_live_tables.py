@@ -1,6 +1,5 @@
 """Stored tables, deliveries and the feed: stops, repeats and late arrivals change nothing."""
 
-import json
 from datetime import datetime
 from pathlib import Path
 
@@ -8,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from menuledger import Analysis, storage
+from menuledger import Analysis, Settings, storage
 from menuledger.operators.frames import report
 from menuledger.plans.incremental import MonthlyItemTotals, StoredMenu, split_by_arrival
 from menuledger.sinks import stored_table
-from menuledger.sinks.stored_table import Batch, StoredTable, add_up
+from menuledger.sinks.stored_table import Batch, StoredTable, sums
 from menuledger.streaming.feed import follow, replay
 from menuledger.streaming.feed_quality import FeedQuality
 from menuledger.streaming.ingest import SalesIngest
@@ -59,18 +58,48 @@ def counts(spark, **by_month):
     return spark.createDataFrame(list(by_month.items()), COUNTS)
 
 
-def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), COUNTS, "month")
-    table.merge(Batch("first"), counts(spark, jan=1, feb=2), add_up(["month"]))
-    january = table.read(["jan"]).inputFiles()
-    for name in ("second", "third", "second"):
-        table.merge(Batch(name), counts(spark, feb=10, mar=5), add_up(["month"]))
+def rows_written_last(table):
+    folder = max(Path(table.location).glob("batch-*"), key=lambda path: int(path.name.split("-")[1]))
+    return [row for file in folder.glob("part=*/*.parquet") for row in pq.read_table(file).to_pylist()]
+
+
+def test_a_batch_writes_only_its_own_sums_and_readers_fold_them(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), COUNTS, "month", fold=sums("n"))
+    table.append(Batch("first"), counts(spark, jan=1, feb=2))
+    for name in ("second", "third", "second", "first", "third"):
+        table.append(Batch(name), counts(spark, feb=10, mar=5))
 
     reopened = StoredTable.open(spark, str(tmp_path))
     assert by_key(reopened.read(), "month", "n") == {"jan": 1, "feb": 22, "mar": 10}
-    assert reopened.read(["jan"]).inputFiles() == january
+    assert sorted(row["n"] for row in rows_written_last(table)) == [5, 10]
     assert [batch.source for batch in reopened.applied] == ["first", "second", "third"]
-    assert [Path(folder).name[:7] for folder in reopened.unused_folders()] == ["batch-2"]
+    assert reopened.unused_folders() == []
+    assert "second" not in max((tmp_path / "_commits").glob("*.json")).read_text()
+
+
+def test_replaced_venues_stay_replaced_when_folders_are_merged(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 2)
+    table = StoredTable(cluster, str(tmp_path), "site_id bigint, n bigint", "site_id % 2", "csv")
+    for values in ["(1, 1), (2, 1), (3, 1), (4, 1)", "(1, 2)", "(2, 2)", "(1, 3)", "(3, NULL)", "(2, 3)"]:
+        rows = cluster.sql(f"VALUES {values} AS change (site_id, n)")
+        table.replace_venues(rows, rows.dropna())
+    assert by_key(StoredTable.open(cluster, str(tmp_path)).read(), "site_id", "n") == {1: 3, 2: 3, 4: 1}
+    assert len(list(tmp_path.glob("batch-*"))) - len(table.unused_folders()) == 2
+
+
+def test_one_venues_batch_writes_only_that_venues_rows(spark, tricky, tmp_path):
+    name = tricky.menu.where("site_id = 4").first().item_name
+    lines = frame(spark, "order_lines", [sale(name, site_id=4)])
+    job = MenuClasses(spark, str(tmp_path), tricky.menu)
+    job.process(job.prepare(lines), Batch("feed"))
+    assert [row["site_id"] for row in rows_written_last(job.classes)] == [4] * tricky.menu.where("site_id = 4").count()
+
+    menu = StoredMenu(spark, str(tmp_path), Settings(venue_buckets=3))
+    menu.start_from(tricky.menu)
+    edit = dish(name, site_id=4, change_type="upsert", effective_at=datetime(2024, 5, 1))
+    menu.apply("one edit", frame(spark, "menu_changes", [edit]))
+    assert [row["item_name"] for row in rows_written_last(menu.table)] == [name]
+    assert len(list((tmp_path / "menu").glob("batch-1-*/part=*"))) == 3
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
@@ -82,7 +111,7 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
 
 
 def test_appends_are_gathered_before_a_part_splinters(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PART", 3)
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 4)
     table = StoredTable(spark, str(tmp_path), COUNTS, "month")
     for number in range(5):
         table.append(Batch("feed", number), counts(spark, jan=number))
@@ -173,5 +202,4 @@ def test_quarantined_lines_keep_their_raw_values(spark, tricky, tmp_path):
 
 def test_a_table_of_one_file_is_replayed_in_several_batches(spark, tricky, tricky_folder, tmp_path):
     replay(spark, f"{tricky_folder}/order_lines.parquet", FeedQuality(spark, str(tmp_path), tricky.menu))
-    last_commit = max((tmp_path / "days/_commits").glob("*.json"))
-    assert json.loads(last_commit.read_text())["applied"] == {"feed": 2}
+    assert StoredTable.open(spark, str(tmp_path / "days")).applied == [Batch("feed", number) for number in range(3)]
