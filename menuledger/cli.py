@@ -6,6 +6,7 @@ Exit status: 0 on success, 1 if a health check finds a venue unfit, 2 if the arg
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from argparse import Namespace
@@ -22,17 +23,20 @@ from menuledger.operators.loading import menu_items, parse_menu
 from menuledger.plans import foreign_files, till_export
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.briefs import export_briefs
+from menuledger.plans.cleanup import clean_up
 from menuledger.plans.full_analysis import run_full_analysis
 from menuledger.plans.health_check import check_health
 from menuledger.plans.incremental import MonthlyItemTotals, StoredMenu
 from menuledger.plans.insight_documents import export_insight_graphs
 from menuledger.plans.report_sheets import export_report_sheets
+from menuledger.plans.run_history import compare_runs, record_run
+from menuledger.plans.upload_audit import audit_uploads
 from menuledger.plans.uploaded_files import analyse_uploads, conform_uploads, gather_till_uploads, scan_uploads
 from menuledger.queries import all_queries
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.runs import publish
 from menuledger.sources.errors import InputError
-from menuledger.sources.exports import read_complete_export
+from menuledger.sources.exports import read_complete_export, require_columns
 from menuledger.sources.tables import Locations, Tables
 from menuledger.streaming.feed import follow
 from menuledger.streaming.feed_quality import FeedQuality
@@ -66,6 +70,8 @@ _OPTIONS = {
     "data": ("folder that holds the raw tables as <name>.parquet", {}),
     "output": ("folder to write to", {}),
     "model": ("output folder of a training command", {}),
+    "earlier": ("folder of a recorded run", {}),
+    "later": ("folder of a later recorded run", {}),
     "delivery": ("name under which the delivery is recorded; by default its location", {}),
     "site": ("refresh only this venue; may be repeated", {"type": int, "action": "append"}),
     "format": ("format of the output", {"choices": ("parquet", "csv"), "default": "parquet"}),
@@ -87,9 +93,9 @@ def _locations(args: Namespace) -> Locations:
 
 def _analysis(spark: SparkSession, args: Namespace) -> Analysis:
     tables = Tables.from_locations(spark, _locations(args), args.settings)
-    if tables.missing_columns:
-        raise InputError(f"Required columns are missing: {tables.missing_columns}")
-    return Analysis(tables.of_sites(args.site) if getattr(args, "site", None) else tables, args.settings)
+    chosen = tables.of_sites(args.site) if getattr(args, "site", None) else tables
+    require_columns(chosen.faults)
+    return Analysis(chosen, args.settings)
 
 
 def _read(spark: SparkSession, args: Namespace, location: str, table: str) -> DataFrame:
@@ -112,6 +118,21 @@ def _health(spark: SparkSession, args: Namespace) -> int:
     return 0 if verdicts.where("NOT passed").isEmpty() else UNFIT
 
 
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Apply the routine fixes, and write cleaned files with a log of every change."""
+    clean_up(_analysis(spark, args).tables, args.output, args.settings).show()
+
+
+def _record(spark: SparkSession, args: Namespace) -> None:
+    """Add a run of totals, classes and insights to a history."""
+    record_run(_analysis(spark, args), args.output)
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Show and write what changed between two recorded runs."""
+    compare_runs(spark, args.earlier, args.later, args.output).drop("settings").show()
+
+
 def _sheets(spark: SparkSession, args: Namespace) -> None:
     """Write or refresh the nine report sheets."""
     export_report_sheets(_analysis(spark, args), args.output, args.format).show()
@@ -137,6 +158,11 @@ def _conform_uploads(spark: SparkSession, args: Namespace) -> None:
     conform_uploads(spark, args.input, args.output, args.settings).show()
 
 
+def _audit_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Follow every uploaded record to the loaded data, and write those that were skipped with the reason."""
+    audit_uploads(spark, args.input, args.output, args.settings).show()
+
+
 def _gather_tills(spark: SparkSession, args: Namespace) -> None:
     """Gather a folder of till exports, each with its own header and encoding, into one table."""
     publish(spark, args.output, args.format, pos_export=gather_till_uploads(spark, args.input))
@@ -165,7 +191,7 @@ def _prepare_foreign(spark: SparkSession, args: Namespace) -> None:
 
 def _update_menu(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of changes into the stored menu; the first run also needs the starting menu."""
-    menu = StoredMenu(spark, args.output)
+    menu = StoredMenu(spark, args.output, args.settings)
     if args.menu:
         menu.start_from(_menu(spark, args))
     menu.apply(args.delivery or args.changes, _read(spark, args, args.changes, "menu_changes"))
@@ -209,7 +235,9 @@ def _score_labels(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made query on a data folder, and show or write its result."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    writes_reports = args.output and "output" in inspect.signature(query).parameters
+    result = query(spark, args.data, f"{args.output}/reports") if writes_reports else query(spark, args.data)
     if args.output:
         publish(spark, args.output, args.format, **{args.name: result})
     else:
@@ -221,12 +249,16 @@ _EXTRA_INPUTS = "waste staff bookings venues settings"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str, str]] = {
     "analyse": (_analyse, "menu sales output", _EXTRA_INPUTS),
     "health": (_health, "menu sales output", "waste venues min-score settings"),
+    "clean": (_clean, "menu sales output", "waste venues settings"),
+    "record": (_record, "menu sales output", "waste settings"),
+    "compare": (_compare, "earlier later output", ""),
     "sheets": (_sheets, "menu sales output", f"{_EXTRA_INPUTS} format site"),
     "insights": (_insights, "menu sales output", _EXTRA_INPUTS),
     "briefs": (_briefs, "menu sales output", _EXTRA_INPUTS),
     "scan-uploads": (_scan_uploads, "input output", ""),
     "conform-uploads": (_conform_uploads, "input output", "settings"),
     "analyse-uploads": (_analyse_uploads, "input output", "settings"),
+    "audit-uploads": (_audit_uploads, "input output", "settings"),
     "gather-tills": (_gather_tills, "input output", "format"),
     "prepare-till": (_prepare_till, "input output", "settings"),
     "analyse-till": (_analyse_till, "input output", "settings"),

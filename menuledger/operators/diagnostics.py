@@ -6,11 +6,9 @@ Each source is folded to one row of counters per venue, and all its rules read t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from menuledger.functions.numbers import parse_amount, parse_count
+from menuledger.functions.numbers import parse_count, parse_exact
 from menuledger.functions.sql import first_label, literal
 from menuledger.functions.text import is_blank
 from menuledger.functions.times import parse_time, whole_days_between
@@ -22,13 +20,19 @@ from menuledger.operators.frames import (
     apply_rules,
     derive,
     derive_once,
+    union_all,
     with_site_figures,
 )
+from menuledger.operators.skew import lookup, row_numbers
+from menuledger.workspace import store
 
 MISSING_COLUMNS_PENALTY = 50
 # The one finding that loading puts right by itself.
 IS_AUTO_FIXABLE = "check_name = 'zero_qty'"
 _RAW_NAME = "coalesce(item_name, '')"
+_MAKES_A_LOSS = "cost > price AND price > 0"
+_SOURCE = ["site_id", "source"]
+_FINDING = [*_SOURCE, "check_name"]
 
 
 def _check(measure: str, severity: str, penalty: str, recommendation: str, when: str | None = None) -> dict[str, str]:
@@ -110,23 +114,68 @@ WASTE_CHECKS = {
     "negative_qty": _check("negative_waste_rows", "'warning'", "15", "Correct waste records with a negative quantity."),
     "high_qty": _check("high_waste_rows", "'info'", "0", "Check that waste is recorded in portions, not grams."),
 }
+SOURCE_CHECKS = {"menu": MENU_CHECKS, "sales": SALES_CHECKS, "waste": WASTE_CHECKS}
+
+# A source's file that cannot be used. Such a finding stands in for all others on that source.
+FILE_CHECKS = {
+    "unreadable_input": {
+        **_check("1", "'critical'", "100", "", when="unreadable"),
+        "recommendation": "concat('Supply a readable export in the place of ', file, '.')",
+    },
+    "missing_columns": {
+        **_check("size(missing)", "'critical'", str(MISSING_COLUMNS_PENALTY), "", when="NOT unreadable"),
+        "recommendation": "concat('Add or rename these columns in ', file, ': ', array_join(missing, ', '), '.')",
+    },
+}
+# CSV records that could not be split. They weigh as unreadable times do, which lose as much.
+RECORD_CHECKS = {
+    "over_long_records": {
+        **_check("lost", "IF(lost > 0.05 * records, 'critical', 'warning')", "least(30, 200 * lost / records)", ""),
+        "recommendation": "concat('Put quotes around values that hold commas, as in ', file, '.')",
+    },
+}
 
 
-def findings(counters: DataFrame, checks: Rules) -> DataFrame:
-    """One row per venue and check that its counters trip."""
+def findings(counters: DataFrame, checks: Rules, *more: str) -> DataFrame:
+    """One row per venue and check that its counters trip, with any ``more`` columns."""
     tripped = apply_rules(counters, checks, "check_name")
-    return tripped.select("site_id", "check_name", "severity", "penalty", "measure", "recommendation")
+    return tripped.selectExpr("site_id", "check_name", "severity", "penalty", "measure", "recommendation", *more)
+
+
+def source_findings(counters: DataFrame) -> DataFrame:
+    """The findings on menu, sales and waste, each with its ``source``, from all three sets of counters."""
+    return union_all(findings(counters, checks, f"'{source}' AS source") for source, checks in SOURCE_CHECKS.items())
+
 
+def _source_rows(counters: DataFrame) -> DataFrame:
+    counts = ", ".join(f"'{source}', {source}_rows" for source in SOURCE_CHECKS)
+    return counters.selectExpr("site_id", f"stack({len(SOURCE_CHECKS)}, {counts}) AS (source, source_rows)")
 
-def missing_columns_check(columns: Sequence[str]) -> Rules:
-    """The finding that stands in for all others when a source lacks required columns."""
-    advice = f"Add or rename these columns: {', '.join(columns)}."
-    return {"missing_columns": _check(str(len(columns)), "'critical'", str(MISSING_COLUMNS_PENALTY), advice)}
 
+def with_lost_records(found: DataFrame, counters: DataFrame, over_long: DataFrame) -> DataFrame:
+    """Add a finding for each venue and source of which ``over_long`` records were set aside."""
+    lost = aggregate(over_long, _SOURCE, lost="count(1)", file="min(file)").join(_source_rows(counters), _SOURCE)
+    return union_all([found, findings(derive(lost, records="lost + source_rows"), RECORD_CHECKS, "source")])
 
-def unreadable_check(reason: str) -> Rules:
-    """The finding for a source that is absent or cannot be read at all."""
-    return {"unreadable_input": _check("1", "'critical'", "100", f"Supply a readable export. {reason}")}
+
+def with_file_faults(found: DataFrame, faults: DataFrame) -> DataFrame:
+    """Put each venue's unusable files in the place of its findings on their source.
+
+    Names cannot be compared with a menu that has none, so those findings go too.
+    """
+    refused = aggregate(
+        faults,
+        _SOURCE,
+        unreadable="bool_or(unreadable)",
+        file="min_by(file, struct(NOT unreadable, file))",
+        missing="sort_array(array_distinct(flatten(collect_set(missing_columns))))",
+    )
+    nameless = refused.where("source = 'menu' AND array_contains(missing, 'item_name')")
+    compares_names = "check_name IN ('unmatched_items', 'unsold_items')"
+    standing = union_all(
+        [found.where(f"NOT {compares_names}"), found.where(compares_names).join(nameless, SITE, "left_anti")]
+    )
+    return union_all([standing.join(refused, _SOURCE, "left_anti"), findings(refused, FILE_CHECKS, "source")])
 
 
 def _counted(sites: DataFrame, rows: DataFrame, **counters: str) -> DataFrame:
@@ -137,15 +186,19 @@ def _listed_names(menu_rows: DataFrame) -> DataFrame:
     return aggregate(derive(menu_rows, item_name=_RAW_NAME), ITEM, listings="count(1)")
 
 
+def _priced(menu_rows: DataFrame) -> DataFrame:
+    return derive_once(menu_rows, price=parse_exact("sell_price"), cost=parse_exact("cost_per_unit"))
+
+
 def menu_counters(sites: DataFrame, menu_rows: DataFrame) -> DataFrame:
     """What :data:`MENU_CHECKS` read, for each of ``sites``."""
     return _counted(
         sites,
-        derive_once(menu_rows, price=parse_amount("sell_price"), cost=parse_amount("cost_per_unit")),
+        _priced(menu_rows),
         menu_rows="count(1)",
         repeated_rows=f"count(1) - count(DISTINCT {_RAW_NAME})",
         blank_categories=f"count_if({is_blank('category')})",
-        loss_rows="count_if(cost > price AND price > 0)",
+        loss_rows=f"count_if({_MAKES_A_LOSS})",
         free_rows="count_if(price <= 0)",
         extreme_rows="count_if(price > 100 OR (price > 0 AND price < 1))",
         distinct_prices="count(DISTINCT nullif(sell_price, ''))",
@@ -153,10 +206,8 @@ def menu_counters(sites: DataFrame, menu_rows: DataFrame) -> DataFrame:
     )
 
 
-def sales_counters(
-    sites: DataFrame, menu_rows: DataFrame, order_lines: DataFrame, day_first: bool = False
-) -> DataFrame:
-    """What :data:`SALES_CHECKS` read, for each of ``sites``. ``span_days`` is null without a readable time."""
+def sales_names(menu_rows: DataFrame, order_lines: DataFrame, day_first: bool = False) -> DataFrame:
+    """Each name that a venue sold or lists, with counts of its raw ``lines`` and its ``listings``, or null for none."""
     lines = derive_once(order_lines, order_time=parse_time("order_datetime", day_first), qty=parse_count("qty"))
     sold_names = aggregate(
         derive(lines, item_name=_RAW_NAME),
@@ -168,6 +219,11 @@ def sales_counters(
         earliest="min(order_time)",
         latest="max(order_time)",
     )
+    return sold_names.join(_listed_names(menu_rows), ITEM, "full")
+
+
+def sales_counters(sites: DataFrame, names: DataFrame) -> DataFrame:
+    """What :data:`SALES_CHECKS` read, from :func:`sales_names`. ``span_days`` is null without a readable time."""
     counters = {
         "sales_rows": "sum(lines)",
         "bad_dates": "sum(untimed)",
@@ -178,13 +234,12 @@ def sales_counters(
         "unsold_names": "count_if(lines IS NULL)",
         "listed_rows": "sum(listings)",
     }
-    names = sold_names.join(_listed_names(menu_rows), ITEM, "full")
     figures = aggregate(names, SITE, span_days=whole_days_between("min(earliest)", "max(latest)"), **counters)
     return with_site_figures(sites.select(SITE), figures, zero=list(counters))
 
 
-def waste_counters(sites: DataFrame, menu_rows: DataFrame, waste_log: DataFrame) -> DataFrame:
-    """What :data:`WASTE_CHECKS` read, for each of ``sites``."""
+def waste_names(menu_rows: DataFrame, waste_log: DataFrame) -> DataFrame:
+    """Each name that a venue wrote off, with counts of its raw ``records`` and its ``listings``, or null for none."""
     wasted_names = aggregate(
         derive(waste_log, item_name=_RAW_NAME, portions=parse_count("waste_qty")),
         ITEM,
@@ -192,11 +247,50 @@ def waste_counters(sites: DataFrame, menu_rows: DataFrame, waste_log: DataFrame)
         negative="count_if(portions < 0)",
         high="count_if(portions > 100)",
     )
+    return wasted_names.join(_listed_names(menu_rows), ITEM, "left")
+
+
+def waste_counters(sites: DataFrame, names: DataFrame) -> DataFrame:
+    """What :data:`WASTE_CHECKS` read, from :func:`waste_names`."""
     return _counted(
         sites,
-        wasted_names.join(_listed_names(menu_rows), ITEM, "left"),
+        names,
         waste_rows="sum(records)",
         unknown_waste_names="count_if(listings IS NULL)",
         negative_waste_rows="sum(negative)",
         high_waste_rows="sum(high)",
     )
+
+
+def finding_items(
+    found: DataFrame, counters: DataFrame, menu_rows: DataFrame, sold: DataFrame, wasted: DataFrame
+) -> DataFrame:
+    """Every name behind the :func:`source_findings` on duplicated, loss-making, unmatched and dominant dishes.
+
+    ``sold`` and ``wasted`` are :func:`sales_names` and :func:`waste_names`.
+    """
+
+    def suspects(names: DataFrame, source: str, row_count: str, **conditions: str) -> DataFrame:
+        rules = {check: {"when": condition} for check, condition in conditions.items()}
+        met = apply_rules(names, rules, "check_name")
+        return met.selectExpr(*ITEM, f"'{source}' AS source", "check_name", f"{row_count} AS name_rows")
+
+    listed = aggregate(
+        derive(_priced(menu_rows), item_name=_RAW_NAME), ITEM, listings="count(1)", losses=f"count_if({_MAKES_A_LOSS})"
+    )
+    menu_count = "IF(check_name = 'negative_gp', losses, listings)"
+    names = [
+        suspects(listed, "menu", menu_count, duplicate_names="listings > 1", negative_gp="losses > 0"),
+        suspects(sold, "sales", "lines", unmatched_items="listings IS NULL", dominant_item="item_name <> ''"),
+        suspects(wasted, "waste", "records", unmatched_items="listings IS NULL"),
+    ]
+    reported = found.select(*_FINDING, "severity").join(_source_rows(counters), _SOURCE)
+    named = lookup(union_all(names), reported, _FINDING, "inner")
+    return named.where("check_name <> 'dominant_item' OR 2 * name_rows > source_rows").selectExpr(
+        *_FINDING, "item_name", "severity", "name_rows AS row_count", "name_rows / source_rows AS row_share"
+    )
+
+
+def ranked_items(items: DataFrame) -> DataFrame:
+    """Number each finding's :func:`finding_items` from the commonest, without bringing them to one task."""
+    return row_numbers(store(items, "finding-items"), _FINDING, ["-row_count", "item_name"], "ordinal")

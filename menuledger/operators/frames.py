@@ -85,6 +85,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_given(frames: Iterable[DataFrame | None]) -> DataFrame | None:
+    """:func:`union_all` of the frames that are not None, if there are any."""
+    given = [frame for frame in frames if frame is not None]
+    return union_all(given) if given else None
+
+
 def report(frame: DataFrame, *columns: str) -> DataFrame:
     """The given columns, or all, with exact decimals turned into doubles for the reader."""
     decimals = {column.name for column in frame.schema if isinstance(column.dataType, DecimalType)}

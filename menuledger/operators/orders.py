@@ -1,4 +1,4 @@
-"""Counting orders, as opposed to lines, without shuffling every order id."""
+"""Orders, as opposed to lines: how many there are, and which dishes they hold together."""
 
 from __future__ import annotations
 
@@ -6,31 +6,28 @@ from pyspark.sql import DataFrame
 
 from menuledger.functions.numbers import total
 from menuledger.functions.times import month_label, month_start
-from menuledger.operators.frames import ITEM, aggregate, derive
+from menuledger.operators.frames import ITEM, SITE, aggregate, derive
+from menuledger.operators.skew import lookup
+from menuledger.workspace import store
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8%, and next to exact below a thousand orders.
 SKETCH_LOG_SIZE = 14
+MIN_PAIR_ORDERS = 2
 
 
-def estimated_orders(sales: DataFrame, menu: DataFrame) -> DataFrame:
+def estimated_orders(sales: DataFrame, menu: DataFrame, line_counts: DataFrame | None = None) -> DataFrame:
     """The estimated number of orders and average bill per venue and month, and over all months as 'all'.
 
-    Sketches merge, so one per dish and month rides along with the pass that totals revenue, and an order
-    that spans dishes or months is still counted once.
+    Lines are priced as they are read and folded into one sketch per venue and month. Sketches merge, so an order
+    that spans months counts once in 'all'.
     """
-    by_dish = aggregate(
-        derive(sales.where("order_id IS NOT NULL"), month=month_start("order_time")),
-        [*ITEM, "month"],
-        lines="count(1)",
-        units="sum(qty)",
-        orders=f"hll_sketch_agg(order_id, {SKETCH_LOG_SIZE})",
-    )
+    priced = lookup(sales.where("order_id IS NOT NULL"), menu.select(*ITEM, "sell_price"), ITEM, "left", line_counts)
     by_month = aggregate(
-        by_dish.join(menu.select(*ITEM, "sell_price"), ITEM, "left"),
+        derive(priced, month=month_start("order_time")),
         ["site_id", "month"],
-        lines="sum(lines)",
-        revenue=total("units * sell_price"),
-        orders="hll_union_agg(orders)",
+        lines="count(1)",
+        revenue=total("CAST(qty AS int) * sell_price"),
+        orders=f"hll_sketch_agg(order_id, {SKETCH_LOG_SIZE})",
     )
     periods = aggregate(
         derive(by_month, year_month=f"explode(array({month_label('month')}, 'all'))"),
@@ -40,3 +37,44 @@ def estimated_orders(sales: DataFrame, menu: DataFrame) -> DataFrame:
         approx_orders="greatest(hll_sketch_estimate(hll_union_agg(orders)), 1)",
     )
     return derive(periods, revenue_per_order="CAST(revenue AS double) / approx_orders")
+
+
+def baskets(sales: DataFrame, menu: DataFrame, line_counts: DataFrame | None = None) -> DataFrame:
+    """Each set of listed ``items`` that a venue's guests ordered, and in how many ``orders``. The menu bounds a set."""
+    listed = lookup(sales.where("order_id IS NOT NULL"), menu.select(*ITEM, "item_id"), ITEM, "inner", line_counts)
+    orders = aggregate(listed, ["site_id", "order_id"], items="sort_array(collect_set(item_id))")
+    return store(aggregate(orders, ["site_id", "items"], orders="count(1)"), "baskets")
+
+
+def dish_pairings(ordered: DataFrame, classified: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
+    """Each two dishes, both ways round, that ``min_orders`` orders hold together, from a venue's :func:`baskets`.
+
+    ``confidence`` is the share of the item's orders that also hold the partner, and ``lift`` how many times likelier
+    that is than for any order.
+    """
+    held = ordered.selectExpr("*", "posexplode(items) AS (place, item_id)")
+    pairs = aggregate(
+        derive(held, partner_id="explode(slice(items, place + 2, size(items)))"),
+        ["site_id", "item_id", "partner_id"],
+        pair_orders="sum(orders)",
+    ).where(f"pair_orders >= {min_orders}")
+    both_ways = pairs.selectExpr(
+        "site_id", "pair_orders", "stack(2, item_id, partner_id, partner_id, item_id) AS (item_id, partner_id)"
+    )
+    dishes = aggregate(held, ["site_id", "item_id"], item_orders="sum(orders)").join(classified, ["site_id", "item_id"])
+    items = dishes.selectExpr("site_id", "item_id", "item_name", "item_orders", "menu_class AS item_class")
+    partners = items.toDF(*[name.replace("item", "partner") for name in items.columns])
+    with_totals = items.join(aggregate(ordered, SITE, site_orders="sum(orders)"), SITE)
+    return (
+        both_ways.join(with_totals, ["site_id", "item_id"])
+        .join(partners, ["site_id", "partner_id"])
+        .selectExpr(
+            *ITEM,
+            "partner_name",
+            *[f"{scope}_orders" for scope in ("pair", "item", "partner", "site")],
+            "pair_orders / item_orders AS confidence",
+            "CAST(pair_orders AS double) * site_orders / (CAST(item_orders AS double) * partner_orders) AS lift",
+            "item_class",
+            "partner_class",
+        )
+    )

@@ -69,24 +69,24 @@ def suggest_menu_matches(name_tally: DataFrame, menu: DataFrame, max_edits: int
 
 
 def _one_edit_links(spellings: DataFrame, min_length: int) -> DataFrame:
-    """Enough links (``a``, ``b``) to connect all spellings that are one edit apart.
+    """Enough links (``a``, ``b``) between ids to connect all spellings that are one edit apart.
 
     A spelling matches a pattern for each character it could replace and each gap it could fill with a wildcard.
     Spellings with a common pattern are all within one edit, so linking each to the least of them is enough.
     """
     slots = spellings.where(f"length(spelling) >= {min_length}").selectExpr(
-        "spelling", "explode(sequence(0, 2 * length(spelling))) AS slot"
+        "node", "spelling", "explode(sequence(0, 2 * length(spelling))) AS slot"
     )
     before, after = "substr(spelling, 1, shiftright(slot, 1))", "substr(spelling, shiftright(slot + 1, 1) + 1)"
-    # Two hashes make a 128-bit fingerprint, so finding the few shared patterns shuffles no text.
+    # Two hashes make a 128-bit fingerprint, so no text is shuffled, however long a name is.
     patterns = slots.selectExpr(
-        "spelling", f"xxhash64({before}, {after}) AS pattern", f"xxhash64(1, {after}, {before}) AS pattern_check"
+        "node", f"xxhash64({before}, {after}) AS pattern", f"xxhash64(1, {after}, {before}) AS pattern_check"
     )
     keys = ["pattern", "pattern_check"]
     shared = store(aggregate(patterns, keys, row_count="count(1)").where("row_count > 1"), "shared-patterns")
     # At most one spelling per Unicode character shares a pattern, which bounds the window.
     return patterns.join(shared, keys, "left_semi").selectExpr(
-        "spelling AS a", f"min(spelling) OVER (PARTITION BY {', '.join(keys)}) AS b"
+        "node AS a", f"min(node) OVER (PARTITION BY {', '.join(keys)}) AS b"
     )
 
 
@@ -95,12 +95,10 @@ def dish_name_clusters(menu: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> D
 
     Each cluster goes by the name that most venues use.
     """
-    names = store(derive(aggregate(menu, ["item_name"], site_count="count(1)"), spelling="lower(item_name)"), "names")
-    components = connected_components(_one_edit_links(names.select("spelling").distinct(), min_length))
-    clustered = derive(
-        names.join(components.withColumnRenamed("node", "spelling"), "spelling", "left"),
-        component="coalesce(component, spelling)",
-    )
+    counted = aggregate(menu, ["item_name"], site_count="count(1)")
+    names = store(derive(counted, spelling="lower(item_name)", node="unhex(md5(spelling))"), "names")
+    components = connected_components(_one_edit_links(names.select("node", "spelling").distinct(), min_length))
+    clustered = derive(names.join(components, "node", "left"), component="coalesce(component, node)")
     clusters = aggregate(
         clustered,
         ["component"],

@@ -21,6 +21,7 @@ from menuledger.workspace import store
 GRAINS = {
     "name": ("item_name",),
     "day": ("sale_date",),
+    "dish_day": ("item_name", "sale_date"),
     "month": ("item_name", "month"),
     "quarter": ("item_name", "quarter"),
     "weekday": ("item_name", "day_no"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from menuledger.functions.numbers import money, ratio, total
 from menuledger.functions.times import DAYPART_ENDS, WEEKDAYS, day_name, month_label, whole_days_between
-from menuledger.operators.frames import ITEM, SITE, aggregate, derive
+from menuledger.operators.frames import ITEM, SITE, aggregate, derive, union_all
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store
 
@@ -88,13 +88,21 @@ def _extremes(revenues: dict[str, str], period: str) -> dict[str, str]:
 
 def trading_peaks(weekday_daypart_tally: DataFrame, rates: DataFrame) -> DataFrame:
     """Each venue's best and worst weekday and daypart by revenue, and its reliance on Friday and Saturday."""
-    cells = _takings(weekday_daypart_tally, rates, "day_no", "daypart")
+    return _peaks(_takings(weekday_daypart_tally, rates, "day_no", "daypart"))
+
+
+def peaks_of_tables(weekdays: DataFrame, dayparts: DataFrame) -> DataFrame:
+    """:func:`trading_peaks` for a job that has :func:`sales_by_weekday` and :func:`sales_by_daypart` at hand."""
+    return _peaks(union_all([weekdays, derive(dayparts, has_clock_times="TRUE")]))
+
+
+def _peaks(cells: DataFrame) -> DataFrame:
     days = {name: f"day_{no}" for no, name in enumerate(WEEKDAYS, 1)}
     parts = {name: f"part_{no}" for no, name in enumerate(sorted(DAYPART_ENDS))}
     venues = aggregate(
         cells,
         SITE,
-        fri_sat_share=ratio(total("IF(day_no IN (5, 6), revenue, 0)"), total("revenue")),
+        fri_sat_share=ratio(total("IF(day_no IN (5, 6), revenue, 0)"), total("IF(day_no > 0, revenue, 0)")),
         **{column: f"sum(IF({day_name('day_no')} = '{name}', revenue, NULL))" for name, column in days.items()},
         **{
             column: f"IF(bool_or(has_clock_times), sum(IF(daypart = '{name}', revenue, NULL)), NULL)"

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 
 from menuledger.functions.numbers import total
 from menuledger.functions.quantiles import quantile_weight
-from menuledger.functions.sql import case, first_label, joined_labels, literal
+from menuledger.functions.sql import case, first_label, joined_labels
 from menuledger.functions.text import contains_any
 from menuledger.functions.times import whole_days_between
-from menuledger.operators.frames import ITEM, SITE, aggregate, apply_rules, derive, with_site_figures
+from menuledger.operators.frames import ITEM, SITE, aggregate, apply_rules, derive, union_all, with_site_figures
 from menuledger.settings import DEFAULTS, Settings
 
 _FINDING = ("site_id", "check_name", "severity", "CAST(measure AS bigint) AS measure")
@@ -103,13 +101,23 @@ def input_findings(summary: DataFrame) -> DataFrame:
     return apply_rules(summary, INPUT_CHECKS, "check_name").selectExpr(*_FINDING)
 
 
-def missing_column_findings(sites: DataFrame, missing: Mapping[str, Sequence[str]]) -> DataFrame:
-    """An error at each of ``sites`` for every input that lacks required columns, with their number."""
-    rules = {
-        f"missing_{source}_columns": {"severity": "'error'", "measure": literal(len(columns))}
-        for source, columns in missing.items()
-    }
-    return apply_rules(sites.select(SITE), rules, "check_name").selectExpr(*_FINDING)
+def with_file_findings(
+    findings: DataFrame, sites: DataFrame, faults: DataFrame | None, over_long: DataFrame | None
+) -> DataFrame:
+    """Add a warning where records were set aside. An error for missing columns replaces all else on its venue."""
+
+    def found(rows: DataFrame, name: str, severity: str, measure: str) -> DataFrame:
+        counted = aggregate(rows, ["site_id", "source"], measure=measure).join(sites, SITE, "left_semi")
+        named = derive(counted, check_name=f"format_string('{name}', source)", severity=f"'{severity}'")
+        return named.selectExpr(*_FINDING)
+
+    if over_long is not None:
+        findings = union_all([findings, found(over_long, "over_long_%s_records", "warning", "count(1)")])
+    if faults is not None:
+        columns = derive(faults, missing="explode(missing_columns)")
+        errors = found(columns, "missing_%s_columns", "error", "count(DISTINCT missing)")
+        findings = union_all([findings.join(errors, SITE, "left_anti"), errors])
+    return findings
 
 
 def _menu_profile(menu: DataFrame, waste_tally: DataFrame) -> DataFrame:

@@ -133,6 +133,11 @@ class Analysis:
         """The lines with a readable time and at least one unit."""
         return loading.sales_of(self.lines).select(*SALES_COLUMNS)
 
+    @cached_property
+    def line_counts(self) -> DataFrame:
+        """The number of till lines per venue and name, for joins that must split hot keys."""
+        return loading.lines_per_name(self.tables["order_lines"])
+
     @cached_property
     def parsed_waste(self) -> DataFrame:
         """Every waste record, typed."""
@@ -169,9 +174,8 @@ class Analysis:
     @cached_property
     def input_findings(self) -> DataFrame:
         """Errors, warnings and notes on what was loaded."""
-        if self.tables.missing_columns:
-            return validation.missing_column_findings(self.venues, self.tables.missing_columns)
-        return validation.input_findings(self.input_summary)
+        findings = validation.input_findings(self.input_summary)
+        return validation.with_file_findings(findings, self.venues, self.tables.faults, self.tables.over_long_records)
 
     @cached_property
     def quality_profile(self) -> DataFrame:
@@ -212,6 +216,11 @@ class Analysis:
         """Totals per menu section."""
         return performance.category_summary(self.performance)
 
+    @cached_property
+    def reconciliation(self) -> DataFrame:
+        """Whether each venue's headline agrees with the sum of its menu sections."""
+        return validation.compare_totals(self.topline, self.categories)
+
     # Operations
 
     @cached_property
@@ -249,6 +258,11 @@ class Analysis:
         """Takings per part of the day."""
         return timeline.sales_by_daypart(self.tally("daypart"), self.dish_rates)
 
+    @cached_property
+    def peaks(self) -> DataFrame:
+        """The strongest and weakest weekday and daypart, and the share of Friday and Saturday."""
+        return timeline.peaks_of_tables(self.weekdays, self.dayparts)
+
     # Advice
 
     @cached_property

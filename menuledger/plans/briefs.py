@@ -1,7 +1,7 @@
 """One Markdown brief per venue, holding every figure that a consultant needs to write the report.
 
-Each section is a table of lines. The lines are put together per venue only at the end, when there are a few
-hundred at most: all long lists have been cut to their top ten or twenty by then.
+Each section is a table of lines. The lines are put together per venue only at the end, when there is one per
+employee and month and a few hundred more: the lists of dishes are top tens.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from menuledger.operators.classification import MENU_CLASSES
 from menuledger.operators.frames import SITE, aggregate, union_all, with_site_figures
 from menuledger.operators.insights import waste_strategy
 from menuledger.plans.analysis import REPORT_GRAINS, Analysis
-from menuledger.plans.insight_documents import reliability_notes
+from menuledger.plans.data_notes import data_notes
 from menuledger.sinks.runs import Run
 from menuledger.workspace import store
 
-STAFF_SHOWN = 20
 NOTHING_TO_REPORT = "Nothing to report."
 
 _ITEM_CELLS = {
@@ -88,7 +87,7 @@ def _topline(analysis: Analysis) -> list[_Tables]:
     }
     return [
         _Tables(("Topline",), analysis.topline, "0", headline),
-        _Tables(("Limits of the data",), reliability_notes(analysis.reliability), "position", {"Note": "note"}),
+        _Tables(("Limits of the data",), data_notes(analysis), "position", {"Note": "note"}),
         _Tables(("Menu sections",), analysis.categories, "-total_revenue", sections),
     ]
 
@@ -117,10 +116,19 @@ def _operations(analysis: Analysis) -> list[_Tables]:
         "Covers": "total_covers",
         "Lost": percent_text("no_show_rate_pct / 100"),
     }
+    peaks = {
+        "Strongest day": "strongest_day",
+        "Weakest day": "weakest_day",
+        "Strongest part of the day": "strongest_daypart",
+        "Weakest part of the day": "weakest_daypart",
+        "Friday and Saturday": percent_text("fri_sat_share"),
+    }
     return [
+        _Tables(("Peaks",), analysis.peaks, "0", peaks),
+        _Tables(("Months",), analysis.months, "replace(year_month, '-')", {"Month": "year_month", **_PERIOD_CELLS}),
         _Tables(("Days of the week",), analysis.weekdays, "day_no", {"Day": "day_of_week", **_PERIOD_CELLS}),
         _Tables(("Parts of the day",), analysis.dayparts, "-revenue", {"Part": "daypart", **_PERIOD_CELLS}),
-        _Tables(("Staff",), analysis.staff.where(f"ordinal <= {STAFF_SHOWN}"), "ordinal", staff),
+        _Tables(("Staff",), analysis.staff, "ordinal", staff),
         _Tables(("Bookings",), analysis.booking_days, "day_no", bookings),
     ]
 
@@ -194,9 +202,10 @@ def briefs(analysis: Analysis) -> DataFrame:
 
 def export_briefs(analysis: Analysis, output: str) -> DataFrame:
     """Write each venue's brief as text into its own folder, in a run under ``output``, and return the briefs."""
-    analysis.keep("menu", "waste_tally", "booking_days", tallies=REPORT_GRAINS).keep("items", "reliability")
+    analysis.keep("menu", "waste_tally", "booking_days", tallies=REPORT_GRAINS)
+    analysis.keep("items", "quality_profile", "months", "weekdays", "dayparts", "staff")
     analysis.keep("topline", "insights", "scenarios", "opportunities", "risks")
     finished = store(briefs(analysis), "briefs")
-    with Run(analysis.tables.spark, output) as run:
+    with Run(analysis.tables.spark, output, analysis.settings) as run:
         run.write_per_venue("briefs", finished, "text", columns=["brief"])
     return finished

@@ -29,7 +29,7 @@ def prepare_strictly(spark: SparkSession, location: str, output: str, settings:
     The run under ``output`` holds each venue's ``sales`` and its ``menu`` of price points, and the ``refused_files``.
     """
     files = read_foreign_files(spark, location)
-    with Run(spark, output) as run:
+    with Run(spark, output, settings) as run:
         sales = foreign_sales.strict_sales(files, settings)
         _write_sales(run, sales)
         menu = derived_menus.menu_from_price_points(sales)
@@ -45,7 +45,7 @@ def prepare_leniently(spark: SparkSession, location: str, output: str, settings:
     columns and defaults, and a ``venue_report``.
     """
     files = read_foreign_files(spark, location)
-    with Run(spark, output) as run:
+    with Run(spark, output, settings) as run:
         sales = store(foreign_sales.lenient_sales(files, settings), "foreign-sales")
         _write_sales(run, sales)
         run.write_per_venue("menu", derived_menus.menu_from_mean_price(sales), "csv", ["ordinal"])

@@ -2,48 +2,90 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from menuledger.functions.sql import literal, literals
 from menuledger.operators import diagnostics, health
-from menuledger.operators.frames import SITE, Rules, derive, union_all, with_site_figures
+from menuledger.operators.frames import SITE, derive, union_given, with_site_figures
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.runs import Run
 from menuledger.sources.errors import InputError
-from menuledger.sources.exports import read_export
+from menuledger.sources.exports import KINDS, Export, read_export
+from menuledger.sources.headers import REQUIRED_COLUMNS
 from menuledger.sources.schemas import DEFAULT_SITE_ID, SCHEMAS
-from menuledger.sources.tables import Locations, empty_table
-from menuledger.workspace import store
-
-_SOURCES = {
-    "menu": ("menu_rows", diagnostics.MENU_CHECKS),
-    "sales": ("order_lines", diagnostics.SALES_CHECKS),
-    "waste": ("waste_log", diagnostics.WASTE_CHECKS),
-}
-# These compare names across sources, and say nothing unless both sides have names.
-_NAME_CHECKS = ("unmatched_items", "unsold_items")
-
-
-def _open_source(
-    spark: SparkSession, location: str | None, table: str, checks: Rules, settings: Settings
-) -> tuple[DataFrame, Rules, bool]:
-    """A source's rows, the checks to run on it, and whether it has dish names."""
-    if location is None:
-        return empty_table(spark, SCHEMAS[table]), checks, True
+from menuledger.sources.tables import Locations, Tables, empty_table
+from menuledger.workspace import run_together, store
+
+_INPUTS = ("menu_rows", "order_lines", "waste_log")
+_log = logging.getLogger(__name__)
+
+
+class HealthCheck:
+    """The ``findings`` on the raw menu, sales and waste of each venue. The till lines are read once, on creation."""
+
+    def __init__(self, tables: Tables, settings: Settings = DEFAULTS) -> None:
+        sites, self._menu_rows = tables["venues"].select(SITE), tables["menu_rows"]
+        folds = [
+            diagnostics.sales_names(self._menu_rows, tables["order_lines"], settings.day_first),
+            diagnostics.waste_names(self._menu_rows, tables["waste_log"]),
+            diagnostics.menu_counters(sites, self._menu_rows),
+        ]
+        self._sold, self._wasted, menus = run_together(tables.spark, [partial(store, rows, "health") for rows in folds])
+        counters = with_site_figures(
+            menus, diagnostics.sales_counters(sites, self._sold), diagnostics.waste_counters(sites, self._wasted)
+        )
+        self._counters = store(counters, "health-counters")
+        self.findings = diagnostics.source_findings(self._counters)
+        if tables.problems is not None:
+            self.findings = diagnostics.with_lost_records(self.findings, self._counters, tables.over_long_records)
+        if tables.faults is not None:
+            self.findings = diagnostics.with_file_faults(self.findings, tables.faults.join(sites, SITE, "left_semi"))
+
+    def verdicts(self, min_score: float = health.MIN_SCORE) -> DataFrame:
+        """Each venue's scores, whether it passes, and its first recommendations."""
+        return health.health_verdicts(self._counters, self.findings, min_score)
+
+    def finding_items(self) -> DataFrame:
+        """The names behind the findings that are about particular dishes."""
+        return diagnostics.finding_items(self.findings, self._counters, self._menu_rows, self._sold, self._wasted)
+
+
+def _try_to_read(spark: SparkSession, location: str | None, table: str, settings: Settings) -> Export | None:
     try:
-        export = read_export(spark, location, table, settings)
+        return read_export(spark, location, table, settings) if location else Export(empty_table(spark, SCHEMAS[table]))
     except InputError as error:
-        return empty_table(spark, SCHEMAS[table]), diagnostics.unreadable_check(str(error)), False
-    if export.missing_columns:
-        checks = diagnostics.missing_columns_check(export.missing_columns)
-    return export.rows, checks, "item_name" not in export.missing_columns
+        _log.warning("%s", error)
+        return None
 
 
-def _sites(spark: SparkSession, locations: Locations, rows: dict[str, DataFrame]) -> DataFrame:
-    """The venues to judge. With no list and no rows, there is still one venue to fail."""
+def _open_leniently(spark: SparkSession, locations: Locations, settings: Settings) -> Tables:
+    """The inputs, of which one that is absent or cannot be read at all is a fault of every venue."""
+    readers = [partial(_try_to_read, spark, getattr(locations, table), table, settings) for table in _INPUTS]
+    exports = {table: export for table, export in zip(_INPUTS, run_together(spark, readers)) if export}
+    rows = {table: exports[table].rows if table in exports else empty_table(spark, SCHEMAS[table]) for table in _INPUTS}
+    faults = union_given(export.faults for export in exports.values())
     if locations.venues:
-        return read_export(spark, locations.venues, "venues").rows.select(SITE)
-    found = store(rows["menu"].select(SITE).union(rows["sales"].select(SITE)).distinct().dropna(), "sites")
-    return spark.sql(f"SELECT {DEFAULT_SITE_ID}L AS site_id") if found.isEmpty() else found
+        sites = read_export(spark, locations.venues, "venues").rows.select(SITE)
+    else:
+        found = store(Tables(spark, faults=faults, **rows)["venues"].select(SITE), "sites")
+        # With no list and no rows, there is still one venue to fail.
+        sites = spark.sql(f"SELECT {DEFAULT_SITE_ID}L AS site_id") if found.isEmpty() else found
+    unread = [
+        derive(
+            sites,
+            source=literal(KINDS[table]),
+            file=literal(getattr(locations, table)),
+            missing_columns=f"array({literals(REQUIRED_COLUMNS[KINDS[table]])})",
+            unreadable="TRUE",
+        )
+        for table in _INPUTS
+        if table not in exports
+    ]
+    problems = union_given(export.problems for export in exports.values())
+    return Tables(spark, None, problems, union_given([faults, *unread]), venues=sites, **rows)
 
 
 def check_health(
@@ -55,28 +97,17 @@ def check_health(
 ) -> DataFrame:
     """Diagnose the raw menu, sales and optional waste, and return each venue's verdict.
 
-    The run under ``output`` holds all ``findings``, and the ``verdicts`` with their first recommendations.
-    Faulty input does not stop the job: it is what the job reports.
+    The run under ``output`` holds all ``findings``, the ``finding_items`` behind them, the ``verdicts`` with their
+    first recommendations, and any ``rejected_records`` and ``refused_files``. Faulty input does not stop the job: it
+    is what the job reports.
     """
-    rows, checks, has_names = {}, {}, {}
-    for source, (table, usual_checks) in _SOURCES.items():
-        opened = _open_source(spark, getattr(locations, table), table, usual_checks, settings)
-        rows[source], checks[source], has_names[source] = opened
-        if not has_names["menu"]:
-            checks[source] = {name: check for name, check in checks[source].items() if name not in _NAME_CHECKS}
-
-    sites = _sites(spark, locations, rows)
-    counters = with_site_figures(
-        diagnostics.menu_counters(sites, rows["menu"]),
-        diagnostics.sales_counters(sites, rows["menu"], rows["sales"], settings.day_first),
-        diagnostics.waste_counters(sites, rows["menu"], rows["waste"]),
-    )
-    counters = store(counters, "health-counters")
-    findings = union_all(
-        derive(diagnostics.findings(counters, checks[source]), source=f"'{source}'") for source in _SOURCES
-    )
-    verdicts = health.health_verdicts(counters, findings, min_score)
-    with Run(spark, output) as run:
-        run.write("findings", derive(findings, auto_fixable=diagnostics.IS_AUTO_FIXABLE), "json")
+    tables = _open_leniently(spark, locations, settings)
+    check = HealthCheck(tables, settings)
+    verdicts = check.verdicts(min_score)
+    with Run(spark, output, settings) as run:
+        run.write("findings", derive(check.findings, auto_fixable=diagnostics.IS_AUTO_FIXABLE), "json")
         run.write("verdicts", verdicts, "json")
+        run.write("finding_items", check.finding_items(), "json")
+        for name, rows in tables.input_reports().items():
+            run.write(name, rows, "json")
         return run.read("verdicts", verdicts.schema, "json")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menuledger.functions.sql import literals, ordered_list
+from menuledger.functions.sql import ordered_list
 from menuledger.operators.frames import SITE, aggregate, report
 from menuledger.plans.analysis import Analysis
+from menuledger.plans.data_notes import data_notes
 from menuledger.sinks.runs import Run
 
 INSIGHT_MEMBERS = (
@@ -24,24 +25,6 @@ INSIGHT_MEMBERS = (
 )
 INSIGHT_LISTS = {"opportunities": "opportunity", "risks": "risk"}
 
-# What each reason for a lost reliability point means to the venue.
-RELIABILITY_NOTES = {
-    "few_lines": "There are few sales, so figures for single dishes are noisy.",
-    "few_days": "Less than half a year is covered, so the season may colour the results.",
-    "date_gaps": "Some days between the first and the last sale have no sales.",
-    "no_menu": "No usable menu was supplied.",
-    "no_waste": "No waste could be costed, so profit after waste is overstated.",
-    "no_staff": "No staff roster was supplied.",
-    "no_bookings": "No bookings were supplied.",
-}
-_NOTE_OF_REASON = f"map({literals(text for entry in RELIABILITY_NOTES.items() for text in entry)})"
-
-
-def reliability_notes(reliability: DataFrame) -> DataFrame:
-    """One sentence per venue and reason for which it lost reliability points, with its ``position``."""
-    reasons = reliability.selectExpr("site_id", "posexplode(split(nullif(reasons, ''), ',')) AS (position, reason)")
-    return reasons.selectExpr("site_id", "position", f"{_NOTE_OF_REASON}[reason] AS note")
-
 
 def insight_graphs(analysis: Analysis) -> DataFrame:
     """Per venue with a menu: ``meta``, and its ``opportunities`` and ``risks`` in order of importance."""
@@ -69,10 +52,10 @@ def export_insight_graphs(analysis: Analysis, output: str) -> DataFrame:
     Returns each ``document`` as read back from its file, and as the ``graph`` that it parses to.
     """
     settings = analysis.settings
-    analysis.keep(tallies=("name", "day")).keep("insights", "reliability", "topline")
+    analysis.keep(tallies=("name", "day")).keep("insights", "quality_profile", "topline")
     graphs = insight_graphs(analysis)
-    notes = reliability_notes(analysis.reliability.join(analysis.venues, SITE, "left_semi"))
-    with Run(analysis.tables.spark, output, settings.folder_per_venue) as run:
+    notes = data_notes(analysis)
+    with Run(analysis.tables.spark, output, settings) as run:
         # A document names its venue in its meta; the column is only there to choose a folder by.
         run.write_for_venues("documents", graphs if settings.folder_per_venue else graphs.drop("site_id"), "json")
         run.write("reliability_notes", notes.selectExpr("concat('site ', site_id, ': ', note)"), "text")

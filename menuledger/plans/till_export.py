@@ -8,10 +8,10 @@ from menuledger.functions.numbers import ratio
 from menuledger.functions.text import clean_name
 from menuledger.operators import classification, loading, performance, tallies, till_exports
 from menuledger.operators.derived_menus import DERIVED_PRICE, menu_from_median_price
-from menuledger.operators.frames import ITEM, SITE, aggregate, derive, report
+from menuledger.operators.frames import ITEM, SITE, aggregate, derive, report, union_all
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.runs import Run
-from menuledger.sources.exports import read_export
+from menuledger.sources.exports import OVER_LONG, read_export
 from menuledger.workspace import store
 
 SALES_FILE = {
@@ -42,22 +42,27 @@ RESULT_COLUMNS = (
 
 
 def _prepare(spark: SparkSession, location: str, run: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Write the sales and menu files. Returns the parsed export and the menu."""
-    export = read_export(spark, location, "pos_export", settings).rows
-    parsed = store(till_exports.parse_export(export, settings.day_first), "till-lines")
+    """Write the sales and menu files. Returns the parsed export, its over-long records included, and the menu."""
+    export = read_export(spark, location, "pos_export", settings)
+    parsed = store(till_exports.parse_export(export.rows, settings.day_first), "till-lines")
     sales = till_exports.complete_sales(parsed).withColumnRenamed("order_time", "order_datetime")
     run.write_per_venue("sales", sales, "csv", ["order_datetime", "pos_row_id"], list(SALES_FILE))
     menu = store(menu_from_median_price(sales), "till-menu")
     run.write_per_venue("menu", menu, "csv", ["item_name", "category"], list(MENU_FILE))
+    if export.problems is not None:
+        run.write("rejected_records", export.problems, "json")
+        over_long = export.problems.where(f"problem = '{OVER_LONG}' AND site_id IS NOT NULL")
+        parsed = union_all([parsed, over_long.selectExpr("site_id", "FALSE AS is_complete")])
     return parsed, menu
 
 
 def prepare_till_export(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write each venue's repaired ``sales``, in time order, and derived ``menu`` as CSV, in a run under ``output``.
 
-    Returns one row per venue on what was kept. Fails if there is no export at ``location``.
+    Returns one row per venue on what was kept. CSV records that cannot be split count as raw rows, and are written
+    to ``rejected_records``. Fails if there is no export at ``location``.
     """
-    with Run(spark, output) as run:
+    with Run(spark, output, settings) as run:
         parsed, menu = _prepare(spark, location, run, settings)
         run.write("items_per_category", aggregate(menu, ["site_id", "category"], item_count="count(1)"), "csv")
         return report(till_exports.preparation_report(parsed, menu))
@@ -74,7 +79,7 @@ def analyse_till_export(spark: SparkSession, location: str, output: str, setting
     A venue whose menu holds a name twice cannot be analysed and is listed in ``rejected_venues``. The others'
     items are returned, and written to ``item_results`` marked as resting on estimated costs.
     """
-    with Run(spark, output) as run:
+    with Run(spark, output, settings) as run:
         _prepare(spark, location, run, settings)
         menu = loading.normalize_categories(_read_prepared(run, "menu", MENU_FILE))
         menu = store(derive(menu, gp_pct=ratio("gp_per_unit", "sell_price")), "prepared-menu")

@@ -26,9 +26,10 @@ REFUSALS = {
 _FIGURES = ("item_count", "line_count", "total_revenue", "total_waste_cost", "total_gp_after_waste")
 
 
-def _standard_files(uploads: DataFrame, settings: Settings) -> DataFrame:
+def standard_records(uploads: DataFrame, settings: Settings) -> DataFrame:
+    """Decode and split menu, sales and waste uploads, once, into a stored table from which all else is derived."""
     files = csv_records.decode_files(uploads, *headers.REQUIRED_COLUMNS)
-    return headers.resolve_headers(files, settings.header_aliases)
+    return store(csv_records.split_records(headers.resolve_headers(files, settings.header_aliases)), "uploaded-records")
 
 
 def scan_uploads(spark: SparkSession, location: str, output: str) -> DataFrame:
@@ -37,11 +38,11 @@ def scan_uploads(spark: SparkSession, location: str, output: str) -> DataFrame:
     The run under ``output`` holds all ``kept_records``, padded with nulls and with their file and number, and the
     over-long ``rejected_records``.
     """
-    files = csv_records.decode_files(read_uploads(spark, location))
-    padded = "transform(header, (name, index) -> nullif(get(fields, index), '')) AS fields"
-    kept = csv_records.kept_records(files).selectExpr("file_id", "site_id", "record_no", padded)
-    publish(spark, output, "parquet", kept_records=kept, rejected_records=csv_records.rejected_records(files))
-    return csv_records.scan_report(files)
+    records = store(csv_records.split_records(csv_records.decode_files(read_uploads(spark, location))), "records")
+    padded = "transform(sequence(0, width - 1), index -> nullif(get(fields, index), '')) AS fields"
+    kept = records.where("kept").selectExpr("file_id", "site_id", "record_no", padded)
+    publish(spark, output, "parquet", kept_records=kept, rejected_records=csv_records.rejected_records(records))
+    return csv_records.scan_report(records)
 
 
 def conform_uploads(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,10 +51,11 @@ def conform_uploads(spark: SparkSession, location: str, output: str, settings: S
     The run under ``output`` holds the usable files' ``standard_records``, and the ``unusable_files`` with their
     missing and available columns.
     """
-    files = _standard_files(read_uploads(spark, location), settings)
-    tables = {"standard_records": headers.conformed_records(files), "unusable_files": headers.unusable_files(files)}
-    publish(spark, output, "parquet", **tables)
-    return headers.header_report(files)
+    records = standard_records(read_uploads(spark, location), settings)
+    with Run(spark, output, settings) as run:
+        run.write("standard_records", headers.conformed_records(records), "parquet")
+        run.write("unusable_files", headers.unusable_files(records), "parquet")
+    return headers.header_report(records)
 
 
 def gather_till_uploads(spark: SparkSession, location: str) -> DataFrame:
@@ -94,24 +96,23 @@ def analyse_uploads(spark: SparkSession, location: str, output: str, settings: S
     The run under ``output`` holds each analysed venue's ``item_performance`` (CSV) and ``summary`` (JSON), the
     ``refused_files`` with their missing and available columns, and the over-long ``rejected_records``.
     """
-    files = _standard_files(latest_uploads(read_uploads(spark, location)), settings)
-    records = store(headers.conformed_records(files), "uploaded-records")
-    file_list = store(files.drop("text"), "uploaded-files")
+    records = standard_records(latest_uploads(read_uploads(spark, location)), settings)
     venues = aggregate(
-        file_list,
+        records.where("place = 0"),
         SITE,
         required_files="count_if(file_kind <> 'waste')",
         incomplete_files="count_if(size(missing_columns) > 0)",
     )
-    analysis = Analysis(_as_tables(spark, records, venues), settings).keep(tallies=("name", "day")).keep("items")
+    tables = _as_tables(spark, headers.conformed_records(records), venues)
+    analysis = Analysis(tables, settings).keep(tallies=("name", "day")).keep("items")
     outcomes = store(report(_outcomes(analysis)), "upload-outcomes")
 
     analysed = outcomes.where("status = 'analysed'")
     items = analysis.items.join(analysed, SITE, "left_semi").select(*MENU_PERFORMANCE_COLUMNS)
-    with Run(spark, output, settings.folder_per_venue) as run:
+    with Run(spark, output, settings) as run:
         run.write_for_venues("item_performance", items, "csv")
         run.write_for_venues("summary", analysed.drop("status"), "json")
-        run.write("refused_files", headers.unusable_files(file_list), "json")
-        run.write("rejected_records", csv_records.rejected_records(files), "json")
+        run.write("refused_files", headers.unusable_files(records), "json")
+        run.write("rejected_records", csv_records.rejected_records(records), "json")
     figures = [f"IF(status = 'analysed', {name}, NULL) AS {name}" for name in _FIGURES]
     return outcomes.selectExpr("site_id", "status", *figures)

@@ -1,7 +1,8 @@
 """Ready-made queries: each takes a session and a data folder, and returns a flat table with default settings.
 
-Queries that run a job, or report on their work, write to a new folder below ``spark.checkpoint.dir``. Beside the
-modules, ``sql/`` states most of the queries again in DuckDB's SQL, as an independent check.
+Queries that run a job, or report on their work, write to the ``output`` folder that they are given, or else to a new
+one below ``spark.checkpoint.dir``. Beside the modules, ``sql/`` states most of the queries again in DuckDB's SQL, as
+an independent check.
 """
 
 from __future__ import annotations

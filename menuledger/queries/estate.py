@@ -46,10 +46,10 @@ def price_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
     return elasticity.fit_elasticities(till_exports.prepared_sales(read_table(spark, folder, "pos_export")))
 
 
-def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def daily_demand_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each venue's last 14 trading days as forecast from earlier ones, beside what it sold. Writes the errors."""
     tested = demand.backtest(Analysis.of_folder(spark, folder).tally("day"))
-    publish(spark, new_folder(spark, "demand"), "csv", errors=demand.backtest_errors(tested))
+    publish(spark, output or new_folder(spark, "demand"), "csv", errors=demand.backtest_errors(tested))
     return tested
 
 
@@ -58,23 +58,23 @@ def demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return demand.forecast_ahead(Analysis.of_folder(spark, folder).tally("day"))
 
 
-def no_show_model(spark: SparkSession, folder: str) -> DataFrame:
+def no_show_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """For each recent booking, the probability of its being lost, as learnt from the earlier ones."""
     scored = no_shows.train_and_test(
-        read_table(spark, folder, "bookings"), NO_SHOW_TEST_FROM, new_folder(spark, "no-shows")
+        read_table(spark, folder, "bookings"), NO_SHOW_TEST_FROM, output or new_folder(spark, "no-shows")
     )
     return scored.select("booking_id", "site_id", "lost", "probability")
 
 
-def item_label_model(spark: SparkSession, folder: str) -> DataFrame:
+def item_label_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """For every item, the probability of each hand-given label, as learnt from the labelled venues."""
     analysis = Analysis.of_folder(spark, folder)
     labelled = evaluation.labelled_dishes(analysis.tables["item_labels"])
-    return item_labels.train_and_test(analysis.performance, labelled, new_folder(spark, "item-labels"))
+    return item_labels.train_and_test(analysis.performance, labelled, output or new_folder(spark, "item-labels"))
 
 
-def venue_archetype_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def venue_archetype_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Four kinds of venue, found from the mix of courses that each sells. Writes each kind's size and mean mix."""
     assigned = archetypes.assign_archetypes(archetypes.course_shares(Analysis.of_folder(spark, folder).performance))
-    publish(spark, new_folder(spark, "archetypes"), "csv", profiles=archetypes.archetype_profiles(assigned))
+    publish(spark, output or new_folder(spark, "archetypes"), "csv", profiles=archetypes.archetype_profiles(assigned))
     return assigned

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.operators import derived_menus, foreign_sales, till_exports
 from menuledger.operators.frames import report
-from menuledger.plans import foreign_files, till_export, uploaded_files
+from menuledger.plans import foreign_files, till_export, upload_audit, uploaded_files
 from menuledger.sources import csv_records
 from menuledger.sources.tables import read_table, table_location
 from menuledger.sources.uploads import read_uploads, uploads_location
@@ -21,27 +21,34 @@ def _till_sales(spark: SparkSession, folder: str) -> DataFrame:
     return till_exports.prepared_sales(read_table(spark, folder, "pos_export"))
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+def csv_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each uploaded CSV file's encoding and headers, and its kept, rejected and padded records counted."""
-    return uploaded_files.scan_uploads(spark, uploads_location(spark, folder), new_folder(spark, "scan"))
+    return uploaded_files.scan_uploads(spark, uploads_location(spark, folder), output or new_folder(spark, "scan"))
 
 
 def rejected_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The uploaded records that were set aside for having more fields than their header, as JSON arrays."""
-    rejected = csv_records.rejected_records(_files(spark, folder))
+    rejected = csv_records.rejected_records(csv_records.split_records(_files(spark, folder)))
     return rejected.selectExpr(
         "file_id", "site_id", "file_name", "size(fields) AS field_count", "to_json(fields) AS fields"
     )
 
 
-def conform_headers(spark: SparkSession, folder: str) -> DataFrame:
+def conform_headers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Which header supplies each required column of each menu, sales and waste upload."""
-    return uploaded_files.conform_uploads(spark, uploads_location(spark, folder), new_folder(spark, "conformed"))
+    output = output or new_folder(spark, "conformed")
+    return uploaded_files.conform_uploads(spark, uploads_location(spark, folder), output)
 
 
-def uploaded_files_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def uploaded_files_analysis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each venue's status and totals when analysed straight from its latest uploads."""
-    return uploaded_files.analyse_uploads(spark, uploads_location(spark, folder), new_folder(spark, "uploads"))
+    output = output or new_folder(spark, "uploads")
+    return uploaded_files.analyse_uploads(spark, uploads_location(spark, folder), output)
+
+
+def upload_audit_trail(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What became of each menu, sales and waste upload, and how many of its records were loaded or skipped."""
+    return upload_audit.audit_uploads(spark, uploads_location(spark, folder), output or new_folder(spark, "audit"))
 
 
 def pos_landing_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,14 +72,16 @@ def menu_from_median_price(spark: SparkSession, folder: str) -> DataFrame:
     return report(derived_menus.menu_from_median_price(_till_sales(spark, folder)))
 
 
-def prepare_pos_export(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_pos_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """What was kept of each venue's till export when it was turned into sales and menu files."""
-    return till_export.prepare_till_export(spark, table_location(folder, "pos_export"), new_folder(spark, "till"))
+    output = output or new_folder(spark, "till")
+    return till_export.prepare_till_export(spark, table_location(folder, "pos_export"), output)
 
 
-def pos_export_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def pos_export_analysis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A classified menu, on estimated costs, for each venue that supplied nothing but a till export."""
-    return till_export.analyse_till_export(spark, table_location(folder, "pos_export"), new_folder(spark, "till"))
+    output = output or new_folder(spark, "till")
+    return till_export.analyse_till_export(spark, table_location(folder, "pos_export"), output)
 
 
 def guess_column_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,14 +89,16 @@ def guess_column_roles(spark: SparkSession, folder: str) -> DataFrame:
     return foreign_sales.guess_column_roles(_files(spark, folder, "foreign"))
 
 
-def prepare_foreign_strict(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_foreign_strict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Standard sales from the unfamiliar files that have a time, an item and a price."""
-    return report(foreign_files.prepare_strictly(spark, uploads_location(spark, folder), new_folder(spark, "foreign")))
+    output = output or new_folder(spark, "foreign")
+    return report(foreign_files.prepare_strictly(spark, uploads_location(spark, folder), output))
 
 
-def prepare_foreign_lenient(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_foreign_lenient(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Standard sales from all unfamiliar files, with defaults for whatever they lack but the time."""
-    return report(foreign_files.prepare_leniently(spark, uploads_location(spark, folder), new_folder(spark, "foreign")))
+    output = output or new_folder(spark, "foreign")
+    return report(foreign_files.prepare_leniently(spark, uploads_location(spark, folder), output))
 
 
 def menu_from_price_points(spark: SparkSession, folder: str) -> DataFrame:

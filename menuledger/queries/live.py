@@ -23,44 +23,44 @@ def _price_list(spark: SparkSession, folder: str) -> DataFrame:
     return store(Analysis.of_folder(spark, folder).menu.select(*ITEM, "sell_price", "gp_per_unit", "gp_pct"), "prices")
 
 
-def _replayed(spark: SparkSession, folder: str, job_type: type) -> DataFrame:
-    job = job_type(spark, new_folder(spark, "feed-job"), _price_list(spark, folder))
+def _replayed(spark: SparkSession, folder: str, job_type: type, output: str | None) -> DataFrame:
+    job = job_type(spark, output or new_folder(spark, "feed-job"), _price_list(spark, folder))
     replay(spark, table_location(folder, "order_lines"), job)
     return report(job.current())
 
 
-def menu_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def menu_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored menu after all price changes, new dishes and removals have been merged in as they arrived."""
-    menu = StoredMenu(spark, new_folder(spark, "stored-menu"))
+    menu = StoredMenu(spark, output or new_folder(spark, "stored-menu"))
     menu.start_from(Analysis.of_folder(spark, folder).menu)
     for name, changes in split_by_arrival(read_table(spark, folder, "menu_changes"), DELIVERIES):
         menu.apply(name, changes)
     return report(menu.current())
 
 
-def incremental_item_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_item_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored monthly item totals after each delivery of sales has been merged in."""
-    totals = MonthlyItemTotals(spark, new_folder(spark, "item-totals"), _price_list(spark, folder))
+    totals = MonthlyItemTotals(spark, output or new_folder(spark, "item-totals"), _price_list(spark, folder))
     for name, lines in split_by_arrival(read_table(spark, folder, "order_lines"), DELIVERIES):
         totals.apply(name, lines)
     return report(totals.current())
 
 
-def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sales_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Per venue: the distinct lines of the feed that were stored or quarantined, by outcome."""
-    return _replayed(spark, folder, SalesIngest)
+    return _replayed(spark, folder, SalesIngest, output)
 
 
-def stream_daypart_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daypart_revenue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Takings per venue, day and daypart as kept from the feed, late lines included."""
-    return _replayed(spark, folder, DaypartTakings)
+    return _replayed(spark, folder, DaypartTakings, output)
 
 
-def stream_menu_classes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_menu_classes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every item's units and class as kept from the feed."""
-    return _replayed(spark, folder, MenuClasses)
+    return _replayed(spark, folder, MenuClasses, output)
 
 
-def stream_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each venue's feed by day of arrival, with alerts where it broke the load limits."""
-    return _replayed(spark, folder, FeedQuality)
+    return _replayed(spark, folder, FeedQuality, output)

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from menuledger.operators import classification, diagnostics, evaluation, performance, validation
 from menuledger.operators.frames import SITE, derive, report
 from menuledger.plans.analysis import Analysis
-from menuledger.plans.health_check import check_health
+from menuledger.plans.cleanup import clean_up
+from menuledger.plans.health_check import HealthCheck, check_health
 from menuledger.sinks.runs import publish
 from menuledger.sources.tables import Locations, Tables
 from menuledger.workspace import new_folder, store
 
 
-def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The errors that block each venue's analysis and the warnings that weaken it. Writes a summary per venue."""
     analysis = Analysis(Tables.from_locations(spark, Locations.in_folder(spark, folder))).keep("input_summary")
-    publish(spark, new_folder(spark, "validation"), "json", summary=analysis.input_summary)
+    publish(spark, output or new_folder(spark, "validation"), "json", summary=analysis.input_summary)
     return analysis.input_findings
 
 
@@ -60,20 +61,31 @@ def diagnose_menu(spark: SparkSession, folder: str) -> DataFrame:
 def diagnose_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The faults in each venue's raw sales, and how well they cover its menu."""
     tables = Tables(spark, folder)
-    counters = diagnostics.sales_counters(tables["venues"], tables["menu_rows"], tables["order_lines"])
-    return diagnostics.findings(counters, diagnostics.SALES_CHECKS)
+    names = diagnostics.sales_names(tables["menu_rows"], tables["order_lines"])
+    return diagnostics.findings(diagnostics.sales_counters(tables["venues"], names), diagnostics.SALES_CHECKS)
 
 
 def diagnose_waste(spark: SparkSession, folder: str) -> DataFrame:
     """The faults in each venue's raw waste records."""
     tables = Tables(spark, folder)
-    counters = diagnostics.waste_counters(tables["venues"], tables["menu_rows"], tables["waste_log"])
-    return diagnostics.findings(counters, diagnostics.WASTE_CHECKS)
+    names = diagnostics.waste_names(tables["menu_rows"], tables["waste_log"])
+    return diagnostics.findings(diagnostics.waste_counters(tables["venues"], names), diagnostics.WASTE_CHECKS)
 
 
-def health_gate(spark: SparkSession, folder: str) -> DataFrame:
+def health_gate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A score for each venue's raw data and a go or no-go verdict."""
-    return check_health(spark, Locations.in_folder(spark, folder), new_folder(spark, "health")).drop("recommendations")
+    verdicts = check_health(spark, Locations.in_folder(spark, folder), output or new_folder(spark, "health"))
+    return verdicts.drop("recommendations")
+
+
+def health_finding_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The dishes behind each venue's findings: the duplicated, the loss-making, the unmatched and the dominant."""
+    return diagnostics.ranked_items(HealthCheck(Tables(spark, folder)).finding_items())
+
+
+def venue_data_cleanup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What the routine fixes remove and rename at each venue, with its health and revenue before and after."""
+    return clean_up(Tables(spark, folder), output or new_folder(spark, "cleanup"))
 
 
 def label_recall(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,10 +99,10 @@ def _scorecard(analysis: Analysis) -> DataFrame:
     return evaluation.validation_scorecard(labelled, classification.rank_quadrants(analysis.performance))
 
 
-def validation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def validation_scorecard(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Five checks of the analysis against each labelled venue, and a verdict. Writes the outcome of each check."""
     scorecard = store(_scorecard(Analysis.of_folder(spark, folder)), "scorecard")
-    publish(spark, new_folder(spark, "scorecard"), "csv", checks=evaluation.scorecard_checks(scorecard))
+    publish(spark, output or new_folder(spark, "scorecard"), "csv", checks=evaluation.scorecard_checks(scorecard))
     return scorecard
 
 

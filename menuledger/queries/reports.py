@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.plans.analysis import Analysis
@@ -9,18 +11,22 @@ from menuledger.plans.briefs import export_briefs
 from menuledger.plans.full_analysis import run_full_analysis
 from menuledger.plans.insight_documents import export_insight_graphs
 from menuledger.plans.report_sheets import export_report_sheets
-from menuledger.sources.tables import Locations
+from menuledger.plans.run_history import compare_runs, record_run
+from menuledger.sources.tables import Locations, Tables
 from menuledger.workspace import new_folder
 
+# The earlier of the two compared runs sees what was known before this day.
+EARLIER_RUN_DAY = date(2024, 10, 1)
+
 
-def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def full_analysis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each venue's status and headline results after the whole analysis has been run and written."""
-    return run_full_analysis(spark, Locations.in_folder(spark, folder), new_folder(spark, "analysis"))
+    return run_full_analysis(spark, Locations.in_folder(spark, folder), output or new_folder(spark, "analysis"))
 
 
-def insight_graph_export(spark: SparkSession, folder: str) -> DataFrame:
+def insight_graph_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each venue's JSON document of risks, opportunities and headline figures, with key values read back from it."""
-    return export_insight_graphs(Analysis.of_folder(spark, folder), new_folder(spark, "insights")).selectExpr(
+    return export_insight_graphs(Analysis.of_folder(spark, folder), output or new_folder(spark, "insights")).selectExpr(
         "site_id",
         "graph.meta.venue_name AS venue_name",
         "graph.meta.uplift_high AS uplift_high",
@@ -30,11 +36,19 @@ def insight_graph_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def report_tables_export(spark: SparkSession, folder: str) -> DataFrame:
+def report_tables_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The number of rows that each venue has in each of the report's nine written sheets."""
-    return export_report_sheets(Analysis.of_folder(spark, folder), new_folder(spark, "sheets"))
+    return export_report_sheets(Analysis.of_folder(spark, folder), output or new_folder(spark, "sheets"))
 
 
-def consultant_brief_export(spark: SparkSession, folder: str) -> DataFrame:
+def consultant_brief_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each venue's written brief: topline, tables, scenarios, insights and action plan."""
-    return export_briefs(Analysis.of_folder(spark, folder), new_folder(spark, "briefs"))
+    return export_briefs(Analysis.of_folder(spark, folder), output or new_folder(spark, "briefs"))
+
+
+def analysis_run_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What changed at each venue between a stored run on the data known in autumn 2024 and one on all of it."""
+    tables, history = Tables(spark, folder), output or new_folder(spark, "history")
+    earlier = record_run(Analysis(tables.known_before(EARLIER_RUN_DAY)), f"{history}/runs")
+    later = record_run(Analysis(tables), f"{history}/runs")
+    return compare_runs(spark, earlier, later, f"{history}/changes")

@@ -2,25 +2,29 @@
 
 Every run writes into a new folder ``run-<number>`` and marks it complete at the very end. The output is the latest
 complete run. So readers never see half a result, a stopped job is simply started again, and no job ever deletes
-or overwrites a file, whatever folder it is pointed at.
+or overwrites a file, whatever folder it is pointed at. The mark records the version and settings behind the run.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import asdict
 from functools import partial
-from typing import Self
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from menuledger import storage
+from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks import files
 from menuledger.sources.errors import InputError
+from menuledger.version import VERSION
 from menuledger.workspace import CONCURRENT_JOBS
 
 _COMPLETE = "_COMPLETE"
@@ -44,20 +48,30 @@ def latest_run(spark: SparkSession, output: str) -> str:
     raise InputError(f"There is no complete run in {output}")
 
 
+def run_record(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What the complete run in a folder recorded: its ``version``, ``settings``, ``tables`` and the job's own facts."""
+    if not storage.exists(spark, f"{folder}/{_COMPLETE}"):
+        raise InputError(f"{folder} is not a complete run")
+    return json.loads(storage.read_text(spark, f"{folder}/{_COMPLETE}"))
+
+
 class Run:
     """One run of a job, as a context. Its tables are written side by side while the job goes on.
 
     Leaving the context waits for them all, and marks the run complete unless anything failed.
     """
 
-    def __init__(self, spark: SparkSession, output: str, folder_per_venue: bool = False) -> None:
+    def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS) -> None:
         self.folder = _run_folder(output, max(_run_numbers(spark, output), default=0) + 1)
+        self.record: dict[str, Any] = {"version": VERSION, "settings": asdict(settings)}
         self._spark = spark
-        self._folder_per_venue = folder_per_venue
+        self._folder_per_venue = settings.folder_per_venue
         self._pool = ThreadPoolExecutor(CONCURRENT_JOBS)
         self._writes: dict[str, Future] = {}
 
     def __enter__(self) -> Self:
+        # Of two jobs that chose the same number, the second fails here, before it has written anything.
+        storage.write_bytes(self._spark, f"{self.folder}/_STARTED", b"")
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
@@ -65,8 +79,8 @@ class Run:
         if error_type is None:
             for write in self._writes.values():
                 write.result()
-            tables = "".join(f"{name}\n" for name in sorted(self._writes))
-            storage.publish_text(self._spark, tables, f"{self.folder}/_tables", f"{self.folder}/{_COMPLETE}")
+            record = json.dumps({**self.record, "tables": sorted(self._writes)}, indent=2)
+            storage.publish_text(self._spark, record, f"{self.folder}/_record", f"{self.folder}/{_COMPLETE}")
             _log.info("Results are in %s", self.folder)
 
     def write(self, name: str, rows: DataFrame, file_format: str) -> None:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from menuledger.operators.frames import aggregate, derive, derive_once
-from menuledger.operators.skew import is_small
 
 # A field is an optional quoted part and then anything up to a comma or line end. The quantifiers are possessive,
 # so matching takes linear time, and a quote that is never closed is read as an ordinary character.
@@ -23,7 +22,6 @@ BLOCK_RECORDS = 20_000
 
 _IS_UTF8 = "is_valid_utf8(CAST(file_bytes AS string))"
 _WITHOUT_BOM = "IF(startswith(file_bytes, X'EFBBBF'), substr(file_bytes, 4), file_bytes)"
-_FITS = "size(fields) <= size(header)"
 
 
 def split_fields(record: str) -> str:
@@ -54,9 +52,10 @@ def decode_files(uploads: DataFrame, *kinds: str) -> DataFrame:
     files = uploads.where("endswith(file_name, '.csv')")
     if kinds:
         files = files.where(files["file_kind"].isin(*kinds))
+    if "file_size" not in files.columns:
+        files = derive(files, file_size="octet_length(file_bytes)")
     decoded = derive(
         files,
-        file_size="octet_length(file_bytes)",
         encoding=f"IF({_IS_UTF8}, 'utf-8', 'latin-1')",
         text=f"IF(encoding = 'utf-8', CAST({_WITHOUT_BOM} AS string), decode(file_bytes, 'ISO-8859-1'))",
         first_record=f"regexp_extract(text, {_RECORD}, 1)",
@@ -66,7 +65,7 @@ def decode_files(uploads: DataFrame, *kinds: str) -> DataFrame:
 
 
 def _cut_into_blocks(files: DataFrame) -> DataFrame:
-    """Files cut between records. Each block learns how many records are kept before it, without splitting any."""
+    """Files cut between records. Each block learns how many records before it fit the header."""
     block = rf"r'\G(?:{_TO_NEXT_RECORD}{_FIELD}(?:,{_FIELD})*+){{1,{BLOCK_RECORDS}}}+'"
     # Matches one record, and captures a comma if it goes on beyond the header's width.
     overhang = (
@@ -77,47 +76,64 @@ def _cut_into_blocks(files: DataFrame) -> DataFrame:
     fitting = f"size(array_remove(regexp_extract_all(block, {overhang}, 1), ','))"
     counted = derive_once(cut, fitting=f"transform(blocks, block -> {fitting})")
     blocks = counted.selectExpr("* EXCEPT (text, blocks)", "posexplode_outer(blocks) AS (block_no, text)")
-    # The header is one of the first block's fitting records.
-    kept_before = "greatest(aggregate(slice(fitting, 1, block_no), -1L, (so_far, more) -> so_far + more), 0)"
-    return derive(blocks, kept_before=kept_before).drop("fitting")
+    fitting_before = "aggregate(slice(fitting, 1, block_no), 0L, (so_far, more) -> so_far + more)"
+    return derive(blocks, fitting_before=fitting_before).drop("fitting")
 
 
 def _blocks(files: DataFrame) -> DataFrame:
     """Decoded files as one or more rows of whole records. Only the blocks of large files are shuffled."""
-    whole = derive(files, block_no="0", kept_before="0L")
-    if is_small(files):
-        return whole
     is_large = f"file_size > {LARGE_FILE_BYTES}"
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt_out = _cut_into_blocks(files.where(is_large)).repartition(tasks, "file_id", "block_no")
-    return whole.where(f"NOT {is_large}").unionByName(dealt_out)
+    return derive(files.where(f"NOT {is_large}"), block_no="0", fitting_before="0L").unionByName(dealt_out)
 
 
-def with_records(files: DataFrame) -> DataFrame:
-    """Per block of each decoded file: its ``kept`` records, and those ``rejected`` for having too many fields."""
-    texts = f"slice(regexp_extract_all(text, {_RECORD}, 1), IF(block_no = 0, 2, 1), octet_length(text))"
-    split = derive_once(_blocks(files), records=f"transform({texts}, record -> {split_fields('record')})")
-    sorted_out = {"kept": f"filter(records, fields -> {_FITS})", "rejected": f"filter(records, fields -> NOT {_FITS})"}
-    return derive(split, **sorted_out).drop("text", "records")
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record of each decoded file: the file's columns, the record's ``place`` and its ``fields``.
+
+    A record is ``kept``, and has a ``record_no`` from 1, unless it has more fields than the header's ``width``.
+    Every file, even an empty one, also has a row at place 0, the only one to carry the ``header``; there ``kept``
+    is null.
+    """
+    record = f"named_struct('place', block_no * {BLOCK_RECORDS}L + no, 'fields', {split_fields('record')})"
+    texts = f"regexp_extract_all(text, {_RECORD}, 1)"
+    split = derive_once(_blocks(files), width="size(header)", records=f"transform({texts}, (record, no) -> {record})")
+    sorted_out = derive_once(
+        split.drop("text"),
+        fitting="filter(records, record -> size(record.fields) <= width)",
+        too_long="filter(records, record -> size(record.fields) > width)",
+    )
+    rows = derive(sorted_out, n_fitting="size(fitting)").selectExpr(
+        "* EXCEPT (records, fitting, too_long)", "posexplode_outer(concat(fitting, too_long)) AS (no, record)"
+    )
+    return rows.selectExpr(
+        "* EXCEPT (header, block_no, fitting_before, n_fitting, no, record)",
+        "coalesce(record.place, 0) AS place",
+        "IF(place = 0, header, NULL) AS header",
+        "IF(place > 0, no < n_fitting, NULL) AS kept",
+        "IF(kept, fitting_before + no, NULL) AS record_no",
+        "record.fields",
+    )
 
 
 def kept_records(files: DataFrame) -> DataFrame:
-    """One row per kept record: its file's columns, its ``record_no`` from 1 and its ``fields``."""
-    records = with_records(files).selectExpr("* EXCEPT (kept, rejected)", "posexplode(kept) AS (record_no, fields)")
-    return derive(records, record_no="kept_before + record_no + 1")
+    """The kept rows of :func:`split_records`, for a job that needs no others."""
+    return split_records(files).where("kept")
 
 
-def rejected_records(files: DataFrame) -> DataFrame:
-    """One row per record that has more fields than its file's header."""
-    return with_records(files).selectExpr("file_id", "site_id", "file_name", "explode(rejected) AS fields")
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Those of :func:`split_records` that have more fields than their file's header."""
+    return records.where("NOT kept").select("file_id", "site_id", "file_name", "place", "fields")
 
 
-def scan_report(files: DataFrame) -> DataFrame:
-    """Account for every record of every decoded file. Padded records are the kept ones that were short."""
-    return aggregate(
-        derive(with_records(files), headers="array_join(header, '|')"),
-        ["file_id", "site_id", "file_kind", "encoding", "headers"],
-        kept_records="sum(size(kept))",
-        rejected_records="sum(size(rejected))",
-        padded_records="sum(size(filter(kept, fields -> size(fields) < size(header))))",
+def scan_report(records: DataFrame) -> DataFrame:
+    """Account for all :func:`split_records`, file by file. Padded records are the kept ones that were short."""
+    keys = ["file_id", "site_id", "file_kind", "encoding"]
+    counts = aggregate(
+        records,
+        keys,
+        kept_records="count_if(kept)",
+        rejected_records="count_if(NOT kept)",
+        padded_records="count_if(kept AND size(fields) < width)",
     )
+    return records.where("place = 0").selectExpr(*keys, "array_join(header, '|') AS headers").join(counts, keys)

@@ -1,21 +1,31 @@
-"""Reading one raw table from Parquet or CSV, whatever its headers, and conforming it to its schema."""
+"""Reading one raw table from Parquet or CSV, whatever its headers, and conforming it to its schema.
+
+Nothing is lost without a trace, and no file affects the venues of another.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from menuledger import storage
+from menuledger.functions.sql import case, joined_labels, literal, literals
+from menuledger.functions.text import strip
 from menuledger.functions.times import parse_time
+from menuledger.operators.frames import aggregate, derive
+from menuledger.operators.skew import lookup
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sources.csv_records import split_fields
+from menuledger.sources import csv_folders
+from menuledger.sources.csv_records import field, header_position
 from menuledger.sources.errors import InputError
-from menuledger.sources.headers import REQUIRED_COLUMNS, TILL_HEADERS, Aliases, column_of_header
+from menuledger.sources.headers import REQUIRED_COLUMNS, TILL_HEADERS, column_of_header
 from menuledger.sources.schemas import DEFAULT_SITE_ID, SCHEMAS
+from menuledger.workspace import store
 
 # The kind of file that each table is exported as, which decides its required columns and header aliases.
 KINDS = {
@@ -31,98 +41,203 @@ LOOSE_HEADERS = {
     "staff": {"role": "staff_role"},
     "bookings": {"source": "booking_source"},
 }
+OVER_LONG = "too many fields"
+_SITE_IN_PATH = "nullif(regexp_extract(file, '.*/site_id=([^/]+)/'), '')"
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Export:
-    """A raw table in its standard schema. Columns that the source lacks are null."""
+    """A raw table in its standard schema, in which columns that a file lacks are null, and what was wrong with it.
+
+    ``problems`` has the records that were set aside or lost a value: ``source``, ``site_id``, ``file``, ``problem``,
+    whether the record was ``loaded`` and its ``fields``. ``faults`` has each venue's files that lack required columns:
+    ``source``, ``site_id``, ``file``, ``missing_columns``, ``available_columns`` and whether it is ``unreadable``
+    altogether, as an empty file or a saved error page is. Each is None if it would be empty.
+    """
 
     rows: DataFrame
-    available_columns: tuple[str, ...]
-    missing_columns: tuple[str, ...]
-
-
-def _read_csv(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
-    """CSV files with one common header, as text: UTF-8 if all of it is valid, else Latin-1."""
-    lines = spark.read.option("pathGlobFilter", "*.csv").text(location)
-    traits = lines.selectExpr(
-        "bool_and(is_valid_utf8(value)) AS is_utf8",
-        """bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1) AS has_line_breaks""",
-    ).first()
-    options = {
-        "header": True,
-        "escape": '"',
-        "pathGlobFilter": "*.csv",
-        "encoding": "ISO-8859-1" if traits.is_utf8 is False else "UTF-8",
-        # A file can only be split over several tasks if no quoted field runs over a line.
-        "multiLine": bool(traits.has_line_breaks),
-    }
-    folder_columns = lines.columns[1:]
-    headers = [name for name in spark.read.options(**options).csv(location).columns if name not in folder_columns]
-    schema = StructType([StructField(name, StringType()) for name in [*headers, "ragged_record"]])
-    reader = spark.read.options(**options, columnNameOfCorruptRecord="ragged_record", columnPruning=False)
-    records = reader.csv(location, schema, enforceSchema=False)
-    # Spark marks short and long records alike; the short ones are kept unless they are blank. Looking at the
-    # fields also satisfies Spark, which refuses to scan for the marker alone.
-    is_short = f"size({split_fields('ragged_record')}) <= {len(headers)}"
-    kept = records.where(f"ragged_record IS NULL OR ({is_short} AND concat_ws('', * EXCEPT (ragged_record)) <> '')")
-    return kept.drop("ragged_record"), [*headers, *folder_columns]
-
-
-def _open(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
-    if not storage.exists(spark, location):
-        raise InputError(f"There is nothing at {location}")
-    suffix = storage.first_suffix(spark, location, (".csv", ".parquet"))
-    if suffix is None:
-        raise InputError(f"There is no CSV or Parquet file at {location}")
-    try:
-        if suffix == ".csv":
-            return _read_csv(spark, location)
-        table = spark.read.parquet(location)
-        return table, table.columns
-    except (PySparkException, Py4JJavaError) as error:
-        raise InputError(f"{location} cannot be read") from error
+    problems: DataFrame | None = None
+    faults: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class _Table:
+    """How to recognise and type the columns of one of the raw tables."""
+
+    name: str
+    settings: Settings
+
+    @property
+    def kind(self) -> str:
+        return KINDS.get(self.name, self.name)
+
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(column.split() for column in SCHEMAS[self.name].split(","))
+
+    @property
+    def row_id(self) -> str:
+        return next(iter(self.types))
+
+    @property
+    def required(self) -> list[str]:
+        return list(REQUIRED_COLUMNS.get(self.kind, ()))
+
+    def column_of(self, header: str) -> str:
+        known = column_of_header(self.kind, self.settings.header_aliases)
+        return known.get(header) or LOOSE_HEADERS.get(self.kind, {}).get(header.strip().lower(), header)
+
+    def column_formula(self, header: str) -> str:
+        """:meth:`column_of` in SQL."""
+
+        def looked_up(table: Mapping[str, str], key: str) -> str:
+            entries = literals(text for entry in table.items() for text in entry)
+            return f"try_element_at(map({entries}), {key})" if table else "NULL"
+
+        known = looked_up(column_of_header(self.kind, self.settings.header_aliases), header)
+        return f"coalesce({known}, {looked_up(LOOSE_HEADERS.get(self.kind, {}), f'lower({strip(header)})')}, {header})"
 
+    def typed(self, column: str, text: str) -> str:
+        value = f"try_cast({text} AS {self.types[column]})"
+        if self.types[column] == "timestamp_ntz":
+            return f"coalesce({parse_time(text, self.settings.day_first)}, {value})"
+        return f"split({text}, ' *, *')" if self.types[column].startswith("array") else value
 
-def _column_indexes(headers: list[str], kind: str, aliases: Aliases | None) -> dict[str, int]:
-    """For each column that the headers supply, the index of the leftmost one that does."""
-    known = column_of_header(kind, aliases)
-    loosely_known = LOOSE_HEADERS.get(kind, {})
-    indexes: dict[str, int] = {}
-    for index, header in enumerate(headers):
-        indexes.setdefault(known.get(header) or loosely_known.get(header.strip().lower(), header), index)
-    return indexes
+
+def _lost_values(given: Mapping[str, str]) -> str:
+    """Names the columns that were ``given`` a value which is not of their type; null if there are none."""
+    lost = joined_labels({column: f"{value} IS NOT NULL AND {column} IS NULL" for column, value in given.items()}, ", ")
+    return f"concat('unreadable ', nullif({lost}, ''))"
+
+
+def _reported(rows: DataFrame, table: _Table, what: str) -> DataFrame | None:
+    """The rows with their ``source``, after a warning of how many there are; None if there are none."""
+    found = store(rows.selectExpr(f"'{table.kind}' AS source", "*"), "input-problems")
+    if count := found.count():
+        _log.warning("The %s input has %d %s", table.kind, count, what)
+    return found if count else None
+
+
+def _problems(records: DataFrame, table: _Table) -> DataFrame | None:
+    listed = records.where("problem IS NOT NULL").select("site_id", "file", "problem", "loaded", "fields")
+    return _reported(listed, table, "record(s) that were set aside or hold unreadable values")
+
+
+def _faults(files: DataFrame, table: _Table) -> DataFrame | None:
+    listed = files.selectExpr("site_id", "file", "missing_columns", "header AS available_columns", "unreadable")
+    return _reported(listed, table, "case(s) of a venue's file lacking required columns")
+
+
+def _read_parquet(spark: SparkSession, location: str, table: _Table) -> Export:
+    source = spark.read.parquet(location)
+    places = {table.column_of(header): no for no, header in reversed(list(enumerate(source.columns)))}
+    stand_ins = {table.row_id: "monotonically_increasing_id() + 1", "site_id": str(DEFAULT_SITE_ID)}
+    values, converted = {}, {}
+    for column, wanted_type in table.types.items():
+        given = f"column_{places[column]}" if column in places else stand_ins.get(column, "NULL")
+        values[column] = f"try_cast({given} AS {wanted_type})"
+        if column in places and wanted_type != source.dtypes[places[column]][1] == "string":
+            values[column], converted[column] = table.typed(column, given), given
+    numbered = [f"column_{no}" for no in range(len(source.columns))]
+    rows = derive(source.toDF(*numbered), **values, file=literal(location))
+
+    problems = faults = None
+    if converted:
+        fields = f"array({', '.join(f'CAST({name} AS string)' for name in numbered)})"
+        problems = _problems(derive(rows, problem=_lost_values(converted), loaded="TRUE", fields=fields), table)
+    if missing := [column for column in table.required if column not in places]:
+        sites = spark.sql(f"SELECT {DEFAULT_SITE_ID}L AS site_id") if rows.isEmpty() else rows.select("site_id")
+        columns = {"missing_columns": f"array({literals(missing)})", "header": f"array({literals(source.columns)})"}
+        faults = _faults(derive(sites.distinct(), file=literal(location), unreadable="FALSE", **columns), table)
+    return Export(rows.select(*table.types), problems, faults)
+
+
+def _csv_files(spark: SparkSession, location: str, table: _Table) -> DataFrame:
+    """Each file with the ``<column>_position`` of every column, and the ``home_site`` of records that name none.
+
+    That is the site in its path, or else the default one. But in a folder of many venues, a file without a single
+    known header belongs to nobody.
+    """
+    named = derive(
+        csv_folders.describe_files(spark, location),
+        columns=f"transform(header, name -> {table.column_formula('name')})",
+        **{f"{column}_position": header_position(f"name = '{column}'", "columns") for column in table.types},
+        recognised=f"arrays_overlap(columns, array({literals(table.types)}))",
+        unreadable="NOT recognised AND size(header) <= 1",
+        missing_columns=f"array_except(array({literals(table.required)}), columns)",
+    )
+    files = store(named, "csv-files")
+    single_venue = files.where(f"site_id_position IS NOT NULL OR {_SITE_IN_PATH} IS NOT NULL").isEmpty()
+    default = f"IF(site_id_position IS NULL AND (recognised OR {literal(single_venue)}), '{DEFAULT_SITE_ID}', NULL)"
+    return derive(files, home_site=f"coalesce({_SITE_IN_PATH}, {default})")
+
+
+def _csv_records(spark: SparkSession, location: str, table: _Table, files: DataFrame) -> DataFrame:
+    """Every record, typed, with its ``file``, whether it is ``loaded``, and any ``problem`` and then its ``fields``."""
+    texts = {column: field(f"{column}_position") for column in table.types}
+    texts[table.row_id] = f"IF({table.row_id}_position IS NULL, CAST(row_no AS string), {texts[table.row_id]})"
+    texts["site_id"] = f"coalesce({field('site_id_position')}, home_site)"
+    given = {column: f"{column}_text" for column in table.types}
+    split = derive(csv_folders.read_records(spark, location, files), **{given[name]: texts[name] for name in given})
+    refusals = [("unreadable", "'not a CSV export'"), ("size(fields) > size(header)", literal(OVER_LONG))]
+    converted = {column: text for column, text in given.items() if table.types[column] != "string"}
+    typed = derive(split, **{column: table.typed(column, text) for column, text in given.items()})
+    return typed.selectExpr(
+        "file",
+        *table.types,
+        f"{case(refusals)} IS NULL AND (site_id IS NOT NULL OR site_id_text IS NULL) AS loaded",
+        f"{case(refusals, otherwise=_lost_values(converted))} AS problem",
+        "IF(problem IS NULL, NULL, fields) AS fields",
+    )
+
+
+def _read_csv(spark: SparkSession, location: str, table: _Table) -> Export:
+    """The text is split once; all that follows reads the stored records."""
+    files = _csv_files(spark, location, table)
+    records = store(_csv_records(spark, location, table, files), "csv-records")
+    sites = records.where("loaded AND site_id IS NOT NULL").select("file", "site_id").distinct()
+    noted, incomplete = records.where("problem IS NOT NULL"), files.where("size(missing_columns) > 0")
+
+    problems = faults = None
+    if not noted.isEmpty():
+        # The fields of an over-long record may have slipped, so its file's one venue is trusted before its own site_id.
+        owned = lookup(noted, aggregate(sites, ["file"], owner="IF(count(1) = 1, min(site_id), NULL)"), ["file"])
+        site = f"IF(problem = '{OVER_LONG}', coalesce(owner, site_id), site_id)"
+        problems = _problems(derive(owned, site_id=site), table)
+    if not incomplete.isEmpty():
+        site = "coalesce(site_id, try_cast(home_site AS bigint))"
+        faults = _faults(derive(incomplete.join(sites, "file", "left"), site_id=site), table)
+    return Export(records.where("loaded").select(*table.types), problems, faults)
 
 
 def read_export(spark: SparkSession, location: str, table: str, settings: Settings = DEFAULTS) -> Export:
-    """Read a file or folder of Parquet or CSV as one of the tables in :data:`SCHEMAS`.
+    """Read a file or folder of Parquet, or of CSV, as one of the tables in :data:`SCHEMAS`.
 
-    Headers go through the usual and the caller's aliases; of several for one column the leftmost counts. CSV
-    records with too many fields are skipped. One restaurant's own files need no ``site_id`` and no row ids.
+    Each CSV file has its own encoding and header. Headers go through the usual and the caller's aliases; of several
+    for one column the leftmost counts. A venue is named by a ``site_id`` column or a folder ``site_id=7``; one
+    restaurant's own files need neither, nor any row ids.
     """
-    source, headers = _open(spark, location)
-    kind = KINDS.get(table, table)
-    indexes = _column_indexes(headers, kind, settings.header_aliases)
-    schema = StructType.fromDDL(SCHEMAS[table])
-    stand_ins = {schema[0].name: "monotonically_increasing_id() + 1", "site_id": str(DEFAULT_SITE_ID)}
+    if not storage.exists(spark, location):
+        raise InputError(f"There is nothing at {location}")
+    has_csv, has_parquet = (storage.has_files(spark, location, pattern) for pattern in ("*.csv", "*.parquet"))
+    if has_csv == has_parquet:
+        raise InputError(f"There is {'both CSV and Parquet' if has_csv else 'no CSV or Parquet file'} at {location}")
+    try:
+        return (_read_csv if has_csv else _read_parquet)(spark, location, _Table(table, settings))
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError(f"{location} cannot be read") from error
 
-    def conformed(column: StructField) -> str:
-        index, wanted_type = indexes.get(column.name), column.dataType.simpleString()
-        given = stand_ins.get(column.name, "NULL") if index is None else f"column_{index}"
-        value = f"try_cast({given} AS {wanted_type})"
-        if wanted_type == "timestamp_ntz" and index is not None and source.dtypes[index][1] == "string":
-            value = f"coalesce({parse_time(given, settings.day_first)}, {value})"
-        return f"{value} AS {column.name}"
 
-    rows = source.toDF(*[f"column_{index}" for index in range(len(headers))]).selectExpr(*map(conformed, schema))
-    missing = tuple(column for column in REQUIRED_COLUMNS.get(kind, ()) if column not in indexes)
-    return Export(rows, tuple(headers), missing)
+def require_columns(faults: DataFrame | None) -> None:
+    """Stop a job that cannot go on if any file lacks a required column."""
+    if fault := faults and faults.orderBy("file").first():
+        missing, available = ", ".join(fault.missing_columns), ", ".join(fault.available_columns)
+        raise InputError(f"{fault.file} lacks the columns {missing}; it has {available or 'none'}")
 
 
 def read_complete_export(spark: SparkSession, location: str, table: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of :func:`read_export`, for a job that cannot go on if a required column is missing."""
+    """The rows of :func:`read_export`, provided that no file lacks a required column."""
     export = read_export(spark, location, table, settings)
-    if export.missing_columns:
-        missing, available = ", ".join(export.missing_columns), ", ".join(export.available_columns)
-        raise InputError(f"{location} lacks the columns {missing}; it has {available}")
+    require_columns(export.faults)
     return export.rows

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from menuledger.functions.sql import case, label_slots, literal, literals
 from menuledger.functions.text import strip
 from menuledger.operators.frames import aggregate, apply_rules, derive, derive_once
-from menuledger.sources.csv_records import field, header_position, kept_records, with_records
+from menuledger.sources.csv_records import field, header_position, kept_records
 
 Aliases = Mapping[str, Mapping[str, str]]
 
@@ -63,6 +63,10 @@ def _is_required(column: str) -> str:
     return f"file_kind IN ({literals(_kinds_requiring(column))})"
 
 
+def _value_of(column: str) -> str:
+    return field(f"{column}_position")
+
+
 def resolve_headers(files: DataFrame, aliases: Aliases | None = None) -> DataFrame:
     """Add ``<column>_position`` (the leftmost matching header, or null) and ``missing_columns`` to decoded files."""
 
@@ -80,38 +84,34 @@ def resolve_headers(files: DataFrame, aliases: Aliases | None = None) -> DataFra
     return derive(derive_once(files, **positions), missing_columns=f"array_compact({label_slots(lacking)})")
 
 
-def header_report(resolved: DataFrame) -> DataFrame:
-    """Per file and required column: the header that supplies it, and how many records fill it."""
+def header_report(records: DataFrame) -> DataFrame:
+    """Per file and required column: the header that supplies it, and how many of the split ``records`` fill it."""
+    filled = {f"{column}_filled": f"count_if(kept AND {_value_of(column)} IS NOT NULL)" for column in STANDARD_COLUMNS}
     required = {
-        column: {"when": _is_required(column), "source_ordinal": f"{column}_position"} for column in STANDARD_COLUMNS
+        column: {"when": _is_required(column), "source_ordinal": f"{column}_position", "filled": f"{column}_filled"}
+        for column in STANDARD_COLUMNS
     }
-    filled = f"size(filter(kept, fields -> {field('source_ordinal')} IS NOT NULL))"
-    per_block = apply_rules(with_records(resolved), required, "required_column").selectExpr(
+    files = records.where("place = 0").join(aggregate(records, ["file_id"], **filled), "file_id")
+    return apply_rules(files, required, "required_column").selectExpr(
         "file_id",
         "required_column",
         "get(header, source_ordinal - 1) AS source_header",
         "source_ordinal",
-        f"IF(source_ordinal IS NULL, NULL, {filled}) AS filled",
-        "size(missing_columns) = 0 AS usable",
+        "IF(source_ordinal IS NULL, NULL, filled) AS filled_values",
+        "size(missing_columns) = 0 AS file_usable",
     )
-    keys = ["file_id", "required_column", "source_header", "source_ordinal"]
-    return aggregate(per_block, keys, filled_values="sum(filled)", file_usable="bool_and(usable)")
 
 
-def conformed_records(resolved: DataFrame) -> DataFrame:
-    """The records of the files that have all their required columns, as text under the standard names."""
-    return kept_records(resolved.where("size(missing_columns) = 0")).selectExpr(
-        "file_id",
-        "site_id",
-        "file_kind",
-        "record_no",
-        *[f"{field(f'{column}_position')} AS {column}" for column in STANDARD_COLUMNS],
-    )
+def conformed_records(records: DataFrame, *more: str) -> DataFrame:
+    """The kept ``records`` of the files that have all their required columns, as text under the standard names."""
+    values = [f"{_value_of(column)} AS {column}" for column in STANDARD_COLUMNS]
+    usable = records.where("kept AND size(missing_columns) = 0")
+    return usable.selectExpr("file_id", "site_id", "file_kind", "record_no", *values, *more)
 
 
-def unusable_files(resolved: DataFrame) -> DataFrame:
-    """The files that lack required columns, with what is missing and what they have instead."""
-    return resolved.where("size(missing_columns) > 0").selectExpr(
+def unusable_files(records: DataFrame) -> DataFrame:
+    """The files behind the split ``records`` that lack required columns, with what they have instead."""
+    return records.where("place = 0 AND size(missing_columns) > 0").selectExpr(
         "file_id", "site_id", "file_kind", "file_name", "missing_columns", "header AS available_columns"
     )
 
@@ -123,5 +123,5 @@ def till_records(files: DataFrame) -> DataFrame:
         for column, header in TILL_HEADERS.items()
     }
     return kept_records(derive_once(files, **positions)).selectExpr(
-        "file_id", "record_no", "site_id", *[f"{field(f'{column}_position')} AS {column}" for column in TILL_HEADERS]
+        "file_id", "record_no", "site_id", *[f"{_value_of(column)} AS {column}" for column in TILL_HEADERS]
     )

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from menuledger import storage
+from menuledger.operators.frames import union_given
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sources.errors import InputError
-from menuledger.sources.exports import KINDS, read_export
+from menuledger.sources.exports import OVER_LONG, read_export
 from menuledger.sources.schemas import SCHEMAS
 from menuledger.workspace import run_together
 
@@ -62,34 +64,56 @@ class Tables:
     """Raw tables by name: the ``frames`` handed in, else those of a data ``folder``, read when first used.
 
     An absent optional table is empty. Without ``venues``, every site in the menu or the sales is a venue.
+    ``problems`` and ``faults`` are those of :class:`menuledger.sources.exports.Export`, for all inputs together.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        missing_columns: Mapping[str, tuple[str, ...]] | None = None,
+        problems: DataFrame | None = None,
+        faults: DataFrame | None = None,
         **frames: DataFrame,
     ) -> None:
         self.spark = spark
-        self.missing_columns = dict(missing_columns or {})
+        self.problems = problems
+        self.faults = faults
         self._folder = folder
         self._frames = frames
 
     @classmethod
     def from_locations(cls, spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> Tables:
-        """Open each given input, noting in ``missing_columns`` the required columns that any of them lacks."""
+        """Open each given input, noting what was wrong with any of its files or records."""
         given = {name: location for name, location in asdict(locations).items() if location}
         readers = [partial(read_export, spark, location, name, settings) for name, location in given.items()]
         exports = dict(zip(given, run_together(spark, readers)))
-        missing = {KINDS[name]: export.missing_columns for name, export in exports.items() if export.missing_columns}
-        return cls(spark, missing_columns=missing, **{name: export.rows for name, export in exports.items()})
+        problems = union_given(export.problems for export in exports.values())
+        faults = union_given(export.faults for export in exports.values())
+        return cls(spark, None, problems, faults, **{name: export.rows for name, export in exports.items()})
+
+    @property
+    def over_long_records(self) -> DataFrame | None:
+        """The CSV records that were set aside for having too many fields."""
+        return self.problems and self.problems.where(f"problem = '{OVER_LONG}'")
+
+    def input_reports(self) -> dict[str, DataFrame]:
+        """The problems and faults, if any, by the names under which jobs write them."""
+        reports = {"rejected_records": self.problems, "refused_files": self.faults}
+        return {name: rows for name, rows in reports.items() if rows is not None}
 
     def of_sites(self, site_ids: Sequence[int]) -> Tables:
         """The analysis inputs of a few venues only. The filter reaches the scans."""
         names = [location.name for location in fields(Locations)]
         frames = {name: self[name].where(self[name]["site_id"].isin(*site_ids)) for name in names}
-        return Tables(self.spark, missing_columns=self.missing_columns, **frames)
+        notes = (rows and rows.where(rows["site_id"].isin(*site_ids)) for rows in (self.problems, self.faults))
+        return Tables(self.spark, None, *notes, **frames)
+
+    def known_before(self, day: date) -> Tables:
+        """The analysis inputs with only the till lines received, and the waste dated, before a day."""
+        frames = {location.name: self[location.name] for location in fields(Locations)}
+        frames["order_lines"] = frames["order_lines"].where(f"received_at < TIMESTAMP_NTZ '{day.isoformat()}'")
+        frames["waste_log"] = frames["waste_log"].where(f"waste_date < DATE '{day.isoformat()}'")
+        return Tables(self.spark, None, self.problems, self.faults, **frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -102,7 +126,8 @@ class Tables:
         if name in OPTIONAL_TABLES:
             return empty_table(self.spark, SCHEMAS[name])
         if name == "venues":
-            sites = self["menu_rows"].select("site_id").union(self["order_lines"].select("site_id")).distinct().dropna()
+            sources = (self["menu_rows"], self["order_lines"], self.faults)
+            sites = union_given(rows and rows.select("site_id") for rows in sources).distinct().dropna()
             named = sites.selectExpr("site_id", "concat('Venue ', site_id) AS venue_name")
             return named.unionByName(empty_table(self.spark, SCHEMAS[name]), allowMissingColumns=True)
         raise InputError(f"The {name} table is required but is not in {self._folder or 'the tables given'}")

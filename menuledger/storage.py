@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, location: str):
@@ -28,12 +28,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def modified_millis(spark: SparkSession, location: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
-    file_system, path = _open(spark, location)
-    return file_system.getFileStatus(path).getModificationTime()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; empty if there is no such folder."""
     file_system, path = _open(spark, folder)
@@ -42,16 +36,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def first_suffix(spark: SparkSession, location: str, suffixes: tuple[str, ...]) -> str | None:
-    """Whichever of the file name suffixes is met first at or below the location."""
-    file_system, path = _open(spark, location)
-    files = file_system.listFiles(path, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        for suffix in suffixes:
-            if name.endswith(suffix):
-                return suffix
-    return None
+def _listing(scan: DataFrame):
+    """The statuses of the files that Spark has listed for a plain scan, as a Scala collection in the JVM."""
+    return scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+
+
+def has_files(spark: SparkSession, location: str, pattern: str) -> bool:
+    """Whether any file at or below the location has a name that fits the pattern."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _listing(reader.load(location)).nonEmpty()
+
+
+def empty_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` and ``modificationTime`` of a scan's empty files, which Spark lists but gives no row for.
+
+    Spark's own listing is turned into a table inside the JVM. No path passes through Python, and no file is asked
+    about again.
+    """
+    spark = scan.sparkSession
+    jvm = spark._jvm
+    described = _listing(scan).addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
+    statuses = jvm.java.util.regex.Pattern.compile("\0").splitAsStream(described).toList()
+    table = spark._jsparkSession.createDataset(statuses, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    is_empty = "; isDirectory=false; length=0;"
+    millis = "CAST(regexp_extract(value, '; modification_time=(-?[0-9]+)') AS bigint)"
+    empty = DataFrame(table, spark).where(f"contains(value, '{is_empty}')")
+    return empty.selectExpr(
+        f"regexp_extract(value, '(?s)path=(.*){is_empty}') AS path", f"timestamp_millis({millis}) AS modificationTime"
+    )
 
 
 def read_text(spark: SparkSession, location: str) -> str:

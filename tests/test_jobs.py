@@ -9,6 +9,7 @@ import pytest
 from menuledger import Analysis, InputError, Locations, Settings, Tables, cli
 from menuledger.plans import full_analysis, report_sheets, till_export
 from menuledger.plans.briefs import export_briefs
+from menuledger.plans.data_notes import NOTES
 from menuledger.plans.health_check import check_health
 from menuledger.plans.insight_documents import export_insight_graphs
 from menuledger.sinks.files import read_back, write_per_venue, write_table
@@ -195,6 +196,8 @@ def test_a_missing_column_replaces_that_sources_other_checks(spark, restaurant,
     assert ["cost_per_unit" in advice for advice in verdict["recommendations"]] == [True, False]
     findings = written_json(results(spark, tmp_path / "out") / "findings")
     assert [finding["check_name"] for finding in findings if finding["source"] == "menu"] == ["missing_columns"]
+    (named,) = written_json(results(spark, tmp_path / "out") / "finding_items")
+    assert (named["check_name"], named["item_name"], named["row_count"]) == ("dominant_item", "Burger", 61)
 
 
 def test_till_files_are_in_time_order_and_a_rerun_replaces_them(spark, sample_folder, tricky_folder, tmp_path):
@@ -265,9 +268,12 @@ def test_insight_documents_are_files_of_json_and_a_rerun_replaces_them(spark, tr
 
 def test_briefs_hold_each_venues_figures(spark, tricky_folder, tmp_path):
     briefs = by_key(export_briefs(Analysis.of_folder(spark, tricky_folder), str(tmp_path)), "site_id", "brief")
-    toplines, plans, classes = (
+    toplines, plans, classes, peaks, months, staff, profiles = (
         grouped(sql_rows(tricky_folder, query), "site_id")
-        for query in ("topline_summary", "action_plan", "top_items_per_class")
+        for query in (
+            *("topline_summary", "action_plan", "top_items_per_class", "trading_peaks"),
+            *("sales_by_month", "staff_performance", "quality_profile"),
+        )
     )
     assert set(briefs) == {row["site_id"] for row in sql_rows(tricky_folder, "insight_graph_export")}
     for site, brief in briefs.items():
@@ -280,6 +286,10 @@ def test_briefs_hold_each_venues_figures(spark, tricky_folder, tmp_path):
         steps = [line.split(" | ")[0] for line in sections["Action plan"]]
         assert steps == [f"| {n + 1}" for n in range(len(plans[site]))]
         assert len(sections["Dogs"]) == sum(row["menu_class"] == "Dog" for row in classes[site])
+        assert [line.split()[1] for line in sections["Peaks"]] == [row["strongest_day"] for row in peaks[site]]
+        assert [line.split()[1] for line in sections["Months"]] == sorted(row["year_month"] for row in months[site])
+        assert len(sections["Staff"]) == len(staff[site])
+        assert all(NOTES[note] in brief for note in profiles[site][0]["notes"].split(",") if note != "all_clear")
         assert "<b>" not in brief
 
 

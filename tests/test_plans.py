@@ -8,7 +8,9 @@ from unittest.mock import Mock
 import pytest
 
 from menuledger import Analysis, Tables, workspace
+from menuledger.operators import spelling
 from menuledger.queries import all_queries
+from tests.support import plan_of
 
 SINGLE_PASS = (
     "menu_engineering",
@@ -22,7 +24,6 @@ SINGLE_PASS = (
     "reliability_score",
     "diagnose_sales",
     "suggest_menu_matches",
-    "approx_distinct_orders",
 )
 BRANCHING = (
     "topline_summary",
@@ -34,12 +35,6 @@ BRANCHING = (
 )
 
 
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
 def scans(plan, table):
     return [node for node in plan.split("\n\n") if f"/{table}.parquet]" in node]
 
@@ -70,10 +65,32 @@ def test_a_query_reads_only_what_it_needs(cluster, sample_folder):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
 
 
-def test_loading_parses_each_time_once_and_shuffles_nothing(cluster, sample_folder):
-    plan = plan_of(all_queries()["load_sales"](cluster, sample_folder))
-    assert plan.count("as timestamp_ntz") == 1
-    assert "Exchange" not in plan
+def shuffles(plan):
+    return [node for node in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", node)]
+
+
+def test_loading_parses_each_time_once_and_shuffles_nothing(cluster, sample_folder, monkeypatch):
+    frame_type, plans = type(cluster.range(0)), []
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    plans.append(plan_of(all_queries()["load_sales"](cluster, sample_folder)))
+    (parsing,) = [plan for plan in plans if scans(plan, "order_lines")]
+    assert parsing.count("as timestamp_ntz") == 1
+    assert not shuffles(parsing) and not shuffles(plans[-1])
+
+
+def test_orders_are_sketched_by_venue_and_month_from_one_parse(cluster, sample_folder):
+    plan = plan_of(all_queries()["approx_distinct_orders"](cluster, sample_folder))
+    sketch_keys = re.findall(r"Keys \[\d+\]: (.*)\nFunctions.*hll_", plan)
+    assert sketch_keys and not any("item_name" in keys for keys in sketch_keys)
+    assert sum("order_datetime" in scan for scan in scans(plan, "order_lines")) == 1
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
+
+
+def test_spelling_patterns_are_shuffled_without_their_names(cluster):
+    names = cluster.range(9).selectExpr("id AS node", "concat('dish number ', id) AS spelling")
+    moved = shuffles(plan_of(spelling._one_edit_links(names, spelling.MIN_FUZZY_LENGTH)))
+    assert moved and not any("spelling" in node for node in moved)
 
 
 def test_a_choice_of_venues_reaches_the_scan(cluster, sample_folder):

@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from menuledger import InputError, Settings
+from menuledger.operators import bloom
 from menuledger.operators.foreign_sales import ROLE_KEYWORDS
 from menuledger.plans import foreign_files
 from menuledger.plans.uploaded_files import analyse_uploads, scan_uploads
@@ -23,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     frame,
+    plan_of,
     raw_rows,
     results,
     rows_of,
@@ -199,7 +201,8 @@ def test_the_callers_aliases_override_the_usual_ones(spark):
     resolved = headers.resolve_headers(
         csv_records.decode_files(uploads), {"waste": {"Item": "code", "Chef's dish": "item_name"}}
     )
-    assert by_key(headers.conformed_records(resolved), "item_name", "waste_qty") == {"Pie": "2"}
+    conformed = headers.conformed_records(csv_records.split_records(resolved))
+    assert by_key(conformed, "item_name", "waste_qty") == {"Pie": "2"}
 
 
 def test_till_exports_are_gathered(spark, folder):
@@ -322,6 +325,69 @@ def test_uploads_are_analysed(spark, folder, tmp_path):
     assert written_json(run / "rejected_records")
 
 
+def audited_by_hand(folder):
+    files = {file["file_id"]: file for file in scanned(folder, "menu", "sales", "waste")}
+    latest = {(files[no]["site_id"], files[no]["file_kind"]): files[no] for no in sorted(files)}
+    read = {key: file for key, file in latest.items() if None not in standard_indexes(file).values()}
+
+    def names_that_load(file):
+        for record in file["kept"]:
+            row = {column: value(record, index) for column, index in standard_indexes(file).items()}
+            amounts = [re.sub("[£$€¥ ,USDGBPER]", "", row.get(name, "0") or "") for name in ("sell_price", "cost_per_unit")]
+            is_sale = "qty" not in row or (time(row["order_datetime"]) and (number(row["qty"]) or 0) >= 1)
+            if is_sale and None not in map(number, amounts):
+                yield trim(row["item_name"])
+
+    menus = {site: set(names_that_load(file)) - {""} for (site, kind), file in read.items() if kind == "menu"}
+    for upload in (row for row in raw_rows(folder, "landing_files") if row["file_kind"] in headers.REQUIRED_COLUMNS):
+        file, key, counts = files.get(upload["file_id"]), (upload["site_id"], upload["file_kind"]), []
+        status = "ignored" if not file else "superseded" if latest[key] is not file else "missing_columns"
+        if file:
+            counts = [len(file["kept"]) + len(file["rejected"]), len(file["rejected"])]
+        if file and read.get(key) is file:
+            names = menus[key[0]] if key[1] == "menu" else list(names_that_load(file))
+            loaded, status = sum(name in menus.get(key[0], ()) for name in names), "read"
+            counts += [len(file["kept"]) - len(names), len(names) - loaded, loaded]
+        yield (upload["file_id"], *key, status, *counts, *[None] * (5 - len(counts)))
+
+
+def test_the_audit_accounts_for_every_record(spark, folder, tmp_path):
+    trail = rows_of(intake.upload_audit_trail(spark, folder, str(tmp_path)))
+    assert sorted(tuple(row.values()) for row in trail) == sorted(audited_by_hand(folder))
+
+    run = results(spark, tmp_path)
+    skipped = grouped(rows_of(spark.read.parquet(str(run / "skipped_records"))), "file_id", "outcome")
+    losses = {(row["file_id"], kind): row[kind] for row in trail for kind in ("over_long", "dropped", "unmatched")}
+    losses = {key: count for key, count in losses.items() if count}
+    assert {key: len({record["place"] for record in records}) for key, records in skipped.items()} == losses
+    assert {file for file, _ in losses} <= {row["file_id"] for row in written_json(run / "warnings")}
+
+
+@pytest.mark.parametrize("query", [intake.csv_scan, intake.conform_headers, intake.uploaded_files_analysis])
+def test_the_bytes_are_split_once(spark, tricky_folder, monkeypatch, query):
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    plans.append(plan_of(query(spark, tricky_folder)))
+    assert sum("file_bytes" in plan for plan in plans) == 1
+
+
+def test_a_large_upload_is_spread_however_well_it_compresses(spark, tmp_path):
+    content = b"Item,Qty\n" + b"A dish with a rather long name indeed,1\n" * 120_000
+    folder = write_tables(tmp_path, landing_files=[{"file_kind": "waste", "file_bytes": content}])
+    files = csv_records.decode_files(read_uploads(spark, f"{folder}/landing_files.parquet"))
+    tasks = csv_records.kept_records(files).selectExpr("spark_partition_id() AS task", "record_no", "place")
+    spread, last, in_step = tasks.selectExpr("count(DISTINCT task)", "max(record_no)", "every(record_no = place)").first()
+    assert spread > 1 and last == 120_000 and in_step
+
+
+def test_the_latest_uploads_are_the_same_when_too_many_to_broadcast(spark, cluster, sample_folder, monkeypatch):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 2)
+    location = f"{sample_folder}/landing_files.parquet"
+    few, many = (rows_of(latest_uploads(read_uploads(s, location)).select("file_id")) for s in (spark, cluster))
+    assert_same_rows(many, few)
+
+
 def put(path: Path, content: bytes) -> Path:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content)
@@ -334,7 +400,7 @@ def test_a_folder_of_files_reads_like_the_table_of_uploads(spark, tricky_folder,
             tmp_path / "landing/site_id={site_id}/file_kind={file_kind}/file_id={file_id}/{file_name}".format(**upload),
             upload["file_bytes"],
         )
-    for query in (intake.pos_landing_scan, intake.uploaded_files_analysis):
+    for query in (intake.pos_landing_scan, intake.uploaded_files_analysis, intake.upload_audit_trail):
         assert_same_rows(rows_of(query(spark, str(tmp_path))), rows_of(query(spark, tricky_folder)))
 
     report = rows_of(scan_uploads(spark, str(tmp_path / "landing"), str(tmp_path / "scan")))
