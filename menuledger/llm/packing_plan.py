@@ -39,35 +39,57 @@ def exact_fills(room: int, depth: int, largest: int) -> Iterator[tuple[int, ...]
             yield from ((size, *rest) for rest in exact_fills(room - size, depth - 1, size))
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """``matrix @ vector`` on one thread. At these sizes a threaded product is far slower on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
+class _ActiveSet:
+    """Some columns of a least-squares problem, with the inverse of their Gram matrix kept up to date."""
+
+    def __init__(self, columns: np.ndarray, target: np.ndarray) -> None:
+        self._columns, self._target = columns, target
+        self.used, self._inverse = np.empty(0, int), np.empty((0, 0))
+
+    def add(self, no: int) -> None:
+        chosen, column = self._columns[self.used], self._columns[no]
+        nearest = _times(self._inverse, _times(chosen, column))
+        border = np.append(nearest, -1) / np.linalg.norm(column - _times(chosen.T, nearest))
+        self.used, self._inverse = np.append(self.used, no), np.pad(self._inverse, (0, 1)) + np.outer(border, border)
+
+    def remove(self, place: int) -> None:
+        pivot, others = self._inverse[place], np.arange(len(self.used)) != place
+        self._inverse = (self._inverse - np.outer(pivot, pivot / pivot[place]))[others][:, others]
+        self.used = self.used[others]
+
+    def solve(self) -> tuple[np.ndarray, np.ndarray]:
+        """The best amounts of the columns, of any sign, and the residual. A second step corrects rounding errors."""
+        chosen, amounts, residual = self._columns[self.used], 0, self._target
+        for _ in range(2):
+            amounts = amounts + _times(self._inverse, _times(chosen, residual))
+            residual = self._target - _times(chosen.T, amounts)
+        return amounts, residual
+
+
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The x >= 0 that brings ``matrix @ x`` closest to ``target``, by Lawson and Hanson's active-set method.
 
     Unlike gradient methods it gives a sparse x, with no more entries than there are rows, which survives rounding.
     """
-    used, amounts, residual = np.empty(0, int), np.empty(0), target
-    tolerance = 1e-9 * np.abs(target @ matrix).max(initial=0)
-    while True:
-        gradient = residual @ matrix
-        gradient[used] = 0
-        if gradient.max() <= tolerance:
-            break
-        trial, values = np.append(used, gradient.argmax()), np.append(amounts, 0)
-        while True:
-            columns = matrix[:, trial]
-            best = np.linalg.solve(columns.T @ columns, columns.T @ target)
-            if (best > 0).all():
-                break
-            blocking = np.flatnonzero(best <= 0)
-            steps = values[blocking] / np.maximum(values[blocking] - best[blocking], np.finfo(float).tiny)
-            values = values + steps.min() * (best - values)
-            values[blocking[steps.argmin()]] = 0
-            trial, values = trial[values > 0], values[values > 0]
-        remaining = target - columns @ best
-        if remaining @ remaining >= residual @ residual:
+    columns = np.ascontiguousarray(matrix.T)
+    active, solution, residual = _ActiveSet(columns, target), np.zeros(len(columns)), target
+    tolerance = 1e-9 * np.abs(_times(columns, target)).max()
+    while (gradient := np.where(solution > 0, 0, _times(columns, residual))).max() > tolerance:
+        active.add(gradient.argmax())
+        amounts, (best, remaining) = solution[active.used], active.solve()
+        while len(blocking := np.flatnonzero(best <= 0)):
+            steps = amounts[blocking] / np.maximum(amounts[blocking] - best[blocking], np.finfo(float).tiny)
+            amounts = np.delete(amounts + steps.min() * (best - amounts), blocking[steps.argmin()]).clip(0)
+            active.remove(blocking[steps.argmin()])
+            best, remaining = active.solve()
+        if not remaining @ remaining < residual @ residual:
             break
-        used, amounts, residual = trial, best, remaining
-    solution = np.zeros(matrix.shape[1])
-    solution[used] = amounts
+        solution, residual = np.bincount(active.used, best, len(columns)), remaining
     return solution
 
 
