@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from menuledger.llm.corpus import DOC_KEY_TYPE, keyed_texts_of, sparing_disk
-from menuledger.llm.jaccard_tiles import SLICE_ELEMENTS, link_sets
+from menuledger.llm.jaccard_tiles import SLICE_ELEMENTS, components_of, link_sets
 from menuledger.llm.selection import one_of_each
 from menuledger.llm.shingles import as_list_array, shingle_sets
 from menuledger.llm.tasks import Batches, map_batches, text_slices
 from menuledger.operators.bloom import possible_matches
-from menuledger.operators.components import connected_components
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store, stored
@@ -68,7 +67,9 @@ def _summarise(batches: Batches, similarity: Similarity) -> Batches:
                 "doc_key": batch["doc_key"],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "set_digest": [xxh3_128_digest(shingles) for shingles in sets],
-                "low_shingles": as_list_array([shingles[: shingles.searchsorted(highest, "right")] for shingles in sets]),
+                "low_shingles": as_list_array(
+                    [shingles[: shingles.searchsorted(highest, "right")] for shingles in sets]
+                ),
             }
         )
 
@@ -104,7 +105,8 @@ def _ordered_sets(candidates: DataFrame, shingled: DataFrame, similarity: Simila
     counts = aggregate(postings, ["shingle"], row_count="count(1)", leader="min(set_no)").where("row_count > 1")
     with stored(counts, "shared-shingles") as shared:
         ranked = lookup(postings, shared, ["shingle"], "inner", shared)
-        lists = aggregate(ranked, ["set_no"], ordered="sort_array(collect_list(struct(row_count, shingle, leader)))")
+        in_order = "sort_array(collect_list(struct(row_count, shingle, leader)))"
+        lists = aggregate(ranked, ["set_no"], ordered=in_order, sharers="sum(row_count)")
         sets = derive(lists.join(candidates, "set_no"), prefix=f"{similarity.spare} + 1 - n_shingles + size(ordered)")
         linkable = sets.where("prefix > 0").selectExpr(
             "set_no",
@@ -114,11 +116,12 @@ def _ordered_sets(candidates: DataFrame, shingled: DataFrame, similarity: Simila
             "size(ordered) AS n_elements",
             "ordered.shingle AS elements",
             "ordered.row_count AS frequencies",
+            "sharers / n_shingles AS commonness",
         )
         return store(linkable, "ordered-sets")
 
 
-def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Each linked ``set_no`` with its ``component`` and the ``linked_docs`` that have another set."""
     candidates = sets.where("may_link").select("set_no", "n_shingles", "copies", "first_doc.doc_key")
     matched = possible_matches(texts, candidates, "doc_key").join(candidates, "doc_key")
@@ -126,12 +129,11 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     shingles = map_batches(matched.select("set_no", "text").distinct(), shingler, "set_no long, shingles array<long>")
     with stored(shingles, "shingles") as shingled:
         ordered = _ordered_sets(candidates, shingled, similarity)
-    links = link_sets(ordered, similarity.ratio, similarity.slice_elements)
-    components = connected_components(links.selectExpr("set_no AS a", "root AS b")).toDF("set_no", "component")
-    return aggregate(links, ["set_no"], linked_docs="sum(linked_docs)").join(components, "set_no")
+    links = link_sets(ordered, similarity.ratio, similarity.slice_elements, every_link)
+    return aggregate(links, ["set_no"], linked_docs="sum(linked_docs)").join(components_of(links), "set_no")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Each row's ``doc_key`` and ``n_shingles``; if it has links, their number and its component's ``first_key``."""
     texts = keyed_texts_of(docs)
     schema = f"doc_key {DOC_KEY_TYPE}, n_shingles long, set_digest binary, low_shingles array<long>"
@@ -141,8 +143,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         with stored(derive(summarised, row_no="monotonically_increasing_id()"), "summaries") as summaries:
             members = store(summaries.select("doc_key", "n_shingles", "set_digest"), "members")
             sets = store(_distinct_sets(summaries, similarity), "sets")
-        joined = sets.where("may_link OR copies > 1").join(_links(texts, sets, similarity), "set_no", "left")
-        linked = derive(joined, component="coalesce(component, set_no)", n_links="copies - 1 + coalesce(linked_docs, 0)")
+        links = _links(texts, sets, similarity, every_link)
+        linked = derive(
+            sets.where("may_link OR copies > 1").join(links, "set_no", "left"),
+            component="coalesce(component, set_no)",
+            n_links="copies - 1 + coalesce(linked_docs, 0)",
+        )
         with stored(linked.where("n_links > 0"), "linked-sets") as linked:
             firsts = aggregate(linked, ["component"], first_key="min(first_doc).doc_key", row_count="count(1)")
             named = lookup(linked, firsts.drop("row_count"), ["component"], "inner", firsts)
@@ -150,22 +156,24 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(members, classes.drop("row_count"), ["set_digest"], "left", classes)
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+    """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, its ``n_links``.
 
     The component is named by the smallest id that links lead to; it is null only if none of its rows has an id.
     A pair exactly at the threshold links. A null text, or one without words, has an empty set and links with
     nothing. Repeated rows link with each other like any copies, and rows that share only an id do not.
+
+    Counting must look at every link between different texts, and a group of n near copies can have n² of them.
+    Without counts, the work on such a group grows about in step with n.
     """
-    return _classes(docs, similarity).selectExpr(
-        "doc_key.doc_id",
-        "n_shingles",
-        "coalesce(first_key, doc_key).doc_id AS component_id",
-        "coalesce(n_links, 0L) AS n_links",
+    counts = ["coalesce(n_links, 0L) AS n_links"] if count_links else []
+    classes = _classes(docs, similarity, count_links)
+    return classes.selectExpr(
+        "doc_key.doc_id", "n_shingles", "coalesce(first_key, doc_key).doc_id AS component_id", *counts
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of :func:`similarity_classes`, that with the smallest id, with all its columns."""
-    linked = _classes(docs, similarity).where("n_links > 0")
+    linked = _classes(docs, similarity, every_link=False).where("n_links > 0")
     return one_of_each(docs, derive(linked, kept="doc_key = first_key"))

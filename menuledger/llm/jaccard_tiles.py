@@ -7,6 +7,9 @@ lowest group that both are in, which finds each link exactly once.
 
 A large group is cut into slices, and each pair of slices is a tile. A tile returns, per set, a count of links and
 one edge towards its component; the pairs themselves never leave the task.
+
+Counting every link of a large group takes all its tiles. Components alone need far fewer: the group is first joined
+with just one slice, and the members that this connects need never meet.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from menuledger.llm.prefix_tree import OrderedSets
 from menuledger.llm.tasks import Batches, map_batches, offsets_of
+from menuledger.operators.components import connected_components
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store, stored
@@ -33,6 +37,7 @@ from menuledger.workspace import store, stored
 SLICE_ELEMENTS = 1 << 20
 _SETS_PER_SLICE = 256
 _TILE = ["leader", "stored_slice", "probing_slice"]
+_LINKS = "set_no long, root long, linked_docs long"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -49,36 +54,50 @@ class _Member(NamedTuple):
     frequencies: np.ndarray
 
 
-def _tile_seats(sets: DataFrame, slice_elements: int) -> DataFrame:
-    """Each ``set_no`` with every tile that it is needed in, and its ``slice``.
+def _memberships(sets: DataFrame, threshold: Fraction, slice_elements: int) -> DataFrame:
+    """Each set with the ``leader`` of every group in which it shares enough to link with at least the smallest set.
 
-    Members of a group that have the same lower group as their first have met there already. The largest such
-    party, the visitors, get slices of their own, which are never paired with each other.
+    Members of one ``party`` need not be compared. To begin with, a party is those that first met in one lower group.
     """
     members = sets.selectExpr(
         "set_no",
+        "n_shingles",
+        "n_elements",
+        "commonness",
         f"n_elements + {slice_elements // _SETS_PER_SLICE} AS weight",
-        "array_min(leaders) AS home",
+        "array_min(leaders) AS first_group",
         "explode(leaders) AS leader",
     )
-    parties = aggregate(members, ["leader", "home"], weight="sum(weight)", row_count="count(1)")
-    visiting = "max(IF(home < leader, weight, 0))"
+    groups = aggregate(members, ["leader"], smallest="min(n_shingles)", row_count="count(1)").where("row_count > 1")
+    least_union = "(n_shingles + smallest - n_elements)"
+    could_link = f"n_elements * {threshold.denominator}L >= {least_union} * {threshold.numerator}"
+    able = lookup(members, groups, ["leader"], "inner", groups).where(could_link)
+    return able.selectExpr("set_no", "leader", "weight", "commonness", "nullif(first_group, leader) AS party")
+
+
+def _sliced(members: DataFrame, slice_elements: int) -> DataFrame:
+    """Give each member a ``slice`` of its group.
+
+    The largest party, the visitors, have the slices after those of all the others, the residents. The member whose
+    shingles are commonest, and which near copies are therefore likeliest to resemble, is in the first of its kind.
+    """
+    parties = aggregate(
+        members, ["leader", "party"], weight="sum(weight)", hub="max(struct(commonness, set_no))", row_count="count(1)"
+    )
+    visiting = "max(IF(party IS NULL, 0, weight))"
     groups = aggregate(
         parties,
         ["leader"],
-        visitors_home="max_by(home, IF(home < leader, struct(weight, home), NULL))",
+        visitors="max_by(party, IF(party IS NULL, NULL, struct(weight, party)))",
         resident_slices=f"ceil((sum(weight) - {visiting}) / {slice_elements})",
         visitor_slices=f"ceil({visiting} / {slice_elements})",
+        hub_no="max(hub).set_no",
         row_count="sum(row_count)",
     ).where("row_count > 1 AND resident_slices > 0")
-    sliced = derive(
-        lookup(members, groups, ["leader"], "inner", groups),
-        slice="""IF(home <=> visitors_home, resident_slices + pmod(xxhash64(set_no), visitor_slices),
-                    pmod(xxhash64(set_no), resident_slices))""",
-    )
-    partners = "sequence(0, resident_slices + IF(slice < resident_slices, visitor_slices, 0) - 1)"
-    return derive(sliced, partner=f"explode({partners})").selectExpr(
-        "set_no", "leader", "least(slice, partner) AS stored_slice", "greatest(slice, partner) AS probing_slice", "slice"
+    lot = "xxhash64(set_no) ^ xxhash64(hub_no)"
+    return derive(
+        lookup(members, groups, ["leader"], "inner"),
+        slice=f"IF(party = visitors, resident_slices + pmod({lot}, visitor_slices), pmod({lot}, resident_slices))",
     )
 
 
@@ -124,16 +143,16 @@ def _linked_pairs(tile: list[_Member], threshold: Fraction) -> Iterator[tuple[in
 
 
 def _join_tile(tile: list[_Member], threshold: Fraction) -> np.ndarray:
-    """Rows of (set, a set of its component in this tile, documents that it links to here)."""
+    """Rows of (set, the first set of its component in this tile, documents that it links to here)."""
     set_nos, copies = np.array([(member.set_no, member.copies) for member in tile]).T
-    roots, linked_docs = set_nos.copy(), np.zeros(len(tile), np.int64)
+    roots, linked_docs = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for place, partners in _linked_pairs(tile, threshold):
         linked_docs[place] += copies[partners].sum()
         linked_docs[partners] += copies[place]
         if (roots[partners] != roots[place]).any():
             merged = np.append(roots[partners], roots[place])
             roots[np.isin(roots, merged)] = merged.min()
-    return np.column_stack([set_nos, roots, linked_docs])[linked_docs > 0]
+    return np.column_stack([set_nos, set_nos[roots], linked_docs])[linked_docs > 0]
 
 
 def _join_tiles(batches: Batches, threshold: Fraction) -> Batches:
@@ -152,17 +171,41 @@ def _link_batch(found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(np.concatenate(found).T), ["set_no", "root", "linked_docs"])
 
 
-def link_sets(sets: DataFrame, threshold: Fraction, slice_elements: int = SLICE_ELEMENTS) -> DataFrame:
-    """For each set and each tile in which it has links: ``set_no``, a connected ``root`` and its ``linked_docs``.
-
-    ``sets`` has each ``set_no`` with its ``n_shingles``, its ``copies``, the ``leaders`` of its prefix, and its
-    ``n_elements`` shared ``elements`` with their ``frequencies``, ordered by frequency and then by element.
-    """
-    with stored(_tile_seats(sets, slice_elements), "tile-seats") as seats:
-        wanted = aggregate(seats, ["set_no"], seats=f"collect_list(struct({', '.join(_TILE)}, slice))")
-        members = sets.join(wanted, "set_no").selectExpr("* EXCEPT (seats)", "inline(seats)").select(*_Member._fields)
+def _joined(sets: DataFrame, sliced: DataFrame, partners: str, threshold: Fraction) -> DataFrame:
+    """Join each member's slice with as many of its group's first slices as the formula ``partners`` says."""
+    seat = "struct(leader, least(slice, partner) AS stored_slice, greatest(slice, partner) AS probing_slice, slice)"
+    seated = derive(sliced, partner=f"explode(sequence(0, {partners} - 1))")
+    with stored(aggregate(seated, ["set_no"], seats=f"collect_list({seat})"), "tile-seats") as seats:
+        members = sets.join(seats, "set_no").selectExpr("* EXCEPT (seats)", "inline(seats)").select(*_Member._fields)
         tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Ranges of a hash deal out whole tiles more evenly than hashing alone, and part the tiles of one group.
         dealt = members.repartitionByRange(tasks, F.xxhash64(*_TILE)).sortWithinPartitions(*_TILE, "slice", "set_no")
-        joined = map_batches(dealt, partial(_join_tiles, threshold=threshold), "set_no long, root long, linked_docs long")
-        return store(joined, "links")
+        return store(map_batches(dealt, partial(_join_tiles, threshold=threshold), _LINKS), "links")
+
+
+def components_of(links: DataFrame) -> DataFrame:
+    """Each ``set_no`` in the result of :func:`link_sets`, with its ``component``."""
+    return connected_components(links.selectExpr("set_no AS a", "root AS b")).toDF("set_no", "component")
+
+
+def link_sets(
+    sets: DataFrame, threshold: Fraction, slice_elements: int = SLICE_ELEMENTS, every_link: bool = True
+) -> DataFrame:
+    """For each set and each tile in which it has links: ``set_no``, a connected ``root`` and its ``linked_docs``.
+
+    ``sets`` has each ``set_no`` with its ``n_shingles``, its ``copies``, the ``leaders`` of its prefix, its
+    ``n_elements`` shared ``elements`` with their ``frequencies``, ordered by frequency and then by element, and its
+    ``commonness``. Without ``every_link`` the components are the same, but the counts mean nothing.
+    """
+    all_slices = "resident_slices + visitor_slices"
+    all_but_visitors = f"IF(slice < resident_slices, {all_slices}, resident_slices)"
+    with stored(_memberships(sets, threshold, slice_elements), "memberships") as members:
+        sliced = _sliced(members, slice_elements)
+        in_large_groups = sliced.where("resident_slices > 1")
+        if every_link or in_large_groups.isEmpty():
+            return _joined(sets, sliced, all_but_visitors, threshold)
+        with_hubs = _joined(sets, in_large_groups, f"IF(slice = 0, {all_slices}, 1)", threshold)
+        # Sets that are connected by now form a party. Negative numbers keep clear of the earlier parties.
+        attached = members.join(components_of(with_hubs), "set_no", "left")
+        regrouped = _sliced(derive(attached, party="coalesce(-1 - component, party)"), slice_elements)
+        return with_hubs.union(_joined(sets, regrouped, all_but_visitors, threshold))

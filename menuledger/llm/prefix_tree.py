@@ -54,7 +54,8 @@ class OrderedSets:
 
     def links(self, stored: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each of the ``stored`` sets with those ``probes`` of a higher number that reach the threshold with it."""
-        leaves = sorted(stored[self._lengths[stored] > 0].tolist(), key=lambda no: self._paths[no].astype(">u4").tobytes())
+        filled = stored[self._lengths[stored] > 0].tolist()
+        leaves = sorted(filled, key=lambda no: self._paths[no].astype(">u4").tobytes())
         if not leaves:
             return
         # The trie is implicit: a node is a run of the sorted leaves, and it forks where neighbours share least.

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from menuledger.llm import jaccard_join, queries
+from menuledger.llm import jaccard_join, jaccard_tiles, queries
 from menuledger.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from menuledger.llm.prefix_tree import OrderedSets
 from menuledger.llm.shingles import shingle_sets
@@ -57,7 +57,9 @@ def test_hashed_sets_overlap_like_sets_of_words(texts, size):
 
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(
-    st.lists(st.tuples(st.sets(st.sampled_from([0, 1, 2, 63, 64, 65, 200])), st.integers(0, 2)), min_size=1, max_size=12),
+    st.lists(
+        st.tuples(st.sets(st.sampled_from([0, 1, 2, 63, 64, 65, 200])), st.integers(0, 2)), min_size=1, max_size=12
+    ),
     st.sampled_from([Fraction(1, 3), Fraction(3, 5), Fraction(4, 5), Fraction(1)]),
     st.integers(1, 12),
 )
@@ -67,7 +69,9 @@ def test_the_prefix_tree_finds_each_similar_pair_once(members, threshold, n_stor
     everyone = np.arange(len(members))
     found = [(a, b) for a, partners in tree.links(everyone[:n_stored], everyone) for b in partners.tolist()]
     overlaps = {(a, b): len(members[a][0] & members[b][0]) for a, b in combinations(everyone, 2) if a < n_stored}
-    assert sorted(found) == [(a, b) for (a, b), n in overlaps.items() if n and n >= threshold * int(sizes[a] + sizes[b] - n)]
+    assert sorted(found) == [
+        (a, b) for (a, b), n in overlaps.items() if n and n >= threshold * int(sizes[a] + sizes[b] - n)
+    ]
 
 
 def test_the_query_agrees_with_brute_force(spark, sample_folder):
@@ -86,12 +90,13 @@ def test_ties_chains_and_short_texts(spark):
     assert [row[2] for row in classes] == [0] * 30 + [30, 30, 32, 33, 33, 35, 36]
 
 
-@pytest.mark.parametrize(("size", "threshold"), [(1, Fraction(3, 5)), (2, Fraction(1, 5))])
-def test_densely_overlapping_sets_in_small_tiles(cluster, size, threshold):
+@pytest.mark.parametrize(("size", "threshold", "count_links"), [(1, Fraction(2, 3), False), (2, Fraction(1, 5), True)])
+def test_densely_overlapping_sets_in_small_tiles(cluster, size, threshold, count_links):
     chance = random.Random(size)
     rows = [(no, " ".join(chance.choices("abcdefghijklmnop", k=chance.randint(0, 12)))) for no in range(250)]
-    classes = similarity_classes(documents(cluster, rows), Similarity(size, float(threshold), slice_elements=256))
-    assert tuples(classes) == by_brute_force(rows, size, threshold)
+    similarity = Similarity(size, float(threshold), slice_elements=64)
+    expected = [row[: 3 + count_links] for row in by_brute_force(rows, size, threshold)]
+    assert tuples(similarity_classes(documents(cluster, rows), similarity, count_links)) == expected
 
 
 def test_a_large_group_of_near_copies_is_split_and_returns_no_pairs(cluster, monkeypatch):
@@ -104,6 +109,25 @@ def test_a_large_group_of_near_copies_is_split_and_returns_no_pairs(cluster, mon
     assert 2 * results[0].select("set_no").distinct().count() < results[0].count() < sum(row[3] for row in classes) / 50
 
 
+def test_without_counts_a_huge_group_of_near_copies_travels_a_few_times_only(spark, monkeypatch):
+    chance, base = random.Random(4), prose("viral", 150)
+    rows = [(no, with_words_changed(base, chance.sample(range(150), 1 + no % 5), no)) for no in range(2000)]
+    shipped, map_batches = [], jaccard_tiles.map_batches
+
+    def counting(members, *rest):
+        shipped.append(members.count())
+        return map_batches(members, *rest)
+
+    monkeypatch.setattr(jaccard_tiles, "map_batches", counting)
+    small_slices = Similarity(slice_elements=4096)
+    classes = tuples(similarity_classes(documents(spark, [*rows, (-1, base)]), small_slices, count_links=False))
+    # Every changed word is unique, so a copy that is too far from the original is too far from all others.
+    near = [no for no, text in rows if 9 * len(shingles_of(text) & shingles_of(base)) >= 8 * 146]
+    assert [no for no, _, component in classes if component != no] == near and 1000 < len(near) < 1500
+    assert {component for no, _, component in classes if component != no} == {-1}
+    assert sum(shipped) < 3 * len(rows)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     half = len(VERY_LONG_TEXT) // 2
     rows = [(1, VERY_LONG_TEXT), (2, VERY_LONG_TEXT[1000:]), (3, VERY_LONG_TEXT[:half] + VERY_LONG_TEXT[:half:-1])]
