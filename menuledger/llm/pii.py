@@ -115,11 +115,15 @@ KINDS = {
 }
 
 
-def _running_totals(numbers: str) -> str:
-    """The running totals of an array, by doubling steps; appending to an array would take quadratic time."""
-    add_earlier = "transform(sums, (n, k) -> n + coalesce(get(sums, k - shiftleft(1, step)), 0))"
+def _running(numbers: str, combined: str) -> str:
+    """The running sum or maximum, as ``combined`` from ``n`` and ``{earlier}``, of numbers that are not negative.
+
+    It takes steps of doubling length; appending to an array would take quadratic time.
+    """
+    step = combined.format(earlier="coalesce(get(so_far, k - shiftleft(1, step)), 0)")
     steps = "sequence(0, CAST(log2(size(numbers)) AS int))"
-    return _let("numbers", numbers, f"aggregate({steps}, numbers, (sums, step) -> {add_earlier})")
+    scanned = f"aggregate({steps}, numbers, (so_far, step) -> transform(so_far, (n, k) -> {step}))"
+    return _let("numbers", numbers, scanned)
 
 
 def _any_of(words: tuple[str, ...]) -> str:
@@ -132,14 +136,20 @@ def _spans(name: str, kind: Kind, min_score: float) -> str:
     nearby = f"concat(right(gaps[no], {CONTEXT_CHARS}), ' ', left(gaps[no + 1], {CONTEXT_CHARS}))"
     moved = f"IF({_any_of(kind.context)}, {literal(SUPPORT)}, 0) - IF({_any_of(DOUBTING_WORDS)}, {literal(DOUBT)}, 0)"
     score = _let("nearby", nearby, f"CAST(greatest(0, least(1, {literal(kind.score)} + {moved})) AS double)")
-    span = f"named_struct('kind', {literal(name)}, 'start', ends[no] - length(value), 'end', ends[no], 'score', {score})"
+    place = "'start', ends[no] - length(value), 'end', ends[no]"
+    span = f"named_struct('kind', {literal(name)}, {place}, 'score', {score})"
     confirmed = f"transform(found, (value, no) -> IF({kind.check}, {span}, NULL))"
-    ends = _running_totals("transform(found, (value, no) -> length(gaps[no]) + length(value))")
+    ends = _running("transform(found, (value, no) -> length(gaps[no]) + length(value))", "n + {earlier}")
     placed = _let("gaps", f"split(text, {pattern})", _let("ends", ends, confirmed))
     found = _let("found", f"regexp_extract_all(text, {pattern}, 0)", f"IF(size(found) > 0, {placed}, array())")
     return f"filter(IF({kind.worth_a_look}, {found}, array()), span -> span.score >= {literal(min_score)})"
 
 
+def _with_spans(docs: DataFrame, kinds: Mapping[str, Kind], min_score: float) -> DataFrame:
+    texts = derive(texts_of(docs), has_digit="text RLIKE '[0-9]'")
+    return derive(texts, spans=f"concat({', '.join(_spans(name, kind, min_score) for name, kind in kinds.items())})")
+
+
 def find_personal_data(docs: DataFrame, kinds: Mapping[str, Kind] = KINDS, min_score: float = MIN_SCORE) -> DataFrame:
     """Each document's ``doc_id`` and its ``spans``: ``kind``, ``start``, ``end`` and ``score``, by kind and start.
 
@@ -148,6 +158,21 @@ def find_personal_data(docs: DataFrame, kinds: Mapping[str, Kind] = KINDS, min_s
     neighbouring match of the same kind. At the default ``min_score`` no context can remove a confirmed email, ip,
     card, phone or iban. A null or empty text has no spans.
     """
-    texts = derive(texts_of(docs), has_digit="text RLIKE '[0-9]'")
-    spans = ", ".join(_spans(name, kind, min_score) for name, kind in kinds.items())
-    return texts.selectExpr("doc_id", f"concat({spans}) AS spans")
+    return _with_spans(docs, kinds, min_score).select("doc_id", "spans")
+
+
+def redact_personal_data(docs: DataFrame, kinds: Mapping[str, Kind] = KINDS, min_score: float = MIN_SCORE) -> DataFrame:
+    """Like :func:`find_personal_data`, with the ``text`` in which each span has become a marker such as ``[EMAIL]``.
+
+    Spans that overlap share the marker of the first.
+    """
+    # ``reach[k]`` is how far the spans before the k-th extend. Slicing characters, unlike text, skips in one step.
+    before = "array_join(slice(characters, reach[k] + 1, span.start - reach[k]), '')"
+    parts = f"transform(ordered, (span, k) -> IF(span.start < reach[k], '', concat({before}, span.marker)))"
+    rebuilt = f"concat(array_join({parts}, ''), substring(text, element_at(reach, -1) + 1))"
+    reach = _running("array_prepend(ordered.end, 0)", "greatest(n, {earlier})")
+    marked = "transform(spans, s -> struct(s.start AS start, s.end AS end, concat('[', upper(s.kind), ']') AS marker))"
+    text = _let("characters", "split(text, '')", rebuilt)
+    text = _let("ordered", f"sort_array({marked})", _let("reach", reach, text))
+    found = _with_spans(docs, kinds, min_score)
+    return found.selectExpr("doc_id", f"IF(size(spans) = 0, text, {text}) AS text", "spans")

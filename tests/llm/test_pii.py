@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 
 from menuledger.llm import queries
-from menuledger.llm.pii import find_personal_data
+from menuledger.llm.pii import find_personal_data, redact_personal_data
 from tests.llm.support import VERY_LONG_TEXT, document_table, documents, plan_of, runs_python, sample_rows, tuples
 
 
@@ -44,7 +44,8 @@ def spans_in(spark, *texts):
 
 def test_the_query_agrees_with_brute_force(spark, sample_folder, tmp_path):
     chance = random.Random(9)
-    parts = [*"@..  -+()_a19é😀٣\n", "a@b.cd", "x.y", "10.0.", "255.", "256", "0" * 12, "4111 1111 1111 1111", "+44 20", "7946"]
+    parts = [*"@..  -+()_a19é😀٣\n", "a@b.cd", "x.y", "10.0.", "255.", "256", "0" * 12]
+    parts += ["4111 1111 1111 1111", "+44 20", "7946"]
     jumbled = ["".join(chance.choices(parts, k=chance.randint(0, 80))) for _ in range(1500)]
     rows = list(enumerate([None, "a@b.c_d@e.f", *jumbled, *(row["text"] for row in sample_rows(sample_folder))]))
     pq.write_table(document_table(rows), tmp_path / "documents.parquet")
@@ -79,6 +80,17 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert dict(zip(expected, spans_in(spark, *expected))) == expected
 
 
+def test_redaction_replaces_each_stretch_of_spans_once(spark):
+    expected = {
+        "😀 a@b.cd, é 10.0.0.1 and 10.0.0.2.": "😀 [EMAIL], é [IP] and [IP].",
+        "x10.0.0.1_10.0.0.2@b.cd+44 20 7946 0000": "[EMAIL][PHONE]",
+        "nothing here": "nothing here",
+        None: "",
+    }
+    redacted = tuples(redact_personal_data(documents(spark, enumerate(expected))), "doc_id", "text")
+    assert redacted == list(enumerate(expected.values()))
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["a" * 1_000_000 + " @", "1 " * 500_000, "7" * 1_000_000, "+1" + "(" * 1_000_000, VERY_LONG_TEXT]
     texts = [f"{run}, 10.0.0.1" for run in runs]
