@@ -82,7 +82,9 @@ class ArcReader:
         content = read_up_to(self._stream, length)
         if describes_file:
             self.version = {b"1 ": 1, b"2 ": 2}.get(content[:2])
-        url, ip, content_type = (header[name].decode(errors="surrogateescape") for name in ("url", "ip", "content_type"))
+        url, ip, content_type = (
+            header[name].decode(errors="surrogateescape") for name in ("url", "ip", "content_type")
+        )
         return ArcRecord(offset, url, ip, captured_at, content_type, content, len(content) < length)
 
 

@@ -124,7 +124,7 @@ def _revisits(captures: DataFrame, precedence: str, min_bytes: int) -> DataFrame
     order = f"struct(({precedence}) IS NULL, {precedence}, path, offset)"
     first = f"min_by(struct(record_id, url, date, payload_digest), {order})"
     originals = aggregate(large, ["payload_digest"], original=first, row_count="count(1)").where("row_count > 1")
-    repeats = lookup(large.select("path", "offset", "record_id", "payload_digest"), originals, ["payload_digest"], "inner")
+    repeats = lookup(large, originals, ["payload_digest"], "inner")
     return repeats.where("record_id <> original.record_id").select("path", "offset", "original")
 
 

@@ -21,7 +21,7 @@ from menuledger.operators.skew import lookup
 from menuledger.workspace import store, stored
 
 # Kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORD_PATTERN = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]++|[{_UNSPACED}]"
 
 
@@ -122,7 +122,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Each document's ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and its ``longest_overlap`` in words.
+    """Each document's ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and ``longest_overlap`` in words.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. Repeated items count once, and an
     item without an id contaminates but is not listed.

@@ -81,7 +81,7 @@ class DuplicateIndex:
         return self
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
-        writer.option("checkpointLocation", f"{self.folder}/{name}").trigger(availableNow=True).start().awaitTermination()
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/{name}").awaitTermination()
 
     def entries(self) -> DataFrame:
         """The state: each ``digest`` with its ``holder`` (``doc_id`` and ``locator``) and its ``row_count``."""

@@ -104,7 +104,7 @@ def _split_at_window_ends(placed: DataFrame, packing: Packing) -> DataFrame:
         "doc_id",
         "start + skipped AS start",
         "taken AS length",
-        f"substring(ids, CAST(skipped * {ID_TYPE.itemsize} + 1 AS int), CAST(taken * {ID_TYPE.itemsize} AS int)) AS ids",
+        f"substr(ids, CAST(skipped * {ID_TYPE.itemsize} + 1 AS int), CAST(taken * {ID_TYPE.itemsize} AS int)) AS ids",
         "doc_tokens",
         "sequence_id + part AS sequence_id",
         "position",

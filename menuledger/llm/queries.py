@@ -61,7 +61,9 @@ def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = pack_documents(read_corpus_table(spark, folder), Vocabulary(tokenizer_file(), PACKING_END_ID))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

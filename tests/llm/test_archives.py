@@ -87,7 +87,8 @@ def test_types_ids_dates_digests_and_revisits(cluster, tmp_path):
     }
     revisit = by_url["http://a.test/later"]
     assert (revisit.date, revisit.refers_to) == ("1997-01-01T00:00:00Z", by_url["http://b.test/first"].record_id)
-    assert (revisit.payload_digest, revisit.http_headers) == (f"sha256:{hashlib.sha256(DECOY).hexdigest()}", HEAD.decode())
+    assert revisit.payload_digest == f"sha256:{hashlib.sha256(DECOY).hexdigest()}"
+    assert revisit.http_headers == HEAD.decode()
     assert by_url[None].record_type == "warcinfo" and all(row.intact for row in records)
     assert len({row.record_id for row in records if re.fullmatch("<urn:uuid:[0-9a-f-]{36}>", row.record_id)}) == 11
 
@@ -96,7 +97,8 @@ def test_the_output_is_framed_as_the_standard_says(spark, tmp_path):
     converted(spark, tmp_path, {"crawl.arc": b"".join(arc_records(1, ("http://a.test/", HEAD + b"page")))})
     content = gzip.decompress(next((tmp_path / "out").glob("crawl-*.warc.gz")).read_bytes())
     assert content.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
-    assert b"\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n" in content and b"\r\nWARC-IP-Address: 192.0.2.1\r\n" in content
+    assert b"\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n" in content
+    assert b"\r\nWARC-IP-Address: 192.0.2.1\r\n" in content
     assert content.endswith(b"\r\nContent-Length: %d\r\n\r\n%spage\r\n\r\n" % (len(HEAD) + 4, HEAD))
 
     (tmp_path / "changed.warc").write_bytes(content.replace(b"page", b"Page"))
@@ -117,7 +119,9 @@ def test_damage_is_reported_and_stops_nothing(spark, tmp_path):
 
 
 def test_null_repeated_and_no_paths(spark, tmp_path):
-    (tmp_path / "one.arc").write_bytes(b"".join(arc_records(2, *[(f"http://a.test/{n}", HEAD + DECOY) for n in (7, "", 3)])))
+    (tmp_path / "one.arc").write_bytes(
+        b"".join(arc_records(2, *[(f"http://a.test/{n}", HEAD + DECOY) for n in (7, "", 3)]))
+    )
     (tmp_path / "empty.arc").touch()
     paths = [(None, 0), *[(f"file:{tmp_path}/{name}.arc", 0) for name in ("one", "one", "empty")]]
     listed = spark.createDataFrame(paths, "path string, offset int")

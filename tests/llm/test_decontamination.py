@@ -41,7 +41,9 @@ def test_a_tiny_vocabulary_agrees_with_brute_force(cluster):
     chance = random.Random(5)
     items = [chance.choices("abc", k=n) for n in (7, 8, 9, 12, 13, 14, 30, 60)]
     texts = [chance.choices("abc", k=chance.randint(0, 70)) for _ in range(150)] + items
-    found = contamination(documents(cluster, enumerate(map(" ".join, texts))), benchmark_of(cluster, *map(" ".join, items)))
+    found = contamination(
+        documents(cluster, enumerate(map(" ".join, texts))), benchmark_of(cluster, *map(" ".join, items))
+    )
     expected = [(no, [k for k, item in enumerate(items) if leaks(text, item)]) for no, text in enumerate(texts)]
     assert tuples(found, "doc_id", "item_ids") == expected
     assert 20 < sum(bool(ids) for _, ids in expected) < 140

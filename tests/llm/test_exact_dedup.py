@@ -41,7 +41,8 @@ def test_the_query_agrees_with_its_sql(spark, sample_folder):
 
 
 def test_only_the_case_of_a_to_z_is_ignored(spark):
-    texts = ["Été K", "ÉTé k", "été k", "Été K", "Été k ", VERY_LONG_TEXT + "a", VERY_LONG_TEXT + "A", VERY_LONG_TEXT]
+    texts = ["Été K", "ÉTé k", "été k", "Été \N{KELVIN SIGN}", "Été k "]
+    texts += [VERY_LONG_TEXT + ending for ending in ("a", "A", "")]
     rows = [*enumerate(texts), (None, "été K"), (None, "unnamed"), (None, "UNNAMED")]
     assert tuples(exact_duplicates(documents(spark, rows))) == by_brute_force(rows)
 

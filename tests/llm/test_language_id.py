@@ -79,7 +79,9 @@ def test_held_out_documents_are_identified(spark, sample_folder):
 
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
     rows = [(no, "same text", "secret" if zlib.crc32(b"%d" % no) % 4 == 2 else "en") for no in range(8)]
-    pq.write_table(document_table(rows + [row for row in rows if row[2] == "secret"] * 9), tmp_path / "documents.parquet")
+    pq.write_table(
+        document_table(rows + [row for row in rows if row[2] == "secret"] * 9), tmp_path / "documents.parquet"
+    )
     assert set(tuples(queries.predicted_languages(spark, str(tmp_path)), "lang_pred", "score")) == {("en", 1.0)}
 
 

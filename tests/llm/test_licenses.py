@@ -9,7 +9,16 @@ import pytest
 from menuledger.llm import queries
 from menuledger.llm.license_expressions import MalformedExpression, Terms, evaluate, to_postfix
 from menuledger.llm.licenses import scan_licenses
-from tests.llm.support import ODD_ROWS, VERY_LONG_TEXT, ascii_lower, document_table, documents, in_order, sample_rows, tuples
+from tests.llm.support import (
+    ODD_ROWS,
+    VERY_LONG_TEXT,
+    ascii_lower,
+    document_table,
+    documents,
+    in_order,
+    sample_rows,
+    tuples,
+)
 
 BASE = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
 BASE_COLUMNS = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
@@ -17,7 +26,9 @@ BASE_COLUMNS = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_
 
 def by_brute_force(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-    found = [(at, BASE[run]) for at in range(len(words)) for run in {tuple(words[at : at + n]) for n in (2, 3)} & {*BASE}]
+    found = [
+        (at, BASE[run]) for at in range(len(words)) for run in {tuple(words[at : at + n]) for n in (2, 3)} & {*BASE}
+    ]
     places = [at for at, _ in found]
     labels = ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
@@ -35,7 +46,9 @@ def test_the_query_agrees_with_brute_force(spark, sample_folder, tmp_path):
     assert in_order(tuple(row[name] for name in BASE_COLUMNS) for row in findings) == in_order(
         by_brute_force(*row) for row in rows
     )
-    assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in findings)
+    assert all(
+        {*row.base_labels.split(",")} <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in findings
+    )
 
 
 @pytest.mark.parametrize(
@@ -57,7 +70,9 @@ def test_expressions(expression, postfix, terms):
     assert evaluate(postfix.split()).terms is terms
 
 
-@pytest.mark.parametrize("expression", ["", "MIT OR", "AND MIT", "(MIT", "()", "(MIT OR ISC) WITH X", "A WITH B WITH C"])
+@pytest.mark.parametrize(
+    "expression", ["", "MIT OR", "AND MIT", "(MIT", "()", "(MIT OR ISC) WITH X", "A WITH B WITH C"]
+)
 def test_malformed_expressions(expression):
     with pytest.raises(MalformedExpression):
         evaluate(to_postfix(expression.encode()))

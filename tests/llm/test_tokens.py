@@ -9,7 +9,8 @@ from menuledger.llm import tokens
 from menuledger.llm.tokens import Vocabulary, tokenizer_file
 from tests.llm.support import prose, token_ids
 
-TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 　\x00'.,!?;:|<>-_1é中😀aZ", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+TRICKY_PARTS = [*SPACES, *"\x00'.,!?;:|<>-_1é中😀aZ", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 
 
 def encoded(texts, name="byte_bpe_50k.json"):
