@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it kept. All but the last return the columns that they were given. Nulls, empty texts, repeated rows and
 empty tables are treated as each operator's docstring says.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.llm.corpus import read_corpus_table
@@ -14,10 +19,11 @@ from menuledger.llm.decontamination import drop_contaminated
 from menuledger.llm.exact_dedup import drop_exact_duplicates
 from menuledger.llm.jaccard_join import drop_near_duplicates
 from menuledger.llm.language_id import LanguageModel, drop_unidentified
-from menuledger.llm.packing import pack_documents
+from menuledger.llm.packing import assemble_sequences, pack_documents
 from menuledger.llm.queries import PACKING_END_ID
 from menuledger.llm.tokens import Vocabulary, tokenizer_file
-from menuledger.workspace import store
+from menuledger.sinks.runs import publish
+from menuledger.workspace import build_session, store, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +67,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each hands its result on as Parquet in the shared folder."""
+    """Apply the stages to the folder's documents.
+
+    Each hands its result on as Parquet in the shared folder, which is removed once the next has written its own.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    for name, stage in filters:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for name, stage in filters:
+            with ExitStack() as current:
+                docs = current.enter_context(stored(stage(spark, docs, sf_dir), name))
+                previous.close()
+                previous.push(current.pop_all())
+        return store(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the padded training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder to write to")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    publish(spark, args.output, "parquet", sequences=assemble_sequences(run(spark, args.data)))
+
+
+if __name__ == "__main__":
+    main()
