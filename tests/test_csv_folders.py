@@ -91,9 +91,14 @@ def test_a_file_stays_splittable_despite_stray_quotes_and_its_neighbours(spark,
 
 
 def test_ids_that_are_not_numbers_are_reported(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text("site_id,order_id,staff_id,Date,Item,Qty\n3,ORD-1,S01,,Pie,1\nA12,1,2,,Tart,1\n")
+    (tmp_path / "sales.csv").write_text(
+        "site_id,order_id,staff_id,Date,Item,Qty\n3,ORD-1,S01,,Pie,1\nA12,1,2,,Tart,1\n"
+    )
     export = read_export(spark, str(tmp_path), "order_lines")
-    assert by_key(export.problems, "problem", "loaded") == {"unreadable order_id, staff_id": True, "unreadable site_id": False}
+    assert by_key(export.problems, "problem", "loaded") == {
+        "unreadable order_id, staff_id": True,
+        "unreadable site_id": False,
+    }
     assert by_key(export.rows, "item_name", "site_id") == {"Pie": 3}
 
 

@@ -58,7 +58,9 @@ def test_amounts_are_read_like_exact_fractions(spark):
 def test_loading_rounds_and_cuts_the_numbers_as_written(spark):
     prices = {"Pie": ("7.50", "2.2949999999999999"), "Salt": ("1e-9", "0"), "Yacht": ("999999999.999999999", "0.005")}
     lines = [sale("Pie", "2.9999999999999999"), sale("Salt", "0.99999999999999999")]
-    analysis = analysis_of(spark, menu_rows=[dish(name, *amounts) for name, amounts in prices.items()], order_lines=lines)
+    analysis = analysis_of(
+        spark, menu_rows=[dish(name, *amounts) for name, amounts in prices.items()], order_lines=lines
+    )
     menu = by_key(exact_menu_items(analysis.parsed_menu), "item_name")
     assert {name: (row["sell_price"], row["gp_per_unit"]) for name, row in menu.items()} == {
         "Pie": (Decimal("7.5"), Decimal("5.21")),

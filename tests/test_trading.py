@@ -27,14 +27,18 @@ def test_dayparts_change_on_the_hour_and_peaks_break_ties_by_order(spark):
 def test_hours_are_shared_out_by_lines_over_the_whole_roster(spark):
     lines = [sale("Pie", 4, staff_id=1), *[sale("Pie", 1, staff_id=2)] * 3, sale("Pie", 50)]
     roster = [{"staff_id": no, "staff_name": "Sam"} for no in (1, 2, 3)]
-    staff = by_key(analysis_of(spark, menu_rows=[dish("Pie")], order_lines=lines, staff_roster=roster).staff, "staff_id")
+    staff = by_key(
+        analysis_of(spark, menu_rows=[dish("Pie")], order_lines=lines, staff_roster=roster).staff, "staff_id"
+    )
     assert {no: (row["ordinal"], row["orders_handled"]) for no, row in staff.items()} == {1: (1, 1), 2: (2, 3)}
     assert [float(staff[no]["gp_per_hour"]) for no in (1, 2)] == pytest.approx([24 / 1440, 18 / 4320])
 
 
 def test_lost_bookings_are_known_by_their_letters(spark):
     statuses = ["No-show", " no_show", "CANCELLED", "Canceled", "Waitlist", None, "show", "Arrived"]
-    bookings = [{"booking_datetime": datetime(2024, 3, 10, 23, 59), "status": status, "covers": 2} for status in statuses]
+    bookings = [
+        {"booking_datetime": datetime(2024, 3, 10, 23, 59), "status": status, "covers": 2} for status in statuses
+    ]
     bookings[0]["covers"] = None
     (sunday,) = rows_of(analysis_of(spark, bookings=[*bookings, {"status": "No-show"}]).booking_days)
     assert list(sunday.values()) == [1, "Sunday", 7, 8, 14, 3, 1.75, 37.5]
@@ -46,11 +50,17 @@ def test_a_day_is_set_against_the_median_of_eight_like_weekdays_with_sales(spark
         spark,
         menu_rows=[dish("Pie")],
         order_lines=[sale("Pie", qty, str(MONDAY - timedelta(back))) for back, qty in portions.items()],
-        waste_log=[wasted("Pie", 0.5, waste_date=MONDAY), wasted("Pie", 2), wasted("Tart", 1, waste_date=date(2024, 1, 2))],
+        waste_log=[
+            wasted("Pie", 0.5, waste_date=MONDAY),
+            wasted("Pie", 2),
+            wasted("Tart", 1, waste_date=date(2024, 1, 2)),
+        ],
         bookings=[{"booking_datetime": datetime(2024, 2, 26), "covers": 5, "status": "Cancelled"}, {"covers": 2}],
     )
     waste = daily.waste_by_day(analysis.parsed_waste, analysis.menu)
-    days = by_key(daily.trading_days(analysis.tally("dish_day"), analysis.menu, waste, analysis.bookings), "business_date")
+    days = by_key(
+        daily.trading_days(analysis.tally("dish_day"), analysis.menu, waste, analysis.bookings), "business_date"
+    )
     assert len(days) == 6
     assert list(days[MONDAY].values())[2:] == [1, 30, 18, 2, 16, 0, 0, 25]
     assert list(days[date(2024, 2, 26)].values())[2:] == [0, 0, 0, 0, 0, 0, 5, 40]
@@ -61,7 +71,9 @@ def test_a_pair_needs_two_orders_and_quantities_do_not_count(spark):
     held = {1: "Pie Ale Ale", 2: "Pie Ale Tart", 3: "Pie", 4: "Pie pie", 5: "Tart", 6: "Unlisted", None: "Pie Tart"}
     lines = [sale(name, 3, order_id=order) for order, names in held.items() for name in names.split()]
     analysis = analysis_of(spark, menu_rows=[dish("Pie"), dish("Ale"), dish("Tart")], order_lines=lines)
-    pairs = by_key(orders.dish_pairings(orders.baskets(analysis.sales, analysis.menu), analysis.classified), "item_name")
+    pairs = by_key(
+        orders.dish_pairings(orders.baskets(analysis.sales, analysis.menu), analysis.classified), "item_name"
+    )
     assert {name: list(row.values())[2:9] for name, row in pairs.items()} == {
         "Pie": ["Ale", 2, 4, 2, 5, 0.5, 1.25],
         "Ale": ["Pie", 2, 2, 4, 5, 1.0, 1.25],

@@ -20,8 +20,18 @@ def test_cleaning_logs_every_change_and_a_second_cleaning_changes_nothing(spark,
     folder = write_tables(
         tmp_path / "raw",
         venues=[{"site_id": 1}, {"site_id": 2}],
-        menu_rows=[dish(" Burger", "£10.00", "4.000000001", "main"), dish("Burger", 99), dish("Tart", "tbc"), dish("Soup", 5, 1, " ")],
-        order_lines=[*[sale("burgr", "2.7", "03/09/2024", line_id=9)] * 3, sale("Soup", -1), sale("Soup", 1, "soon"), sale("Lobster")],
+        menu_rows=[
+            dish(" Burger", "£10.00", "4.000000001", "main"),
+            dish("Burger", 99),
+            dish("Tart", "tbc"),
+            dish("Soup", 5, 1, " "),
+        ],
+        order_lines=[
+            *[sale("burgr", "2.7", "03/09/2024", line_id=9)] * 3,
+            sale("Soup", -1),
+            sale("Soup", 1, "soon"),
+            sale("Lobster"),
+        ],
         waste_log=[*[wasted("Soup ", "0.50", waste_id=9)] * 2, wasted("Soup", -1), wasted("Tart", 1)],
     )
     venues = by_key(quality.venue_data_cleanup(spark, folder, str(tmp_path / "once")), "site_id")

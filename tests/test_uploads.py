@@ -333,7 +333,9 @@ def audited_by_hand(folder):
     def names_that_load(file):
         for record in file["kept"]:
             row = {column: value(record, index) for column, index in standard_indexes(file).items()}
-            amounts = [re.sub("[£$€¥ ,USDGBPER]", "", row.get(name, "0") or "") for name in ("sell_price", "cost_per_unit")]
+            amounts = [
+                re.sub("[£$€¥ ,USDGBPER]", "", row.get(name, "0") or "") for name in ("sell_price", "cost_per_unit")
+            ]
             is_sale = "qty" not in row or (time(row["order_datetime"]) and (number(row["qty"]) or 0) >= 1)
             if is_sale and None not in map(number, amounts):
                 yield trim(row["item_name"])
@@ -377,7 +379,9 @@ def test_a_large_upload_is_spread_however_well_it_compresses(spark, tmp_path):
     folder = write_tables(tmp_path, landing_files=[{"file_kind": "waste", "file_bytes": content}])
     files = csv_records.decode_files(read_uploads(spark, f"{folder}/landing_files.parquet"))
     tasks = csv_records.kept_records(files).selectExpr("spark_partition_id() AS task", "record_no", "place")
-    spread, last, in_step = tasks.selectExpr("count(DISTINCT task)", "max(record_no)", "every(record_no = place)").first()
+    spread, last, in_step = tasks.selectExpr(
+        "count(DISTINCT task)", "max(record_no)", "every(record_no = place)"
+    ).first()
     assert spread > 1 and last == 120_000 and in_step
 
 
