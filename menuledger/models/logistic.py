@@ -30,22 +30,25 @@ def _terms(features: Mapping[str, str]) -> dict[str, str]:
 def fit(examples: DataFrame, features: Mapping[str, str], outcome: str, weight: str = "1") -> dict[str, float]:
     """A 'baseline' and the coefficient of each feature, given as name and formula.
 
-    If the outcome never varies there is nothing to learn but its rate.
+    Give alike examples as one row, with their number as ``weight`` and the share that came true as ``outcome``: from
+    two heavy rows of 0 and 1 the solver starts so far out that it diverges. A feature that never varies gets 0, and
+    if the outcome never does, there is nothing to learn but its rate.
     """
-    terms = _terms(features)
-    training = examples.select(
-        array_to_vector(F.expr(f"array({', '.join(terms.values())})")).alias("features"),
-        F.expr(f"CAST({outcome} AS double) AS label"),
-        F.expr(f"CAST({weight} AS double) AS weight"),
-    )
+    values = f"array({', '.join(f'CAST({formula} AS double)' for formula in features.values())}) AS values"
+    training = examples.selectExpr(values, f"CAST({outcome} AS double) AS label", f"CAST({weight} AS double) AS weight")
     with cached(training):
-        seen = dict(aggregate(training, ["label"], weight="sum(weight)").collect())
-        if len(seen) < 2:
-            coefficients = [math.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)), *[0] * len(features)]
-        else:
-            settings = {"fitIntercept": False, "regParam": RIDGE, "weightCol": "weight", "tol": 1e-4}
-            coefficients = GeneralizedLinearRegression(family="binomial", **settings).fit(training).coefficients
-    return {name: round(float(value), COEFFICIENT_PLACES) for name, value in zip(terms, coefficients)}
+        hits, misses, *varies = training.selectExpr(
+            *[f"coalesce(sum(weight * {share}), 0)" for share in ("label", "(1 - label)")],
+            *[f"min(values[{no}]) < max(values[{no}])" for no in range(len(features))],
+        ).first()
+        varying = {name: no for no, name in enumerate(features) if varies[no]}
+        fitted = {"baseline": math.log((hits + 1) / (misses + 1))}
+        if hits and misses and varying:
+            vectors = array_to_vector(F.expr(f"array({', '.join(f'values[{no}]' for no in varying.values())})"))
+            regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, weightCol="weight", tol=1e-4)
+            model = regression.fit(training.withColumn("features", vectors))
+            fitted = {"baseline": model.intercept, **dict(zip(varying, model.coefficients))}
+    return {name: round(float(fitted.get(name, 0)), COEFFICIENT_PLACES) for name in _terms(features)}
 
 
 def log_odds(features: Mapping[str, str], coefficients: Mapping[str, float]) -> str:

@@ -89,8 +89,8 @@ class NoShowModel:
         """Fit on :func:`outcomes` rows and save in the run. Alike bookings enter the fit as one count."""
         described = derive(past_outcomes, channel=_CHANNEL, **_TRAITS)
         cells = store(aggregate(described, ["site_id", "channel", *_TRAITS, "lost"], bookings="count(1)"), "cells")
-        kinds = store(aggregate(cells, [*_TRAITS, "lost"], bookings="sum(bookings)"), "booking-kinds")
-        coefficients = logistic.fit(kinds, _FEATURES, "lost", weight="bookings")
+        kinds = aggregate(cells, list(_TRAITS), alike="sum(bookings)", losses="sum(IF(lost, bookings, 0))")
+        coefficients = logistic.fit(store(kinds, "booking-kinds"), _FEATURES, "losses / alike", weight="alike")
         logistic.save_parameters(cells.sparkSession, coefficients, run)
 
         expected, shifts = derive(cells, log_odds=logistic.log_odds(_FEATURES, coefficients)), []
