@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import functools
-import json
 import os
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from menuledger.llm.tasks import offsets_of
 
@@ -63,21 +64,30 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text at :func:`_word_starts` leaves its ids unchanged."""
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    """Whether cutting a text at :func:`_word_starts` leaves its ids unchanged, and tokens spell out all its bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    unmarked = isinstance(model, BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+    complete = all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
     spanning = any(
         token.lstrip or token.rstrip or token.single_word or set(token.content.encode()) & set(b" \n" + _STOPS)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return byte_level and tokenizer.normalizer is None and not spanning
+    return byte_level and unmarked and complete and tokenizer.normalizer is None and not spanning
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id: the bytes of text that a token of a byte-level tokenizer stands for."""
+    sizes = {no: len(token) for token, no in tokenizer.get_vocab().items()}
+    sizes |= {no: len(token.content.encode()) for no, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 class _Encoder:
     """Gives the tokenizer's own ids, but asks it about each distinct word only once.
 
     Most of the time of a byte-level tokenizer goes into splitting text and tracking offsets, which Arrow does far
-    faster. For any other kind of tokenizer a whole text counts as one word.
+    faster. Any other kind of tokenizer is given the texts whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -86,13 +96,15 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(self._tokenizer)
+        self._token_sizes = _token_sizes(self._tokenizer) if _encodes_words_alone(self._tokenizer) else None
         self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._token_sizes is None:
+            return self._ask(texts.to_pylist())
         encoded = texts.cast(pa.large_binary()).to_pylist()
         data, text_offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
-        cuts = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        cuts = _word_starts(data)
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = _binary_array(data, word_offsets).dictionary_encode()
@@ -109,13 +121,25 @@ class _Encoder:
         found = list(map(self._memo.get, words))
         missing = (place for place, ids in enumerate(found) if ids is None)
         while places := list(islice(missing, _WORDS_PER_CALL)):
-            asked = [words[place].decode() for place in places]
-            for place, answer in zip(places, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                found[place] = np.array(answer.ids, ID_TYPE).tobytes()
+            for place, ids in zip(places, self._ask_about_words([words[place] for place in places])):
+                found[place] = ids
             if len(self._memo) < MEMO_WORDS:
                 self._memo.update((words[at], found[at]) for at in places if len(words[at]) <= MEMO_WORD_BYTES)
         return found
 
+    def _ask_about_words(self, words: list[bytes]) -> list[bytes]:
+        """Words are run together wherever the tokenizer is sure to part them again, which halves its overhead."""
+        joined, offsets = b"".join(words), offsets_of(list(map(len, words)))
+        unsure = offsets[1:][~_word_starts(np.frombuffer(joined, np.uint8))[offsets[1:]]]
+        ids, _ = self._ask([joined[first:end].decode() for first, end in pairwise([0, *unsure.tolist()])])
+        bounds = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets) * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        return [packed[first:end] for first, end in pairwise(bounds.tolist())]
+
+    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        answers = [answer.ids for answer in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(answers), ID_TYPE), offsets_of(list(map(len, answers)))
+
 
 @functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
