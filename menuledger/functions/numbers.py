@@ -6,7 +6,7 @@ from a decimal quotient, so two dishes with the same margin always compare equal
 
 from __future__ import annotations
 
-from menuledger.functions.sql import case, literal
+from menuledger.functions.sql import literal
 from menuledger.functions.text import strip
 
 # A price, cost or quantity as written: below one billion in size, to 28 places.
@@ -28,11 +28,11 @@ _ALL_PLACES = f"'S{'0' * 9}.{'0' * 28}'"
 def parse_exact(text: str) -> str:
     """Decimal text as an :data:`EXACT_AMOUNT`. Anything else, including 'nan', 'inf' and a billion or more, is null.
 
-    The size is first judged as a double, because a decimal cast would try to expand '1e-999999999'.
+    A double first tells vanishing, usual and huge sizes apart, because a decimal cast would expand '1e-999999999'.
     """
-    size = f"abs(try_cast({strip(text)} AS double))"
-    value = case([(f"{size} < 1e-29", "0BD"), (f"{size} <= 1e9", f"try_cast({strip(text)} AS {EXACT_AMOUNT})")])
-    return f"IF({text} RLIKE {_ANY_NUMBER}, {value}, NULL)"
+    size = f"CAST(width_bucket(abs(try_cast({strip(text)} AS double)), 1e-29, 2e9, 1) AS int)"
+    castable = f"IF({text} RLIKE {_ANY_NUMBER}, elt({size} + 1, '0', {strip(text)}, NULL), NULL)"
+    return f"try_cast({castable} AS {EXACT_AMOUNT})"
 
 
 def narrowed(exact: str) -> str:

@@ -72,7 +72,8 @@ def test_loading_rounds_and_cuts_the_numbers_as_written(spark):
 
 
 def test_huge_exponents_neither_fail_nor_hang(spark):
-    assert evaluate(spark, numbers.parse_amount("text"), ["1e-999999999", "1e999999999", "0e400"]) == [0, None, 0]
+    texts = ["1e-999999999", "1e999999999", "0e400", "1e2147483647", "12e2147483647", "1e99999999999999"]
+    assert evaluate(spark, numbers.parse_amount("text"), texts) == [0, None, 0, None, None, None]
 
 
 def test_currency_marks_are_deleted(spark):
