@@ -284,7 +284,7 @@ def finding_items(
         suspects(sold, "sales", "lines", unmatched_items="listings IS NULL", dominant_item="item_name <> ''"),
         suspects(wasted, "waste", "records", unmatched_items="listings IS NULL"),
     ]
-    reported = found.select(*_FINDING, "severity").join(_source_rows(counters), _SOURCE)
+    reported = store(found.select(*_FINDING, "severity").join(_source_rows(counters), _SOURCE), "findings")
     named = lookup(union_all(names), reported, _FINDING, "inner")
     return named.where("check_name <> 'dominant_item' OR 2 * name_rows > source_rows").selectExpr(
         *_FINDING, "item_name", "severity", "name_rows AS row_count", "name_rows / source_rows AS row_share"

@@ -1,11 +1,11 @@
-"""Staff, bookings, periods, pairings and historic prices on cases worked by hand, with ties and exact limits."""
+"""Trading figures, shortlists, peers and the scorecard on cases worked by hand, with ties and exact limits."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from menuledger.operators import daily, menu_history, orders
+from menuledger.operators import classification, daily, evaluation, menu_history, orders, peers, performance
 from tests.support import analysis_of, by_key, dish, frame, rows_of, sale, wasted
 
 MONDAY = date(2024, 3, 4)
@@ -87,3 +87,42 @@ def test_a_new_price_applies_from_its_very_second(spark):
     changes = menu_history.parse_changes(frame(spark, "menu_changes", edits))
     (month,) = rows_of(menu_history.revenue_at_historic_prices(analysis.sales, analysis.menu, changes))
     assert (month["revenue"], month["snapshot_revenue"]) == (Decimal("34.5"), 30)
+
+
+def test_a_dish_can_head_several_worries_and_exactly_eight_percent_is_not_small(spark):
+    analysis = analysis_of(
+        spark,
+        menu_rows=[dish("Pie"), dish("Tart", category="Desserts"), dish("Ale", category="Drinks")],
+        order_lines=[sale("Pie", 85), sale("Tart", 8), sale("Ale", 7)],
+        waste_log=[wasted("Ale", 1)],
+    )
+    assert sorted(map(tuple, analysis.risks.select("ordinal", "rule_name", "subject", "metric").collect())) == [
+        (1, "overpriced", "Ale", 7),
+        (2, "true_dog", "Ale", 38),
+        (3, "heavy_waste", "Ale", 4),
+        (4, "small_category", "Drinks", 70),
+    ]
+
+
+def test_tied_peers_share_a_rank_and_idle_venues_take_no_part(spark):
+    costs = {1: 4, 2: 4, 3: 6, 4: 9, 5: 1}
+    analysis = analysis_of(
+        spark,
+        menu_rows=[dish("Pie", 10, cost, site_id=site) for site, cost in costs.items()],
+        order_lines=[sale("Pie", site_id=site) for site in (1, 2, 3, 4)],
+    )
+    ranking = by_key(peers.venue_ranking(performance.site_totals(analysis.performance), analysis.venues), "site_id")
+    assert {site: row["peer_rank"] for site, row in ranking.items()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    assert [ranking[site]["shortfall"] for site in (1, 2, 3, 4)] == pytest.approx([0, 0, 1, 4])
+
+
+def test_the_scorecard_passes_checks_that_are_exactly_at_their_limit(spark):
+    analysis = analysis_of(
+        spark,
+        menu_rows=[dish(name, 10, 9 - no) for no, name in enumerate("ABCDE", 1)],
+        order_lines=[sale(name, no) for no, name in enumerate("ABCDE", 1)],
+    )
+    labels = [{"item_name": name, "expected_quadrant": "Star" if name in "BE" else "Dog"} for name in "ABCDE"]
+    labelled = evaluation.labelled_dishes(frame(spark, "item_labels", labels))
+    (card,) = rows_of(evaluation.validation_scorecard(labelled, classification.rank_quadrants(analysis.performance)))
+    assert list(card.values()) == [1, 0.5, pytest.approx(1 / 3), None, 40, 0, 4, "working"]
