@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from menuledger.llm.arc import DESCRIPTION_SCHEME, ArcReader, ArcRecord
-from menuledger.llm.corpus import sparing_disk
+from menuledger.llm.corpus import thriftily
 from menuledger.llm.tasks import Batches, create_file, map_batches, unused_folder
 from menuledger.llm.warc import by_archive, digest_of, in_batches, open_archive, record_bytes, split_http
 from menuledger.operators.frames import aggregate
@@ -164,7 +164,7 @@ def convert_archives(
     """
     spark = archives.sparkSession
     folder = unused_folder(spark, folder)
-    with sparing_disk(spark), stored(archives.select("path").dropna().distinct(), "archives") as paths:
+    with thriftily(spark), stored(archives.select("path").dropna().distinct(), "archives") as paths:
         listing = map_batches(by_archive(paths), _list_captures, from_arrow_schema(_CAPTURES).toDDL())
         with (
             stored(listing, "captures") as captures,

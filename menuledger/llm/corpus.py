@@ -20,6 +20,7 @@ _THRIFTY_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -44,6 +45,6 @@ def ascii_lower(text: str) -> str:
     return f"IF(octet_length({text}) = length({text}), lower({text}), {translated})"
 
 
-def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside this block tables are compressed harder, and a write releases its shuffle files when it ends."""
+def thriftily(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block Python gets small batches, tables are compressed harder and a write frees its shuffle files."""
     return session_settings(spark, _THRIFTY_SETTINGS)

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from menuledger.functions.sql import literal
-from menuledger.llm.corpus import TEXT, keyed_texts_of, sparing_disk
+from menuledger.llm.corpus import TEXT, keyed_texts_of, thriftily
 from menuledger.llm.selection import without
 from menuledger.operators.bloom import possible_matches
 from menuledger.operators.frames import aggregate, derive, derive_once
@@ -106,7 +106,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     items = _seeds(benchmark.selectExpr("item_id", f"{TEXT} AS text").distinct(), "item_id", overlap).selectExpr(
         "seed", "item_id", "at AS item_at", f"least(size(words), {overlap.window}) AS width", f"{around} AS item_around"
     )
-    with sparing_disk(docs.sparkSession), stored(items, "benchmark-seeds") as item_seeds:
+    with thriftily(docs.sparkSession), stored(items, "benchmark-seeds") as item_seeds:
         possible = possible_matches(_seeds(keyed_texts_of(docs), "doc_key", overlap), item_seeds, "seed")
         with stored(possible.selectExpr("seed", "doc_key", "at", f"{around} AS around"), "seed-hits") as hits:
             windows = derive(_verified(lookup(hits, item_seeds, ["seed"], "inner"), overlap), shift="at - item_at")

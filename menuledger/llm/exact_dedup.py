@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from menuledger import storage
-from menuledger.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, ascii_lower, sparing_disk, texts_of
+from menuledger.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, ascii_lower, texts_of, thriftily
 from menuledger.llm.selection import one_of_each
 from menuledger.operators.bloom import possible_matches
 from menuledger.operators.frames import aggregate, derive
@@ -28,7 +28,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Batches are large and far apart, so executors do not keep stores open between them.
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
@@ -106,7 +106,7 @@ class DuplicateIndex:
         logged = derive(self.spark.read.schema(_ARRIVALS).parquet(f"{self.folder}/arrivals"), digest=self._digest)
         with (
             session_settings(self.spark, _STATE_SETTINGS),
-            sparing_disk(self.spark),
+            thriftily(self.spark),
             stored(self.entries().where("row_count > 1"), "repeated") as repeated,
         ):
             arrivals = store(lookup(logged, repeated, ["digest"], "left", repeated), "arrivals")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from menuledger.llm.corpus import DOC_KEY_TYPE, keyed_texts_of, sparing_disk
+from menuledger.llm.corpus import DOC_KEY_TYPE, keyed_texts_of, thriftily
 from menuledger.llm.jaccard_tiles import SLICE_ELEMENTS, components_of, link_sets
 from menuledger.llm.selection import one_of_each
 from menuledger.llm.shingles import as_list_array, shingle_sets
@@ -138,7 +138,7 @@ def _classes(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataF
     texts = keyed_texts_of(docs)
     schema = f"doc_key {DOC_KEY_TYPE}, n_shingles long, set_digest binary, low_shingles array<long>"
     summarised = map_batches(texts, partial(_summarise, similarity=similarity), schema)
-    with sparing_disk(docs.sparkSession):
+    with thriftily(docs.sparkSession):
         # Rows are numbered as they are stored, so a task that is run again cannot change a number in use.
         with stored(derive(summarised, row_no="monotonically_increasing_id()"), "summaries") as summaries:
             members = store(summaries.select("doc_key", "n_shingles", "set_digest"), "members")

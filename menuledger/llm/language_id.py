@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from menuledger.llm.corpus import TEXT, keyed_texts_of, texts_of
+from menuledger.llm.corpus import TEXT, keyed_texts_of, texts_of, thriftily
 from menuledger.llm.selection import without
 from menuledger.llm.tasks import Batches, map_batches, offsets_of, text_slices
 from menuledger.operators.frames import aggregate
@@ -146,7 +146,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, labelled: DataFrame, label: str = "lang") -> LanguageModel:
         """Learn from the whole text of every row with a label and a letter. Repeated rows count each time."""
-        with stored(count_ngrams(labelled, label), "ngram-counts") as counts:
+        with thriftily(labelled.sparkSession), stored(count_ngrams(labelled, label), "ngram-counts") as counts:
             return cls.from_counts(counts)
 
     @classmethod
@@ -210,4 +210,5 @@ def drop_unidentified(
     predictions = _predictions(keyed_texts_of(docs), model)
     wanted = [lang for lang in (model.languages if languages is None else languages) if lang != UNDETERMINED]
     rejected = predictions.where(~predictions["lang_pred"].isin(wanted) | (predictions["score"] < min_score))
-    return without(docs, store(rejected.select("doc_key"), "rejected"))
+    with thriftily(docs.sparkSession):
+        return without(docs, store(rejected.select("doc_key"), "rejected"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from menuledger.llm.corpus import keyed_texts_of, sparing_disk, texts_of
+from menuledger.llm.corpus import keyed_texts_of, texts_of, thriftily
 from menuledger.llm.tasks import Batches, map_batches, text_slices
 from menuledger.operators.bloom import possible_matches
 from menuledger.operators.frames import aggregate, derive
@@ -118,7 +118,7 @@ def remove_boilerplate(
     text becomes an empty one with no lines, and a document of nothing but boilerplate keeps its row. Repeated rows
     add no sites.
     """
-    with sparing_disk(docs.sparkSession), stored(hashed_lines(docs, site), "lines") as lines:
+    with thriftily(docs.sparkSession), stored(hashed_lines(docs, site), "lines") as lines:
         boilerplate = boilerplate_lines(lines, spread)
         if boilerplate.count() < max_broadcast_lines:
             return _cleaned_in_place(docs, boilerplate)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menuledger.functions.sql import ordered_list
-from menuledger.llm.corpus import sparing_disk, texts_of
+from menuledger.llm.corpus import texts_of, thriftily
 from menuledger.llm.packing_plan import Run, plan_runs
 from menuledger.llm.tasks import Batches, map_batches, offsets_of, text_slices
 from menuledger.llm.tokens import ID_TYPE, Vocabulary, id_strings
@@ -120,7 +120,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     size take their places in input order.
     """
     cutter = partial(_cut_pieces, vocabulary=vocabulary, packing=packing)
-    with sparing_disk(docs.sparkSession):
+    with thriftily(docs.sparkSession):
         pieces = store(map_batches(texts_of(docs), cutter, _PIECES), "pieces")
         counts = store(_task_counts(pieces), "piece-counts")
     keys = ["size", "task"]

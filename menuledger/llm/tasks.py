@@ -7,6 +7,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -39,10 +40,16 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(storage.qualified(spark, location))
 
 
+def _then_releasing_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers outlive their tasks, and Arrow would keep its largest buffers through the stages that follow."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     _ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(partial(_then_releasing_memory, function), schema)
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
 from menuledger.llm import simple8b
-from menuledger.llm.corpus import sparing_disk, texts_of
+from menuledger.llm.corpus import texts_of, thriftily
 from menuledger.llm.tasks import (
     Batches,
     create_file,
@@ -133,7 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, shar
     texts = derive(texts_of(docs), text_hash="xxhash64(text)", origin="spark_partition_id()")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     writer = partial(_write_shards, folder=folder, vocabulary=vocabulary, shard_ids=shard_ids)
-    with sparing_disk(spark), stored(map_batches(ordered, writer, _SHARDS), "shards") as shards:
+    with thriftily(spark), stored(map_batches(ordered, writer, _SHARDS), "shards") as shards:
         streams = derive(shards, stream="substring_index(file_name, '-', 1)")
         placed = with_position(streams, ["stream"], ["file_name"], "n_tokens")
         placed.selectExpr(*shards.columns, "weight_before AS start").write.parquet(f"{folder}/manifest")
