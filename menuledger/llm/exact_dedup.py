@@ -67,7 +67,7 @@ class DuplicateIndex:
     def catch_up(self) -> DuplicateIndex:
         """Take in the files added since the last call. A call that was interrupted is simply made again."""
         # A pattern, since the file stream takes a bare path to be a folder.
-        parent, _, name = self.source.rstrip("/").rpartition("/")
+        parent, _, name = storage.qualified(self.spark, self.source).rpartition("/")
         files = self.spark.readStream.schema(self.spark.read.parquet(self.source).schema)
         rows = _located(files.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{parent}/{{{name}}}"))
         hashed = rows.selectExpr("doc_key", "locator", f"unhex(sha2({ascii_lower('text')}, 256)) AS sha256")
