@@ -46,6 +46,12 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.select(F.expr(f"{DOC_KEY} AS doc_key"), locator.alias("locator"), F.expr(f"{TEXT} AS text"))
 
 
+def _as_pattern(location: str) -> str:
+    """A glob with the location as its one alternative, since the file stream takes a bare path to be a folder."""
+    parent, _, name = location.rpartition("/")
+    return parent + "/{" + name.replace(",", r"\,") + "}"
+
+
 @dataclass(frozen=True)
 class DuplicateIndex:
     """The index, kept in ``folder``, of the Parquet file or folder ``source``, to which files may only be added.
@@ -66,10 +72,9 @@ class DuplicateIndex:
 
     def catch_up(self) -> DuplicateIndex:
         """Take in the files added since the last call. A call that was interrupted is simply made again."""
-        # A pattern, since the file stream takes a bare path to be a folder.
-        parent, _, name = storage.qualified(self.spark, self.source).rpartition("/")
+        pattern = _as_pattern(storage.qualified(self.spark, self.source))
         files = self.spark.readStream.schema(self.spark.read.parquet(self.source).schema)
-        rows = _located(files.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{parent}/{{{name}}}"))
+        rows = _located(files.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern))
         hashed = rows.selectExpr("doc_key", "locator", f"unhex(sha2({ascii_lower('text')}, 256)) AS sha256")
         self._drain(hashed.writeStream.format("parquet").option("path", f"{self.folder}/arrivals"), "hashing")
 

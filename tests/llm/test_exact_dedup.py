@@ -73,6 +73,12 @@ def test_a_filtered_table_is_not_streamed_from_its_files(odd_docs):
     assert tuples(exact_duplicates(odd_docs.where("doc_id = 1")), "doc_id", "group_size") == [(1, 1)]
 
 
+def test_a_comma_in_the_name_of_the_source_hides_no_row(spark, tmp_path):
+    rows, source = [(1, "twin"), (2, "TWIN")], tmp_path / "news,blogs.parquet"
+    pq.write_table(document_table(rows), source)
+    assert tuples(exact_duplicates(spark.read.parquet(str(source)))) == by_brute_force(rows)
+
+
 def test_odd_rows(odd_docs):
     assert tuples(exact_duplicates(odd_docs)) == by_brute_force(ODD_ROWS)
     kept = drop_exact_duplicates(odd_docs)
