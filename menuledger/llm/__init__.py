@@ -3,6 +3,7 @@
 They take a table of documents with a ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 * a null text is an empty text, and every text is processed whole;
+* bytes of a text that are not UTF-8 are read as U+FFFD wherever it is split into lines, words or tokens;
 * a null ``doc_id`` is carried through and sorts before all others;
 * ids need not be unique: every input row is judged by its own text and gets its own result row;
 * other columns are ignored whatever their names, and the operators that filter hand them on unchanged;

@@ -59,9 +59,20 @@ def runs_of(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     return zip(bounds, bounds[1:])
 
 
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spark lets a string hold any bytes. Those that are not UTF-8 become U+FFFD, as in its own pattern functions."""
+    texts = batch["text"]
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        mended = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(mended, texts.type))
+    return batch
+
+
 def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
-    """The same rows in batches of about ``limit`` bytes of ``text``. No text is cut."""
-    for batch in batches:
+    """The same rows in batches of about ``limit`` bytes of valid ``text``. No text is cut."""
+    for batch in map(_with_valid_text, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         for first, end in runs_of(sizes, limit):
             yield batch.slice(first, end - first)
