@@ -52,6 +52,21 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(partial(_then_releasing_memory, function), schema)
 
 
+def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a function of this library. The caller sees to it that each key's rows are bounded."""
+    _ship_library(frame.sparkSession)
+    return frame.groupBy(key).applyInArrow(lambda rows: function(rows), schema)
+
+
+def map_paired_groups(
+    left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for each key's rows of two frames."""
+    _ship_library(left.sparkSession)
+    paired = left.groupBy(key).cogroup(right.groupBy(key))
+    return paired.applyInArrow(lambda ours, theirs: function(ours, theirs), schema)
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     """Cut items into consecutive runs (first, end) that exceed ``limit`` in size by one item at most."""
     starts = np.cumsum(sizes) - sizes
@@ -78,6 +93,19 @@ def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
             yield batch.slice(first, end - first)
 
 
+def text_blocks(batches: Batches, size: int) -> Batches:
+    """Like :func:`text_slices`, but small batches are put together until they hold ``size`` bytes."""
+    waiting, waiting_bytes = [], 0
+    for batch in text_slices(batches, min(size, SLICE_BYTES)):
+        waiting.append(batch)
+        waiting_bytes += batch.nbytes
+        if waiting_bytes >= size:
+            yield pa.concat_batches(waiting)
+            waiting, waiting_bytes = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of a row of items starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

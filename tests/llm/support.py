@@ -22,6 +22,7 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 CLASHING_COLUMNS = (
     "doc_key row possible filter_hash filter_word digest locator holder kept keep_id words seed at lines line site"
     " spans score notices size rank start length ids n_shingles set_no salt row_count has_digit _metadata"
+    " part block shard tokens phrase weight a n pairs"
 ).split()
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
