@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain, islice, pairwise
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from menuledger.llm.packed import binary_array, joined_bytes
 from menuledger.llm.tasks import offsets_of
 
 ID_TYPE = np.dtype("<u4")
@@ -43,12 +45,7 @@ class Vocabulary:
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``ids`` between ``offsets`` as binary values of little-endian 32-bit integers."""
-    return _binary_array(ids.astype(ID_TYPE, copy=False), offsets * ID_TYPE.itemsize).cast(pa.binary())
-
-
-def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return binary_array(ids.astype(ID_TYPE, copy=False), offsets)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -83,31 +80,22 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
     return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
-class _Encoder:
-    """Gives the tokenizer's own ids, but asks it about each distinct word only once.
+class WordMemo:
+    """Encodes texts that have been cut into words, and asks a tokenizer about each distinct word only once.
 
-    Most of the time of a byte-level tokenizer goes into splitting text and tracking offsets, which Arrow does far
-    faster. Any other kind of tokenizer is given the texts whole.
+    ``ask`` gives the ids of each of a list of words, as the bytes of an array of :data:`ID_TYPE`.
     """
 
-    def __init__(self, path: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_sizes = _token_sizes(self._tokenizer) if _encodes_words_alone(self._tokenizer) else None
+    def __init__(self, ask: Callable[[list[bytes]], list[bytes]], capacity: int) -> None:
+        self._ask = ask
+        self._capacity = capacity
         self._memo: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._token_sizes is None:
-            return self._ask(texts.to_pylist())
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        data, text_offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
-        cuts = _word_starts(data)
+    def encode(self, data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts in ``data``, and their offsets. ``cuts`` marks the bytes at which a word starts."""
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
-        words = _binary_array(data, word_offsets).dictionary_encode()
+        words = binary_array(data, word_offsets).dictionary_encode()
 
         known = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         known_offsets = offsets_of(np.fromiter(map(len, known), np.int64, len(known))) // ID_TYPE.itemsize
@@ -121,12 +109,37 @@ class _Encoder:
         found = list(map(self._memo.get, words))
         missing = (place for place, ids in enumerate(found) if ids is None)
         while places := list(islice(missing, _WORDS_PER_CALL)):
-            for place, ids in zip(places, self._ask_about_words([words[place] for place in places])):
+            for place, ids in zip(places, self._ask([words[place] for place in places])):
                 found[place] = ids
-            if len(self._memo) < MEMO_WORDS:
+            if len(self._memo) < self._capacity:
                 self._memo.update((words[at], found[at]) for at in places if len(words[at]) <= MEMO_WORD_BYTES)
         return found
 
+
+class Encoder:
+    """Gives a tokenizer's own ids. With ``plain_specials``, the strings of special tokens are ordinary text.
+
+    Most of the time of a byte-level tokenizer goes into splitting text and tracking offsets, which Arrow does far
+    faster, so it is only asked about words. Any other kind of tokenizer is given the texts whole.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False, memo_words: int | None = None) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain_specials
+        self._token_sizes = _token_sizes(self.tokenizer) if _encodes_words_alone(self.tokenizer) else None
+        self._words = WordMemo(self._ask_about_words, memo_words or MEMO_WORDS)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets of the texts in them."""
+        if self._token_sizes is None:
+            return self._ask(texts.to_pylist())
+        data, text_offsets = joined_bytes(texts)
+        return self._words.encode(data, text_offsets, _word_starts(data))
+
     def _ask_about_words(self, words: list[bytes]) -> list[bytes]:
         """Words are run together wherever the tokenizer is sure to part them again, which halves its overhead."""
         joined, offsets = b"".join(words), offsets_of(list(map(len, words)))
@@ -137,10 +150,10 @@ class _Encoder:
         return [packed[first:end] for first, end in pairwise(bounds.tolist())]
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        answers = [answer.ids for answer in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        answers = [answer.ids for answer in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(answers), ID_TYPE), offsets_of(list(map(len, answers)))
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def _encoder(path: str) -> Encoder:
+    return Encoder(path)
