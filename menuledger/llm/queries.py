@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.sql import literals
+from menuledger.llm.alignment import align_corpus
+from menuledger.llm.collocations import mine_collocations
 from menuledger.llm.corpus import read_corpus_table
 from menuledger.llm.decontamination import contamination
 from menuledger.llm.exact_dedup import exact_duplicates
@@ -15,6 +17,7 @@ from menuledger.llm.jaccard_join import similarity_classes
 from menuledger.llm.language_id import LanguageModel, identify_languages
 from menuledger.llm.licenses import BASE_PHRASES, scan_licenses
 from menuledger.llm.line_dedup import remove_boilerplate
+from menuledger.llm.lm_scoring import score_documents
 from menuledger.llm.packing import pack_documents
 from menuledger.llm.pii import find_personal_data
 from menuledger.llm.token_files import read_token_files, write_token_files
@@ -26,9 +29,12 @@ PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 # A quarter of the documents, chosen by id, are kept out of training so that accuracy can be measured on them.
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
+# Likewise a seventh for the language model.
+UNSEEN_BY_MODEL = "crc32(CAST(doc_id AS string)) % 7 <=> 2"
+PHRASES_PER_LANGUAGE = 2000
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# Two of the queries again, in DuckDB's SQL, as an independent check.
+# Some of the queries again, in DuckDB's SQL, as an independent check.
 BOILERPLATE_FREE_DOCUMENTS_SQL = """
 WITH split AS (
     SELECT doc_id, source, coalesce(text, '') AS text, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
@@ -51,6 +57,50 @@ FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
       FROM documents)
 WINDOW copies AS (PARTITION BY normal)
 """
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(normal, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM (SELECT *, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normal
+          FROM documents JOIN folds USING (doc_id))
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT CAST(coalesce(sum(c), 0) AS bigint) AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
+"""
+STRONGEST_PHRASES_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normal,
+                 unnest(string_split_regex(normal, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), places AS (
+    SELECT lang, unnest(words) AS w1, unnest(words[2:]) AS w2, unnest(words[3:]) AS w3 FROM pieces
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([w1, w1 || ' ' || w2, w1 || ' ' || w2 || ' ' || w3]) AS phrase FROM places)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING f >= 10
+), covers AS (
+    SELECT lang, unnest([array_to_string(words[:2], ' '), array_to_string(words[2:], ' ')]) AS phrase, f
+    FROM counts WHERE len(words) = 3
+), cuts AS (
+    SELECT c.lang, c.phrase, c.f AS a, l.f AS l, r.f AS r,
+           CAST(1000000 * CAST(c.f AS hugeint) * c.f // (CAST(l.f AS hugeint) * r.f) AS bigint) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts l ON l.lang = c.lang AND l.phrase = array_to_string(c.words[:k], ' ')
+    JOIN counts r ON r.lang = c.lang AND r.phrase = array_to_string(c.words[k + 1:], ' ')
+    WHERE NOT EXISTS (FROM covers v WHERE v.lang = c.lang AND v.phrase = c.phrase AND 100 * v.f >= 50 * c.f)
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +175,22 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates, and its number of links."""
     return similarity_classes(read_corpus_table(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a trigram model learnt from all that are not held out."""
+    scores = score_documents(read_corpus_table(spark, folder), f"NOT ({UNSEEN_BY_MODEL})").scores
+    return scores.selectExpr("doc_id", "NOT trained AS held_out", "* EXCEPT (doc_id, trained)")
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's most tightly bound phrases of two or three words."""
+    return mine_collocations(read_corpus_table(spark, folder), top=PHRASES_PER_LANGUAGE).drop("passage_words")
+
+
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    alignment = align_corpus(read_corpus_table(spark, folder), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return alignment.documents.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links"
+    )
