@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from menuledger.operators.frames import aggregate
 from menuledger.operators.skew import lookup
-from menuledger.workspace import store
+from menuledger.workspace import successive
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -40,10 +40,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (``a``, ``b``) to each linked ``node`` and its ``component``, named by its least node."""
-    edges = store(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct(), "edges")
+    keep_edges, keep_nodes = successive("edges"), successive("nodes")
+    edges = keep_edges(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while True:
-        nodes = store(_neighbourhoods(edges), "nodes")
+        nodes = keep_nodes(_neighbourhoods(edges))
         # In a finished graph every node is either a centre or hangs from exactly one.
         if nodes.where("below > 1 OR (below = 1 AND above > 0)").isEmpty():
             return nodes.selectExpr("node", "least_near AS component")
-        edges = store(_small_star(store(_large_star(edges, nodes), "edges")), "edges")
+        edges = keep_edges(_small_star(keep_edges(_large_star(edges, nodes))))

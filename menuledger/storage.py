@@ -5,7 +5,7 @@ They go through the session's Hadoop file systems, so any location that Spark ca
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,22 +96,26 @@ def publish_text(spark: SparkSession, text: str, draft: str, location: str) -> N
         raise FileExistsError(f"{location} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Create a folder that does not exist yet. It goes when the application ends, or when the result is called."""
     file_system, path = _open(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
 
+    def remove() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return remove
+
 
 @contextmanager
 def passing_folder(spark: SparkSession, location: str) -> Iterator[str]:
     """Create a folder that does not exist yet, and remove it again at the end of the block."""
-    make_temporary_folder(spark, location)
+    remove = make_temporary_folder(spark, location)
     try:
         yield location
     finally:
-        file_system, path = _open(spark, location)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        remove()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +29,7 @@ SESSION_DEFAULTS = {
     # A job compiles several hundred pieces of code, and a feed job needs the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_PACKAGE = Path(__file__).parent
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -67,6 +71,20 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable on executors, unless it was submitted with ``--py-files`` or sent before."""
+    name = f"{_PACKAGE.name}.zip"
+    if not _PACKAGE.is_dir() or any(sent.endswith(f"/{name}") for sent in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.write(source, source.relative_to(_PACKAGE.parent))
+    location = f"{temporary_folder(spark, 'code')}/{name}"
+    storage.write_bytes(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(storage.qualified(spark, location))
+
+
 def _written(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     frame.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
@@ -88,6 +106,21 @@ def stored(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(frame, folder)
 
 
+def successive(purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`store` for a loop: each table is removed as soon as the next one has been written."""
+    removers = []
+
+    def store_next(frame: DataFrame) -> DataFrame:
+        folder = new_folder(frame.sparkSession, purpose)
+        removers.append(storage.make_temporary_folder(frame.sparkSession, folder))
+        table = _written(frame, folder)
+        while len(removers) > 1:
+            removers.pop(0)()
+        return table
+
+    return store_next
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply Spark SQL settings for the length of a block."""
