@@ -10,7 +10,6 @@ empty tables are treated as each operator's docstring says.
 from __future__ import annotations
 
 from argparse import ArgumentParser
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +22,14 @@ from menuledger.llm.packing import assemble_sequences, pack_documents
 from menuledger.llm.queries import PACKING_END_ID
 from menuledger.llm.tokens import Vocabulary, tokenizer_file
 from menuledger.sinks.runs import publish
-from menuledger.workspace import build_session, store, stored
+from menuledger.workspace import build_session, successive
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages with which the corpus is labelled.
 
-    Null texts and those without a letter go. A null label only keeps its row out of training. If no row has a
-    label, there is nothing to tell languages by, and every text with a letter stays.
+    Null texts go, as do those without a letter, in an unknown script or of random letters. A null label only keeps
+    its row out of training. If no row has a label, there is nothing to tell by, and every text with a letter stays.
     """
     model = LanguageModel.fit(docs)
     return drop_unidentified(docs, model) if model.languages else docs.where(docs["text"].rlike(r"\p{L}"))
@@ -71,15 +70,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each hands its result on as Parquet in the shared folder, which is removed once the next has written its own.
     """
-    docs = read_corpus_table(spark, sf_dir)
-    *filters, (last_name, last_stage) = STAGES
-    with ExitStack() as previous:
-        for name, stage in filters:
-            with ExitStack() as current:
-                docs = current.enter_context(stored(stage(spark, docs, sf_dir), name))
-                previous.close()
-                previous.push(current.pop_all())
-        return store(last_stage(spark, docs, sf_dir), last_name)
+    docs, hand_on = read_corpus_table(spark, sf_dir), successive("pipeline-stage")
+    for _, stage in STAGES:
+        docs = hand_on(stage(spark, docs, sf_dir))
+    return docs
 
 
 def main() -> None:
