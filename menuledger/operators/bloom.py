@@ -9,6 +9,7 @@ from menuledger.operators.frames import aggregate, derive
 
 # The filter has at most this many 64-bit words, which bounds its broadcast whatever the number of keys.
 FILTER_WORDS = 1 << 21
+FILE_SLOTS = 1 << 16
 _BITS = " | ".join(f"shiftleft(1L, CAST(shiftright(filter_hash, {shift}) & 63 AS int))" for shift in (0, 6, 12, 18))
 
 
@@ -24,8 +25,31 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _probed(rows, wanted, key, "inner").where("possible").select(*rows.columns)
 
 
+def _sifted(rows: DataFrame, keys: DataFrame, key: str) -> list[DataFrame]:
+    """The rows that are surely not among the keys, and those that may be."""
+    probed = _probed(rows, keys, key, "left")
+    return [probed.where(side).select(*rows.columns) for side in ("NOT possible", "possible")]
+
+
 def anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose ``key`` is not in ``unwanted``. Only the possible matches are shuffled to find out."""
-    probed = _probed(rows, unwanted, key, "left")
-    clear, possible = (probed.where(side).select(*rows.columns) for side in ("NOT possible", "possible"))
+    clear, possible = _sifted(rows, unwanted, key)
     return clear.unionByName(possible.join(unwanted, key, "left_anti"))
+
+
+def left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join in which only the possible matches are shuffled, by the same plan at every size."""
+    clear, possible = _sifted(rows, table, key)
+    return clear.unionByName(possible.join(table.hint("merge"), key, "left"), allowMissingColumns=True)
+
+
+def possible_files(scan: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A plain scan cut down to the files in column ``file`` of ``wanted``, and a few others. The rest stay unopened.
+
+    Spark skips files only by a filter that it can evaluate while planning, so this one is a literal of fixed size.
+    """
+    marks = bytearray(FILE_SLOTS)
+    for (slot,) in wanted.selectExpr(f"pmod(xxhash64(file), {FILE_SLOTS})").distinct().collect():
+        marks[slot] = 1
+    own_slot = F.pmod(F.xxhash64(scan.metadataColumn("_metadata")["file_path"]), FILE_SLOTS).cast("int")
+    return scan.where(F.substring(F.lit(bytes(marks)), own_slot + 1, 1) == F.lit(b"\x01"))
