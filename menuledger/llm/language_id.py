@@ -1,7 +1,11 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training counts n-grams per language in every task and sums the counts in Spark. The model is one matrix of log
-probabilities, languages by buckets. It is broadcast, and each batch of texts is multiplied with it as a sparse matrix.
+Training counts n-grams per language in every task and sums the counts in Spark. The model is a matrix of log
+probabilities, languages by buckets. It is broadcast a bounded block of languages at a time, each batch of texts is
+multiplied with it as a sparse matrix, and the blocks' best languages and total likelihoods are merged.
+
+A posterior only says which known language is least unlikely, and is near 1 for almost any long text. To tell whether
+a text is in a known language at all, its likelihood is also set against that of the language's own text.
 """
 
 from __future__ import annotations
@@ -19,20 +23,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from menuledger.llm.corpus import TEXT, keyed_texts_of, texts_of, thriftily
+from menuledger.llm.corpus import DOC_KEY_TYPE, TEXT, keyed_texts_of, thriftily
 from menuledger.llm.selection import without
 from menuledger.llm.tasks import Batches, map_batches, offsets_of, text_slices
 from menuledger.operators.frames import aggregate
-from menuledger.workspace import store, stored
+from menuledger.workspace import store, successive
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 SMOOTHING = 0.1
-# Each language adds 1 MB to the broadcast model. Training refuses more labels than this.
-MAX_LANGUAGES = 256
-MIN_SCORE = 0.65
+# Each language adds 1 MB to a broadcast block, and each block is one pass over the texts.
+BLOCK_LANGUAGES = 64
+# A text's surprise is averaged as if it had so many usual n-grams besides its own, since a few words prove little.
+BENEFIT_OF_DOUBT = 100
 
 # Counts of documents travel with those of n-grams, in a bucket of their own.
 _DOCUMENTS = BUCKETS
@@ -40,6 +45,16 @@ _CHARS_AT_ONCE = 1 << 18
 _LANGUAGES_AT_ONCE = 32
 _SPACE, _TEXT_END = 0x20, 0
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_VERDICTS = "lang_pred string, logit double, total double, surprise double, unseen_share double, readable boolean"
+
+
+@dataclass(frozen=True)
+class Acceptance:
+    """What it takes for a text to count as written in its likeliest language; see :func:`identify_languages`."""
+
+    min_score: float = 0.65
+    max_surprise: float = 2.5
+    max_unseen_share: float = 0.6
 
 
 class _Counts(NamedTuple):
@@ -135,80 +150,145 @@ def count_ngrams(labelled: DataFrame, label: str = "lang") -> DataFrame:
     return aggregate(counts, ["lang", "bucket"], n="sum(n)")
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The sorted ``languages``, their log priors, and their log probabilities of each bucket."""
+class LanguageBlock(NamedTuple):
+    """Some of a model's ``languages``, with their log priors and their log probabilities of each bucket.
+
+    A bucket that is ``unseen`` in every language is no evidence, as smoothing it would favour the rarest; it would get
+    each language's log probability in ``floors``. ``usual`` is the mean for a language's own n-grams, each left out.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    floors: np.ndarray
+    usual: np.ndarray
+    unseen: np.ndarray
+
+    def judge(self, texts: Sequence[str]) -> dict[str, np.ndarray]:
+        """Each text's best language here and its ``logit``, the log of the ``total`` over all, and how well it fits."""
+        likelihoods = np.zeros((len(self.languages), len(texts)))
+        n_ngrams, n_unseen = np.zeros((2, len(texts)))
+        for part in _ngram_counts(texts):
+            n_ngrams[part.texts] += np.add.reduceat(part.counts, part.starts)
+            for totals, weights in zip([n_unseen, *likelihoods], [self.unseen, *self.log_probabilities]):
+                totals[part.texts] += np.add.reduceat(weights[part.buckets] * part.counts, part.starts)
+        logits = likelihoods + self.log_priors[:, None]
+        best = logits.argmax(axis=0)
+        own = likelihoods[best, np.arange(len(texts))] + n_unseen * self.floors[best]
+        return {
+            "lang_pred": np.array(self.languages, object)[best],
+            "logit": logits.max(axis=0),
+            "total": np.logaddexp.reduce(logits, axis=0),
+            "surprise": (n_ngrams * self.usual[best] - own) / (n_ngrams + BENEFIT_OF_DOUBT),
+            "unseen_share": n_unseen / np.maximum(n_ngrams, 1),
+            "readable": _has_letter(texts) & (not self.unseen.all()),
+        }
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The sorted ``languages``, their stored ``counts``, and which buckets are ``unseen`` in all of them."""
+
+    languages: tuple[str, ...]
+    counts: DataFrame
+    unseen: np.ndarray
+    block_languages: int = BLOCK_LANGUAGES
 
     @classmethod
     def fit(cls, labelled: DataFrame, label: str = "lang") -> LanguageModel:
         """Learn from the whole text of every row with a label and a letter. Repeated rows count each time."""
-        with thriftily(labelled.sparkSession), stored(count_ngrams(labelled, label), "ngram-counts") as counts:
-            return cls.from_counts(counts)
+        with thriftily(labelled.sparkSession):
+            return cls.from_counts(store(count_ngrams(labelled, label), "ngram-counts"))
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
-        """The model for a table made by :func:`count_ngrams`."""
-        labels = counts.where(f"bucket = {_DOCUMENTS}").select("lang").distinct().take(max_languages + 1)
-        if len(labels) > max_languages:
-            raise ValueError(f"There are more than {max_languages} language labels")
-        languages = sorted(row.lang for row in labels)
-        rows = counts.where(counts["lang"].isin(languages)).toArrow()
-        row_of = pc.index_in(rows["lang"], pa.array(languages, rows["lang"].type)).to_numpy()
-        totals = np.zeros((len(languages), BUCKETS + 1))
-        np.add.at(totals, (row_of, rows["bucket"].to_numpy()), rows["n"].to_numpy())
-        documents, ngrams = totals[:, _DOCUMENTS], totals[:, :_DOCUMENTS]
-        # A bucket that no language has seen is no evidence; smoothing it would favour the rarest language.
-        seen = ngrams.any(axis=0)
-        smoothed = ngrams[:, seen] + SMOOTHING
-        log_probabilities = np.zeros(ngrams.shape, np.float32)
-        log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-        return cls(tuple(languages), np.log(documents / documents.sum()), log_probabilities)
-
-    def predict(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
+    def from_counts(cls, counts: DataFrame) -> LanguageModel:
+        """The model for a table made by :func:`count_ngrams`, with any number of languages."""
+        labels, buckets = f"IF(bucket = {_DOCUMENTS}, lang, NULL) AS lang", f"nullif(bucket, {_DOCUMENTS}) AS bucket"
+        known = counts.selectExpr(labels, buckets).distinct().toArrow()
+        unseen = np.ones(BUCKETS, bool)
+        unseen[known["bucket"].drop_null().to_numpy()] = False
+        return cls(tuple(sorted(known["lang"].drop_null().to_pylist())), counts, unseen)
+
+    def blocks(self) -> Iterator[LanguageBlock]:
+        """The matrix, built a block at a time. A model without languages has one block that knows nothing."""
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        logits = np.tile(self.log_priors[:, None], len(texts))
-        for part in _ngram_counts(texts):
-            for totals, weights in zip(logits, self.log_probabilities):
-                totals[part.texts] += np.add.reduceat(weights[part.buckets] * part.counts, part.starts)
-        readable = _has_letter(texts)
-        best = [self.languages[no] if known else UNDETERMINED for no, known in zip(logits.argmax(axis=0), readable)]
-        return best, readable / np.exp(logits - logits.max(axis=0)).sum(axis=0)
-
-
-def _predict(batches: Batches, model: Broadcast) -> Batches:
+            yield LanguageBlock((UNDETERMINED,), np.zeros(1), np.zeros((1, BUCKETS)), *np.zeros((2, 1)), self.unseen)
+        for first in range(0, len(self.languages), self.block_languages):
+            yield self._block(self.languages[first : first + self.block_languages])
+
+    def _block(self, languages: tuple[str, ...]) -> LanguageBlock:
+        own = self.counts.where(self.counts["lang"].isin(*languages))
+        cells = "collect_list(struct(CAST(bucket AS int) AS bucket, CAST(n AS float) AS n))"
+        rows = aggregate(own, ["lang"], cells=cells).toArrow()
+        log_priors, floors, usual = np.zeros((3, len(languages)))
+        log_probabilities = np.zeros((len(languages), BUCKETS), np.float32)
+        for lang, listed in zip(rows["lang"].to_pylist(), rows["cells"]):
+            no, (buckets, counts) = languages.index(lang), listed.values.flatten()
+            totals = np.bincount(buckets, counts, BUCKETS + 1)
+            ngrams = totals[:_DOCUMENTS][~self.unseen]
+            mass = (ngrams + SMOOTHING).sum()
+            log_priors[no], floors[no] = np.log(totals[_DOCUMENTS]), np.log(SMOOTHING / mass)
+            log_probabilities[no, ~self.unseen] = np.log((ngrams + SMOOTHING) / mass)
+            usual[no] = np.average(np.log((np.maximum(ngrams - 1, 0) + SMOOTHING) / mass), weights=ngrams)
+        return LanguageBlock(languages, log_priors, log_probabilities, floors, usual, self.unseen)
+
+
+def _judge(batches: Batches, block: Broadcast) -> Batches:
     for batch in text_slices(batches):
-        languages, scores = model.value.predict(batch["text"].to_pylist())
-        carried = batch.drop_columns("text")
-        yield carried.append_column("lang_pred", pa.array(languages)).append_column("score", pa.array(scores))
-
-
-def _predictions(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    schema = f"{texts.drop('text').schema.toDDL()}, lang_pred string, score double"
-    return map_batches(texts, functools.partial(_predict, model=shared), schema)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each document's ``doc_id``, ``lang_pred`` and ``score``, from its text alone.
+        yield pa.record_batch({"doc_key": batch["doc_key"], **block.value.judge(batch["text"].to_pylist())})
+
+
+def _merged(verdicts: DataFrame, more: DataFrame) -> DataFrame:
+    """The verdicts so far, with those of a later block. That one wins no tie."""
+    rivals = aggregate(more, ["doc_key"], rival="max(struct(logit, total, lang_pred, surprise))")
+    return verdicts.join(rivals, "doc_key").selectExpr(
+        "doc_key",
+        *[f"IF(rival.logit > logit, rival.{name}, {name}) AS {name}" for name in ("lang_pred", "logit", "surprise")],
+        "greatest(total, rival.total) + log1p(exp(-abs(total - rival.total))) AS total",
+        "unseen_share",
+        "readable",
+    )
+
+
+def _predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    verdicts, keep = None, successive("language-verdicts")
+    for block in map(docs.sparkSession.sparkContext.broadcast, model.blocks()):
+        judge = functools.partial(_judge, block=block)
+        judged = map_batches(keyed_texts_of(docs), judge, f"doc_key {DOC_KEY_TYPE}, {_VERDICTS}")
+        if verdicts is None:
+            verdicts = judged
+        else:
+            verdicts = keep(_merged(verdicts, judged))
+            block.destroy()
+    return verdicts.selectExpr(
+        "doc_key",
+        f"IF(readable, lang_pred, '{UNDETERMINED}') AS lang_pred",
+        "IF(readable, round(exp(logit - total), 9), 0) AS score",
+        "surprise",
+        "unseen_share",
+    )
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, with_fit: bool = False) -> DataFrame:
+    """Each document's ``doc_id``, ``lang_pred`` and posterior ``score``, from its text alone.
+
+    ``with_fit`` adds its ``surprise``, the nats per n-gram by which it is less likely than that language's own text,
+    and the ``unseen_share`` of its n-grams that no language has.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learnt no
     language. Of equally likely languages the first in alphabetical order wins.
     """
-    return _predictions(texts_of(docs), model)
+    fit = ["surprise", "unseen_share"] if with_fit else []
+    return _predictions(docs, model).select("doc_key.doc_id", "lang_pred", "score", *fit)
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, limits: Acceptance = Acceptance()
 ) -> DataFrame:
-    """The documents that score ``min_score`` or more for one of ``languages``, by default any that was learnt."""
-    predictions = _predictions(keyed_texts_of(docs), model)
-    wanted = [lang for lang in (model.languages if languages is None else languages) if lang != UNDETERMINED]
-    rejected = predictions.where(~predictions["lang_pred"].isin(wanted) | (predictions["score"] < min_score))
+    """The documents that are in one of ``languages``, by default any that was learnt, within the ``limits``."""
+    judged = _predictions(docs, model)
+    wanted = judged["lang_pred"] != UNDETERMINED if languages is None else judged["lang_pred"].isin(*languages)
+    fitting = (judged["surprise"] <= limits.max_surprise) & (judged["unseen_share"] <= limits.max_unseen_share)
+    rejected = judged.where(~(wanted & fitting & (judged["score"] >= limits.min_score)))
     with thriftily(docs.sparkSession):
         return without(docs, store(rejected.select("doc_key"), "rejected"))

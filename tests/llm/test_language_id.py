@@ -4,14 +4,15 @@ import math
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from menuledger.llm import language_id, queries
-from menuledger.llm.language_id import LanguageModel, count_ngrams, drop_unidentified, identify_languages
-from tests.llm.support import document_table, documents, sample_rows, tuples
+from menuledger.llm.language_id import LanguageModel, drop_unidentified, identify_languages
+from tests.llm.support import document_table, documents, prose, sample_rows, tuples
 
 # Sentences made up for the test.
 TRAINING = [
@@ -48,12 +49,14 @@ def posterior_without_hashing(text):
     return max(odds, key=odds.get), max(odds.values()) / sum(odds.values())
 
 
-def test_scores_are_the_posteriors_of_plain_naive_bayes(model):
+@pytest.mark.parametrize("block_languages", [3, 1])
+def test_scores_are_the_posteriors_of_plain_naive_bayes(spark, model, block_languages):
     texts = ["the table", "DER Tisch!", "гость", "ch", "n", "中文"]
-    languages, scores = model.predict(texts)
+    in_blocks = replace(model, block_languages=block_languages)
+    _, languages, scores = zip(*tuples(identify_languages(documents(spark, enumerate(texts)), in_blocks)))
     expected_languages, expected_scores = zip(*map(posterior_without_hashing, texts))
-    assert model.languages == ("de", "en", "ru") and languages == list(expected_languages)
-    assert scores.tolist() == pytest.approx(expected_scores, rel=1e-2)
+    assert model.languages == ("de", "en", "ru") and languages == expected_languages
+    assert scores == pytest.approx(expected_scores, rel=1e-2)
 
 
 def test_every_ngram_counts_once_wherever_the_text_is_cut(monkeypatch):
@@ -65,8 +68,9 @@ def test_every_ngram_counts_once_wherever_the_text_is_cut(monkeypatch):
     assert totals.tolist() == [ngrams(text).total() for text in texts]
 
 
-def test_the_end_of_a_very_long_text_counts(model):
-    assert model.predict(["the last table " * 30_000 + "der letzte Tisch gegangen " * 40_000])[0] == ["de"]
+def test_the_end_of_a_very_long_text_counts(spark, model):
+    docs = documents(spark, [(1, "the last table " * 30_000 + "der letzte Tisch gegangen " * 40_000)])
+    assert tuples(identify_languages(docs, model), "lang_pred") == [("de",)]
 
 
 def test_held_out_documents_are_identified(spark, sample_folder):
@@ -88,7 +92,8 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = documents(spark, [(1, "twin", "zz"), (2, "twin", "aa")])
     tied = LanguageModel.fit(docs)
-    assert tuples(identify_languages(docs, tied)) == [(1, "aa", 0.5), (2, "aa", 0.5)]
+    for in_blocks in (tied, replace(tied, block_languages=1)):
+        assert tuples(identify_languages(docs.union(docs), in_blocks)) == [(no, "aa", 0.5) for no in (1, 1, 2, 2)]
     assert drop_unidentified(docs, tied).isEmpty()
 
 
@@ -96,9 +101,19 @@ def test_only_wanted_languages_stay(spark, model):
     assert tuples(drop_unidentified(documents(spark, TRAINING), model, ["de", "ru"]), "doc_id") == [(3,), (4,)]
 
 
-def test_too_many_labels_are_refused_before_the_model_is_built(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        LanguageModel.from_counts(count_ngrams(documents(spark, TRAINING)), max_languages=2)
+def test_any_number_of_languages_is_told_apart_a_block_at_a_time(spark):
+    rows = [(no, prose(no, 20), f"language {no}") for no in range(300)]
+    many = LanguageModel.fit(documents(spark, rows))
+    assert len(next(many.blocks()).log_probabilities) == language_id.BLOCK_LANGUAGES
+    assert tuples(identify_languages(documents(spark, rows), many)) == [(no, lang, 1) for no, _, lang in rows]
+
+
+def test_unknown_scripts_and_random_letters_go_and_held_out_text_stays(spark, sample_folder):
+    sample = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    learnt, held_out = LanguageModel.fit(sample.where(f"NOT ({queries.HELD_OUT})")), sample.where(queries.HELD_OUT)
+    foreign = [TRAINING[3][1], "これは日本語の文章です。今日は天気がいいです。", *(prose(no, 10 + no) for no in range(100))]
+    assert drop_unidentified(documents(spark, enumerate(foreign)), learnt).isEmpty()
+    assert drop_unidentified(held_out, learnt).count() >= 0.99 * held_out.count()
 
 
 def test_odd_rows(odd_docs):
