@@ -2,8 +2,9 @@
 
 Texts are equal if they are identical once A-Z are in lower case. One stream hashes each new row, once, into a log
 of arrivals. A second folds that log into RocksDB state that never expires: for each digest, the id of the row that
-stays, its locator (file and row number) and the number of rows met. The state holds no text. Wherever a digest was
-met more than once, the texts are fetched by their locators and compared in full, so a collision costs no document.
+stays, its locator (file and row number) and the number of rows met. The state holds no text. Each delivery's hits on
+the state are fetched by their locators and compared in full, once, and the verdicts are stored. Should two texts ever
+share a digest, its rows are grouped by their texts instead, so a collision costs no document.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from menuledger import storage
 from menuledger.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, ascii_lower, texts_of, thriftily
 from menuledger.llm.selection import one_of_each
-from menuledger.operators.bloom import possible_matches
+from menuledger.operators.bloom import possible_files, possible_matches
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
+from menuledger.sources.discovery import as_pattern, file_stream
 from menuledger.sources.tables import empty_table
 from menuledger.workspace import session_settings, store, stored, temporary_folder
 
@@ -34,7 +36,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 _LOCATOR = "struct<file: string, row: bigint>"
-_ARRIVALS = f"doc_key {DOC_KEY_TYPE}, locator {_LOCATOR}, sha256 binary"
+_ARRIVALS = f"doc_key {DOC_KEY_TYPE}, locator {_LOCATOR}, sha256 binary, delivery int"
+_VERDICTS = f"delivery int, digest binary, locator {_LOCATOR}, same boolean"
 # The largest id stays; the locator settles ties, so that exactly one row does.
 _HOLDER = "max(struct(doc_key.doc_id, locator))"
 
@@ -46,12 +49,6 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.select(F.expr(f"{DOC_KEY} AS doc_key"), locator.alias("locator"), F.expr(f"{TEXT} AS text"))
 
 
-def _as_pattern(location: str) -> str:
-    """A glob with the location as its one alternative, since the file stream takes a bare path to be a folder."""
-    parent, _, name = location.rpartition("/")
-    return parent + "/{" + name.replace(",", r"\,") + "}"
-
-
 @dataclass(frozen=True)
 class DuplicateIndex:
     """The index, kept in ``folder``, of the Parquet file or folder ``source``, to which files may only be added.
@@ -71,18 +68,20 @@ class DuplicateIndex:
         return f"substring(sha256, 1, {self.digest_bytes})"
 
     def catch_up(self) -> DuplicateIndex:
-        """Take in the files added since the last call. A call that was interrupted is simply made again."""
-        pattern = _as_pattern(storage.qualified(self.spark, self.source))
-        files = self.spark.readStream.schema(self.spark.read.parquet(self.source).schema)
-        rows = _located(files.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern))
-        hashed = rows.selectExpr("doc_key", "locator", f"unhex(sha2({ascii_lower('text')}, 256)) AS sha256")
+        """Take in the files added since the last call, however old. A call that was interrupted is simply repeated."""
+        delivery = len(storage.child_names(self.spark, f"{self.folder}/judged"))
+        files = file_stream(self.spark, self.spark.read.parquet(self.source).schema, self.files_per_batch)
+        hashed = _located(files.parquet(as_pattern(self.spark, self.source))).selectExpr(
+            "doc_key", "locator", f"unhex(sha2({ascii_lower('text')}, 256)) AS sha256", f"{delivery} AS delivery"
+        )
         self._drain(hashed.writeStream.format("parquet").option("path", f"{self.folder}/arrivals"), "hashing")
 
-        log = self.spark.readStream.schema(_ARRIVALS).option("maxFilesPerTrigger", self.files_per_batch)
-        arrivals = derive(log.parquet(f"{self.folder}/arrivals"), digest=self._digest)
-        state = aggregate(arrivals, ["digest"], holder=_HOLDER, row_count="count(1)")
+        log = file_stream(self.spark, _ARRIVALS, self.files_per_batch).parquet(f"{self.folder}/arrivals")
+        state = aggregate(derive(log, digest=self._digest), ["digest"], holder=_HOLDER, row_count="count(1)")
         with session_settings(self.spark, _STATE_SETTINGS):
             self._drain(state.writeStream.outputMode("update").format("noop"), "state")
+            self._judge(delivery)
+        storage.write_bytes(self.spark, f"{self.folder}/judged/{delivery}", b"")
         return self
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
@@ -96,27 +95,56 @@ class DuplicateIndex:
         state = self.spark.read.format("statestore").load(f"{self.folder}/state")
         return state.select("key.digest", "value.*").toDF("digest", "holder", "row_count")
 
-    def _collisions(self, arrivals: DataFrame, repeated: DataFrame) -> DataFrame:
-        """The rows that have their holder's digest but not its text, with their own ``normal_text``."""
-        hits = arrivals.where("holder IS NOT NULL")
-        texts = possible_matches(_located(self.spark.read.parquet(self.source)).drop("doc_key"), hits, "locator")
-        held = texts.join(repeated.select("digest", "holder.locator"), "locator").selectExpr("digest", "text AS held")
-        others = texts.join(hits.where("locator <> holder.locator"), "locator")
-        compared = lookup(others, held, ["digest"], "inner", repeated)
-        different = compared.where(f"text <> held AND {ascii_lower('text')} <> {ascii_lower('held')}")
-        return different.selectExpr("doc_key", "locator", "sha256", "digest", f"{ascii_lower('text')} AS normal_text")
+    def _arrivals(self) -> DataFrame:
+        return derive(self.spark.read.schema(_ARRIVALS).parquet(f"{self.folder}/arrivals"), digest=self._digest)
+
+    def _compared(self, hits: DataFrame) -> DataFrame:
+        """Stored arrivals other than their ``holder``, with their ``text`` and whether it is the ``same`` as its."""
+        holders = aggregate(hits, ["digest"], locator="first(holder.locator)", row_count="count(1)")
+        wanted = hits.selectExpr("explode(array(locator, holder.locator)) AS locator")
+        opened = possible_files(self.spark.read.parquet(self.source), wanted.select("locator.file"))
+        texts = possible_matches(_located(opened).drop("doc_key"), wanted, "locator")
+        held = texts.join(holders, "locator").selectExpr("digest", "text AS held")
+        compared = lookup(texts.join(hits, "locator"), held, ["digest"], "inner", holders)
+        return derive(compared, same=f"text = held OR {ascii_lower('text')} = {ascii_lower('held')}")
+
+    def _judge(self, delivery: int) -> None:
+        """Compare a delivery's hits with their holders. Where the holder is new, one earlier row speaks for all."""
+        with thriftily(self.spark), stored(self.entries().where("row_count > 1"), "repeated") as repeated:
+            fresh = possible_matches(self._arrivals().where(f"delivery = {delivery}"), repeated, "digest")
+            with stored(lookup(fresh, repeated, ["digest"], "inner", repeated), "hits") as hits:
+                new_holders = hits.where("locator = holder.locator").select("digest", "holder")
+                earlier = possible_matches(self._arrivals().where(f"delivery < {delivery}"), new_holders, "digest")
+                delegates = aggregate(earlier, ["digest"], locator="min(locator)").join(new_holders, "digest")
+                doubtful = delegates.union(hits.where("locator <> holder.locator").select(delegates.columns))
+                with stored(doubtful, "doubtful") as rows:
+                    verdicts = self._compared(rows).selectExpr(f"{delivery} AS delivery", "digest", "locator", "same")
+                    verdicts.write.mode("append").parquet(f"{self.folder}/verdicts")
+
+    def verdicts(self) -> DataFrame:
+        """Every comparison made: its ``delivery``, ``digest`` and ``locator``, and if the text was the ``same``."""
+        return self.spark.read.schema(_VERDICTS).parquet(f"{self.folder}/verdicts")
+
+    def _regrouped(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals, with those that have their holder's digest but not its text in groups of their own."""
+        collided = self.verdicts().where("NOT same")
+        if collided.isEmpty():
+            return arrivals
+        suspects = store(arrivals.where("locator <> holder.locator").join(collided, "digest", "left_semi"), "suspects")
+        different = self._compared(suspects).where("NOT same")
+        columns = ("doc_key", "locator", "sha256", "digest", f"{ascii_lower('text')} AS normal_text")
+        return _set_apart(arrivals, store(different.selectExpr(*columns), "collisions"))
 
     def decisions(self) -> DataFrame:
-        """Each row taken in so far: ``doc_key``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-        logged = derive(self.spark.read.schema(_ARRIVALS).parquet(f"{self.folder}/arrivals"), digest=self._digest)
-        with (
-            session_settings(self.spark, _STATE_SETTINGS),
-            thriftily(self.spark),
-            stored(self.entries().where("row_count > 1"), "repeated") as repeated,
-        ):
-            arrivals = store(lookup(logged, repeated, ["digest"], "left", repeated), "arrivals")
-            collisions = store(self._collisions(arrivals, repeated), "collisions")
-        return _set_apart(arrivals, collisions).selectExpr(
+        """Each row taken in so far: ``doc_key``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+        The source is not read again unless digests have collided.
+        """
+        with session_settings(self.spark, _STATE_SETTINGS), thriftily(self.spark):
+            repeated = store(self.entries().where("row_count > 1"), "repeated")
+            logged = self._arrivals().drop("delivery")
+            arrivals = self._regrouped(lookup(logged, repeated, ["digest"], "left", repeated))
+        return arrivals.selectExpr(
             "doc_key",
             "IF(holder IS NULL, doc_key.doc_id, holder.doc_id) AS keep_id",
             "coalesce(row_count, 1L) AS group_size",

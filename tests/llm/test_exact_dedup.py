@@ -1,6 +1,8 @@
 """The streaming index finds exact copies across batches and restarts, and survives colliding digests."""
 
 import hashlib
+import os
+import time
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -69,6 +71,24 @@ def test_state_lasts_over_batches_and_restarts_whatever_collides(cluster, tmp_pa
     assert list((tmp_path / "index/state/state").rglob("*.sst"))
 
 
+def test_a_backfilled_file_counts_once_and_only_its_own_hits_are_compared(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    files = {"a": [(1, "soup"), (2, "SOUP"), (9, "tea")], "b": [(3, "pie"), (4, "Pie")], "c": [(5, "Soup"), (6, "tea")]}
+    index = DuplicateIndex(spark, str(source), str(tmp_path / "index"))
+    for name in "ab":
+        pq.write_table(document_table(files[name]), source / f"{name}.parquet")
+    index.catch_up()
+
+    pq.write_table(document_table(files["c"]), source / "c.parquet")
+    os.utime(source / "c.parquet", (0, time.time() - 30 * 24 * 3600))
+    # Spoilt on purpose: no new row has a copy in this file, so nothing may open it again.
+    (source / "b.parquet").write_bytes(b"spoilt")
+    assert tuples(index.catch_up().decisions(), *DECISION) == by_brute_force(sum(files.values(), []))
+    compared = index.verdicts().selectExpr("delivery", "substring(locator.file, -9, 1)", "locator.row", "same")
+    assert tuples(compared) == [(0, "a", 0, True), (0, "b", 0, True), (1, "a", 0, True), (1, "c", 1, True)]
+
+
 def test_a_filtered_table_is_not_streamed_from_its_files(odd_docs):
     assert tuples(exact_duplicates(odd_docs.where("doc_id = 1")), "doc_id", "group_size") == [(1, 1)]
 
