@@ -4,30 +4,23 @@ A line repeated all over one site may be that site's content; a line spread over
 or a template. Each line's sites are counted by a HyperLogLog sketch, whose size does not grow with their number.
 Only lines whose estimate is too close to the threshold to trust are counted exactly.
 
-Boilerplate is a tiny part of a corpus's distinct lines. Up to a fixed number of them are sent to the tasks, which
-clean the text where it is read; with more, each document is joined with the numbers of its lines that go.
+Only the documents that lose a line are shuffled, to meet the numbers of those lines. No Python runs on the executors.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from menuledger.llm.corpus import keyed_texts_of, texts_of, thriftily
-from menuledger.llm.tasks import Batches, map_batches, text_slices
-from menuledger.operators.bloom import possible_matches
+from menuledger.llm.corpus import keyed_texts_of, thriftily
+from menuledger.operators.bloom import left_join, possible_matches
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store, stored
 
-# So many 16-byte hashes take about 80 MB in a Python worker.
-MAX_BROADCAST_LINES = 1_000_000
+_LINES = 1_000_000
 _LINES = r"split(text, '\n')"
 _TRIMMED = r"btrim(line, ' \t\r')"
 
@@ -75,42 +68,7 @@ def boilerplate_lines(lines: DataFrame, spread: Spread = Spread()) -> DataFrame:
         return store(derive(widespread.where(certain), exact="FALSE").union(confirmed), "boilerplate")
 
 
-def _strip_lines(batches: Batches, boilerplate: Broadcast) -> Batches:
-    hashes = boilerplate.value
-    for batch in text_slices(batches):
-        split = [text.split(b"\n") if text else [] for text in batch["text"].cast(pa.large_binary()).to_pylist()]
-        kept = [[line for line in lines if hashlib.md5(line.strip(b" \t\r")).digest() not in hashes] for lines in split]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "text": pa.array(map(b"\n".join, kept), pa.string()),
-                "n_lines": list(map(len, split)),
-                "n_removed": [len(before) - len(after) for before, after in zip(split, kept)],
-            }
-        )
-
-
-def _cleaned_in_place(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    hashes = frozenset(boilerplate.select("line_hash").toArrow()["line_hash"].to_pylist())
-    stripper = partial(_strip_lines, boilerplate=docs.sparkSession.sparkContext.broadcast(hashes))
-    return map_batches(texts_of(docs), stripper, "doc_id long, text string, n_lines long, n_removed long")
-
-
-def _cleaned_by_join(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
-    removals = store(aggregate(occurrences, ["doc_key"], removed="collect_set(line_no)"), "removals")
-    marked = derive(keyed_texts_of(docs).join(removals, "doc_key", "left"), lines=_LINES)
-    remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
-    return marked.selectExpr(
-        "doc_key.doc_id",
-        rf"IF(removed IS NULL, text, array_join({remaining}, '\n')) AS text",
-        "CAST(IF(text = '', 0, size(lines)) AS bigint) AS n_lines",
-        "CAST(coalesce(array_size(removed), 0) AS bigint) AS n_removed",
-    )
-
-
-def remove_boilerplate(
-    docs: DataFrame, site: str = "source", spread: Spread = Spread(), max_broadcast_lines: int = MAX_BROADCAST_LINES
-) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", spread: Spread = Spread()) -> DataFrame:
     """Every document's ``doc_id`` and ``text`` without its boilerplate, with its ``n_lines`` and ``n_removed``.
 
     ``site`` is a column or formula, such as ``try_parse_url(url, 'HOST')``; all null sites count as one. Lines end
@@ -119,7 +77,12 @@ def remove_boilerplate(
     add no sites.
     """
     with thriftily(docs.sparkSession), stored(hashed_lines(docs, site), "lines") as lines:
-        boilerplate = boilerplate_lines(lines, spread)
-        if boilerplate.count() < max_broadcast_lines:
-            return _cleaned_in_place(docs, boilerplate)
-        return _cleaned_by_join(docs, _occurrences(lines, boilerplate))
+        occurrences = _occurrences(lines, boilerplate_lines(lines, spread))
+        removals = store(aggregate(occurrences, ["doc_key"], removed="collect_set(line_no)"), "removals")
+    remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
+    return derive(left_join(keyed_texts_of(docs), removals, "doc_key"), lines=_LINES).selectExpr(
+        "doc_key.doc_id",
+        rf"IF(removed IS NULL, make_valid_utf8(text), array_join({remaining}, '\n')) AS text",
+        "CAST(IF(text = '', 0, size(lines)) AS bigint) AS n_lines",
+        "CAST(coalesce(array_size(removed), 0) AS bigint) AS n_removed",
+    )

@@ -1,17 +1,34 @@
 """Lines go when they are spread over enough sites, however often they occur."""
 
-from functools import partial
+import random
+from collections import defaultdict
 
 import pytest
 
 from menuledger.llm import queries
 from menuledger.llm.line_dedup import Spread, boilerplate_lines, hashed_lines, remove_boilerplate
-from tests.llm.support import ODD_ROWS, VERY_LONG_TEXT, documents, duckdb_tuples, in_order, tuples
+from tests.llm.support import ODD_ROWS, VERY_LONG_TEXT, documents, duckdb_tuples, in_order, plan_of, runs_python, tuples
 
 
-@pytest.fixture(params=[1000, 0], ids=["in place", "by join"])
-def clean(request):
-    return partial(remove_boilerplate, max_broadcast_lines=request.param)
+def by_brute_force(rows):
+    sites = defaultdict(set)
+    for _, text, _, site in rows:
+        for line in text.split("\n"):
+            sites[line.strip(" \t\r")].add(site)
+    boilerplate = {line for line, own in sites.items() if line and len(own) >= 5}
+    split = {doc_id: text.split("\n") if text else [] for doc_id, text, *_ in rows}
+    kept = {no: [line for line in lines if line.strip(" \t\r") not in boilerplate] for no, lines in split.items()}
+    return [(no, "\n".join(kept[no]), len(lines), len(lines) - len(kept[no])) for no, lines in split.items()]
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_one_plan_agrees_with_brute_force_at_every_size(request, session):
+    chance = random.Random(8)
+    lines = [f"{pad}line {no}{end}" for no in range(120) for pad in ("", "\t") for end in ("", " \r")] + ["", " "] * 9
+    rows = [(no, "\n".join(chance.choices(lines, k=no % 7)), None, chance.choice("abcdefghi")) for no in range(250)]
+    cleaned, expected = remove_boilerplate(documents(request.getfixturevalue(session), rows)), by_brute_force(rows)
+    assert tuples(cleaned) == expected and 200 < sum(row[3] for row in expected) < 600
+    assert "SortMergeJoin" in plan_of(cleaned) and not runs_python(cleaned)
 
 
 def test_the_query_agrees_with_its_sql(spark, sample_folder):
@@ -20,14 +37,14 @@ def test_the_query_agrees_with_its_sql(spark, sample_folder):
     assert any(n_removed for *_, n_removed in expected)
 
 
-def test_spread_counts_and_frequency_does_not(cluster, clean):
+def test_spread_counts_and_frequency_does_not(cluster):
     rows = [
         (no, f"own {no}\n  on five\t\r\n\non five", None, site) for no, site in enumerate(["a", "b", "c", "", None])
     ]
     rows += [(10 + no, "on four", None, site) for no, site in enumerate(["a", "b", "c", None, None, "a"])]
     rows += [(100 + no, "one busy site", None, "a") for no in range(200)]
     rows += [(20, "on five", None, "a"), (20, "On five", None, "a")]
-    cleaned = tuples(clean(documents(cluster, rows)))
+    cleaned = tuples(remove_boilerplate(documents(cluster, rows)))
     assert cleaned[:5] == [(no, f"own {no}\n", 4, 2) for no in range(5)]
     assert [row for row in cleaned if row[0] == 20] == [(20, "", 1, 1), (20, "On five", 1, 0)]
     assert sum(n_removed for *_, n_removed in cleaned) == 11
@@ -47,17 +64,17 @@ def test_sites_can_come_from_a_formula(spark):
     assert tuples(remove_boilerplate(docs, by_host, Spread(min_sites=3)), "n_removed") == [(0,)] * 6
 
 
-def test_odd_rows_keep_their_text(odd_docs, clean):
+def test_odd_rows_keep_their_text(odd_docs):
     expected = [(doc_id, text or "", len(text.split("\n")) if text else 0, 0) for doc_id, text, *_ in ODD_ROWS]
-    assert tuples(clean(odd_docs)) == in_order(expected)
+    assert tuples(remove_boilerplate(odd_docs)) == in_order(expected)
 
 
-def test_a_very_long_text_is_cleaned_to_its_end(spark, clean):
+def test_a_very_long_text_is_cleaned_to_its_end(spark):
     lines = VERY_LONG_TEXT.split("\n")
     docs = documents(spark, [(None, VERY_LONG_TEXT, None, "a"), (2, "\n".join(lines[1::2]), None, "b")])
-    cleaned = tuples(clean(docs, spread=Spread(min_sites=2)))
+    cleaned = tuples(remove_boilerplate(docs, spread=Spread(min_sites=2)))
     assert cleaned == [(None, "\n".join(lines[::2]), 30_000, 15_000), (2, "", 15_000, 15_000)]
 
 
-def test_no_documents(no_docs, clean):
-    assert tuples(clean(no_docs), "doc_id", "text", "n_lines", "n_removed") == []
+def test_no_documents(no_docs):
+    assert tuples(remove_boilerplate(no_docs), "doc_id", "text", "n_lines", "n_removed") == []
