@@ -1,41 +1,51 @@
 """Finding benchmark passages in training text, even where words were swapped. No Python runs on the executors.
 
 A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes only the words at the ones of a mask, so a changed
-word under a zero does not hide a match. Seeds of the benchmark and of the corpus are joined, and the words around
-each hit are then compared one by one.
+word under a zero does not hide a match. Seeds of the benchmark and of the corpus are joined, and the windows around
+each hit are verified word by word.
+
+Windows are never compared in pairs. Each distinct one is written out with every allowed choice of words blanked, and
+two agree exactly if they have such a *pattern* in common. The patterns that the same items hold form a *passage class*.
+A prompt that thousands of items and documents share thus costs their sum, not their product.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from menuledger.functions.sql import literal
+from menuledger.functions.sql import first_label, literal, literals
 from menuledger.llm.corpus import TEXT, keyed_texts_of, thriftily
 from menuledger.llm.selection import without
 from menuledger.operators.bloom import possible_matches
-from menuledger.operators.frames import aggregate, derive, derive_once
+from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.workspace import store, stored
 
 # Kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORD_PATTERN = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]++|[{_UNSPACED}]"
+_WORDS = f"regexp_extract_all(lower(text), {literal(WORD_PATTERN)}, 0)"
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a leak: ``window`` words in a row that agree but for at most ``substitutions`` of them.
 
-    A benchmark item shorter than the window must occur whole and unchanged; one shorter than every mask is too
-    short to tell from chance. The masks must hit every such window, wherever its substitutions are.
+    The masks must hit every such window, wherever its substitutions are. A benchmark item shorter than the window
+    must occur whole and unchanged. If it has under ``min_item_words`` it is still found, but put down to chance.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11101011", "110100111")
+    min_item_words: int = 8
 
     def __post_init__(self) -> None:
         placed = [
@@ -43,95 +53,186 @@ class Overlap:
             for mask in self.masks
             for shift in range(self.window - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
+        for changed in self.changes:
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"The masks miss a window with substitutions at {changed}")
-        if self.lead + self.window > 62:
-            raise ValueError("The window is too long for the words around a hit to be compared in one integer")
+        if not self.min_item_words <= self.window <= 62:
+            raise ValueError("The window must be from min_item_words to 62 words long")
 
     @property
-    def shortest(self) -> int:
-        """The fewest words that can hold a seed."""
-        return min(map(len, self.masks))
+    def changes(self) -> list[tuple[int, ...]]:
+        """Every choice of places for a window's substitutions."""
+        return list(combinations(range(self.window), self.substitutions))
 
-    @property
-    def lead(self) -> int:
-        """How many words before a seed a window that holds it can start."""
-        return self.window - self.shortest
 
+class Leaks(NamedTuple):
+    """Every link between a document and an item, as the passage classes of each.
 
-def _seeds(texts: DataFrame, owner: str, overlap: Overlap) -> DataFrame:
-    """One row per word position ``at`` and mask, with its ``seed``. Generated code does not copy ``words``."""
-    split = texts.selectExpr(owner, f"regexp_extract_all(lower(text), {literal(WORD_PATTERN)}, 0) AS words")
-    hashed = derive(split, hashes="transform(words, word -> xxhash64(word))")
-    starts = f"IF(size(words) < {overlap.shortest}, NULL, sequence(0, size(words) - {overlap.shortest}))"
+    ``windows`` has each ``doc_key`` with a ``passage_class`` that it holds from ``start_word`` up to ``end_word``, the
+    class's first ``item_id``, the word ``item_start`` of that item there, whether any word between was ``altered``,
+    and whether the passage is long enough to be ``significant``. ``members`` has every ``item_id`` of each class.
+    """
+
+    windows: DataFrame
+    members: DataFrame
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.selectExpr("item_id", f"{TEXT} AS text").selectExpr("item_id", f"{_WORDS} AS words").distinct()
+
+
+def item_coverage(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Each distinct item's ``item_id``, ``n_words`` and the ``matching`` that it gets."""
+    kinds = {
+        "tolerant": f"n_words >= {overlap.window}",
+        "whole": f"n_words >= {max(overlap.min_item_words, 1)}",
+        "reported only": "n_words > 0",
+    }
+    sized = _items(benchmark).selectExpr("item_id", "size(words) AS n_words")
+    return derive(sized, matching=first_label(kinds, "none"))
+
+
+def _seeds(split: DataFrame, masks: Sequence[tuple[str, int]]) -> DataFrame:
+    """One row per word position ``at`` and mask, with its ``seed``. Generated code does not copy ``words``.
+
+    Each mask comes with the ``width`` of the windows that it stands for. They start up to ``lead`` words earlier.
+    """
     seeds = ", ".join(
         f"xxhash64({no}, {', '.join(f'get(hashes, at + {k})' for k, bit in enumerate(mask) if bit == '1')})"
-        for no, mask in enumerate(overlap.masks)
+        for no, (mask, _) in enumerate(masks)
+    )
+    hashed = derive(split, hashes="transform(words, word -> xxhash64(word))")
+    placed = derive(hashed, at="explode(IF(size(words) = 0, NULL, sequence(0, size(words) - 1)))")
+    return placed.selectExpr("* EXCEPT (hashes)", f"posexplode(array({seeds})) AS (mask_no, seed)").selectExpr(
+        "* EXCEPT (mask_no)",
+        f"array({literals(width for _, width in masks)})[mask_no] AS width",
+        f"array({literals(width - len(mask) for mask, width in masks)})[mask_no] AS lead",
     )
-    return derive(derive(hashed, at=f"explode({starts})"), seed=f"explode(array({seeds}))").drop("hashes")
 
 
-def _words_around(overlap: Overlap) -> str:
-    """The words of all windows that hold the seed at ``at``; null beyond either end of the text."""
-    return f"array({', '.join(f'get(words, at + {k})' for k in range(-overlap.lead, overlap.window))})"
+def _windows_around(seeds: DataFrame, owner: str) -> DataFrame:
+    """Each ``window`` that holds a ``seed``, as its words with a space between, and its ``start``."""
+    starts = derive(seeds, start="explode(sequence(at - lead, at))").where("start BETWEEN 0 AND size(words) - width")
+    return starts.selectExpr(owner, "seed", "start", "array_join(slice(words, start + 1, width), ' ') AS window")
 
 
-def _verified(pairs: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per window around a hit in which enough words agree, with its ``start_word`` and ``agreeing`` words."""
-    places = range(overlap.lead + overlap.window)
-    bits = derive_once(
-        pairs,
-        same=" + ".join(f"IF(around[{k}] = item_around[{k}], {1 << k}L, 0L)" for k in places),
-        beyond=" + ".join(f"IF(around[{k}] IS NULL OR item_around[{k}] IS NULL, {1 << k}L, 0L)" for k in places),
-    )
-    windows = derive(
-        derive(bits, skip=f"explode(sequence(0, {overlap.lead}))"),
-        covered="shiftleft(shiftleft(1L, width) - 1, skip)",
-        agreeing="bit_count(same & covered)",
-        start_word=f"at - {overlap.lead} + skip",
-    )
-    allowed = f"IF(width = {overlap.window}, {overlap.substitutions}, 0)"
-    return windows.where(f"beyond & covered = 0 AND agreeing >= width - {allowed}")
+def _patterns(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each window's ``words`` with every ``pattern`` of them. The bits of ``blanks`` mark the words left out."""
+    choices = ", ".join(f"{sum(1 << place for place in changed)}L" for changed in overlap.changes)
+    split = derive(windows, words="split(window, ' ')")
+    blanked = derive(split, blanks=f"explode(IF(size(words) = {overlap.window}, array({choices}), array(0L)))")
+    shown = ", ".join(f"IF(getbit(blanks, {place}) = 1, '*', get(words, {place}))" for place in range(overlap.window))
+    return derive(blanked, pattern=f"concat_ws(' ', {shown})")
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Each place where a document lines up with a ``benchmark`` item (``item_id``, ``text``).
+def _classes(holders: DataFrame) -> DataFrame:
+    """Each ``pattern`` with its ``first`` holder and its ``passage_class``, a hash of the set of all of them."""
+    return aggregate(
+        holders,
+        ["pattern"],
+        passage_class="bit_xor(xxhash64(item_id))",
+        first="min(struct(item_id IS NULL AS unnamed, item_id, place.start, place.window))",
+    )
 
-    It has the ``doc_key``, the ``item_id``, the document's words from ``start_word`` up to ``end_word``, the item's
-    word ``item_start`` that the first of them stands for, and whether any word was ``altered``. Words are runs of
-    letters and digits, in lower case.
-    """
-    around = _words_around(overlap)
-    items = _seeds(benchmark.selectExpr("item_id", f"{TEXT} AS text").distinct(), "item_id", overlap).selectExpr(
-        "seed", "item_id", "at AS item_at", f"least(size(words), {overlap.window}) AS width", f"{around} AS item_around"
+
+def _verified(windows: DataFrame, classes: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each distinct ``window`` with the classes that it is in, and the span of its words that agree."""
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    patterns = _patterns(windows.select("window").distinct().repartition(tasks, "window"), overlap)
+    matched = derive(
+        lookup(possible_matches(patterns, classes, "pattern"), classes, ["pattern"], "inner"),
+        theirs="split(first.window, ' ')",
+    )
+    distinct = matched.select("window", "words", "theirs", "passage_class", "first.item_id", "first.start").distinct()
+    agreeing = "filter(sequence(0, size(words) - 1), place -> words[place] = theirs[place])"
+    return derive(distinct, agreeing=agreeing).selectExpr(
+        "window",
+        "passage_class",
+        "item_id",
+        "agreeing[0] AS skip",
+        "element_at(agreeing, -1) + 1 AS reach",
+        "start + skip AS item_start",
+        "size(agreeing) < reach - skip AS altered",
+        f"size(words) >= {overlap.min_item_words} AS significant",
     )
-    with thriftily(docs.sparkSession), stored(items, "benchmark-seeds") as item_seeds:
-        possible = possible_matches(_seeds(keyed_texts_of(docs), "doc_key", overlap), item_seeds, "seed")
-        with stored(possible.selectExpr("seed", "doc_key", "at", f"{around} AS around"), "seed-hits") as hits:
-            windows = derive(_verified(lookup(hits, item_seeds, ["seed"], "inner"), overlap), shift="at - item_at")
-            overlaps = aggregate(
-                windows,
-                ["doc_key", "item_id", "shift"],
-                start_word="min(start_word)",
-                end_word="max(start_word + width)",
-                item_start="min(start_word - shift)",
-                altered="bool_or(agreeing < width)",
+
+
+def _masks(items: DataFrame, overlap: Overlap) -> list[tuple[str, int]]:
+    """The spaced masks, and a solid one for each length at which there are items shorter than the window."""
+    lengths = items.selectExpr("size(words) AS n_words").where(f"n_words BETWEEN 1 AND {overlap.window - 1}")
+    short = dict(sorted(aggregate(lengths, ["n_words"], items="count(1)").collect()))
+    if by_chance := sum(count for n_words, count in short.items() if n_words < overlap.min_item_words):
+        _log.warning("%d benchmark item(s) have under %d words and count as no leak", by_chance, overlap.min_item_words)
+    return [(mask, overlap.window) for mask in overlap.masks] + [("1" * n_words, n_words) for n_words in short]
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> Leaks:
+    """Match the documents with a ``benchmark`` (``item_id``, ``text``). Words are runs of letters and digits."""
+    items = _items(benchmark)
+    masks = _masks(items, overlap)
+    item_seeds = _seeds(items, masks).where(f"width = least(size(words), {overlap.window})")
+    doc_seeds = _seeds(keyed_texts_of(docs).selectExpr("doc_key", f"{_WORDS} AS words"), masks)
+    with (
+        thriftily(docs.sparkSession),
+        stored(_windows_around(item_seeds, "item_id"), "benchmark-seeds") as theirs,
+        stored(_windows_around(possible_matches(doc_seeds, theirs, "seed"), "doc_key"), "seed-hits") as ours,
+    ):
+        hit = lookup(theirs, ours.select("seed").distinct(), ["seed"], "left_semi").drop("seed").distinct()
+        held = aggregate(_patterns(hit, overlap), ["pattern", "item_id"], place="min(struct(start, window))")
+        holders = store(held, "pattern-holders")
+        classes = store(_classes(holders), "passage-classes")
+        with stored(_verified(ours, classes, overlap), "verified-windows") as verified:
+            found = lookup(ours.drop("seed").distinct(), verified, ["window"], "inner").selectExpr(
+                "doc_key",
+                "passage_class",
+                "item_id",
+                "start + skip AS start_word",
+                "start + reach AS end_word",
+                "item_start",
+                "altered",
+                "significant",
             )
-            return store(overlaps.drop("shift"), "overlaps")
+            windows = store(found, "leaks")
+    met = windows.select("passage_class").distinct()
+    examples = aggregate(classes, ["passage_class"], pattern="min(pattern)").join(met, "passage_class")
+    return Leaks(windows, lookup(holders, examples, ["pattern"], "inner").select("passage_class", "item_id"))
+
+
+def _runs(windows: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
+    """Merge each key's windows where they overlap or touch. The keys include the document, which bounds them."""
+    along = f"PARTITION BY {', '.join(keys)} ORDER BY start_word"
+    reached = f"max(end_word) OVER ({along} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = derive(windows.distinct(), opens=f"IF(start_word <= {reached}, NULL, start_word)")
+    numbered = derive(marked, run=f"max(opens) OVER ({along})")
+    spans = {"start_word": "min(start_word)", "end_word": "max(end_word)"}
+    return aggregate(numbered, [*keys, "run"], **spans, **figures).drop("run")
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The significant ``windows`` of :class:`Leaks`, merged wherever a document and an item go on in step."""
+    windows = derive(find_leaks(docs, benchmark, overlap).windows.where("significant"), shift="start_word - item_start")
+    keys = ["doc_key", "passage_class", "item_id", "shift"]
+    return _runs(windows, keys, item_start="min(item_start)", altered="bool_or(altered)").drop("shift")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Each document's ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and ``longest_overlap`` in words.
+    """Each document's ``doc_id``, whether it is ``contaminated``, and its ``longest_overlap`` in words.
 
-    Null and empty texts are clean, as is everything if the benchmark is empty. Repeated items count once, and an
-    item without an id contaminates but is not listed.
+    ``item_ids`` has the first item of each passage class met; :func:`find_leaks` lists the others. Items that occur
+    but are too short to count are in ``short_item_ids``. Null and empty texts are clean, as is everything if the
+    benchmark is empty. Repeated items count once, and an item without an id contaminates but is not listed.
     """
+    runs = _runs(find_leaks(docs, benchmark, overlap).windows, ["doc_key", "significant"], items="collect_set(item_id)")
+
+    def items_of(condition: str) -> str:
+        return f"sort_array(array_distinct(flatten(collect_list(items) FILTER (WHERE {condition}))))"
+
     found = aggregate(
-        benchmark_overlaps(docs, benchmark, overlap),
+        runs,
         ["doc_key"],
-        item_ids="sort_array(collect_set(item_id))",
-        longest="max(end_word - start_word)",
+        item_ids=items_of("significant"),
+        short_item_ids=items_of("NOT significant"),
+        longest="max(end_word - start_word) FILTER (WHERE significant)",
     )
     return (
         keyed_texts_of(docs)
@@ -141,10 +242,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
             "longest IS NOT NULL AS contaminated",
             "coalesce(item_ids, array()) AS item_ids",
             "coalesce(longest, 0L) AS longest_overlap",
+            "coalesce(short_item_ids, array()) AS short_item_ids",
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that :func:`contamination` finds clean, with all their columns."""
-    return without(docs, benchmark_overlaps(docs, benchmark, overlap))
+    return without(docs, find_leaks(docs, benchmark, overlap).windows.where("significant").select("doc_key").distinct())

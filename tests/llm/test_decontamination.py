@@ -7,7 +7,14 @@ from itertools import combinations
 import pytest
 
 from menuledger.llm import queries
-from menuledger.llm.decontamination import Overlap, benchmark_overlaps, contamination, drop_contaminated
+from menuledger.llm.decontamination import (
+    Overlap,
+    benchmark_overlaps,
+    contamination,
+    drop_contaminated,
+    find_leaks,
+    item_coverage,
+)
 from tests.llm.support import VERY_LONG_TEXT, documents, prose, runs_python, sample_rows, tuples, with_words_changed
 
 
@@ -41,12 +48,37 @@ def test_a_tiny_vocabulary_agrees_with_brute_force(cluster):
     chance = random.Random(5)
     items = [chance.choices("abc", k=n) for n in (7, 8, 9, 12, 13, 14, 30, 60)]
     texts = [chance.choices("abc", k=chance.randint(0, 70)) for _ in range(150)] + items
-    found = contamination(
-        documents(cluster, enumerate(map(" ".join, texts))), benchmark_of(cluster, *map(" ".join, items))
-    )
-    expected = [(no, [k for k, item in enumerate(items) if leaks(text, item)]) for no, text in enumerate(texts)]
-    assert tuples(found, "doc_id", "item_ids") == expected
-    assert 20 < sum(bool(ids) for _, ids in expected) < 140
+    items += [items[-1][5:40], items[-1][20:] + items[-2], items[1]]
+    docs = documents(cluster, enumerate(map(" ".join, texts)))
+    found = find_leaks(docs, benchmark_of(cluster, *map(" ".join, items)))
+    links = found.windows.where("significant").drop("item_id").join(found.members, "passage_class")
+    expected = {(no, k) for no, text in enumerate(texts) for k, item in enumerate(items) if leaks(text, item)}
+    assert set(tuples(links, "doc_key.doc_id", "item_id")) == expected
+    assert 20 < len({no for no, _ in expected}) < 140
+
+
+def test_a_shared_prompt_costs_the_sum_of_documents_and_items_and_loses_no_link(spark):
+    prompt, count = prose("prompt", 20), 2000
+    docs = documents(spark, [(no, f"intro{no} {prompt} answer{no}") for no in range(count)])
+    found = find_leaks(docs, benchmark_of(spark, *(f"{prompt} question{no}" for no in range(count))))
+    assert found.windows.count() < 10 * count and found.windows.select("doc_key").distinct().count() == count
+    ((only_class,),) = tuples(found.windows.select("passage_class").distinct())
+    assert tuples(found.members) == [(only_class, no) for no in range(count)]
+
+
+def test_two_ends_of_an_item_are_two_short_runs(spark):
+    item = prose("two ends", 200)
+    docs, benchmark = documents(spark, [(1, with_words_changed(item, range(13, 187)))]), benchmark_of(spark, item)
+    assert tuples(benchmark_overlaps(docs, benchmark), "start_word", "end_word") == [(0, 13), (187, 200)]
+    assert tuples(contamination(docs, benchmark), "longest_overlap") == [(13,)]
+
+
+def test_short_items_are_reported_and_can_be_made_to_count(spark):
+    benchmark = benchmark_of(spark, "Two plus two?", "?!", prose(1, 8), prose(2, 13))
+    expected = [(0, 3, "reported only"), (1, 0, "none"), (2, 8, "whole"), (3, 13, "tolerant")]
+    assert tuples(item_coverage(benchmark)) == expected
+    docs = documents(spark, [(1, "So two plus two"), (2, "two plus three")])
+    assert tuples(drop_contaminated(docs, benchmark, Overlap(min_item_words=1)), "doc_id") == [(2,)]
 
 
 def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
@@ -78,11 +110,12 @@ def test_odd_rows_and_items(spark, odd_docs):
     benchmark = benchmark_of(spark, ending, None, "", unnamed, "Twice the very same row")
     benchmark = benchmark.union(benchmark).selectExpr("nullif(item_id, 3) AS item_id", "text", "1 AS seed")
     found = tuples(contamination(odd_docs, benchmark))
-    assert found == [(None, True, [], 8), (-6, True, [0], 20), *[(no, False, [], 0) for no in (1, 2, 3, 4, 4, 5, 5)]]
+    assert found[:2] == [(None, True, [], 8, []), (-6, True, [0], 20, [])]
+    assert found[2:] == [(no, False, [], 0, [4] * (no == 4)) for no in (1, 2, 3, 4, 4, 5, 5)]
     clean = drop_contaminated(odd_docs, benchmark)
     assert clean.columns == odd_docs.columns and tuples(clean, "doc_id") == [row[:1] for row in found[2:]]
 
 
 def test_empty_tables(spark, no_docs):
     assert contamination(no_docs, benchmark_of(spark, prose(1, 20))).isEmpty()
-    assert tuples(contamination(documents(spark, [(1, prose(1, 20))]), benchmark_of(spark))) == [(1, False, [], 0)]
+    assert tuples(contamination(documents(spark, [(1, prose(1, 20))]), benchmark_of(spark))) == [(1, False, [], 0, [])]
