@@ -173,8 +173,8 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class of near duplicates, and its number of links."""
-    return similarity_classes(read_corpus_table(spark, folder))
+    """Every document's class of near duplicates. Links are not counted, so a huge class costs about its size."""
+    return similarity_classes(read_corpus_table(spark, folder), count_links=False)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

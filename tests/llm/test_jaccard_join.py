@@ -76,7 +76,8 @@ def test_the_prefix_tree_finds_each_similar_pair_once(members, threshold, n_stor
 
 def test_the_query_agrees_with_brute_force(spark, sample_folder):
     expected = by_brute_force([(row["doc_id"], row["text"]) for row in sample_rows(sample_folder)])
-    assert tuples(queries.near_duplicate_classes(spark, sample_folder)) == expected
+    assert tuples(queries.near_duplicate_classes(spark, sample_folder)) == [row[:3] for row in expected]
+    assert tuples(similarity_classes(spark.read.parquet(f"{sample_folder}/documents.parquet"))) == expected
 
 
 def test_ties_chains_and_short_texts(spark):
