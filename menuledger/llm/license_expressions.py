@@ -29,6 +29,24 @@ FAMILIES = {
     Terms.PERMISSIVE: "mit apache bsd isc zlib bsl artistic python psf cc-by odc-by",
     Terms.PUBLIC_DOMAIN: "public-domain cc0 unlicense 0bsd wtfpl pddl",
 }
+# Exceptions, by the start of their identifiers: those that let other code use a copyleft work, or that limit use.
+LINKING_EXCEPTIONS = (
+    "autoconf-exception",
+    "bison-exception",
+    "classpath-exception",
+    "ecos-exception",
+    "font-exception",
+    "freertos-exception",
+    "gcc-exception",
+    "gpl-3.0-linking-exception",
+    "libtool-exception",
+    "linux-syscall-note",
+    "llvm-exception",
+    "ocaml-lgpl-linking-exception",
+    "swift-exception",
+    "wxwindows-exception",
+)
+LIMITING_EXCEPTIONS = ("commons-clause",)
 _FAMILY_TERMS = {family: terms for terms, families in FAMILIES.items() for family in families.split()}
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?)")
@@ -52,6 +70,13 @@ def terms_of(identifier: str) -> Terms:
     return next((_FAMILY_TERMS[family] for family in families if family in _FAMILY_TERMS), Terms.UNKNOWN)
 
 
+def with_exception(terms: Terms, exception: str) -> Terms:
+    """The terms of a licence with a lower-case exception. One that is not known might say anything."""
+    if exception.startswith(LINKING_EXCEPTIONS):
+        return Terms.WEAK_COPYLEFT if terms is Terms.COPYLEFT else terms
+    return min(terms, Terms.RESTRICTED if exception.startswith(LIMITING_EXCEPTIONS) else Terms.UNKNOWN)
+
+
 def _tokens(text: bytes, start: int) -> Iterator[str]:
     while match := _TOKEN.match(text, start):
         yield match[1].decode().lower()
@@ -87,7 +112,7 @@ def to_postfix(text: bytes, start: int = 0) -> list[str]:
 
 
 def evaluate(postfix: list[str]) -> Evaluation:
-    """OR offers the better terms and AND imposes the worse. An exception (WITH) weakens a copyleft."""
+    """OR offers the better terms and AND imposes the worse."""
     stack: list[str | Terms] = []
     licenses = set()
 
@@ -100,10 +125,9 @@ def evaluate(postfix: list[str]) -> Evaluation:
 
     for token in postfix:
         if token == "with":
-            if not isinstance(stack.pop(), str) or not isinstance(stack[-1], str):
+            if not isinstance(exception := stack.pop(), str) or not isinstance(stack[-1], str):
                 raise MalformedExpression("WITH joins one licence and one exception")
-            terms = pop_terms()
-            stack.append(Terms.WEAK_COPYLEFT if terms is Terms.COPYLEFT else terms)
+            stack.append(with_exception(pop_terms(), exception))
         elif token in _PRECEDENCE:
             stack.append((max if token == "or" else min)(pop_terms(), pop_terms()))
         else:

@@ -7,6 +7,7 @@ the words, so a notice is found across line breaks and comment markers.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator, Mapping
 
 import ahocorasick
@@ -24,19 +25,9 @@ from menuledger.operators.frames import derive
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # Names, addresses and well-known sentences of particular licences.
 PHRASES = BASE_PHRASES | {
-    "cc by sa": "cc-by-sa",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nc nd": "cc-by-nc-nd",
     "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons by": "cc-by",
     "creativecommons.org/licenses/by": "cc-by",
-    "creativecommons.org/licenses/by-sa": "cc-by-sa",
-    "creativecommons.org/licenses/by-nc": "cc-by-nc",
-    "creativecommons.org/licenses/by-nd": "cc-by-nd",
     "creativecommons.org/publicdomain/zero": "cc0",
     "cc0 1.0": "cc0",
     "released into the public domain": "public-domain",
@@ -61,6 +52,12 @@ PHRASES = BASE_PHRASES | {
     "tous droits réservés": "reserved",
     "todos los derechos reservados": "reserved",
 }
+# The conditions that can follow "Attribution" in the name of a Creative Commons licence, in their usual spellings.
+CC_CONDITIONS = {
+    "nc": "nc|non?{gap}commercial(?: use)?",
+    "nd": "nd|non?{gap}deriv(?:s|atives?)(?: works)?",
+    "sa": "sa|share{gap}alike",
+}
 TAG = "SPDX-License-Identifier"
 MALFORMED = "malformed-tag"
 # How sure a finding makes it that the text states its licence.
@@ -68,6 +65,10 @@ TAG_SCORE, PHRASE_SCORE, MALFORMED_SCORE = 1.0, 0.7, 0.3
 
 # Bytes of words stay, in lower case; all others become spaces.
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+# Dashes and spaces beyond ASCII count as part of a word.
+_GAP = r"[ \x80-\xff]{0,8}"
+_ANY_CONDITION = "|".join(f"(?P<{name}>{spellings.format(gap=_GAP)})" for name, spellings in CC_CONDITIONS.items())
+_NEXT_CONDITION = re.compile(rf"{_GAP}(?:and )?(?:{_ANY_CONDITION})(?![a-z])")
 _NOTICE = pa.struct({"word": pa.int64(), **dict.fromkeys(("phrase", "label", "terms"), pa.string())})
 _SCANNED = "doc_id long, n_words long, notices array<struct<word: long, phrase: string, label: string, terms: string>>"
 
@@ -101,6 +102,15 @@ def _tagged(text: bytes, tag_end: int) -> Iterator[tuple[str, Terms]]:
         yield from ((label, terms) for label in sorted(licenses))
 
 
+def _with_conditions(label: str, spaced: str, end: int) -> str:
+    """A phrase's label, and for a Creative Commons licence the conditions that are named after the phrase."""
+    conditions = set()
+    while label == "cc-by" and (condition := _NEXT_CONDITION.match(spaced, end)):
+        conditions.add(condition.lastgroup)
+        end = condition.end()
+    return "-".join([label, *sorted(conditions)])
+
+
 def _scan_text(text: bytes, automaton: ahocorasick.Automaton, phrases: Mapping[str, str]) -> tuple[int, list[tuple]]:
     words = text.translate(_WORD_BYTES).split()
     spaced = _spaced(words)
@@ -113,9 +123,12 @@ def _scan_text(text: bytes, automaton: ahocorasick.Automaton, phrases: Mapping[s
             tag_end = int(word_ends[word + TAG.count("-")])
             notices += [(word, TAG, label, terms.name.lower()) for label, terms in _tagged(text, tag_end)]
         else:
-            inside_longer = -negated_last <= covered_to
             label = phrases[phrase]
+            in_full = _with_conditions(label, spaced, -negated_last)
+            inside_longer = -negated_last <= covered_to or in_full != label
             notices.append((word, phrase, label, None if inside_longer else terms_of(label).name.lower()))
+            if in_full != label:
+                notices.append((word, phrase + in_full.removeprefix(label), in_full, terms_of(in_full).name.lower()))
         covered_to = max(covered_to, -negated_last)
     return len(words), notices
 

@@ -57,7 +57,10 @@ def test_the_query_agrees_with_brute_force(spark, sample_folder, tmp_path):
         ("MIT", "mit", Terms.PERMISSIVE),
         ("MIT OR GPL-3.0-only AND CC-BY-NC-4.0", "mit gpl-3.0-only cc-by-nc-4.0 and or", Terms.PERMISSIVE),
         ("(MIT OR GPL-3.0-only) AND CC-BY-NC-4.0", "mit gpl-3.0-only or cc-by-nc-4.0 and", Terms.RESTRICTED),
-        ("CC0-1.0 and GPL-2.0+ with Some-exception", "cc0-1.0 gpl-2.0+ some-exception with and", Terms.WEAK_COPYLEFT),
+        ("CC0-1.0 and GPL-2.0+ with Font-exception", "cc0-1.0 gpl-2.0+ font-exception with and", Terms.WEAK_COPYLEFT),
+        ("AGPL-3.0-only WITH no-such-exception", "agpl-3.0-only no-such-exception with", Terms.UNKNOWN),
+        ("Apache-2.0 WITH Commons-Clause", "apache-2.0 commons-clause with", Terms.RESTRICTED),
+        ("Apache-2.0 WITH LLVM-exception", "apache-2.0 llvm-exception with", Terms.PERMISSIVE),
         ("LicenseRef-Own AND Apache-2.0 */ OR MIT", "licenseref-own apache-2.0 and", Terms.UNKNOWN),
         ("CC-BY-SA-4.0) as stated", "cc-by-sa-4.0", Terms.COPYLEFT),
         ("0BSD.\nAND GPL-2.0", "0bsd", Terms.PUBLIC_DOMAIN),
@@ -94,6 +97,20 @@ def test_tags_and_phrases_decide_a_documents_terms(spark):
     assert [row[1:] for row in scanned] == list(expected.values())
 
 
+def test_the_conditions_of_a_creative_commons_licence_are_read_in_any_spelling(spark):
+    expected = {
+        "Creative Commons Attribution Non-Commercial 4.0": ("cc-by-nc", "restricted"),
+        "Creative Commons Attribution-NoDerivs 3.0": ("cc-by-nd", "restricted"),
+        "Creative Commons Attribution-Share Alike 3.0": ("cc-by-sa", "copyleft"),
+        "Creative Commons Attribution – ShareAlike and Non‑Commercial": ("cc-by-nc-sa", "restricted"),
+        "Creative Commons Attribution-Noncommercial-No Derivative Works": ("cc-by-nc-nd", "restricted"),
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": ("cc-by-nc-sa", "restricted"),
+        "CC BY Sam Smith, shared alike": ("cc-by", "permissive"),
+    }
+    scanned = scan_licenses(documents(spark, enumerate(expected))).selectExpr("doc_id", "array_max(labels)", "terms")
+    assert [row[1:] for row in tuples(scanned)] == list(expected.values())
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     expected = in_order((*by_brute_force(*row[:2])[:2], [], [], "unknown", 0) for row in ODD_ROWS)
     assert tuples(scan_licenses(odd_docs)) == expected
