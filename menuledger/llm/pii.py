@@ -68,6 +68,35 @@ class Kind:
     worth_a_look: str = "has_digit"
 
 
+# The countries whose bank account numbers have each length, from the registry of ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# A number ends at its country's length, or the next word in capitals would be taken for a further group.
+_IBAN_FORMS = [
+    *(rf"(?:{codes.replace(' ', '|')})..(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()),
+    r"....(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+]
+_PRINTED_CARD = r"(?:[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta")
+_HOST_WORDS = ("ip", "ipv4", "ipv6", "address", "host", "client", "server", "login")
 _PHONE_WORDS = ("phone", "tel", "telephone", "mobile", "cell", "call", "fax", "telefon", "téléphone", "teléfono")
 # Possessive repeats and look-behinds keep the time linear and the stack flat on long runs of letters or digits.
 KINDS = {
@@ -82,21 +111,36 @@ KINDS = {
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         "forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, FALSE))",
         0.6,
-        ("ip", "ipv4", "address", "host", "client", "server", "login"),
+        _HOST_WORDS,
     ),
     "card": Kind(
         r"[0-9](?:[ -]?[0-9])++",
         f"length({_DIGITS}) BETWEEN 13 AND 19 AND {passes_luhn(_DIGITS)}",
         0.7,
-        ("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"),
+        _CARD_WORDS,
     ),
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15", 0.6, _PHONE_WORDS),
     "iban": Kind(
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_IBAN_FORMS)})\b",
         "length(replace(value, ' ')) BETWEEN 15 AND 34 AND " + passes_mod_97("replace(value, ' ')"),
         0.8,
         ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     ),
+    # Beside an expiry date or a security code, "card" sees one long number that fails its check.
+    "card_among_digits": Kind(
+        rf"(?=[2-6])(?<![0-9])(?:(?<=[0-9][ -]){_PRINTED_CARD}(?![0-9])|{_PRINTED_CARD}(?=[ -][0-9]))",
+        passes_luhn(_DIGITS),
+        0.5,
+        _CARD_WORDS,
+    ),
+    # Global, private and link-local addresses; "::" stands for the groups that are missing from eight.
+    "ipv6": Kind(
+        r"[23fF](?<![0-9A-Za-z].)[0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}+){1,7}+(?!:?[0-9A-Za-z])",
+        "size(split(value, '::')) = IF(size(split(value, ':+')) = 8, 1, 2)",
+        0.6,
+        _HOST_WORDS,
+        worth_a_look="contains(text, ':')",
+    ),
     "ssn": Kind(
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
         "value NOT RLIKE '^(000|666|9)|-00-|0000$'",

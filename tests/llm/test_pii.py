@@ -80,6 +80,24 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert dict(zip(expected, spans_in(spark, *expected))) == expected
 
 
+def test_numbers_are_found_whatever_follows_them(spark):
+    iban, card = "BE68 5390 0754 7034", "4111 1111 1111 1111"
+    expected = {
+        f"{iban}.": [("iban", iban, 0.8)],
+        f"{iban} BIC GKCCBEBB": [("iban", iban, 0.8)],
+        f"{card} 12/25": [("card_among_digits", card, 0.5)],
+        f"Visa 12/25 {card}": [("card_among_digits", card, 0.8)],
+        "3782-822463-10005 1234": [("card_among_digits", "3782-822463-10005", 0.5)],
+        "4111 1111 1111 1112 13/25": [],
+        "from 2001:db8::8a2e:370:7334, fe80::1": [("ipv6", "2001:db8::8a2e:370:7334", 0.6), ("ipv6", "fe80::1", 0.6)],
+        "IP:2001:0db8:0:0:0:ff00:42:8329.": [("ipv6", "2001:0db8:0:0:0:ff00:42:8329", 0.9)],
+        "2024:12:30 or 2001::1::2 or 2001:1:2:3:4:5:6:7:8 or face::beeping": [],
+    }
+    assert dict(zip(expected, spans_in(spark, *expected))) == expected
+    redacted = redact_personal_data(documents(spark, [(1, f"{iban} BIC, {card} 12/25")]))
+    assert tuples(redacted, "text") == [("[IBAN] BIC, [CARD_AMONG_DIGITS] 12/25",)]
+
+
 def test_redaction_replaces_each_stretch_of_spans_once(spark):
     expected = {
         "😀 a@b.cd, é 10.0.0.1 and 10.0.0.2.": "😀 [EMAIL], é [IP] and [IP].",
