@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import io
+import re
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +15,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
-from menuledger.workspace import temporary_folder
+from menuledger.workspace import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are a small multiple of this, however many rows Spark hands over at once.
 SLICE_BYTES = 2 << 20
-_PACKAGE = Path(__file__).parents[1]
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors, unless it was submitted with ``--py-files`` or sent before."""
-    name = f"{_PACKAGE.name}.zip"
-    if not _PACKAGE.is_dir() or any(sent.endswith(f"/{name}") for sent in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    location = f"{temporary_folder(spark, 'code')}/{name}"
-    storage.write_bytes(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(storage.qualified(spark, location))
 
 
 def _then_releasing_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
@@ -48,13 +31,13 @@ def _then_releasing_memory(function: Callable[[Batches], Batches], batches: Batc
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(frame.sparkSession)
+    ship_library(frame.sparkSession)
     return frame.mapInArrow(partial(_then_releasing_memory, function), schema)
 
 
 def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for a function of this library. The caller sees to it that each key's rows are bounded."""
-    _ship_library(frame.sparkSession)
+    ship_library(frame.sparkSession)
     return frame.groupBy(key).applyInArrow(lambda rows: function(rows), schema)
 
 
@@ -62,7 +45,7 @@ def map_paired_groups(
     left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Like :func:`map_groups`, for each key's rows of two frames."""
-    _ship_library(left.sparkSession)
+    ship_library(left.sparkSession)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
     return paired.applyInArrow(lambda ours, theirs: function(ours, theirs), schema)
 
@@ -114,7 +97,8 @@ def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
+    # Hadoop has its own schemes for S3.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
 def open_file(location: str) -> pa.NativeFile:

@@ -16,6 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from menuledger.llm.arc import read_up_to
 from menuledger.llm.tasks import SLICE_BYTES, Batches, map_batches, open_file
+from menuledger.operators.bloom import possible_matches
+from menuledger.operators.frames import aggregate
+from menuledger.operators.skew import lookup
 
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _RECORDS = pa.schema(
@@ -127,3 +130,16 @@ def read_warc(archives: DataFrame) -> DataFrame:
     """
     paths = archives.select("path").dropna().distinct()
     return map_batches(by_archive(paths), _read, from_arrow_schema(_RECORDS).toDDL())
+
+
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Add to each revisit the given columns of the record that it refers to, as the struct ``original``.
+
+    ``records`` is a stored table with the ``record_id`` and ``refers_to`` of :func:`read_warc`. The struct is null for
+    other records, and where the original is not in the table. Of records with one id, the least counts.
+    """
+    revisits = records.where("refers_to IS NOT NULL")
+    offered = records.selectExpr("record_id AS refers_to", f"struct({', '.join(columns)}) AS original")
+    originals = aggregate(possible_matches(offered, revisits, "refers_to"), ["refers_to"], original="min(original)")
+    resolved = lookup(revisits, originals, ["refers_to"])
+    return resolved.unionByName(records.where("refers_to IS NULL"), allowMissingColumns=True)

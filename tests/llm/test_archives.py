@@ -3,14 +3,17 @@
 import gzip
 import hashlib
 import io
+import random
 import re
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
+from menuledger.llm import tasks
 from menuledger.llm.arc import ArcReader
 from menuledger.llm.archive_conversion import convert_archives
-from menuledger.llm.warc import list_archives, read_warc
+from menuledger.llm.warc import list_archives, read_warc, resolve_revisits
 from tests.llm.support import VERY_LONG_TEXT, tuples
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -93,6 +96,27 @@ def test_types_ids_dates_digests_and_revisits(cluster, tmp_path):
     assert len({row.record_id for row in records if re.fullmatch("<urn:uuid:[0-9a-f-]{36}>", row.record_id)}) == 11
 
 
+def test_every_payload_comes_back_and_is_stored_as_brute_force_would_store_it(cluster, tmp_path):
+    chance = random.Random(6)
+    payloads = [chance.randbytes(chance.choice([0, 99, 100, 3000])) for _ in range(25)]
+    pages = {f"http://a.test/{no:03d}": chance.choice(payloads) for no in range(200)}
+    captures = chance.sample([(url, HEAD + payload) for url, payload in pages.items()], len(pages))
+    files = {f"{no}.arc": b"".join(arc_records(1 + no % 2, *captures[no::5])) for no in range(5)}
+    manifest, _ = converted(cluster, tmp_path, files, precedence="url")
+    records = resolve_revisits(read_warc(manifest).where("url IS NOT NULL"), "url", "payload")
+
+    firsts = {payload: url for url, payload in reversed(pages.items()) if len(payload) >= 100}
+    originals = {url: firsts[payload] for url, payload in pages.items() if firsts.get(payload, url) != url}
+    expected = [(url, url in originals, originals.get(url), payload) for url, payload in pages.items()]
+    whole = records.selectExpr("url", "record_type = 'revisit'", "original.url", "coalesce(original.payload, payload)")
+    assert tuples(whole) == expected
+
+
+def test_hadoops_scheme_for_s3_is_understood(monkeypatch):
+    monkeypatch.setattr(tasks.fs, "FileSystem", SimpleNamespace(from_uri=str))
+    assert tasks._resolve("s3a://made-up/s3a:1.warc.gz") == "s3://made-up/s3a:1.warc.gz"
+
+
 def test_the_output_is_framed_as_the_standard_says(spark, tmp_path):
     converted(spark, tmp_path, {"crawl.arc": b"".join(arc_records(1, ("http://a.test/", HEAD + b"page")))})
     content = gzip.decompress(next((tmp_path / "out").glob("crawl-*.warc.gz")).read_bytes())
