@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict
 from functools import partial
@@ -87,6 +87,11 @@ class Run:
         """Start writing one table."""
         self._start(name, partial(files.write_table, rows, f"{self.folder}/{name}", file_format))
 
+    def write_all(self, tables: Mapping[str, DataFrame], file_format: str) -> None:
+        """Start writing several tables, each under its name."""
+        for name, rows in tables.items():
+            self.write(name, rows, file_format)
+
     def write_per_venue(
         self, name: str, rows: DataFrame, file_format: str, order: Sequence[str] = (), columns: Sequence[str] = ()
     ) -> None:
@@ -112,5 +117,4 @@ class Run:
 def publish(spark: SparkSession, output: str, file_format: str, **tables: DataFrame) -> None:
     """Write some tables as one complete run."""
     with Run(spark, output) as run:
-        for name, rows in tables.items():
-            run.write(name, rows, file_format)
+        run.write_all(tables, file_format)

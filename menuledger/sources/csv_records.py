@@ -20,6 +20,9 @@ _RECORD = rf"r'\G{_TO_NEXT_RECORD}({_FIELD}(?:,{_FIELD})*+)'"
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 BLOCK_RECORDS = 20_000
 
+# A kept record's fields, as many as the header has, with null for those that are empty or absent.
+PADDED_FIELDS = "transform(sequence(0, width - 1), index -> nullif(get(fields, index), ''))"
+
 _IS_UTF8 = "is_valid_utf8(CAST(file_bytes AS string))"
 _WITHOUT_BOM = "IF(startswith(file_bytes, X'EFBBBF'), substr(file_bytes, 4), file_bytes)"
 
@@ -45,13 +48,16 @@ def header_position(condition: str, names: str = "header") -> str:
 
 
 def decode_files(uploads: DataFrame, *kinds: str) -> DataFrame:
-    """The CSV uploads of the given kinds, or of all, with their ``encoding``, ``text`` and ``header`` array.
+    """:func:`decode_uploads` for the uploads named ``*.csv`` of the given kinds, or of all."""
+    files = uploads.where("endswith(file_name, '.csv')")
+    return decode_uploads(files.where(files["file_kind"].isin(*kinds)) if kinds else files)
+
+
+def decode_uploads(files: DataFrame) -> DataFrame:
+    """Replace each file's bytes by its ``encoding``, ``text`` and ``header`` array.
 
     A file that is valid UTF-8 throughout is read so, without its byte-order mark; any other is Latin-1.
     """
-    files = uploads.where("endswith(file_name, '.csv')")
-    if kinds:
-        files = files.where(files["file_kind"].isin(*kinds))
     if "file_size" not in files.columns:
         files = derive(files, file_size="octet_length(file_bytes)")
     decoded = derive(

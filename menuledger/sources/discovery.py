@@ -19,8 +19,6 @@ from menuledger.operators.frames import derive
 from menuledger.workspace import temporary_folder
 
 FILES_PER_BATCH = 100_000
-# The file's location as people write it. Unlike a form, a URI has no plus signs for spaces.
-PATH_OF_FILE = "url_decode(replace(file, '+', '%2B'))"
 
 # Spark would silently pass over files last modified a week before the newest one, as those of a backfill are.
 _ANY_AGE = "365000d"
@@ -28,6 +26,11 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _LOG_ENTRIES = "path string, timestamp bigint, batchId bigint"
 
 
+def unescaped(uri: str) -> str:
+    """A URI, or a part of one, as people write it. Unlike a form, it has no plus signs for spaces."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
 def endings_pattern(endings: Iterable[str]) -> str:
     """A glob for the names that have one of the endings, in any case."""
     return "*{" + re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ",".join(endings)) + "}"
@@ -45,7 +48,7 @@ def file_stream(spark: SparkSession, schema: str | StructType, files_per_batch:
 
 
 def logged_files(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Each ``file`` that a stream has been offered, empty ones included, when it was ``modified``, and its ``batch``."""
+    """Each ``file`` that a stream has met, empty ones included, when it was ``modified``, and its ``batch``."""
     log = f"{checkpoint}/sources/0"
     reader = spark.read.schema(_LOG_ENTRIES)
     entries = reader.json(log) if storage.exists(spark, log) else spark.createDataFrame([], _LOG_ENTRIES)
@@ -70,13 +73,13 @@ def empty_files(spark: SparkSession, location: str, pattern: str = "*") -> DataF
 
     No scan gives a row for them, but a stream writes them to its log, which executors can read.
     """
-    scan = scan_files(spark, location, pattern)
-    if not storage.has_empty_files(scan):
+    if not storage.has_empty_files(scan_files(spark, location, pattern)):
         return None
     checkpoint = temporary_folder(spark, "listing")
-    reader = file_stream(spark, _BINARY_FILES, FILES_PER_BATCH).options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    nothing = reader.load(as_pattern(spark, location), "binaryFile").where("FALSE")
-    nothing.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=checkpoint).awaitTermination()
+    reader = file_stream(spark, _BINARY_FILES, FILES_PER_BATCH).format("binaryFile")
+    files = reader.load(as_pattern(spark, location), pathGlobFilter=pattern, recursiveFileLookup=True)
+    no_rows = files.where("FALSE").writeStream.format("noop").trigger(availableNow=True)
+    no_rows.start(checkpointLocation=checkpoint).awaitTermination()
     filled = described(scan_files(spark, location, pattern))
     unread = logged_files(spark, checkpoint).join(filled, "file", "left_anti")
     return unread.selectExpr("file", "0L AS file_size", "modified")
@@ -88,8 +91,8 @@ def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
     return filled if empty is None else filled.union(empty)
 
 
-def discrepancies(delivered: DataFrame, taken: DataFrame, mark: str) -> DataFrame:
-    """Each ``delivered`` file that was not ``taken`` in, or whose ``mark`` has changed since, with the ``problem``."""
+def with_problems(delivered: DataFrame, taken: DataFrame, mark: str) -> DataFrame:
+    """Add each file's ``problem``: 'unread' if it was not ``taken`` in, or 'changed' if its ``mark`` was another."""
     compared = delivered.join(taken.selectExpr("file", f"{mark} AS mark_when_taken"), "file", "left")
     problems = {"unread": "mark_when_taken IS NULL", "changed": f"mark_when_taken <> {mark}"}
-    return derive(compared, problem=first_label(problems)).dropna(subset="problem").drop("mark_when_taken")
+    return derive(compared, problem=first_label(problems)).drop("mark_when_taken")

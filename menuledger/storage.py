@@ -22,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file."""
+    file_system, path = _open(spark, location)
+    return file_system.isFile(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme, as Spark resolves it."""
     file_system, path = _open(spark, location)
@@ -36,34 +42,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def _listing(scan: DataFrame):
-    """The statuses of the files that Spark has listed for a plain scan, as a Scala collection in the JVM."""
-    return scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+def _index(scan: DataFrame):
+    """Spark's listing of the files of a plain scan, in the JVM."""
+    return scan._jdf.queryExecution().analyzed().relation().location()
+
+
+def count_files(scan: DataFrame) -> int:
+    """How many files a plain scan has, empty ones included."""
+    return _index(scan).allFiles().size()
+
+
+def has_empty_files(scan: DataFrame) -> bool:
+    """Whether Spark has listed more files for a plain, unpartitioned scan than it would read."""
+    no_filters = scan.sparkSession._jvm.PythonUtils.toSeq([])
+    return _index(scan).listFiles(no_filters, no_filters).head().files().size() < count_files(scan)
 
 
 def has_files(spark: SparkSession, location: str, pattern: str) -> bool:
     """Whether any file at or below the location has a name that fits the pattern."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _listing(reader.load(location)).nonEmpty()
-
-
-def empty_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` and ``modificationTime`` of a scan's empty files, which Spark lists but gives no row for.
-
-    Spark's own listing is turned into a table inside the JVM. No path passes through Python, and no file is asked
-    about again.
-    """
-    spark = scan.sparkSession
-    jvm = spark._jvm
-    described = _listing(scan).addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
-    statuses = jvm.java.util.regex.Pattern.compile("\0").splitAsStream(described).toList()
-    table = spark._jsparkSession.createDataset(statuses, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    is_empty = "; isDirectory=false; length=0;"
-    millis = "CAST(regexp_extract(value, '; modification_time=(-?[0-9]+)') AS bigint)"
-    empty = DataFrame(table, spark).where(f"contains(value, '{is_empty}')")
-    return empty.selectExpr(
-        f"regexp_extract(value, '(?s)path=(.*){is_empty}') AS path", f"timestamp_millis({millis}) AS modificationTime"
-    )
+    return count_files(reader.load(location)) > 0
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from menuledger import Analysis, Settings, Tables
+from menuledger import Analysis, Settings, Tables, storage
 from menuledger.queries.sql import statement
 from menuledger.sinks.runs import latest_run
 from menuledger.sources.schemas import SCHEMAS
@@ -189,3 +189,19 @@ def written_json(folder: Path | str) -> list[dict[str, Any]]:
         for path in sorted(Path(folder).rglob("part-*.json"))
         for line in path.read_bytes().splitlines()
     ]
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+def stop_before_commit(monkeypatch, ending):
+    """Make the job stop when it is about to publish the commit whose location has this ending."""
+    publish = storage.publish_text
+
+    def publish_or_stop(spark, text, draft, location):
+        if location.endswith(ending):
+            raise Stopped
+        publish(spark, text, draft, location)
+
+    monkeypatch.setattr(storage, "publish_text", publish_or_stop)
