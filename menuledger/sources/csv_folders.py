@@ -1,28 +1,36 @@
 """Reading a folder of large CSV files, each by its own encoding and header.
 
-One pass over the lines finds out what each file is like. A file in which every record is one line is then read as
-splittable text. Only a file with a line break inside a quoted field goes, in one piece, to Spark's CSV reader.
+Files are read as splittable text, and one pass over the lines finds out what each is like. Only the lines of a file
+with a line break inside a quoted field are shuffled, to be joined into records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
-from menuledger.operators.frames import aggregate, derive, derive_once, union_all
+from menuledger.operators.bloom import possible_files
+from menuledger.operators.frames import aggregate, derive, derive_once, union_given
 from menuledger.operators.skew import lookup
+from menuledger.sources import discovery, quoted_lines
 from menuledger.sources.csv_records import split_fields
 
-_QUOTED = r'(?:[^"]++|"")*+'
-# A quote opens a field only at its start, so the one in 12" Pizza does not.
-_LEAVES_FIELD_OPEN = rf"""r'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'"""
-_COULD_CLOSE_FIELD = rf"""r'\A{_QUOTED}"(?:,|\z)'"""
-_FILE = "_metadata.file_path"
+CSV_ENDINGS = tuple(f"{kind}{packing}" for kind in (".csv", ".txt") for packing in ("", ".gz", ".bz2"))
+# A file that is named on its own is read as CSV unless it has one of these endings.
+OTHER_FORMATS = (".parquet", ".xls", ".xlsx")
+_FILE = "_metadata.file_path AS file"
+_SPLIT = "_metadata.file_block_start"
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+def name_pattern(spark: SparkSession, location: str) -> str:
+    """A glob for the files at a location that are taken to be CSV."""
+    is_named = storage.is_file(spark, location) and not location.lower().endswith(OTHER_FORMATS)
+    return "*" if is_named else discovery.endings_pattern(CSV_ENDINGS)
+
+
+def _text(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
+    pattern = name_pattern(spark, location)
+    return spark.read.text(location, lineSep=line_end, pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def _decoded(line: str) -> str:
@@ -31,54 +39,45 @@ def _decoded(line: str) -> str:
 
 def describe_files(spark: SparkSession, location: str) -> DataFrame:
     """Each CSV ``file`` at a location: its ``header``, whether it ``is_utf8`` and whether a record ``spans_lines``."""
-    text = _reader(spark).text(location)
-    place = "IF(value = '', NULL, struct(_metadata.file_block_start, monotonically_increasing_id()))"
+    place = f"IF(value = '', NULL, struct({_SPLIT}, monotonically_increasing_id())) AS place"
     files = aggregate(
-        text.selectExpr(f"{_FILE} AS file", "value", f"{place} AS place", """contains(value, '"') AS has_quote"""),
+        _text(spark, location).selectExpr(_FILE, "value", place, """contains(value, '"') AS has_quote"""),
         ["file"],
         is_utf8="NOT array_contains(collect_set(is_valid_utf8(value)), FALSE)",
         spans_lines=(
-            f"bool_or(has_quote AND value RLIKE {_LEAVES_FIELD_OPEN})"
-            f" AND bool_or(has_quote AND value RLIKE {_COULD_CLOSE_FIELD})"
+            f"bool_or(has_quote AND value RLIKE {quoted_lines.LEAVES_FIELD_OPEN})"
+            f" AND bool_or(has_quote AND value RLIKE {quoted_lines.COULD_CLOSE_FIELD})"
         ),
         header_line="min_by(CAST(value AS binary), place)",
         row_count="count(1)",
     )
-    described = union_all([files, storage.empty_files(text).selectExpr("path AS file")])
-    header = split_fields(_decoded("CAST(header_line AS string)"))
-    return derive(described, header=f"coalesce({header}, array())")
-
-
-def _single_line_records(spark: SparkSession, location: str, files: DataFrame, skipped: list[str]) -> DataFrame:
-    text = _reader(spark).text(location).where(~F.col(_FILE).isin(skipped))
-    lines = text.selectExpr(f"{_FILE} AS file", "monotonically_increasing_id() AS row_no", "value")
-    records = lookup(lines, files, ["file"], "inner", files).where("value NOT IN ('', CAST(header_line AS string))")
-    return derive_once(derive(records, value=_decoded("value")), fields=split_fields("value")).drop("value")
-
-
-def _multi_line_records(spark: SparkSession, location: str, names: list[str], is_utf8: bool, width: int) -> DataFrame:
-    columns = [f"field_{no}" for no in range(width)]
-    reader = _reader(spark).options(header=True, escape='"', multiLine=True, columnNameOfCorruptRecord="ragged")
-    schema = ", ".join(f"{name} string" for name in [*columns, "ragged"])
-    records = reader.csv(location, schema, encoding="UTF-8" if is_utf8 else "ISO-8859-1")
-    # Spark marks short and long records alike, and hands over their text.
-    return derive(records.where(F.col(_FILE).isin(names)), file=_FILE, record=r"btrim(ragged, '\r\n')").selectExpr(
-        "file",
-        "monotonically_increasing_id() AS row_no",
-        f"IF(record IS NULL, array({', '.join(columns)}), {split_fields('record')}) AS fields",
-    )
+    empty = discovery.empty_files(spark, location, name_pattern(spark, location))
+    described = union_given([files, empty and empty.select("file")])
+    decoded = derive(described, header_line=_decoded("CAST(header_line AS string)"))
+    return derive(decoded, header=f"coalesce({split_fields('header_line')}, array())")
+
+
+def _lines(text: DataFrame, files: DataFrame) -> DataFrame:
+    lines = text.selectExpr(_FILE, f"{_SPLIT} AS split", "monotonically_increasing_id() AS line_no", "value")
+    known = lookup(lines, files.select("file", "is_utf8"), ["file"], "inner", files)
+    return derive(known, value=_decoded("value")).drop("is_utf8")
 
 
 def read_records(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:
     """Every record's ``fields`` and a ``row_no`` that rises within its file, beside that file's row of ``files``.
 
     ``files`` is :func:`describe_files`, stored, with any further columns. Empty lines and repeats of the header line
-    are not records. Only the names of the files that span lines leave the cluster.
+    are not records.
     """
-    spanning = derive(files.where("spans_lines"), width="size(header)")
-    layouts = sorted(aggregate(spanning, ["is_utf8", "width"], names="collect_list(file)").collect())
-    groups = [_single_line_records(spark, location, files, [name for layout in layouts for name in layout.names])]
-    for is_utf8, width, names in layouts:
-        records = _multi_line_records(spark, location, names, is_utf8, width)
-        groups.append(lookup(records, files, ["file"], "inner", files).where("fields <> header"))
-    return union_all(derive(group, row_no=f"row_no * {len(groups)} + {no}") for no, group in enumerate(groups, 1))
+    plain, spanning, text = files.where("NOT spans_lines"), files.where("spans_lines"), _text(spark, location)
+    joined = None
+    if not spanning.isEmpty():
+        text = possible_files(text, plain)
+        whole = quoted_lines.whole_records(_lines(possible_files(_text(spark, location, "\n"), spanning), spanning))
+        cut = whole.selectExpr("file", "line_no", f"posexplode({quoted_lines.between_returns('value')}) AS (no, value)")
+        numbered = cut.selectExpr("file", "2 * (line_no + no) + 2 AS row_no", "value")
+        joined = lookup(numbered, files, ["file"], "inner", files)
+    lines = text.selectExpr(_FILE, f"{2 if joined else 1} * monotonically_increasing_id() + 1 AS row_no", "value")
+    single = derive(lookup(lines, plain, ["file"], "inner", files), value=_decoded("value"))
+    records = union_given([single, joined]).where("value NOT IN ('', header_line)")
+    return derive_once(records, fields=split_fields("value")).drop("value")

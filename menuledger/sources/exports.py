@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,7 +20,7 @@ from menuledger.functions.times import parse_time
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sources import csv_folders
+from menuledger.sources import csv_folders, discovery
 from menuledger.sources.csv_records import field, header_position
 from menuledger.sources.errors import InputError
 from menuledger.sources.headers import REQUIRED_COLUMNS, TILL_HEADERS, column_of_header
@@ -54,11 +54,14 @@ class Export:
     whether the record was ``loaded`` and its ``fields``. ``faults`` has each venue's files that lack required columns:
     ``source``, ``site_id``, ``file``, ``missing_columns``, ``available_columns`` and whether it is ``unreadable``
     altogether, as an empty file or a saved error page is. Each is None if it would be empty.
+
+    ``files`` has every ``file`` at the location, with its ``source``, its ``file_size`` and whether it was ``read``.
     """
 
     rows: DataFrame
     problems: DataFrame | None = None
     faults: DataFrame | None = None
+    files: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -211,20 +214,33 @@ def _read_csv(spark: SparkSession, location: str, table: _Table) -> Export:
     return Export(records.where("loaded").select(*table.types), problems, faults)
 
 
+def _accounted(spark: SparkSession, location: str, table: _Table, pattern: str) -> DataFrame:
+    """Every file at the location, after a warning if any does not fit the pattern of those that are read."""
+    files = derive(discovery.list_files(spark, location), source=literal(table.kind))
+    n_all, n_read = (storage.count_files(discovery.scan_files(spark, location, names)) for names in ("*", pattern))
+    if n_read == n_all:
+        return files.selectExpr("source", "file", "file_size", "TRUE AS read")
+    _log.warning("The %s input has %d file(s) that are not named as CSV and were ignored", table.kind, n_all - n_read)
+    is_csv = " OR ".join(f"endswith(lower(file), '{ending}')" for ending in csv_folders.CSV_ENDINGS)
+    return files.selectExpr("source", "file", "file_size", f"{is_csv} AS read")
+
+
 def read_export(spark: SparkSession, location: str, table: str, settings: Settings = DEFAULTS) -> Export:
     """Read a file or folder of Parquet, or of CSV, as one of the tables in :data:`SCHEMAS`.
 
-    Each CSV file has its own encoding and header. Headers go through the usual and the caller's aliases; of several
-    for one column the leftmost counts. A venue is named by a ``site_id`` column or a folder ``site_id=7``; one
-    restaurant's own files need neither, nor any row ids.
+    CSV files end in .csv or .txt, in any case and perhaps compressed, and each has its own encoding and header.
+    Headers go through the usual and the caller's aliases; of several for one column the leftmost counts. A venue is
+    named by a ``site_id`` column or a folder ``site_id=7``; one restaurant's own files need neither, nor any row ids.
     """
     if not storage.exists(spark, location):
         raise InputError(f"There is nothing at {location}")
-    has_csv, has_parquet = (storage.has_files(spark, location, pattern) for pattern in ("*.csv", "*.parquet"))
+    csv_names, wanted = csv_folders.name_pattern(spark, location), _Table(table, settings)
+    has_csv, has_parquet = (storage.has_files(spark, location, pattern) for pattern in (csv_names, "*.parquet"))
     if has_csv == has_parquet:
         raise InputError(f"There is {'both CSV and Parquet' if has_csv else 'no CSV or Parquet file'} at {location}")
     try:
-        return (_read_csv if has_csv else _read_parquet)(spark, location, _Table(table, settings))
+        export = (_read_csv if has_csv else _read_parquet)(spark, location, wanted)
+        return replace(export, files=_accounted(spark, location, wanted, csv_names if has_csv else "*"))
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"{location} cannot be read") from error
 

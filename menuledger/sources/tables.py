@@ -64,7 +64,7 @@ class Tables:
     """Raw tables by name: the ``frames`` handed in, else those of a data ``folder``, read when first used.
 
     An absent optional table is empty. Without ``venues``, every site in the menu or the sales is a venue.
-    ``problems`` and ``faults`` are those of :class:`menuledger.sources.exports.Export`, for all inputs together.
+    ``problems``, ``faults`` and ``files`` are those of :class:`menuledger.sources.exports.Export`, for all inputs.
     """
 
     def __init__(
@@ -73,11 +73,13 @@ class Tables:
         folder: str | None = None,
         problems: DataFrame | None = None,
         faults: DataFrame | None = None,
+        files: DataFrame | None = None,
         **frames: DataFrame,
     ) -> None:
         self.spark = spark
         self.problems = problems
         self.faults = faults
+        self.files = files
         self._folder = folder
         self._frames = frames
 
@@ -89,7 +91,8 @@ class Tables:
         exports = dict(zip(given, run_together(spark, readers)))
         problems = union_given(export.problems for export in exports.values())
         faults = union_given(export.faults for export in exports.values())
-        return cls(spark, None, problems, faults, **{name: export.rows for name, export in exports.items()})
+        files = union_given(export.files for export in exports.values())
+        return cls(spark, None, problems, faults, files, **{name: export.rows for name, export in exports.items()})
 
     @property
     def over_long_records(self) -> DataFrame | None:
@@ -97,8 +100,8 @@ class Tables:
         return self.problems and self.problems.where(f"problem = '{OVER_LONG}'")
 
     def input_reports(self) -> dict[str, DataFrame]:
-        """The problems and faults, if any, by the names under which jobs write them."""
-        reports = {"rejected_records": self.problems, "refused_files": self.faults}
+        """The files, problems and faults, if any, by the names under which jobs write them."""
+        reports = {"input_files": self.files, "rejected_records": self.problems, "refused_files": self.faults}
         return {name: rows for name, rows in reports.items() if rows is not None}
 
     def of_sites(self, site_ids: Sequence[int]) -> Tables:
@@ -106,14 +109,14 @@ class Tables:
         names = [location.name for location in fields(Locations)]
         frames = {name: self[name].where(self[name]["site_id"].isin(*site_ids)) for name in names}
         notes = (rows and rows.where(rows["site_id"].isin(*site_ids)) for rows in (self.problems, self.faults))
-        return Tables(self.spark, None, *notes, **frames)
+        return Tables(self.spark, None, *notes, self.files, **frames)
 
     def known_before(self, day: date) -> Tables:
         """The analysis inputs with only the till lines received, and the waste dated, before a day."""
         frames = {location.name: self[location.name] for location in fields(Locations)}
         frames["order_lines"] = frames["order_lines"].where(f"received_at < TIMESTAMP_NTZ '{day.isoformat()}'")
         frames["waste_log"] = frames["waste_log"].where(f"waste_date < DATE '{day.isoformat()}'")
-        return Tables(self.spark, None, self.problems, self.faults, **frames)
+        return Tables(self.spark, None, self.problems, self.faults, self.files, **frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -1,12 +1,16 @@
 """A folder of CSV files in which every venue's export is faulty in its own way. The files are made up for the test."""
 
+import csv
+import gzip
+import random
+
 import pytest
 
 from menuledger import InputError, Locations
 from menuledger.plans.full_analysis import run_full_analysis
 from menuledger.plans.health_check import check_health
 from menuledger.plans.till_export import prepare_till_export
-from menuledger.sources import csv_folders
+from menuledger.sources import csv_folders, quoted_lines
 from menuledger.sources.exports import read_export
 from menuledger.workspace import session_settings, store
 from tests.support import by_key, results, rows_of, written_json
@@ -90,6 +94,56 @@ def test_a_file_stays_splittable_despite_stray_quotes_and_its_neighbours(spark,
     assert len({row["task"] for row in rows if row["name"] == '12" Pizza'}) == 4
 
 
+def records_in_small_splits(spark, folder):
+    settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        files = store(csv_folders.describe_files(spark, str(folder)), "files")
+        records = csv_folders.read_records(spark, str(folder), files)
+        rows = rows_of(records.selectExpr("file", "row_no", "fields", "spark_partition_id() AS task"))
+    return sorted(rows, key=lambda row: (row["file"], row["row_no"]))
+
+
+def test_quoted_line_breaks_are_read_across_splits_as_one_reader_would(spark, cluster, tmp_path):
+    chance, expected = random.Random(5), []
+    parts = ["é", "pie", " ", ",", '"', '""', '","', "\n", "\n\n", "\r\n", "\r"]
+    styles = [("latin-1", "\n", csv.QUOTE_MINIMAL), ("utf-8-sig", "\r\n", csv.QUOTE_ALL)]
+    for no, (encoding, line_end, quoting) in enumerate(styles):
+        records = [["".join(chance.choices(parts, k=chance.randrange(5))) for _ in range(3)] for _ in range(1500)]
+        records[700][1] = "a note over several splits\n" * 600
+        with (tmp_path / f"{no}.csv").open("w", encoding=encoding, newline="") as file:
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([["a", "b", "c"], *records])
+        expected += records
+    for session in (cluster, spark):
+        rows = records_in_small_splits(session, tmp_path)
+        assert [row["fields"] for row in rows] == expected
+    assert len({row["task"] for row in rows[:1500] if "\n" in row["fields"][0]}) > 4
+
+
+def test_stray_quotes_among_real_line_breaks_swallow_no_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "MAX_RECORD_BYTES", 1000)
+    pies = "Pie,1\n" * 900
+    (tmp_path / "a.csv").write_text(f'Item,Qty\n"Two\nlines",1\n"Far,1\n{pies}apart",1\n"Never closed,1\n{pies}')
+    names = [row["fields"][0] for row in records_in_small_splits(spark, tmp_path)]
+    assert names == ["Two\nlines", '"Far', *["Pie"] * 900, 'apart"', '"Never closed', *["Pie"] * 900]
+
+
+def test_every_file_is_read_or_listed_as_ignored(spark, tmp_path):
+    bad = ("Order Date,Item Name,Qty\n" + "not a date,Burger,1\n" * 400).encode()
+    files = {"jan.csv": SALES.encode(), "FEB.CSV": bad, "mar.csv.gz": gzip.compress(bad), "apr.xlsx": b"", "x.tmp": bad}
+    (tmp_path / "sales").mkdir()
+    for name, content in files.items():
+        (tmp_path / "sales" / name).write_bytes(content)
+    (tmp_path / "menu.export").write_text(MENU)
+    locations = Locations(str(tmp_path / "menu.export"), str(tmp_path / "sales"))
+    (verdict,) = rows_of(check_health(spark, locations, str(tmp_path)))
+    assert (verdict["menu_score"], verdict["sales_score"], verdict["passed"]) == (100, 70, False)
+    listed = written_json(results(spark, tmp_path) / "input_files")
+    assert {row["file"].rpartition("/")[2]: row["read"] for row in listed} == {
+        **dict.fromkeys(["menu.export", "jan.csv", "FEB.CSV", "mar.csv.gz"], True),
+        **dict.fromkeys(["apr.xlsx", "x.tmp"], False),
+    }
+
+
 def test_ids_that_are_not_numbers_are_reported(spark, tmp_path):
     (tmp_path / "sales.csv").write_text(
         "site_id,order_id,staff_id,Date,Item,Qty\n3,ORD-1,S01,,Pie,1\nA12,1,2,,Tart,1\n"
