@@ -207,5 +207,6 @@ def export_briefs(analysis: Analysis, output: str) -> DataFrame:
     analysis.keep("topline", "insights", "scenarios", "opportunities", "risks")
     finished = store(briefs(analysis), "briefs")
     with Run(analysis.tables.spark, output, analysis.settings) as run:
+        run.write_all(analysis.tables.input_reports(), "json")
         run.write_per_venue("briefs", finished, "text", columns=["brief"])
     return finished

@@ -60,8 +60,7 @@ def clean_up(tables: Tables, output: str, settings: Settings = DEFAULTS) -> Data
         for table in judged:
             run.write_for_venues(KINDS[table], clean[table], "csv", clean[table].columns[:1])
         run.write_for_venues("change_log", log, "csv", ["source", "raw"])
-        for name, rows in tables.input_reports().items():
-            run.write(name, rows, "json")
+        run.write_all(tables.input_reports(), "json")
         before, after = run_together(spark, [partial(HealthCheck, inputs, settings) for inputs in (tables, clean)])
         run.write_for_venues("remaining_findings", after.findings, "json")
         venues = with_site_figures(

@@ -85,7 +85,8 @@ def _open_leniently(spark: SparkSession, locations: Locations, settings: Setting
         if table not in exports
     ]
     problems = union_given(export.problems for export in exports.values())
-    return Tables(spark, None, problems, union_given([faults, *unread]), venues=sites, **rows)
+    files = union_given(export.files for export in exports.values())
+    return Tables(spark, None, problems, union_given([faults, *unread]), files, venues=sites, **rows)
 
 
 def check_health(
@@ -98,8 +99,8 @@ def check_health(
     """Diagnose the raw menu, sales and optional waste, and return each venue's verdict.
 
     The run under ``output`` holds all ``findings``, the ``finding_items`` behind them, the ``verdicts`` with their
-    first recommendations, and any ``rejected_records`` and ``refused_files``. Faulty input does not stop the job: it
-    is what the job reports.
+    first recommendations, the ``input_files``, and any ``rejected_records`` and ``refused_files``. Faulty input does
+    not stop the job: it is what the job reports.
     """
     tables = _open_leniently(spark, locations, settings)
     check = HealthCheck(tables, settings)
@@ -108,6 +109,5 @@ def check_health(
         run.write("findings", derive(check.findings, auto_fixable=diagnostics.IS_AUTO_FIXABLE), "json")
         run.write("verdicts", verdicts, "json")
         run.write("finding_items", check.finding_items(), "json")
-        for name, rows in tables.input_reports().items():
-            run.write(name, rows, "json")
+        run.write_all(tables.input_reports(), "json")
         return run.read("verdicts", verdicts.schema, "json")

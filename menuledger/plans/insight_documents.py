@@ -56,6 +56,7 @@ def export_insight_graphs(analysis: Analysis, output: str) -> DataFrame:
     graphs = insight_graphs(analysis)
     notes = data_notes(analysis)
     with Run(analysis.tables.spark, output, settings) as run:
+        run.write_all(analysis.tables.input_reports(), "json")
         # A document names its venue in its meta; the column is only there to choose a folder by.
         run.write_for_venues("documents", graphs if settings.folder_per_venue else graphs.drop("site_id"), "json")
         run.write("reliability_notes", notes.selectExpr("concat('site ', site_id, ': ', note)"), "text")

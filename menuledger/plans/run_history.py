@@ -25,6 +25,7 @@ def record_run(analysis: Analysis, history: str) -> str:
     spark = analysis.tables.spark
     analysis.keep("items")
     with Run(spark, history, analysis.settings) as run:
+        run.write_all(analysis.tables.input_reports(), "json")
         run.write("totals", site_totals(analysis.performance), "parquet")
         run.write("classes", analysis.classified.select(*ITEM, "menu_class"), "parquet")
         run.write("insights", analysis.insights.select(*ITEM, "issue", "kind", "summary"), "parquet")

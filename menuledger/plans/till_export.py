@@ -44,6 +44,7 @@ RESULT_COLUMNS = (
 def _prepare(spark: SparkSession, location: str, run: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Write the sales and menu files. Returns the parsed export, its over-long records included, and the menu."""
     export = read_export(spark, location, "pos_export", settings)
+    run.write("input_files", export.files, "json")
     parsed = store(till_exports.parse_export(export.rows, settings.day_first), "till-lines")
     sales = till_exports.complete_sales(parsed).withColumnRenamed("order_time", "order_datetime")
     run.write_per_venue("sales", sales, "csv", ["order_datetime", "pos_row_id"], list(SALES_FILE))

@@ -1,4 +1,4 @@
-"""Analysing venues straight from the CSV files that they uploaded."""
+"""Analysing venues straight from the CSV files that they uploaded. Every run lists its ``input_files``."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ from menuledger.operators.gates import first_failed_gate
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.report_sheets import MENU_PERFORMANCE_COLUMNS
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.runs import Run, publish
+from menuledger.sinks.runs import Run
 from menuledger.sources import csv_records, headers
 from menuledger.sources.tables import Tables
-from menuledger.sources.uploads import latest_uploads, read_uploads
+from menuledger.sources.uploads import input_files, latest_uploads, read_uploads
 from menuledger.workspace import store
 
 # Why a venue is not analysed; the first that applies counts.
@@ -39,9 +39,10 @@ def scan_uploads(spark: SparkSession, location: str, output: str) -> DataFrame:
     over-long ``rejected_records``.
     """
     records = store(csv_records.split_records(csv_records.decode_files(read_uploads(spark, location))), "records")
-    padded = "transform(sequence(0, width - 1), index -> nullif(get(fields, index), '')) AS fields"
-    kept = records.where("kept").selectExpr("file_id", "site_id", "record_no", padded)
-    publish(spark, output, "parquet", kept_records=kept, rejected_records=csv_records.rejected_records(records))
+    kept = records.where("kept").selectExpr("file_id", "site_id", "record_no", f"{csv_records.PADDED_FIELDS} AS fields")
+    with Run(spark, output) as run:
+        run.write_all({"kept_records": kept, "rejected_records": csv_records.rejected_records(records)}, "parquet")
+        run.write("input_files", input_files(location, records.where("place = 0")), "json")
     return csv_records.scan_report(records)
 
 
@@ -53,6 +54,7 @@ def conform_uploads(spark: SparkSession, location: str, output: str, settings: S
     """
     records = standard_records(read_uploads(spark, location), settings)
     with Run(spark, output, settings) as run:
+        run.write("input_files", input_files(location, records.where("place = 0")), "json")
         run.write("standard_records", headers.conformed_records(records), "parquet")
         run.write("unusable_files", headers.unusable_files(records), "parquet")
     return headers.header_report(records)
@@ -112,6 +114,7 @@ def analyse_uploads(spark: SparkSession, location: str, output: str, settings: S
     with Run(spark, output, settings) as run:
         run.write_for_venues("item_performance", items, "csv")
         run.write_for_venues("summary", analysed.drop("status"), "json")
+        run.write("input_files", input_files(location, records.where("place = 0")), "json")
         run.write("refused_files", headers.unusable_files(records), "json")
         run.write("rejected_records", csv_records.rejected_records(records), "json")
     figures = [f"IF(status = 'analysed', {name}, NULL) AS {name}" for name in _FIGURES]
