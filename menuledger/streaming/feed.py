@@ -1,23 +1,42 @@
-"""Running a job over the till feed: a folder into which Parquet files of ``order_lines`` are delivered."""
+"""Running a job over the till feed: a folder into which Parquet files of ``order_lines`` are delivered.
+
+A stream reads each file exactly once, whatever its age, does the job's line-by-line work and lands every batch in the
+job's inbox. The job then takes in the batches one by one. Since a batch is on disk before any table sees it, a job
+that is stopped resumes on the very same lines, even if the feed's files have been moved or rewritten meanwhile.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
+from dataclasses import dataclass
+from time import sleep
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from menuledger import storage
+from menuledger.functions.sql import first_label
+from menuledger.operators.bloom import possible_files
+from menuledger.operators.frames import derive
+from menuledger.operators.skew import lookup
+from menuledger.sinks.runs import publish
 from menuledger.sinks.stored_table import Batch
+from menuledger.sources import discovery
+from menuledger.sources.errors import InputError
 from menuledger.sources.schemas import SCHEMAS
-from menuledger.workspace import temporary_folder
+from menuledger.workspace import store, stored, temporary_folder
 
+FEED_ENDING = ".parquet"
 REPLAY_BATCHES = 3
 MIN_LINES_PER_FILE = 25_000
+_NAMES = discovery.endings_pattern([FEED_ENDING])
+_LANDED = "landed_at"
+_log = logging.getLogger(__name__)
 
 
 class FeedJob(Protocol):
-    """Something that is kept current from the feed. Its tables and its checkpoint live together in ``folder``."""
+    """Something that is kept current from the feed. Its tables, inbox and checkpoint live together in ``folder``."""
 
     folder: str
 
@@ -28,35 +47,106 @@ class FeedJob(Protocol):
         """Take in one batch of prepared lines. After a stop, the last batch may be offered again."""
 
 
-def follow(
-    spark: SparkSession, feed: str, job: FeedJob, files_per_batch: int | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Start feeding ``job`` from where it last stopped.
-
-    With ``every``, such as '1 minute', the query runs until it is stopped; otherwise it ends once it has caught up.
+@dataclass(frozen=True)
+class Feed:
+    """The feed at ``location``, as one ``job`` has seen it."""
+
+    spark: SparkSession
+    location: str
+    job: FeedJob
+    files_per_batch: int = discovery.FILES_PER_BATCH
+
+    def catch_up(self) -> None:
+        """Give the job all files that it has not had. A call that was interrupted is simply made again."""
+        if not storage.exists(self.spark, self.location):
+            raise InputError(f"There is no feed at {self.location}")
+        reader = discovery.file_stream(self.spark, SCHEMAS["order_lines"], self.files_per_batch)
+        files = reader.parquet(self.location, pathGlobFilter=_NAMES)
+        # In a stream this is the time of the batch, which stays the same when the batch is run again.
+        lines = derive(self.job.prepare(files), **{_LANDED: "unix_millis(current_timestamp())"})
+        writer = lines.writeStream.trigger(availableNow=True).partitionBy(_LANDED)
+        writer.start(self._own("inbox"), "parquet", checkpointLocation=self._own("checkpoint")).awaitTermination()
+
+        inbox = self.spark.read.schema(lines.schema).parquet(self._own("inbox"))
+        for landed_at in sorted(self._numbers("inbox") - self._numbers("taken")):
+            self.job.process(inbox.where(f"{_LANDED} = {landed_at}").drop(_LANDED), Batch("feed", landed_at))
+            storage.write_bytes(self.spark, self._own(f"taken/{landed_at}"), b"")
+        batches = max(self._numbers("checkpoint/commits"), default=-1) + 1
+        if batches not in self._numbers("caught_up"):
+            storage.write_bytes(self.spark, self._own(f"caught_up/{batches}"), b"")
+
+    def reconcile(self) -> DataFrame:
+        """Each ``file`` of the feed whose lines may not all be in the job's tables, with its ``problem``.
+
+        A file is 'not_parquet' by its name, 'empty', or 'changed' since it was read; to be read, it must be delivered
+        again under a new name. So must one 'in_subfolder'. One that is just 'unread' waits for the next catch-up.
+        """
+        batches = max(self._numbers("caught_up"), default=0)
+        consumed = discovery.logged_files(self.spark, self._own("checkpoint")).where(f"batch < {batches}")
+        delivered = discovery.with_problems(discovery.list_files(self.spark, self.location), consumed, "modified")
+        below_feed = f"substr({discovery.unescaped('file')}, {len(storage.qualified(self.spark, self.location)) + 1})"
+        reasons = {
+            "not_parquet": f"NOT endswith(lower(file), '{FEED_ENDING}')",
+            "empty": "file_size = 0",
+            "in_subfolder": f"problem = 'unread' AND {below_feed} RLIKE '/[^/=]+/'",
+        }
+        return derive(delivered, problem=f"coalesce({first_label(reasons)}, problem)").dropna(subset="problem")
+
+    def unread_lines(self) -> DataFrame:
+        """The till lines of the sound files that the job has not had, each with its ``file`` and ``problem``."""
+        files = self.reconcile().where("problem IN ('unread', 'in_subfolder')").select("file", "problem")
+        missed, scan = store(files, "unread-files"), self.spark.read.schema(SCHEMAS["order_lines"])
+        opened = possible_files(scan.parquet(self.location, pathGlobFilter=_NAMES, recursiveFileLookup=True), missed)
+        return lookup(opened.selectExpr("*", "_metadata.file_path AS file"), missed, ["file"], "inner")
+
+    def taken_folders(self) -> list[str]:
+        """The inbox's batches that the job has taken in. Nothing reads them again, so they can be cleared."""
+        taken = sorted(self._numbers("inbox") & self._numbers("taken"))
+        return [self._own(f"inbox/{_LANDED}={landed_at}") for landed_at in taken]
+
+    def _own(self, name: str) -> str:
+        return f"{self.job.folder}/{name}"
+
+    def _numbers(self, folder: str) -> set[int]:
+        names = (name.removeprefix(f"{_LANDED}=") for name in storage.child_names(self.spark, self._own(folder)))
+        return {int(name) for name in names if name.isdigit()}
+
+
+def follow(feed: Feed, every: str | None = None) -> int:
+    """Catch up with the feed, and return how many of its files are unaccounted for.
+
+    They are written as ``unread_files`` to a run under the job's folder ``reconciliation``, whenever they change. With
+    ``every``, such as '1 minute', all this is repeated until the job is stopped.
     """
-    reader = spark.readStream.schema(SCHEMAS["order_lines"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (
-        job.prepare(reader.parquet(feed))
-        .writeStream.option("checkpointLocation", f"{job.folder}/checkpoint")
-        .foreachBatch(lambda lines, number: job.process(lines, Batch("feed", number)))
-    )
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    spark, output, reported = feed.spark, f"{feed.job.folder}/reconciliation", None
+    seconds = "SELECT unix_millis(timestamp_millis(0) + CAST(? AS interval)) / 1000"
+    pause = every and spark.sql(seconds, args=[every]).first()[0]
+    while True:
+        feed.catch_up()
+        with stored(feed.reconcile(), "unread-files") as unread:
+            found = unread.selectExpr("count(1) AS files", "bit_xor(xxhash64(file, problem))").first()
+            if found != reported:
+                publish(spark, output, "json", unread_files=unread)
+                if found.files:
+                    _log.warning("%d file(s) of the feed have not been read as they are; see %s", found.files, output)
+        if not every:
+            return found.files
+        reported = found
+        sleep(pause)
 
 
 def replay(spark: SparkSession, table: str, job: FeedJob, batches: int = REPLAY_BATCHES) -> None:
     """Build a new job's tables from a stored table of till lines, by streaming it in about ``batches`` batches.
 
-    A table of several files is streamed where it lies. One with too few is first cut into enough files
-    to keep the cores busy in every batch.
+    A table of several files is streamed where it lies. One with too few, or with files that the feed would not know
+    by name, is first cut into enough files to keep the cores busy in every batch.
     """
     history = spark.read.schema(SCHEMAS["order_lines"]).parquet(table)
-    if len(history.inputFiles()) < batches:
+    n_files = storage.count_files(history)
+    if n_files < batches or n_files > storage.count_files(discovery.scan_files(spark, table, f"*{FEED_ENDING}")):
         table = f"{temporary_folder(spark, 'feed')}/lines"
         line_count, cores = history.count(), spark.sparkContext.defaultParallelism
         files_per_batch = max(min(line_count // (batches * MIN_LINES_PER_FILE), cores), 1)
         history.write.option("maxRecordsPerFile", math.ceil(line_count / (batches * files_per_batch))).parquet(table)
-        history = spark.read.schema(history.schema).parquet(table)
-    follow(spark, table, job, math.ceil(len(history.inputFiles()) / batches)).awaitTermination()
+        n_files = storage.count_files(discovery.scan_files(spark, table))
+    Feed(spark, table, job, math.ceil(n_files / batches)).catch_up()

@@ -1,23 +1,25 @@
 """Stored tables, deliveries and the feed: stops, repeats and late arrivals change nothing."""
 
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from menuledger import Analysis, Settings, storage
+from menuledger import Analysis, Settings
 from menuledger.operators.frames import report
 from menuledger.plans.incremental import MonthlyItemTotals, StoredMenu, split_by_arrival
 from menuledger.sinks import stored_table
 from menuledger.sinks.stored_table import Batch, StoredTable, sums
-from menuledger.streaming.feed import follow, replay
+from menuledger.streaming.feed import Feed, replay
 from menuledger.streaming.feed_quality import FeedQuality
 from menuledger.streaming.ingest import SalesIngest
 from menuledger.streaming.menu_classes import MenuClasses
 from menuledger.streaming.takings import DaypartTakings
 from tests.support import (
+    Stopped,
     analysis_of,
     arrow_table,
     assert_same_rows,
@@ -28,27 +30,12 @@ from tests.support import (
     rows_of,
     sale,
     sql_rows,
+    stop_before_commit,
 )
 
 COUNTS = "month string, n bigint"
 
 
-class Stopped(Exception):
-    """Stands for the job being killed."""
-
-
-def stop_before_commit(monkeypatch, ending):
-    """Make the job stop when it is about to publish the commit whose location has this ending."""
-    publish = storage.publish_text
-
-    def publish_or_stop(spark, text, draft, location):
-        if location.endswith(ending):
-            raise Stopped
-        publish(spark, text, draft, location)
-
-    monkeypatch.setattr(storage, "publish_text", publish_or_stop)
-
-
 @pytest.fixture(scope="module")
 def tricky(spark, tricky_folder):
     return Analysis.of_folder(spark, tricky_folder).keep("menu")
@@ -168,25 +155,27 @@ def test_a_backfill_that_was_stopped_is_simply_run_again(spark, tricky, tricky_f
         (FeedQuality, "stream_feed_quality", "days"),
     ],
 )
-def test_a_feed_job_resumes_after_a_stop(
+def test_a_feed_job_resumes_after_a_stop_and_takes_in_a_month_old_file(
     spark, tricky, tricky_folder, tmp_path, monkeypatch, job_type, query, stopping_table
 ):
     feed, lines = tmp_path / "feed", raw_rows(tricky_folder, "order_lines")
     feed.mkdir()
 
-    def deliver_and_run(*numbers):
+    def deliver_and_run(*numbers, days_old=0):
         for number in numbers:
             pq.write_table(arrow_table("order_lines", lines[number::3]), feed / f"{number}.parquet")
+            os.utime(feed / f"{number}.parquet", (0, time.time() - days_old * 24 * 3600))
         job = job_type(spark, str(tmp_path / "job"), tricky.menu)
-        follow(spark, str(feed), job, files_per_batch=1).awaitTermination()
+        Feed(spark, str(feed), job, files_per_batch=1).catch_up()
         return job
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_commit(patch, f"/{stopping_table}/_commits/{2:012d}.json")
         deliver_and_run(0, 1)
-    job = deliver_and_run(2)
-    # Spark offers the last batch again if it was stopped just before recording it as done.
-    job.process(job.prepare(frame(spark, "order_lines", lines[2::3])), Batch("feed", 2))
+    deliver_and_run(2, days_old=30)
+    # The last batch is offered again if the job was stopped just before noting that it has it.
+    max((tmp_path / "job/taken").glob("[0-9]*")).unlink()
+    job = deliver_and_run()
     assert_same_rows(rows_of(report(job.current())), sql_rows(tricky_folder, query))
 
 
@@ -202,4 +191,5 @@ def test_quarantined_lines_keep_their_raw_values(spark, tricky, tmp_path):
 
 def test_a_table_of_one_file_is_replayed_in_several_batches(spark, tricky, tricky_folder, tmp_path):
     replay(spark, f"{tricky_folder}/order_lines.parquet", FeedQuality(spark, str(tmp_path), tricky.menu))
-    assert StoredTable.open(spark, str(tmp_path / "days")).applied == [Batch("feed", number) for number in range(3)]
+    applied = StoredTable.open(spark, str(tmp_path / "days")).applied
+    assert [batch.source for batch in applied] == ["feed"] * 3 and applied == sorted(set(applied))
