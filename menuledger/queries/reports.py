@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.briefs import export_briefs
 from menuledger.plans.full_analysis import run_full_analysis
+from menuledger.plans.gated_publishing import Publication
 from menuledger.plans.insight_documents import export_insight_graphs
 from menuledger.plans.report_sheets import export_report_sheets
 from menuledger.plans.run_history import compare_runs, record_run
@@ -17,6 +18,8 @@ from menuledger.workspace import new_folder
 
 # The earlier of the two compared runs sees what was known before this day.
 EARLIER_RUN_DAY = date(2024, 10, 1)
+# The publishing routine is replayed on what was known before each of these days, and then on everything.
+PUBLISHING_DAYS = (date(2024, 7, 1), date(2024, 10, 1))
 
 
 def full_analysis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -52,3 +55,13 @@ def analysis_run_history(spark: SparkSession, folder: str, output: str | None =
     earlier = record_run(Analysis(tables.known_before(EARLIER_RUN_DAY)), f"{history}/runs")
     later = record_run(Analysis(tables), f"{history}/runs")
     return compare_runs(spark, earlier, later, f"{history}/changes")
+
+
+def health_gated_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What is published for each venue after three runs that each publish only the venues whose data is healthy."""
+    tables, publication = Tables(spark, folder), Publication(spark, output or new_folder(spark, "publication"))
+    for number, known in enumerate([*map(tables.known_before, PUBLISHING_DAYS), tables], 1):
+        publication.run(known, number=number)
+    return publication.toplines().select(
+        "site_id", "status", "checked_run", "score", "published_run", "total_revenue", "total_gp_after_waste"
+    )
