@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menuledger.models import uncertainty
 from menuledger.operators import insights, performance
 from menuledger.operators.frames import ITEM, report
 from menuledger.operators.rankings import TABLE_LENGTH
@@ -31,6 +32,13 @@ def margin_uplift_range(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def item_result_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """How far chance in sales and waste could move each item's uplift, and how firmly it holds its class."""
+    analysis = Analysis.of_folder(spark, folder)
+    spreads = uncertainty.result_spreads(analysis.menu, analysis.sales, analysis.parsed_waste)
+    return spreads.withColumnsRenamed({"uplift_from": "uplift_p05", "uplift_to": "uplift_p95"})
+
+
 def scored_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Every risk and opportunity, ranked, with its impact range, strength, urgency and confidence."""
     scored = Analysis.of_folder(spark, folder).sharing("name", "day").scored_insights
