@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menuledger.models import archetypes, demand, elasticity, item_labels, no_shows
+from menuledger.models import archetypes, cross_prices, demand, elasticity, item_labels, no_shows
 from menuledger.operators import evaluation, peers, performance, spelling, till_exports
 from menuledger.operators.frames import report
 from menuledger.plans.analysis import Analysis
@@ -46,6 +46,11 @@ def price_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
     return elasticity.fit_elasticities(till_exports.prepared_sales(read_table(spark, folder, "pos_export")))
 
 
+def cross_price_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How each dish's sales have responded to its own price and to that of every other dish of its venue."""
+    return cross_prices.cross_price_effects(till_exports.prepared_sales(read_table(spark, folder, "pos_export")))
+
+
 def daily_demand_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each venue's last 14 trading days as forecast from earlier ones, beside what it sold. Writes the errors."""
     tested = demand.backtest(Analysis.of_folder(spark, folder).tally("day"))
