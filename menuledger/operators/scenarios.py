@@ -38,9 +38,9 @@ def _factor(change: float) -> str:
     return literal(1 + Decimal(str(change)))
 
 
-def _reprice(items: DataFrame, elasticity: float) -> DataFrame:
-    """Project items that carry a ``price_factor``. Units and wasted portions are rounded half-even."""
-    demand = f"IF(sell_price = 0, 1, pow(price_factor, {literal(elasticity)}))"
+def reprice(items: DataFrame, elasticity: str) -> DataFrame:
+    """Project items that carry a ``price_factor``, by a formula for the elasticity. Portions are rounded half-even."""
+    demand = f"IF(sell_price = 0, 1, pow(price_factor, {elasticity}))"
     return derive(
         items,
         new_price="sell_price * price_factor",
@@ -62,7 +62,7 @@ def price_change(items: DataFrame, selection: Column | str, change: float, elast
     """
     chosen = items.withColumn("selected", F.expr(selection) if isinstance(selection, str) else selection)
     factors = derive(chosen, selected="coalesce(selected, FALSE)", price_factor=f"IF(selected, {_factor(change)}, 1BD)")
-    return _reprice(factors, elasticity).drop("price_factor")
+    return reprice(factors, literal(elasticity)).drop("price_factor")
 
 
 def _inflated_profit(inflation: float) -> str:
@@ -103,7 +103,7 @@ def scenario_items(items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         **_cost_scenario("D_cost", settings.cost_inflation),
     }
     return derive(
-        _reprice(apply_rules(items, scenarios, "scenario"), settings.elasticity),
+        reprice(apply_rules(items, scenarios, "scenario"), literal(settings.elasticity)),
         new_waste_qty="IF(inflates_costs, waste_qty, new_waste_qty)",
         new_gp_after_waste=f"IF(inflates_costs, {_inflated_profit(settings.cost_inflation)}, new_gp_after_waste)",
     )

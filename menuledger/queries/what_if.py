@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menuledger.models.price_plan import plan_prices
 from menuledger.operators import scenarios
 from menuledger.operators.frames import ITEM, report
 from menuledger.plans.analysis import Analysis
@@ -40,3 +41,8 @@ def price_sensitivity_grid(spark: SparkSession, folder: str) -> DataFrame:
 def breakeven_price_rise(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest across-the-board price rise with which each venue offsets 5% dearer ingredients."""
     return scenarios.breakeven_price_rise(Analysis.of_folder(spark, folder).performance)
+
+
+def menu_price_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The price for each dish with which its venue earns most after waste, losing at most 5% of its volume."""
+    return report(plan_prices(Analysis.of_folder(spark, folder).performance))
