@@ -1,14 +1,15 @@
-"""Converting other systems' sales files into standard sales and menu files."""
+"""Converting other systems' sales files into standard sales and menu files. Every run lists its ``input_files``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menuledger.operators import derived_menus, foreign_sales
+from menuledger.operators import derived_menus, foreign_sales, sales_layouts
+from menuledger.operators.frames import aggregate
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.runs import Run
-from menuledger.sources.csv_records import decode_files
-from menuledger.sources.uploads import read_uploads
+from menuledger.sources.csv_records import decode_files, split_records
+from menuledger.sources.uploads import input_files, read_uploads
 from menuledger.workspace import store
 
 _SALES_FILE = ("order_time AS order_datetime", "item_name", "category", "qty", "price")
@@ -30,6 +31,7 @@ def prepare_strictly(spark: SparkSession, location: str, output: str, settings:
     """
     files = read_foreign_files(spark, location)
     with Run(spark, output, settings) as run:
+        run.write("input_files", input_files(location, files), "json")
         sales = foreign_sales.strict_sales(files, settings)
         _write_sales(run, sales)
         menu = derived_menus.menu_from_price_points(sales)
@@ -46,9 +48,30 @@ def prepare_leniently(spark: SparkSession, location: str, output: str, settings:
     """
     files = read_foreign_files(spark, location)
     with Run(spark, output, settings) as run:
+        run.write("input_files", input_files(location, files), "json")
         sales = store(foreign_sales.lenient_sales(files, settings), "foreign-sales")
         _write_sales(run, sales)
         run.write_per_venue("menu", derived_menus.menu_from_mean_price(sales), "csv", ["ordinal"])
         run.write("file_report", foreign_sales.lenient_file_report(files, settings), "json")
         run.write("venue_report", foreign_sales.sales_overview(sales), "json")
         return sales
+
+
+def prepare_by_values(spark: SparkSession, location: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell each file's columns from their values, and return those chosen and its ``line_count``.
+
+    The run under ``output`` holds each venue's ``sales`` under the standard names, these ``layouts``, and the
+    ``refused_files`` that lack a time, an item or a price, with their headers.
+    """
+    records = store(split_records(read_foreign_files(spark, location)), "foreign-records")
+    layouts = store(sales_layouts.detect_layouts(records, settings), "layouts")
+    sales = store(sales_layouts.standard_records(records, layouts, settings), "foreign-sales")
+    chosen = [f"{role}_column" for role in foreign_sales.ROLES]
+    counted = layouts.join(aggregate(sales, ["file_id"], lines="count(1)"), "file_id", "left")
+    overview = counted.selectExpr("file_id", "site_id", "file_name", *chosen, "coalesce(lines, 0) AS line_count")
+    refused = layouts.where("missing_roles <> ''").select("file_id", "site_id", "file_name", "missing_roles", "header")
+    with Run(spark, output, settings) as run:
+        run.write_per_venue("sales", sales, "csv", ["file_id", "record_no"], [*sales_layouts.STANDARD_NAMES.values()])
+        run.write("input_files", input_files(location, records.where("place = 0")), "json")
+        run.write_all({"layouts": overview, "refused_files": refused}, "json")
+    return overview.drop("file_name")

@@ -89,6 +89,12 @@ def guess_column_roles(spark: SparkSession, folder: str) -> DataFrame:
     return foreign_sales.guess_column_roles(_files(spark, folder, "foreign"))
 
 
+def detect_sales_layout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The columns of each unfamiliar sales file whose values look like time, item, category, quantity and price."""
+    output = output or new_folder(spark, "foreign")
+    return foreign_files.prepare_by_values(spark, uploads_location(spark, folder), output)
+
+
 def prepare_foreign_strict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Standard sales from the unfamiliar files that have a time, an item and a price."""
     output = output or new_folder(spark, "foreign")

@@ -7,6 +7,7 @@ import os
 import re
 import statistics
 from fractions import Fraction
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -432,6 +433,51 @@ def test_a_wrongly_guessed_role_can_be_set_by_hand(spark, tmp_path):
     assert foreign_files.prepare_strictly(spark, *folders, settings).count() == 1
 
 
+def layout_by_trying_all(file):
+    names = [re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in file["header"]]
+    scores = {role: {} for role in ROLE_KEYWORDS["strict"]}
+    for index, name in enumerate(names):
+        values = [text for record in file["kept"] if (text := trim(value(record, index))) and not name.endswith("_id")]
+        numbers, n_times = [n for n in map(number, values) if n is not None], sum(map(bool, map(time, values)))
+        fitting = {"time": n_times, "qty": sum(n.is_integer() for n in numbers), "price": len(numbers)}
+        for role, by_index in scores.items():
+            fits = fitting.get(role, len(values) - len(numbers) - n_times)
+            told = any(word in name for policy in ROLE_KEYWORDS.values() for word in policy[role])
+            if 2 * fits > len(values) and (told or role in fitting):
+                by_index[index] = told + Fraction(fits + len(set(values)) * (role == "item"), len(values))
+
+    def total(way):
+        taken = [index for index in way if index is not None]
+        return sum(own.get(index, 0) for own, index in zip(scores.values(), way)) if len({*taken}) == len(taken) else -1
+
+    best = dict(zip(scores, max(product(*([*by_index, None] for by_index in scores.values())), key=total)))
+    usable = None not in (best["time"], best["item"], best["price"])
+    return {
+        "file_id": file["file_id"],
+        "site_id": file["site_id"],
+        **{f"{role}_column": None if index is None else names[index] for role, index in best.items()},
+        "line_count": sum(usable and bool(time(value(record, best["time"]))) for record in file["kept"]),
+    }
+
+
+def test_layouts_are_the_best_of_all_assignments(cluster, folder):
+    expected = map(layout_by_trying_all, scanned(folder, "foreign"))
+    assert_same_rows(rows_of(intake.detect_sales_layout(cluster, folder)), expected)
+
+
+def test_misleading_headers_need_no_override(spark, tmp_path):
+    records = b"7,2024-05-01,Mains,Pie,4,2\n8,2024-05-02,Mains,Tart,4.5,1\n9,soon,Mains,Pie,4,1\n"
+    put(tmp_path / "in/till.csv", b"Order No,Time,Menu Type,Product Name,Amount,Sale Count\n" + records)
+    put(tmp_path / "in/staff.csv", b"Name,Date\nAl,2024-05-01\n")
+    foreign_files.prepare_by_values(spark, str(tmp_path / "in"), str(tmp_path))
+    assert written_csv(results(spark, tmp_path) / "sales/site_id=1") == [
+        {"order_datetime": "2024-05-01", "item_name": "Pie", "category": "Mains", "qty": "2", "price": "4"},
+        {"order_datetime": "2024-05-02", "item_name": "Tart", "category": "Mains", "qty": "1", "price": "4.5"},
+    ]
+    (refused,) = written_json(results(spark, tmp_path) / "refused_files")
+    assert (refused["missing_roles"], refused["header"]) == ("price", ["Name", "Date"])
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     put(tmp_path / "notes.txt", b"nothing yet")
     with pytest.raises(InputError, match="no CSV file"):
