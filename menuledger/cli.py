@@ -1,6 +1,7 @@
 """Menu profitability for any number of restaurants.
 
-Exit status: 0 on success, 1 if a health check finds a venue unfit, 2 if the arguments or an input are unusable.
+Exit status: 0 on success, 1 if a venue is unfit or a file of the feed is left unread, 2 if the arguments or an input
+are unusable.
 """
 
 from __future__ import annotations
@@ -15,30 +16,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menuledger.models import item_labels, no_shows
+from menuledger.models import item_labels, no_shows, price_plan
 from menuledger.operators.evaluation import labelled_dishes
-from menuledger.operators.frames import ITEM
+from menuledger.operators.frames import ITEM, report
 from menuledger.operators.health import MIN_SCORE
 from menuledger.operators.loading import menu_items, parse_menu
+from menuledger.operators.scenarios import GRID_CHANGES_PCT
 from menuledger.plans import foreign_files, till_export
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.briefs import export_briefs
 from menuledger.plans.cleanup import clean_up
 from menuledger.plans.full_analysis import run_full_analysis
+from menuledger.plans.gated_publishing import MIN_PUBLISHING_SCORE, Publication
 from menuledger.plans.health_check import check_health
 from menuledger.plans.incremental import MonthlyItemTotals, StoredMenu
 from menuledger.plans.insight_documents import export_insight_graphs
 from menuledger.plans.report_sheets import export_report_sheets
 from menuledger.plans.run_history import compare_runs, record_run
 from menuledger.plans.upload_audit import audit_uploads
+from menuledger.plans.upload_ledger import UploadLedger
 from menuledger.plans.uploaded_files import analyse_uploads, conform_uploads, gather_till_uploads, scan_uploads
 from menuledger.queries import all_queries
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.runs import publish
+from menuledger.sources.discovery import FILES_PER_BATCH
 from menuledger.sources.errors import InputError
 from menuledger.sources.exports import read_complete_export, require_columns
 from menuledger.sources.tables import Locations, Tables
-from menuledger.streaming.feed import follow
+from menuledger.streaming.feed import Feed, follow
 from menuledger.streaming.feed_quality import FeedQuality
 from menuledger.streaming.ingest import SalesIngest
 from menuledger.streaming.menu_classes import MenuClasses
@@ -47,6 +52,11 @@ from menuledger.workspace import build_session, store
 
 UNFIT, BAD_INPUT = 1, 2
 FEED_JOBS = {"ingest": SalesIngest, "takings": DaypartTakings, "classes": MenuClasses, "quality": FeedQuality}
+FOREIGN_POLICIES = {
+    "strict": foreign_files.prepare_strictly,
+    "lenient": foreign_files.prepare_leniently,
+    "values": foreign_files.prepare_by_values,
+}
 
 
 def _settings_file(path: str) -> Settings:
@@ -76,10 +86,16 @@ _OPTIONS = {
     "site": ("refresh only this venue; may be repeated", {"type": int, "action": "append"}),
     "format": ("format of the output", {"choices": ("parquet", "csv"), "default": "parquet"}),
     "min-score": ("least score that passes", {"type": float, "default": MIN_SCORE}),
-    "policy": ("refuse incomplete files, or fill their gaps", {"choices": ("strict", "lenient"), "default": "strict"}),
+    "publish-from": ("least score at which a venue is published", {"type": float, "default": MIN_PUBLISHING_SCORE}),
+    "policy": (
+        "go by headers and refuse incomplete files, or fill their gaps, or tell the columns from their values",
+        {"choices": tuple(FOREIGN_POLICIES), "default": "strict"},
+    ),
+    "steps": ("price changes to choose from, in percent", {"type": int, "nargs": "+", "default": GRID_CHANGES_PCT}),
+    "max-loss": ("share of its volume that a venue may lose", {"type": float, "default": price_plan.MAX_VOLUME_LOSS}),
     "job": ("what to keep current", {"choices": tuple(FEED_JOBS)}),
     "every": ("keep running, with a batch at this interval, such as '1 minute'", {}),
-    "files-per-batch": ("most feed files in one batch", {"type": int}),
+    "files-per-batch": ("most files in one batch", {"type": int, "default": FILES_PER_BATCH}),
     "test-from": ("first day of the bookings to test on, as yyyy-mm-dd", {"type": date.fromisoformat}),
     "name": ("the query to run: %(choices)s", {"choices": tuple(all_queries()), "metavar": "NAME"}),
     "settings": ("JSON file of settings", {"type": _settings_file, "default": DEFAULTS}),
@@ -118,6 +134,20 @@ def _health(spark: SparkSession, args: Namespace) -> int:
     return 0 if verdicts.where("NOT passed").isEmpty() else UNFIT
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Check the venues whose data has changed, and publish the results of those that pass."""
+    publication = Publication(spark, args.output, args.settings)
+    number = publication.run(Tables.from_locations(spark, _locations(args), args.settings), args.publish_from)
+    publication.toplines().where(f"checked_run = {number}").select("site_id", "status", "score", "reason").show()
+
+
+def _plan_prices(spark: SparkSession, args: Namespace) -> None:
+    """Choose the most profitable price for every dish, within a limit on each venue's lost volume."""
+    items, elasticity = _analysis(spark, args).performance, args.settings.elasticity
+    plan = price_plan.plan_prices(items, args.steps, other_elasticity=elasticity, max_volume_loss=args.max_loss)
+    publish(spark, args.output, args.format, price_plan=report(plan))
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Apply the routine fixes, and write cleaned files with a log of every change."""
     clean_up(_analysis(spark, args).tables, args.output, args.settings).show()
@@ -153,6 +183,12 @@ def _scan_uploads(spark: SparkSession, args: Namespace) -> None:
     scan_uploads(spark, args.input, args.output).show()
 
 
+def _ingest_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Take in a landing folder's new files, and keep a ledger of every file read, ignored or sent twice."""
+    entries = UploadLedger(spark, args.output, args.settings).ingest(args.input, args.files_per_batch)
+    entries.groupBy("status").count().show()
+
+
 def _conform_uploads(spark: SparkSession, args: Namespace) -> None:
     """Deliver uploaded menu, sales and waste files under the standard column names."""
     conform_uploads(spark, args.input, args.output, args.settings).show()
@@ -185,8 +221,7 @@ def _analyse_till(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare_foreign(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of other systems' sales files into sales and menu files."""
-    prepare = foreign_files.prepare_strictly if args.policy == "strict" else foreign_files.prepare_leniently
-    prepare(spark, args.input, args.output, args.settings)
+    FOREIGN_POLICIES[args.policy](spark, args.input, args.output, args.settings)
 
 
 def _update_menu(spark: SparkSession, args: Namespace) -> None:
@@ -203,10 +238,10 @@ def _update_totals(spark: SparkSession, args: Namespace) -> None:
     totals.apply(args.delivery or args.sales, _read(spark, args, args.sales, "order_lines"))
 
 
-def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Follow a feed folder of till lines from where the last run stopped."""
+def _follow(spark: SparkSession, args: Namespace) -> int:
+    """Follow a feed folder of till lines from where the last run stopped, and report any file that is left unread."""
     job = FEED_JOBS[args.job](spark, args.output, _menu(spark, args), args.settings)
-    follow(spark, args.input, job, args.files_per_batch, args.every).awaitTermination()
+    return UNFIT if follow(Feed(spark, args.input, job, args.files_per_batch), args.every) else 0
 
 
 def _train_no_shows(spark: SparkSession, args: Namespace) -> None:
@@ -249,6 +284,8 @@ _EXTRA_INPUTS = "waste staff bookings venues settings"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str, str]] = {
     "analyse": (_analyse, "menu sales output", _EXTRA_INPUTS),
     "health": (_health, "menu sales output", "waste venues min-score settings"),
+    "publish": (_publish, "menu sales output", "waste venues publish-from settings"),
+    "plan-prices": (_plan_prices, "menu sales output", "waste steps max-loss format settings"),
     "clean": (_clean, "menu sales output", "waste venues settings"),
     "record": (_record, "menu sales output", "waste settings"),
     "compare": (_compare, "earlier later output", ""),
@@ -256,6 +293,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str,
     "insights": (_insights, "menu sales output", _EXTRA_INPUTS),
     "briefs": (_briefs, "menu sales output", _EXTRA_INPUTS),
     "scan-uploads": (_scan_uploads, "input output", ""),
+    "ingest-uploads": (_ingest_uploads, "input output", "files-per-batch settings"),
     "conform-uploads": (_conform_uploads, "input output", "settings"),
     "analyse-uploads": (_analyse_uploads, "input output", "settings"),
     "audit-uploads": (_audit_uploads, "input output", "settings"),
