@@ -35,7 +35,7 @@ _SPREADS = (
 class Bootstrap:
     """So many ``redraws``, of which the range of an uplift covers the middle share ``coverage``."""
 
-    redraws: int = 2000
+    redraws: int = 1000
     coverage: float = 0.9
     seed: int = 0
 
@@ -61,8 +61,9 @@ def _redrawn(items: pa.Table, bootstrap: Bootstrap) -> np.ndarray:
     totals, step = np.zeros((2, len(items), bootstrap.redraws)), max(_DRAWS_AT_ONCE // bootstrap.redraws, 1)
     for bars in (slice(first, first + step) for first in range(0, len(events), step)):
         counts = chance.poisson(events[bars, None], (len(events[bars]), bootstrap.redraws))
+        dishes, firsts = np.unique(owners[bars], return_index=True)
         for total, amount in zip(totals, amounts):
-            np.add.at(total, owners[bars], amount[bars, None] * counts)
+            total[dishes] += np.add.reduceat(amount[bars, None] * counts, firsts)
     return totals
 
 
