@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
 from menuledger.operators.bloom import possible_files
-from menuledger.operators.frames import aggregate, derive, derive_once, union_given
+from menuledger.operators.frames import aggregate, derive, derive_once, union_all, union_given
 from menuledger.operators.skew import lookup
 from menuledger.sources import discovery, quoted_lines
 from menuledger.sources.csv_records import split_fields
@@ -51,16 +51,16 @@ def describe_files(spark: SparkSession, location: str) -> DataFrame:
         header_line="min_by(CAST(value AS binary), place)",
         row_count="count(1)",
     )
-    empty = discovery.empty_files(spark, location, name_pattern(spark, location))
+    empty = discovery.Listing(spark, location, name_pattern(spark, location)).empty
     described = union_given([files, empty and empty.select("file")])
     decoded = derive(described, header_line=_decoded("CAST(header_line AS string)"))
     return derive(decoded, header=f"coalesce({split_fields('header_line')}, array())")
 
 
-def _lines(text: DataFrame, files: DataFrame) -> DataFrame:
-    lines = text.selectExpr(_FILE, f"{_SPLIT} AS split", "monotonically_increasing_id() AS line_no", "value")
-    known = lookup(lines, files.select("file", "is_utf8"), ["file"], "inner", files)
-    return derive(known, value=_decoded("value")).drop("is_utf8")
+def _multi_line_records(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:
+    text = possible_files(_text(spark, location, "\n"), files).selectExpr(_FILE, f"{_SPLIT} AS split", "value")
+    lines = lookup(quoted_lines.numbered_lines(text), files.select("file"), ["file"], "left_semi", files)
+    return lookup(quoted_lines.whole_records(lines), files, ["file"], "inner", files)
 
 
 def read_records(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:
@@ -70,14 +70,10 @@ def read_records(spark: SparkSession, location: str, files: DataFrame) -> DataFr
     are not records.
     """
     plain, spanning, text = files.where("NOT spans_lines"), files.where("spans_lines"), _text(spark, location)
-    joined = None
-    if not spanning.isEmpty():
-        text = possible_files(text, plain)
-        whole = quoted_lines.whole_records(_lines(possible_files(_text(spark, location, "\n"), spanning), spanning))
-        cut = whole.selectExpr("file", "line_no", f"posexplode({quoted_lines.between_returns('value')}) AS (no, value)")
-        numbered = cut.selectExpr("file", "2 * (line_no + no) + 2 AS row_no", "value")
-        joined = lookup(numbered, files, ["file"], "inner", files)
-    lines = text.selectExpr(_FILE, f"{2 if joined else 1} * monotonically_increasing_id() + 1 AS row_no", "value")
-    single = derive(lookup(lines, plain, ["file"], "inner", files), value=_decoded("value"))
-    records = union_given([single, joined]).where("value NOT IN ('', header_line)")
+    groups = [] if spanning.isEmpty() else [_multi_line_records(spark, location, spanning)]
+    opened = possible_files(text, plain) if groups else text
+    lines = opened.selectExpr(_FILE, "monotonically_increasing_id() AS line_no", "value")
+    groups.append(lookup(lines, plain, ["file"], "inner", files))
+    numbered = union_all(derive(group, row_no=f"line_no * {len(groups)} + {no}") for no, group in enumerate(groups, 1))
+    records = derive(numbered, value=_decoded("value")).where("value NOT IN ('', header_line)")
     return derive_once(records, fields=split_fields("value")).drop("value")

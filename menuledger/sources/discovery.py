@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -23,6 +24,7 @@ FILES_PER_BATCH = 100_000
 # Spark would silently pass over files last modified a week before the newest one, as those of a backfill are.
 _ANY_AGE = "365000d"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE = "_metadata.file_path AS file"
 _LOG_ENTRIES = "path string, timestamp bigint, batchId bigint"
 
 
@@ -57,38 +59,43 @@ def logged_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     return entries.dropna().selectExpr(file, "timestamp_millis(timestamp) AS modified", "batchId AS batch").distinct()
 
 
-def scan_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """The files at or below a location whose names fit the pattern, unless empty. Content is read only if selected."""
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "ignoreMissingFiles": True}
-    return spark.read.format("binaryFile").options(**options).load(location)
+class Listing:
+    """The files at or below a location whose names fit a pattern, as they were when it was listed.
 
-
-def described(scan: DataFrame, *more: str) -> DataFrame:
-    """Each ``file`` of :func:`scan_files`, its ``file_size``, when it was ``modified``, and any ``more`` formulas."""
-    return scan.selectExpr("_metadata.file_path AS file", "length AS file_size", "modificationTime AS modified", *more)
-
-
-def empty_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame | None:
-    """The files that :func:`scan_files` leaves out, if there are any, in the columns of :func:`described`.
-
-    No scan gives a row for them, but a stream writes them to its log, which executors can read.
+    ``count`` includes the empty ones. ``filled`` is a scan of the others, which opens them only for their ``content``.
     """
-    if not storage.has_empty_files(scan_files(spark, location, pattern)):
-        return None
-    checkpoint = temporary_folder(spark, "listing")
-    reader = file_stream(spark, _BINARY_FILES, FILES_PER_BATCH).format("binaryFile")
-    files = reader.load(as_pattern(spark, location), pathGlobFilter=pattern, recursiveFileLookup=True)
-    no_rows = files.where("FALSE").writeStream.format("noop").trigger(availableNow=True)
-    no_rows.start(checkpointLocation=checkpoint).awaitTermination()
-    filled = described(scan_files(spark, location, pattern))
-    unread = logged_files(spark, checkpoint).join(filled, "file", "left_anti")
-    return unread.selectExpr("file", "0L AS file_size", "modified")
-
-
-def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """Every ``file`` at or below a location, its ``file_size`` and when it was ``modified``. None is opened."""
-    filled, empty = described(scan_files(spark, location, pattern)), empty_files(spark, location, pattern)
-    return filled if empty is None else filled.union(empty)
+
+    def __init__(self, spark: SparkSession, location: str, pattern: str = "*") -> None:
+        self._spark = spark
+        self._location = location
+        self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "ignoreMissingFiles": True}
+        self.filled = spark.read.load(location, "binaryFile", **self._options)
+        self.count = storage.count_files(self.filled)
+
+    @cached_property
+    def empty(self) -> DataFrame | None:
+        """Each empty ``file`` and when it was ``modified``, if there are any.
+
+        No scan gives a row for them, but a stream writes them to its log, which executors can read.
+        """
+        if not storage.has_empty_files(self.filled):
+            return None
+        checkpoint = temporary_folder(self._spark, "listing")
+        reader = file_stream(self._spark, _BINARY_FILES, FILES_PER_BATCH)
+        no_rows = reader.load(as_pattern(self._spark, self._location), "binaryFile", **self._options).where("FALSE")
+        writer = no_rows.writeStream.format("noop").trigger(availableNow=True)
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
+        # Listed anew, or a file that has come meanwhile would pass for empty.
+        filled_now = self._spark.read.load(self._location, "binaryFile", **self._options).selectExpr(_FILE)
+        return logged_files(self._spark, checkpoint).join(filled_now, "file", "left_anti").drop("batch")
+
+    def files(self, with_content: bool = False) -> DataFrame:
+        """Every ``file``, when it was ``modified``, its ``file_size`` and, if asked for, its ``file_bytes``."""
+        files = self.filled.selectExpr(_FILE, "modificationTime", "length", "content")
+        if self.empty is not None:
+            files = files.union(self.empty.selectExpr("file", "modified", "0L", "X''"))
+        named = files.toDF("file", "modified", "file_size", "file_bytes")
+        return named if with_content else named.drop("file_bytes")
 
 
 def with_problems(delivered: DataFrame, taken: DataFrame, mark: str) -> DataFrame:

@@ -20,8 +20,9 @@ from menuledger.functions.times import parse_time
 from menuledger.operators.frames import aggregate, derive
 from menuledger.operators.skew import lookup
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sources import csv_folders, discovery
+from menuledger.sources import csv_folders
 from menuledger.sources.csv_records import field, header_position
+from menuledger.sources.discovery import Listing
 from menuledger.sources.errors import InputError
 from menuledger.sources.headers import REQUIRED_COLUMNS, TILL_HEADERS, column_of_header
 from menuledger.sources.schemas import DEFAULT_SITE_ID, SCHEMAS
@@ -214,15 +215,13 @@ def _read_csv(spark: SparkSession, location: str, table: _Table) -> Export:
     return Export(records.where("loaded").select(*table.types), problems, faults)
 
 
-def _accounted(spark: SparkSession, location: str, table: _Table, pattern: str) -> DataFrame:
-    """Every file at the location, after a warning if any does not fit the pattern of those that are read."""
-    files = derive(discovery.list_files(spark, location), source=literal(table.kind))
-    n_all, n_read = (storage.count_files(discovery.scan_files(spark, location, names)) for names in ("*", pattern))
-    if n_read == n_all:
-        return files.selectExpr("source", "file", "file_size", "TRUE AS read")
-    _log.warning("The %s input has %d file(s) that are not named as CSV and were ignored", table.kind, n_all - n_read)
-    is_csv = " OR ".join(f"endswith(lower(file), '{ending}')" for ending in csv_folders.CSV_ENDINGS)
-    return files.selectExpr("source", "file", "file_size", f"{is_csv} AS read")
+def _accounted(everything: Listing, n_ignored: int, table: _Table) -> DataFrame:
+    """Every file of an input, after a warning if any is ignored for its name."""
+    is_read = "TRUE"
+    if n_ignored:
+        _log.warning("The %s input has %d file(s) that are not named as CSV and were ignored", table.kind, n_ignored)
+        is_read = " OR ".join(f"endswith(lower(file), '{ending}')" for ending in csv_folders.CSV_ENDINGS)
+    return everything.files().selectExpr(f"'{table.kind}' AS source", "file", "file_size", f"{is_read} AS read")
 
 
 def read_export(spark: SparkSession, location: str, table: str, settings: Settings = DEFAULTS) -> Export:
@@ -234,13 +233,15 @@ def read_export(spark: SparkSession, location: str, table: str, settings: Settin
     """
     if not storage.exists(spark, location):
         raise InputError(f"There is nothing at {location}")
-    csv_names, wanted = csv_folders.name_pattern(spark, location), _Table(table, settings)
-    has_csv, has_parquet = (storage.has_files(spark, location, pattern) for pattern in (csv_names, "*.parquet"))
-    if has_csv == has_parquet:
-        raise InputError(f"There is {'both CSV and Parquet' if has_csv else 'no CSV or Parquet file'} at {location}")
+    everything = Listing(spark, location)
+    n_csv = Listing(spark, location, csv_folders.name_pattern(spark, location)).count
+    has_parquet = n_csv < everything.count and Listing(spark, location, "*.parquet").count > 0
+    if bool(n_csv) == has_parquet:
+        raise InputError(f"There is {'both CSV and Parquet' if n_csv else 'no CSV or Parquet file'} at {location}")
     try:
-        export = (_read_csv if has_csv else _read_parquet)(spark, location, wanted)
-        return replace(export, files=_accounted(spark, location, wanted, csv_names if has_csv else "*"))
+        wanted = _Table(table, settings)
+        export = (_read_csv if n_csv else _read_parquet)(spark, location, wanted)
+        return replace(export, files=_accounted(everything, n_csv and everything.count - n_csv, wanted))
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"{location} cannot be read") from error
 

@@ -19,15 +19,23 @@ MAX_RECORD_BYTES = 16 << 20
 
 _QUOTED = r'(?:[^"]++|"")*+'
 # A quote opens a field only at its start, so the one in 12" Pizza does not.
-_FIELDS_THEN_OPEN = rf'(?:(?:"{_QUOTED}"|(?!"))[^,\r]*+[,\r])*+"{_QUOTED}'
+_FIELDS_THEN_OPEN = rf'(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}'
 LEAVES_FIELD_OPEN = rf"r'\A{_FIELDS_THEN_OPEN}\z'"
 COULD_CLOSE_FIELD = rf"""r'\A{_QUOTED}"(?:,|\z)'"""
-_ENDS_OPEN_AGAIN = rf"""r'\A{_QUOTED}(?:"[^,\r]*+[,\r]{_FIELDS_THEN_OPEN})?\z'"""
-_FIELD = rf'(?:"{_QUOTED}")?+[^,\r]*+'
-_RECORD_BETWEEN_RETURNS = rf"r'\G\r*+({_FIELD}(?:,{_FIELD})*+)'"
+_ENDS_OPEN_AGAIN = rf"""r'\A{_QUOTED}(?:"[^,]*+,{_FIELDS_THEN_OPEN})?\z'"""
 _SPLIT = ["file", "split"]
 
 
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """From a scan cut at line feeds (``file``, the offset of its ``split``, ``value``) to lines with a ``line_no``.
+
+    Each keeps its own ending, so that a field gets back just the line breaks that it had, and has a character per byte.
+    """
+    cut = r"IF(contains(line, '\r'), regexp_extract_all(line, r'[^\r]*+\r\n?|[^\r]++', 0), array(line))"
+    ended = derive(text, line=r"concat(decode(CAST(value AS binary), 'ISO-8859-1'), '\n')")
+    return derive(ended.selectExpr(*_SPLIT, f"explode({cut}) AS value"), line_no="monotonically_increasing_id()")
+
+
 def _composed(steps: DataFrame, group: str, order: str) -> DataFrame:
     """Replace each step by the one that it and all before it in its group amount to.
 
@@ -67,26 +75,21 @@ def _with_states(lines: DataFrame) -> DataFrame:
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
-    """From each ``file``'s lines to its records, both as a ``value`` with the ``line_no`` at which it starts.
+    """From :func:`numbered_lines` to each ``file``'s records: the bytes as a ``value``, and its first ``line_no``.
 
-    Lines are cut at line feeds only, come with the offset of their ``split``, and are numbered in order within it. A
-    quote that is never closed is an ordinary character.
+    A quote that is never closed is an ordinary character.
     """
     located, record, columns = _with_states(lines), ["file", "weight_before"], ["file", "line_no", "value"]
     is_part = "(starts_open OR ends_open)"
     # The parts of one record have the same number of closing lines before them.
     parts = with_position(located.where(is_part), ["file"], ["split", "line_no"], weight="IF(ends_open, 0, 1)")
     parts = store(parts.select(*record, "split", "line_no", "value", "ends_open"), "csv-record-parts")
-    is_sound = f"NOT bool_and(ends_open) AND sum(octet_length(value) + 1) <= {MAX_RECORD_BYTES}"
+    is_sound = f"NOT bool_and(ends_open) AND sum(length(value)) <= {MAX_RECORD_BYTES}"
     strays = store(aggregate(parts, record, sound=is_sound, row_count="count(1)").where("NOT sound"), "stray-quotes")
     judged = lookup(parts, strays, record, "left", strays)
 
-    text = rf"array_join({ordered_list('value', 'struct(split, line_no)')}, '\n')"
-    joined = aggregate(judged.where("sound IS NULL"), record, line_no="min_by(line_no, (split, line_no))", value=text)
+    whole = f"array_join({ordered_list('value', 'struct(split, line_no)')}, '')"
+    joined = aggregate(judged.where("sound IS NULL"), record, line_no="min_by(line_no, (split, line_no))", value=whole)
     single = located.where(f"NOT {is_part}").select(columns).union(judged.where("NOT sound").select(columns))
-    return single.union(joined.select(columns))
-
-
-def between_returns(text: str) -> str:
-    """A record of :func:`whole_records` as an array, cut at the carriage returns that lie outside quotes."""
-    return rf"IF(contains({text}, '\r'), regexp_extract_all({text}, {_RECORD_BETWEEN_RETURNS}), array({text}))"
+    as_read = r"CAST(encode(btrim(value, '\r\n'), 'ISO-8859-1') AS string)"
+    return derive(single.union(joined.select(columns)), value=as_read)

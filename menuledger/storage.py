@@ -58,12 +58,6 @@ def has_empty_files(scan: DataFrame) -> bool:
     return _index(scan).listFiles(no_filters, no_filters).head().files().size() < count_files(scan)
 
 
-def has_files(spark: SparkSession, location: str, pattern: str) -> bool:
-    """Whether any file at or below the location has a name that fits the pattern."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return count_files(reader.load(location)) > 0
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _open(spark, location)

@@ -83,7 +83,7 @@ class Feed:
         """
         batches = max(self._numbers("caught_up"), default=0)
         consumed = discovery.logged_files(self.spark, self._own("checkpoint")).where(f"batch < {batches}")
-        delivered = discovery.with_problems(discovery.list_files(self.spark, self.location), consumed, "modified")
+        delivered = discovery.with_problems(discovery.Listing(self.spark, self.location).files(), consumed, "modified")
         below_feed = f"substr({discovery.unescaped('file')}, {len(storage.qualified(self.spark, self.location)) + 1})"
         reasons = {
             "not_parquet": f"NOT endswith(lower(file), '{FEED_ENDING}')",
@@ -143,10 +143,10 @@ def replay(spark: SparkSession, table: str, job: FeedJob, batches: int = REPLAY_
     """
     history = spark.read.schema(SCHEMAS["order_lines"]).parquet(table)
     n_files = storage.count_files(history)
-    if n_files < batches or n_files > storage.count_files(discovery.scan_files(spark, table, f"*{FEED_ENDING}")):
+    if n_files < batches or n_files > discovery.Listing(spark, table, _NAMES).count:
         table = f"{temporary_folder(spark, 'feed')}/lines"
         line_count, cores = history.count(), spark.sparkContext.defaultParallelism
         files_per_batch = max(min(line_count // (batches * MIN_LINES_PER_FILE), cores), 1)
         history.write.option("maxRecordsPerFile", math.ceil(line_count / (batches * files_per_batch))).parquet(table)
-        n_files = storage.count_files(discovery.scan_files(spark, table))
+        n_files = discovery.Listing(spark, table).count
     Feed(spark, table, job, math.ceil(n_files / batches)).catch_up()

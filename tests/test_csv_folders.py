@@ -107,6 +107,7 @@ def test_quoted_line_breaks_are_read_across_splits_as_one_reader_would(spark, cl
     chance, expected = random.Random(5), []
     parts = ["é", "pie", " ", ",", '"', '""', '","', "\n", "\n\n", "\r\n", "\r"]
     styles = [("latin-1", "\n", csv.QUOTE_MINIMAL), ("utf-8-sig", "\r\n", csv.QUOTE_ALL)]
+    styles.append(("utf-8", "\r", csv.QUOTE_ALL))
     for no, (encoding, line_end, quoting) in enumerate(styles):
         records = [["".join(chance.choices(parts, k=chance.randrange(5))) for _ in range(3)] for _ in range(1500)]
         records[700][1] = "a note over several splits\n" * 600

@@ -90,5 +90,6 @@ def test_a_stopped_run_is_finished_by_the_next_while_files_come_and_go(cluster,
 def test_empty_files_are_listed_over_many_batches_and_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(discovery, "FILES_PER_BATCH", 1)
     landing = deliver(tmp_path / "a,b", {f"{no % 3}/{no}.csv": b"x" * (no % 2) for no in range(12)})
-    assert sorted(row["file_size"] for row in rows_of(discovery.list_files(spark, landing))) == [0] * 6 + [1] * 6
-    assert by_key(discovery.list_files(spark, f"{landing}/0/0.csv"), "file_size").keys() == {0}
+    listed = by_key(discovery.Listing(spark, landing).files(), "file", "file_size")
+    assert sorted(listed.values()) == [0] * 6 + [1] * 6
+    assert by_key(discovery.Listing(spark, f"{landing}/0/0.csv").files(), "file_size").keys() == {0}
