@@ -14,6 +14,7 @@ from menuledger.operators.frames import aggregate, derive, derive_once, union_al
 from menuledger.operators.skew import lookup
 from menuledger.sources import discovery, quoted_lines
 from menuledger.sources.csv_records import split_fields
+from menuledger.workspace import store
 
 CSV_ENDINGS = tuple(f"{kind}{packing}" for kind in (".csv", ".txt") for packing in ("", ".gz", ".bz2"))
 # A file that is named on its own is read as CSV unless it has one of these endings.
@@ -37,6 +38,22 @@ def _decoded(line: str) -> str:
     return f"IF(is_utf8, {line}, decode(CAST({line} AS binary), 'ISO-8859-1'))"
 
 
+def _multi_line_records(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:
+    text = possible_files(_text(spark, location, "\n"), files).selectExpr(_FILE, f"{_SPLIT} AS split", "value")
+    lines = lookup(quoted_lines.numbered_lines(text), files.select("file"), ["file"], "left_semi", files)
+    return lookup(quoted_lines.whole_records(lines), files, ["file"], "inner", files)
+
+
+def _with_whole_headers(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:
+    """Complete the ``header_line`` where it breaks off inside a title, as a spreadsheet's wrapped ones do."""
+    broken = files.where(f"spans_lines AND header_line RLIKE {quoted_lines.LEAVES_FIELD_OPEN}")
+    if broken.isEmpty():
+        return files
+    records = _multi_line_records(spark, location, broken).where("value <> ''")
+    firsts = aggregate(records, ["file"], whole=f"min_by({_decoded('value')}, line_no)")
+    return store(derive(files.join(firsts, "file", "left"), header_line="coalesce(whole, header_line)"), "csv-files")
+
+
 def describe_files(spark: SparkSession, location: str) -> DataFrame:
     """Each CSV ``file`` at a location: its ``header``, whether it ``is_utf8`` and whether a record ``spans_lines``."""
     place = f"IF(value = '', NULL, struct({_SPLIT}, monotonically_increasing_id())) AS place"
@@ -53,14 +70,9 @@ def describe_files(spark: SparkSession, location: str) -> DataFrame:
     )
     empty = discovery.Listing(spark, location, name_pattern(spark, location)).empty
     described = union_given([files, empty and empty.select("file")])
-    decoded = derive(described, header_line=_decoded("CAST(header_line AS string)"))
-    return derive(decoded, header=f"coalesce({split_fields('header_line')}, array())")
-
-
-def _multi_line_records(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:
-    text = possible_files(_text(spark, location, "\n"), files).selectExpr(_FILE, f"{_SPLIT} AS split", "value")
-    lines = lookup(quoted_lines.numbered_lines(text), files.select("file"), ["file"], "left_semi", files)
-    return lookup(quoted_lines.whole_records(lines), files, ["file"], "inner", files)
+    decoded = store(derive(described, header_line=_decoded("CAST(header_line AS string)")), "csv-files")
+    header = f"coalesce({split_fields('header_line')}, array())"
+    return derive(_with_whole_headers(spark, location, decoded).drop("whole"), header=header)
 
 
 def read_records(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:

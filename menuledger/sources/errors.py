@@ -1,5 +1,13 @@
 """What goes wrong with a job's input."""
 
+import re
+
 
 class InputError(Exception):
     """An input is absent, unreadable or lacks what the job needs. The message says which and why."""
+
+
+def unreadable_file(error: Exception) -> str | None:
+    """The file that one of Spark's errors says it could not read, if that is what it says."""
+    named = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.\s", str(error))
+    return named and named[1]

@@ -23,7 +23,7 @@ from menuledger.settings import DEFAULTS, Settings
 from menuledger.sources import csv_folders
 from menuledger.sources.csv_records import field, header_position
 from menuledger.sources.discovery import Listing
-from menuledger.sources.errors import InputError
+from menuledger.sources.errors import InputError, unreadable_file
 from menuledger.sources.headers import REQUIRED_COLUMNS, TILL_HEADERS, column_of_header
 from menuledger.sources.schemas import DEFAULT_SITE_ID, SCHEMAS
 from menuledger.workspace import store
@@ -243,7 +243,7 @@ def read_export(spark: SparkSession, location: str, table: str, settings: Settin
         export = (_read_csv if n_csv else _read_parquet)(spark, location, wanted)
         return replace(export, files=_accounted(everything, n_csv and everything.count - n_csv, wanted))
     except (PySparkException, Py4JJavaError) as error:
-        raise InputError(f"{location} cannot be read") from error
+        raise InputError(f"{unreadable_file(error) or location} cannot be read") from error
 
 
 def require_columns(faults: DataFrame | None) -> None:

@@ -128,6 +128,18 @@ def test_stray_quotes_among_real_line_breaks_swallow_no_records(spark, tmp_path,
     assert names == ["Two\nlines", '"Far', *["Pie"] * 900, 'apart"', '"Never closed', *["Pie"] * 900]
 
 
+def test_a_header_may_hold_line_breaks_too(spark, tmp_path):
+    (tmp_path / "waste.csv").write_bytes('"Signé\r\npar",Item,Qty\r\nAl,Pâté,2\r\n'.encode("latin-1"))
+    export = read_export(spark, str(tmp_path), "waste_log")
+    assert by_key(export.rows, "item_name", "waste_qty") == {"Pâté": "2"} and export.problems is None
+
+
+def test_a_file_that_cannot_be_unpacked_is_named(spark, tmp_path):
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(SALES.encode())[:60])
+    with pytest.raises(InputError, match="cut.csv.gz cannot be read"):
+        read_export(spark, str(tmp_path), "order_lines")
+
+
 def test_every_file_is_read_or_listed_as_ignored(spark, tmp_path):
     bad = ("Order Date,Item Name,Qty\n" + "not a date,Burger,1\n" * 400).encode()
     files = {"jan.csv": SALES.encode(), "FEB.CSV": bad, "mar.csv.gz": gzip.compress(bad), "apr.xlsx": b"", "x.tmp": bad}
