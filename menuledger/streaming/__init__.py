@@ -2,5 +2,5 @@
 
 Lines can arrive weeks late and carry the time of a reset clock, so any watermark would lose some. The jobs
 therefore keep their state in stored tables rather than in executor memory, and each batch writes only its own
-rows or sums to them.
+rows or sums to them. :mod:`menuledger.streaming.feed` runs a job, and accounts for every file of the feed.
 """

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from time import sleep
 from typing import Protocol
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
@@ -23,7 +24,7 @@ from menuledger.operators.skew import lookup
 from menuledger.sinks.runs import publish
 from menuledger.sinks.stored_table import Batch
 from menuledger.sources import discovery
-from menuledger.sources.errors import InputError
+from menuledger.sources.errors import InputError, unreadable_file
 from menuledger.sources.schemas import SCHEMAS
 from menuledger.workspace import store, stored, temporary_folder
 
@@ -57,17 +58,13 @@ class Feed:
     files_per_batch: int = discovery.FILES_PER_BATCH
 
     def catch_up(self) -> None:
-        """Give the job all files that it has not had. A call that was interrupted is simply made again."""
+        """Give the job all files that it has not had. A call that was interrupted is simply made again.
+
+        A damaged file stops the job, by name, until it is replaced or emptied. To skip it could lose lines unnoticed.
+        """
         if not storage.exists(self.spark, self.location):
             raise InputError(f"There is no feed at {self.location}")
-        reader = discovery.file_stream(self.spark, SCHEMAS["order_lines"], self.files_per_batch)
-        files = reader.parquet(self.location, pathGlobFilter=_NAMES)
-        # In a stream this is the time of the batch, which stays the same when the batch is run again.
-        lines = derive(self.job.prepare(files), **{_LANDED: "unix_millis(current_timestamp())"})
-        writer = lines.writeStream.trigger(availableNow=True).partitionBy(_LANDED)
-        writer.start(self._own("inbox"), "parquet", checkpointLocation=self._own("checkpoint")).awaitTermination()
-
-        inbox = self.spark.read.schema(lines.schema).parquet(self._own("inbox"))
+        inbox = self._land()
         for landed_at in sorted(self._numbers("inbox") - self._numbers("taken")):
             self.job.process(inbox.where(f"{_LANDED} = {landed_at}").drop(_LANDED), Batch("feed", landed_at))
             storage.write_bytes(self.spark, self._own(f"taken/{landed_at}"), b"")
@@ -104,6 +101,21 @@ class Feed:
         taken = sorted(self._numbers("inbox") & self._numbers("taken"))
         return [self._own(f"inbox/{_LANDED}={landed_at}") for landed_at in taken]
 
+    def _land(self) -> DataFrame:
+        """Stream the new files into the inbox, and return that."""
+        reader = discovery.file_stream(self.spark, SCHEMAS["order_lines"], self.files_per_batch)
+        prepared = self.job.prepare(reader.parquet(self.location, pathGlobFilter=_NAMES))
+        # In a stream this is the time of the batch, which stays the same when the batch is run again.
+        lines = derive(prepared, **{_LANDED: "unix_millis(current_timestamp())"})
+        writer = lines.writeStream.trigger(availableNow=True).partitionBy(_LANDED)
+        try:
+            writer.start(self._own("inbox"), "parquet", checkpointLocation=self._own("checkpoint")).awaitTermination()
+        except StreamingQueryException as error:
+            if damaged := unreadable_file(error):
+                raise InputError(f"{damaged} cannot be read") from error
+            raise
+        return self.spark.read.schema(lines.schema).parquet(self._own("inbox"))
+
     def _own(self, name: str) -> str:
         return f"{self.job.folder}/{name}"
 

@@ -69,6 +69,16 @@ def test_a_batch_that_landed_is_unread_until_the_job_has_it(feed, monkeypatch):
     assert follow(feed) == 0 and lines_counted(feed) == 3 and len(feed.taken_folders()) == 1
 
 
+def test_a_damaged_file_is_named_and_counts_once_when_replaced(feed):
+    deliver(Path(feed.location, "sound.parquet"), 1)
+    Path(feed.location, "damaged.parquet").write_bytes(b"PAR1 and then nothing")
+    with pytest.raises(InputError, match="damaged.parquet cannot be read"):
+        feed.catch_up()
+    deliver(Path(feed.location, "damaged.parquet"), 2)
+    feed.catch_up()
+    assert lines_counted(feed) == 3
+
+
 def test_following_goes_on_at_its_interval_and_reports_only_changes(feed, monkeypatch):
     with pytest.raises(InputError, match="no feed"):
         follow(feed)
