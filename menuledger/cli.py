@@ -134,11 +134,22 @@ def _health(spark: SparkSession, args: Namespace) -> int:
     return 0 if verdicts.where("NOT passed").isEmpty() else UNFIT
 
 
+def _publish_tables(tables: Tables, folder: str, args: Namespace) -> None:
+    publication = Publication(tables.spark, folder, args.settings)
+    number = publication.run(tables, args.publish_from)
+    publication.toplines().where(f"checked_run = {number}").select("site_id", "status", "score", "reason").show()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Check the venues whose data has changed, and publish the results of those that pass."""
-    publication = Publication(spark, args.output, args.settings)
-    number = publication.run(Tables.from_locations(spark, _locations(args), args.settings), args.publish_from)
-    publication.toplines().where(f"checked_run = {number}").select("site_id", "status", "score", "reason").show()
+    _publish_tables(Tables.from_locations(spark, _locations(args), args.settings), args.output, args)
+
+
+def _publish_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Take in a landing folder's new files, then check and publish the venues that they change."""
+    uploads = UploadLedger(spark, args.output, args.settings)
+    uploads.ingest(args.input)
+    _publish_tables(uploads.tables(), f"{args.output}/published", args)
 
 
 def _plan_prices(spark: SparkSession, args: Namespace) -> None:
@@ -285,6 +296,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str,
     "analyse": (_analyse, "menu sales output", _EXTRA_INPUTS),
     "health": (_health, "menu sales output", "waste venues min-score settings"),
     "publish": (_publish, "menu sales output", "waste venues publish-from settings"),
+    "publish-uploads": (_publish_uploads, "input output", "publish-from settings"),
     "plan-prices": (_plan_prices, "menu sales output", "waste steps max-loss format settings"),
     "clean": (_clean, "menu sales output", "waste venues settings"),
     "record": (_record, "menu sales output", "waste settings"),

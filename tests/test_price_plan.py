@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from menuledger import Analysis
+from menuledger.cli import main
 from menuledger.models.price_plan import best_choices, plan_prices
 from menuledger.queries import what_if
 from tests.brute_force import exact_items, grouped
-from tests.support import analysis_of, by_key, dish, rows_of, sale, wasted
+from tests.support import analysis_of, by_key, dish, results, rows_of, sale, wasted, written_csv
 
 ELASTICITIES = {"Mains": -0.6, "Desserts": -0.8, "Drinks": -1.2}
 OPTIONS = st.lists(st.tuples(st.integers(-40, 40), st.integers(-9, 9)), min_size=3, max_size=3)
@@ -80,3 +81,11 @@ def test_the_caller_sets_steps_elasticities_and_the_limit(cluster):
     assert by_key(plan, "item_name", "change_pct") == {"Pie": 100, "Tea": 0, "Water": 0, "Unsold": 0}
     with pytest.raises(ValueError):
         plan_prices(items, [-100])
+
+
+def test_the_command_writes_a_plan(spark, tmp_path):
+    (tmp_path / "menu.csv").write_text("Item,Category,Price,Cost\nPie,Mains,10,4\n")
+    (tmp_path / "sales.csv").write_text("Date,Item,Qty\n2024-03-01,Pie,1000\n")
+    inputs = [f"--{name}={tmp_path}/{name}.csv" for name in ("menu", "sales")]
+    assert main(["plan-prices", *inputs, f"--output={tmp_path}", "--format=csv", "--steps", "8", "9", "10"]) == 0
+    assert [(row["change_pct"], row["new_units"]) for row in written_csv(results(spark, tmp_path))] == [("9", "950")]

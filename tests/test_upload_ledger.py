@@ -6,6 +6,7 @@ import os
 import pytest
 
 from menuledger.cli import main
+from menuledger.plans.gated_publishing import Publication
 from menuledger.plans.upload_ledger import UploadLedger
 from menuledger.sources import discovery
 from tests.support import Stopped, by_key, results, rows_of, stop_before_commit, written_json
@@ -87,6 +88,19 @@ def test_a_stopped_run_is_finished_by_the_next_while_files_come_and_go(cluster,
     assert (uploads.records.read().count(), uploads.rejected.read().count()) == (8, 4)
 
 
+def test_the_latest_menu_and_all_distinct_sales_are_published(spark, tmp_path):
+    def sales(month):
+        return ("Date,Item,Qty\n" + "".join(f"2024-0{month}-{1 + no % 28:02d},Pie,1\n" for no in range(60))).encode()
+
+    menu = b"Item,Category,Price,Cost\nPie,Mains,%d,4\n"
+    uploads = [(1, "menu", menu % 9), (1, "sales", sales(1)), (1, "sales", b"<html>"), (1, "sales", sales(2))]
+    uploads += [(1, "sales", sales(1)), (1, "menu", menu % 10), (2, "menu", b"Item\nPie\n"), (2, "sales", sales(1))]
+    files = {f"site_id={site}/file_id={no}/{kind}/a.csv": content for no, (site, kind, content) in enumerate(uploads)}
+    assert main(["publish-uploads", "--input", deliver(tmp_path / "in", files), "--output", str(tmp_path / "out")]) == 0
+    toplines = rows_of(Publication(spark, str(tmp_path / "out/published")).toplines().orderBy("site_id"))
+    assert [(row["status"], row["total_revenue"]) for row in toplines] == [("current", 1200), ("blocked", None)]
+
+
 def test_empty_files_are_listed_over_many_batches_and_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(discovery, "FILES_PER_BATCH", 1)
     landing = deliver(tmp_path / "a,b", {f"{no % 3}/{no}.csv": b"x" * (no % 2) for no in range(12)})
