@@ -46,8 +46,12 @@ def _struct_type(columns: tuple[str, ...]) -> str:
 
 
 def _fingerprints(tables: Tables) -> DataFrame:
-    """Each venue's ``row_count``, and a ``fingerprint`` that changes if any of its rows is added, edited or removed."""
-    hashed = union_all(tables[name].selectExpr("site_id", "xxhash64(*) AS row_hash") for name in _INPUTS)
+    """Each venue's ``row_count``, and a ``fingerprint`` that changes if any of its rows is added, edited or removed.
+
+    Row ids are left out, since those given to CSV records move when other files are added.
+    """
+    contents = (tables[name].drop(tables[name].columns[0]) for name in _INPUTS)
+    hashed = union_all(rows.selectExpr("site_id", "xxhash64(*) AS row_hash") for rows in contents)
     sums = aggregate(hashed, SITE, row_count="count(1)", fingerprint="sum(CAST(row_hash AS decimal(28)))")
     return with_site_figures(tables["venues"].select(SITE).distinct(), sums, zero=["row_count", "fingerprint"])
 
