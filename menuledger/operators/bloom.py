@@ -9,20 +9,26 @@ from menuledger.operators.frames import aggregate, derive
 
 # The filter has at most this many 64-bit words, which bounds its broadcast whatever the number of keys.
 FILTER_WORDS = 1 << 21
+# So full, a filter lets about one in two hundred other rows through.
+KEYS_PER_WORD = 4
 FILE_SLOTS = 1 << 16
 _BITS = " | ".join(f"shiftleft(1L, CAST(shiftright(filter_hash, {shift}) & 63 AS int))" for shift in (0, 6, 12, 18))
 
 
-def _probed(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
-    hashed = {"filter_hash": f"xxhash64({key})", "filter_word": f"shiftrightunsigned(filter_hash, 24) % {FILTER_WORDS}"}
+def _probed(rows: DataFrame, wanted: DataFrame, key: str, how: str, n_keys: int | None = None) -> DataFrame:
+    n_words = FILTER_WORDS if n_keys is None else min(n_keys // KEYS_PER_WORD + 1, FILTER_WORDS)
+    hashed = {"filter_hash": f"xxhash64({key})", "filter_word": f"shiftrightunsigned(filter_hash, 24) % {n_words}"}
     words = aggregate(derive(wanted.select(key), **hashed), ["filter_word"], filter_bits=f"bit_or({_BITS})")
     joined = derive(rows, **hashed).join(F.broadcast(words), "filter_word", how)
     return derive(joined, possible=f"({_BITS}) & ~coalesce(filter_bits, 0L) = 0")
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` column is in ``wanted``, and a few others. Nothing of ``rows`` is shuffled."""
-    return _probed(rows, wanted, key, "inner").where("possible").select(*rows.columns)
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str, n_keys: int | None = None) -> DataFrame:
+    """All rows whose ``key`` column is in ``wanted``, and a few others. Nothing of ``rows`` is shuffled.
+
+    Given ``n_keys``, the filter is no larger than so many need.
+    """
+    return _probed(rows, wanted, key, "inner", n_keys).where("possible").select(*rows.columns)
 
 
 def _sifted(rows: DataFrame, keys: DataFrame, key: str) -> list[DataFrame]:
@@ -48,8 +54,9 @@ def possible_files(scan: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Spark skips files only by a filter that it can evaluate while planning, so this one is a literal of fixed size.
     """
-    marks = bytearray(FILE_SLOTS)
-    for (slot,) in wanted.selectExpr(f"pmod(xxhash64(file), {FILE_SLOTS})").distinct().collect():
-        marks[slot] = 1
+    slot = f"pmod(xxhash64(file), {FILE_SLOTS})"
+    placed = wanted.selectExpr(f"{slot} DIV 64 AS word", f"shiftleft(1L, int({slot} % 64)) AS bit")
+    words = dict(aggregate(placed, ["word"], bits="bit_or(bit)").collect())
+    marks = F.expr(f"array({', '.join(f'{words.get(no, 0)}L' for no in range(FILE_SLOTS // 64))})")
     own_slot = F.pmod(F.xxhash64(scan.metadataColumn("_metadata")["file_path"]), FILE_SLOTS).cast("int")
-    return scan.where(F.substring(F.lit(bytes(marks)), own_slot + 1, 1) == F.lit(b"\x01"))
+    return scan.where(F.getbit(marks[F.shiftright(own_slot, 6)], own_slot % 64) == 1)
