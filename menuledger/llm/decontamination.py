@@ -140,7 +140,7 @@ def _verified(windows: DataFrame, classes: DataFrame, overlap: Overlap) -> DataF
     tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     patterns = _patterns(windows.select("window").distinct().repartition(tasks, "window"), overlap)
     matched = derive(
-        lookup(possible_matches(patterns, classes, "pattern"), classes, ["pattern"], "inner"),
+        lookup(possible_matches(patterns, classes, "pattern", classes.count()), classes, ["pattern"], "inner"),
         theirs="split(first.window, ' ')",
     )
     distinct = matched.select("window", "words", "theirs", "passage_class", "first.item_id", "first.start").distinct()
