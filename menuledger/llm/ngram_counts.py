@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from menuledger.llm import packed
-from menuledger.llm.tasks import Batches, map_batches, map_groups, map_paired_groups, offsets_of, text_blocks
+from menuledger.llm.tasks import Batches, map_batches, map_paired_groups, map_shards, offsets_of, text_blocks
 from menuledger.operators.frames import aggregate, derive, union_all
 from menuledger.workspace import stored
 
@@ -31,7 +31,7 @@ SHARD_TOKENS = 1 << 19
 
 _BLOCKS = "part long, doc_ids array<long>, n_tokens long, lengths binary, word_hashes binary, tokens binary"
 _QUESTIONS = "shard long, block long, part long, hashes binary, counts binary"
-_ANSWERS = "shard long, block long, counts binary, retained binary, n_types long, n_retained_types long"
+_ANSWERS = "shard int, block long, counts binary, retained binary, n_types long, n_retained_types long"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -189,7 +189,7 @@ def counted(
 
         def answered(n: int) -> DataFrame:
             questions = map_batches(blocks.drop("doc_ids"), partial(_ask, n=n, shards=shards), _QUESTIONS)
-            replies = derive(map_groups(questions, "shard", _answer, _ANSWERS), n=str(n))
+            replies = derive(map_shards(questions, _answer, _ANSWERS), n=str(n))
             return tables.enter_context(stored(replies, "ngram-counts"))
 
         def totals(types: int | None, *parts: Part) -> Totals:

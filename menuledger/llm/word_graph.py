@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from menuledger.functions.sql import ordered_list
 from menuledger.llm import packed
 from menuledger.llm.corpus import TEXT
-from menuledger.llm.tasks import Batches, map_batches, map_groups, offsets_of, text_blocks
+from menuledger.llm.tasks import Batches, map_batches, map_shards, offsets_of, text_blocks
 from menuledger.operators.frames import aggregate, derive, union_all
 from menuledger.workspace import store, stored
 
@@ -142,7 +142,7 @@ def frequent_grams(
         finished = []
         for n_words in range(longest, -1, -1):
             summer = partial(_sum_shard, n_words=n_words, min_count=min_count, shards=shards)
-            level = levels.enter_context(stored(map_groups(parcels, "shard", summer, _PARCELS), "graph-level"))
+            level = levels.enter_context(stored(map_shards(parcels, summer, _PARCELS), "graph-level"))
             finished.append(level.where(f"shard = {_FINISHED}"))
             parcels = level.where(f"shard <> {_FINISHED}")
         rows = derive(map_batches(union_all(finished), _as_rows, "gram string, weight long"), parts="split(gram, ' ')")

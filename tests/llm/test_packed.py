@@ -6,7 +6,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from menuledger.llm import packed
-from menuledger.llm.tasks import offsets_of
+from menuledger.llm.tasks import map_shards, offsets_of
+from tests.llm.support import plan_of, tuples
 
 NUMBERS = st.integers(0, 2**63 - 1) | st.sampled_from([0, 127, 128, 2**14 - 1, 2**14])
 
@@ -28,3 +29,9 @@ def test_the_bytes_of_a_sliced_column(texts):
 def test_runs_of_equal_values():
     assert packed.run_offsets(np.array([4, 4, 7, 4])).tolist() == [0, 2, 3, 4]
     assert packed.run_offsets(np.array([])).tolist() == [0]
+
+
+def test_shards_are_dealt_out_in_turn_by_one_shuffle(cluster):
+    firsts = map_shards(cluster.range(60).selectExpr("id % 6 AS shard"), lambda rows: rows.slice(0, 1), "shard int")
+    assert tuples(firsts.selectExpr("shard", "spark_partition_id()")) == [(no, no % 3) for no in range(6)]
+    assert plan_of(firsts).count("Exchange") == 1
