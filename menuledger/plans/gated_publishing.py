@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.sql import case, first_label
-from menuledger.operators.frames import SITE, aggregate, derive, report, union_all, with_site_figures
+from menuledger.operators.fingerprints import venue_fingerprints, without_row_ids
+from menuledger.operators.frames import SITE, aggregate, derive, report, with_site_figures
 from menuledger.operators.performance import ITEM_COLUMNS
 from menuledger.operators.skew import lookup
 from menuledger.plans.analysis import Analysis
@@ -46,13 +47,9 @@ def _struct_type(columns: tuple[str, ...]) -> str:
 
 
 def _fingerprints(tables: Tables) -> DataFrame:
-    """Each venue's ``row_count``, and a ``fingerprint`` that changes if any of its rows is added, edited or removed.
-
-    Row ids are left out, since those given to CSV records move when other files are added.
-    """
-    contents = (tables[name].drop(tables[name].columns[0]) for name in _INPUTS)
-    hashed = union_all(rows.selectExpr("site_id", "xxhash64(*) AS row_hash") for rows in contents)
-    sums = aggregate(hashed, SITE, row_count="count(1)", fingerprint="sum(CAST(row_hash AS decimal(28)))")
+    """Each venue's ``row_count`` and ``fingerprint``, over all that its verdict rests on, faulty input included."""
+    notes = (rows.drop("file") for rows in (tables.problems, tables.faults) if rows is not None)
+    sums = venue_fingerprints(*(without_row_ids(tables[name]) for name in _INPUTS), *notes)
     return with_site_figures(tables["venues"].select(SITE).distinct(), sums, zero=["row_count", "fingerprint"])
 
 
