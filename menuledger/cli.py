@@ -1,7 +1,7 @@
 """Menu profitability for any number of restaurants.
 
-Exit status: 0 on success, 1 if a venue is unfit or a file of the feed is left unread, 2 if the arguments or an input
-are unusable.
+Exit status: 0 on success, 1 if a venue is unfit or something that was delivered is left unread, 2 if the arguments or
+an input are unusable.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from menuledger.plans import foreign_files, till_export
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.briefs import export_briefs
 from menuledger.plans.cleanup import clean_up
+from menuledger.plans.deliveries import Deliveries, Recipient
 from menuledger.plans.full_analysis import run_full_analysis
 from menuledger.plans.gated_publishing import MIN_PUBLISHING_SCORE, Publication
 from menuledger.plans.health_check import check_health
@@ -35,13 +36,13 @@ from menuledger.plans.report_sheets import export_report_sheets
 from menuledger.plans.run_history import compare_runs, record_run
 from menuledger.plans.upload_audit import audit_uploads
 from menuledger.plans.upload_ledger import UploadLedger
-from menuledger.plans.uploaded_files import analyse_uploads, conform_uploads, gather_till_uploads, scan_uploads
+from menuledger.plans.uploaded_files import analyse_uploads, conform_uploads, export_till_uploads, scan_uploads
 from menuledger.queries import all_queries
 from menuledger.settings import DEFAULTS, Settings
-from menuledger.sinks.runs import publish
+from menuledger.sinks.runs import Run, publish, record_inputs
 from menuledger.sources.discovery import FILES_PER_BATCH
 from menuledger.sources.errors import InputError
-from menuledger.sources.exports import read_complete_export, require_columns
+from menuledger.sources.exports import require_columns
 from menuledger.sources.tables import Locations, Tables
 from menuledger.streaming.feed import Feed, follow
 from menuledger.streaming.feed_quality import FeedQuality
@@ -57,6 +58,17 @@ FOREIGN_POLICIES = {
     "lenient": foreign_files.prepare_leniently,
     "values": foreign_files.prepare_by_values,
 }
+# Option -> the raw table that it gives the location of.
+_INPUT_TABLES = {
+    "menu": "menu_rows",
+    "sales": "order_lines",
+    "waste": "waste_log",
+    "staff": "staff_roster",
+    "bookings": "bookings",
+    "venues": "venues",
+    "labels": "item_labels",
+    "changes": "menu_changes",
+}
 
 
 def _settings_file(path: str) -> Settings:
@@ -107,19 +119,32 @@ def _locations(args: Namespace) -> Locations:
     return Locations(args.menu, args.sales, *optional)
 
 
-def _analysis(spark: SparkSession, args: Namespace) -> Analysis:
-    tables = Tables.from_locations(spark, _locations(args), args.settings)
+def _inputs(spark: SparkSession, args: Namespace) -> Tables:
+    """Every table that the command was given, provided that no file lacks a required column."""
+    locations = {table: getattr(args, option, None) for option, table in _INPUT_TABLES.items()}
+    tables = Tables.from_exports(spark, locations, args.settings)
     chosen = tables.of_sites(args.site) if getattr(args, "site", None) else tables
     require_columns(chosen.faults)
-    return Analysis(chosen, args.settings)
+    return chosen
+
+
+def _analysis(spark: SparkSession, args: Namespace) -> Analysis:
+    return Analysis(_inputs(spark, args), args.settings)
+
+
+def _menu(inputs: Tables) -> DataFrame:
+    return store(menu_items(parse_menu(inputs["menu_rows"])), "menu")
 
 
-def _read(spark: SparkSession, args: Namespace, location: str, table: str) -> DataFrame:
-    return read_complete_export(spark, location, table, args.settings)
+def _write_run(inputs: Tables, args: Namespace, **results: DataFrame) -> None:
+    with Run(inputs.spark, args.output, args.settings) as run:
+        run.write_all(results, args.format)
+        run.write_all(inputs.input_reports(), "json")
 
 
-def _menu(spark: SparkSession, args: Namespace) -> DataFrame:
-    return store(menu_items(parse_menu(_read(spark, args, args.menu, "menu_rows"))), "menu")
+def _deliver(inputs: Tables, args: Namespace, location: str, recipient: Recipient) -> int:
+    deliveries = Deliveries(inputs.spark, recipient, args.settings)
+    return 0 if deliveries.offer(args.delivery or deliveries.name_of(location), inputs) else UNFIT
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
@@ -154,9 +179,10 @@ def _publish_uploads(spark: SparkSession, args: Namespace) -> None:
 
 def _plan_prices(spark: SparkSession, args: Namespace) -> None:
     """Choose the most profitable price for every dish, within a limit on each venue's lost volume."""
-    items, elasticity = _analysis(spark, args).performance, args.settings.elasticity
+    analysis = _analysis(spark, args)
+    items, elasticity = analysis.performance, args.settings.elasticity
     plan = price_plan.plan_prices(items, args.steps, other_elasticity=elasticity, max_volume_loss=args.max_loss)
-    publish(spark, args.output, args.format, price_plan=report(plan))
+    _write_run(analysis.tables, args, price_plan=report(plan))
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -212,7 +238,7 @@ def _audit_uploads(spark: SparkSession, args: Namespace) -> None:
 
 def _gather_tills(spark: SparkSession, args: Namespace) -> None:
     """Gather a folder of till exports, each with its own header and encoding, into one table."""
-    publish(spark, args.output, args.format, pos_export=gather_till_uploads(spark, args.input))
+    export_till_uploads(spark, args.input, args.output, args.format)
 
 
 def _analyse_uploads(spark: SparkSession, args: Namespace) -> None:
@@ -235,48 +261,52 @@ def _prepare_foreign(spark: SparkSession, args: Namespace) -> None:
     FOREIGN_POLICIES[args.policy](spark, args.input, args.output, args.settings)
 
 
-def _update_menu(spark: SparkSession, args: Namespace) -> None:
+def _update_menu(spark: SparkSession, args: Namespace) -> int:
     """Merge a delivery of changes into the stored menu; the first run also needs the starting menu."""
-    menu = StoredMenu(spark, args.output, args.settings)
+    inputs, menu = _inputs(spark, args), StoredMenu(spark, args.output, args.settings)
     if args.menu:
-        menu.start_from(_menu(spark, args))
-    menu.apply(args.delivery or args.changes, _read(spark, args, args.changes, "menu_changes"))
+        menu.start_from(_menu(inputs))
+    return _deliver(inputs, args, args.changes, menu)
 
 
-def _update_totals(spark: SparkSession, args: Namespace) -> None:
+def _update_totals(spark: SparkSession, args: Namespace) -> int:
     """Merge a delivery of sales into the stored monthly item totals."""
-    totals = MonthlyItemTotals(spark, args.output, _menu(spark, args), args.settings)
-    totals.apply(args.delivery or args.sales, _read(spark, args, args.sales, "order_lines"))
+    inputs = _inputs(spark, args)
+    return _deliver(inputs, args, args.sales, MonthlyItemTotals(spark, args.output, _menu(inputs), args.settings))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> int:
     """Follow a feed folder of till lines from where the last run stopped, and report any file that is left unread."""
-    job = FEED_JOBS[args.job](spark, args.output, _menu(spark, args), args.settings)
+    inputs = _inputs(spark, args)
+    job = FEED_JOBS[args.job](spark, args.output, _menu(inputs), args.settings)
+    record_inputs(inputs, args.output, args.settings)
     return UNFIT if follow(Feed(spark, args.input, job, args.files_per_batch), args.every) else 0
 
 
 def _train_no_shows(spark: SparkSession, args: Namespace) -> None:
     """Train the no-show model and report its quality on the latest bookings."""
-    no_shows.train_and_test(_read(spark, args, args.bookings, "bookings"), args.test_from, args.output)
+    inputs = _inputs(spark, args)
+    no_shows.train_and_test(inputs["bookings"], args.test_from, args.output, **inputs.input_reports())
 
 
 def _score_no_shows(spark: SparkSession, args: Namespace) -> None:
     """Give new bookings their probability of being lost."""
-    scored = no_shows.NoShowModel.load(spark, args.model).score(_read(spark, args, args.bookings, "bookings"))
-    publish(spark, args.output, args.format, scored_bookings=scored)
+    inputs = _inputs(spark, args)
+    _write_run(inputs, args, scored_bookings=no_shows.NoShowModel.load(spark, args.model).score(inputs["bookings"]))
 
 
 def _train_labels(spark: SparkSession, args: Namespace) -> None:
     """Train the dish label model and report its quality on held-out venues."""
-    labelled = labelled_dishes(_read(spark, args, args.labels, "item_labels"))
-    item_labels.train_and_test(_analysis(spark, args).performance, labelled, args.output)
+    analysis = _analysis(spark, args)
+    labelled = labelled_dishes(analysis.tables["item_labels"])
+    item_labels.train_and_test(analysis.performance, labelled, args.output, **analysis.tables.input_reports())
 
 
 def _score_labels(spark: SparkSession, args: Namespace) -> None:
     """Give new venues' dishes their probability of each label."""
-    figures = item_labels.dish_figures(_analysis(spark, args).performance)
-    scored = item_labels.LabelModel.load(spark, args.model).score(figures)
-    publish(spark, args.output, args.format, scored_dishes=scored.select(*ITEM, "label", "probability"))
+    analysis = _analysis(spark, args)
+    scored = item_labels.LabelModel.load(spark, args.model).score(item_labels.dish_figures(analysis.performance))
+    _write_run(analysis.tables, args, scored_dishes=scored.select(*ITEM, "label", "probability"))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -87,14 +87,18 @@ class LabelModel:
         return apply_rules(figures, rules, "label").drop("rule_no")
 
 
-def train_and_test(performance: DataFrame, labelled: DataFrame, output: str, held_out: str = IS_HELD_OUT) -> DataFrame:
+def train_and_test(
+    performance: DataFrame, labelled: DataFrame, output: str, held_out: str = IS_HELD_OUT, **reports: DataFrame
+) -> DataFrame:
     """Learn from the labelled dishes that are not held out, and score every dish.
 
-    The run under ``output`` holds the model, and its ``quality`` per label on the held-out venues.
+    The run under ``output`` holds the model, its ``quality`` per label on the held-out venues, and any ``reports``
+    on the input.
     """
     dishes = store(derive(dish_figures(performance).join(labelled, ITEM, "left"), held_out=held_out), "dish-figures")
     given = case((f"label = '{label}'", f"labelled_{label}") for label in LABELS)
     with Run(dishes.sparkSession, output) as run:
+        run.write_all(reports, "json")
         model = LabelModel.train(dishes.where("labelled_star IS NOT NULL AND NOT held_out"), run)
         scored = model.score(dishes).selectExpr(*ITEM, "label", f"{given} AS reviewed", "held_out", "probability")
         tested = scored.where("held_out AND reviewed IS NOT NULL")

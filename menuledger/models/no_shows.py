@@ -115,11 +115,15 @@ class NoShowModel:
         return rows.selectExpr(*bookings.columns, f"{logistic.probability('log_odds')} AS probability")
 
 
-def train_and_test(bookings: DataFrame, test_from: date, output: str) -> DataFrame:
-    """Learn from the bookings before a date and score the rest. The run holds the model and its ``quality``."""
+def train_and_test(bookings: DataFrame, test_from: date, output: str, **reports: DataFrame) -> DataFrame:
+    """Learn from the bookings before a date and score the rest.
+
+    The run under ``output`` holds the model, its ``quality``, and any ``reports`` on the input.
+    """
     known = store(outcomes(bookings), "booking-outcomes")
     is_past = f"booking_datetime < TIMESTAMP_NTZ '{test_from.isoformat()}'"
     with Run(bookings.sparkSession, output) as run:
+        run.write_all(reports, "json")
         scored = store(NoShowModel.train(known.where(is_past), run).score(known.where(f"NOT {is_past}")), "scores")
         run.write("quality", logistic.quality(derive(scored, label="'lost'"), "lost"), "json")
         return scored

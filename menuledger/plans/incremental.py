@@ -40,6 +40,7 @@ class StoredMenu:
     therefore loses whenever it arrives.
     """
 
+    delivered = "menu_changes"
     _VALUES = ("category", "sell_price", "cost_per_unit", "gp_per_unit", "last_change_id", "effective_at")
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -84,6 +85,8 @@ class MonthlyItemTotals:
     A delivery adds its own sums, valued by the menu of the day, and earlier deliveries are never read again.
     """
 
+    delivered = "order_lines"
+
     def __init__(self, spark: SparkSession, location: str, menu: DataFrame, settings: Settings = DEFAULTS) -> None:
         schema = (
             "site_id bigint, year_month string, item_name string, line_count bigint, units_sold bigint,"

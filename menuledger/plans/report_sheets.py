@@ -11,6 +11,7 @@ from menuledger.operators.performance import BENCHMARK_COLUMNS, ITEM_COLUMNS
 from menuledger.operators.skew import lookup
 from menuledger.operators.validation import PROFILE_COUNTS
 from menuledger.plans.analysis import REPORT_GRAINS, Analysis
+from menuledger.sinks.runs import record_inputs
 from menuledger.sinks.stored_table import StoredTable, venue_buckets
 from menuledger.workspace import run_together
 
@@ -46,6 +47,7 @@ def export_report_sheets(analysis: Analysis, output: str, file_format: str = "pa
     """Refresh the nine sheets under ``output`` for the analysis's venues, keeping the rows of all other venues.
 
     Each sheet is a :class:`StoredTable` of Parquet or CSV. Returns the rows per venue and sheet, as read back.
+    The files behind each refresh, and any rejected records, are listed in a run under ``inputs``.
     """
     if file_format not in ("parquet", "csv"):
         raise ValueError("Sheets are written as 'parquet' or 'csv'")
@@ -53,5 +55,6 @@ def export_report_sheets(analysis: Analysis, output: str, file_format: str = "pa
     contents = sheets(analysis)
     writes = [partial(_replace_venues, contents[name], analysis, f"{output}/{name}", file_format) for name in contents]
     written = zip(contents, run_together(analysis.tables.spark, writes))
+    record_inputs(analysis.tables, output, analysis.settings)
     rows = union_all(sheet.selectExpr("site_id", f"'{name}' AS sheet") for name, sheet in written)
     return aggregate(rows, ["site_id", "sheet"], row_count="count(1)")

@@ -60,9 +60,21 @@ def conform_uploads(spark: SparkSession, location: str, output: str, settings: S
     return headers.header_report(records)
 
 
+def _till_files(spark: SparkSession, location: str) -> DataFrame:
+    return csv_records.decode_files(read_uploads(spark, location, default_kind="pos"), "pos")
+
+
 def gather_till_uploads(spark: SparkSession, location: str) -> DataFrame:
     """The records of all till exports at a location as nine text columns; in a plain folder, of every CSV file."""
-    return headers.till_records(csv_records.decode_files(read_uploads(spark, location, default_kind="pos"), "pos"))
+    return headers.till_records(_till_files(spark, location))
+
+
+def export_till_uploads(spark: SparkSession, location: str, output: str, file_format: str = "parquet") -> None:
+    """Write the records of :func:`gather_till_uploads` as ``pos_export``, in a run under ``output``."""
+    files = _till_files(spark, location)
+    with Run(spark, output) as run:
+        run.write("pos_export", headers.till_records(files), file_format)
+        run.write("input_files", input_files(location, files.select("file_id").distinct()), "json")
 
 
 def _as_tables(spark: SparkSession, records: DataFrame, venues: DataFrame) -> Tables:

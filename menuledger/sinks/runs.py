@@ -24,6 +24,7 @@ from menuledger import storage
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks import files
 from menuledger.sources.errors import InputError
+from menuledger.sources.tables import Tables
 from menuledger.version import VERSION
 from menuledger.workspace import CONCURRENT_JOBS
 
@@ -114,6 +115,13 @@ class Run:
         self._writes[name] = self._pool.submit(inheritable_thread_target(self._spark)(write))
 
 
+def record_inputs(inputs: Tables, output: str, settings: Settings) -> None:
+    """For a job that updates tables in place: write the reports on its inputs, if any, as a run under ``inputs``."""
+    if reports := inputs.input_reports():
+        with Run(inputs.spark, f"{output}/inputs", settings) as run:
+            run.write_all(reports, "json")
+
+
 def publish(spark: SparkSession, output: str, file_format: str, **tables: DataFrame) -> None:
     """Write some tables as one complete run."""
     with Run(spark, output) as run:

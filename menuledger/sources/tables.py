@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from datetime import date
 from functools import partial
@@ -86,7 +86,14 @@ class Tables:
     @classmethod
     def from_locations(cls, spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> Tables:
         """Open each given input, noting what was wrong with any of its files or records."""
-        given = {name: location for name, location in asdict(locations).items() if location}
+        return cls.from_exports(spark, asdict(locations), settings)
+
+    @classmethod
+    def from_exports(
+        cls, spark: SparkSession, locations: Mapping[str, str | None], settings: Settings = DEFAULTS
+    ) -> Tables:
+        """Like :meth:`from_locations`, for any of the raw tables by name."""
+        given = {name: location for name, location in locations.items() if location}
         readers = [partial(read_export, spark, location, name, settings) for name, location in given.items()]
         exports = dict(zip(given, run_together(spark, readers)))
         problems = union_given(export.problems for export in exports.values())

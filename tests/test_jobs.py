@@ -315,8 +315,11 @@ def test_till_files_of_different_layouts_are_gathered_and_prepared(spark, tmp_pa
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("Item,Category,Price,Quantity,Order Date\nPie,Mains,4,1,2023-05-01\n")
     (tmp_path / "in/b.csv").write_text("order date,quantity,price,category,item\n2023-05-02,1,5,Mains,Pie\n")
+    (tmp_path / "in/c.xlsx").write_text("not read")
     assert cli.main(["gather-tills", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "gathered")]) == 0
     gathered = results(spark, tmp_path / "gathered") / "pos_export"
+    files = {row["file_name"]: row["read"] for row in written_json(gathered.parent / "input_files")}
+    assert files == {"a.csv": True, "b.csv": True, "c.xlsx": False}
     assert cli.main(["prepare-till", "--input", str(gathered), "--output", str(tmp_path)]) == 0
     assert [row["sell_price"] for row in written_csv(results(spark, tmp_path) / "menu")] == ["4.5"]
 
@@ -327,3 +330,15 @@ def test_a_model_is_trained_and_applied_from_the_command_line(spark, tricky_fold
     assert cli.main(["score-no-shows", *bookings, "--model", model, "--output", str(tmp_path), "--format", "csv"]) == 0
     scored = written_csv(results(spark, tmp_path) / "scored_bookings")
     assert scored and all(0 < float(row["probability"]) < 1 for row in scored)
+    for output in (tmp_path / "model", tmp_path):
+        assert [row["source"] for row in written_json(results(spark, output) / "input_files")] == ["bookings"]
+
+
+def test_dish_labels_are_learnt_and_applied_from_the_command_line(spark, sample_folder, tmp_path):
+    inputs = [f"--menu={sample_folder}/menu_rows.parquet", f"--sales={sample_folder}/order_lines.parquet"]
+    labels, model = f"--labels={sample_folder}/item_labels.parquet", tmp_path / "model"
+    assert cli.main(["train-labels", *inputs, labels, f"--output={model}"]) == 0
+    assert cli.main(["score-labels", *inputs, f"--model={model}", f"--output={tmp_path}", "--format=csv"]) == 0
+    assert written_csv(results(spark, tmp_path) / "scored_dishes")
+    for output, sources in ((model, {"menu", "sales", "item_labels"}), (tmp_path, {"menu", "sales"})):
+        assert {row["source"] for row in written_json(results(spark, output) / "input_files")} == sources
