@@ -8,19 +8,24 @@ rest; expectation-maximisation makes it as likely as possible. Texts are then sc
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from menuledger import storage
 from menuledger.llm import packed
 from menuledger.llm.corpus import DOC_KEY, texts_of
-from menuledger.llm.ngram_counts import BLOCK_BYTES, SHARD_TOKENS, CountedCorpus, CountedTokens, Part, counted
+from menuledger.llm.count_tables import CountTables
+from menuledger.llm.ngram_counts import BLOCK_BYTES, SHARD_TOKENS, CountedCorpus, CountedTokens, Part, Totals, counted
 from menuledger.llm.tasks import Batches, map_batches
 from menuledger.operators.frames import aggregate, derive
+from menuledger.sinks.runs import Run, latest_run, run_record
 from menuledger.workspace import store, stored
 
 BUCKETS = 64
@@ -144,6 +149,23 @@ def _score(tokens: CountedTokens, weights: np.ndarray) -> pa.Table:
     )
 
 
+@contextmanager
+def _learnt(docs: DataFrame, training: str, model: Interpolation) -> Iterator[tuple[CountedCorpus, np.ndarray]]:
+    """All documents with the counts of the training text, and the weights."""
+    learning_part = f"IF(pmod(xxhash64({DOC_KEY}), {model.deleted_one_in}) = 0, {Part.DELETED}, {Part.RETAINED})"
+    texts = texts_of(docs, f"IF({training}, {learning_part}, {Part.UNSEEN}) AS part")
+    with (
+        packed.bulky_rows(docs.sparkSession),
+        counted(texts, model.order, model.block_bytes, model.shard_tokens) as (corpus, deleted),
+    ):
+        yield corpus, _learn_weights(deleted, model)
+
+
+def _scores(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
+    scores = store(corpus.map(partial(_score, weights=weights), _SCORES), "scores")
+    return derive(scores, perplexity="pow(10, -score / n_tokens)")
+
+
 def score_documents(docs: DataFrame, training: str = "TRUE", model: Interpolation = Interpolation()) -> Scoring:
     """Score every document with a model learnt from those that meet the condition ``training``.
 
@@ -156,12 +178,40 @@ def score_documents(docs: DataFrame, training: str = "TRUE", model: Interpolatio
     text every token is the unknown one and both scores are 0; without a deleted document all weights are one half.
     Documents that were learnt from score far better than others, so compare like with like.
     """
-    learning_part = f"IF(pmod(xxhash64({DOC_KEY}), {model.deleted_one_in}) = 0, {Part.DELETED}, {Part.RETAINED})"
-    texts = texts_of(docs, f"IF({training}, {learning_part}, {Part.UNSEEN}) AS part")
-    with (
-        packed.bulky_rows(docs.sparkSession),
-        counted(texts, model.order, model.block_bytes, model.shard_tokens) as (corpus, deleted),
-    ):
-        weights = _learn_weights(deleted, model)
-        scores = store(corpus.map(partial(_score, weights=weights), _SCORES), "scores")
-    return Scoring(derive(scores, perplexity="pow(10, -score / n_tokens)"), weights)
+    with _learnt(docs, training, model) as (corpus, weights):
+        return Scoring(_scores(corpus, weights), weights)
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """A model that is learnt once and kept, so that later crawls are scored alike and without the training text."""
+
+    settings: Interpolation
+    counts: CountTables
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, docs: DataFrame, output: str, settings: Interpolation = Interpolation()) -> NgramModel:
+        """Learn from all the documents, into a new run under ``output``. Until that is complete, the last one holds."""
+        with Run(docs.sparkSession, output) as run, _learnt(docs, "TRUE", settings) as (corpus, weights):
+            counts = CountTables.write(corpus, f"{run.folder}/counts", settings.order, settings.shard_tokens)
+            run.record.update(settings=asdict(settings), weights=weights.tolist())
+            run.record.update(shards=counts.shards, totals=counts.totals._asdict())
+        return cls(settings, counts, weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> NgramModel:
+        """The latest complete model under ``output``. Its counts stay in their files."""
+        folder = storage.qualified(spark, latest_run(spark, output))
+        record = run_record(spark, folder)
+        settings = Interpolation(**record["settings"])
+        counts = CountTables(f"{folder}/counts", settings.order, record["shards"], Totals(**record["totals"]))
+        return cls(settings, counts, np.array(record["weights"]))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """What :func:`score_documents` gives each row, odd ones included, but for the column ``trained``."""
+        with (
+            packed.bulky_rows(docs.sparkSession),
+            self.counts.counted(texts_of(docs), self.settings.block_bytes) as corpus,
+        ):
+            return _scores(corpus, self.weights).drop("trained")

@@ -8,7 +8,7 @@ them up and answers each block in the order asked. However common an n-gram is,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
@@ -96,6 +96,13 @@ def _blocks(batches: Batches, block_bytes: int) -> Batches:
             yield _block(docs.filter(pc.equal(docs["part"], part)), part)
 
 
+def token_blocks(texts: DataFrame, block_bytes: int) -> AbstractContextManager[DataFrame]:
+    """``texts`` (``doc_id``, ``text``, ``part``) as a passing table with one row per ``block`` of documents."""
+    gathered = map_batches(texts, partial(_blocks, block_bytes=block_bytes), _BLOCKS)
+    # Blocks are numbered as they are stored, so a task that is run again cannot change a number in use.
+    return stored(derive(gathered, block="monotonically_increasing_id()"), "token-blocks")
+
+
 def _ngram_hashes(block: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
     """For n = 1, 2, ...: the hash of the n-gram that ends at each token. Before a document lie start marks."""
     firsts = offsets_of(packed.unpack_numbers(block["lengths"]))[:-1]
@@ -124,6 +131,11 @@ def _ask(batches: Batches, n: int, shards: int) -> Batches:
         )
 
 
+def questions_of(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """For each ``block`` and ``shard``: the sorted ``hashes`` of the block's n-grams there, and its own ``counts``."""
+    return map_batches(blocks.drop("doc_ids"), partial(_ask, n=n, shards=shards), _QUESTIONS)
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     """Only blocks of the deleted part are told the retained counts. The first answer has the shard's types."""
     data, byte_offsets = packed.joined_bytes(questions["hashes"])
@@ -181,15 +193,12 @@ def counted(
     Gives the whole corpus with the counts of the training text, and the deleted part with those of the retained one.
     """
     with ExitStack() as tables:
-        gathered = map_batches(texts, partial(_blocks, block_bytes=block_bytes), _BLOCKS)
-        # Blocks are numbered as they are stored, so a task that is run again cannot change a number in use.
-        blocks = tables.enter_context(stored(derive(gathered, block="monotonically_increasing_id()"), "token-blocks"))
+        blocks = tables.enter_context(token_blocks(texts, block_bytes))
         sizes = aggregate(blocks, ["part"], documents="sum(size(doc_ids))", tokens="sum(n_tokens)").collect()
         shards = packed.shard_count(texts.sparkSession, sum(size.tokens for size in sizes), shard_tokens)
 
         def answered(n: int) -> DataFrame:
-            questions = map_batches(blocks.drop("doc_ids"), partial(_ask, n=n, shards=shards), _QUESTIONS)
-            replies = derive(map_shards(questions, _answer, _ANSWERS), n=str(n))
+            replies = derive(map_shards(questions_of(blocks, n, shards), _answer, _ANSWERS), n=str(n))
             return tables.enter_context(stored(replies, "ngram-counts"))
 
         def totals(types: int | None, *parts: Part) -> Totals:

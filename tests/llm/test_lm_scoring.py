@@ -11,11 +11,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from menuledger.llm import queries
 from menuledger.llm.corpus import DOC_KEY
-from menuledger.llm.lm_scoring import Interpolation, score_documents
+from menuledger.llm.lm_scoring import Interpolation, NgramModel, Scoring, score_documents
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, in_order, sample_rows, tuples
+from tests.support import Stopped, stop_before_commit
 
 SMALL_TASKS = Interpolation(deleted_one_in=3, block_bytes=600, shard_tokens=150)
 WORDS = "the soup is hot cold and bread fresh".split()
@@ -121,6 +124,30 @@ def test_the_query_agrees_with_its_sql_and_beats_the_unigram_model_on_held_out_t
     assert scores.where("held_out").selectExpr("sum(score) > sum(base_score)").first()[0]
 
 
+def test_a_kept_model_scores_like_the_plain_one_after_it_has_been_moved(spark, cluster, odd_docs, no_docs, tmp_path):
+    rows = list(enumerate(chained_texts(120)))
+    training, later = rows[20:], [*rows[:30], (-1, "THE\tSoup\x0bis\xa0hot, Été  never seen")]
+    fitted = NgramModel.fit(documents(spark, training), str(tmp_path / "new"), replace(SMALL_TASKS, max_iterations=2))
+    model = NgramModel.load(cluster, str((tmp_path / "new").rename(tmp_path / "kept model")))
+    assert np.array_equal(model.weights, fitted.weights)
+    for docs, scored in ((documents(cluster, later), later), (odd_docs, ODD_ROWS), (no_docs, [])):
+        assert_scored_plainly(Scoring(model.score(docs), model.weights), scored, [text for _, text in training])
+
+
+def test_a_stopped_fit_leaves_the_last_model_and_a_lost_shard_is_an_error(spark, no_docs, tmp_path, monkeypatch):
+    docs, unigrams = documents(spark, [(1, "two words")]), Interpolation(order=1, max_iterations=1)
+    NgramModel.fit(no_docs, str(tmp_path), unigrams)
+    stop_before_commit(monkeypatch, "_COMPLETE")
+    with pytest.raises(Stopped):
+        NgramModel.fit(docs, str(tmp_path), unigrams)
+    untaught = NgramModel.load(spark, str(tmp_path))
+    assert tuples(untaught.score(docs)) == [(1, 3, 0, 0, 0, 0, 1)]
+    for shard in tmp_path.glob("run-000001/counts/*/*.parquet"):
+        shard.unlink()
+    with pytest.raises((PySparkException, Py4JJavaError), match="FileNotFoundError"):
+        untaught.score(docs)
+
+
 def test_odd_rows(odd_docs):
     scoring = score_documents(odd_docs, "lang = 'en'", Interpolation(max_iterations=2))
     assert_scored_plainly(scoring, ODD_ROWS, [text for _, text, lang, _ in ODD_ROWS if lang == "en"])
