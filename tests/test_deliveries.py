@@ -10,7 +10,7 @@ from menuledger.operators.fingerprints import venue_fingerprints
 from menuledger.plans.gated_publishing import Publication
 from menuledger.sinks.runs import run_record
 from menuledger.sinks.stored_table import StoredTable
-from tests.support import Stopped, by_key, results, stop_before_commit, written_json
+from tests.support import Stopped, by_key, results, sale, stop_before_commit, write_tables, written_json
 
 MENU = "Item,Category,Price,Cost\nPie,Mains,10,4\nTea,Drinks,2,1\n"
 HEADER = "site_id,Date,Item,Qty\n"
@@ -107,6 +107,15 @@ def test_a_run_records_its_files_its_rejects_and_its_settings(spark, command, tm
     assert run_record(spark, str(run))["settings"]["elasticity"] == -0.5
 
 
+def test_a_feed_job_records_the_menu_that_it_read(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "menu.csv").write_text(MENU)
+    feed = write_tables(tmp_path / "feed", order_lines=[sale("Pie", 2)])
+    options = [f"--input={feed}", f"--menu={tmp_path}/menu.csv", f"--output={tmp_path}/out"]
+    assert cli.main(["follow", "--job=takings", *options]) == 0
+    assert by_name(results(spark, tmp_path / "out/inputs") / "input_files", "read") == {"menu.csv": True}
+
+
 def test_a_venue_is_checked_again_once_its_faulty_file_is_withdrawn(spark, command, tmp_path):
     def status():
         assert command("publish", "--publish-from=0") == 0
