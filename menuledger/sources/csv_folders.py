@@ -6,14 +6,17 @@ with a line break inside a quoted field are shuffled, to be joined into records.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
 from menuledger.operators.bloom import possible_files
-from menuledger.operators.frames import aggregate, derive, derive_once, union_all, union_given
+from menuledger.operators.frames import aggregate, derive, derive_once, union_all
 from menuledger.operators.skew import lookup
-from menuledger.sources import discovery, quoted_lines
+from menuledger.sources import discovery, packed_files, quoted_lines
 from menuledger.sources.csv_records import split_fields
+from menuledger.sources.errors import unreadable_file
 from menuledger.workspace import store
 
 CSV_ENDINGS = tuple(f"{kind}{packing}" for kind in (".csv", ".txt") for packing in ("", ".gz", ".bz2"))
@@ -38,8 +41,9 @@ def _decoded(line: str) -> str:
     return f"IF(is_utf8, {line}, decode(CAST({line} AS binary), 'ISO-8859-1'))"
 
 
-def _multi_line_records(spark: SparkSession, location: str, files: DataFrame) -> DataFrame:
-    text = possible_files(_text(spark, location, "\n"), files).selectExpr(_FILE, f"{_SPLIT} AS split", "value")
+def _multi_line_records(spark: SparkSession, location: str, files: DataFrame, damaged: DataFrame) -> DataFrame:
+    sound = discovery.without_files(_text(spark, location, "\n"), damaged)
+    text = possible_files(sound, files).selectExpr(_FILE, f"{_SPLIT} AS split", "value")
     lines = lookup(quoted_lines.numbered_lines(text), files.select("file"), ["file"], "left_semi", files)
     return lookup(quoted_lines.whole_records(lines), files, ["file"], "inner", files)
 
@@ -49,16 +53,16 @@ def _with_whole_headers(spark: SparkSession, location: str, files: DataFrame) ->
     broken = files.where(f"spans_lines AND header_line RLIKE {quoted_lines.LEAVES_FIELD_OPEN}")
     if broken.isEmpty():
         return files
-    records = _multi_line_records(spark, location, broken).where("value <> ''")
+    records = _multi_line_records(spark, location, broken, files.where("damaged")).where("value <> ''")
     firsts = aggregate(records, ["file"], whole=f"min_by({_decoded('value')}, line_no)")
     return store(derive(files.join(firsts, "file", "left"), header_line="coalesce(whole, header_line)"), "csv-files")
 
 
-def describe_files(spark: SparkSession, location: str) -> DataFrame:
-    """Each CSV ``file`` at a location: its ``header``, whether it ``is_utf8`` and whether a record ``spans_lines``."""
+def _described(text: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every listed file, even one without lines, with what one pass over the text says about it."""
     place = f"IF(value = '', NULL, struct({_SPLIT}, monotonically_increasing_id())) AS place"
     files = aggregate(
-        _text(spark, location).selectExpr(_FILE, "value", place, """contains(value, '"') AS has_quote"""),
+        text.selectExpr(_FILE, "value", place, """contains(value, '"') AS has_quote"""),
         ["file"],
         is_utf8="NOT array_contains(collect_set(is_valid_utf8(value)), FALSE)",
         spans_lines=(
@@ -68,9 +72,24 @@ def describe_files(spark: SparkSession, location: str) -> DataFrame:
         header_line="min_by(CAST(value AS binary), place)",
         row_count="count(1)",
     )
-    empty = discovery.Listing(spark, location, name_pattern(spark, location)).empty
-    described = union_given([files, empty and empty.select("file")])
-    decoded = store(derive(described, header_line=_decoded("CAST(header_line AS string)")), "csv-files")
+    described = files.join(listed, "file", "full")
+    return store(derive(described, header_line=_decoded("CAST(header_line AS string)")), "csv-files")
+
+
+def describe_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each CSV ``file`` at a location: its ``header``, whether it ``is_utf8`` and whether a record ``spans_lines``.
+
+    One that cannot be unpacked is ``damaged`` and has no header. Such files are searched for only once one is met.
+    """
+    listing, text = discovery.Listing(spark, location, name_pattern(spark, location)), _text(spark, location)
+    listed = listing.files().select("file")
+    try:
+        decoded = _described(text, derive(listed, damaged="FALSE"))
+    except (PySparkException, Py4JJavaError) as error:
+        if not unreadable_file(error):
+            raise
+        damaged = store(packed_files.damaged_files(listing), "damaged-files")
+        decoded = _described(discovery.without_files(text, damaged), listed.join(damaged, "file", "left").fillna(False))
     header = f"coalesce({split_fields('header_line')}, array())"
     return derive(_with_whole_headers(spark, location, decoded).drop("whole"), header=header)
 
@@ -79,10 +98,11 @@ def read_records(spark: SparkSession, location: str, files: DataFrame) -> DataFr
     """Every record's ``fields`` and a ``row_no`` that rises within its file, beside that file's row of ``files``.
 
     ``files`` is :func:`describe_files`, stored, with any further columns. Empty lines and repeats of the header line
-    are not records.
+    are not records, and a damaged file has none.
     """
-    plain, spanning, text = files.where("NOT spans_lines"), files.where("spans_lines"), _text(spark, location)
-    groups = [] if spanning.isEmpty() else [_multi_line_records(spark, location, spanning)]
+    plain, spanning, damaged = map(files.where, ("NOT spans_lines", "spans_lines", "damaged"))
+    text = discovery.without_files(_text(spark, location), damaged)
+    groups = [] if spanning.isEmpty() else [_multi_line_records(spark, location, spanning, damaged)]
     opened = possible_files(text, plain) if groups else text
     lines = opened.selectExpr(_FILE, "monotonically_increasing_id() AS line_no", "value")
     groups.append(lookup(lines, plain, ["file"], "inner", files))

@@ -44,6 +44,15 @@ def as_pattern(spark: SparkSession, location: str) -> str:
     return parent + "/{" + name.replace(",", r"\,") + "}"
 
 
+def without_files(scan: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """A plain scan that leaves unopened each ``file`` of ``unwanted``, up to a batch of them.
+
+    Spark skips files only by a filter that it can evaluate while planning, so their hashes become a literal.
+    """
+    hashes = [str(row[0]) for row in unwanted.orderBy("file").selectExpr("xxhash64(file)").take(FILES_PER_BATCH)]
+    return scan.where(f"xxhash64(_metadata.file_path) NOT IN ({', '.join(hashes)})") if hashes else scan
+
+
 def file_stream(spark: SparkSession, schema: str | StructType, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every file exactly once, whatever its time."""
     return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)

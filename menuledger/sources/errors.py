@@ -8,6 +8,6 @@ class InputError(Exception):
 
 
 def unreadable_file(error: Exception) -> str | None:
-    """The file that one of Spark's errors says it could not read, if that is what it says."""
+    """The file that one of Spark's errors says it could not read, if that is what it says, spelt as scans do."""
     named = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.\s", str(error))
-    return named and named[1]
+    return named and re.sub("^([^/]+:)///", r"\1/", named[1])

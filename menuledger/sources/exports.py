@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
-from menuledger.functions.sql import case, joined_labels, literal, literals
+from menuledger.functions.sql import case, first_label, joined_labels, literal, literals
 from menuledger.functions.text import strip
 from menuledger.functions.times import parse_time
 from menuledger.operators.frames import aggregate, derive
@@ -43,6 +43,7 @@ LOOSE_HEADERS = {
     "bookings": {"source": "booking_source"},
 }
 OVER_LONG = "too many fields"
+NOT_UNPACKED = "cannot be unpacked"
 _SITE_IN_PATH = "nullif(regexp_extract(file, '.*/site_id=([^/]+)/'), '')"
 _log = logging.getLogger(__name__)
 
@@ -54,9 +55,10 @@ class Export:
     ``problems`` has the records that were set aside or lost a value: ``source``, ``site_id``, ``file``, ``problem``,
     whether the record was ``loaded`` and its ``fields``. ``faults`` has each venue's files that lack required columns:
     ``source``, ``site_id``, ``file``, ``missing_columns``, ``available_columns`` and whether it is ``unreadable``
-    altogether, as an empty file or a saved error page is. Each is None if it would be empty.
+    altogether, as an empty file, a saved error page or a damaged archive is. Each is None if it would be empty.
 
-    ``files`` has every ``file`` at the location, with its ``source``, its ``file_size`` and whether it was ``read``.
+    ``files`` has every ``file`` at the location, with its ``source``, its ``file_size``, whether it was ``read``, and
+    the ``reason`` if not.
     """
 
     rows: DataFrame
@@ -196,9 +198,21 @@ def _csv_records(spark: SparkSession, location: str, table: _Table, files: DataF
     )
 
 
-def _read_csv(spark: SparkSession, location: str, table: _Table) -> Export:
+def _damaged_files(files: DataFrame, table: _Table) -> DataFrame | None:
+    """The files that cannot be unpacked, if there are any. Each becomes a fault of the venue in its path.
+
+    Any other could hold rows of every venue, or would fail none, so that to go on would understate the results.
+    """
+    damaged = files.where("damaged")
+    if damaged.isEmpty():
+        return None
+    if uncharged := damaged.where(f"{_SITE_IN_PATH} IS NULL OR size(missing_columns) = 0").orderBy("file").first():
+        raise InputError(f"{uncharged.file} cannot be read")
+    return damaged.select("file", "damaged")
+
+
+def _read_csv(spark: SparkSession, location: str, table: _Table, files: DataFrame) -> Export:
     """The text is split once; all that follows reads the stored records."""
-    files = _csv_files(spark, location, table)
     records = store(_csv_records(spark, location, table, files), "csv-records")
     sites = records.where("loaded AND site_id IS NOT NULL").select("file", "site_id").distinct()
     noted, incomplete = records.where("problem IS NOT NULL"), files.where("size(missing_columns) > 0")
@@ -215,13 +229,15 @@ def _read_csv(spark: SparkSession, location: str, table: _Table) -> Export:
     return Export(records.where("loaded").select(*table.types), problems, faults)
 
 
-def _accounted(everything: Listing, n_ignored: int, table: _Table) -> DataFrame:
+def _accounted(files: DataFrame, table: _Table, n_ignored: int = 0, damaged: DataFrame | None = None) -> DataFrame:
     """Every file of an input, after a warning if any is ignored for its name."""
-    is_read = "TRUE"
+    is_csv = "TRUE"
     if n_ignored:
         _log.warning("The %s input has %d file(s) that are not named as CSV and were ignored", table.kind, n_ignored)
-        is_read = " OR ".join(f"endswith(lower(file), '{ending}')" for ending in csv_folders.CSV_ENDINGS)
-    return everything.files().selectExpr(f"'{table.kind}' AS source", "file", "file_size", f"{is_read} AS read")
+        is_csv = " OR ".join(f"endswith(lower(file), '{ending}')" for ending in csv_folders.CSV_ENDINGS)
+    marked = files.join(damaged, "file", "left") if damaged else derive(files, damaged="FALSE")
+    judged = derive(marked, reason=first_label({NOT_UNPACKED: "damaged", "not named as CSV": f"NOT ({is_csv})"}))
+    return judged.selectExpr(f"'{table.kind}' AS source", "file", "file_size", "reason IS NULL AS read", "reason")
 
 
 def read_export(spark: SparkSession, location: str, table: str, settings: Settings = DEFAULTS) -> Export:
@@ -240,8 +256,11 @@ def read_export(spark: SparkSession, location: str, table: str, settings: Settin
         raise InputError(f"There is {'both CSV and Parquet' if n_csv else 'no CSV or Parquet file'} at {location}")
     try:
         wanted = _Table(table, settings)
-        export = (_read_csv if n_csv else _read_parquet)(spark, location, wanted)
-        return replace(export, files=_accounted(everything, n_csv and everything.count - n_csv, wanted))
+        if has_parquet:
+            return replace(_read_parquet(spark, location, wanted), files=_accounted(everything.files(), wanted))
+        files = _csv_files(spark, location, wanted)
+        accounted = _accounted(everything.files(), wanted, everything.count - n_csv, _damaged_files(files, wanted))
+        return replace(_read_csv(spark, location, wanted, files), files=accounted)
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"{unreadable_file(error) or location} cannot be read") from error
 

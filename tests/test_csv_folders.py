@@ -1,5 +1,6 @@
 """A folder of CSV files in which every venue's export is faulty in its own way. The files are made up for the test."""
 
+import bz2
 import csv
 import gzip
 import random
@@ -140,6 +141,41 @@ def test_a_file_that_cannot_be_unpacked_is_named(spark, tmp_path):
         read_export(spark, str(tmp_path), "order_lines")
 
 
+@pytest.fixture
+def packed_estate(tmp_path):
+    """Venues 1 to 3 pack their sales soundly. The others' are cut off, no archive at all, or of no content."""
+    many = (SALES + "".join(f"2024-03-01,Dish {no * 7919 % 100_003},1\n" for no in range(40_000))).encode()
+    sales = {
+        "1/a.csv.gz": gzip.compress(SALES.encode()),
+        "2/A.CSV.GZ": gzip.compress((SALES + ',"Two\nlines",0\n').encode()),
+        "3/a.txt.bz2": bz2.compress(SALES.encode()),
+        "4/a.csv": SALES.encode(),
+        "4/b.csv.gz": gzip.compress(many)[:-9000],
+        "5/a.csv.bz2": bz2.compress(many, 1)[:-9000],
+        "6/a.csv.gz": b"<html>502 Bad Gateway</html>",
+        "7/a.csv.gz": gzip.compress(b""),
+    }
+    menus = {f"{site}/menu.csv": MENU.encode() for site in range(1, 8)}
+    for kind, files in (("sales", sales), ("menu", menus)):
+        for name, content in files.items():
+            (tmp_path / kind / f"site_id={name}").parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / kind / f"site_id={name}").write_bytes(content)
+    return Locations(str(tmp_path / "menu"), str(tmp_path / "sales"))
+
+
+def test_nothing_is_loaded_from_a_venues_file_that_breaks_off(cluster, packed_estate):
+    export = read_export(cluster, packed_estate.order_lines, "order_lines")
+    assert by_key(export.rows.groupBy("site_id").count(), "site_id", "count") == {1: 100, 2: 101, 3: 100, 4: 100}
+    assert by_key(export.faults, "site_id", "unreadable") == dict.fromkeys((4, 5, 6, 7), True)
+    unread = {row["file"].rpartition("=")[2]: row["reason"] for row in rows_of(export.files.where("NOT read"))}
+    assert unread == dict.fromkeys(("4/b.csv.gz", "5/a.csv.bz2", "6/a.csv.gz"), "cannot be unpacked")
+
+
+def test_a_file_that_cannot_be_unpacked_fails_only_its_own_venue(spark, packed_estate, tmp_path):
+    passed = by_key(check_health(spark, packed_estate, str(tmp_path / "health")), "site_id", "passed")
+    assert passed == {site: site <= 3 for site in range(1, 8)}
+
+
 def test_every_file_is_read_or_listed_as_ignored(spark, tmp_path):
     bad = ("Order Date,Item Name,Qty\n" + "not a date,Burger,1\n" * 400).encode()
     files = {"jan.csv": SALES.encode(), "FEB.CSV": bad, "mar.csv.gz": gzip.compress(bad), "apr.xlsx": b"", "x.tmp": bad}
