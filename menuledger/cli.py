@@ -108,6 +108,7 @@ _OPTIONS = {
     "job": ("what to keep current", {"choices": tuple(FEED_JOBS)}),
     "every": ("keep running, with a batch at this interval, such as '1 minute'", {}),
     "files-per-batch": ("most files in one batch", {"type": int, "default": FILES_PER_BATCH}),
+    "max-damaged": ("most damaged files that may wait for a replacement", {"type": int, "default": 0}),
     "test-from": ("first day of the bookings to test on, as yyyy-mm-dd", {"type": date.fromisoformat}),
     "name": ("the query to run: %(choices)s", {"choices": tuple(all_queries()), "metavar": "NAME"}),
     "settings": ("JSON file of settings", {"type": _settings_file, "default": DEFAULTS}),
@@ -280,7 +281,7 @@ def _follow(spark: SparkSession, args: Namespace) -> int:
     inputs = _inputs(spark, args)
     job = FEED_JOBS[args.job](spark, args.output, _menu(inputs), args.settings)
     record_inputs(inputs, args.output, args.settings)
-    return UNFIT if follow(Feed(spark, args.input, job, args.files_per_batch), args.every) else 0
+    return UNFIT if follow(Feed(spark, args.input, job, args.files_per_batch, args.max_damaged), args.every) else 0
 
 
 def _train_no_shows(spark: SparkSession, args: Namespace) -> None:
@@ -345,7 +346,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str,
     "prepare-foreign": (_prepare_foreign, "input output", "policy settings"),
     "update-menu": (_update_menu, "changes output", "menu delivery settings"),
     "update-totals": (_update_totals, "menu sales output", "delivery settings"),
-    "follow": (_follow, "job input menu output", "every files-per-batch settings"),
+    "follow": (_follow, "job input menu output", "every files-per-batch max-damaged settings"),
     "train-no-shows": (_train_no_shows, "bookings test-from output", "settings"),
     "score-no-shows": (_score_no_shows, "model bookings output", "format settings"),
     "train-labels": (_train_labels, "menu sales labels output", "waste settings"),

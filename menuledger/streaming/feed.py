@@ -17,7 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger import storage
-from menuledger.functions.sql import first_label
+from menuledger.functions.sql import first_label, literal, literals
 from menuledger.operators.bloom import possible_files
 from menuledger.operators.frames import derive
 from menuledger.operators.skew import lookup
@@ -26,6 +26,7 @@ from menuledger.sinks.stored_table import Batch
 from menuledger.sources import discovery
 from menuledger.sources.errors import InputError, unreadable_file
 from menuledger.sources.schemas import SCHEMAS
+from menuledger.streaming.set_aside import SetAside
 from menuledger.workspace import store, stored, temporary_folder
 
 FEED_ENDING = ".parquet"
@@ -33,6 +34,7 @@ REPLAY_BATCHES = 3
 MIN_LINES_PER_FILE = 25_000
 _NAMES = discovery.endings_pattern([FEED_ENDING])
 _LANDED = "landed_at"
+_FILE = "_metadata.file_path"
 _log = logging.getLogger(__name__)
 
 
@@ -50,23 +52,34 @@ class FeedJob(Protocol):
 
 @dataclass(frozen=True)
 class Feed:
-    """The feed at ``location``, as one ``job`` has seen it."""
+    """The feed at ``location``, as one ``job`` has seen it. The job goes on past up to ``max_damaged`` files."""
 
     spark: SparkSession
     location: str
     job: FeedJob
     files_per_batch: int = discovery.FILES_PER_BATCH
+    max_damaged: int = 0
+
+    def __post_init__(self) -> None:
+        if self.max_damaged < 0:
+            raise ValueError("The number of damaged files to go on past cannot be negative")
 
     def catch_up(self) -> None:
         """Give the job all files that it has not had. A call that was interrupted is simply made again.
 
-        A damaged file stops the job, by name, until it is replaced or emptied. To skip it could lose lines unnoticed.
+        A damaged file is set aside whole, tried again by every call, and counts once when it has been replaced. More
+        than ``max_damaged`` of them stop the job, by name, until they are replaced, emptied or withdrawn.
         """
         if not storage.exists(self.spark, self.location):
             raise InputError(f"There is no feed at {self.location}")
-        inbox = self._land()
-        for landed_at in sorted(self._numbers("inbox") - self._numbers("taken")):
-            self.job.process(inbox.where(f"{_LANDED} = {landed_at}").drop(_LANDED), Batch("feed", landed_at))
+        inbox = self._land_sound_files()
+        self._land_replaced_files()
+        recovered = self._aside.batches()
+        for landed_at in sorted((self._numbers("inbox") | recovered) - self._numbers("taken")):
+            lines = inbox.where(f"{_LANDED} = {landed_at}").drop(_LANDED)
+            if landed_at in recovered:
+                lines = self.spark.read.schema(lines.schema).parquet(self._aside.batch_folder(landed_at))
+            self.job.process(lines, Batch("feed", landed_at))
             storage.write_bytes(self.spark, self._own(f"taken/{landed_at}"), b"")
         batches = max(self._numbers("checkpoint/commits"), default=-1) + 1
         if batches not in self._numbers("caught_up"):
@@ -76,18 +89,24 @@ class Feed:
         """Each ``file`` of the feed whose lines may not all be in the job's tables, with its ``problem``.
 
         A file is 'not_parquet' by its name, 'empty', or 'changed' since it was read; to be read, it must be delivered
-        again under a new name. So must one 'in_subfolder'. One that is just 'unread' waits for the next catch-up.
+        again under a new name. So must one 'in_subfolder'. One that is just 'unread' waits for the next catch-up, and
+        a 'damaged' one for a sound file in its place.
         """
-        batches = max(self._numbers("caught_up"), default=0)
-        consumed = discovery.logged_files(self.spark, self._own("checkpoint")).where(f"batch < {batches}")
-        delivered = discovery.with_problems(discovery.Listing(self.spark, self.location).files(), consumed, "modified")
+        batches, last_taken = (max(self._numbers(folder), default=0) for folder in ("caught_up", "taken"))
+        streamed = discovery.logged_files(self.spark, self._own("checkpoint")).where(f"batch < {batches}").drop("batch")
+        aside, files = self._aside.files(last_taken), discovery.Listing(self.spark, self.location).files()
+        consumed = streamed.join(aside, "file", "left_anti").unionByName(aside)
+        marked = files.join(aside.selectExpr("file", "modified IS NULL AS waiting"), "file", "left")
+        delivered = discovery.with_problems(marked, consumed, "modified")
         below_feed = f"substr({discovery.unescaped('file')}, {len(storage.qualified(self.spark, self.location)) + 1})"
         reasons = {
             "not_parquet": f"NOT endswith(lower(file), '{FEED_ENDING}')",
             "empty": "file_size = 0",
+            "damaged": "waiting",
             "in_subfolder": f"problem = 'unread' AND {below_feed} RLIKE '/[^/=]+/'",
         }
-        return derive(delivered, problem=f"coalesce({first_label(reasons)}, problem)").dropna(subset="problem")
+        judged = derive(delivered, problem=f"coalesce({first_label(reasons)}, problem)")
+        return judged.dropna(subset="problem").drop("waiting")
 
     def unread_lines(self) -> DataFrame:
         """The till lines of the sound files that the job has not had, each with its ``file`` and ``problem``."""
@@ -97,23 +116,51 @@ class Feed:
         return lookup(opened.selectExpr("*", "_metadata.file_path AS file"), missed, ["file"], "inner")
 
     def taken_folders(self) -> list[str]:
-        """The inbox's batches that the job has taken in. Nothing reads them again, so they can be cleared."""
-        taken = sorted(self._numbers("inbox") & self._numbers("taken"))
-        return [self._own(f"inbox/{_LANDED}={landed_at}") for landed_at in taken]
-
-    def _land(self) -> DataFrame:
+        """The landed batches that the job has taken in. Nothing reads them again, so they can be cleared."""
+        taken = self._numbers("taken")
+        streamed = [self._own(f"inbox/{_LANDED}={landed_at}") for landed_at in sorted(self._numbers("inbox") & taken)]
+        recovered = map(self._aside.batch_folder, sorted(self._aside.batches() & taken))
+        return streamed + [folder for folder in recovered if storage.exists(self.spark, folder)]
+
+    @property
+    def _aside(self) -> SetAside:
+        return SetAside(self.spark, self._own("set_aside"))
+
+    def _land_sound_files(self) -> DataFrame:
+        """:meth:`_land` without the damaged files. A batch that meets one commits nothing, and is run again."""
+        for _ in range(self.max_damaged + 1):
+            waiting = self._aside.waiting()
+            try:
+                return self._land(waiting)
+            except StreamingQueryException as error:
+                damaged, failure = unreadable_file(error), error
+                if not damaged or damaged in waiting:
+                    raise
+                self._aside.add(damaged)
+        raise InputError(f"{damaged} cannot be read") from failure
+
+    def _land_replaced_files(self) -> None:
+        """Try again each file that was set aside and still has content."""
+        if not (waiting := self._aside.waiting()):
+            return
+        scan = self.spark.read.schema(SCHEMAS["order_lines"]).parquet(self.location, pathGlobFilter=_NAMES)
+        files = discovery.Listing(self.spark, self.location, _NAMES).filled.where(f"{_FILE} IN ({literals(waiting)})")
+        damaged = []
+        for file, modified in sorted(files.selectExpr(_FILE, "unix_millis(modificationTime)").collect()):
+            if not self._aside.land(file, modified, scan.where(f"{_FILE} = {literal(file)}"), self.job.prepare):
+                damaged.append(file)
+        if len(damaged) > self.max_damaged:
+            raise InputError(f"{', '.join(damaged)} cannot be read")
+
+    def _land(self, skipped: list[str]) -> DataFrame:
         """Stream the new files into the inbox, and return that."""
         reader = discovery.file_stream(self.spark, SCHEMAS["order_lines"], self.files_per_batch)
-        prepared = self.job.prepare(reader.parquet(self.location, pathGlobFilter=_NAMES))
+        files = reader.parquet(self.location, pathGlobFilter=_NAMES)
+        prepared = self.job.prepare(files.where(f"{_FILE} NOT IN ({literals(skipped)})") if skipped else files)
         # In a stream this is the time of the batch, which stays the same when the batch is run again.
         lines = derive(prepared, **{_LANDED: "unix_millis(current_timestamp())"})
         writer = lines.writeStream.trigger(availableNow=True).partitionBy(_LANDED)
-        try:
-            writer.start(self._own("inbox"), "parquet", checkpointLocation=self._own("checkpoint")).awaitTermination()
-        except StreamingQueryException as error:
-            if damaged := unreadable_file(error):
-                raise InputError(f"{damaged} cannot be read") from error
-            raise
+        writer.start(self._own("inbox"), "parquet", checkpointLocation=self._own("checkpoint")).awaitTermination()
         return self.spark.read.schema(lines.schema).parquet(self._own("inbox"))
 
     def _own(self, name: str) -> str:

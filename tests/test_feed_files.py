@@ -2,6 +2,7 @@
 
 import os
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -76,7 +77,50 @@ def test_a_damaged_file_is_named_and_counts_once_when_replaced(feed):
         feed.catch_up()
     deliver(Path(feed.location, "damaged.parquet"), 2)
     feed.catch_up()
-    assert lines_counted(feed) == 3
+    assert lines_counted(feed) == 3 and problems(rows_of(feed.reconcile())) == {}
+
+
+def spoil_last_rows(path: Path, n_lines: int) -> None:
+    """Deliver a file whose first rows and footer are sound."""
+    pq.write_table(arrow_table("order_lines", [sale("Pie")] * n_lines), path, row_group_size=n_lines // 2)
+    last_rows = pq.read_metadata(path).row_group(1)
+    with path.open("r+b") as file:
+        file.seek(last_rows.column(0).dictionary_page_offset)
+        file.write(b"\xff" * sum(last_rows.column(no).total_compressed_size for no in range(last_rows.num_columns)))
+
+
+def test_the_job_goes_on_past_damaged_files_and_counts_their_replacements_once(feed):
+    folder, feed = Path(feed.location), replace(feed, max_damaged=2)
+    deliver(folder / "sound.parquet", 1)
+    spoil_last_rows(folder / "Joe's 100% café.parquet", 10_000)
+    (folder / "error page.parquet").write_text("<html>502 Bad Gateway</html>")
+    assert follow(feed) == 2 and lines_counted(feed) == 1
+    assert list(problems(rows_of(feed.reconcile())).values()) == ["damaged"] * 2
+    with pytest.raises(InputError, match="page.parquet cannot be read"):
+        replace(feed, max_damaged=1).catch_up()
+
+    deliver(folder / "Joe's 100% café.parquet", 2, age=MONTH)
+    deliver(folder / "later.parquet", 4)
+    assert follow(feed) == 1 and lines_counted(feed) == 7 and len(feed.taken_folders()) == 3
+
+    (folder / "error page.parquet").unlink()
+    deliver(folder / "Joe's 100% café.parquet", 8)
+    feed.catch_up()
+    assert lines_counted(feed) == 7 and list(problems(rows_of(feed.reconcile())).values()) == ["changed"]
+
+
+def test_a_replacement_in_a_venues_folder_survives_a_stop(feed, monkeypatch):
+    path, feed = Path(feed.location, "site_id=1/a.parquet"), replace(feed, max_damaged=1)
+    path.parent.mkdir(parents=True)
+    path.write_bytes(b"PAR1 and then nothing")
+    feed.catch_up()
+    pq.write_table(arrow_table("order_lines", [sale("Pie")] * 3).drop_columns("site_id"), path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(feed.job, "process", lambda *_: 1 / 0)
+        feed.catch_up()
+    assert problems(rows_of(feed.reconcile())) == {"a.parquet": "damaged"}
+    assert follow(feed) == 0
+    assert [(day["site_id"], day["raw_lines"]) for day in rows_of(feed.job.current())] == [(1, 3)]
 
 
 def test_following_goes_on_at_its_interval_and_reports_only_changes(feed, monkeypatch):
