@@ -101,6 +101,31 @@ def test_the_latest_menu_and_all_distinct_sales_are_published(spark, tmp_path):
     assert [(row["status"], row["total_revenue"]) for row in toplines] == [("current", 1200), ("blocked", None)]
 
 
+def test_a_menu_can_be_taken_back_and_an_unreadable_upload_is_its_venues_fault(cluster, tmp_path):
+    menu, sales = b"Item,Category,Price,Cost\nPie,Mains,%d,4\n", b"Date,Item,Qty\n2024-03-0%d,Pie,1\n"
+    cut = gzip.compress(sales % 2)[:30]
+    uploads = {
+        1: [("menu/a.csv", menu % 9), ("menu/a.csv", menu % 90), ("menu/a.csv", menu % 9), ("menu/a.tmp", menu % 7)],
+        2: [("sales/a.csv", sales % 1), ("sales/b.csv.gz", cut), ("sales/a.csv", sales % 1)],
+        3: [("sales/b.csv.gz", cut), ("sales/b.csv", sales % 2)],
+        4: [("menu/a.csv", menu % 9), ("menu/b.csv.gz", cut)],
+    }
+    files = {
+        f"site_id={site}/file_id={10 * site + no}/{name}": content
+        for site, sent in uploads.items()
+        for no, (name, content) in enumerate(sent)
+    }
+    ledger = UploadLedger(cluster, str(tmp_path / "store"))
+    ledger.ingest(deliver(tmp_path / "in", files))
+    tables = ledger.tables()
+    prices = by_key(tables["menu_rows"], "site_id", "sell_price")
+    assert (prices, by_key(tables.faults, "site_id", "unreadable")) == ({1: "9"}, {2: True, 4: True})
+    assert sorted(row["site_id"] for row in rows_of(tables["order_lines"])) == [2, 3]
+    listed = rows_of(tables.files)
+    assert len(listed) == len(files) and all(row["read"] == (row["reason"] is None) for row in listed)
+    assert sorted(int(row["file"].split("/")[-3][-2:]) for row in listed if row["read"]) == [10, 20, 31]
+
+
 def test_empty_files_are_listed_over_many_batches_and_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(discovery, "FILES_PER_BATCH", 1)
     landing = deliver(tmp_path / "a,b", {f"{no % 3}/{no}.csv": b"x" * (no % 2) for no in range(12)})
