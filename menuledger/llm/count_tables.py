@@ -12,8 +12,8 @@ import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from menuledger import storage
 from menuledger.llm import packed
-from menuledger.llm.ngram_counts import CountedCorpus, Part, Totals, questions_of, token_blocks
-from menuledger.llm.tasks import Batches, create_file, map_batches, map_shards, offsets_of, open_file
+from menuledger.llm.ngram_counts import CountedCorpus, Part, Totals, questions_of, shard_counts, token_blocks
+from menuledger.llm.shards import Bundles, map_shards, runs_by
+from menuledger.llm.tasks import Batches, create_file, map_batches, offsets_of, open_file
 from menuledger.operators.frames import derive, union_all
 from menuledger.workspace import stored
 
@@ -37,12 +38,12 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard}.parquet"
 
 
-def _write_shard(questions: pa.Table, folder: str) -> pa.Table:
-    hashes, which = np.unique(packed.joined_bytes(questions["hashes"])[0].view(np.uint64), return_inverse=True)
-    counts = packed.sums_by(which, packed.unpack_numbers(questions["counts"]), len(hashes))
-    with create_file(_shard_file(folder, questions["shard"][0].as_py())) as file:
+def _write_shard(bundles: Bundles, folder: str) -> Batches:
+    first = next(bundles)
+    hashes, counts, _ = shard_counts(chain([first], bundles))
+    with create_file(_shard_file(folder, first["shard"][0].as_py())) as file:
         pq.write_table(pa.table({"hash": hashes, "count": counts}), file, use_dictionary=["count"])
-    return questions.select(["shard"]).slice(0, 1)
+    yield from first.select(["shard"]).slice(0, 1).to_batches()
 
 
 def _read_shard(folder: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,11 +54,9 @@ def _read_shard(folder: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _look_up(batches: Batches, folder: str) -> Batches:
-    read = lru_cache(maxsize=1)(partial(_read_shard, folder))
-    for batch in batches:
-        for first, end in pairwise(packed.run_offsets(batch["shard"].to_numpy()).tolist()):
-            questions = batch.slice(first, end - first)
-            known, before = read(questions["shard"][0].as_py())
+    for shard, runs in runs_by(batches, "shard"):
+        known, before = _read_shard(folder, shard)
+        for questions in runs:
             data, byte_offsets = packed.joined_bytes(questions["hashes"])
             asked = data.view(np.uint64)
             counts = before[known.searchsorted(asked, "right")] - before[known.searchsorted(asked)]
@@ -80,7 +79,7 @@ class CountTables:
         spark, training = corpus.blocks.sparkSession, corpus.blocks.where(f"part <> {Part.UNSEEN}")
         shards = packed.shard_count(spark, corpus.totals.tokens, shard_tokens)
         tables = cls(storage.qualified(spark, folder), order, shards, corpus.totals)
-        blanks = spark.range(shards).selectExpr("id AS shard", "X'' AS hashes", "X'' AS counts")
+        blanks = spark.range(shards).selectExpr("id AS shard", "0L AS part", "X'' AS hashes", "X'' AS counts")
         for n in range(1, order + 1):
             questions = questions_of(training, n, shards).select(blanks.columns).union(blanks)
             written = map_shards(questions, partial(_write_shard, folder=tables._of_order(n)), "shard int")

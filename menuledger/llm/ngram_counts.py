@@ -2,7 +2,8 @@
 
 The counts are as large as the corpus, so no task holds them. Documents are gathered into blocks. For one order at a
 time, each block sends its distinct n-grams, with its own counts, to shards chosen by their 64-bit hashes. A shard adds
-them up and answers each block in the order asked. However common an n-gram is, it travels once per block.
+them up and answers each block in the order asked. However common an n-gram is, it travels once per block, and its
+shard keeps only running totals.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from menuledger.llm import packed
-from menuledger.llm.tasks import Batches, map_batches, map_paired_groups, map_shards, offsets_of, text_blocks
+from menuledger.llm.shards import Bundles, map_shards
+from menuledger.llm.tasks import Batches, map_batches, map_paired_groups, offsets_of, text_blocks
 from menuledger.operators.frames import aggregate, derive, union_all
 from menuledger.workspace import stored
 
@@ -136,26 +138,43 @@ def questions_of(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     return map_batches(blocks.drop("doc_ids"), partial(_ask, n=n, shards=shards), _QUESTIONS)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Only blocks of the deleted part are told the retained counts. The first answer has the shard's types."""
+def _asked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all questions in a row, and the questions' offsets in them."""
     data, byte_offsets = packed.joined_bytes(questions["hashes"])
-    offsets, parts = byte_offsets // 8, questions["part"].to_numpy()
-    distinct, which = np.unique(data.view(np.uint64), return_inverse=True)
-    own, part = packed.unpack_numbers(questions["counts"]), np.repeat(parts, np.diff(offsets))
-    counts = packed.sums_by(which, own * (part != Part.UNSEEN), len(distinct))
-    retained = packed.sums_by(which, own * (part == Part.RETAINED), len(distinct))
-    deleted_offsets = offsets_of(np.diff(offsets) * (parts == Part.DELETED))
-    is_first = np.arange(len(questions)) == 0
-    return pa.table(
-        {
-            "shard": questions["shard"],
-            "block": questions["block"],
-            "counts": packed.pack_numbers(counts[which], offsets),
-            "retained": packed.pack_numbers(retained[which[part == Part.DELETED]], deleted_offsets),
-            "n_types": is_first * np.count_nonzero(counts),
-            "n_retained_types": is_first * np.count_nonzero(retained),
-        }
-    )
+    return data.view(np.uint64), byte_offsets // 8
+
+
+def shard_counts(bundles: Bundles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's distinct hashes in order, with their counts in the training text and in its retained part."""
+    distinct, (counts, retained) = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+    for questions in bundles:
+        hashes, offsets = _asked(questions)
+        distinct, which = np.unique(np.append(distinct, hashes), return_inverse=True)
+        own = packed.unpack_numbers(questions["counts"])
+        part = np.repeat(questions["part"].to_numpy(), np.diff(offsets))
+        counts = packed.sums_by(which, np.append(counts, own * (part != Part.UNSEEN)), len(distinct))
+        retained = packed.sums_by(which, np.append(retained, own * (part == Part.RETAINED)), len(distinct))
+    return distinct, counts, retained
+
+
+def _answer(to_count: Bundles, to_answer: Bundles) -> Batches:
+    """Only blocks of the deleted part are told the retained counts. The first answer has the shard's types."""
+    distinct, counts, retained = shard_counts(to_count)
+    for no, questions in enumerate(to_answer):
+        hashes, offsets = _asked(questions)
+        which, sizes = distinct.searchsorted(hashes), np.diff(offsets)
+        deleted = questions["part"].to_numpy() == Part.DELETED
+        is_first = no + np.arange(len(questions)) == 0
+        yield pa.record_batch(
+            {
+                "shard": questions["shard"].combine_chunks(),
+                "block": questions["block"].combine_chunks(),
+                "counts": packed.pack_numbers(counts[which], offsets),
+                "retained": packed.pack_numbers(retained[which[deleted.repeat(sizes)]], offsets_of(sizes * deleted)),
+                "n_types": is_first * np.count_nonzero(counts),
+                "n_retained_types": is_first * np.count_nonzero(retained),
+            }
+        )
 
 
 def _with_counts(
@@ -198,7 +217,7 @@ def counted(
         shards = packed.shard_count(texts.sparkSession, sum(size.tokens for size in sizes), shard_tokens)
 
         def answered(n: int) -> DataFrame:
-            replies = derive(map_shards(questions_of(blocks, n, shards), _answer, _ANSWERS), n=str(n))
+            replies = derive(map_shards(questions_of(blocks, n, shards), _answer, _ANSWERS, readings=2), n=str(n))
             return tables.enter_context(stored(replies, "ngram-counts"))
 
         def totals(types: int | None, *parts: Part) -> Totals:

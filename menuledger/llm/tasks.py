@@ -35,21 +35,10 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(partial(_then_releasing_memory, function), schema)
 
 
-def map_shards(frame: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``applyInArrow`` on each ``shard``, whose size the caller bounds, for a function of this library.
-
-    Shards are numbered from 0 and dealt out in turn, since hashing so few would give some tasks twice their share.
-    """
-    ship_library(frame.sparkSession)
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = frame.withColumn("shard", frame["shard"].cast("int")).repartitionById(tasks, "shard")
-    return dealt.groupBy("shard").applyInArrow(lambda rows: function(rows), schema)
-
-
 def map_paired_groups(
     left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Like :func:`map_shards`, for each key's rows of two frames."""
+    """``applyInArrow`` on each key's rows of two frames, whose size the caller bounds."""
     ship_library(left.sparkSession)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
     return paired.applyInArrow(lambda ours, theirs: function(ours, theirs), schema)

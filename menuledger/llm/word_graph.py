@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from menuledger.functions.sql import ordered_list
 from menuledger.llm import packed
 from menuledger.llm.corpus import TEXT
-from menuledger.llm.tasks import Batches, map_batches, map_shards, offsets_of, text_blocks
+from menuledger.llm.shards import Bundles, map_shards
+from menuledger.llm.tasks import Batches, map_batches, offsets_of, text_blocks
 from menuledger.operators.frames import aggregate, derive, union_all
 from menuledger.workspace import store, stored
 
@@ -110,14 +111,15 @@ def _source_nodes(edges: pa.Array, n_words: int) -> pa.Array:
     return packed.binary_array(data, bounds).take(np.arange(0, len(bounds) - 1, 2))
 
 
-def _sum_shard(parcels: pa.Table, n_words: int, min_count: int, shards: int) -> pa.Table:
+def _sum_shard(bundles: Bundles, n_words: int, min_count: int, shards: int) -> Batches:
     """A shard's frequent grams, finished, and the flow of all its grams on its way to their source nodes."""
-    grams, weights = _summed(*_opened(parcels))
+    grams, weights = _summed(*_opened(next(bundles)))
+    for more_grams, more_weights in map(_opened, bundles):
+        grams, weights = _summed(pa.concat_arrays([grams, more_grams]), np.append(weights, more_weights))
     kept = np.flatnonzero((weights >= min_count) & ~pc.ends_with(grams, " ").to_numpy(zero_copy_only=False))
-    results = [_parcels(grams.take(kept), weights[kept], np.full(len(kept), _FINISHED))]
+    yield _parcels(grams.take(kept), weights[kept], np.full(len(kept), _FINISHED))
     if n_words:
-        results.append(_sent_home(_source_nodes(grams, n_words), weights, shards))
-    return pa.Table.from_batches(results)
+        yield _sent_home(_source_nodes(grams, n_words), weights, shards)
 
 
 def _as_rows(batches: Batches) -> Batches:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from menuledger.llm import shards
+from menuledger.workspace import session_settings
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 
 
@@ -17,3 +19,11 @@ def odd_docs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> D
 @pytest.fixture(scope="session")
 def no_docs(spark: SparkSession) -> DataFrame:
     return documents(spark, [])
+
+
+@pytest.fixture
+def small_bundles(cluster, monkeypatch):
+    """A session in which even a small shard comes in many bundles, as that of a common word does in a huge corpus."""
+    monkeypatch.setattr(shards, "BUNDLE_BYTES", 300)
+    with session_settings(cluster, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        yield cluster

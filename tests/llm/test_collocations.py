@@ -52,8 +52,9 @@ def jumbled_rows():
     return [(no, " ".join(chance.choices(parts, k=60)), chance.choice(languages)) for no in range(150)]
 
 
-def test_flow_and_piece_ends_give_every_shorter_count(spark):
-    rows = jumbled_rows()
+@pytest.mark.parametrize("session", ["spark", "small_bundles"])
+def test_flow_and_piece_ends_give_every_shorter_count(request, session):
+    spark, rows = request.getfixturevalue(session), jumbled_rows()
     counts = counted_directly(rows, 4)
     expected = [(lang, " ".join(words), len(words), f) for lang in counts for words, f in counts[lang].items()]
     assert tuples(frequent_grams(documents(spark, rows), 4, 1, shard_bytes=2000)) == in_order(expected)

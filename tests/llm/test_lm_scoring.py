@@ -84,6 +84,14 @@ def test_scores_agree_with_the_plain_model_across_blocks_and_shards(cluster, ord
     assert_scored_plainly(scoring, rows, [text for doc_id, text in rows if doc_id >= 20], order)
 
 
+def test_counts_add_up_across_the_bundles_of_a_shard(small_bundles, tmp_path):
+    rows, model = list(enumerate(chained_texts(120))), replace(SMALL_TASKS, max_iterations=1)
+    docs, training = documents(small_bundles, rows), [text for _, text in rows[20:]]
+    assert_scored_plainly(score_documents(docs, "doc_id >= 20", model), rows, training)
+    kept = NgramModel.fit(docs.where("doc_id >= 20"), str(tmp_path), model)
+    assert_scored_plainly(Scoring(kept.score(docs), kept.weights), rows, training)
+
+
 def test_no_other_weights_make_the_deleted_part_likelier(spark):
     docs = documents(spark, enumerate(chained_texts(300)))
     weights = score_documents(docs, model=replace(SMALL_TASKS, block_bytes=9000)).weights
