@@ -132,3 +132,18 @@ def test_empty_files_are_listed_over_many_batches_and_alone(spark, tmp_path, mon
     listed = by_key(discovery.Listing(spark, landing).files(), "file", "file_size")
     assert sorted(listed.values()) == [0] * 6 + [1] * 6
     assert by_key(discovery.Listing(spark, f"{landing}/0/0.csv").files(), "file_size").keys() == {0}
+
+
+def test_many_folders_do_not_cost_a_task_each(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    n_files = 8 * context.defaultParallelism + 40
+    landing = deliver(tmp_path / "landing", {f"site_id={no}/sales/a.csv": SALES.encode() for no in range(n_files)})
+    context.setLocalProperty("spark.jobGroup.id", "many-folders")
+    try:
+        taken = UploadLedger(spark, str(tmp_path / "store")).ingest(landing)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert taken.where("status = 'read' AND kept_records = 2 AND rejected_records = 1").count() == n_files
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("many-folders")]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_files
