@@ -93,11 +93,18 @@ def _groups(a: _Side, b: _Side) -> tuple[Csr, Csr]:
     return of_a, of_b
 
 
-def _shared_groups(a: _Side, b: _Side) -> Iterator[Entries]:
-    of_a, of_b = _groups(a, b)
+def _shared_groups(of_a: Csr, of_b: Csr) -> Iterator[Entries]:
     return of_a.transposed().times(of_b)
 
 
+def _links_per_text(links: Iterator[Entries], a: _Side) -> np.ndarray:
+    """How many entries a product has in the rows of each text. Only one run of rows is held at a time."""
+    before = np.zeros(len(a.offsets), np.int64)
+    for entries in links:
+        before += np.searchsorted(entries.rows, a.offsets)
+    return np.diff(before)
+
+
 @functools.lru_cache(maxsize=1)
 def _numerals(vocabulary: int) -> pa.Array:
     return pa.array([f"{no}{separator}" for separator in _SEPARATORS for no in range(vocabulary)], pa.large_string())
@@ -130,7 +137,7 @@ def _summarise(docs: pa.RecordBatch, paths: tuple[str, str]) -> tuple[pa.Array,
         "n_groups": np.diff(np.searchsorted(of_a.offsets, a.offsets)),
         "n_links": np.diff(offsets_of(repeats)[held_offsets]),
         "groups_sha256": _digests(a, b, of_a, of_b),
-        "n_group_links": np.diff(of_a.transposed().term_offsets(of_b)[a.offsets]),
+        "n_group_links": _links_per_text(_shared_groups(of_a, of_b), a),
     }
     return pa.record_batch(summaries).to_struct_array(), np.diff(held_offsets), held % n_pairs, repeats.astype(np.int32)
 
@@ -204,7 +211,7 @@ def _list_links(batches: Batches, paths: tuple[str, str], by_group: bool) -> Bat
     for docs in text_slices(batches, _SLICE_BYTES):
         a, b = _sides(docs["text"], paths)
         owners = a.owners()
-        for rows, columns, _ in (_shared_groups if by_group else _overlaps)(a, b):
+        for rows, columns, _ in _shared_groups(*_groups(a, b)) if by_group else _overlaps(a, b):
             ends = np.minimum(a.bounds[rows + 1], b.bounds[columns + 1])
             yield pa.record_batch(
                 {

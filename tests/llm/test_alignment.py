@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from menuledger.llm import queries
+from menuledger.llm import alignment, queries
 from menuledger.llm.alignment import align_corpus, token_links
 from menuledger.llm.csr import Csr
 from menuledger.llm.tasks import offsets_of
@@ -127,3 +127,21 @@ def test_no_tokens_and_no_documents(spark, no_docs, paths):
     assert tuples(found.documents, *COLUMNS) == [(no, 0, 0, 0, 0, 0, 0, "", 0) for no in (1, 2)]
     assert found.id_pairs.isEmpty() and token_links(no_docs, *paths).isEmpty()
     assert tuples(align_corpus(no_docs, *paths).documents, *COLUMNS) == []
+
+
+def test_both_kinds_of_link_are_counted_from_their_products(paths, monkeypatch):
+    sizes, times = [], Csr.times
+
+    def in_short_runs(left, right):
+        runs = list(times(left, right, terms_at_once=7))
+        sizes.append(sum(len(run.rows) for run in runs))
+        return iter(runs)
+
+    monkeypatch.setattr(Csr, "times", in_short_runs)
+    texts = ["", *TRICKY_TEXTS, prose("products", 200), ""]
+    docs = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts)})
+    summaries = alignment._summarise(docs, paths)[0]
+    expected = [aligned_directly(text) for text in texts]
+    group_links = [sum(len(x) * len(y) for x, y in groups) for *_, groups in expected]
+    assert summaries.field("n_group_links").to_pylist() == group_links
+    assert sizes == [sum(len(links) for _, _, links, _ in expected), sum(group_links)]
