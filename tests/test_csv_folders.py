@@ -210,3 +210,16 @@ def test_a_folder_of_both_csv_and_parquet_is_refused(spark, tmp_path):
         (tmp_path / name).write_text(MENU)
     with pytest.raises(InputError, match="both CSV and Parquet"):
         read_export(spark, str(tmp_path), "menu_rows")
+
+
+def test_records_are_joined_by_the_task_that_reads_them(spark, tmp_path):
+    records = [f'"Table {no},\r\n""Pie""\n\nno onions",{no}' for no in range(500)]
+    (tmp_path / "notes.csv").write_bytes("\n".join(["note,no", *records]).encode())
+    text = spark.read.text(str(tmp_path / "notes.csv"), lineSep="\n")
+    placed = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
+    lines = quoted_lines.numbered_lines(placed)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}):
+        left_to_shuffle = quoted_lines._with_states(lines).where("starts_open OR ends_open").count()
+        whole = quoted_lines.whole_records(lines).orderBy("line_no").collect()
+    assert [row.value for row in whole] == ["note,no", *records]
+    assert left_to_shuffle <= 7 * 4
