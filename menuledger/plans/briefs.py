@@ -21,7 +21,7 @@ from menuledger.operators.insights import waste_strategy
 from menuledger.plans.analysis import REPORT_GRAINS, Analysis
 from menuledger.plans.data_notes import data_notes
 from menuledger.sinks.runs import Run
-from menuledger.workspace import store
+from menuledger.workspace import shuffle_tasks, store
 
 NOTHING_TO_REPORT = "Nothing to report."
 
@@ -202,10 +202,11 @@ def briefs(analysis: Analysis) -> DataFrame:
 
 def export_briefs(analysis: Analysis, output: str) -> DataFrame:
     """Write each venue's brief as text into its own folder, in a run under ``output``, and return the briefs."""
-    analysis.keep("menu", "waste_tally", "booking_days", tallies=REPORT_GRAINS)
-    analysis.keep("items", "quality_profile", "months", "weekdays", "dayparts", "staff")
-    analysis.keep("topline", "insights", "scenarios", "opportunities", "risks")
-    finished = store(briefs(analysis), "briefs")
+    with shuffle_tasks(analysis.tables.spark, analysis.spread.tasks):
+        analysis.keep("menu", "waste_tally", "booking_days", tallies=REPORT_GRAINS)
+        analysis.keep("items", "quality_profile", "months", "weekdays", "dayparts", "staff")
+        analysis.keep("topline", "insights", "scenarios", "opportunities", "risks")
+        finished = store(briefs(analysis), "briefs")
     with Run(analysis.tables.spark, output, analysis.settings) as run:
         run.write_all(analysis.tables.input_reports(), "json")
         run.write_per_venue("briefs", finished, "text", columns=["brief"])
