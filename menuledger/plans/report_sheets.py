@@ -13,7 +13,7 @@ from menuledger.operators.validation import PROFILE_COUNTS
 from menuledger.plans.analysis import REPORT_GRAINS, Analysis
 from menuledger.sinks.runs import record_inputs
 from menuledger.sinks.stored_table import StoredTable, venue_buckets
-from menuledger.workspace import run_together
+from menuledger.workspace import run_together, shuffle_tasks
 
 MENU_PERFORMANCE_COLUMNS = (*ITEM_COLUMNS, *BENCHMARK_COLUMNS, "menu_class", "tags")
 
@@ -51,10 +51,13 @@ def export_report_sheets(analysis: Analysis, output: str, file_format: str = "pa
     """
     if file_format not in ("parquet", "csv"):
         raise ValueError("Sheets are written as 'parquet' or 'csv'")
-    analysis.keep("menu", "waste_tally", tallies=REPORT_GRAINS).keep("items", "waste")
-    contents = sheets(analysis)
-    writes = [partial(_replace_venues, contents[name], analysis, f"{output}/{name}", file_format) for name in contents]
-    written = zip(contents, run_together(analysis.tables.spark, writes))
+    with shuffle_tasks(analysis.tables.spark, analysis.spread.tasks):
+        analysis.keep("menu", "waste_tally", tallies=REPORT_GRAINS).keep("items", "waste")
+        contents = sheets(analysis)
+        writes = [
+            partial(_replace_venues, rows, analysis, f"{output}/{name}", file_format) for name, rows in contents.items()
+        ]
+        written = zip(contents, run_together(analysis.tables.spark, writes))
     record_inputs(analysis.tables, output, analysis.settings)
     rows = union_all(sheet.selectExpr("site_id", f"'{name}' AS sheet") for name, sheet in written)
     return aggregate(rows, ["site_id", "sheet"], row_count="count(1)")
