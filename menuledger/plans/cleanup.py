@@ -16,7 +16,7 @@ from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.runs import Run
 from menuledger.sources.exports import KINDS
 from menuledger.sources.tables import Tables
-from menuledger.workspace import run_together, store
+from menuledger.workspace import TIGHT_CODEC, run_together, store
 
 _COUNTS = {
     **{
@@ -35,7 +35,8 @@ def _judged(raw: Analysis) -> dict[str, DataFrame]:
         "order_lines": cleaning.judge_sales(tables["order_lines"], store(suggestions, "names"), raw.settings.day_first),
         "waste_log": cleaning.judge_waste(tables["waste_log"], raw.menu),
     }
-    return dict(zip(judged, run_together(tables.spark, [partial(store, rows, "judged") for rows in judged.values()])))
+    writes = [partial(store, rows, "judged", codec=TIGHT_CODEC) for rows in judged.values()]
+    return dict(zip(judged, run_together(tables.spark, writes)))
 
 
 def _standing(analysis: Analysis, check: HealthCheck, when: str) -> DataFrame:
