@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.sql import first_label
 from menuledger.functions.times import calendar_date, month_label
+from menuledger.operators import bloom
 from menuledger.operators.frames import ITEM, aggregate, derive, union_all
 from menuledger.operators.loading import IS_SALE, SALES_DROP_REASONS, parse_lines
-from menuledger.operators.skew import lookup
+from menuledger.operators.skew import is_small, lookup
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.stored_table import Batch, StoredTable
 from menuledger.sources.schemas import SCHEMAS
@@ -41,8 +42,11 @@ def unseen_lines(lines: DataFrame, *tables: StoredTable) -> Iterator[DataFrame]:
             if repeated.count() == 0:
                 yield lines
                 return
-            marked = lookup(lines, repeated.drop("row_count"), ["line_id"], row_counts=repeated)
-            yield marked.where("seen IS NULL").unionByName(marked.where("NOT seen").distinct()).drop("seen")
+            repeats = repeated.drop("row_count")
+            # Repeats too many to broadcast are met only by the lines that pass a filter of their ids.
+            *single, possible = [lines] if is_small(repeats) else bloom.sifted(lines, repeats, "line_id")
+            marked = lookup(possible, repeats, ["line_id"], row_counts=repeated)
+            yield union_all([*single, marked.where("seen IS NULL"), marked.where("NOT seen").distinct()]).drop("seen")
 
 
 class SalesIngest:
