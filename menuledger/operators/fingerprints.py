@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 
 from menuledger.operators.frames import SITE, aggregate, union_all
 
+# The exact sum of the hashes. Adding wide decimals row by row is slow, so each third of the bits is added as a bigint.
+_HASH_SUM = (
+    f"CAST(sum(row_hash >> 44) AS decimal(19)) * {2**44}BD"
+    f" + CAST(sum((row_hash >> 22) & {2**22 - 1}) AS decimal(19)) * {2**22}BD"
+    f" + sum(row_hash & {2**22 - 1})"
+)
+
 
 def without_row_ids(raw: DataFrame) -> DataFrame:
     """A raw table without its first column, since the ids given to CSV records move when other files are added."""
@@ -24,4 +31,4 @@ def venue_fingerprints(*tables: DataFrame) -> DataFrame:
     It is a sum, so neither the order of the rows nor their division into files matters, and no row is shuffled.
     """
     hashed = union_all(map(_row_hashes, tables))
-    return aggregate(hashed, SITE, row_count="count(1)", fingerprint="sum(CAST(row_hash AS decimal(28)))")
+    return aggregate(hashed, SITE, row_count="count(1)", fingerprint=f"CAST({_HASH_SUM} AS decimal(38))")

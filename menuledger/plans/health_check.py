@@ -24,12 +24,15 @@ _log = logging.getLogger(__name__)
 
 
 class HealthCheck:
-    """The ``findings`` on the raw menu, sales and waste of each venue. The till lines are read once, on creation."""
+    """The ``findings`` on the raw menu, sales and waste of each venue. The till lines are read once, on creation.
 
-    def __init__(self, tables: Tables, settings: Settings = DEFAULTS) -> None:
+    They are not read at all if an analysis of the same tables has already folded them by their ``written`` names.
+    """
+
+    def __init__(self, tables: Tables, settings: Settings = DEFAULTS, written: DataFrame | None = None) -> None:
         sites, self._menu_rows = tables["venues"].select(SITE), tables["menu_rows"]
         folds = [
-            diagnostics.sales_names(self._menu_rows, tables["order_lines"], settings.day_first),
+            diagnostics.sales_names(self._menu_rows, tables["order_lines"], settings.day_first, written),
             diagnostics.waste_names(self._menu_rows, tables["waste_log"]),
             diagnostics.menu_counters(sites, self._menu_rows),
         ]
