@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -24,9 +26,14 @@ SLICE_BYTES = 2 << 20
 
 
 def _then_releasing_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
-    """Workers outlive their tasks, and Arrow would keep its largest buffers through the stages that follow."""
+    """Workers outlive their tasks, and would keep their largest buffers through the stages that follow.
+
+    Arrow has a pool of its own. NumPy and the tokenizers use the C heap, whose gaps glibc gives back only if asked.
+    """
     yield from function(batches)
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -6,10 +6,11 @@ import functools
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -18,7 +19,7 @@ from menuledger.llm.packed import binary_array, joined_bytes
 from menuledger.llm.tasks import offsets_of
 
 ID_TYPE = np.dtype("<u4")
-# About 70 MB per Python worker. Words met after the memo is full are encoded each time they come up in a batch.
+# About 20 MB per Python worker. Words met after the memo is full are encoded each time they come up in a batch.
 MEMO_WORDS = 500_000
 MEMO_WORD_BYTES = 32
 _WORDS_PER_CALL = 4096
@@ -83,13 +84,14 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
 class WordMemo:
     """Encodes texts that have been cut into words, and asks a tokenizer about each distinct word only once.
 
-    ``ask`` gives the ids of each of a list of words, as the bytes of an array of :data:`ID_TYPE`.
+    ``ask`` gives the ids of each of a list of words, as the bytes of an array of :data:`ID_TYPE`. The memo stays in the
+    worker after its task, so it is two flat arrays rather than a million Python objects.
     """
 
     def __init__(self, ask: Callable[[list[bytes]], list[bytes]], capacity: int) -> None:
         self._ask = ask
         self._capacity = capacity
-        self._memo: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts in ``data``, and their offsets. ``cuts`` marks the bytes at which a word starts."""
@@ -97,23 +99,30 @@ class WordMemo:
         word_offsets = np.flatnonzero(cuts)
         words = binary_array(data, word_offsets).dictionary_encode()
 
-        known = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        known_offsets = offsets_of(np.fromiter(map(len, known), np.int64, len(known))) // ID_TYPE.itemsize
+        known, byte_offsets = joined_bytes(self._ids_of(words.dictionary))
+        known_offsets = byte_offsets // ID_TYPE.itemsize
         which = words.indices.to_numpy()
         counts = np.diff(known_offsets)[which]
         id_offsets = offsets_of(counts)
         sources = np.repeat(known_offsets[which] - id_offsets[:-1], counts) + np.arange(id_offsets[-1])
-        return np.frombuffer(b"".join(known), ID_TYPE)[sources], id_offsets[np.searchsorted(word_offsets, text_offsets)]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._memo.get, words))
-        missing = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            for place, ids in zip(places, self._ask([words[place] for place in places])):
-                found[place] = ids
-            if len(self._memo) < self._capacity:
-                self._memo.update((words[at], found[at]) for at in places if len(words[at]) <= MEMO_WORD_BYTES)
-        return found
+        return known.view(ID_TYPE)[sources], id_offsets[np.searchsorted(word_offsets, text_offsets)]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memo is looked up in the words, which needs the smaller hash table."""
+        places = pc.index_in(self._words, value_set=words)
+        met, met_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), met)
+        new_words = words.take(missing)
+        calls = (new_words.slice(first, _WORDS_PER_CALL) for first in range(0, len(missing), _WORDS_PER_CALL))
+        new_ids = pa.array(chain.from_iterable(self._ask(call.to_pylist()) for call in calls), pa.large_binary())
+        self._remember(new_words, new_ids)
+        return pa.concat_arrays([met_ids, new_ids]).take(np.argsort(np.append(met, missing)))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= MEMO_WORD_BYTES)
+        if len(kept := short[: self._capacity - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
 
 
 class Encoder:
