venue_data_cleanup: share passes over the till lines

Symptom: Cleaning read 14 rows for each till line, and parsed the same lines and menu rows several times.
Evidence: On 6 million lines it scanned the raw lines 8 times and the judged lines 5 times: nested splits multiplied the scans, health and revenue each folded the lines, and the change log was derived twice.
Fix: Compute each intermediate once. Health and revenue share a tally, lines that may be copies or misspelt are set apart in one scan, the parsed menu and the change log are stored, and all health rules run in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2195 -> 1977 s, shuffle 3.52 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.71 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10338 -> 8249 s, shuffle 26.98 -> 24.30 GB, spill 2.86 -> 2.77 GB, read 46.79 -> 29.27 GB, longest task 95 -> 50 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2128 -> 2116 s, shuffle 3.95 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 4.86 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -37,6 +37,11 @@ def sifted(rows: DataFrame, keys: DataFrame, key: str) -> list[DataFrame]:
     return [probed.where(side).select(*rows.columns) for side in ("NOT possible", "possible")]
 
 
+def flagged(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the column ``flag``, which is false for the rows that are surely not among the keys."""
+    return _probed(rows, keys, key, "left").select(*rows.columns, F.col("possible").alias(flag))
+
+
 def anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose ``key`` is not in ``unwanted``. Only the possible matches are shuffled to find out."""
     clear, possible = sifted(rows, unwanted, key)

@@ -153,7 +153,13 @@ def findings(counters: DataFrame, checks: Rules, *more: str) -> DataFrame:
 
 def source_findings(counters: DataFrame) -> DataFrame:
     """The findings on menu, sales and waste, each with its ``source``, from all three sets of counters."""
-    return union_all(findings(counters, checks, f"'{source}' AS source") for source, checks in SOURCE_CHECKS.items())
+    # Sources share some check names, so each name carries its source while all are applied in one pass.
+    checks = {
+        f"{source}.{name}": {**check, "source": literal(source)}
+        for source, its in SOURCE_CHECKS.items()
+        for name, check in its.items()
+    }
+    return derive(findings(counters, checks, "source"), check_name="substring_index(check_name, '.', -1)")
 
 
 def _source_rows(counters: DataFrame) -> DataFrame:

@@ -139,15 +139,19 @@ def tally_together(
     }
 
 
-def tally_as_written(order_lines: DataFrame, day_first: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The tally of written names that the checks on raw data need, and the 'name' and 'day' tallies, in one pass.
+def tally_as_written(
+    order_lines: DataFrame, day_first: bool = False, grains: Sequence[str] = ("day",)
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The tally of written names that the checks on raw data need, and those of 'name' and ``grains``, in one pass.
 
     Names are cleaned after the fold, once for each spelling rather than for each line.
     """
     lines, measures = parse_lines(as_written(order_lines), day_first), _MEASURES | WRITTEN_MEASURES
-    written, days = tally_together(lines, ("written_name", "day"), stored=True, measures=measures).values()
+    tallies = tally_together(lines, ("written_name", *grains), stored=True, measures=measures)
+    written = tallies["written_name"]
     names = aggregate(derive(written, item_name=clean_name("written_name")), ITEM, **_MERGED)
-    return written, {"name": names, "day": days.select("site_id", *GRAINS["day"], *_MEASURES)}
+    others = {grain: tallies[grain].select("site_id", *GRAINS[grain], *_MEASURES) for grain in grains}
+    return written, {"name": names, **others}
 
 
 def waste_by_name(parsed_waste: DataFrame) -> DataFrame:

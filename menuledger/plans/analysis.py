@@ -74,9 +74,17 @@ class Analysis:
         run_together(self.tables.spark, [keep_tallies, *actions] if tallies else actions)
         return self
 
-    def keep_written_names(self) -> DataFrame:
-        """The till lines folded by written name, for a health check. The same pass keeps the name and day tallies."""
-        written, tallies = tally_as_written(self.tables["order_lines"], self.settings.day_first)
+    def keep_tally(self, grain: str) -> DataFrame:
+        """Compute one :meth:`tally` now, and let later steps read the stored result."""
+        self._tallies[grain] = store(self.tally(grain), "tallies")
+        return self._tallies[grain]
+
+    def keep_written_names(self, grains: Sequence[str] = ("day",)) -> DataFrame:
+        """The till lines folded by written name, for a health check.
+
+        The same pass keeps the name tally and those of the other ``grains``.
+        """
+        written, tallies = tally_as_written(self.tables["order_lines"], self.settings.day_first, grains)
         self._tallies.update(tallies)
         return written
 

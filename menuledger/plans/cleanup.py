@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from menuledger.operators import cleaning
-from menuledger.operators.frames import SITE, aggregate, report, union_all, with_site_figures
+from menuledger.operators.frames import ITEM, SITE, aggregate, report, union_all, with_site_figures
 from menuledger.operators.performance import site_totals
 from menuledger.operators.spelling import suggest_menu_matches
 from menuledger.plans.analysis import Analysis
@@ -29,10 +29,14 @@ _COUNTS = {
 
 def _judged(raw: Analysis) -> dict[str, DataFrame]:
     tables = raw.tables
-    suggestions = suggest_menu_matches(raw.tally("name"), raw.menu).where("suggested_item IS NOT NULL")
+    # Copies of a row add no item to a menu, so the distinct rows are parsed once, for both loading and judging.
+    raw.parsed_menu = store(cleaning.distinct_dishes(tables["menu_rows"]), "dishes")
+    raw.keep("menu")
+    suggestions = store(suggest_menu_matches(raw.tally("name"), raw.menu).where("suggested_item IS NOT NULL"), "names")
+    line_counts = raw.tally("name").selectExpr(*ITEM, "raw_lines AS row_count")
     judged = {
-        "menu_rows": cleaning.judge_menu(tables["menu_rows"]),
-        "order_lines": cleaning.judge_sales(tables["order_lines"], store(suggestions, "names"), raw.settings.day_first),
+        "menu_rows": cleaning.judge_menu(tables["menu_rows"], raw.parsed_menu),
+        "order_lines": cleaning.judge_sales(tables["order_lines"], suggestions, raw.settings.day_first, line_counts),
         "waste_log": cleaning.judge_waste(tables["waste_log"], raw.menu),
     }
     writes = [partial(store, rows, "judged", codec=TIGHT_CODEC) for rows in judged.values()]
@@ -52,21 +56,23 @@ def clean_up(tables: Tables, output: str, settings: Settings = DEFAULTS) -> Data
     ``change_log``, and the ``remaining_findings``. Cleaning cleaned files changes nothing more.
     """
     spark = tables.spark
-    raw = Analysis(tables, settings).keep("menu", tallies=("name",))
+    raw = Analysis(tables, settings)
+    before = HealthCheck(tables, settings, raw.keep_written_names(grains=()))
     judged = _judged(raw)
     clean = Tables(spark, venues=raw.venues, **{table: cleaning.cleaned(rows) for table, rows in judged.items()})
-    log = union_all(cleaning.change_log(rows, KINDS[table]) for table, rows in judged.items())
+    cleaned = Analysis(clean, settings)
+    log = store(union_all(cleaning.change_log(rows, KINDS[table]) for table, rows in judged.items()), "changes")
 
     with Run(spark, output, settings) as run:
         for table in judged:
             run.write_for_venues(KINDS[table], clean[table], "csv", clean[table].columns[:1])
         run.write_for_venues("change_log", log, "csv", ["source", "raw"])
         run.write_all(tables.input_reports(), "json")
-        before, after = run_together(spark, [partial(HealthCheck, inputs, settings) for inputs in (tables, clean)])
+        after = HealthCheck(clean, settings, cleaning.written_names(cleaned.keep_tally("name")))
         run.write_for_venues("remaining_findings", after.findings, "json")
         venues = with_site_figures(
             _standing(raw, before, "before"),
-            _standing(Analysis(clean, settings), after, "after"),
+            _standing(cleaned, after, "after"),
             aggregate(log, SITE, **_COUNTS),
             zero=list(_COUNTS),
         )
