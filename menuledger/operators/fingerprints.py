@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from menuledger.operators.frames import SITE, aggregate, union_all
+from menuledger.operators.frames import SITE, aggregate, derive, union_all
 
 # The exact sum of the hashes. Adding wide decimals row by row is slow, so each third of the bits is added as a bigint.
 _HASH_SUM = (
@@ -12,6 +12,8 @@ _HASH_SUM = (
     f" + CAST(sum((row_hash >> 22) & {2**22 - 1}) AS decimal(19)) * {2**22}BD"
     f" + sum(row_hash & {2**22 - 1})"
 )
+# Aggregate over rows that have a ``row_hash``. The fingerprints of any parts add up to that of the whole.
+FINGERPRINT = f"CAST({_HASH_SUM} AS decimal(38))"
 
 
 def without_row_ids(raw: DataFrame) -> DataFrame:
@@ -19,10 +21,19 @@ def without_row_ids(raw: DataFrame) -> DataFrame:
     return raw.drop(raw.columns[0])
 
 
-def _row_hashes(rows: DataFrame) -> DataFrame:
+def _row_hash(rows: DataFrame) -> str:
     """Spark's hash passes over nulls, so a value that moves into an empty field beside it would go unnoticed."""
     values = ", ".join(f"{name} IS NULL, {name}" for name in rows.columns)
-    return rows.selectExpr("site_id", f"xxhash64({values}) AS row_hash")
+    return f"xxhash64({values})"
+
+
+def _row_hashes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("site_id", f"{_row_hash(rows)} AS row_hash")
+
+
+def with_row_hash(raw: DataFrame) -> DataFrame:
+    """Add the ``row_hash`` of a raw table :func:`without_row_ids`, so that any fold can take a :data:`FINGERPRINT`."""
+    return derive(raw, row_hash=_row_hash(without_row_ids(raw)))
 
 
 def venue_fingerprints(*tables: DataFrame) -> DataFrame:
@@ -31,4 +42,4 @@ def venue_fingerprints(*tables: DataFrame) -> DataFrame:
     It is a sum, so neither the order of the rows nor their division into files matters, and no row is shuffled.
     """
     hashed = union_all(map(_row_hashes, tables))
-    return aggregate(hashed, SITE, row_count="count(1)", fingerprint=f"CAST({_HASH_SUM} AS decimal(38))")
+    return aggregate(hashed, SITE, row_count="count(1)", fingerprint=FINGERPRINT)

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menuledger.functions.sql import case, first_label
-from menuledger.operators.fingerprints import venue_fingerprints, without_row_ids
-from menuledger.operators.frames import SITE, aggregate, derive, report, with_site_figures
+from menuledger.operators.fingerprints import FINGERPRINT, venue_fingerprints, with_row_hash, without_row_ids
+from menuledger.operators.frames import SITE, aggregate, derive, report, union_all, with_site_figures
 from menuledger.operators.performance import ITEM_COLUMNS
-from menuledger.operators.skew import is_small, lookup
+from menuledger.operators.skew import is_small, lookup, thinned
 from menuledger.operators.tallies import LINES_PER_TASK
 from menuledger.plans.analysis import Analysis
 from menuledger.plans.full_analysis import admission
@@ -26,6 +26,7 @@ from menuledger.workspace import run_together, shuffle_tasks, store
 MIN_PUBLISHING_SCORE = 75
 
 _INPUTS = ("menu_rows", "order_lines", "waste_log")
+_MENU_AND_WASTE = ("menu_rows", "waste_log")
 _TOPLINE = (
     "total_units_sold",
     "total_revenue",
@@ -47,20 +48,38 @@ def _struct_type(columns: tuple[str, ...]) -> str:
     return "struct<" + ", ".join(f"{name}: {_TYPES.get(name, 'double')}" for name in columns) + ">"
 
 
-def _fingerprints(tables: Tables) -> DataFrame:
-    """Each venue's ``row_count`` and ``fingerprint``, over all that its verdict rests on, faulty input included."""
+def _folded(tables: Tables, settings: Settings) -> tuple[Analysis, DataFrame]:
+    """An analysis that has tallied all till lines, and their written names, each with a ``fingerprint``."""
+    lines = with_row_hash(tables["order_lines"])
+    analysis = Analysis(Tables(tables.spark, order_lines=lines), settings)
+    # The lines have not been counted yet. With a task for each that reads them, one merges about what one has folded.
+    with shuffle_tasks(tables.spark, lines.rdd.getNumPartitions()):
+        return analysis, analysis.keep_written_names(fingerprint=FINGERPRINT)
+
+
+def _fingerprints(tables: Tables, written: DataFrame | None = None) -> DataFrame:
+    """Each venue's ``row_count`` and ``fingerprint``, over all that its verdict rests on, faulty input included.
+
+    The till lines are not read if they have been :func:`_folded` by their ``written`` names.
+    """
     notes = (rows.drop("file") for rows in (tables.problems, tables.faults) if rows is not None)
-    sums = venue_fingerprints(*(without_row_ids(tables[name]) for name in _INPUTS), *notes)
+    names = _INPUTS if written is None else _MENU_AND_WASTE
+    sums = venue_fingerprints(*(without_row_ids(tables[name]) for name in names), *notes)
+    if written is not None:
+        parts = union_all([sums, written.selectExpr("site_id", "raw_lines AS row_count", "fingerprint")])
+        sums = aggregate(parts, SITE, row_count="sum(row_count)", fingerprint="sum(fingerprint)")
     return with_site_figures(tables["venues"].select(SITE).distinct(), sums, zero=["row_count", "fingerprint"])
 
 
 def _narrowed(tables: Tables, sites: DataFrame) -> Tables:
     """The inputs for judging ``sites``. Other venues' till lines stay in if it would take a shuffle to drop them.
 
-    Folding those lines costs less, and their tallies meet neither a venue nor a menu.
+    Folding those lines costs less, and their tallies meet neither a venue nor a menu. Menu and waste are stored, or
+    every step that reads them would repeat the join.
     """
     venues = sites.select(SITE)
     inputs = {name: lookup(tables[name], venues, SITE, "left_semi", sites) for name in _INPUTS}
+    inputs |= {name: store(inputs[name], "changed-rows") for name in _MENU_AND_WASTE}
     if not is_small(venues):
         inputs["order_lines"] = tables["order_lines"]
     return Tables(tables.spark, None, tables.problems, tables.faults, venues=venues, **inputs)
@@ -79,20 +98,27 @@ class Publication:
         self._folder = folder
         self._settings = settings
 
-    def run(self, tables: Tables, min_score: float = MIN_PUBLISHING_SCORE, number: int | None = None) -> int:
+    def run(
+        self, tables: Tables, min_score: float = MIN_PUBLISHING_SCORE, number: int | None = None, one_pass: bool = False
+    ) -> int:
         """Check each venue that is new or whose data has changed, and return the run's number, by default the next.
 
         A venue is published if its data is safe to analyse, scores ``min_score``, and passes the load gates and
         validation. A run that was stopped is simply made again; a ``number`` that has been completed does nothing.
+
+        The till lines are read to find the changes, and again to fold those of the changed venues. With ``one_pass``
+        they are read once and all folded, which gives the same store and suits a run in which most venues have traded.
         """
         number = number or max((batch.number for batch in self.table.applied), default=0) + 1
         if self.table.has_applied(batch := Batch("run", number)):
             return number
         known = self.table.read().select("site_id", "verdict.fingerprint")
-        changed = store(_fingerprints(tables).join(known, known.columns, "left_anti"), "changed-venues")
+        tallied, written = _folded(tables, self._settings) if one_pass else (Analysis(tables, self._settings), None)
+        changed = store(_fingerprints(tables, written).join(known, known.columns, "left_anti"), "changed-venues")
         (n_rows,) = changed.selectExpr("coalesce(sum(row_count), 0)").first()
         with shuffle_tasks(tables.spark, -(-n_rows // LINES_PER_TASK)):
-            outcomes = store(self._outcomes(_narrowed(tables, changed), min_score).join(changed, SITE), "outcomes")
+            analysis = tallied.with_tables(_narrowed(tables, changed))
+            outcomes = store(self._outcomes(analysis, written, min_score).join(changed, SITE), "outcomes")
         with Run(tables.spark, f"{self._folder}/refusals/{number}", self._settings) as run:
             run.write("refused_venues", outcomes.dropna(subset="reason").select("site_id", "score", "reason"), "json")
             run.write_all(tables.input_reports(), "json")
@@ -104,16 +130,17 @@ class Publication:
         self.table.append(batch, entries)
         return number
 
-    def _outcomes(self, tables: Tables, min_score: float) -> DataFrame:
+    def _outcomes(self, analysis: Analysis, written: DataFrame | None, min_score: float) -> DataFrame:
         """Each venue's ``score``, the ``reason`` if it is refused, its ``topline`` and its ``items``.
 
-        The till lines are parsed once, for both the health check and the analysis, and the items of a menu are made
-        from its stored rows.
+        The till lines are parsed once, for both the health check and the analysis, unless their ``written`` names
+        are given. The items of a menu are made from its stored rows.
         """
-        analysis = Analysis(tables, self._settings)
+        tables = analysis.tables
 
         def diagnose() -> HealthCheck:
-            return HealthCheck(tables, self._settings, analysis.keep_written_names())
+            names = analysis.keep_written_names() if written is None else thinned(written, analysis.venues, SITE)
+            return HealthCheck(tables, self._settings, names)
 
         def load() -> None:
             analysis.keep("parsed_menu", "waste_tally").keep("menu")

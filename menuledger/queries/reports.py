@@ -61,7 +61,8 @@ def health_gated_publish(spark: SparkSession, folder: str, output: str | None =
     """What is published for each venue after three runs that each publish only the venues whose data is healthy."""
     tables, publication = Tables(spark, folder), Publication(spark, output or new_folder(spark, "publication"))
     for number, known in enumerate([*map(tables.known_before, PUBLISHING_DAYS), tables], 1):
-        publication.run(known, number=number)
+        # The runs are months apart, so every venue that is still open has new till lines.
+        publication.run(known, number=number, one_pass=True)
     return publication.toplines().select(
         "site_id", "status", "checked_run", "score", "published_run", "total_revenue", "total_gp_after_waste"
     )

@@ -8,7 +8,9 @@ from menuledger.operators.diagnostics import sales_names
 from menuledger.operators.fingerprints import venue_fingerprints
 from menuledger.plans import gated_publishing
 from menuledger.plans.gated_publishing import Publication
-from tests.support import by_key, dish, frame, sale, write_tables
+from menuledger.queries import reports
+from menuledger.settings import Settings
+from tests.support import by_key, dish, frame, sale, wasted, write_tables
 
 
 def test_a_run_reads_the_lines_once_to_find_changes_and_once_to_fold_them(cluster, tmp_path, monkeypatch):
@@ -36,6 +38,34 @@ def test_a_run_reads_the_lines_once_to_find_changes_and_once_to_fold_them(cluste
     assert by_key(publication.toplines(), "site_id", "total_revenue") == {1: 1000}
 
 
+def test_each_replayed_run_reads_the_lines_once_and_narrows_the_menu_once(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path / "data", menu_rows=[dish("Pie")], order_lines=[sale("Pie")], venues=[{}])
+    written, readers = workspace._written, Counter()
+
+    def record(rows, *more):
+        readers.update(Path(file).name for file in rows.inputFiles())
+        return written(rows, *more)
+
+    monkeypatch.setattr(workspace, "_written", record)
+    assert by_key(reports.health_gated_publish(spark, folder), "site_id", "checked_run") == {1: 1}
+    assert [readers[f"{name}.parquet"] for name in ("order_lines", "menu_rows", "waste_log")] == [3, 6, 6]
+
+
+def test_one_pass_and_two_take_the_same_fingerprints_of_odd_rows(cluster, tmp_path):
+    # Made-up faulty lines: copies, missing ids, names and sites, and a site that is no venue.
+    lines = [*[sale("Pie", line_id=7)] * 2, sale(" Pie", "many", None, line_id=None), sale(None), sale("")]
+    lines += [sale("Pie", site_id=site) for site in (None, 2, 9)]
+    venues = [{"site_id": site} for site in (1, 2, 3, 4)]
+    waste = [wasted(None, 1, site_id=3)]
+    tables = Tables(cluster, write_tables(tmp_path, venues=venues, menu_rows=[{}], order_lines=lines, waste_log=waste))
+    _, written = gated_publishing._folded(tables, Settings())
+
+    folded, hashed = gated_publishing._fingerprints(tables, written), gated_publishing._fingerprints(tables)
+    assert folded.dtypes == hashed.dtypes
+    assert by_key(folded, "site_id") == by_key(hashed, "site_id")
+    assert by_key(folded, "site_id", "row_count") == {1: 6, 2: 1, 3: 1, 4: 0}
+
+
 def test_one_pass_gives_what_the_health_check_and_the_analysis_count_apart(spark):
     # Made-up faulty lines: several spellings of a name, fractions that cleaning cuts to 0, and unreadable values.
     lines = [
