@@ -13,7 +13,7 @@ from menuledger.functions.times import calendar_date, month_label
 from menuledger.operators import bloom
 from menuledger.operators.frames import ITEM, aggregate, derive, union_all
 from menuledger.operators.loading import IS_SALE, SALES_DROP_REASONS, parse_lines
-from menuledger.operators.skew import is_small, lookup
+from menuledger.operators.skew import ROWS_PER_SLICE, is_small, lookup
 from menuledger.settings import DEFAULTS, Settings
 from menuledger.sinks.stored_table import Batch, StoredTable
 from menuledger.sources.schemas import SCHEMAS
@@ -74,9 +74,10 @@ class SalesIngest:
 
     def process(self, lines: DataFrame, batch: Batch) -> None:
         """Append the batch's new lines to the two tables."""
-        with unseen_lines(lines, self.sales, self.quarantine) as fresh:
-            line_counts = aggregate(lines, ITEM, row_count="count(1)")
-            sales = lookup(fresh.where(IS_SALE), self._listed, ITEM, row_counts=line_counts)
+        hot_dishes = aggregate(lines, ITEM, row_count="count(1)").where(f"row_count > {ROWS_PER_SLICE}")
+        # Both sides of a salted join ask for the few hot dishes, and each would count the whole batch to find them.
+        with unseen_lines(lines, self.sales, self.quarantine) as fresh, cached(hot_dishes):
+            sales = lookup(fresh.where(IS_SALE), self._listed, ITEM, row_counts=hot_dishes)
             raw_values = {name: f"raw_{name}" for name in _TEXTS}
             unusable = derive(fresh.where(f"NOT {IS_SALE}"), outcome=first_label(SALES_DROP_REASONS), **raw_values)
             appends = [
